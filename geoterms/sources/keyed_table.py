@@ -1,0 +1,62 @@
+"""Result tables whose rows are revised by key."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from geoterms.sources.table import LOAD_COLUMN, Table
+
+_REMOVED = "removed"
+
+
+class KeyedTable:
+    """A table with one row per non-null key, in which a revision costs only the rows that it changes.
+
+    Each revision is stored as a load, and reading takes the newest row of every key. Once ``compact_after`` loads have
+    piled up, they are folded into one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], *, compact_after: int = 32) -> None:
+        self._table = Table(spark, path)
+        self._key = list(key)
+        self._compact_after = compact_after
+
+    def exists(self) -> bool:
+        return self._table.exists()
+
+    def has_revision(self, name: str) -> bool:
+        return self._table.has_load(name)
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or just those that match a row of ``only``, whose columns are part of the key."""
+        rows = self._table.read(with_load=True)
+        columns = [name for name in rows.columns if name not in (LOAD_COLUMN, _REMOVED)]
+        if only is not None:
+            rows = rows.join(only, only.columns, "left_semi")
+        if len(self._table.current().loads) > 1:
+            values = F.struct(*(name for name in columns if name not in self._key), _REMOVED)
+            newest = rows.groupBy(*self._key).agg(F.max_by(values, LOAD_COLUMN).alias("newest"))
+            rows = newest.select(*self._key, "newest.*")
+        return rows.where(~F.col(_REMOVED)).select(*columns)
+
+    def revise(self, rows: DataFrame, *, name: str, replacing: DataFrame | None = None) -> bool:
+        """Insert or replace ``rows`` by key. False, and no change, if a revision of this name came before.
+
+        Stored rows that match ``replacing`` (as in :meth:`read`) but are not among ``rows`` are withdrawn.
+        """
+        if self.has_revision(name):
+            return False
+        changes = rows.withColumn(_REMOVED, F.lit(False))
+        if replacing is not None and self.exists():
+            changes = changes.join(self.read(replacing).select(*self._key), self._key, "full")
+            changes = changes.select(*rows.columns, F.col(_REMOVED).isNull().alias(_REMOVED))
+        self._table.append(self._arranged(changes), name=name)
+        if len(self._table.current().loads) >= self._compact_after:
+            self._table.replace(self._arranged(self.read().withColumn(_REMOVED, F.lit(False))))
+        return True
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", self._key[0]).sortWithinPartitions(*self._key)
