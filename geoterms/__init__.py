@@ -1 +1,31 @@
-"""Word counts by place and time."""
+"""Word counts by place and time over geotagged posts, on Apache Spark.
+
+The everyday entry points are gathered here; the sub-packages hold the rest.
+"""
+
+from geoterms.jobs.ingest import append_delivery, ingest_new_files, ingest_posts, malformed_lines
+from geoterms.jobs.maintenance import backfill_table, describe_layout, organise_table
+from geoterms.operators.backfill import backfill_report
+from geoterms.operators.counting import region_count, word_frequency, word_frequency_by_day
+from geoterms.operators.inspection import inspect_posts
+from geoterms.operators.selection import in_region
+from geoterms.session import build_session
+from geoterms.sources.post_table import scan_posts
+
+__all__ = [
+    "append_delivery",
+    "backfill_report",
+    "backfill_table",
+    "build_session",
+    "describe_layout",
+    "in_region",
+    "ingest_new_files",
+    "ingest_posts",
+    "inspect_posts",
+    "malformed_lines",
+    "organise_table",
+    "region_count",
+    "scan_posts",
+    "word_frequency",
+    "word_frequency_by_day",
+]

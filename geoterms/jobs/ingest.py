@@ -71,9 +71,17 @@ def ingest_new_files(
         loaded += len(paths)
         if len(paths) < files_per_load:
             break
+    create_if_missing(spark, destination)
     return loaded
 
 
+def create_if_missing(spark: SparkSession, destination: str) -> None:
+    """Start an empty post table, so that readers need not wait for the first file to arrive."""
+    if not post_table(spark, destination).exists():
+        lines, files = (spark.createDataFrame([], f"file_name STRING, {name} STRING") for name in ("line", "file_path"))
+        load_lines(lines, destination, StructType(), records={LOADED_FILES: files})
+
+
 def load_lines(
     lines: DataFrame,
     destination: str,

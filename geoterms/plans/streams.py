@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from geoterms.functions import points
+from geoterms.jobs.ingest import create_if_missing
 from geoterms.operators.selection import in_region
 from geoterms.plans import sql
 from geoterms.plans.loading import restored_feed
@@ -26,6 +27,7 @@ def stream_ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post table after the feed's files were loaded as a stream."""
     table = scratch_path(spark, "posts")
     loading.load_feed(line_stream(spark, restored_feed(spark, data_dir)), table).awaitTermination()
+    create_if_missing(spark, table)
     return scan_posts(spark, table).select("id", "text", "timestamp", *points.lon_lat_columns())
 
 

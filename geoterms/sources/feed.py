@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
+from geoterms.session import session_settings
 from geoterms.sources.files import Storage
 from geoterms.sources.post_table import TABLE_COLUMNS, keep_clashing_fields
 from geoterms.sources.schemas import FEED_CORE, merge_types
 
+_log = logging.getLogger(__name__)
+
 # Holds the raw line of a post in which some value did not fit the schema, so that the value is not lost.
 MISFIT_COLUMN = "misfit_line"
 FILE_COLUMN = "source_file"
@@ -76,8 +81,26 @@ def list_feed_files(spark: SparkSession, folder: str) -> DataFrame:
 def infer_schema(spark: SparkSession, source: Source) -> StructType:
     """The nested fields that hold a value anywhere in the files."""
     options = {"dropFieldIfAllNull": True, "columnNameOfCorruptRecord": MISFIT_COLUMN, "recursiveFileLookup": True}
-    found = spark.read.options(**_STRICT_JSON, **options).json(source).schema
-    return StructType([field for field in found if field.name != MISFIT_COLUMN])
+    try:
+        with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
+            found = spark.read.options(**_STRICT_JSON, **options).json(source).schema
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return StructType()
+        raise
+    return _without_case_twins(StructType([field for field in found if field.name != MISFIT_COLUMN]))
+
+
+def _without_case_twins(kind: DataType) -> DataType:
+    """A table cannot have two fields that differ only in case, so the most lower-case spelling stands for both."""
+    if isinstance(kind, ArrayType):
+        return ArrayType(_without_case_twins(kind.elementType))
+    if not isinstance(kind, StructType):
+        return kind
+    kept = {field.name.lower(): field for field in sorted(kind, key=lambda field: field.name)}.values()
+    for name in set(kind.names) - {field.name for field in kept}:
+        _log.warning("the field %r is left out, because another differs from it only in case", name)
+    return StructType([StructField(field.name, _without_case_twins(field.dataType)) for field in kept])
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
