@@ -34,7 +34,9 @@ def distance_m(lon1: Value, lat1: Value, lon2: Value, lat2: Value) -> Column:
     def parallel_radius(lat: Column) -> Column:
         return F.sin(F.radians(90.0 - F.abs(lat)))
 
-    h = haversine(lat2 - lat1) + parallel_radius(lat1) * parallel_radius(lat2) * haversine((lon2 - lon1) % 360.0)
+    apart = F.abs(lon2 - lon1)
+    shorter_way = F.least(apart, 360.0 - apart)
+    h = haversine(lat2 - lat1) + parallel_radius(lat1) * parallel_radius(lat2) * haversine(shorter_way)
     # ``least`` skips nulls, so they are tested for separately.
     known = F.isnotnull(lon1 + lat1 + lon2 + lat2)
     return F.when(known, F.asin(F.sqrt(F.least(h, F.lit(1.0)))) * (2 * EARTH_RADIUS_M))
@@ -45,6 +47,11 @@ def chord_m(arc_m: float) -> float:
     return 2 * EARTH_RADIUS_M * math.sin(min(arc_m / EARTH_RADIUS_M, math.pi) / 2)
 
 
+def unit_chord(arc_m: Column) -> Column:
+    """The distance between the :func:`unit_vector` of two places that are ``arc_m`` apart."""
+    return F.sin(F.least(arc_m / EARTH_RADIUS_M, F.lit(math.pi)) / 2) * 2
+
+
 def bounding_box(lon: Value, lat: Value, radius_m: Value) -> tuple[Column, Column, Column, Column]:
     """West, east, south and north bounds of a circle.
 

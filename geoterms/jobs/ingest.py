@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from geoterms.functions import times
 from geoterms.operators.normalize import normalize_by_legacy_rules, normalize_posts
-from geoterms.session import cached, materialize
+from geoterms.session import materialize
 from geoterms.sources import feed
 from geoterms.sources.files import literal_glob
 from geoterms.sources.post_table import append_posts, post_table
@@ -93,13 +92,9 @@ def load_lines(
 ) -> bool:
     """Store lines (``file_name``, ``line``) as one load: their posts, their malformed lines and any other ``records``."""
     table = post_table(lines.sparkSession, destination)
-    is_malformed = F.col("kind") == "malformed"
-    parsing = feed.parse_lines(lines, _as_stored(schema, table)).withColumn("line", F.when(is_malformed, F.col("line")))
-    # Sampling for the layout, the write and the malformed lines all need the parse.
-    with cached(parsing, StorageLevel.DISK_ONLY) as parsed:
-        posts = normalize_posts(feed.parsed_posts(parsed), **place_rules)
-        malformed = parsed.where(is_malformed).select("file_name", "line")
-        return append_posts(posts, destination, name=name, attachments={MALFORMED_LINES: malformed, **(records or {})})
+    posts = normalize_posts(feed.parsed_posts(lines, _as_stored(schema, table)), **place_rules)
+    malformed = lines.where(feed.is_malformed(F.col("line")))
+    return append_posts(posts, destination, name=name, attachments={MALFORMED_LINES: malformed, **(records or {})})
 
 
 def _as_stored(schema: StructType, table: Table) -> StructType:

@@ -49,7 +49,7 @@ def suggest_areas(
         return posts.sparkSession.createDataFrame([], _RESULT)
     centres = [tuple(row) for row in few] if len(few) <= count else _refine(spots, _seeds(spots, count, seed), count, tolerance)
 
-    members = _assign(spots, sorted(centres))
+    members = materialize(_assign(spots, sorted(centres)).select("centre_no", "centre_lon", "centre_lat", "distance_m", "weight"))
     sizes = members.groupBy("centre_no", "centre_lon", "centre_lat").agg(F.sum("weight").alias("post_count"))
     radii = exact_quantile(members, "centre_no", "distance_m", "weight", share, F.floor(F.log1p("distance_m") * 10_000))
     return sizes.join(radii, "centre_no").toDF("centre_no", "lon", "lat", "post_count", "radius_m")

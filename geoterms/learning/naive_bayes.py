@@ -7,6 +7,7 @@ a vector that has to fit on one machine. Only the list of classes is held locall
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,7 @@ class NaiveBayes:
 
     @classmethod
     def fit(cls, examples: DataFrame, *, pseudo_count: float = 0.0, background: float = 0.0) -> NaiveBayes:
-        """Learn from rows with a ``label`` and a list of distinct, non-null ``features``.
+        """Learn from rows with an integer ``label`` and a list of distinct, non-null ``features``.
 
         A feature's counts are smoothed with imagined sightings, shared among the classes by their size: a fixed
         ``pseudo_count``, which mutes rare features, plus ``background`` for each real sighting, which keeps many
@@ -47,34 +48,29 @@ class NaiveBayes:
         )
         classes.sort(key=lambda row: row.label)
         whole_mass = sum(row.mass for row in classes)
-        shares = F.array(*(F.struct(F.lit(row.label).alias("label"), F.lit(row.mass / whole_mass).alias("share")) for row in classes))
-        weights = F.transform(
-            shares.cast("array<struct<label: bigint, share: double>>"),
-            lambda item: F.log1p(F.zeroifnull(F.col("by_label")[item["label"]]) / (F.col("imagined") * item["share"])),
-        )
-        evidence = (
-            counts.where(F.isnotnull("feature"))
-            .groupBy("feature")
-            .agg(
-                F.map_from_entries(F.collect_list(F.struct(F.col("label").cast("long"), "seen"))).alias("by_label"),
-                (F.sum("seen") * background + pseudo_count).alias("imagined"),
-            )
-            .select("feature", weights.cast("array<float>").alias("weights"))
+        imagined = f"(sum(seen) * {float(background)}D + {float(pseudo_count)}D)"
+        weights = _doubles(
+            f"log1p(sum(if(label = {row.label:d}, seen, 0)) / {imagined} * {whole_mass / row.mass}D)" for row in classes
         )
+        evidence = materialize(counts.where(F.isnotnull("feature")).groupBy("feature").agg(weights.alias("weights")))
         return cls([row.label for row in classes], [math.log(row.examples) for row in classes], evidence)
 
     def predict(self, rows: DataFrame, *keep: str) -> DataFrame:
         """The kept columns, which must identify a row, and the ``probabilities`` of the labels given its ``features``."""
-        scores = (F.zeroifnull(F.sum(F.get("weights", i))) + prior for i, prior in enumerate(self.log_priors))
+        scores = _doubles(f"coalesce(sum(get(weights, {i})), 0) + {prior}D" for i, prior in enumerate(self.log_priors))
         sightings = rows.select(*keep, F.explode_outer("features").alias("feature"))
         return (
             lookup_join(sightings, self.evidence, "feature", "left")
             .groupBy(*keep)
-            .agg(F.array(*scores).cast("array<double>").alias("scores"))
+            .agg(scores.alias("scores"))
             .select(*keep, _softmax(F.col("scores")).alias("probabilities"))
         )
 
 
+def _doubles(expressions: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(expressions)})").cast("array<double>")
+
+
 def _softmax(scores: Column) -> Column:
     def log_of_sum(first: Column, second: Column) -> Column:
         return F.greatest(first, second) + F.log1p(F.exp(-F.abs(first - second)))

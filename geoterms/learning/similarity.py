@@ -22,7 +22,7 @@ def neighbour_counts(posts: DataFrame, window: int) -> DataFrame:
     """How often two different words, ``low`` and ``high`` in sort order, stand at most ``window`` places apart."""
     neighbours = (
         with_words(posts)
-        .select("words", F.posexplode("words").alias("position", "word"))
+        .select("words", F.posexplode_outer("words").alias("position", "word"))
         .select("word", F.explode(F.slice("words", F.col("position") + 2, window)).alias("other"))
         .where(F.col("word") != F.col("other"))
     )

@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoterms.functions import times
+from geoterms.functions import sphere, times
 from geoterms.operators.circles import in_areas
 from geoterms.operators.counting import posts_and_hits, zero_filled
 from geoterms.operators.joins import report_grid
@@ -75,9 +75,10 @@ def radius_sweep(posts: DataFrame, areas: DataFrame, word: str, radii_m: Sequenc
     """
     radii = sorted(set(radii_m))
     scored = with_hits(located(posts), word, **options).select("lon", "lat", "hits")
-    ring = F.coalesce(*(F.when(F.col("distance_m") <= radius, radius) for radius in radii))
+    ring = F.coalesce(*(F.when(F.col("distance_m") <= radius, radius) for radius in radii[:-1]), F.lit(radii[-1]))
     rings = (
         in_areas(scored, areas.withColumn("radius_m", F.lit(float(radii[-1]))))
+        .withColumn("distance_m", sphere.distance_m("centre_lon", "centre_lat", "lon", "lat"))
         .groupBy("area_id", ring.alias("radius_m"))
         .agg(*posts_and_hits())
     )

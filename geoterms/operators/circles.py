@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoterms.functions import grid, sphere
-from geoterms.operators.joins import lookup_join
+from geoterms.operators.joins import fits_broadcast, lookup_join
 
 # Cells of about 1.2 km, 10 km, 80 km, 630 km and 5,000 km.
 ZOOMS = (15, 12, 9, 6, 3)
 MAX_CELLS_PER_CIRCLE = 150
 
+_PLACE_VECTOR = ("_x", "_y", "_z")
+_CENTRE_VECTOR = ("_centre_x", "_centre_y", "_centre_z")
+# A few nanometres on the unit sphere, so that floating-point error cannot push a place on the rim outside.
+_RIM_MARGIN = 1e-15
 
-def covering_cells(circles: DataFrame) -> DataFrame:
-    """One row per circle and ``_cell`` that its bounding box touches, at the finest zoom that needs only a few."""
+
+@cache
+def _cover_steps() -> tuple[dict[str, Column], ...]:
+    """Successive projections from a circle to its cells. They are the same for every join, and slow to build."""
     edges = ("_west", "_east", "_south", "_north")
     west, east, south, north = map(F.col, edges)
     zoom = F.col("_zoom")
@@ -23,36 +31,66 @@ def covering_cells(circles: DataFrame) -> DataFrame:
         per_degree = grid.width(candidate) / 360.0
         return ((east - west) * per_degree + 2) * ((north - south) * per_degree + 2) <= MAX_CELLS_PER_CIRCLE
 
-    first_x = grid.unwrapped_x(west, zoom)
-    last_x = F.least(grid.unwrapped_x(east, zoom), first_x + grid.width(zoom) - 1)
+    first_column = grid.unwrapped_x(west, zoom)
+    last_column = F.least(grid.unwrapped_x(east, zoom), first_column + grid.width(zoom) - 1)
+    return (
+        {
+            **dict(zip(edges, sphere.bounding_box("centre_lon", "centre_lat", "radius_m"))),
+            **dict(zip(_CENTRE_VECTOR, sphere.unit_vector("centre_lon", "centre_lat"))),
+            "_chord": sphere.unit_chord(F.col("radius_m")) + _RIM_MARGIN,
+        },
+        {"_zoom": F.array_max(F.filter(F.lit(list(ZOOMS)), few_enough))},
+        {"_column": F.explode(F.sequence(first_column, last_column))},
+        {"_row": F.explode(F.sequence(grid.cell_y(south, zoom), grid.cell_y(north, zoom)))},
+        {"_cell": grid.cell_key(zoom, F.pmod("_column", grid.width(zoom)), F.col("_row"))},
+    )
+
+
+@cache
+def _probe_steps() -> tuple[dict[str, Column], ...]:
+    """Successive projections from a place to its own cell at every zoom."""
+    zoom = F.col("_zoom")
     return (
-        circles.withColumns(dict(zip(edges, sphere.bounding_box("centre_lon", "centre_lat", "radius_m"))))
-        .withColumn("_zoom", F.array_max(F.filter(F.lit(list(ZOOMS)), few_enough)))
-        .withColumn("_x", F.explode(F.sequence(first_x, last_x)))
-        .withColumn("_y", F.explode(F.sequence(grid.cell_y(south, zoom), grid.cell_y(north, zoom))))
-        .select(*circles.columns, grid.cell_key(zoom, F.pmod("_x", grid.width(zoom)), F.col("_y")).alias("_cell"))
+        dict(zip(_PLACE_VECTOR, sphere.unit_vector("lon", "lat"))),
+        {"_zoom": F.explode(F.lit(list(ZOOMS)))},
+        {"_cell": grid.cell_key(zoom, grid.cell_x(F.col("lon"), zoom), grid.cell_y(F.col("lat"), zoom))},
     )
 
 
+@cache
+def _is_inside() -> Column:
+    """Chords order places as arcs do, so a pair is tested without any trigonometry."""
+    squares = (F.pow(F.col(place) - F.col(centre), 2) for place, centre in zip(_PLACE_VECTOR, _CENTRE_VECTOR))
+    return sum(squares) <= F.pow("_chord", 2)
+
+
+def _project(rows: DataFrame, steps: tuple[dict[str, Column], ...]) -> DataFrame:
+    for columns in steps:
+        rows = rows.withColumns(columns)
+    return rows
+
+
+def covering_cells(circles: DataFrame) -> DataFrame:
+    """One row per circle and ``_cell`` that its bounding box touches, at the finest zoom that needs only a few."""
+    centred = circles.withColumnsRenamed({"lon": "centre_lon", "lat": "centre_lat"})
+    return _project(centred, _cover_steps()).select(*centred.columns, *_CENTRE_VECTOR, "_chord", "_cell")
+
+
 def join_circles(places: DataFrame, circles: DataFrame, *, also: Column | None = None) -> DataFrame:
     """Pair each place (valid ``lon``, ``lat``) with every circle (``lon``, ``lat``, ``radius_m``) that holds it.
 
     Circles of any size may overlap and may cross the antimeridian or a pole. Each is listed under a few grid cells of
     one zoom, and each place looks up its own cell at every zoom, so this is an equality join that meets a pair at
-    most once. The result has the columns of both sides, with the circle's centre as ``centre_lon`` and ``centre_lat``,
-    and ``distance_m``. ``also`` is a further condition, tested before the costlier distance.
+    most once. The result has the columns of both sides, with the circle's centre as ``centre_lon`` and ``centre_lat``.
+    ``also`` is a further condition on a pair.
     """
-    cover = covering_cells(circles.withColumnsRenamed({"lon": "centre_lon", "lat": "centre_lat"}))
-    zoom = F.col("_zoom")
-    probes = places.withColumn("_zoom", F.explode(F.lit(list(ZOOMS)))).withColumn(
-        "_cell", grid.cell_key(zoom, grid.cell_x(F.col("lon"), zoom), grid.cell_y(F.col("lat"), zoom))
-    )
-    inside = F.col("distance_m") <= F.col("radius_m")
+    cover = covering_cells(circles)
+    # A row of the cover is at most twice the size of its circle's, which usually settles the matter more cheaply.
+    small = fits_broadcast(circles, copies=2 * MAX_CELLS_PER_CIRCLE) or fits_broadcast(cover)
     return (
-        lookup_join(probes, cover, "_cell")
-        .withColumn("distance_m", sphere.distance_m("centre_lon", "centre_lat", "lon", "lat"))
-        .where(inside if also is None else also & inside)
-        .drop("_zoom", "_cell")
+        lookup_join(_project(places, _probe_steps()), cover, "_cell", small=small)
+        .where(_is_inside() if also is None else also & _is_inside())
+        .drop("_zoom", "_cell", "_chord", *_PLACE_VECTOR, *_CENTRE_VECTOR)
     )
 
 

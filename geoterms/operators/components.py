@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoterms.operators.joins import fits_broadcast, lookup_join
 from geoterms.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -25,12 +26,13 @@ def connected_components(edges: DataFrame, *, nodes_per_task: int = _NODES_PER_T
 
     ``edges`` has two non-null columns of one orderable type. A task keeps about ``nodes_per_task`` nodes in memory.
     """
-    links = edges.toDF("node", "root")
+    links = edges.toDF("node", "root").hint("rebalance", "node")
     while True:
         links = materialize(links.mapInArrow(lambda batches: _collapse(batches, nodes_per_task), links.schema))
         if _is_settled(links):
             return links
-        links = _small_star(_large_star(links))
+        small = fits_broadcast(links)
+        links = _small_star(materialize(_large_star(links, small)), small)
 
 
 def _collapse(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
@@ -75,13 +77,15 @@ def _least_roots(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("least"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, small: bool) -> DataFrame:
     """Move each link's lower end on to that end's own least neighbour."""
     onward = _least_roots(links).withColumnRenamed("node", "root")
-    return links.join(onward, "root", "left").select("node", F.coalesce("least", "root").alias("root")).distinct()
+    joined = lookup_join(links, onward, "root", "left", small=small)
+    return joined.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, small: bool) -> DataFrame:
     """Link each node, and all of its roots, to the least of those roots."""
     upper = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return links.join(_least_roots(links), "node").select(upper.alias("node"), F.col("least").alias("root")).distinct()
+    joined = lookup_join(links, _least_roots(links), "node", small=small)
+    return joined.select(upper.alias("node"), F.col("least").alias("root")).distinct()

@@ -26,17 +26,16 @@ _JSON_TYPES = {tuple: "object", list: "array", str: "string", float: "number", b
 def validation_report(lines: DataFrame) -> DataFrame:
     """Per file: its blank lines, malformed lines, notices and posts, and the posts without a usable time or place."""
     notice_schema = StructType([StructField(name, StringType()) for name in NOTICE_FIELDS])
-    kind = F.col("kind")
-    is_notice = F.coalesce(*NOTICE_FIELDS).isNotNull()
-    is_post = (kind == "object") & ~is_notice
+    is_object, is_blank, is_notice = F.col("is_object"), F.col("is_blank"), F.coalesce(*NOTICE_FIELDS).isNotNull()
+    is_post = is_object & ~is_notice
     return (
         feed.parse_lines(lines, notice_schema)
-        .select("file_name", "kind", "post.*")
+        .select("file_name", "post.*", F.isnotnull("post").alias("is_object"), feed.is_blank(F.col("line")).alias("is_blank"))
         .groupBy("file_name")
         .agg(
             F.count("*").alias("line_count"),
-            F.count_if(kind == "blank").alias("blank"),
-            F.count_if(kind == "malformed").alias("malformed"),
+            F.count_if(is_blank).alias("blank"),
+            F.count_if(~is_blank & ~is_object).alias("malformed"),
             F.count_if(is_notice).alias("notices"),
             F.count_if(is_post).alias("post_count"),
             F.count_if(is_post & delivered_time().isNull()).alias("without_time"),

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from geoterms.functions import text
 from geoterms.operators.components import connected_components
 from geoterms.operators.joins import fits_broadcast, lookup_join
-from geoterms.operators.matching import with_tokens
-from geoterms.session import materialize
+from geoterms.operators.matching import with_words
+from geoterms.session import cached, materialize
 
 _STEPS_PER_CHECKPOINT = 5
 
@@ -19,8 +19,8 @@ _STEPS_PER_CHECKPOINT = 5
 def _memberships(posts: DataFrame) -> DataFrame:
     """One row per distinct set of hashtags (``set_id``, ``set_size``, its number of ``posts``) and ``hashtag`` in it."""
     return (
-        with_tokens(posts.where(F.size(text.stored_hashtags()) > 0))
-        .groupBy(F.sort_array(F.array_distinct(text.non_empty(F.col("tags")))).alias("tags"))
+        with_words(posts.where(F.size(text.stored_hashtags()) > 0))
+        .groupBy(F.sort_array(F.array_distinct("tags")).alias("tags"))
         .agg(F.min("record_id").alias("set_id"), F.count("*").alias("posts"))
         .withColumn("set_size", F.size("tags"))
         .select("set_id", "set_size", "posts", F.explode("tags").alias("hashtag"))
@@ -65,17 +65,19 @@ def related_hashtags(posts: DataFrame, start: str, *, steps: int = 20, damping:
     sets that they belong to, and each member draws what the others paid in, which is linear in the size of a set.
     """
     is_start = F.col("hashtag") == text.normalize_word(start)
-    members = materialize(_memberships(posts).where(F.col("set_size") > 1))
     degree = F.sum(F.col("posts") * (F.col("set_size") - 1)).alias("degree")
-    scores = members.groupBy("hashtag").agg(degree, F.when(is_start, 1.0).otherwise(0.0).alias("score"))
-    small = fits_broadcast(scores)
-
     paid = F.col("score") / F.col("degree")
     drawn = (F.sum(paid).over(Window.partitionBy("set_id")) - paid) * F.col("posts")
     score = (F.sum("drawn") * damping + F.when(is_start, 1 - damping).otherwise(0.0)).alias("score")
-    for step in range(1, steps + 1):
-        flows = lookup_join(members, scores, "hashtag", small=small).withColumn("drawn", drawn)
-        scores = flows.groupBy("hashtag").agg(degree, score)
-        if step % _STEPS_PER_CHECKPOINT == 0 and step < steps:
-            scores = materialize(scores)
+
+    # Kept together and in order, the sets need no shuffle or sort in any step that can broadcast the scores.
+    by_set = materialize(_memberships(posts).where(F.col("set_size") > 1)).repartition("set_id").sortWithinPartitions("set_id")
+    with cached(by_set) as members:
+        scores = members.groupBy("hashtag").agg(degree, F.when(is_start, 1.0).otherwise(0.0).alias("score"))
+        small = fits_broadcast(scores)
+        for step in range(1, steps + 1):
+            flows = lookup_join(members, scores, "hashtag", small=small).withColumn("drawn", drawn)
+            scores = flows.groupBy("hashtag").agg(degree, score)
+            if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
+                scores = materialize(scores)
     return scores.where(F.col("score") > 0).select("hashtag", "score")

@@ -6,23 +6,35 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
+
+from geoterms.session import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.geoterms.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
-SALTS = 32
+KEY_ROWS_SETTING = "spark.geoterms.maxKeyRowsPerTask"
+DEFAULT_KEY_ROWS = 2_000_000
+
+_SAMPLED_PER_TASK = 100
+_MAX_HOT_KEYS = 100_000
+_STREAM_SALTS = 32
+_GRID_BLOCKS = 32
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure the rows' uncompressed size, in one Spark job, and compare it with the broadcast limit."""
+def fits_broadcast(rows: DataFrame, *, copies: int = 1) -> bool:
+    """Whether so many copies of the rows stay under the broadcast limit. Spark measures their uncompressed size."""
     size = F.lit(8 * (len(rows.schema) + 2))
     for field in rows.schema:
-        if isinstance(field.dataType, StringType | BinaryType):
+        kind = field.dataType
+        if isinstance(kind, StringType | BinaryType):
             size += F.zeroifnull(F.octet_length(field.name))
-        elif not isinstance(field.dataType, AtomicType):
+        elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+            size += F.zeroifnull(F.array_size(field.name)) * 8
+        elif not isinstance(kind, AtomicType):
             size += F.zeroifnull(F.octet_length(F.to_json(field.name)))
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return (rows.agg(F.sum(size)).first()[0] or 0) <= limit
+    [(total,)] = rows.agg(F.sum(size)).collect()
+    return (total or 0) * copies <= limit
 
 
 def lookup_join(
@@ -30,23 +42,50 @@ def lookup_join(
 ) -> DataFrame:
     """An inner, left or semi join that is safe when one key holds much of ``rows``.
 
-    A lookup that passes :func:`fits_broadcast` is broadcast, and ``rows`` are not shuffled. A larger one is
-    replicated, and each key of ``rows`` is split over as many tasks. Pass ``small`` if the check was already made.
+    A lookup that passes :func:`fits_broadcast` is broadcast, and ``rows`` are not shuffled; pass ``small`` if that
+    check was already made. A larger one takes a :func:`salted_join`.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup) if small is None else small:
         return rows.join(F.broadcast(lookup), keys, how)
+    return salted_join(rows, lookup, keys, how)
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffle join that splits each hot key of ``rows`` by its size, and copies only those keys' lookup rows.
+
+    A stream cannot be sampled for hot keys beforehand, so all of its keys are split alike.
+    """
+    if rows.isStreaming:
+        rows, lookup = (side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in (rows, lookup))
+    else:
+        key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
+        hot = F.broadcast(_hot_keys(rows.select(key.alias("_key"))))
+        rows, lookup = (side.withColumn("_key", key).join(hot, "_key", "left") for side in (rows, lookup))
+    salts = F.coalesce("_salts", F.lit(1))
     # A row's partition, unlike a random number, is the same when a lost task is run again.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts).drop("_key", "_salts")
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_key", "_salts")
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _hot_keys(keys: DataFrame) -> DataFrame:
+    """The hashed keys that a sample shows to be too big for one task, and their number of ``_salts``.
+
+    This steers only the partitioning: a key that it misses is still joined in full.
+    """
+    per_task = int(keys.sparkSession.conf.get(KEY_ROWS_SETTING, str(DEFAULT_KEY_ROWS)))
+    fraction = min(1.0, _SAMPLED_PER_TASK / per_task)
+    salts = F.ceil(F.count("*") / (fraction * per_task)).cast("int").alias("_salts")
+    sized = keys.sample(fraction, seed=0).groupBy("_key").agg(salts)
+    return materialize(sized.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS))
+
+
 def report_grid(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The empty frame of a gap-free report: each of ``rows`` with each of ``keys``.
 
     It is exactly as large as the report. Keys are dealt into blocks and joined by block, so no task holds them all.
     """
-    blocks = keys.withColumn("_block", F.pmod(F.hash(*keys.columns), F.lit(SALTS)))
-    slots = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    blocks = keys.withColumn("_block", F.pmod(F.hash(*keys.columns), F.lit(_GRID_BLOCKS)))
+    slots = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(_GRID_BLOCKS - 1))))
     return slots.join(blocks, "_block").drop("_block")

@@ -16,24 +16,31 @@ from geoterms.operators.joins import lookup_join
 EXACT, SUBSTRING, REGEX = "exact", "substring", "regex"
 
 
-def with_tokens(posts: DataFrame) -> DataFrame:
-    """Add ``normalized_text``, its ``tokens``, and the normalised hashtags as ``tags``, where nulls stay null."""
-    normalized = {
-        "normalized_text": text.normalize_text(F.col("text")),
-        "tags": F.transform(text.stored_hashtags(), text.normalize_text),
-    }
+def _with_normalized(posts: DataFrame, hashtags: Column) -> DataFrame:
+    normalized = {"normalized_text": text.normalize_text(F.col("text")), "tags": F.transform(hashtags, text.normalize_text)}
     return posts.withColumns(normalized).withColumn("tokens", text.tokenize(F.col("normalized_text")))
 
 
+def with_tokens(posts: DataFrame) -> DataFrame:
+    """Add ``normalized_text``, its ``tokens``, and the normalised hashtags as ``tags``, where null becomes ``""``."""
+    return _with_normalized(posts, text.nulls_as_empty(text.stored_hashtags()))
+
+
 def with_words(posts: DataFrame) -> DataFrame:
-    """:func:`with_tokens` plus ``words``: the tokens and then the non-empty hashtags, with repeats."""
-    return with_tokens(posts).withColumn("words", F.concat("tokens", text.non_empty(F.col("tags"))))
+    """Like :func:`with_tokens`, but without null and empty ``tags``, and with ``words``: the tokens, then the tags."""
+    return _with_normalized(posts, text.non_empty(text.stored_hashtags())).withColumn("words", F.concat("tokens", "tags"))
+
+
+def each_word(worded: DataFrame, *keep: str, once_per_post: bool = False) -> DataFrame:
+    """The kept columns of :func:`with_words` rows, once for each ``word``."""
+    words = F.array_distinct("words") if once_per_post else F.col("words")
+    # Given a plain explode, Catalyst would tokenise every text a second time just to filter out the empty ones.
+    return worded.select(*keep, F.explode_outer(words).alias("word")).where(F.isnotnull("word"))
 
 
 def tokenize_posts(posts: DataFrame) -> DataFrame:
     """Each post's text, tokens and hashtags exactly as a search sees them, for explaining a surprising count."""
-    tags = text.nulls_as_empty(F.col("tags"))
-    return with_tokens(posts).select("record_id", "normalized_text", "tokens", tags.alias("tags"))
+    return with_tokens(posts).select("record_id", "normalized_text", "tokens", "tags")
 
 
 def hit_counts(mode: str, needle: Column) -> tuple[Column, Column]:
@@ -41,7 +48,7 @@ def hit_counts(mode: str, needle: Column) -> tuple[Column, Column]:
 
     ``needle`` is a normalised word or, in regex mode, a valid pattern; a null pattern finds nothing.
     """
-    whole_text, tags = F.col("normalized_text"), text.nulls_as_empty(F.col("tags"))
+    whole_text, tags = F.col("normalized_text"), F.col("tags")
     if mode == REGEX:
         in_text, in_tags = text.count_matches(whole_text, needle), text.count_matching(tags, needle)
     else:
@@ -98,16 +105,15 @@ def term_hits(posts: DataFrame, terms: DataFrame, *keep: str) -> DataFrame:
 
     Each distinct word of a post is looked up once, so the cost does not grow with the number of terms.
     """
-    word = F.col("word")
+
+    def repeats(strings: str) -> Column:
+        # Without a lambda this stays in generated code, which evaluates it only for the words that are watched.
+        return (F.size(strings) - F.size(F.array_remove(strings, F.col("word")))).cast("long")
+
     uses = (
-        with_tokens(posts)
+        _with_normalized(posts, text.stored_hashtags())
         .withColumn("word", F.explode(F.array_distinct(F.concat("tokens", "tags"))))
-        .select(
-            *keep,
-            "word",
-            text.count_equal(F.col("tokens"), word).cast("long").alias("text_hits"),
-            text.count_equal(F.col("tags"), word).cast("long").alias("tag_hits"),
-        )
+        .select(*keep, "word", repeats("tokens").alias("text_hits"), repeats("tags").alias("tag_hits"))
     )
     hits = (F.col("text_hits") + F.col("tag_hits")).alias("hits")
     return lookup_join(uses, normalized_terms(terms), "word").select(*keep, "term_id", "text_hits", "tag_hits", hits)

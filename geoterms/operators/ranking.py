@@ -7,6 +7,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geoterms.operators.joins import lookup_join
+from geoterms.session import materialize
+
 
 def top_per_group(rows: DataFrame, group: str, order: list[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``rank`` from 1.
@@ -29,7 +32,7 @@ def exact_quantile(rows: DataFrame, group: str, value: str, weight: str, share:
         return amount * share.denominator >= F.col("_total") * share.numerator
 
     bucketed = rows.select(group, value, weight, bucket.alias("_bucket"))
-    pivots = (
+    pivots = materialize(
         bucketed.groupBy(group, "_bucket")
         .agg(F.sum(weight).alias("_weight"))
         .withColumn("_total", F.sum("_weight").over(whole_group))
@@ -37,7 +40,7 @@ def exact_quantile(rows: DataFrame, group: str, value: str, weight: str, share:
         .where(~enough(F.col("_before")) & enough(F.col("_before") + F.col("_weight")))
     )
     return (
-        bucketed.join(pivots, [group, "_bucket"])
+        lookup_join(bucketed, pivots, [group, "_bucket"])
         .groupBy(group, value, "_before", "_total")
         .agg(F.sum(weight).alias("_weight"))
         .withColumn("_reached", F.col("_before") + F.sum("_weight").over(whole_group.orderBy(value)))

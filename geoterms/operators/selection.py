@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 from numbers import Real
 
 from pyspark.sql import DataFrame
@@ -56,15 +57,16 @@ def within_radius(posts: DataFrame, *, lon: float, lat: float, radius_m: float)
 
     A bounding box is tested first. It spares most rows the trigonometry and lets an organised table skip data.
     """
-    lon, lat, radius_m = checked_circle(lon, lat, radius_m)
+    distance, inside = _circle_test(*checked_circle(lon, lat, radius_m))
+    return located(posts).where(inside).withColumn("distance_m", distance)
+
+
+@lru_cache
+def _circle_test(lon: float, lat: float, radius_m: float) -> tuple[Column, Column]:
     west, east, south, north = sphere.bounding_box(lon, lat, radius_m)
-    x = F.col("lon")
+    x, distance = F.col("lon"), sphere.distance_m(lon, lat, "lon", "lat")
     in_box = F.col("lat").between(south, north) & (x.between(west, east) | (x >= west + 360) | (x <= east - 360))
-    return (
-        located(posts)
-        .withColumn("distance_m", sphere.distance_m(lon, lat, "lon", "lat"))
-        .where(in_box & (F.col("distance_m") <= radius_m))
-    )
+    return distance, in_box & (distance <= radius_m)
 
 
 def within_interval(posts: DataFrame, *, start: int, end: int) -> DataFrame:

@@ -15,7 +15,7 @@ from geoterms.functions import grid, sphere, times
 from geoterms.operators.circles import in_areas, join_circles
 from geoterms.operators.counting import sums, zero_filled
 from geoterms.operators.joins import lookup_join, report_grid
-from geoterms.operators.matching import normalized_terms, term_hits, with_words
+from geoterms.operators.matching import each_word, normalized_terms, term_hits, with_words
 from geoterms.operators.searches import REGION_COLUMNS, answerable
 from geoterms.operators.selection import checked_circle, dated, located
 
@@ -52,7 +52,7 @@ def estimate_authors(sketches: DataFrame) -> DataFrame:
 
 
 def _daily_words(posts: DataFrame) -> DataFrame:
-    return with_words(dated(posts)).select("day", F.explode("words").alias("word"))
+    return each_word(with_words(dated(posts)), "day")
 
 
 def _counters_of_word() -> Column:

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from geoterms.functions import sphere, times
 from geoterms.operators.counting import zero_filled
-from geoterms.operators.joins import lookup_join
-from geoterms.operators.matching import normalized_terms, term_hits, with_words
+from geoterms.operators.joins import fits_broadcast, lookup_join
+from geoterms.operators.matching import each_word, normalized_terms, term_hits, with_words
 from geoterms.operators.ranking import top_per_group
 from geoterms.operators.selection import dated, located
 from geoterms.session import materialize
 
+# No real word is empty. Adding this one to every post counts each word's own posts in the same pass as its pairs.
+_EVERY_POST = ""
+
 
 def match_preview(posts: DataFrame, terms: DataFrame, *, limit: int = 5) -> DataFrame:
     """The posts that add most to each term's count, newest first among equals, to check what a total means."""
@@ -92,19 +95,26 @@ def companions(posts: DataFrame, terms: DataFrame, *, min_together: int = 3, lim
 
     Only watched words are paired with the rest of a post, and only their counts are shuffled.
     """
-    watched = normalized_terms(terms).withColumnRenamed("word", "anchor")
-    bags = with_words(posts).select(F.array_distinct("words").alias("words"))
-    word_posts = bags.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("word_posts"))
+    watched = normalized_terms(terms).withColumnRenamed("word", "anchor").where(F.col("anchor") != _EVERY_POST)
+    anchors = watched.select("anchor").union(terms.sparkSession.range(1, numPartitions=1).select(F.lit(_EVERY_POST)))
+    anchored = (
+        with_words(posts)
+        .select(F.array_distinct("words").alias("words"))
+        .withColumn("anchor", F.explode(F.array_append("words", _EVERY_POST)))
+    )
+    together = F.col("together")
     shared = materialize(
-        lookup_join(bags.withColumn("anchor", F.explode("words")), watched.select("anchor"), "anchor", "left_semi")
-        .select("anchor", F.explode("words").alias("word"))
+        each_word(lookup_join(anchored, anchors, "anchor", "left_semi"), "anchor")
         .groupBy("anchor", "word")
         .agg(F.count("*").alias("together"))
-        .where(F.col("together") >= min_together)
+        .where(together >= min_together)
+    )
+    word_posts = shared.where(F.col("anchor") == _EVERY_POST).select("word", together.alias("word_posts"))
+    term_posts = watched.join(word_posts.toDF("anchor", "term_posts"), "anchor")
+    scored = (
+        lookup_join(shared.where(F.col("anchor") != F.col("word")), term_posts, "anchor", small=fits_broadcast(terms, copies=2))
+        .join(word_posts, "word")
+        .withColumn("overlap", together / (F.col("term_posts") + F.col("word_posts") - together))
     )
-    itself = F.col("anchor") == F.col("word")
-    anchors = shared.where(itself).select("anchor", F.col("together").alias("anchor_posts")).join(watched, "anchor")
-    either = F.col("anchor_posts") + F.col("word_posts") - F.col("together")
-    scored = lookup_join(shared.where(~itself).join(word_posts, "word"), anchors, "anchor")
-    best = top_per_group(scored.withColumn("overlap", F.col("together") / either), "term_id", [F.desc("overlap"), "word"], limit)
+    best = top_per_group(scored, "term_id", [F.desc("overlap"), "word"], limit)
     return best.select("term_id", "rank", "word", "together", "overlap")

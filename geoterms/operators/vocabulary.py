@@ -5,19 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoterms.functions import text, times
+from geoterms.functions import times
 from geoterms.operators.circles import in_areas
 from geoterms.operators.counting import degree_cell
 from geoterms.operators.joins import lookup_join
-from geoterms.operators.matching import count_words, with_tokens, with_words
+from geoterms.operators.matching import count_words, each_word, with_words
 from geoterms.operators.ranking import top_per_group
 from geoterms.operators.selection import dated, located
 from geoterms.session import materialize
 
 
 def _occurrences(worded: DataFrame, *groups: str) -> DataFrame:
-    uses = worded.select(*groups, F.explode("words").alias("word"))
-    return uses.groupBy(*groups, "word").agg(F.count("*").alias("occurrences"))
+    return each_word(worded, *groups).groupBy(*groups, "word").agg(F.count("*").alias("occurrences"))
 
 
 def _words_in_areas(posts: DataFrame, areas: DataFrame) -> DataFrame:
@@ -66,8 +65,7 @@ def rising_words(posts: DataFrame, *, smoothing: int = 5, limit: int = 10) -> Da
     """Each UTC day's words that gained most posts on the day before. ``smoothing`` keeps rare words from leading."""
     day_before = Window.partitionBy("word").orderBy(F.unix_date("day")).rangeBetween(-1, -1)
     risen = (
-        with_words(dated(posts))
-        .select("day", F.explode(F.array_distinct("words")).alias("word"))
+        each_word(with_words(dated(posts)), "day", once_per_post=True)
         .groupBy("word", "day")
         .agg(F.count("*").alias("mentions"))
         .withColumn("previous", F.coalesce(F.sum("mentions").over(day_before), F.lit(0)))
@@ -81,8 +79,8 @@ def rising_words(posts: DataFrame, *, smoothing: int = 5, limit: int = 10) -> Da
 def top_hashtags_by_day(posts: DataFrame, *, limit: int = 10) -> DataFrame:
     """Each UTC day's hashtags with the most distinct ``authors``, which one busy account cannot inflate."""
     counts = (
-        with_tokens(dated(posts))
-        .select("day", "user_id", F.explode(text.non_empty(F.col("tags"))).alias("hashtag"))
+        with_words(dated(posts))
+        .select("day", "user_id", F.explode("tags").alias("hashtag"))
         .groupBy("day", "hashtag")
         .agg(F.count_distinct("user_id").alias("authors"), F.count("*").alias("occurrences"))
     )

@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import StorageLevel, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -76,15 +76,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that ``rows`` are read from, without running a job. Unknown sizes count as huge."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(inputs.apply(i).computeStats().sizeInBytes()) for i in range(inputs.size()))
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's Python helpers along with the tasks that call them, so executors need not install geoterms."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
 @contextmanager
-def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions within a block. Their lineage stays, so lost parts are computed again."""
     try:
-        yield rows.persist(level)
+        yield rows.persist()
     finally:
         rows.unpersist()

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
 from geoterms.session import session_settings
 from geoterms.sources.files import Storage
@@ -23,7 +23,8 @@ FILE_COLUMN = "source_file"
 # Input fields with these names are stored as ``input_<name>``.
 RESERVED_NAMES = ("user_id", FILE_COLUMN, *TABLE_COLUMNS)
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MISFIT_FIELD = StructField(MISFIT_COLUMN, StringType())
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": MISFIT_COLUMN}
 
 Source = str | Sequence[str]
 
@@ -32,15 +33,27 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"^[ \t]*\z")
 
 
-def is_json_object(line: Column) -> Column:
-    """Whether a line is exactly one well-formed JSON object.
+def _parse_sealed(line: Column, *fields: StructField) -> Column:
+    """Parse a line inside an envelope that ends in the line's own hash, the ``seal``.
 
-    Spark's parsers stop after the first value and ignore what follows it. The line is therefore wrapped in an
-    envelope that ends in the line's own hash: the parser gets there only if the line is one value and nothing more.
+    Spark's parsers stop after the first value and ignore what follows it. This one gets to the seal only if the line is
+    one value and nothing more.
     """
-    seal = F.xxhash64(line)
-    envelope = F.concat(F.lit('{"line":'), line, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
-    return line.rlike(r"^[ \t]*\{") & F.from_json(envelope, "seal BIGINT", _STRICT_JSON)["seal"].eqNullSafe(seal)
+    envelope = F.concat(F.lit('{"post":'), line, F.lit(',"seal":'), F.xxhash64(line).cast("string"), F.lit("}"))
+    return F.from_json(envelope, StructType([*fields, StructField("seal", LongType()), _MISFIT_FIELD]), _JSON_OPTIONS)
+
+
+def _is_intact(line: Column, sealed: Column) -> Column:
+    return line.rlike(r"^[ \t]*\{") & sealed["seal"].eqNullSafe(F.xxhash64(line))
+
+
+def is_json_object(line: Column) -> Column:
+    """Whether a line is exactly one well-formed JSON object."""
+    return _is_intact(line, _parse_sealed(line))
+
+
+def is_malformed(line: Column) -> Column:
+    return ~(is_blank(line) | is_json_object(line))
 
 
 def decoded_path(uri: Column) -> Column:
@@ -80,10 +93,10 @@ def list_feed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def infer_schema(spark: SparkSession, source: Source) -> StructType:
     """The nested fields that hold a value anywhere in the files."""
-    options = {"dropFieldIfAllNull": True, "columnNameOfCorruptRecord": MISFIT_COLUMN, "recursiveFileLookup": True}
+    options = {**_JSON_OPTIONS, "dropFieldIfAllNull": True, "recursiveFileLookup": True}
     try:
         with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
-            found = spark.read.options(**_STRICT_JSON, **options).json(source).schema
+            found = spark.read.options(**options).json(source).schema
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return StructType()
@@ -104,29 +117,34 @@ def _without_case_twins(kind: DataType) -> DataType:
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add ``kind`` (blank, malformed or object) to each line and, for an object, its fields as the struct ``post``."""
-    line = F.col("line")
-    kind = F.when(is_json_object(line), "object").when(is_blank(line), "blank").otherwise("malformed")
-    fields = merge_types(merge_types(FEED_CORE, schema), StructType([StructField(MISFIT_COLUMN, StringType())]))
-    post = F.from_json(line, fields, {**_STRICT_JSON, "columnNameOfCorruptRecord": MISFIT_COLUMN})
-    return lines.withColumn("kind", kind).withColumn("post", F.when(F.col("kind") == "object", post))
-
-
-def parsed_posts(parsed: DataFrame) -> DataFrame:
-    """The objects among parsed lines as raw posts, with ``user_id`` and the name of their file."""
-    fields = parsed.schema["post"].dataType.names
-    posts = parsed.where(F.col("kind") == "object").select("post.*", F.col("file_name").alias("_file"))
+    """Add the struct ``post``: a line's fields if it is a JSON object, or else null.
+
+    One parse both checks and reads an ordinary line. Only a line that trips it is looked at again, to tell a value of
+    the wrong type from broken JSON.
+    """
+    line, sealed, fields = F.col("line"), F.col("_sealed"), merge_types(FEED_CORE, schema)
+    ordinary = _is_intact(line, sealed) & sealed[MISFIT_COLUMN].isNull()
+    with_misfit = merge_types(fields, StructType([_MISFIT_FIELD]))
+    post = F.when(ordinary, sealed["post"]).when(is_json_object(line), F.from_json(line, with_misfit, _JSON_OPTIONS))
+    parsed = lines.withColumn("_sealed", _parse_sealed(line, StructField("post", with_misfit)))
+    # Behind a generator the parse happens once, rather than being copied into every later filter on ``post``.
+    return parsed.select(*lines.columns, F.explode(F.array(post)).alias("post"))
+
+
+def parsed_posts(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The JSON objects among the lines as raw posts, with ``user_id`` and the name of their file."""
+    objects = parse_lines(lines, schema).where(F.isnotnull("post")).select("post.*", F.col("file_name").alias("_file"))
+    posts = keep_clashing_fields(objects, RESERVED_NAMES).withColumnRenamed("_file", FILE_COLUMN)
     author = F.col("user.id")
-    if "user_id" in fields:
+    if "input_user_id" in posts.columns:
         author = F.coalesce(author, F.col("input_user_id").cast("string").try_cast("long"))
-    renamed = keep_clashing_fields(posts, RESERVED_NAMES).withColumnRenamed("_file", FILE_COLUMN)
-    return renamed.withColumn("user_id", author)
+    return posts.withColumn("user_id", author)
 
 
 def read_json_posts(spark: SparkSession, source: Source, schema: StructType | None = None) -> DataFrame:
     """One raw post per JSON object in the files, with an inferred schema unless one is given."""
     lines = read_lines(spark, source)
-    return parsed_posts(parse_lines(lines, infer_schema(spark, source) if schema is None else schema))
+    return parsed_posts(lines, infer_schema(spark, source) if schema is None else schema)
 
 
 def restore_feed_files(archive: DataFrame, folder: str) -> None:

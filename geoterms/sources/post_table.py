@@ -11,12 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoterms.functions import grid, points, times
+from geoterms.session import input_bytes
 from geoterms.sources.files import literal_glob
 from geoterms.sources.table import LOAD_COLUMN, Attachments, Table
 
 LAYOUT_COLUMNS = ("day", "cell", "lon", "lat")
 TABLE_COLUMNS = ("record_id", "loaded_at", LOAD_COLUMN, *LAYOUT_COLUMNS)
 
+SMALL_LOAD_SETTING = "spark.geoterms.smallLoadBytes"
+DEFAULT_SMALL_LOAD = 4 << 30
+
 
 def post_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, partition_by=["day"])
@@ -39,27 +43,23 @@ def keep_clashing_fields(rows: DataFrame, reserved: tuple[str, ...]) -> DataFram
 
 
 def organise(posts: DataFrame) -> DataFrame:
-    """Add the layout columns and put the rows in storage order.
+    """Add the layout columns and put the rows in storage order, splitting a busy day over many tasks.
 
-    Ranges, unlike hashes, keep each file to one patch of one day while splitting a busy day over many tasks. The
-    last sort key splits even a heap of identical rows, by the input partition that they came from.
+    A large input is cut into ranges, which keeps each file to one patch of one day; the last range key splits even a
+    heap of identical rows. Finding the ranges takes a pass over the input, which would be wasted on a small one, whose
+    days fill only a file or a few.
     """
     lon, lat = points.lon_lat("location")
     valid = points.in_range(lon, lat)
-    layout = {
-        "day": times.utc_day(F.col("timestamp")),
-        "cell": F.when(valid, grid.z_order(lon, lat)),
-        "lon": F.when(valid, lon),
-        "lat": F.when(valid, lat),
-        "_origin": F.spark_partition_id(),
-    }
-    return (
-        keep_clashing_fields(without_layout(posts), (*LAYOUT_COLUMNS, LOAD_COLUMN))
-        .withColumns(layout)
-        .repartitionByRange("day", "cell", "timestamp", "_origin")
-        .drop("_origin")
-        .sortWithinPartitions("day", "cell", "timestamp")
-    )
+    place = {"cell": F.when(valid, grid.z_order(lon, lat)), "lon": F.when(valid, lon), "lat": F.when(valid, lat)}
+    rows = keep_clashing_fields(without_layout(posts), (*LAYOUT_COLUMNS, LOAD_COLUMN))
+    rows = rows.withColumn("day", times.utc_day(F.col("timestamp")))
+    if input_bytes(posts) <= int(posts.sparkSession.conf.get(SMALL_LOAD_SETTING, str(DEFAULT_SMALL_LOAD))):
+        rows = rows.hint("rebalance", "day").withColumns(place)
+    else:
+        keyed = rows.withColumns({**place, "_origin": F.spark_partition_id()})
+        rows = keyed.repartitionByRange("day", "cell", "timestamp", "_origin").drop("_origin")
+    return rows.sortWithinPartitions("day", "cell", "timestamp")
 
 
 def scan_posts(spark: SparkSession, path: str) -> DataFrame:

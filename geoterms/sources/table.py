@@ -34,6 +34,8 @@ _LOAD_NAME = re.compile(r"[A-Za-z0-9_.-]+")
 
 # Spark's default INT96 timestamps carry no statistics, so time filters could skip nothing.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# A small partitioned load spends its time opening files, so it should not be merged into a single task.
+_PARTITIONED_WRITE_SETTINGS = {**_WRITE_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 Attachments = Mapping[str, DataFrame]
 
@@ -146,8 +148,9 @@ class Table:
         return f"{self.path}/_staging/{uuid.uuid4().hex}"
 
     def _write(self, folder: str, rows: DataFrame, attachments: Attachments, manifest: dict) -> None:
-        with session_settings(rows.sparkSession, _WRITE_SETTINGS):
+        with session_settings(rows.sparkSession, _PARTITIONED_WRITE_SETTINGS if self._partition_by else _WRITE_SETTINGS):
             rows.write.parquet(folder, partitionBy=self._partition_by or None)
+        with session_settings(rows.sparkSession, _WRITE_SETTINGS):
             for kind, attached in attachments.items():
                 attached.hint("rebalance").write.parquet(f"{folder}/{_ATTACHMENTS}/{kind}")
         self._storage.write_text(f"{folder}/{_MANIFEST}", json.dumps(manifest))

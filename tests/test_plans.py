@@ -5,9 +5,10 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
 import geoterms
-from geoterms.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast
+from geoterms.operators.joins import BROADCAST_LIMIT_SETTING, KEY_ROWS_SETTING, fits_broadcast, salted_join
 from geoterms.plans.catalog import standard_reports
 from geoterms.session import session_settings
 from geoterms.sources.post_table import rewrite_posts
@@ -15,7 +16,7 @@ from tests.builders import TOWN, post, posts_frame
 from tests.compare import assert_same_rows, run_sql
 
 REPORTS = standard_reports()
-NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "0", KEY_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def plan_of(rows) -> str:
@@ -47,6 +48,17 @@ def test_the_size_check_weighs_strings_and_lists(spark):
         assert not fits_broadcast(spark.sql("SELECT sequence(1, 2000) AS long_list"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_hot_key_is_split_over_tasks_without_changing_the_join(spark, how):
+    rows = spark.range(0, 9_000, 1, 16).selectExpr("CASE WHEN id % 3 = 0 THEN 0 WHEN id > 5 THEN id END AS k", "id")
+    lookup = spark.range(6_000).selectExpr("CAST(id AS INT) AS k", "id * 2 AS v")
+    with session_settings(spark, {KEY_ROWS_SETTING: "200", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = salted_join(rows, lookup, ["k"], how)
+        assert_same_rows(joined, rows.join(lookup, "k", how))
+        placed = joined.withColumn("task", F.spark_partition_id()).where("k = 0")
+        assert max(row["count"] for row in placed.groupBy("task").count().collect()) <= 1_000
+
+
 @pytest.mark.parametrize(
     "name", ["search_batch_totals", "area_term_matrix", "nearest_area", "term_companions", "hashtag_groups", "stream_area_counts"]
 )

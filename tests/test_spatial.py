@@ -45,7 +45,7 @@ def test_the_circle_join_finds_each_pair_once(spark):
 
 def test_no_circle_needs_many_cells(spark):
     circles = frame(spark, "watch_areas", [area(centre, 2.0**power) for centre in SEAMS for power in range(30)])
-    cells = covering_cells(circles.withColumnsRenamed({"lon": "centre_lon", "lat": "centre_lat"}))
+    cells = covering_cells(circles)
     sizes = rows_of(cells.groupBy("area_id").count().select("count"))
     assert len(sizes) == circles.count() and max(sizes) <= (MAX_CELLS_PER_CIRCLE,)
 

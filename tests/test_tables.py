@@ -17,10 +17,11 @@ from tests.compare import assert_same_rows, rows_of
 from tests.failures import stopped_before_publishing
 
 
-@pytest.fixture(scope="module")
-def organised(spark, awkward_dir, tmp_path_factory):
+@pytest.fixture(scope="module", params=[0, post_table.DEFAULT_SMALL_LOAD], ids=["as a large load", "as a small load"])
+def organised(request, spark, awkward_dir, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("organised") / "odd [name] {x}")
-    geoterms.organise_table(spark, table_path(awkward_dir, "posts"), path)
+    with session_settings(spark, {post_table.SMALL_LOAD_SETTING: str(request.param)}):
+        geoterms.organise_table(spark, table_path(awkward_dir, "posts"), path)
     return path
 
 
@@ -127,7 +128,7 @@ def test_a_heap_of_identical_posts_is_split_over_tasks(spark):
     heap = spark.range(0, 8_000, 1, 8).selectExpr(
         "timestamp_seconds(0) AS timestamp", "named_struct('type', 'Point', 'coordinates', array(1D, 2D)) AS location"
     )
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", post_table.SMALL_LOAD_SETTING: "0"}):
         sizes = post_table.organise(heap).groupBy(F.spark_partition_id()).count().collect()
     assert max(row["count"] for row in sizes) <= 2_000
 
