@@ -37,7 +37,8 @@ def _is_integer_between(raw: Column, low: int, high: int) -> Column:
 
 
 def _in_calendar(instant: Column) -> Column:
-    return F.when(F.unix_seconds(instant).between(EARLIEST_SECOND, LATEST_SECOND), instant)
+    # Filtering a one-element list parses once, where ``when`` would parse for the test and again for the value.
+    return F.get(F.filter(F.array(instant), lambda x: F.unix_seconds(x).between(EARLIEST_SECOND, LATEST_SECOND)), 0)
 
 
 def from_epoch_millis(raw: Column, *, whole_seconds: bool = False) -> Column:
@@ -74,9 +75,7 @@ def from_seconds_or_iso(raw: Column) -> Column:
 def from_english_date(raw: Column) -> Column:
     """The feed's ``created_at`` field."""
     parsed = F.try_to_timestamp(F.substring_index(raw, " ", -5), F.lit(ENGLISH_DATE_FORMAT))
-    # An offset can carry an instant out of the calendar only at its ends; all other dates are parsed just once.
-    checked = F.when(raw.rlike(r"(000[01]|9999)\z"), _in_calendar(parsed)).otherwise(parsed)
-    return F.when(raw.rlike(ENGLISH_DATE_SHAPE), checked)
+    return F.when(raw.rlike(ENGLISH_DATE_SHAPE), _in_calendar(parsed))
 
 
 def within_interval(instant: Column, start_s: Column, end_s: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from geoterms.functions import text, times
 from geoterms.learning.naive_bayes import NaiveBayes
 from geoterms.operators.circles import in_areas
-from geoterms.operators.matching import mentions_of, with_tokens
+from geoterms.operators.matching import mentions_of, with_words
 from geoterms.operators.selection import located
 from geoterms.session import materialize
 
@@ -58,15 +58,15 @@ def infer_towns(posts: DataFrame, towns: DataFrame) -> DataFrame:
     """
     places = located(posts).select("record_id", "lon", "lat")
     known = in_areas(places, towns).groupBy("record_id").agg(F.min("area_id").alias("label"))
-    joined = posts.join(known, "record_id", "left")
-    is_training = F.isnotnull("label") & ~_held_out()
-
-    def described(rows: DataFrame) -> DataFrame:
-        return with_tokens(rows).select("record_id", "label", _features("lang", "user_id"))
-
-    model = NaiveBayes.fit(described(joined.where(is_training)), background=4)
+    described = materialize(
+        with_words(posts.join(known, "record_id", "left")).select(
+            "record_id", "label", _held_out(), _features("lang", "user_id")
+        )
+    )
+    is_training = F.isnotnull("label") & ~F.col("held_out")
+    model = NaiveBayes.fit(described.where(is_training), background=4)
     confidence = F.array_max("probabilities")
     best = F.get(F.lit(model.labels).cast("array<bigint>"), F.array_position("probabilities", confidence).cast("int") - 1)
-    return model.predict(described(joined.where(~is_training)), "record_id", "label").select(
+    return model.predict(described.where(~is_training), "record_id", "label").select(
         "record_id", F.col("label").alias("known_area_id"), best.alias("predicted_area_id"), confidence.alias("confidence")
     )

@@ -19,7 +19,11 @@ from geoterms.session import materialize
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """``labels`` in ascending order, their ``log_priors``, and per ``feature`` a list of ``weights`` in that order."""
+    """``labels`` in ascending order, their ``log_priors``, and per ``feature`` a list of ``weights`` in that order.
+
+    Most features occur in one class only, so the lists leave out the zeros at their ends; ``skipped`` counts the
+    leading ones.
+    """
 
     labels: list[int]
     log_priors: list[float]
@@ -52,12 +56,19 @@ class NaiveBayes:
         weights = _doubles(
             f"log1p(sum(if(label = {row.label:d}, seen, 0)) / {imagined} * {whole_mass / row.mass}D)" for row in classes
         )
-        evidence = materialize(counts.where(F.isnotnull("feature")).groupBy("feature").agg(weights.alias("weights")))
-        return cls([row.label for row in classes], [math.log(row.examples) for row in classes], evidence)
+        labels = [row.label for row in classes]
+        position = F.array_position(F.lit(labels).cast("array<bigint>"), F.col("label")).cast("int")
+        first, last = F.min(position), F.max(position)
+        evidence = materialize(
+            counts.where(F.isnotnull("feature"))
+            .groupBy("feature")
+            .agg((first - 1).alias("skipped"), F.slice(weights, first, last - first + 1).alias("weights"))
+        )
+        return cls(labels, [math.log(row.examples) for row in classes], evidence)
 
     def predict(self, rows: DataFrame, *keep: str) -> DataFrame:
         """The kept columns, which must identify a row, and the ``probabilities`` of the labels given its ``features``."""
-        scores = _doubles(f"coalesce(sum(get(weights, {i})), 0) + {prior}D" for i, prior in enumerate(self.log_priors))
+        scores = _doubles(f"coalesce(sum(get(weights, {i} - skipped)), 0) + {prior}D" for i, prior in enumerate(self.log_priors))
         sightings = rows.select(*keep, F.explode_outer("features").alias("feature"))
         return (
             lookup_join(sightings, self.evidence, "feature", "left")

@@ -29,6 +29,7 @@ ship_with_tasks(__name__)
 _EVERYDAY_SHARE = 0.5
 _CANDIDATES_PER_TOPIC = 10
 _LABEL_WORDS = 8
+_NEGLIGIBLE_WEIGHT = 1e-4
 _RESULT = "area_id BIGINT, day STRING, topic INT, top_words STRING, post_count BIGINT, share DOUBLE"
 
 # Given a batch's words as parallel arrays (post number, word number) and its size, each post's weight in each topic.
@@ -57,7 +58,7 @@ class TopicModel:
         return [[self.vocabulary[i] for i in np.argsort(-row, kind="stable")[:count]] for row in salience]
 
 
-def fit_topics(posts: DataFrame, *, topics: int = 20, vocabulary_size: int = 4_096, passes: int = 6) -> TopicModel | None:
+def fit_topics(posts: DataFrame, *, topics: int = 20, vocabulary_size: int = 4_096, passes: int = 5) -> TopicModel | None:
     """Learn up to ``topics`` topics over the most widely used words. None if the posts have no words at all."""
     bags = materialize(with_words(posts).select(F.array_distinct("words").alias("words")))
     commonest = (
@@ -130,7 +131,7 @@ def _known_words(bags: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.n
 
 
 def _has_word(candidates: int, post: np.ndarray, word: np.ndarray, posts: int) -> np.ndarray:
-    weights = np.zeros((candidates, posts))
+    weights = np.zeros((candidates, posts), np.int8)
     weights[word[word < candidates], post[word < candidates]] = 1
     return weights
 
@@ -149,8 +150,11 @@ def _expected_counts(bags: DataFrame, vocabulary: list[str], weigh: Weigher, top
         known, counts = pa.array(vocabulary), np.zeros(shape)
         for batch in batches:
             post, word = _known_words(batch["words"], known)
+            lengths = np.bincount(post, minlength=len(batch))
             for totals, weights in zip(counts, weigh(post, word, len(batch))):
-                totals[:-1] += np.bincount(word, weights[post], len(known))
+                # Most posts have next to no weight in most topics.
+                matters = weights > _NEGLIGIBLE_WEIGHT
+                totals[:-1] += np.bincount(word[matters.repeat(lengths)], weights[matters].repeat(lengths[matters]), len(known))
                 totals[-1] += weights.sum()
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "amount": counts.ravel()[cells]})

@@ -47,7 +47,7 @@ def corroborated_mentions(
     probes = materialize(
         mentions.select("record_id", "user_id", "lon", "lat", *position, at.alias("at"), _slot(at, window).alias("slot"))
     )
-    spots = probes.select("slot", *_PLACE).distinct()
+    spots = materialize(probes.select("slot", *_PLACE).distinct())
     depth = _depth(spots, edge_m, spots_per_cube)
 
     witnesses, counted = _witnesses(probes, window, edge_m), []
