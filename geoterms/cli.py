@@ -90,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest = command("ingest", _ingest, "source", "table")
     ingest.add_argument("--only-new", action="store_true", help="keep a record of loaded files and skip those")
-    ingest.add_argument("--declared-schema", action="store_true", help="read the known fields instead of inferring them")
+    ingest.add_argument("--declared-schema", action="store_true", help="read the known fields; infer nothing")
     for rewrite in command("organise", _organise, "table"), command("backfill", _backfill, "table"):
         rewrite.add_argument("--to", help="write to this table instead of in place")
     command("inspect", _inspect, "table")

@@ -9,14 +9,18 @@ from geoterms.operators.selection import in_region, text_and_hashtags
 from geoterms.sources.files import literal_glob
 from geoterms.sources.schemas import EXACT_INSTANTS
 
-EXPORT_SCHEMA = "record_id BIGINT, timestamp TIMESTAMP, day STRING, distance_m DOUBLE, text STRING, hashtags ARRAY<STRING>"
+EXPORT_SCHEMA = (
+    "record_id BIGINT, timestamp TIMESTAMP, day STRING, distance_m DOUBLE, text STRING, hashtags ARRAY<STRING>"
+)
 
 
-def export_region(posts: DataFrame, folder: str, *, lon: float, lat: float, radius_m: float, start: int, end: int) -> None:
+def export_region(
+    posts: DataFrame, folder: str, *, lon: float, lat: float, radius_m: float, start: int, end: int
+) -> None:
     """Write one JSON object per selected post to a new folder, straight from the scan and without a shuffle."""
     selected = in_region(posts, lon=lon, lat=lat, radius_m=radius_m, start=start, end=end)
-    rows = text_and_hashtags(selected, "record_id", "timestamp", "day", "distance_m").withColumn("day", times.day_label())
-    rows.write.options(**EXACT_INSTANTS).json(str(folder))
+    rows = text_and_hashtags(selected, "record_id", "timestamp", "day", "distance_m")
+    rows.withColumn("day", times.day_label()).write.options(**EXACT_INSTANTS).json(str(folder))
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,8 +54,8 @@ def ingest_new_files(
     """Like :func:`ingest_posts`, for those files of a growing folder that the table lacks. Gives their number.
 
     A load's rows, its malformed lines and the record of its files appear in the table at the same moment, so the job
-    can be stopped anywhere and run again. ``max_loads`` ends a run early and leaves the rest to the next one. Files must
-    be complete when they appear in the folder.
+    can be stopped anywhere and run again. ``max_loads`` ends a run early and leaves the rest to the next one. Files
+    must be complete when they appear in the folder.
     """
     table, loaded = post_table(spark, destination), 0
     for _ in count() if max_loads is None else range(max_loads):
@@ -90,7 +90,7 @@ def load_lines(
     records: Attachments | None = None,
     **place_rules: str,
 ) -> bool:
-    """Store lines (``file_name``, ``line``) as one load: their posts, their malformed lines and any other ``records``."""
+    """Store lines (``file_name``, ``line``) as one load: their posts, malformed lines and other ``records``."""
     table = post_table(lines.sparkSession, destination)
     posts = normalize_posts(feed.parsed_posts(lines, _as_stored(schema, table)), **place_rules)
     malformed = lines.where(feed.is_malformed(F.col("line")))
@@ -116,7 +116,7 @@ def malformed_lines(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def file_report(spark: SparkSession, table_path: str) -> DataFrame:
-    """For each file that :func:`ingest_new_files` finished: its stored rows, their distinct ids, and malformed lines."""
+    """For each file that :func:`ingest_new_files` finished: its stored rows, distinct ids and malformed lines."""
     table = post_table(spark, table_path)
     entries = (
         table.read()
@@ -138,7 +138,9 @@ def file_report(spark: SparkSession, table_path: str) -> DataFrame:
     )
 
 
-def append_delivery(delivery: DataFrame, destination: str, *, name: str | None = None, legacy_rules: bool = False) -> bool:
+def append_delivery(
+    delivery: DataFrame, destination: str, *, name: str | None = None, legacy_rules: bool = False
+) -> bool:
     """Normalise parsed raw posts and append every one of them. The rows already in the table are not touched."""
     posts = normalize_by_legacy_rules(delivery) if legacy_rules else normalize_posts(delivery)
     return append_posts(posts, destination, name=name)

@@ -14,7 +14,9 @@ from geoterms.sources.keyed_table import KeyedTable
 from geoterms.sources.table import Table
 
 
-def store_summary(summary: DataFrame, destination: str, order: Sequence[str], partition_by: Sequence[str] = ()) -> DataFrame:
+def store_summary(
+    summary: DataFrame, destination: str, order: Sequence[str], partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Publish a summary as the content of a table, sorted so that filters on ``order`` skip data, and read it back."""
     table = Table(summary.sparkSession, destination, partition_by)
     table.replace(summary.repartitionByRange(*partition_by, *order).sortWithinPartitions(*partition_by, *order))
@@ -50,7 +52,8 @@ def merge_word_counts(new_posts: DataFrame, destination: str, *, name: str) -> b
     table = word_count_table(new_posts.sparkSession, destination)
     if table.has_revision(name):
         return False
-    counts = vocabulary.daily_word_counts(new_posts).withColumns({"added": F.col("occurrences"), "last_load": F.lit(name)})
+    provenance = {"added": F.col("occurrences"), "last_load": F.lit(name)}
+    counts = vocabulary.daily_word_counts(new_posts).withColumns(provenance)
     if table.exists():
         counts = materialize(counts)
         days = [row.number for row in counts.select(F.unix_date("day").alias("number")).distinct().collect()]

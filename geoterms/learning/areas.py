@@ -23,6 +23,7 @@ _SUMMARY_CELLS = 5_000
 _SUMMARY_ZOOMS = (24, 21, 18, 15, 12, 9, 6)
 _SEED_TRIALS = 8
 _MAX_PASSES = 100
+_SQUARED_CHORD = "pow(x - ({}D), 2) + pow(y - ({}D), 2) + pow(z - ({}D), 2)"
 _RESULT = "centre_no INT, lon DOUBLE, lat DOUBLE, post_count BIGINT, radius_m DOUBLE"
 
 Place = tuple[float, float]
@@ -47,9 +48,12 @@ def suggest_areas(
     few = spots.select("lon", "lat").take(count + 1)
     if not few:
         return posts.sparkSession.createDataFrame([], _RESULT)
-    centres = [tuple(row) for row in few] if len(few) <= count else _refine(spots, _seeds(spots, count, seed), count, tolerance)
+    if len(few) <= count:
+        centres = [tuple(row) for row in few]
+    else:
+        centres = _refine(spots, _seeds(spots, count, seed), count, tolerance)
 
-    members = materialize(_assign(spots, sorted(centres)).select("centre_no", "centre_lon", "centre_lat", "distance_m", "weight"))
+    members = materialize(_assign(spots, sorted(centres)).drop("lon", "lat", "x", "y", "z", "gaps"))
     sizes = members.groupBy("centre_no", "centre_lon", "centre_lat").agg(F.sum("weight").alias("post_count"))
     radii = exact_quantile(members, "centre_no", "distance_m", "weight", share, F.floor(F.log1p("distance_m") * 10_000))
     return sizes.join(radii, "centre_no").toDF("centre_no", "lon", "lat", "post_count", "radius_m")
@@ -66,7 +70,7 @@ def _doubles(values) -> Column:
 
 def _assign(spots: DataFrame, centres: list[Place]) -> DataFrame:
     """Add each spot's nearest centre and its distance. Straight lines rank as arcs do, and need no trigonometry."""
-    gaps = ", ".join(f"pow(x - {x!r}D, 2) + pow(y - {y!r}D, 2) + pow(z - {z!r}D, 2)" for x, y, z in _vectors(centres).tolist())
+    gaps = ", ".join(_SQUARED_CHORD.format(*vector) for vector in _vectors(centres).tolist())
     lons, lats = (F.element_at(_doubles(values), F.col("centre_no")) for values in zip(*centres))
     return (
         spots.withColumn("gaps", F.expr(f"array({gaps})"))
@@ -80,10 +84,12 @@ def _seeds(spots: DataFrame, count: int, seed: int) -> list[Place]:
     """Greedy k-means++ over the finest grid that has few enough occupied cells."""
     finest = _SUMMARY_ZOOMS[0]
     indexed = spots.withColumns({"column": grid.cell_x(F.col("lon"), finest), "row": grid.cell_y(F.col("lat"), finest)})
-    cells = [F.xxhash64(F.shiftright("column", finest - zoom), F.shiftright("row", finest - zoom)) for zoom in _SUMMARY_ZOOMS]
+    shifts = (finest - zoom for zoom in _SUMMARY_ZOOMS)
+    cells = [F.xxhash64(F.shiftright("column", bits), F.shiftright("row", bits)) for bits in shifts]
     sizes = indexed.agg(*(F.hll_sketch_estimate(F.hll_sketch_agg(cell)) for cell in cells)).first()
     cell = next(cell for cell, size in zip(cells, sizes) if size <= _SUMMARY_CELLS)
-    summary = sorted(indexed.groupBy(cell).agg(F.sum("weight"), *sphere.mean_direction("lon", "lat", "weight")).collect())
+    middle = sphere.mean_direction("lon", "lat", "weight")
+    summary = sorted(indexed.groupBy(cell).agg(F.sum("weight"), *middle).collect())
 
     places = [(lon, lat) for _, _, lon, lat in summary]
     vectors, weights = _vectors(places), np.array([row[1] for row in summary], dtype=float)

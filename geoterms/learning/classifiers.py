@@ -66,7 +66,11 @@ def infer_towns(posts: DataFrame, towns: DataFrame) -> DataFrame:
     is_training = F.isnotnull("label") & ~F.col("held_out")
     model = NaiveBayes.fit(described.where(is_training), background=4)
     confidence = F.array_max("probabilities")
-    best = F.get(F.lit(model.labels).cast("array<bigint>"), F.array_position("probabilities", confidence).cast("int") - 1)
+    position = F.array_position("probabilities", confidence).cast("int")
+    best = F.get(F.lit(model.labels).cast("array<bigint>"), position - 1)
     return model.predict(described.where(~is_training), "record_id", "label").select(
-        "record_id", F.col("label").alias("known_area_id"), best.alias("predicted_area_id"), confidence.alias("confidence")
+        "record_id",
+        F.col("label").alias("known_area_id"),
+        best.alias("predicted_area_id"),
+        confidence.alias("confidence"),
     )

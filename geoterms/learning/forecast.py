@@ -13,12 +13,14 @@ from geoterms.operators.counting import zero_filled
 from geoterms.operators.selection import dated, located
 
 
-def forecast_area_posts(posts: DataFrame, areas: DataFrame, *, first_day: date, last_day: date, horizon: int = 7) -> DataFrame:
-    """Learn from ``first_day`` to ``last_day`` and give every area a ``forecast`` for each of the next ``horizon`` days.
+def forecast_area_posts(
+    posts: DataFrame, areas: DataFrame, *, first_day: date, last_day: date, horizon: int = 7
+) -> DataFrame:
+    """Learn from ``first_day`` to ``last_day`` and give every area a ``forecast`` for the next ``horizon`` days.
 
     The forecast averages two estimates: the area's own median for that weekday, and its general level shaped by the
     weekly rhythm of all areas, which is steadier for quiet ones. Medians keep bursts out of both. ``actual`` and
-    ``week_before`` are there to score it by. Only the first step sees posts; the rest works on one row per area and day.
+    ``week_before`` are there to score it by. Only the first step sees posts; the rest has one row per area and day.
     """
     final_day = last_day + timedelta(days=horizon)
     earliest = min(first_day, last_day - timedelta(days=6))

@@ -67,8 +67,10 @@ class NaiveBayes:
         return cls(labels, [math.log(row.examples) for row in classes], evidence)
 
     def predict(self, rows: DataFrame, *keep: str) -> DataFrame:
-        """The kept columns, which must identify a row, and the ``probabilities`` of the labels given its ``features``."""
-        scores = _doubles(f"coalesce(sum(get(weights, {i} - skipped)), 0) + {prior}D" for i, prior in enumerate(self.log_priors))
+        """The kept columns, which must identify a row, and the labels' ``probabilities`` given its ``features``."""
+        scores = _doubles(
+            f"coalesce(sum(get(weights, {i} - skipped)), 0) + {prior}D" for i, prior in enumerate(self.log_priors)
+        )
         sightings = rows.select(*keep, F.explode_outer("features").alias("feature"))
         return (
             lookup_join(sightings, self.evidence, "feature", "left")

@@ -39,7 +39,8 @@ def word_vectors(posts: DataFrame, *, window: int = 2, min_together: int = 3) ->
     pairs = materialize(neighbour_counts(posts, window)).select(F.inline(both_ways), "together")
     totals = materialize(pairs.groupBy("word").agg(F.sum("together").alias("total")))
     pull = F.pow("total", _CONTEXT_SMOOTHING)
-    contexts = totals.select(F.col("word").alias("context"), (pull / F.lit(totals.agg(F.sum(pull)).first()[0])).alias("chance"))
+    all_pull = totals.agg(F.sum(pull)).first()[0]
+    contexts = totals.select(F.col("word").alias("context"), (pull / F.lit(all_pull)).alias("chance"))
     small = fits_broadcast(totals)
     with_totals = lookup_join(pairs.where(F.col("together") >= min_together), totals, "word", small=small)
     return (
@@ -49,7 +50,9 @@ def word_vectors(posts: DataFrame, *, window: int = 2, min_together: int = 3) ->
     )
 
 
-def similar_words(posts: DataFrame, terms: DataFrame, *, limit: int = 10, min_shared: int = 2, **vector_options) -> DataFrame:
+def similar_words(
+    posts: DataFrame, terms: DataFrame, *, limit: int = 10, min_shared: int = 2, **vector_options
+) -> DataFrame:
     """For each term, the words whose :func:`word_vectors` have the greatest cosine ``similarity`` to its own.
 
     ``shared_contexts`` says how much evidence stands behind a suggestion. Words meet terms only through a context

@@ -58,7 +58,9 @@ class TopicModel:
         return [[self.vocabulary[i] for i in np.argsort(-row, kind="stable")[:count]] for row in salience]
 
 
-def fit_topics(posts: DataFrame, *, topics: int = 20, vocabulary_size: int = 4_096, passes: int = 5) -> TopicModel | None:
+def fit_topics(
+    posts: DataFrame, *, topics: int = 20, vocabulary_size: int = 4_096, passes: int = 5
+) -> TopicModel | None:
     """Learn up to ``topics`` topics over the most widely used words. None if the posts have no words at all."""
     bags = materialize(with_words(posts).select(F.array_distinct("words").alias("words")))
     commonest = (
@@ -99,7 +101,7 @@ def with_topic(posts: DataFrame, model: TopicModel) -> DataFrame:
 
 
 def topics_by_area(posts: DataFrame, areas: DataFrame, **fit_options: int) -> DataFrame:
-    """Per area, UTC day and topic: its ``top_words``, its posts, and their ``share`` of the day's posts with a topic."""
+    """Per area, UTC day and topic: its ``top_words``, its posts, and their ``share`` among all topics."""
     model = fit_topics(posts, **fit_options)
     if model is None:
         return posts.sparkSession.createDataFrame([], _RESULT)
@@ -136,7 +138,9 @@ def _has_word(candidates: int, post: np.ndarray, word: np.ndarray, posts: int) -
     return weights
 
 
-def _posteriors(log_priors: np.ndarray, log_chances: np.ndarray, post: np.ndarray, word: np.ndarray, posts: int) -> np.ndarray:
+def _posteriors(
+    log_priors: np.ndarray, log_chances: np.ndarray, post: np.ndarray, word: np.ndarray, posts: int
+) -> np.ndarray:
     scores = np.array([np.bincount(post, row[word], posts) for row in log_chances]) + log_priors[:, None]
     odds = np.exp(scores - scores.max(axis=0))
     return odds / odds.sum(axis=0)
@@ -154,7 +158,8 @@ def _expected_counts(bags: DataFrame, vocabulary: list[str], weigh: Weigher, top
             for totals, weights in zip(counts, weigh(post, word, len(batch))):
                 # Most posts have next to no weight in most topics.
                 matters = weights > _NEGLIGIBLE_WEIGHT
-                totals[:-1] += np.bincount(word[matters.repeat(lengths)], weights[matters].repeat(lengths[matters]), len(known))
+                word_weights = weights[matters].repeat(lengths[matters])
+                totals[:-1] += np.bincount(word[matters.repeat(lengths)], word_weights, len(known))
                 totals[-1] += weights.sum()
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "amount": counts.ravel()[cells]})

@@ -100,7 +100,9 @@ def radius_sweep(posts: DataFrame, areas: DataFrame, word: str, radii_m: Sequenc
 def word_spread(posts: DataFrame, areas: DataFrame, word: str, **options) -> DataFrame:
     """When talk of a word reached each area (``first_at``), was half over (``half_at``) and peaked (``peak_hour``)."""
     mentions = mentions_of(dated(located(posts)), word, **options).select("lon", "lat", "timestamp")
-    instants = materialize(in_areas(mentions, areas).groupBy("area_id", "timestamp").agg(F.count("*").alias("mentions")))
+    instants = materialize(
+        in_areas(mentions, areas).groupBy("area_id", "timestamp").agg(F.count("*").alias("mentions"))
+    )
     hour = times.epoch_hour(F.col("timestamp"))
     course = (
         instants.groupBy("area_id", hour.alias("hour"))
@@ -133,11 +135,12 @@ def term_bursts(
     needed = dated(located(posts)).where(F.col("day").between(first_day - timedelta(days=7), last_day))
     week_before = Window.partitionBy("area_id", "term_id").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
     mentions = F.col("mentions")
+    surges = (mentions >= min_mentions) & (mentions * 7 > F.col("previous_week") * factor)
     return (
         in_areas(term_hits(needed, terms, "lon", "lat", "day"), areas)
         .groupBy("area_id", "term_id", "day")
         .agg(F.count("*").alias("mentions"))
         .withColumn("previous_week", F.coalesce(F.sum("mentions").over(week_before), F.lit(0)))
-        .where((F.col("day") >= first_day) & (mentions >= min_mentions) & (mentions * 7 > F.col("previous_week") * factor))
+        .where((F.col("day") >= first_day) & surges)
         .withColumn("day", times.day_label())
     )

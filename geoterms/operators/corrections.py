@@ -70,13 +70,14 @@ def merge_delivery(posts: DataFrame, delivery: DataFrame) -> tuple[DataFrame, Da
         F.when(is_delivered, F.col("message_id")).otherwise(F.col("record_id")),
     )
     fields = [quoted(name) for name in rows.columns if name not in ("record_id", "id", "_delivered")]
+    action = F.when(F.bool_and(is_delivered), "inserted").when(F.bool_or(is_delivered), "updated").otherwise("kept")
     merged = (
         rows.where(F.isnotnull("id"))
         .groupBy("id")
         .agg(
             F.max("record_id").alias("record_id"),
             F.max_by(F.struct(*fields), precedence).alias("_winner"),
-            F.when(F.min(is_delivered), "inserted").when(F.max(is_delivered), "updated").otherwise("kept").alias("action"),
+            action.alias("action"),
         )
         .select("record_id", "id", "_winner.*", "action")
     )
@@ -91,9 +92,10 @@ def drop_reloaded(posts: DataFrame) -> DataFrame:
     posts = without_layout(posts)
     copies = F.coalesce("copies", F.lit(1)) if "copies" in posts.columns else F.lit(1)
     fields = [quoted(name) for name in posts.columns if name != "copies"]
+    first_loaded = F.min_by(F.struct(*fields), F.struct("loaded_at", "record_id"))
     return (
         posts.groupBy("id", F.when(F.isnull("id"), F.col("record_id")))
-        .agg(F.min_by(F.struct(*fields), F.struct("loaded_at", "record_id")).alias("_first"), F.sum(copies).alias("copies"))
+        .agg(first_loaded.alias("_first"), F.sum(copies).alias("copies"))
         .select("_first.*", "copies")
     )
 

@@ -42,11 +42,10 @@ def corroborated_mentions(
         raise ValueError("radius_m and window_s must be positive")
     reach_m, window = sphere.chord_m(radius_m), window_s * MICROS_PER_SECOND
     edge_m = 2 * (reach_m + _MARGIN_M)
-    position = ((axis * sphere.EARTH_RADIUS_M).alias(name) for name, axis in zip(_AXES, sphere.unit_vector("lon", "lat")))
+    position = {name: axis * sphere.EARTH_RADIUS_M for name, axis in zip(_AXES, sphere.unit_vector("lon", "lat"))}
     at = F.unix_micros("timestamp")
-    probes = materialize(
-        mentions.select("record_id", "user_id", "lon", "lat", *position, at.alias("at"), _slot(at, window).alias("slot"))
-    )
+    timed = mentions.select("record_id", "user_id", "lon", "lat", at.alias("at"), _slot(at, window).alias("slot"))
+    probes = materialize(timed.withColumns(position))
     spots = materialize(probes.select("slot", *_PLACE).distinct())
     depth = _depth(spots, edge_m, spots_per_cube)
 
@@ -115,8 +114,9 @@ def _split(witnesses: DataFrame, spots: DataFrame, edge_m: float, level: int, re
     A witness in range of a whole sub-cube loses its place, which no longer matters there. An author is ``undecided``
     in a sub-cube while any of their rows still has one.
     """
-    bounds = (extreme(axis).alias(f"{side}_{axis}") for axis in _AXES for side, extreme in (("low", F.min), ("high", F.max)))
-    boxes = spots.groupBy("slot", _cube(edge_m, level - 1).alias("node"), _cube(edge_m, level).alias("child")).agg(*bounds)
+    boxes = spots.groupBy("slot", _cube(edge_m, level - 1).alias("node"), _cube(edge_m, level).alias("child")).agg(
+        *(F.min(axis).alias(f"low_{axis}") for axis in _AXES), *(F.max(axis).alias(f"high_{axis}") for axis in _AXES)
+    )
     offsets = [(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in _AXES]
     nearest = F.sqrt(sum(F.pow(F.greatest(below, above, F.lit(0.0)), 2) for below, above in offsets))
     farthest = F.sqrt(sum(F.pow(F.least(below, above), 2) for below, above in offsets))

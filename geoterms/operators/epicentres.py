@@ -69,9 +69,8 @@ def term_epicentres(posts: DataFrame, terms: DataFrame, *, tolerance: float = 0.
         finished.append(verdicts.where(good_enough))
         open_terms = verdicts.where(~good_enough)
         if open_terms.isEmpty():
-            return reduce(DataFrame.union, finished).select(
-                "term_id", "mentions", F.col("guess_lon").alias("lon"), F.col("guess_lat").alias("lat"), "mean_distance_m"
-            )
+            found = reduce(DataFrame.union, finished).withColumnsRenamed({"guess_lon": "lon", "guess_lat": "lat"})
+            return found.select("term_id", "mentions", "lon", "lat", "mean_distance_m")
         # Between two crowds of equal size, full steps could swing back and forth.
         stride = 1.0 if number < _FULL_STEP_PASSES else 0.5
         moved = sphere.travel("guess_lon", "guess_lat", F.col("east_m") * stride, F.col("north_m") * stride)

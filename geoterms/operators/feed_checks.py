@@ -30,7 +30,8 @@ def validation_report(lines: DataFrame) -> DataFrame:
     is_post = is_object & ~is_notice
     return (
         feed.parse_lines(lines, notice_schema)
-        .select("file_name", "post.*", F.isnotnull("post").alias("is_object"), feed.is_blank(F.col("line")).alias("is_blank"))
+        .withColumns({"is_object": F.isnotnull("post"), "is_blank": feed.is_blank(F.col("line"))})
+        .select("file_name", "is_object", "is_blank", "post.*")
         .groupBy("file_name")
         .agg(
             F.count("*").alias("line_count"),

@@ -17,7 +17,7 @@ _STEPS_PER_CHECKPOINT = 5
 
 
 def _memberships(posts: DataFrame) -> DataFrame:
-    """One row per distinct set of hashtags (``set_id``, ``set_size``, its number of ``posts``) and ``hashtag`` in it."""
+    """One row per distinct set of hashtags (``set_id``, ``set_size``, ``posts``) and ``hashtag`` in it."""
     return (
         with_words(posts.where(F.size(text.stored_hashtags()) > 0))
         .groupBy(F.sort_array(F.array_distinct("tags")).alias("tags"))
@@ -36,7 +36,8 @@ def hashtag_groups(posts: DataFrame, *, min_together: int = 2, min_overlap: Frac
     """
     members = materialize(_memberships(posts))
     hashtags = members.groupBy("hashtag").agg(F.sum("posts").alias("post_count"))
-    linkable = lookup_join(members.where(F.col("set_size") > 1), hashtags.where(F.col("post_count") >= min_together), "hashtag")
+    common_enough = hashtags.where(F.col("post_count") >= min_together)
+    linkable = lookup_join(members.where(F.col("set_size") > 1), common_enough, "hashtag")
     rarer = linkable.select("set_id", "posts", F.struct("post_count", "hashtag").alias("a"))
     commoner = linkable.select("set_id", F.struct("post_count", "hashtag").alias("b"))
     count_a, count_b, together = F.col("a.post_count"), F.col("b.post_count"), F.col("together")
@@ -70,9 +71,9 @@ def related_hashtags(posts: DataFrame, start: str, *, steps: int = 20, damping:
     drawn = (F.sum(paid).over(Window.partitionBy("set_id")) - paid) * F.col("posts")
     score = (F.sum("drawn") * damping + F.when(is_start, 1 - damping).otherwise(0.0)).alias("score")
 
+    linked = materialize(_memberships(posts).where(F.col("set_size") > 1))
     # Kept together and in order, the sets need no shuffle or sort in any step that can broadcast the scores.
-    by_set = materialize(_memberships(posts).where(F.col("set_size") > 1)).repartition("set_id").sortWithinPartitions("set_id")
-    with cached(by_set) as members:
+    with cached(linked.repartition("set_id").sortWithinPartitions("set_id")) as members:
         scores = members.groupBy("hashtag").agg(degree, F.when(is_start, 1.0).otherwise(0.0).alias("score"))
         small = fits_broadcast(scores)
         for step in range(1, steps + 1):

@@ -37,7 +37,9 @@ def _described(node: Column, day_name: str, x_name: str, y_name: str) -> list[Co
     return [F.date_from_unix_date(day_number).cast("string").alias(day_name), x.alias(x_name), y.alias(y_name)]
 
 
-def word_hotspots(posts: DataFrame, word: str, *, min_mentions: int = 2, min_share: float = 0.25, **options) -> DataFrame:
+def word_hotspots(
+    posts: DataFrame, word: str, *, min_mentions: int = 2, min_share: float = 0.25, **options
+) -> DataFrame:
     """Every hot cell, with the least cell of its hotspot as ``root_day``, ``root_x`` and ``root_y``.
 
     A cell is one UTC day in a square of 0.01°. It is hot if at least ``min_mentions`` and ``min_share`` of its posts

@@ -14,7 +14,16 @@ from geoterms.sources.post_table import without_layout
 from geoterms.sources.schemas import EXACT_INSTANTS
 
 # The fields that queries and the backfill read.
-NEEDED_FIELDS = ("text", "entities.hashtags", "timestamp", "location", "timestamp_ms", "created_at", "coordinates", "geo")
+NEEDED_FIELDS = (
+    "text",
+    "entities.hashtags",
+    "timestamp",
+    "location",
+    "timestamp_ms",
+    "created_at",
+    "coordinates",
+    "geo",
+)
 
 
 def post_count(posts: DataFrame) -> DataFrame:

@@ -17,7 +17,10 @@ EXACT, SUBSTRING, REGEX = "exact", "substring", "regex"
 
 
 def _with_normalized(posts: DataFrame, hashtags: Column) -> DataFrame:
-    normalized = {"normalized_text": text.normalize_text(F.col("text")), "tags": F.transform(hashtags, text.normalize_text)}
+    normalized = {
+        "normalized_text": text.normalize_text(F.col("text")),
+        "tags": F.transform(hashtags, text.normalize_text),
+    }
     return posts.withColumns(normalized).withColumn("tokens", text.tokenize(F.col("normalized_text")))
 
 
@@ -28,7 +31,8 @@ def with_tokens(posts: DataFrame) -> DataFrame:
 
 def with_words(posts: DataFrame) -> DataFrame:
     """Like :func:`with_tokens`, but without null and empty ``tags``, and with ``words``: the tokens, then the tags."""
-    return _with_normalized(posts, text.non_empty(text.stored_hashtags())).withColumn("words", F.concat("tokens", "tags"))
+    tokenized = _with_normalized(posts, text.non_empty(text.stored_hashtags()))
+    return tokenized.withColumn("words", F.concat("tokens", "tags"))
 
 
 def each_word(worded: DataFrame, *keep: str, once_per_post: bool = False) -> DataFrame:
@@ -120,7 +124,7 @@ def term_hits(posts: DataFrame, terms: DataFrame, *keep: str) -> DataFrame:
 
 
 def count_words(worded: DataFrame, *groups: str) -> DataFrame:
-    """Count every word of :func:`with_words` rows per group: ``text_hits``, ``tag_hits``, ``occurrences``, ``mentions``.
+    """Per group and word of :func:`with_words` rows: ``text_hits``, ``tag_hits``, ``occurrences``, ``mentions``.
 
     A post's words are followed by its distinct words, and an entry's position tells which count it adds to. That gives
     posts per word in the same partial aggregate as occurrences, with no shuffle by post.

@@ -32,7 +32,9 @@ def _coarser(bits: int, prefix: str = "") -> list[Column]:
     return [F.shiftright(axis, bits).alias(prefix + axis) for axis in _CELL]
 
 
-def _candidate_cells(places: DataFrame, areas: DataFrame, sufficient_gap: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _candidate_cells(
+    places: DataFrame, areas: DataFrame, sufficient_gap: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The pairs of an area and an occupied finest cell that can be part of the answer.
 
     ``sufficient_gap`` gets pairs with ``gap_m``, from the area's centre to the cell's middle, and the cell's ``posts``.
@@ -67,7 +69,7 @@ def nearest_area(posts: DataFrame, areas: DataFrame) -> DataFrame:
 
     def measured(area: Column) -> Column:
         distance = sphere.distance_m(area["centre_lon"], area["centre_lat"], "lon", "lat")
-        return F.struct(distance.alias("distance_m"), area["area_id"].alias("area_id"), area["radius_m"].alias("radius_m"))
+        return F.struct(distance.alias("distance_m"), *(area[name].alias(name) for name in ("area_id", "radius_m")))
 
     places = _places(located(posts))
     candidates = materialize(

@@ -64,31 +64,31 @@ def _select(places: DataFrame, requests: DataFrame) -> DataFrame:
     return join_circles(places, requests, also=in_time)
 
 
+def _prepared(searches: DataFrame) -> DataFrame:
+    """The answerable requests with their match ``mode`` and ``needle``, which is null for an invalid pattern."""
+    word, regex, needle = F.col("word"), F.col("regex"), F.col("needle")
+    options = {
+        "mode": F.when(regex, REGEX).when(F.col("match_type") == SUBSTRING, SUBSTRING).otherwise(EXACT),
+        "needle": F.when(regex, text.search_pattern(word)).otherwise(text.normalize_text(word)),
+        "include_hashtags": F.coalesce("include_hashtags", F.lit(True)),
+    }
+    requests = answerable(searches).withColumns(options).select(*REGION_COLUMNS, *options)
+    return requests.withColumn("needle", F.when((F.col("mode") != REGEX) | text.is_valid_pattern(needle), needle))
+
+
 def search_hits(posts: DataFrame, searches: DataFrame, *keep: str) -> DataFrame:
     """One row per request and post that it selects: ``search_id``, the kept post columns, and ``hits``, possibly 0.
 
     Each post is normalised and tokenised once, however many requests select it. ``posts`` may be a stream.
     """
     mode, needle = F.col("mode"), F.col("needle")
-    requests = (
-        answerable(searches)
-        .select(
-            *REGION_COLUMNS,
-            F.when(F.col("regex"), REGEX).when(F.col("match_type") == SUBSTRING, SUBSTRING).otherwise(EXACT).alias("mode"),
-            F.when(F.col("regex"), text.search_pattern(F.col("word")))
-            .otherwise(text.normalize_text(F.col("word")))
-            .alias("needle"),
-            F.coalesce("include_hashtags", F.lit(True)).alias("include_hashtags"),
-        )
-        .withColumn("needle", F.when((mode != REGEX) | text.is_valid_pattern(needle), needle))
-    )
 
     def hits_if(chosen: str) -> Column:
         in_text, in_tags = hit_counts(chosen, needle)
         return F.when(mode == chosen, in_text + F.when(F.col("include_hashtags"), in_tags).otherwise(0))
 
     needed = dict.fromkeys((*keep, "lon", "lat", "timestamp", "normalized_text", "tokens", "tags"))
-    pairs = _select(with_tokens(dated(located(posts))).select(*needed), requests)
+    pairs = _select(with_tokens(dated(located(posts))).select(*needed), _prepared(searches))
     return pairs.select("search_id", *keep, F.coalesce(*map(hits_if, (EXACT, SUBSTRING, REGEX))).alias("hits"))
 
 

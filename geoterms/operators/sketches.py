@@ -69,7 +69,7 @@ def word_sketches(posts: DataFrame) -> DataFrame:
 
 
 def estimate_term_counts(sketches: DataFrame, terms: DataFrame) -> DataFrame:
-    """Every term's ``occurrences`` on every day of :func:`word_sketches`, never too low, and the exact ``day_total``."""
+    """Every term's ``occurrences`` on every day of :func:`word_sketches`, never too low, and the ``day_total``."""
     days = sketches.where(F.col("counter") < COUNT_MIN_WIDTH).groupBy("day").agg(F.sum("total").alias("day_total"))
     # A counter that is not stored is zero, and so then is the least of the word's counters.
     least = F.when(F.count("*") == COUNT_MIN_DEPTH, F.min("total"))
@@ -114,11 +114,8 @@ def distance_quantiles(
     lon, lat, _ = checked_circle(lon, lat, 0)
     measured = located(posts).withColumn("distance_m", sphere.distance_m(lon, lat, "lon", "lat"))
     quantiles = F.percentile_approx("distance_m", [percent / 100 for percent in percents], accuracy=1_000)
-    return (
-        term_hits(measured, terms, "distance_m")
-        .groupBy("term_id")
-        .agg(F.count("*").alias("mentions"), *(quantiles[i].alias(f"p{percent}_m") for i, percent in enumerate(percents)))
-    )
+    radii = (quantiles[i].alias(f"p{percent}_m") for i, percent in enumerate(percents))
+    return term_hits(measured, terms, "distance_m").groupBy("term_id").agg(F.count("*").alias("mentions"), *radii)
 
 
 def sampled_term_frequency(posts: DataFrame, terms: DataFrame, *, one_in: int = 10, seed: int = 0) -> DataFrame:
@@ -134,6 +131,7 @@ def sampled_term_frequency(posts: DataFrame, terms: DataFrame, *, one_in: int =
 def place_time_summary(posts: DataFrame) -> DataFrame:
     """The ``post_count`` per UTC ``hour`` and grid cell (``zoom``, ``x``, ``y``), at several zooms."""
     finest, zoom = SUMMARY_ZOOMS[0], F.col("zoom")
+    cell = (F.call_function("shiftright", F.col(axis), finest - zoom).alias(axis) for axis in ("x", "y"))
     return (
         dated(located(posts))
         .groupBy(
@@ -143,7 +141,7 @@ def place_time_summary(posts: DataFrame) -> DataFrame:
         )
         .agg(F.count("*").alias("post_count"))
         .withColumn("zoom", F.explode(F.lit(list(SUMMARY_ZOOMS))))
-        .groupBy("zoom", "hour", *(F.call_function("shiftright", F.col(axis), finest - zoom).alias(axis) for axis in "xy"))
+        .groupBy("zoom", "hour", *cell)
         .agg(*sums("post_count"))
     )
 

@@ -43,8 +43,9 @@ def term_reach(posts: DataFrame, terms: DataFrame) -> DataFrame:
             F.count_if(in_both).alias("in_both"),
         )
     )
+    additive = ("occurrences", "mentions", "in_both")
     totals = groups.groupBy("term_id").agg(
-        *(F.sum(F.when(F.col("by_author"), F.col(name))).alias(name) for name in ("occurrences", "mentions", "in_both")),
+        *(F.sum(F.when(F.col("by_author"), F.col(name))).alias(name) for name in additive),
         F.count("id").alias("distinct_posts"),
         F.count("user_id").alias("authors"),
         F.max(F.when(F.isnotnull("user_id"), F.col("occurrences"))).alias("top_author_hits"),
@@ -111,8 +112,9 @@ def companions(posts: DataFrame, terms: DataFrame, *, min_together: int = 3, lim
     )
     word_posts = shared.where(F.col("anchor") == _EVERY_POST).select("word", together.alias("word_posts"))
     term_posts = watched.join(word_posts.toDF("anchor", "term_posts"), "anchor")
+    pairs = shared.where(F.col("anchor") != F.col("word"))
     scored = (
-        lookup_join(shared.where(F.col("anchor") != F.col("word")), term_posts, "anchor", small=fits_broadcast(terms, copies=2))
+        lookup_join(pairs, term_posts, "anchor", small=fits_broadcast(terms, copies=2))
         .join(word_posts, "word")
         .withColumn("overlap", together / (F.col("term_posts") + F.col("word_posts") - together))
     )

@@ -129,7 +129,8 @@ def distinctive_words_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 DISTINCTIVE_WORDS_BY_AREA_SQL = f"""
 WITH here AS (SELECT *, occurrences / sum(occurrences) OVER (PARTITION BY area_id) AS p FROM {_AREA_WORDS}),
 overall AS (
-    SELECT word, count(*) / sum(count(*)) OVER () AS q FROM (SELECT unnest(words) AS word FROM {sql.POSTS}) GROUP BY word)
+    SELECT word, count(*) / sum(count(*)) OVER () AS q
+    FROM (SELECT unnest(words) AS word FROM {sql.POSTS}) GROUP BY word)
 SELECT area_id, {sql.rank("area_id", "p * ln(p / q) DESC, word")}, word, occurrences, p * ln(p / q) AS score
 FROM here JOIN overall USING (word) WHERE p > q QUALIFY rank <= 10"""
 

@@ -33,7 +33,8 @@ def _is_report(name: str, function: Callable) -> bool:
 
 def standard_reports() -> dict[str, Report]:
     """Every public function of this package that turns ``(spark, data_dir)`` into a DataFrame."""
-    modules = (importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."))
+    listed = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    modules = (importlib.import_module(found.name) for found in listed)
     return {
         name: Report(function, getattr(module, f"{name.upper()}_SQL", None))
         for module in modules

@@ -77,7 +77,8 @@ moves AS (
     UNION ALL SELECT DISTINCT a, '{EVENT_WORD}', 0.15 FROM pairs),
 walk(step, hashtag, score) AS (
     SELECT 0, '{EVENT_WORD}', CAST(1 AS DOUBLE)
-    UNION ALL SELECT step + 1, b, sum(score * share) FROM walk JOIN moves ON hashtag = a WHERE step < 20 GROUP BY step, b)
+    UNION ALL
+    SELECT step + 1, b, sum(score * share) FROM walk JOIN moves ON hashtag = a WHERE step < 20 GROUP BY step, b)
 SELECT hashtag, score FROM walk WHERE step = 20"""
 
 

@@ -32,7 +32,8 @@ def approx_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The radii around the town centre that hold a quarter, half and nine tenths of each term's mentions."""
-    return sketches.distance_quantiles(load_for_text_work(spark, data_dir), load(spark, data_dir, "watch_terms"), **HOME)
+    posts = load_for_text_work(spark, data_dir)
+    return sketches.distance_quantiles(posts, load(spark, data_dir, "watch_terms"), **HOME)
 
 
 def approx_region_counts(spark: SparkSession, data_dir: str) -> DataFrame:

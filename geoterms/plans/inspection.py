@@ -23,7 +23,8 @@ def scan_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SCAN_POSTS_SQL = f"""
-SELECT record_id, id, user_id, lang, text, ts AS "timestamp", location.coordinates[1] AS lon, location.coordinates[2] AS lat
+SELECT record_id, id, user_id, lang, text, ts AS "timestamp",
+    location.coordinates[1] AS lon, location.coordinates[2] AS lat
 FROM {sql.POSTS}"""
 
 

@@ -1,4 +1,4 @@
-"""Checking and loading feed files and deliveries. The feed is archived as ``feed_lines`` and restored to files first."""
+"""Checking and loading feed files and deliveries. Loads first restore the archived ``feed_lines`` to files."""
 
 from __future__ import annotations
 
@@ -130,9 +130,11 @@ def append_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 APPEND_DELIVERY_SQL = f"""
-SELECT coalesce(day, 'unknown') AS day, count(*) FILTER (NOT added) AS rows_before, count(*) FILTER (added) AS rows_added,
-    count(*) FILTER (added AND lon IS NOT NULL) AS added_with_place, count(*) AS rows_after
-FROM (SELECT day, lon, false AS added FROM {sql.POSTS} UNION ALL SELECT day, lon, true FROM {sql.DELIVERY}) GROUP BY 1"""
+SELECT coalesce(day, 'unknown') AS day, count(*) FILTER (NOT added) AS rows_before,
+    count(*) FILTER (added) AS rows_added, count(*) FILTER (added AND lon IS NOT NULL) AS added_with_place,
+    count(*) AS rows_after
+FROM (SELECT day, lon, false AS added FROM {sql.POSTS} UNION ALL SELECT day, lon, true FROM {sql.DELIVERY})
+GROUP BY 1"""
 
 
 def ingest_legacy_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,5 +146,6 @@ def ingest_legacy_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INGEST_LEGACY_RULES_SQL = f"""
-SELECT message_id, id, {sql.MILLIS_CUT} AS "timestamp", p[1] AS lon, p[2] AS lat, {sql.place("p")} IS NOT NULL AS in_range
+SELECT message_id, id, {sql.MILLIS_CUT} AS "timestamp", p[1] AS lon, p[2] AS lat,
+    {sql.place("p")} IS NOT NULL AS in_range
 FROM (SELECT *, coalesce(geo.coordinates, coordinates.coordinates, location.coordinates) AS p FROM raw_posts)"""

@@ -40,12 +40,13 @@ FROM {BACKFILLED}"""
 
 
 def rewrite_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the table with its gaps filled, and list the stored times beside the raw ones, which stay as they were."""
+    """Rewrite the table with its gaps filled, and list the stored times beside the untouched raw ones."""
     return _backfilled(spark, data_dir).select("record_id", "loaded_at", "timestamp", "timestamp_ms", "created_at")
 
 
 REWRITE_POSTS_SQL = f"""
-SELECT record_id, {sql.utc("loaded_at")} AS loaded_at, new_ts AS "timestamp", timestamp_ms, created_at FROM {BACKFILLED}"""
+SELECT record_id, {sql.utc("loaded_at")} AS loaded_at, new_ts AS "timestamp", timestamp_ms, created_at
+FROM {BACKFILLED}"""
 
 
 def apply_post_updates(spark: SparkSession, data_dir: str) -> DataFrame:

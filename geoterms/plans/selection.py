@@ -38,7 +38,8 @@ def region_time_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.select("record_id", "timestamp", "lon", "lat", "text")
 
 
-REGION_TIME_FILTER_SQL = f"""SELECT record_id, ts AS "timestamp", lon, lat, text FROM {sql.selected(TOWN, FLOOD_WEEK)}"""
+REGION_TIME_FILTER_SQL = f"""
+SELECT record_id, ts AS "timestamp", lon, lat, text FROM {sql.selected(TOWN, FLOOD_WEEK)}"""
 
 
 def day_bucket(spark: SparkSession, data_dir: str) -> DataFrame:

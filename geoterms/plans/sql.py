@@ -35,7 +35,8 @@ def normalized(value: str) -> str:
     single = {character: form for character, form in forms.items() if len(form) == 1}
     for character in sorted(forms.keys() - single.keys()):
         value = f"replace({value}, {_literal(character)}, {_literal(forms[character])})"
-    return f"lower(nfc_normalize(translate({value}, {_literal(''.join(single))}, {_literal(''.join(single.values()))})))"
+    folded, plain = _literal("".join(single)), _literal("".join(single.values()))
+    return f"lower(nfc_normalize(translate({value}, {folded}, {plain})))"
 
 
 def distance(lon1: object, lat1: object, lon2: object, lat2: object) -> str:
@@ -106,7 +107,8 @@ HASHTAGS = "coalesce(list_transform(entities.hashtags, lambda h: coalesce(h.text
 
 def _searchable(source: str, time: str, point: str) -> str:
     return rf"""(
-    SELECT *, {day("ts")} AS day, point[1] AS lon, point[2] AS lat, tokens || list_filter(tags, lambda x: x <> '') AS words
+    SELECT *, {day("ts")} AS day, point[1] AS lon, point[2] AS lat,
+        tokens || list_filter(tags, lambda x: x <> '') AS words
     FROM (
         SELECT *, regexp_extract_all(coalesce(norm, ''), '[\p{{L}}\p{{N}}]+') AS tokens
         FROM (
@@ -121,7 +123,8 @@ _FEED_FIELDS = """{"id": "BIGINT", "user": {"id": "BIGINT"}, "lang": "VARCHAR",
     "location": {"coordinates": ["DOUBLE"]}, "delete": "VARCHAR", "limit": "VARCHAR"}"""
 IS_OBJECT = "CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END"
 IS_BLANK = r"regexp_full_match(line, '[ \t]*')"
-_FEED_OBJECTS = f"(SELECT line_id, file_name, unnest(from_json(line, '{_FEED_FIELDS}')) FROM feed_lines WHERE {IS_OBJECT})"
+_FEED_OBJECTS = f"""(
+    SELECT line_id, file_name, unnest(from_json(line, '{_FEED_FIELDS}')) FROM feed_lines WHERE {IS_OBJECT})"""
 _DELIVERED = f"coalesce({MILLIS_CUT}, {SECONDS_OR_ISO}, {CREATED_AT})", f"coalesce({COORDINATES}, {GEO}, {LOCATION})"
 
 # Stored posts, a normalised delivery and a normalised feed. Each has ts, day, lon and lat (null unless valid), the

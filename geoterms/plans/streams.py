@@ -49,8 +49,8 @@ FROM {sql.DELIVERY}"""
 
 def stream_word_frequency_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily series of "boulder" in town, kept current as posts arrive."""
-    table = scratch_path(spark, "word-series")
-    counts.track_word_series(in_region(_stream(spark, data_dir), **TOWN, **ALL_TIME), LOCAL_WORD, table).awaitTermination()
+    table, posts = scratch_path(spark, "word-series"), in_region(_stream(spark, data_dir), **TOWN, **ALL_TIME)
+    counts.track_word_series(posts, LOCAL_WORD, table).awaitTermination()
     return counts.word_series_table(spark, table).read()
 
 

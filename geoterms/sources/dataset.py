@@ -19,7 +19,9 @@ SCHEMAS = {
         "search_id BIGINT, word STRING, radius_m DOUBLE, lon DOUBLE, lat DOUBLE, start_s BIGINT, end_s BIGINT,"
         " include_hashtags BOOLEAN, regex BOOLEAN, match_type STRING"
     ),
-    "watch_areas": "area_id BIGINT, name STRING, kind STRING, lon DOUBLE, lat DOUBLE, radius_m DOUBLE, time_zone STRING",
+    "watch_areas": (
+        "area_id BIGINT, name STRING, kind STRING, lon DOUBLE, lat DOUBLE, radius_m DOUBLE, time_zone STRING"
+    ),
     "watch_terms": "term_id BIGINT, term STRING",
 }
 

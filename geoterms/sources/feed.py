@@ -24,7 +24,11 @@ FILE_COLUMN = "source_file"
 RESERVED_NAMES = ("user_id", FILE_COLUMN, *TABLE_COLUMNS)
 
 _MISFIT_FIELD = StructField(MISFIT_COLUMN, StringType())
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": MISFIT_COLUMN}
+_JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": MISFIT_COLUMN,
+}
 
 Source = str | Sequence[str]
 

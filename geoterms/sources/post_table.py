@@ -110,8 +110,8 @@ def _greatest_stored_id(table: Table) -> int:
     """Ids rise from load to load, so only the newest load that has rows is read."""
     version = table.current()
     for load in reversed(version.loads if version else []):
-        ids = table.spark.read.schema("record_id BIGINT").parquet(literal_glob(f"{version.folder}/{LOAD_COLUMN}={load}"))
-        greatest = ids.agg(F.max("record_id")).first()[0]
+        folder = literal_glob(f"{version.folder}/{LOAD_COLUMN}={load}")
+        greatest = table.spark.read.schema("record_id BIGINT").parquet(folder).agg(F.max("record_id")).first()[0]
         if greatest is not None:
             return greatest
     return 0

@@ -148,7 +148,8 @@ class Table:
         return f"{self.path}/_staging/{uuid.uuid4().hex}"
 
     def _write(self, folder: str, rows: DataFrame, attachments: Attachments, manifest: dict) -> None:
-        with session_settings(rows.sparkSession, _PARTITIONED_WRITE_SETTINGS if self._partition_by else _WRITE_SETTINGS):
+        settings = _PARTITIONED_WRITE_SETTINGS if self._partition_by else _WRITE_SETTINGS
+        with session_settings(rows.sparkSession, settings):
             rows.write.parquet(folder, partitionBy=self._partition_by or None)
         with session_settings(rows.sparkSession, _WRITE_SETTINGS):
             for kind, attached in attachments.items():

@@ -26,7 +26,7 @@ _WINDOW = ["area_id", "window_start"]
 
 
 def alert_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Per ``area_id`` and ``window_start`` with a standing alert: ``post_count``, ``mentions`` and their ``authors``."""
+    """Per ``area_id`` and ``window_start`` with a standing alert: ``post_count``, ``mentions`` and ``authors``."""
     return KeyedTable(spark, f"{path}/alerts", _WINDOW)
 
 
@@ -54,7 +54,8 @@ def raise_word_alerts(
     each_window = F.explode(F.sequence(hour - (window_hours - 1), hour))
 
     def in_windows(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("first_hour", each_window).withColumn("window_start", times.hour_start(F.col("first_hour")))
+        windows = rows.withColumn("first_hour", each_window)
+        return windows.withColumn("window_start", times.hour_start(F.col("first_hour")))
 
     def store(batch: DataFrame, name: str) -> None:
         tallies = Table(batch.sparkSession, f"{destination}/tallies", partition_by=["week"])
@@ -74,8 +75,7 @@ def raise_word_alerts(
             )
             alert_table(batch.sparkSession, destination).revise(alerts, name=name, replacing=touched)
 
-    scored = with_hits(dated(located(posts)), word, **options).select(
-        "lon", "lat", "hits", times.epoch_hour(F.col("timestamp")).alias("hour"), F.when(mentions, F.col("user_id")).alias("author")
-    )
+    facts = {"hour": times.epoch_hour(F.col("timestamp")), "author": F.when(mentions, F.col("user_id"))}
+    scored = with_hits(dated(located(posts)), word, **options).withColumns(facts).select("lon", "lat", "hits", *facts)
     rows = in_areas(scored, areas).select("area_id", "hour", "author", "hits")
     return start_stream(rows, store, destination, name="alerts", every=every)

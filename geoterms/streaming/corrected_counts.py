@@ -43,7 +43,14 @@ def _day_counts(positions: DataFrame, sign: int = 1) -> DataFrame:
 
 
 def track_corrected_counts(
-    posts: DataFrame, updates: DataFrame, destination: str, *, lon: float, lat: float, radius_m: float, every: str | None = None
+    posts: DataFrame,
+    updates: DataFrame,
+    destination: str,
+    *,
+    lon: float,
+    lat: float,
+    radius_m: float,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep a :func:`corrected_count_table` current from a stream of ``updates``. Only the first run reads ``posts``."""
     lon, lat, radius_m = checked_circle(lon, lat, radius_m)
@@ -60,9 +67,9 @@ def track_corrected_counts(
         if moved.exists():
             earlier = moved.read(settled.select("record_id")).select("record_id", position.alias("earlier"))
             known = known.join(earlier, "record_id", "left").withColumn("old", F.coalesce("earlier", "old"))
-        new_day = F.coalesce(times.utc_day(F.col("new_timestamp")), "day").alias("day")
-        new_inside = F.when(F.isnull("new_location"), F.col("inside")).otherwise(is_inside("new_location")).alias("inside")
-        with cached(known.select("record_id", "old", new_day, new_inside)) as moves:
+        new_day = F.coalesce(times.utc_day(F.col("new_timestamp")), "day")
+        new_inside = F.when(F.isnull("new_location"), F.col("inside")).otherwise(is_inside("new_location"))
+        with cached(known.select("record_id", "old", new_day.alias("day"), new_inside.alias("inside"))) as moves:
             changes = _day_counts(moves).union(_day_counts(moves.select("old.*"), sign=-1))
             days = changes.select("day")
             totals = counts.read(days).union(changes).groupBy("day").agg(*sums("post_count"))
@@ -71,7 +78,8 @@ def track_corrected_counts(
             moved.revise(moves.drop("old"), name=name)
 
     origins = _origins(posts.sparkSession, destination)
-    start = posts.select("record_id", times.utc_day(F.col("timestamp")).alias("day"), is_inside("location").alias("inside"))
+    day = times.utc_day(F.col("timestamp"))
+    start = posts.select("record_id", day.alias("day"), is_inside("location").alias("inside"))
     origins.append(start.hint("rebalance"), name=_START)
     corrected_count_table(posts.sparkSession, destination).revise(_day_counts(origins.read()), name=_START)
     return start_stream(settle_updates(updates), store, destination, name="corrections", stateful=True, every=every)

@@ -33,7 +33,9 @@ def word_series_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, ["day"])
 
 
-def track_word_series(posts: DataFrame, word: str, destination: str, *, every: str | None = None, **options) -> StreamingQuery:
+def track_word_series(
+    posts: DataFrame, word: str, destination: str, *, every: str | None = None, **options
+) -> StreamingQuery:
     """Keep a :func:`word_series_table` current from a stream of selected posts; a late post revises its day."""
     return _keep_current(daily_totals(posts, word, **options), word_series_table, destination, every)
 
@@ -46,11 +48,11 @@ def area_counts_table(spark: SparkSession, path: str) -> KeyedTable:
 def track_area_counts(
     posts: DataFrame, areas: DataFrame, destination: str, *, late_after_s: int = times.DAY_S, every: str | None = None
 ) -> StreamingQuery:
-    """Keep an :func:`area_counts_table` current. A post is late if it was loaded over ``late_after_s`` after its time."""
-    delay = F.unix_micros("loaded_at") - F.unix_micros("timestamp")
+    """Keep an :func:`area_counts_table` current. A post is late if loaded over ``late_after_s`` after its time."""
+    is_late = F.unix_micros("loaded_at") - F.unix_micros("timestamp") > late_after_s * times.MICROS_PER_SECOND
     totals = (
         in_areas(dated(located(posts)).select("lon", "lat", "timestamp", "loaded_at"), areas)
         .groupBy("area_id", times.hour_start(times.epoch_hour(F.col("timestamp"))).alias("hour_start"))
-        .agg(F.count("*").alias("post_count"), F.count_if(delay > late_after_s * times.MICROS_PER_SECOND).alias("late_posts"))
+        .agg(F.count("*").alias("post_count"), F.count_if(is_late).alias("late_posts"))
     )
     return _keep_current(totals, area_counts_table, destination, every)

@@ -16,7 +16,9 @@ def match_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path)
 
 
-def match_searches(posts: DataFrame, searches: DataFrame, destination: str, *, every: str | None = None) -> StreamingQuery:
+def match_searches(
+    posts: DataFrame, searches: DataFrame, destination: str, *, every: str | None = None
+) -> StreamingQuery:
     """Append each match once to a :func:`match_table`. The stream keeps no state; faulty requests are only logged."""
     log_problems(searches)
 

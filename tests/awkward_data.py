@@ -14,26 +14,85 @@ FLOOD_START, NEW_YEARS_EVE = 1_386_806_400, 1_388_448_000
 CENTRES = [HOME, HOME, HOME, (179.999, -16.8), (0.0, -89.995), (-0.001, 0.001), (30.0, 89.999)]
 EDGE_PLACES = [HOME, HOME, (180.0, -16.8), (-180.0, -16.801), (12.0, -90.0), (0.0, 90.0), (0.0, 0.0), (*HOME, 1655.0)]
 BROKEN_PLACES = [(), (1.0,), (None, 2.0), (3.0, None), (181.0, 0.0), (40.01, -105.27), (0.0, 90.001)]
-EDGE_TIMES = [-1.5, 0, 2_085_978_496, FLOOD_START - 0.001, NEW_YEARS_EVE, NEW_YEARS_EVE + DAY, NEW_YEARS_EVE + DAY + 0.001]
+EDGE_TIMES = [
+    -1.5,
+    0,
+    2_085_978_496,
+    FLOOD_START - 0.001,
+    NEW_YEARS_EVE,
+    NEW_YEARS_EVE + DAY,
+    NEW_YEARS_EVE + DAY + 0.001,
+]
 WORDS = (
-    "flood|flood|flood|FLOOD!|ﬂood|ＦＬＯＯＤ|floods|floodflood|river_flood|#flood|flood warning|"
-    "Boulder|boulder's|drunk|rain|the|the|café|café|cafe|12 cm|вода|山川|"
-    "माने|\U0001f30a|\U00020000|\n| |\"quoted\\"
+    "flood|flood|flood|FLOOD!|\ufb02ood|\uff26\uff2c\uff2f\uff2f\uff24|floods|floodflood|river_flood|#flood|"
+    "flood warning|Boulder|boulder's|drunk|rain|the|the|caf\u00e9|cafe\u0301|cafe|12 cm|"
+    "\u0432\u043e\u0434\u0430|\u5c71\u5ddd|\u092e\u093e\u0928\u0947|\U0001f30a|\U00020000|\n|\u00a0|\"quoted\\"
 ).split("|")
-TAGS = ["flood", "Flood", "ﬂood", " flood", "river_flood", "Boulder", "rain", "", None, "ﬃ", "\U00020000", "�"]
-MILLIS = ["1386806400999", "+1386806400001", "-1500", "0", "n/a", "", "1.38847E+12", " 5", "9" * 19, "253402300800000", None]
-RAW_TIMES = ["1386806461", "-5", "2013-12-12T01:02:03Z", "2013-12-12T23:30:00-07:00", "2013-12-12T01:02:03", "1386806400000", "?"]
+TAGS = [
+    "flood",
+    "Flood",
+    "\ufb02ood",
+    " flood",
+    "river_flood",
+    "Boulder",
+    "rain",
+    "",
+    None,
+    "\ufb03",
+    "\U00020000",
+    "\ufffd",
+]
+MILLIS = [
+    "1386806400999",
+    "+1386806400001",
+    "-1500",
+    "0",
+    "n/a",
+    "",
+    "1.38847E+12",
+    " 5",
+    "9" * 19,
+    "253402300800000",
+    None,
+]
+RAW_TIMES = [
+    "1386806461",
+    "-5",
+    "2013-12-12T01:02:03Z",
+    "2013-12-12T23:30:00-07:00",
+    "2013-12-12T01:02:03",
+    "1386806400000",
+    "?",
+]
 ENGLISH_DATES = ["Tue Dec 31 23:30:00 -0700 2013", "Thu Dec 12 08:15:00 +0530 2013", "Thu Dec 12 08:1", "", None]
 FILE_NAMES = ["live-0.json", "_hidden +1%20 [x].json.gz", "007", "a=b,c.json"]
-BROKEN_LINES = ["", " \t", "reset", '{"id": 1', '{"id": 1} tail', '{"id": 1}{"id": 2}', '[{"id": 1}]', "null", "7", "{'id': 1}"]
-ODD_OBJECTS = ["{}", ' {"limit": {"track": 5}} ', '{"delete": null, "id": 3}', '{"deep": [[{"Key": true}], []], "day": 5}']
+BROKEN_LINES = [
+    "",
+    " \t",
+    "reset",
+    '{"id": 1',
+    '{"id": 1} tail',
+    '{"id": 1}{"id": 2}',
+    '[{"id": 1}]',
+    "null",
+    "7",
+    "{'id': 1}",
+]
+ODD_OBJECTS = [
+    "{}",
+    ' {"limit": {"track": 5}} ',
+    '{"delete": null, "id": 3}',
+    '{"deep": [[{"Key": true}], []], "day": 5}',
+]
 
 
 def _place(random: Random):
     draw = random.random()
     if draw < 0.2:
         return random.choice([None, None, random.choice(BROKEN_PLACES)])
-    return random.choice(EDGE_PLACES) if draw < 0.4 else scattered(random, random.choice(CENTRES), random.choice([800, 6_000]))
+    if draw < 0.4:
+        return random.choice(EDGE_PLACES)
+    return scattered(random, random.choice(CENTRES), random.choice([800, 6_000]))
 
 
 def _time(random: Random):
@@ -90,7 +149,13 @@ def awkward_tables() -> dict[str, list[dict]]:
     random = Random(5)
     messages = [message(n, received=random.randrange(5), user_id=_author(random), **_raw(random)) for n in range(200)]
     updates = [
-        update(n, random.choice([1, random.randrange(1_000)]), issued=random.randrange(3), at=_time(random), place=_place(random))
+        update(
+            n,
+            random.choice([1, random.randrange(1_000)]),
+            issued=random.randrange(3),
+            at=_time(random),
+            place=_place(random),
+        )
         for n in range(400)
     ]
     lines = [{"file_name": random.choice(FILE_NAMES), "line": _line(random)} for _ in range(300)]
@@ -98,12 +163,22 @@ def awkward_tables() -> dict[str, list[dict]]:
     return {
         "posts": [_post(random) for _ in range(900)],
         "raw_posts": messages + random.choices(messages, k=30),
-        "feed_lines": [*lines, {"file_name": "only-blank.json", "line": ""}, {"file_name": "only-junk.json", "line": "?"}],
+        "feed_lines": [
+            *lines,
+            {"file_name": "only-blank.json", "line": ""},
+            {"file_name": "only-junk.json", "line": "?"},
+        ],
         "post_updates": updates + random.choices(updates, k=50),
-        "mention_labels": [{"record_id": random.randrange(950), "relevant": random.choice([0, 1, None])} for _ in range(600)],
+        "mention_labels": [
+            {"record_id": random.randrange(950), "relevant": random.choice([0, 1, None])} for _ in range(600)
+        ],
         "searches": [
             *(search("flood", centre, radius) for centre in CENTRES[2:] for radius in (0, 700, 50_000, 9e6, 2.004e7)),
-            *(search(word, match_type=kind) for word in ("Flood", "", "café") for kind in ("substring", "Substring")),
+            *(
+                search(word, match_type=kind)
+                for word in ("Flood", "", "cafe\u0301")
+                for kind in ("substring", "Substring")
+            ),
             *(search(word, regex=True, include_hashtags=tags) for word in patterns for tags in (None, False)),
             search("flood", radius_m=-1),
             search("flood", (40.01, -105.27)),
@@ -121,7 +196,18 @@ def awkward_tables() -> dict[str, list[dict]]:
         ],
         "watch_terms": [
             {"term": term}
-            for term in ("flood", "Flood", "ﬂood", " flood", "river_flood", "café", "the", "12", "flood warning", "zzz")
+            for term in (
+                "flood",
+                "Flood",
+                "\ufb02ood",
+                " flood",
+                "river_flood",
+                "cafe\u0301",
+                "the",
+                "12",
+                "flood warning",
+                "zzz",
+            )
         ],
     }
 

@@ -22,7 +22,13 @@ _CONTENT = {
     "text": pa.string(),
     "entities": pa.struct({"hashtags": pa.list_(pa.struct({"text": pa.string()}))}),
 }
-_RAW = {"location": _POINT, "timestamp_ms": pa.string(), "created_at": pa.string(), "coordinates": _POINT, "geo": _POINT}
+_RAW = {
+    "location": _POINT,
+    "timestamp_ms": pa.string(),
+    "created_at": pa.string(),
+    "coordinates": _POINT,
+    "geo": _POINT,
+}
 _CIRCLE = {"lon": pa.float64(), "lat": pa.float64(), "radius_m": pa.float64()}
 
 SCHEMAS = {
@@ -47,7 +53,13 @@ SCHEMAS = {
         "regex": pa.bool_(),
         "match_type": pa.string(),
     },
-    "watch_areas": {"area_id": pa.int64(), "name": pa.string(), "kind": pa.string(), **_CIRCLE, "time_zone": pa.string()},
+    "watch_areas": {
+        "area_id": pa.int64(),
+        "name": pa.string(),
+        "kind": pa.string(),
+        **_CIRCLE,
+        "time_zone": pa.string(),
+    },
     "watch_terms": {"term_id": pa.int64(), "term": pa.string()},
 }
 
@@ -84,7 +96,14 @@ def update(update_id, record_id, *, issued=0, at=None, place=None) -> dict:
 
 
 def area(centre=HOME, radius_m=5_000, *, kind="town", time_zone="UTC") -> dict:
-    return {"name": "area", "kind": kind, "lon": centre[0], "lat": centre[1], "radius_m": radius_m, "time_zone": time_zone}
+    return {
+        "name": "area",
+        "kind": kind,
+        "lon": centre[0],
+        "lat": centre[1],
+        "radius_m": radius_m,
+        "time_zone": time_zone,
+    }
 
 
 def search(word, centre=HOME, radius_m=5_000, start_s=0, end_s=9_999_999_999, **options) -> dict:
@@ -121,7 +140,9 @@ def moved(place, metres: float, course: float) -> tuple[float, float]:
     lon, lat = map(math.radians, place)
     arc = metres / 6_378_100
     new_lat = math.asin(math.sin(lat) * math.cos(arc) + math.cos(lat) * math.sin(arc) * math.cos(course))
-    turn = math.atan2(math.sin(course) * math.sin(arc) * math.cos(lat), math.cos(arc) - math.sin(lat) * math.sin(new_lat))
+    turn = math.atan2(
+        math.sin(course) * math.sin(arc) * math.cos(lat), math.cos(arc) - math.sin(lat) * math.sin(new_lat)
+    )
     return (math.degrees(lon + turn) + 180) % 360 - 180, math.degrees(new_lat)
 
 

@@ -10,7 +10,16 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("posts", "raw_posts", "feed_lines", "post_updates", "mention_labels", "searches", "watch_areas", "watch_terms")
+TABLES = (
+    "posts",
+    "raw_posts",
+    "feed_lines",
+    "post_updates",
+    "mention_labels",
+    "searches",
+    "watch_areas",
+    "watch_terms",
+)
 
 
 def run_sql(data_dir: Path | str, statement: str) -> pa.Table:

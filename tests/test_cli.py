@@ -20,15 +20,24 @@ def run(spark, capsys):
 
 def test_load_repair_inspect_and_count(run, tmp_path, table):
     feed = tmp_path / "feed.json"
-    flooded = {"text": "Floods!", "entities": {"hashtags": [{"text": "flood"}]}, "timestamp": 5, "location": {"coordinates": HOME}}
+    flooded = {
+        "text": "Floods!",
+        "entities": {"hashtags": [{"text": "flood"}]},
+        "timestamp": 5,
+        "location": {"coordinates": HOME},
+    }
     feed.write_text(f"{json.dumps(flooded)}\n{{}}\n")
     run("ingest", feed, table)
     assert run("backfill", table) == [{"found": 1, "updated": 0, "gained_time": 0, "gained_place": 0}]
     summary, layout = run("inspect", table)
     assert (summary["post_count"], layout["partitioned_by"]) == (2, ["day"])
     assert run("count", table, *REGION) == [{"post_count": 1}]
-    assert run("word", table, "flood", *REGION, "--match-type", "substring") == [{"occurrences": 2, "without_hashtags": 1}]
-    assert run("word", table, "fl.*s", *REGION, "--regex", "--no-hashtags", "--by-day") == [{"day": "1970-01-01", "occurrences": 1}]
+    assert run("word", table, "flood", *REGION, "--match-type", "substring") == [
+        {"occurrences": 2, "without_hashtags": 1}
+    ]
+    assert run("word", table, "fl.*s", *REGION, "--regex", "--no-hashtags", "--by-day") == [
+        {"day": "1970-01-01", "occurrences": 1}
+    ]
 
 
 def test_reports_run_by_name(run, awkward_dir):

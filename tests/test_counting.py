@@ -85,8 +85,8 @@ def test_the_series_is_ordered_and_has_zeros_only_for_days_with_posts(spark):
 
 @pytest.mark.parametrize("options", [{}, {"match_type": "substring"}, {"regex": True}, {"include_hashtags": False}])
 def test_days_sum_to_the_total_in_every_mode(posts, options):
-    total = geoterms.word_frequency(posts, "ﬂood", **TOWN, **options).first().occurrences
-    series = geoterms.word_frequency_by_day(posts, "ﬂood", **TOWN, **options)
+    total = geoterms.word_frequency(posts, "\ufb02ood", **TOWN, **options).first().occurrences
+    series = geoterms.word_frequency_by_day(posts, "\ufb02ood", **TOWN, **options)
     assert sum(row.occurrences for row in series.collect()) == total > 0
 
 

@@ -15,7 +15,8 @@ from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.failures import stopped_before_publishing
 
 DAILY_WORDS = f"""(
-    SELECT day, word, count(*) AS n FROM (SELECT day, unnest(words) AS word FROM {sql.POSTS} WHERE ts IS NOT NULL) GROUP BY ALL)"""
+    SELECT day, word, count(*) AS n
+    FROM (SELECT day, unnest(words) AS word FROM {sql.POSTS} WHERE ts IS NOT NULL) GROUP BY ALL)"""
 
 
 def by_key(result, width=1):
@@ -62,7 +63,9 @@ def test_frequent_words(spark, data_dir):
 
 
 def test_frequent_words_among_far_more_words_than_the_sketch_holds(spark):
-    posts = many_posts(spark, 200_000, text="CASE WHEN n % 200 = 0 THEN 'enough' WHEN n % 260 = 1 THEN 'few' ELSE n || '' END")
+    posts = many_posts(
+        spark, 200_000, text="CASE WHEN n % 200 = 0 THEN 'enough' WHEN n % 260 = 1 THEN 'few' ELSE n || '' END"
+    )
     [(_, word, estimate, total)] = rows_of(sketches.frequent_words(posts))
     assert (word, total) == ("enough", 200_000) and abs(estimate - 1_000) <= 200
 
@@ -87,7 +90,8 @@ def test_distance_quantiles(spark, data_dir):
         assert mentions == len(distances) and radii == sorted(radii)
         for share, radius in zip((0.25, 0.5, 0.9), radii):
             nearer, no_farther = (sum(d < radius + margin for d in distances) for margin in (-1e-6, 1e-6))
-            assert nearer < no_farther and nearer <= (share + 0.01) * mentions and no_farther >= (share - 0.01) * mentions
+            assert nearer < no_farther
+            assert nearer <= (share + 0.01) * mentions and no_farther >= (share - 0.01) * mentions
 
 
 def test_region_count_estimates(spark, data_dir):
@@ -98,7 +102,8 @@ def test_region_count_estimates(spark, data_dir):
 
     statement = f"""
         SELECT search_id, {within("-")} AS low, {within("+")} AS high FROM searches s, {sql.POSTS} p
-        WHERE abs(s.lon) <= 180 AND abs(s.lat) <= 90 AND radius_m >= 0 AND start_s <= end_s AND p.lon IS NOT NULL GROUP BY 1"""
+        WHERE abs(s.lon) <= 180 AND abs(s.lat) <= 90 AND radius_m >= 0 AND start_s <= end_s AND p.lon IS NOT NULL
+        GROUP BY 1"""
     bounds, found = by_key(run_sql(data_dir, statement)), by_key(estimates.approx_region_counts(spark, data_dir))
     assert found.keys() == bounds.keys()
     assert all(low <= found[key][0] <= high for key, (low, high) in bounds.items())
@@ -107,7 +112,8 @@ def test_region_count_estimates(spark, data_dir):
 def test_sampled_totals_are_close_and_repeatable(spark, data_dir):
     statement = f"""
         SELECT term_id, {sql.total("hits")}, {sql.total("hits * hits")}
-        FROM watch_terms LEFT JOIN {sql.term_hits(sql.selected(settings.TOWN, settings.ALL_TIME))} USING (term_id) GROUP BY 1"""
+        FROM watch_terms LEFT JOIN {sql.term_hits(sql.selected(settings.TOWN, settings.ALL_TIME))} USING (term_id)
+        GROUP BY 1"""
     exact, found = by_key(run_sql(data_dir, statement)), by_key(estimates.sampled_term_frequency(spark, data_dir))
     close = [abs(found[key][0] - total) <= 12 * math.sqrt(squares) for key, (total, squares) in exact.items()]
     assert found.keys() == exact.keys() and sum(close) >= 0.95 * len(close)

@@ -22,7 +22,9 @@ def test_components_follow_long_chains_even_if_tasks_hold_almost_nothing(spark,
     edges = [*pairwise(chain), *((star[0], leaf) for leaf in star), *pairwise(tangle), *zip(tangle, reversed(tangle))]
     random.shuffle(edges)
     found = connected_components(spark.createDataFrame(edges, "a BIGINT, b BIGINT"), nodes_per_task=nodes_per_task)
-    assert rows_of(found) == sorted((node, min(part)) for part in (chain, star, tangle) for node in part if node != min(part))
+    assert rows_of(found) == sorted(
+        (node, min(part)) for part in (chain, star, tangle) for node in part if node != min(part)
+    )
 
 
 def test_hashtag_links_need_two_posts_and_a_tenth_of_either(spark):

@@ -59,7 +59,10 @@ def test_a_value_that_does_not_fit_the_table_keeps_its_raw_line(spark, feed, tab
     misfit = {"shares": "100+", "coordinates": {"coordinates": ["x", "y"]}, "id": 2, "new": 1}
     geoterms.ingest_posts(spark, write_lines(feed / "a.json", {"id": 1, "shares": 3}), table)
     geoterms.ingest_posts(spark, write_lines(feed / "b.json", misfit), table)
-    assert stored(spark, table, "id", "shares", "new", "misfit_line") == [(1, 3, None, None), (2, None, 1, json.dumps(misfit))]
+    assert stored(spark, table, "id", "shares", "new", "misfit_line") == [
+        (1, 3, None, None),
+        (2, None, 1, json.dumps(misfit)),
+    ]
 
 
 def test_stops_and_reruns_neither_lose_nor_double_a_file(spark, feed, table):
@@ -100,7 +103,9 @@ def test_appending_a_delivery_leaves_stored_files_untouched(spark, table):
 
 def test_the_profile_tells_types_as_written(spark):
     lines = ['{"n": 1, "n": "1", "N": [[null], 1e999, 2]}', '{"n": 2, "\\ud800": {}}', '{"n": NaN}', '{"n": 1} 2']
-    profile = feed_checks.schema_profile(frame(spark, "feed_lines", [{"file_name": "f", "line": line} for line in lines]))
+    profile = feed_checks.schema_profile(
+        frame(spark, "feed_lines", [{"file_name": "f", "line": line} for line in lines])
+    )
     assert rows_of(profile.drop("file_count")) == [
         ("?", "object", 1),
         ("N", "array", 1),

@@ -82,11 +82,13 @@ def test_the_forecast_beats_last_weeks_counts(spark, sample_dir):
     found = models.forecast_area_posts(spark, sample_dir)
     assert_same_rows(found.drop("forecast"), run_sql(sample_dir, statement))
     rows = found.collect()
-    assert sum(abs(row.forecast - row.actual) for row in rows) < 0.8 * sum(abs(row.week_before - row.actual) for row in rows)
+    error = sum(abs(row.forecast - row.actual) for row in rows)
+    assert error < 0.8 * sum(abs(row.week_before - row.actual) for row in rows)
 
 
 def test_the_forecast_ignores_bursts_and_the_future(spark):
-    steady, burst, future = [post(at=n * DAY) for n in range(21)], [post(at=14 * DAY)] * 50, [post(at=21 * DAY, place=(0, 0))]
+    steady, burst = [post(at=n * DAY) for n in range(21)], [post(at=14 * DAY)] * 50
+    future = [post(at=21 * DAY, place=(0, 0))]
     posts, areas = posts_frame(spark, steady + burst + future), frame(spark, "watch_areas", [area(), area((0, 0))])
     found = forecast_area_posts(posts, areas, first_day=date(1970, 1, 1), last_day=date(1970, 1, 21), horizon=1)
     assert rows_of(found) == [(1, "1970-01-22", 0, 51, 1.0), (2, "1970-01-22", 1, 0, 0.0)]
@@ -133,7 +135,9 @@ def test_few_locations_each_become_an_area(spark):
 
 
 def test_similar_words_belong_to_the_same_subject(spark):
-    found = similarity.similar_words(posts_frame(spark, planted_posts(600)), terms_frame(spark, "RiverA", "unused"), limit=7)
+    found = similarity.similar_words(
+        posts_frame(spark, planted_posts(600)), terms_frame(spark, "RiverA", "unused"), limit=7
+    )
     assert rows_of(found.select("term_id", "word")) == [(1, word) for word in SUBJECTS[0][1:]]
 
 
@@ -152,7 +156,9 @@ def test_planted_topics_are_recovered(spark):
 
 
 def test_topic_shares_sum_to_one(spark, data_dir):
-    totals = models.topics_by_area(spark, data_dir).groupBy("area_id", "day").agg(F.round(F.sum("share"), 9).alias("total"))
+    totals = models.topics_by_area(spark, data_dir).groupBy("area_id", "day").agg(
+        F.round(F.sum("share"), 9).alias("total")
+    )
     assert rows_of(totals.select("total").distinct()) == [(1.0,)]
 
 

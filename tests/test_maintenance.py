@@ -74,7 +74,13 @@ def test_merging_a_delivery_again_gives_the_same_posts(spark, table):
 
 
 def test_dropping_reloaded_rows_again_removes_nothing(spark, table):
-    rows = [post("late", id=1, loaded=5), post("first", id=1, loaded=2), post("tie", id=1, loaded=2), post("a"), post("a")]
+    rows = [
+        post("late", id=1, loaded=5),
+        post("first", id=1, loaded=2),
+        post("tie", id=1, loaded=2),
+        post("a"),
+        post("a"),
+    ]
     rewrite_posts(posts_frame(spark, rows), table)
     for _ in range(2):
         maintenance.drop_reloaded_rows(spark, table, table)
@@ -94,7 +100,8 @@ def test_repaired_locations_become_searchable_and_are_not_found_again(spark, tab
 def test_inspection_describes_one_real_post(spark):
     only = posts_frame(spark, [post("hi", at=1.5, place=None, tags=["x"])])
     summary = geoterms.inspect_posts(only).first()
-    assert (summary.post_count, summary.sample_record_id, summary.has_timestamp, summary.has_location) == (1, 1, True, False)
+    assert (summary.post_count, summary.sample_record_id) == (1, 1)
+    assert (summary.has_timestamp, summary.has_location) == (True, False)
     assert json.loads(summary.sample_json) == {
         "record_id": 1,
         "loaded_at": "1970-01-01T00:00:00.000000Z",

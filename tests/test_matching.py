@@ -18,11 +18,11 @@ CASES = {
     "once per token": ("banana bandana", ["Banana"], "an", SUBSTRING, (2, 1)),
     "every match in text, once per tag": ("banana bandana", ["Banana"], "AN", REGEX, (4, 1)),
     "matches do not overlap": ("aaaaa", [], "aa", REGEX, (2, 0)),
-    "compatibility forms in posts": ("ＦＬＯＯＤ ﬂood", ["ﬂood"], "flood", {}, (2, 1)),
-    "compatibility forms in the word": ("flood", [], "ﬂood", {}, (1, 0)),
-    "compatibility forms in a pattern": ("floods", [], "ﬂoods?", REGEX, (1, 0)),
-    "accents compose and stay": ("café café cafe", [], "café", {}, (2, 0)),
-    "patterns ignore case beyond ASCII": ("café", [], "CAFÉ", REGEX, (1, 0)),
+    "compatibility forms in posts": ("\uff26\uff2c\uff2f\uff2f\uff24 \ufb02ood", ["\ufb02ood"], "flood", {}, (2, 1)),
+    "compatibility forms in the word": ("flood", [], "\ufb02ood", {}, (1, 0)),
+    "compatibility forms in a pattern": ("floods", [], "\ufb02oods?", REGEX, (1, 0)),
+    "accents compose and stay": ("cafe\u0301 caf\u00e9 cafe", [], "caf\u00e9", {}, (2, 0)),
+    "patterns ignore case beyond ASCII": ("caf\u00e9", [], "CAF\u00c9", REGEX, (1, 0)),
     "tags are not split": ("co_flood", ["co_flood"], "co_flood", {}, (0, 1)),
     "tags are not trimmed": ("", [" flood"], "flood", {}, (0, 0)),
     "a phrase is no token": ("New York", [], "new york", {}, (0, 0)),
@@ -49,7 +49,9 @@ def test_hits(spark, text, tags, word, options, expected):
 def test_saved_requests_match_like_single_searches(spark):
     cases = list(enumerate(CASES.values(), 1))
     posts = posts_frame(spark, [post(text, tags=tags, at=n) for n, (text, tags, *_) in cases])
-    requests = frame(spark, "searches", [search(word, start_s=n, end_s=n, **options) for n, (*_, word, options, _) in cases])
+    requests = frame(
+        spark, "searches", [search(word, start_s=n, end_s=n, **options) for n, (*_, word, options, _) in cases]
+    )
     assert rows_of(search_totals(posts, requests)) == [(n, sum(hits), int(any(hits))) for n, (*_, hits) in cases]
 
 
@@ -69,14 +71,14 @@ def test_a_long_text_is_matched_to_its_end(spark):
 # Characters old enough for Python and the JVM to agree on. Capital sigma is left out: they end words differently.
 STABLE_CHARACTERS = st.characters(max_codepoint=0xFFFF, exclude_categories=["Cs"]).filter(
     lambda c: unicodedata.ucd_3_2_0.category(c) == unicodedata.category(c) != "Cn"
-    and "Σ" not in unicodedata.normalize("NFKC", c)
+    and "\u03a3" not in unicodedata.normalize("NFKC", c)
 )
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(texts=st.lists(st.text(STABLE_CHARACTERS, max_size=12), min_size=10, max_size=20))
 def test_tokens_agree_with_python(spark, texts):
-    texts = [*texts, "İSTANBUL", "ΟΔΟΣ", "가", "ｶﾞ", "x² ℃"]
+    texts = [*texts, "\u0130STANBUL", "\u039f\u0394\u039f\u03a3", "\u1100\u1161", "\uff76\uff9e", "x\u00b2 \u2103"]
     folded = [unicodedata.normalize("NFKC", text).lower() for text in texts]
     expected = [(n, text, tuple(regex.findall(r"[\p{L}\p{N}]+", text)), (text,)) for n, text in enumerate(folded, 1)]
     assert rows_of(matching.tokenize_posts(posts_frame(spark, [post(text, tags=[text]) for text in texts]))) == expected
@@ -84,5 +86,5 @@ def test_tokens_agree_with_python(spark, texts):
 
 def test_terms_that_normalise_alike_are_each_counted_and_null_tags_match_nothing(spark):
     posts = posts_frame(spark, [post("Flood flood", tags=["FLOOD", None, ""])])
-    hits = matching.term_hits(posts, terms_frame(spark, "flood", "ﬂood", "", "absent"))
+    hits = matching.term_hits(posts, terms_frame(spark, "flood", "\ufb02ood", "", "absent"))
     assert rows_of(hits) == [(1, 2, 1, 3), (2, 2, 1, 3), (3, 0, 1, 1)]

@@ -60,7 +60,14 @@ def test_a_hot_key_is_split_over_tasks_without_changing_the_join(spark, how):
 
 
 @pytest.mark.parametrize(
-    "name", ["search_batch_totals", "area_term_matrix", "nearest_area", "term_companions", "hashtag_groups", "stream_area_counts"]
+    "name", [
+        "search_batch_totals",
+        "area_term_matrix",
+        "nearest_area",
+        "term_companions",
+        "hashtag_groups",
+        "stream_area_counts",
+    ]
 )
 def test_lookups_too_large_to_broadcast_give_the_same_answer(spark, awkward_dir, name):
     with session_settings(spark, NO_BROADCASTS):

@@ -64,8 +64,12 @@ def test_nearest_area_is_exact_with_shared_centres(spark):
 def test_nearest_posts_are_exact_however_few_or_far(spark, count):
     random = Random(3)
     centres, places = places_at_all_scales(random, 40), places_at_all_scales(random, count) * 2
-    found = nearest.nearest_posts(located_frame(spark, places), frame(spark, "watch_areas", map(area, centres)), limit=7)
-    by_distance = [sorted((metres_between(centre, place), n) for n, place in enumerate(places, 1)) for centre in centres]
+    found = nearest.nearest_posts(
+        located_frame(spark, places), frame(spark, "watch_areas", map(area, centres)), limit=7
+    )
+    by_distance = [
+        sorted((metres_between(centre, place), n) for n, place in enumerate(places, 1)) for centre in centres
+    ]
     assert rows_of(found.drop("distance_m")) == [
         (number, rank, record)
         for number, ranked in enumerate(by_distance, 1)
@@ -82,13 +86,21 @@ def test_corroboration_is_exact_at_any_depth(spark, spots_per_cube):
         return random.choice([centre, scattered(random, centre, 60), scattered(random, centre, 1_500)])
 
     mentions = [
-        (random.choice([0, random.randrange(60)]), 600 * random.randrange(-8, 8) + random.choice([0, 0, 0.001]), place())
+        (
+            random.choice([0, random.randrange(60)]),
+            600 * random.randrange(-8, 8) + random.choice([0, 0, 0.001]),
+            place(),
+        )
         for _ in range(700)
     ]
     posts = located(posts_frame(spark, [post(user_id=user, at=at, place=spot) for user, at, spot in mentions]))
 
     def witnesses(at, spot):
-        return {user for user, when, where in mentions if round(abs(when - at), 3) <= 1_800 and metres_between(spot, where) <= 1_000}
+        return {
+            user
+            for user, when, where in mentions
+            if round(abs(when - at), 3) <= 1_800 and metres_between(spot, where) <= 1_000
+        }
 
     expected = [(n, len(witnesses(at, spot) - {user})) for n, (user, at, spot) in enumerate(mentions, 1)]
     assert rows_of(corroborated_mentions(posts, spots_per_cube=spots_per_cube)) == expected

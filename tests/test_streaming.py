@@ -96,7 +96,9 @@ JOBS = {
 
 
 @pytest.mark.parametrize("source, start, read, statement, last_load", JOBS.values(), ids=JOBS)
-def test_shuffled_batches_and_stops_change_nothing(spark, awkward_dir, inbox, table, source, start, read, statement, last_load):
+def test_shuffled_batches_and_stops_change_nothing(
+    spark, awkward_dir, inbox, table, source, start, read, statement, last_load
+):
     rows = pq.read_table(f"{awkward_dir}/{source}.parquet")
     order = Random(1).sample(range(len(rows)), len(rows))
 
@@ -137,8 +139,8 @@ def test_a_late_mention_unites_two_episodes(spark, inbox, table):
 
 def test_a_moved_post_leaves_its_old_day_and_stale_updates_do_not_move_it_back(spark, inbox, table):
     def after(*updates):
-        stream = inbox.deliver(arrow_table("post_updates", updates))
-        corrected_counts.track_corrected_counts(posts_frame(spark, [post()]), stream, table, **CIRCLE).awaitTermination()
+        posts, stream = posts_frame(spark, [post()]), inbox.deliver(arrow_table("post_updates", updates))
+        corrected_counts.track_corrected_counts(posts, stream, table, **CIRCLE).awaitTermination()
         return rows_of(corrected_counts.corrected_count_table(spark, table).read())
 
     assert after(update(1, 1, issued=9, at=DAY), update(2, 99, at=0, place=HOME)) == [("1970-01-02", 1)]

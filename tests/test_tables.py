@@ -121,14 +121,18 @@ def test_files_are_sorted_by_place_and_have_time_statistics(spark, organised):
         cells = stored.read(["cell"])["cell"].drop_null().to_pylist()
         columns = stored.metadata.row_group(0).to_dict()["columns"]
         assert cells == sorted(cells) != []
-        assert all(column["is_stats_set"] for column in columns if column["path_in_schema"] in ("timestamp", "lon", "lat"))
+        assert all(
+            column["is_stats_set"] for column in columns if column["path_in_schema"] in ("timestamp", "lon", "lat")
+        )
 
 
 def test_a_heap_of_identical_posts_is_split_over_tasks(spark):
     heap = spark.range(0, 8_000, 1, 8).selectExpr(
         "timestamp_seconds(0) AS timestamp", "named_struct('type', 'Point', 'coordinates', array(1D, 2D)) AS location"
     )
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", post_table.SMALL_LOAD_SETTING: "0"}):
+    with session_settings(
+        spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", post_table.SMALL_LOAD_SETTING: "0"}
+    ):
         sizes = post_table.organise(heap).groupBy(F.spark_partition_id()).count().collect()
     assert max(row["count"] for row in sizes) <= 2_000
 

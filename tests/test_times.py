@@ -14,7 +14,7 @@ MILLIS = {
     "-62135596800000": -62_135_596_800_000,
     "253402300799999": 253_402_300_799_999,
     **dict.fromkeys(["-62135596800001", "253402300800000", "9" * 19, "9" * 30, "1.38847E+12", "5.0", " 5", "5\n"]),
-    **dict.fromkeys(["５", "", "+", "n/a", None]),
+    **dict.fromkeys(["\uff15", "", "+", "n/a", None]),
 }
 SECONDS_OR_ISO = {
     "1388491200": NOON,
@@ -31,14 +31,18 @@ SECONDS_OR_ISO = {
     "2013-12-31": NOON - 43_200_000,
     "0001-01-01T00:00:00Z": -62_135_596_800_000,
     **dict.fromkeys(["1388491200000", "2013-02-30T00:00:00Z", "2013-12-31T25:00:00Z", "0000-06-01T00:00:00Z"]),
-    **dict.fromkeys(["9999-12-31T23:00:00-07:00", "2013-12", "12:00:00", "now", "epoch", "2013-12-31T12:00:00 MST", None]),
+    **dict.fromkeys(
+        ["9999-12-31T23:00:00-07:00", "2013-12", "12:00:00", "now", "epoch", "2013-12-31T12:00:00 MST", None]
+    ),
 }
 ENGLISH_DATES = {
     "Tue Dec 31 05:00:00 -0700 2013": NOON,
     "Tue Dec 31 17:30:00 +0530 2013": NOON,
     "Thu Jan 01 00:00:00 +0000 1970": 0,
     "Mon Jan 01 00:00:00 +0000 0001": -62_135_596_800_000,
-    **dict.fromkeys(["Mon Jan 01 00:00:00 +0100 0001", "Sat Jan 01 00:00:00 +0000 0000", "Tue Dec 32 05:00:00 +0000 2013"]),
+    **dict.fromkeys(
+        ["Mon Jan 01 00:00:00 +0100 0001", "Sat Jan 01 00:00:00 +0000 0000", "Tue Dec 32 05:00:00 +0000 2013"]
+    ),
     **dict.fromkeys(["Tue Foo 31 05:00:00 +0000 2013", "Xyz Dec 31 05:00:00 +0000 2013", "Thu Dec 12 08:1", "", None]),
 }
 
@@ -50,7 +54,11 @@ def parsed(spark, parser, values):
 
 @pytest.mark.parametrize(
     "parser, cases",
-    [(times.from_epoch_millis, MILLIS), (times.from_seconds_or_iso, SECONDS_OR_ISO), (times.from_english_date, ENGLISH_DATES)],
+    [
+        (times.from_epoch_millis, MILLIS),
+        (times.from_seconds_or_iso, SECONDS_OR_ISO),
+        (times.from_english_date, ENGLISH_DATES),
+    ],
 )
 def test_parsers_accept_only_usable_values(spark, parser, cases):
     assert parsed(spark, parser, cases) == cases
