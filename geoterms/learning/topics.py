@@ -88,14 +88,14 @@ def fit_topics(
 
 
 def with_topic(posts: DataFrame, model: TopicModel) -> DataFrame:
-    """Add each post's likeliest ``topic``, numbered from 1; null if it has no word that the model knows."""
+    """Add each post's likeliest ``topic``, numbered from 1; 0 if it has no word that the model knows."""
     vocabulary, weigh = model.vocabulary, model.weigher()
 
     @F.arrow_udf("int")
     def likeliest(bags: pa.Array) -> pa.Array:
         post, word = _known_words(bags, pa.array(vocabulary))
-        wordless = np.bincount(post, minlength=len(bags)) == 0
-        return pa.array(weigh(post, word, len(bags)).argmax(axis=0) + 1, pa.int32(), mask=wordless)
+        has_words = np.bincount(post, minlength=len(bags)) > 0
+        return pa.array(np.where(has_words, weigh(post, word, len(bags)).argmax(axis=0) + 1, 0), pa.int32())
 
     return with_words(posts).withColumn("topic", likeliest(F.array_distinct("words")))
 
@@ -105,18 +105,17 @@ def topics_by_area(posts: DataFrame, areas: DataFrame, **fit_options: int) -> Da
     model = fit_topics(posts, **fit_options)
     if model is None:
         return posts.sparkSession.createDataFrame([], _RESULT)
-    labels = F.lit([", ".join(words) for words in model.top_words()])
+    labels = F.lit(["", *(", ".join(words) for words in model.top_words())])
     whole_day = F.sum("post_count").over(Window.partitionBy("area_id", "day"))
     return (
         in_areas(with_topic(dated(located(posts)), model).select("lon", "lat", "day", "topic"), areas)
         .groupBy("area_id", "day", "topic")
-        .agg(F.count("topic").alias("post_count"))
-        .where(F.col("post_count") > 0)
+        .agg(F.count("*").alias("post_count"))
         .select(
             "area_id",
             times.day_label(),
             "topic",
-            F.element_at(labels, F.col("topic")).alias("top_words"),
+            F.get(labels, "topic").alias("top_words"),
             "post_count",
             (F.col("post_count") / whole_day).alias("share"),
         )

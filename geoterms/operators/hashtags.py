@@ -13,6 +13,7 @@ from geoterms.operators.joins import fits_broadcast, lookup_join
 from geoterms.operators.matching import with_words
 from geoterms.session import cached, materialize
 
+_HASHTAGS_PER_BLOCK = 128
 _STEPS_PER_CHECKPOINT = 5
 
 
@@ -27,29 +28,47 @@ def _memberships(posts: DataFrame) -> DataFrame:
     )
 
 
-def hashtag_groups(posts: DataFrame, *, min_together: int = 2, min_overlap: Fraction = Fraction(1, 10)) -> DataFrame:
-    """Every hashtag with its ``post_count`` and its group, named by the group's first hashtag, ``group_tag``.
+def _with_delegates(members: DataFrame) -> DataFrame:
+    """Each ``hashtag``, its ``post_count``, and its ``delegate``: the first hashtag with the very same posts."""
+    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "set_id")).alias(half) for half in ("high", "low")))
+    counted = members.groupBy("hashtag").agg(F.sum("posts").alias("post_count"), fingerprint.alias("sets"))
+    # Hashtags with the same posts all stand in one post, which bounds this window.
+    return counted.withColumn("delegate", F.min("hashtag").over(Window.partitionBy("sets", "post_count"))).drop("sets")
 
-    Two hashtags are linked if at least ``min_together`` posts have both and these are at least ``min_overlap`` of the
-    posts with either. A group is everything that chains of links connect. A pair is counted only if the two hashtags'
-    own counts allow a link: neither is too rare, and neither dwarfs the other.
-    """
-    members = materialize(_memberships(posts))
-    hashtags = members.groupBy("hashtag").agg(F.sum("posts").alias("post_count"))
-    common_enough = hashtags.where(F.col("post_count") >= min_together)
-    linkable = lookup_join(members.where(F.col("set_size") > 1), common_enough, "hashtag")
-    rarer = linkable.select("set_id", "posts", F.struct("post_count", "hashtag").alias("a"))
-    commoner = linkable.select("set_id", F.struct("post_count", "hashtag").alias("b"))
+
+def _links(members: DataFrame, min_together: int, min_overlap: Fraction) -> DataFrame:
+    """The linked pairs among memberships that carry their hashtag's ``post_count``."""
+    tag, blocks = F.struct("post_count", "hashtag"), F.ceil(F.col("set_size") / _HASHTAGS_PER_BLOCK)
+    rarer = members.select("set_id", F.pmod(F.xxhash64("hashtag"), blocks).alias("block"), "posts", tag.alias("a"))
+    commoner = members.select("set_id", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), tag.alias("b"))
     count_a, count_b, together = F.col("a.post_count"), F.col("b.post_count"), F.col("together")
     part, whole = min_overlap.as_integer_ratio()
-    links = (
-        rarer.join(commoner, "set_id")
+    return (
+        rarer.join(commoner, ["set_id", "block"])
         .where((F.col("a") < F.col("b")) & (count_a * whole >= count_b * part))
         .groupBy("a", "b")
         .agg(F.sum("posts").alias("together"))
         .where((together >= min_together) & (together * whole >= (count_a + count_b - together) * part))
         .select("a.hashtag", "b.hashtag")
     )
+
+
+def hashtag_groups(posts: DataFrame, *, min_together: int = 2, min_overlap: Fraction = Fraction(1, 10)) -> DataFrame:
+    """Every hashtag with its ``post_count`` and its group, named by the group's first hashtag, ``group_tag``.
+
+    Two hashtags are linked if at least ``min_together`` posts have both and these are at least ``min_overlap`` of the
+    posts with either. A group is everything that chains of links connect.
+
+    Few of a set's pairs are ever counted. Hashtags that are too rare for a link are left out, as are pairs in which one
+    dwarfs the other. Hashtags that only ever appear together, as in a pasted list, are linked outright and send one
+    delegate. What remains of a long list is split over tasks.
+    """
+    members = materialize(_memberships(posts))
+    hashtags = materialize(_with_delegates(members))
+    linkable, is_delegate = hashtags.where(F.col("post_count") >= min_together), F.col("hashtag") == F.col("delegate")
+    delegates = lookup_join(members.where(F.col("set_size") > 1), linkable.where(is_delegate), "hashtag")
+    twins = linkable.where(~is_delegate).select("hashtag", "delegate")
+    links = twins.union(_links(delegates, min_together, min_overlap))
     roots = connected_components(links).withColumnRenamed("node", "hashtag")
     sizes = roots.groupBy(F.col("root").alias("group_tag")).agg((F.count("*") + 1).alias("group_size"))
     grouped = hashtags.join(roots, "hashtag", "left").withColumn("group_tag", F.coalesce("root", "hashtag"))

@@ -37,6 +37,11 @@ def fits_broadcast(rows: DataFrame, *, copies: int = 1) -> bool:
     return (total or 0) * copies <= limit
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Hint a broadcast if the rows pass :func:`fits_broadcast`. For joins on a unique key, where none can be hot."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", *, small: bool | None = None
 ) -> DataFrame:

@@ -40,7 +40,7 @@ def _candidate_cells(
     ``sufficient_gap`` gets pairs with ``gap_m``, from the area's centre to the cell's middle, and the cell's ``posts``.
     It adds ``sufficient_m``: a gap within which the answer would be complete if all posts lay in their cell's middle.
     """
-    occupied = places.groupBy(*_CELL).agg(F.count("*").alias("posts"))
+    occupied = materialize(places.groupBy(*_CELL).agg(F.count("*").alias("posts")))
     centres = areas.select("area_id", F.col("lon").alias("centre_lon"), F.col("lat").alias("centre_lat"), "radius_m")
     columns = 1 << _ZOOMS[0]
     pairs = centres.withColumn("x", F.explode(F.sequence(F.lit(0), F.lit(columns - 1))))

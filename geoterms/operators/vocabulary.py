@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoterms.functions import times
-from geoterms.operators.circles import in_areas
+from geoterms.functions import points, times
+from geoterms.operators.circles import in_areas, join_circles
 from geoterms.operators.counting import degree_cell
 from geoterms.operators.joins import lookup_join
 from geoterms.operators.matching import count_words, each_word, with_words
@@ -19,10 +19,6 @@ def _occurrences(worded: DataFrame, *groups: str) -> DataFrame:
     return each_word(worded, *groups).groupBy(*groups, "word").agg(F.count("*").alias("occurrences"))
 
 
-def _words_in_areas(posts: DataFrame, areas: DataFrame) -> DataFrame:
-    return in_areas(with_words(located(posts)).select("lon", "lat", "tokens", "words"), areas)
-
-
 def daily_word_counts(posts: DataFrame) -> DataFrame:
     """The ``occurrences`` of every ``word`` on every UTC ``day`` (a date)."""
     return _occurrences(with_words(dated(posts)), "day")
@@ -38,15 +34,23 @@ def word_index(posts: DataFrame, *, cells_per_degree: int = 10) -> DataFrame:
 
 def top_words_by_area(posts: DataFrame, areas: DataFrame, *, limit: int = 50) -> DataFrame:
     """Each area's most frequent words, with their ``occurrences`` and the posts that have them (``mentions``)."""
-    counts = count_words(_words_in_areas(posts, areas), "area_id")
+    worded = with_words(located(posts)).select("lon", "lat", "tokens", "words")
+    counts = count_words(in_areas(worded, areas), "area_id")
     best = top_per_group(counts, "area_id", [F.desc("occurrences"), "word"], limit)
     return best.select("area_id", "rank", "word", "occurrences", "mentions")
 
 
 def distinctive_words_by_area(posts: DataFrame, areas: DataFrame, *, limit: int = 10) -> DataFrame:
     """The words that set each area apart, by ``p * ln(p / q)``: p is a word's share there and q its share overall."""
-    local = _occurrences(_words_in_areas(posts, areas), "area_id")
-    counts = materialize(local.unionByName(_occurrences(with_words(posts)), allowMissingColumns=True))
+    # A circle around the whole earth, which alone takes posts without a place, yields the overall counts in this pass.
+    earth = posts.sparkSession.sql("SELECT 0D AS lon, 0D AS lat, double('inf') AS radius_m")
+    circles = areas.select("area_id", "lon", "lat", "radius_m").unionByName(earth, allowMissingColumns=True)
+    lon, lat = points.lon_lat("location")
+    valid = points.in_range(lon, lat)
+    place = {"valid": valid, "lon": F.when(valid, lon).otherwise(0.0), "lat": F.when(valid, lat).otherwise(0.0)}
+    worded = with_words(posts.withColumns(place)).select(*place, "words")
+    inside = join_circles(worded, circles, also=F.col("valid") | F.isnull("area_id"))
+    counts = materialize(_occurrences(inside, "area_id"))
     local = counts.where(F.isnotnull("area_id"))
     overall = counts.where(F.isnull("area_id")).select("word", F.col("occurrences").alias("everywhere"))
     area_totals = local.groupBy("area_id").agg(F.sum("occurrences").alias("area_total"))

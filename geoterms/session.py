@@ -90,7 +90,10 @@ def ship_with_tasks(module_name: str) -> None:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions within a block. Their lineage stays, so lost parts are computed again."""
+    # Otherwise Spark caches even a tiny result in the session's full number of shuffle partitions.
+    with session_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

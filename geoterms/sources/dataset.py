@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geoterms.sources.files import Storage
+from geoterms.session import input_bytes
 from geoterms.sources.post_table import scan_posts
 
 # Declaring these spares a job per read. The post tables are not declared, because they may carry any further fields.
@@ -25,6 +25,7 @@ SCHEMAS = {
     "watch_terms": "term_id BIGINT, term STRING",
 }
 
+_UNIQUE_KEYS = {"posts": "record_id", "feed_lines": "line_id"}
 _ROW_GROUP_BYTES = 128 << 20
 
 
@@ -35,17 +36,18 @@ def table_path(data_dir: str, name: str) -> str:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder."""
     path = table_path(data_dir, name)
-    return spark.read.schema(SCHEMAS[name]).parquet(path) if name in SCHEMAS else scan_posts(spark, path)
+    if name == "posts":
+        return scan_posts(spark, path)
+    return (spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read).parquet(path)
 
 
 def load_for_text_work(spark: SparkSession, data_dir: str, name: str = "posts") -> DataFrame:
-    """Read a table whose rows are costly to process.
+    """Read ``posts`` or ``feed_lines`` for work that is costly per row.
 
-    A single file with fewer row groups than there are cores would leave most of them idle, so its rows are dealt
-    out by their key first. Filters and column pruning still reach the scan, and larger tables are read as they lie.
+    A table with fewer row groups than there are cores would leave most of them idle, so its rows are dealt out by
+    their key first. Filters and column pruning still reach the scan, and larger tables are read as they lie.
     """
-    path, rows = table_path(data_dir, name), load(spark, data_dir, name)
-    storage, cores = Storage(spark, path), spark.sparkContext.defaultParallelism
-    if storage.is_file(path) and storage.size(path) < cores * _ROW_GROUP_BYTES // 2:
-        return rows.repartition(cores, rows.columns[0])
+    rows, cores = load(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if input_bytes(rows) < cores * _ROW_GROUP_BYTES // 2 and len(rows.inputFiles()) < cores / 2:
+        return rows.repartition(cores, _UNIQUE_KEYS[name])
     return rows

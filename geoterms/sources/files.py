@@ -22,9 +22,6 @@ class Storage:
     def is_file(self, path: str) -> bool:
         return self._files.isFile(self._path(path))
 
-    def size(self, path: str) -> int:
-        return self._files.getFileStatus(self._path(path)).getLen()
-
     def matches_anything(self, pattern: str) -> bool:
         return bool(self._files.globStatus(self._path(pattern)))
 

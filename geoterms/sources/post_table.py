@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from geoterms.functions import grid, points, times
 from geoterms.session import input_bytes
 from geoterms.sources.files import literal_glob
+from geoterms.sources.schemas import SEARCHED_FIELDS, conform
 from geoterms.sources.table import LOAD_COLUMN, Attachments, Table
 
 LAYOUT_COLUMNS = ("day", "cell", "lon", "lat")
@@ -63,9 +64,9 @@ def organise(posts: DataFrame) -> DataFrame:
 
 
 def scan_posts(spark: SparkSession, path: str) -> DataFrame:
-    """Read a post table, or any plain Parquet file, folder or glob of posts."""
+    """Read a post table, or a plain Parquet file, folder or glob of posts; searched fields that it lacks are null."""
     table = post_table(spark, path)
-    return table.read() if table.exists() else spark.read.parquet(str(path))
+    return table.read() if table.exists() else conform(spark.read.parquet(str(path)), SEARCHED_FIELDS)
 
 
 def rewrite_posts(

@@ -17,6 +17,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from geoterms.functions import times
+
 
 def _struct(**fields: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in fields.items()])
@@ -57,6 +59,9 @@ RAW_POST = merge_types(
     _struct(text=StringType(), entities=ENTITIES, timestamp=StringType(), location=POINT), TIME_AND_PLACE_SOURCES
 )
 
+# The fields of a stored post that searches read.
+SEARCHED_FIELDS = _struct(text=StringType(), entities=ENTITIES, timestamp=TimestampType(), location=POINT)
+
 # The time and place fields of a stored post.
 STORED_TIME_AND_PLACE = merge_types(_struct(timestamp=TimestampType(), location=POINT), TIME_AND_PLACE_SOURCES)
 
@@ -84,6 +89,9 @@ EXACT_INSTANTS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.S
 def _convert(value: Column, have: DataType, want: DataType) -> Column:
     if isinstance(have, TimestampType) and isinstance(want, StringType):
         return F.get_json_object(F.to_json(F.array(value), EXACT_INSTANTS), "$[0]")
+    if isinstance(want, TimestampType):
+        # A cast would read a time without an offset in the session's zone.
+        return times.from_seconds_or_iso(value.cast("string"))
     if isinstance(want, StructType) and not isinstance(have, NullType):
         # A cast would match struct fields by position; a variant matches them by name.
         nested = F.to_variant_object(value) if isinstance(have, StructType) else F.try_parse_json(value.cast("string"))

@@ -26,6 +26,8 @@ from geoterms.sources.files import Storage, literal_glob
 from geoterms.sources.schemas import merge_types, quoted, types_conflict
 
 LOAD_COLUMN = "load"
+# Matches the paths of the files that a rewrite made: the first load of every version but the first.
+REWRITTEN_FILE = r"/v(?!000001)\d{6}/load=00000001-"
 
 _MANIFEST = "_load.json"
 _ATTACHMENTS = "_attachments"

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from geoterms.functions import points, sphere, times
 from geoterms.operators.corrections import settle_updates
 from geoterms.operators.counting import sums
+from geoterms.operators.joins import broadcast_if_small
 from geoterms.operators.selection import checked_circle
 from geoterms.session import cached
 from geoterms.sources.keyed_table import KeyedTable
@@ -63,9 +64,11 @@ def track_corrected_counts(
         spark = settled.sparkSession
         counts, moved = corrected_count_table(spark, destination), _moved(spark, destination)
         position = F.struct("day", "inside")
-        known = settled.join(_origins(spark, destination).read(), "record_id").withColumn("old", position)
+        batch = broadcast_if_small(settled)
+        in_span = F.col("record_id").between(*settled.agg(F.min("record_id"), F.max("record_id")).first())
+        known = _origins(spark, destination).read().where(in_span).join(batch, "record_id").withColumn("old", position)
         if moved.exists():
-            earlier = moved.read(settled.select("record_id")).select("record_id", position.alias("earlier"))
+            earlier = moved.read(batch.select("record_id")).select("record_id", position.alias("earlier"))
             known = known.join(earlier, "record_id", "left").withColumn("old", F.coalesce("earlier", "old"))
         new_day = F.coalesce(times.utc_day(F.col("new_timestamp")), "day")
         new_inside = F.when(F.isnull("new_location"), F.col("inside")).otherwise(is_inside("new_location"))
@@ -80,6 +83,6 @@ def track_corrected_counts(
     origins = _origins(posts.sparkSession, destination)
     day = times.utc_day(F.col("timestamp"))
     start = posts.select("record_id", day.alias("day"), is_inside("location").alias("inside"))
-    origins.append(start.hint("rebalance"), name=_START)
+    origins.append(start.hint("rebalance").sortWithinPartitions("record_id"), name=_START)
     corrected_count_table(posts.sparkSession, destination).revise(_day_counts(origins.read()), name=_START)
     return start_stream(settle_updates(updates), store, destination, name="corrections", stateful=True, every=every)

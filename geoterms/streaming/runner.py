@@ -10,12 +10,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from geoterms.session import materialize, session_settings
 from geoterms.sources import feed
 from geoterms.sources.files import Storage, literal_glob
+from geoterms.sources.post_table import without_layout
+from geoterms.sources.table import REWRITTEN_FILE, Table
 
 DEFAULT_BATCH_BYTES = 64 << 30
 
@@ -37,14 +40,20 @@ def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStream
 def parquet_stream(
     spark: SparkSession, path: str, schema: StructType | str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a Parquet folder that only gains files, or replay a single file. An empty folder needs a ``schema``."""
-    source = literal_glob(str(path))
+    """Follow a table or a Parquet folder that only gains files, or replay one file. An empty folder needs a ``schema``.
+
+    A table yields its first content and every later append, but not its rewrites, which would repeat earlier rows.
+    """
+    reader, source = _file_reader(spark, files_per_batch), literal_glob(str(path))
+    if version := Table(spark, path).current():
+        rows = reader.schema(schema or version.schema).parquet(source, recursiveFileLookup=True)
+        return without_layout(rows.where(~F.col("_metadata.file_path").rlike(REWRITTEN_FILE)))
     fields = spark.read.parquet(source).schema if schema is None else schema
     if Storage(spark, str(path)).is_file(str(path)):
         # A file stream takes a folder or a glob, but not the name of one file.
         folder, separator, name = source.rpartition("/")
         source = f"{folder}{separator}{{{name}}}"
-    return _file_reader(spark, files_per_batch).schema(fields).parquet(source)
+    return reader.schema(fields).parquet(source)
 
 
 def line_stream(spark: SparkSession, folder: str, *, files_per_batch: int | None = None) -> DataFrame:

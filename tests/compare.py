@@ -29,6 +29,10 @@ def run_sql(data_dir: Path | str, statement: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(timezone.utc).replace(tzinfo=None)
@@ -39,7 +43,7 @@ def _plain(value):
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Rows as nested tuples in a fixed order, with instants as zoneless UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_arrow(result)
 
     def order(row: tuple) -> list:
         # Floats go last, so that rounding differences cannot reorder rows that the other columns tell apart.
@@ -59,10 +63,9 @@ def _columns(table: pa.Table) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in table.schema]
 
 
-def assert_same_rows(result: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same column names, types and rows, in any row order."""
-    actual = result.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    actual, wanted = _as_arrow(result), _as_arrow(expected)
     assert _columns(actual) == _columns(wanted), f"{actual.schema}\n!=\n{wanted.schema}"
     assert actual.num_rows == wanted.num_rows, f"{actual.num_rows} rows instead of {wanted.num_rows}"
     for row, other in zip(rows_of(actual), rows_of(wanted)):

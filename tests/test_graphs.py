@@ -1,4 +1,5 @@
-from itertools import pairwise
+from fractions import Fraction
+from itertools import combinations, pairwise
 from random import Random
 
 import pytest
@@ -42,6 +43,24 @@ def test_hashtag_links_need_two_posts_and_a_tenth_of_either(spark):
     ]
 
 
+def test_a_huge_pasted_list_is_one_group_without_being_paired(spark):
+    pasted = [f"t{n:05d}" for n in range(30_000)]
+    groups = hashtags.hashtag_groups(tagged(spark, pasted, [*pasted, "alone"]))
+    assert rows_of(groups.select("group_tag", "group_size").distinct()) == [("alone", 1), ("t00000", 30_000)]
+
+
+def test_groups_from_long_lists_agree_with_brute_force(spark):
+    random = Random(2)
+    lists = [random.sample([f"t{n:03d}" for n in range(900)], 200) for _ in range(12)]
+    posts = {tag: {n for n, tags in enumerate(lists) if tag in tags} for tag in set().union(*lists)}
+    group = {tag: {tag} for tag in posts}
+    for a, b in combinations(posts, 2):
+        if len(posts[a] & posts[b]) >= max(2, 0.8 * len(posts[a] | posts[b])):
+            group |= dict.fromkeys(united := group[a] | group[b], united)
+    found = hashtags.hashtag_groups(tagged(spark, *lists), min_overlap=Fraction(4, 5))
+    assert rows_of(found) == sorted((tag, len(posts[tag]), min(group[tag]), len(group[tag])) for tag in posts)
+
+
 def test_scores_reach_as_many_links_as_there_are_steps_and_sum_to_one(spark):
     posts = tagged(spark, *pairwise("abcdefghi"), ["x", "y"])
     scores = dict(rows_of(hashtags.related_hashtags(posts, "A", steps=6)))

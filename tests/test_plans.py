@@ -16,6 +16,7 @@ from tests.builders import TOWN, post, posts_frame
 from tests.compare import assert_same_rows, run_sql
 
 REPORTS = standard_reports()
+HOT_KEY_LIST = r"Scan ExistingRDD\[_key#\d+L,_salts#\d+\]"
 NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "0", KEY_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
@@ -72,5 +73,9 @@ def test_a_hot_key_is_split_over_tasks_without_changing_the_join(spark, how):
 def test_lookups_too_large_to_broadcast_give_the_same_answer(spark, awkward_dir, name):
     with session_settings(spark, NO_BROADCASTS):
         result = REPORTS[name].run(spark, awkward_dir)
-        assert not re.search("Broadcast|Cartesian", plan_of(result))
+        plan = plan_of(result)
+        assert re.search(r"SortMergeJoin \[[^]]*_salt", plan) or name.startswith("stream")
+        assert not re.search("Cartesian|NestedLoop", plan)
+        for broadcast in re.findall(r"BroadcastExchange .*\n(.*)", plan):
+            assert re.search(HOT_KEY_LIST, broadcast)
         assert_same_rows(result, run_sql(awkward_dir, REPORTS[name].check_sql))

@@ -1,5 +1,7 @@
 """Every report that SQL can state gives the same rows as DuckDB, on the sample data and on awkward data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from geoterms.plans import inspection, maintenance
@@ -9,12 +11,25 @@ from tests.compare import assert_same_rows, rows_of, run_sql
 CHECKED = {name: report for name, report in standard_reports().items() if report.check_sql}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected reports, run a few at a time in sessions of their own, since one alone leaves most cores idle."""
+
+    def run(name, folder):
+        return CHECKED[name].run(spark.newSession(), folder).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    wanted = [(case["name"], request.getfixturevalue(case["data_dir"])) for case in cases]
+    pool = ThreadPoolExecutor(4)
+    yield {key: pool.submit(run, *key) for key in wanted}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", CHECKED)
-def test_report_agrees_with_its_sql(spark, data_dir, name):
-    report = CHECKED[name]
-    expected = run_sql(data_dir, report.check_sql)
+def test_report_agrees_with_its_sql(results, data_dir, name):
+    expected = run_sql(data_dir, CHECKED[name].check_sql)
     assert expected.num_rows > 0
-    assert_same_rows(report.run(spark, data_dir), expected)
+    assert_same_rows(results[name, data_dir].result(), expected)
 
 
 @pytest.mark.parametrize("report", [maintenance.layout_by_day, inspection.layout_report])

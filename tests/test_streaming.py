@@ -11,7 +11,7 @@ from geoterms.plans import streams
 from geoterms.sources.dataset import load
 from geoterms.streaming import alerts, corrected_counts, counts, episodes, loading, standing_searches
 from geoterms.streaming.runner import line_stream, parquet_stream
-from tests.builders import DAY, HOME, TOWN, area, arrow_table, frame, post, posts_frame, update, utc
+from tests.builders import DAY, HOME, TOWN, area, arrow_table, frame, message, point, post, posts_frame, update, utc
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.failures import stopped_after_publishing, stopped_before_publishing
 
@@ -170,3 +170,14 @@ def test_a_running_feed_stream_picks_up_new_files_and_resumes(spark, inbox, tabl
         running.stop()
     assert rows_of(geoterms.scan_posts(spark, table).select("id", "timestamp")) == [(1, utc(1)), (2, utc(2))]
     assert rows_of(geoterms.malformed_lines(spark, table)) == [("1.json", '{"id":'), ("2.json", '{"id":')]
+
+
+def test_a_stream_follows_a_post_tables_appends_but_not_its_rewrites(spark, table, tmp_path):
+    delivery = frame(spark, "raw_posts", [message(1, text="flood", timestamp="5", coordinates=point(HOME))])
+    series = str(tmp_path / "series")
+    for expected in 1, 2:
+        geoterms.append_delivery(delivery, table)
+        geoterms.organise_table(spark, table, table)
+        arriving = geoterms.in_region(parquet_stream(spark, table), **TOWN)
+        counts.track_word_series(arriving, "flood", series).awaitTermination()
+        assert rows_of(counts.word_series_table(spark, series).read()) == [("1970-01-01", expected, expected)]
