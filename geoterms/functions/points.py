@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ def as_point(values: Column) -> Column:
     return F.struct(F.lit("Point").alias("type"), values.alias("coordinates"))
 
 
+@cache
 def valid_point(column: str, *, latitude_first: bool = False) -> Column:
     """A point column as a clean ``[lon, lat]`` point, or null if its first two values are absent or out of range."""
     lon, lat = lon_lat(column, latitude_first=latitude_first)

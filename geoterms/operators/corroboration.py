@@ -12,7 +12,7 @@ those whose range ends inside the cube go down a level. Distances are measured o
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,8 +26,10 @@ _PLACE = ("lon", "lat", *_AXES)
 _SPLIT = 4
 _DEEPEST_LEVEL = 10
 _SPOT_LEVEL = -1
-# Cubes are judged with this much to spare, which leaves the rim to the exact distance test.
+# Cubes are judged with this much to spare, which leaves the rim to the test of single spots.
 _MARGIN_M = 1e-4
+# That test allows only for floating-point error.
+_RIM_MARGIN_M = 1e-8
 
 
 def corroborated_mentions(
@@ -46,15 +48,16 @@ def corroborated_mentions(
     at = F.unix_micros("timestamp")
     timed = mentions.select("record_id", "user_id", "lon", "lat", at.alias("at"), _slot(at, window).alias("slot"))
     probes = materialize(timed.withColumns(position))
-    spots = materialize(probes.select("slot", *_PLACE).distinct())
+    spots = materialize(probes.groupBy("slot", *_PLACE).agg(F.min("at").alias("first"), F.max("at").alias("last")))
     depth = _depth(spots, edge_m, spots_per_cube)
 
+    one_author = F.lit(1).alias("authors")
     witnesses, counted = _witnesses(probes, window, edge_m), []
     for level in range(1, depth + 1):
         judged = materialize(_split(witnesses, spots, edge_m, level, reach_m))
-        counted.append(judged.where(~F.col("undecided")).select("slot", "node", "until", "since"))
+        counted.append(judged.where(~F.col("undecided")).select("slot", "node", "until", "since", one_author))
         witnesses = judged.where(F.col("undecided")).drop("undecided")
-    counted.append(_at_spots(witnesses, spots, _cube(edge_m, depth), radius_m))
+    counted.append(_at_spots(witnesses, spots, _cube(edge_m, depth), reach_m))
 
     nodes = [*(_cube(edge_m, level) for level in range(1, depth + 1)), _spot()]
     questions = probes.select("record_id", "slot", "at", F.explode(F.array(*nodes)).alias("node"))
@@ -73,6 +76,7 @@ def _node(level: int, *indices: Column) -> Column:
     return F.struct(F.lit(level).alias("level"), *(index.cast("double").alias(a) for a, index in zip(_AXES, indices)))
 
 
+@cache
 def _cube(edge_m: float, level: int) -> Column:
     return _node(level, *(F.floor(F.col(axis) / edge_m * _SPLIT**level) for axis in _AXES))
 
@@ -85,6 +89,10 @@ def _presence() -> tuple[Column, Column]:
     return F.max("until").alias("until"), F.min("since").alias("since")
 
 
+def _overlaps_in_time() -> Column:
+    return (F.col("until") >= F.col("first")) | (F.col("since") <= F.col("last"))
+
+
 def _depth(spots: DataFrame, edge_m: float, spots_per_cube: int) -> int:
     for level in range(_DEEPEST_LEVEL):
         fullest = spots.groupBy("slot", _cube(edge_m, level)).count().agg(F.max("count")).first()[0]
@@ -101,6 +109,7 @@ def _witnesses(probes: DataFrame, window: int, edge_m: float) -> DataFrame:
         F.struct(_slot(until, window).alias("slot"), until.alias("until"), never.alias("since")),
     )
     rows = probes.select("user_id", *_PLACE, F.inline(halves)).groupBy("slot", "user_id", *_PLACE).agg(*_presence())
+    rows = rows.withColumn("single_place", F.count("*").over(Window.partitionBy("slot", "user_id")) == 1)
     columns = rows.columns
     for axis in _AXES:
         lower = F.floor(F.col(axis) / edge_m - 0.5)
@@ -115,39 +124,56 @@ def _split(witnesses: DataFrame, spots: DataFrame, edge_m: float, level: int, re
     in a sub-cube while any of their rows still has one.
     """
     boxes = spots.groupBy("slot", _cube(edge_m, level - 1).alias("node"), _cube(edge_m, level).alias("child")).agg(
-        *(F.min(axis).alias(f"low_{axis}") for axis in _AXES), *(F.max(axis).alias(f"high_{axis}") for axis in _AXES)
+        *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
+        *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
     )
     offsets = [(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in _AXES]
     nearest = F.sqrt(sum(F.pow(F.greatest(below, above, F.lit(0.0)), 2) for below, above in offsets))
     farthest = F.sqrt(sum(F.pow(F.least(below, above), 2) for below, above in offsets))
     return (
         witnesses.join(boxes, ["slot", "node"])
-        .where(F.isnull("lon") | (nearest <= reach_m + _MARGIN_M))
+        .where(_overlaps_in_time() & (F.isnull("lon") | (nearest <= reach_m + _MARGIN_M)))
         .withColumn("partly", farthest > reach_m - _MARGIN_M)
         .withColumns({"node": F.col("child"), **{name: F.when(F.col("partly"), F.col(name)) for name in _PLACE}})
-        .groupBy("slot", "node", "user_id", *_PLACE)
+        .groupBy("slot", "node", "user_id", "single_place", *_PLACE)
         .agg(*_presence())
         .withColumn("undecided", F.count("lon").over(Window.partitionBy("slot", "node", "user_id")) > 0)
     )
 
 
-def _at_spots(witnesses: DataFrame, spots: DataFrame, cube: Column, radius_m: float) -> DataFrame:
-    """The presence of each remaining author at each spot of a last cube."""
-    targets = spots.select("slot", cube.alias("node"), _spot().alias("spot"))
+def _at_spots(witnesses: DataFrame, spots: DataFrame, cube: Column, reach_m: float) -> DataFrame:
+    """The presences of the remaining authors at each spot of a last cube, and how many ``authors`` share each.
+
+    Only the time between a spot's ``first`` and ``last`` mention matters there. Cut to it, the presences of authors who
+    posted from a single place are mostly alike, so they are counted before the shuffle instead of being listed.
+    """
+    there = F.struct(*_AXES).alias("there")
+    targets = spots.select("slot", cube.alias("node"), _spot().alias("spot"), there, "first", "last")
+    chord = F.sqrt(sum(F.pow(F.col(axis) - F.col(f"there.{axis}"), 2) for axis in _AXES))
+    cut = {
+        "until": F.when(F.col("until") >= F.col("first"), F.least("until", "last")),
+        "since": F.when(F.col("since") <= F.col("last"), F.greatest("since", "first")),
+    }
+    single = F.col("single_place")
     return (
         witnesses.join(targets, ["slot", "node"])
-        .where(F.isnull("lon") | (sphere.distance_m("lon", "lat", "spot.x", "spot.y") <= radius_m))
-        .groupBy("slot", F.col("spot").alias("node"), "user_id")
-        .agg(*_presence())
-        .drop("user_id")
+        .where(_overlaps_in_time() & (F.isnull("lon") | (chord <= reach_m + _RIM_MARGIN_M)))
+        .withColumns({**cut, "node": F.col("spot")})
+        .groupBy(
+            "slot", "node", single, F.when(~single, F.col("user_id")), *(F.when(single, F.col(end)) for end in cut)
+        )
+        .agg(*_presence(), F.when(single, F.count("*")).otherwise(1).alias("authors"))
+        .select("slot", "node", "until", "since", "authors")
     )
 
 
 def _authors_present(presences: DataFrame, questions: DataFrame) -> DataFrame:
     """The number of ``authors`` present per slot and node, at every instant that the questions ask about."""
 
-    def change(at: Column, by: int) -> Column:
-        return F.struct(at.alias("at"), F.lit(by).alias("change"))
+    def change(at: Column, sign: int) -> Column:
+        return F.struct(at.alias("at"), (F.col("authors") * sign).alias("change"))
 
     from_start = F.isnotnull("until")
     changes = F.array(

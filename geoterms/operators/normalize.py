@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ GEO_ORDERS = ("latlon", "lonlat")
 PREFERRED_POINTS = ("coordinates", "geo")
 
 
+@cache
 def delivered_time() -> Column:
     """The first usable of ``timestamp_ms`` (cut to whole seconds), ``timestamp`` and ``created_at``."""
     return F.coalesce(

@@ -7,6 +7,8 @@ filters in :mod:`geoterms.operators.selection` use these columns to skip days, f
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +45,13 @@ def keep_clashing_fields(rows: DataFrame, reserved: tuple[str, ...]) -> DataFram
     return rows.withColumnsRenamed(clashes) if clashes else rows
 
 
+@cache
+def _place_columns() -> dict[str, Column]:
+    lon, lat = points.lon_lat("location")
+    valid = points.in_range(lon, lat)
+    return {"cell": F.when(valid, grid.z_order(lon, lat)), "lon": F.when(valid, lon), "lat": F.when(valid, lat)}
+
+
 def organise(posts: DataFrame) -> DataFrame:
     """Add the layout columns and put the rows in storage order, splitting a busy day over many tasks.
 
@@ -50,9 +59,7 @@ def organise(posts: DataFrame) -> DataFrame:
     heap of identical rows. Finding the ranges takes a pass over the input, which would be wasted on a small one, whose
     days fill only a file or a few.
     """
-    lon, lat = points.lon_lat("location")
-    valid = points.in_range(lon, lat)
-    place = {"cell": F.when(valid, grid.z_order(lon, lat)), "lon": F.when(valid, lon), "lat": F.when(valid, lat)}
+    place = _place_columns()
     rows = keep_clashing_fields(without_layout(posts), (*LAYOUT_COLUMNS, LOAD_COLUMN))
     rows = rows.withColumn("day", times.utc_day(F.col("timestamp")))
     if input_bytes(posts) <= int(posts.sparkSession.conf.get(SMALL_LOAD_SETTING, str(DEFAULT_SMALL_LOAD))):

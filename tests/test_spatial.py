@@ -87,7 +87,7 @@ def test_corroboration_is_exact_at_any_depth(spark, spots_per_cube):
 
     mentions = [
         (
-            random.choice([0, random.randrange(60)]),
+            random.choice([0, random.randrange(60), random.randrange(10**6)]),
             600 * random.randrange(-8, 8) + random.choice([0, 0, 0.001]),
             place(),
         )
