@@ -118,11 +118,12 @@ def malformed_lines(spark: SparkSession, table_path: str) -> DataFrame:
 def file_report(spark: SparkSession, table_path: str) -> DataFrame:
     """For each file that :func:`ingest_new_files` finished: its stored rows, distinct ids and malformed lines."""
     table = post_table(spark, table_path)
+    no_id = F.lit(None).alias("id")
     entries = (
         table.read()
         .select(F.col(feed.FILE_COLUMN).alias("file_name"), "id", F.lit("row").alias("kind"))
-        .unionByName(table.attachment(MALFORMED_LINES).select("file_name", F.lit("malformed").alias("kind")), True)
-        .unionByName(table.attachment(LOADED_FILES).select("file_name", F.lit("file").alias("kind")), True)
+        .unionByName(table.attachment(MALFORMED_LINES).select("file_name", F.lit("malformed").alias("kind"), no_id))
+        .unionByName(table.attachment(LOADED_FILES).select("file_name", F.lit("file").alias("kind"), no_id))
     )
     kind = F.col("kind")
     return (

@@ -33,11 +33,12 @@ def post_count(posts: DataFrame) -> DataFrame:
 
 def sample_post(posts: DataFrame) -> DataFrame:
     """The first post that a scan meets, as JSON, and whether it has a time and a place. Sort first to choose it."""
+    key = F.col("record_id") if "record_id" in posts.columns else F.lit(None).cast("long")
     return (
         without_layout(posts)
         .limit(1)
         .select(
-            F.col("record_id").alias("sample_record_id"),
+            key.alias("sample_record_id"),
             F.to_json(F.struct("*"), EXACT_INSTANTS).alias("sample_json"),
             F.isnotnull("timestamp").alias("has_timestamp"),
             F.isnotnull("location").alias("has_location"),

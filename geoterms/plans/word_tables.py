@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from geoterms.functions import times
 from geoterms.jobs import summaries
 from geoterms.plans import sql
-from geoterms.plans.settings import NEW_YEARS_EVE
+from geoterms.plans.settings import EVENT_WORD, NEW_YEARS_EVE
 from geoterms.session import scratch_path
 from geoterms.sources.dataset import load_for_text_work
 
@@ -27,6 +27,17 @@ FROM (SELECT *, unnest(words) AS word, generate_subscripts(words, 1) AS n FROM {
 WHERE ts IS NOT NULL AND lon IS NOT NULL GROUP BY 1, 2, 3, 4"""
 
 
+def word_series_from_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the word index, and read from it alone the daily series of "flood" among all located posts."""
+    index = summaries.build_word_index(load_for_text_work(spark, data_dir), scratch_path(spark, "word-index"))
+    return summaries.series_from_index(index, EVENT_WORD)
+
+
+WORD_SERIES_FROM_INDEX_SQL = f"""
+SELECT day, {sql.total(sql.hits(EVENT_WORD))} AS occurrences, count(*) AS mentions
+FROM {sql.POSTS} WHERE ts IS NOT NULL AND lon IS NOT NULL AND {sql.hits(EVENT_WORD)} > 0 GROUP BY day"""
+
+
 def word_counts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words loaded before New Year's Eve, then merge in the rest, which is offered twice and counts once."""
     posts, table = load_for_text_work(spark, data_dir), scratch_path(spark, "word-counts")

@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 import geoterms
+from geoterms.functions.times import EARLIEST_SECOND, LATEST_SECOND
+from geoterms.operators.selection import within_interval
 from geoterms.session import materialize, scratch_path, session_settings, shared_folder
 from geoterms.sources import post_table
 from geoterms.sources.dataset import load, table_path
 from geoterms.sources.keyed_table import KeyedTable
 from geoterms.sources.table import Table
 from tests.awkward_data import CENTRES, FLOOD_START
-from tests.builders import DAY, post, posts_frame
+from tests.builders import DAY, TOWN, frame, message, post, posts_frame
 from tests.compare import assert_same_rows, rows_of
 from tests.failures import stopped_before_publishing
 
@@ -115,15 +117,46 @@ def test_skipping_data_never_changes_a_selection(spark, awkward_dir, organised,
     assert pruned == plain != []
 
 
-def test_files_are_sorted_by_place_and_have_time_statistics(spark, organised):
-    for path in Path(geoterms.describe_layout(spark, organised).folder).glob("*/day=2013-12-12/*.parquet"):
-        stored = pq.ParquetFile(path)
+def assert_sorted_with_statistics(spark, table):
+    paths = list(Path(geoterms.describe_layout(spark, table).folder).glob("*/day=2013-12-12/*.parquet"))
+    assert paths
+    for stored in map(pq.ParquetFile, paths):
         cells = stored.read(["cell"])["cell"].drop_null().to_pylist()
         columns = stored.metadata.row_group(0).to_dict()["columns"]
-        assert cells == sorted(cells) != []
-        assert all(
-            column["is_stats_set"] for column in columns if column["path_in_schema"] in ("timestamp", "lon", "lat")
-        )
+        assert cells == sorted(cells)
+        assert {"timestamp", "lon", "lat"} <= {column["path_in_schema"] for column in columns if column["is_stats_set"]}
+
+
+def test_rewritten_files_are_sorted_by_place_and_have_time_statistics(spark, organised):
+    assert_sorted_with_statistics(spark, organised)
+
+
+@pytest.mark.parametrize("small_load", [0, post_table.DEFAULT_SMALL_LOAD])
+def test_appended_files_are_organised_too_and_their_ids_are_distinct(spark, awkward_dir, table, small_load):
+    delivery = load(spark, awkward_dir, "raw_posts")
+    with session_settings(spark, {post_table.SMALL_LOAD_SETTING: str(small_load)}):
+        geoterms.append_delivery(delivery, table)
+    assert_sorted_with_statistics(spark, table)
+    assert geoterms.scan_posts(spark, table).select("record_id").distinct().count() == delivery.count()
+
+
+def test_posts_at_the_ends_of_the_calendar_can_be_stored_and_found(spark, table):
+    ends = frame(spark, "raw_posts", [message(1, timestamp=str(end)) for end in (EARLIEST_SECOND, LATEST_SECOND)])
+    geoterms.append_delivery(ends, table)
+    found = within_interval(geoterms.scan_posts(spark, table), start=-(10**30), end=10**30)
+    assert rows_of(found.select(F.unix_seconds("timestamp"))) == [(EARLIEST_SECOND,), (LATEST_SECOND,)]
+
+
+def test_a_radius_read_skips_most_of_a_busy_day(spark, table):
+    everywhere = spark.range(400_000).selectExpr(
+        "timestamp_seconds(0) AS timestamp",
+        "named_struct('type', 'Point', 'coordinates', array(rand(1) * 360 - 180, rand(2) * 180 - 90)) AS location",
+    )
+    post_table.rewrite_posts(everywhere, table)
+    nearby = geoterms.in_region(geoterms.scan_posts(spark, table), **TOWN | {"radius_m": 200_000})
+    assert len(nearby.collect()) == geoterms.in_region(everywhere, **TOWN | {"radius_m": 200_000}).count() > 0
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 100_000
 
 
 def test_a_heap_of_identical_posts_is_split_over_tasks(spark):
