@@ -26,6 +26,12 @@ def in_range(lon: Column, lat: Column) -> Column:
     return lon.between(-180.0, 180.0) & lat.between(-90.0, 90.0)
 
 
+@cache
+def is_valid(column: str) -> Column:
+    """Whether the first two values of a point column are present and :func:`in_range`."""
+    return in_range(*lon_lat(column))
+
+
 def as_point(values: Column) -> Column:
     """Wrap a coordinate list as a point."""
     return F.struct(F.lit("Point").alias("type"), values.alias("coordinates"))

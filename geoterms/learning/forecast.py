@@ -1,4 +1,4 @@
-"""Each area's normal daily volume, as a baseline against which to judge counts."""
+"""Each area's normal daily volume, as a baseline to hold counts against."""
 
 from __future__ import annotations
 

@@ -30,6 +30,7 @@ _EVERYDAY_SHARE = 0.5
 _CANDIDATES_PER_TOPIC = 10
 _LABEL_WORDS = 8
 _NEGLIGIBLE_WEIGHT = 1e-4
+_SAME_TOPIC_COSINE = 0.9
 _RESULT = "area_id BIGINT, day STRING, topic INT, top_words STRING, post_count BIGINT, share DOUBLE"
 
 # Given a batch's words as parallel arrays (post number, word number) and its size, each post's weight in each topic.
@@ -83,7 +84,8 @@ def fit_topics(
     for _ in range(passes):
         counts = _expected_counts(bags, vocabulary, model.weigher(), len(model.priors))
         topical = counts[:, :-1] * model.distributions / model.blended() + everyday
-        model = TopicModel(vocabulary, everyday, _shares(counts[:, -1] + 1), _shares(topical))
+        merge = _merger(topical)
+        model = TopicModel(vocabulary, everyday, _shares(merge @ counts[:, -1] + 1), _shares(merge @ topical))
     return model
 
 
@@ -126,6 +128,13 @@ def _shares(amounts: np.ndarray) -> np.ndarray:
     return amounts / amounts.sum(axis=-1, keepdims=True)
 
 
+def _merger(word_counts: np.ndarray) -> np.ndarray:
+    """A matrix that adds up the topics which have settled on one subject, and would otherwise split its share."""
+    directions = word_counts / np.linalg.norm(word_counts, axis=1, keepdims=True)
+    first_alike = (directions @ directions.T >= _SAME_TOPIC_COSINE).argmax(axis=0)
+    return (np.unique(first_alike)[:, None] == first_alike).astype(float)
+
+
 def _known_words(bags: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     word = pc.index_in(bags.flatten(), vocabulary).fill_null(-1).to_numpy()
     return pc.list_parent_indices(bags).to_numpy()[word >= 0], word[word >= 0]

@@ -27,7 +27,7 @@ def _latest_values() -> list[Column]:
     recency = F.struct("issued_at", "update_id")
     return [
         F.max_by("timestamp", F.when(F.isnotnull("timestamp"), recency)).alias("new_timestamp"),
-        F.max_by("location", F.when(points.in_range(*points.lon_lat("location")), recency)).alias("new_location"),
+        F.max_by("location", F.when(points.is_valid("location"), recency)).alias("new_location"),
     ]
 
 

@@ -33,7 +33,7 @@ _RIM_MARGIN_M = 1e-8
 
 
 def corroborated_mentions(
-    mentions: DataFrame, *, radius_m: float = 1_000.0, window_s: int = 1_800, spots_per_cube: int = 128
+    mentions: DataFrame, *, radius_m: float = 1_000.0, window_s: int = 1_800, spots_per_cube: int = 512
 ) -> DataFrame:
     """Per mention, the distinct ``other_authors`` with a mention within ``radius_m`` and ``window_s``, both inclusive.
 

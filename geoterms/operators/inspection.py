@@ -80,7 +80,7 @@ def day_report(stored: DataFrame) -> DataFrame:
     ``stored`` must be read straight from files.
     """
     lon, lat = points.lon_lat("location")
-    valid = points.in_range(lon, lat)
+    valid = points.is_valid("location")
     extent = (
         extreme(F.when(valid, value)).alias(f"{side}_{axis}")
         for axis, value in (("lon", lon), ("lat", lat))

@@ -6,6 +6,8 @@ Filter posts by place and time before calling these, since Catalyst moves no fil
 from __future__ import annotations
 
 import warnings
+from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,23 +18,26 @@ from geoterms.operators.joins import lookup_join
 EXACT, SUBSTRING, REGEX = "exact", "substring", "regex"
 
 
-def _with_normalized(posts: DataFrame, hashtags: Column) -> DataFrame:
-    normalized = {
+@cache
+def _normalized(clean_tags: Callable[[Column], Column]) -> dict[str, Column]:
+    return {
         "normalized_text": text.normalize_text(F.col("text")),
-        "tags": F.transform(hashtags, text.normalize_text),
+        "tags": F.transform(clean_tags(text.stored_hashtags()), text.normalize_text),
     }
-    return posts.withColumns(normalized).withColumn("tokens", text.tokenize(F.col("normalized_text")))
+
+
+def _with_normalized(posts: DataFrame, clean_tags: Callable[[Column], Column]) -> DataFrame:
+    return posts.withColumns(_normalized(clean_tags)).withColumn("tokens", text.tokenize(F.col("normalized_text")))
 
 
 def with_tokens(posts: DataFrame) -> DataFrame:
     """Add ``normalized_text``, its ``tokens``, and the normalised hashtags as ``tags``, where null becomes ``""``."""
-    return _with_normalized(posts, text.nulls_as_empty(text.stored_hashtags()))
+    return _with_normalized(posts, text.nulls_as_empty)
 
 
 def with_words(posts: DataFrame) -> DataFrame:
     """Like :func:`with_tokens`, but without null and empty ``tags``, and with ``words``: the tokens, then the tags."""
-    tokenized = _with_normalized(posts, text.non_empty(text.stored_hashtags()))
-    return tokenized.withColumn("words", F.concat("tokens", "tags"))
+    return _with_normalized(posts, text.non_empty).withColumn("words", F.concat("tokens", "tags"))
 
 
 def each_word(worded: DataFrame, *keep: str, once_per_post: bool = False) -> DataFrame:
@@ -115,7 +120,7 @@ def term_hits(posts: DataFrame, terms: DataFrame, *keep: str) -> DataFrame:
         return (F.size(strings) - F.size(F.array_remove(strings, F.col("word")))).cast("long")
 
     uses = (
-        _with_normalized(posts, text.stored_hashtags())
+        _with_normalized(posts, F.array_compact)
         .withColumn("word", F.explode(F.array_distinct(F.concat("tokens", "tags"))))
         .select(*keep, "word", repeats("tokens").alias("text_hits"), repeats("tags").alias("tag_hits"))
     )

@@ -42,7 +42,7 @@ def located(posts: DataFrame) -> DataFrame:
     if is_organised(posts):
         return posts.where(F.isnotnull("lon"))
     lon, lat = points.lon_lat("location")
-    return posts.where(points.in_range(lon, lat)).withColumns({"lon": lon, "lat": lat})
+    return posts.where(points.is_valid("location")).withColumns({"lon": lon, "lat": lat})
 
 
 def dated(posts: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def distinctive_words_by_area(posts: DataFrame, areas: DataFrame, *, limit: int
     earth = posts.sparkSession.sql("SELECT 0D AS lon, 0D AS lat, double('inf') AS radius_m")
     circles = areas.select("area_id", "lon", "lat", "radius_m").unionByName(earth, allowMissingColumns=True)
     lon, lat = points.lon_lat("location")
-    valid = points.in_range(lon, lat)
+    valid = points.is_valid("location")
     place = {"valid": valid, "lon": F.when(valid, lon).otherwise(0.0), "lat": F.when(valid, lat).otherwise(0.0)}
     worded = with_words(posts.withColumns(place)).select(*place, "words")
     inside = join_circles(worded, circles, also=F.col("valid") | F.isnull("area_id"))

@@ -141,7 +141,7 @@ def ingest_legacy_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivery by the older rules, and show which of the resulting places are on earth at all."""
     table = scratch_path(spark, "posts")
     ingest.append_delivery(load(spark, data_dir, "raw_posts"), table, legacy_rules=True)
-    in_range = points.in_range(*points.lon_lat("location")).eqNullSafe(True).alias("in_range")
+    in_range = points.is_valid("location").eqNullSafe(True).alias("in_range")
     return scan_posts(spark, table).select("message_id", "id", "timestamp", *points.lon_lat_columns(), in_range)
 
 

@@ -13,14 +13,15 @@ from geoterms.plans.maintenance import APPLY_POST_UPDATES_SQL
 from geoterms.plans.searches import SELECTIONS
 from geoterms.plans.settings import ALL_TIME, EVENT_WORD, LOCAL_WORD, TOWN
 from geoterms.session import scratch_path
-from geoterms.sources.dataset import SCHEMAS, load, table_path
+from geoterms.sources.dataset import SCHEMAS, load, spread_over_cores, table_path
 from geoterms.sources.post_table import scan_posts
 from geoterms.streaming import alerts, corrected_counts, counts, episodes, loading, standing_searches
 from geoterms.streaming.runner import line_stream, parquet_stream
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str = "posts") -> DataFrame:
-    return parquet_stream(spark, table_path(data_dir, name), SCHEMAS.get(name))
+    rows = parquet_stream(spark, table_path(data_dir, name), SCHEMAS.get(name))
+    return spread_over_cores(rows, load(spark, data_dir, name), "record_id") if name == "posts" else rows
 
 
 def stream_ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:

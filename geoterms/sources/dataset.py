@@ -41,13 +41,19 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return (spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read).parquet(path)
 
 
-def load_for_text_work(spark: SparkSession, data_dir: str, name: str = "posts") -> DataFrame:
-    """Read ``posts`` or ``feed_lines`` for work that is costly per row.
+def spread_over_cores(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Deal out ``rows`` by a unique key if the table that they come from, ``stored``, has too few row groups.
 
-    A table with fewer row groups than there are cores would leave most of them idle, so its rows are dealt out by
-    their key first. Filters and column pruning still reach the scan, and larger tables are read as they lie.
+    Work that is costly per row would otherwise leave most cores idle. Filters and column pruning still reach the scan,
+    and larger tables are read as they lie.
     """
-    rows, cores = load(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    if input_bytes(rows) < cores * _ROW_GROUP_BYTES // 2 and len(rows.inputFiles()) < cores / 2:
-        return rows.repartition(cores, _UNIQUE_KEYS[name])
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    if input_bytes(stored) < cores * _ROW_GROUP_BYTES // 2 and len(stored.inputFiles()) < cores / 2:
+        return rows.repartition(cores, key)
     return rows
+
+
+def load_for_text_work(spark: SparkSession, data_dir: str, name: str = "posts") -> DataFrame:
+    """Read ``posts`` or ``feed_lines``, :func:`spread_over_cores`."""
+    rows = load(spark, data_dir, name)
+    return spread_over_cores(rows, rows, _UNIQUE_KEYS[name])

@@ -48,7 +48,7 @@ def keep_clashing_fields(rows: DataFrame, reserved: tuple[str, ...]) -> DataFram
 @cache
 def _place_columns() -> dict[str, Column]:
     lon, lat = points.lon_lat("location")
-    valid = points.in_range(lon, lat)
+    valid = points.is_valid("location")
     return {"cell": F.when(valid, grid.z_order(lon, lat)), "lon": F.when(valid, lon), "lat": F.when(valid, lat)}
 
 

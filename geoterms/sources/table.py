@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from geoterms.session import session_settings
+from geoterms.session import session_defaults, session_settings
 from geoterms.sources.files import Storage, literal_glob
 from geoterms.sources.schemas import merge_types, quoted, types_conflict
 
@@ -38,6 +38,8 @@ _LOAD_NAME = re.compile(r"[A-Za-z0-9_.-]+")
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # A small partitioned load spends its time opening files, so it should not be merged into a single task.
 _PARTITIONED_WRITE_SETTINGS = {**_WRITE_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# A few months of day folders are listed faster directly than by a Spark job.
+_READ_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "128"}
 
 Attachments = Mapping[str, DataFrame]
 
@@ -95,7 +97,8 @@ class Table:
         if version is None:
             raise FileNotFoundError(f"no table at {self.path}")
         stored = StructType([*version.schema, StructField(LOAD_COLUMN, StringType())])
-        rows = self.spark.read.schema(stored).parquet(literal_glob(version.folder))
+        with session_defaults(self.spark, _READ_DEFAULTS):
+            rows = self.spark.read.schema(stored).parquet(literal_glob(version.folder))
         return rows.select(*map(quoted, (stored if with_load else version.schema).names))
 
     def attachment(self, kind: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from geoterms.session import materialize, session_settings
+from geoterms.session import materialize, session_defaults
 from geoterms.sources import feed
 from geoterms.sources.files import Storage, literal_glob
 from geoterms.sources.post_table import without_layout
@@ -87,5 +87,5 @@ def start_stream(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(handle)
     )
-    with session_settings(spark, {key: spark.conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()}):
+    with session_defaults(spark, _STATE_DEFAULTS):
         return writer.start()

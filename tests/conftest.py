@@ -14,7 +14,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "2g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.sql.maxMetadataStringLength": "10000",
         # An offset of odd minutes with daylight saving exposes anything that leans on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",

@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -13,6 +14,7 @@ from geoterms.learning import classifiers, similarity, topics
 from geoterms.learning.areas import suggest_areas
 from geoterms.learning.forecast import forecast_area_posts
 from geoterms.plans import models, sql
+from geoterms.sources.dataset import load
 from tests.builders import DAY, HOME, area, frame, metres_between, post, posts_frame, scattered, terms_frame
 from tests.compare import assert_same_rows, rows_of, run_sql
 
@@ -155,6 +157,13 @@ def test_planted_topics_are_recovered(spark):
     ]
 
 
+def test_learnt_topics_are_distinct_and_keep_related_words_together(spark, sample_dir):
+    found = [set(words) for words in topics.fit_topics(load(spark, sample_dir, "posts")).top_words()]
+    assert all(len(first & second) < 6 for first, second in combinations(found, 2))
+    for related in {"flood", "water", "river"}, {"coffee", "lunch"}, {"game", "team", "win"}, {"work", "inbox"}:
+        assert sum(related <= words for words in found) == 1
+
+
 def test_topic_shares_sum_to_one(spark, data_dir):
     totals = models.topics_by_area(spark, data_dir).groupBy("area_id", "day").agg(
         F.round(F.sum("share"), 9).alias("total")
