@@ -36,8 +36,12 @@ def _region(args: argparse.Namespace) -> dict[str, float]:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load JSON-lines files into a post table."""
-    load = geoterms.ingest_new_files if args.only_new else geoterms.ingest_posts
-    load(spark, args.source, args.table, schema=FEED if args.declared_schema else None)
+    schema = FEED if args.declared_schema else None
+    if args.only_new:
+        print(json.dumps({"files_loaded": geoterms.ingest_new_files(spark, args.source, args.table, schema=schema)}))
+    else:
+        stored = geoterms.ingest_posts(spark, args.source, args.table, schema=schema, name=args.name)
+        print(json.dumps({"stored": stored}))
 
 
 def _organise(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -89,7 +93,9 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     ingest = command("ingest", _ingest, "source", "table")
-    ingest.add_argument("--only-new", action="store_true", help="keep a record of loaded files and skip those")
+    once = ingest.add_mutually_exclusive_group()
+    once.add_argument("--name", help="skip the load if the table already took one of this name")
+    once.add_argument("--only-new", action="store_true", help="keep a record of loaded files and skip those")
     ingest.add_argument("--declared-schema", action="store_true", help="read the known fields; infer nothing")
     for rewrite in command("organise", _organise, "table"), command("backfill", _backfill, "table"):
         rewrite.add_argument("--to", help="write to this table instead of in place")

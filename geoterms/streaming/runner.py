@@ -75,7 +75,12 @@ def start_stream(
     The stream stops once it has caught up, unless ``every`` gives an interval such as ``"1 minute"``. A ``stateful``
     stream hands over just the rows that the batch added or changed, already computed.
     """
-    spark = rows.sparkSession
+    spark, checkpoint = rows.sparkSession, f"{destination}/_checkpoints/{name}"
+    storage = Storage(spark, checkpoint)
+    own_loads = f"{literal_glob(str(destination))}/{{v*,*/v*}}/load=*-{name}-[0-9]*"
+    if not storage.children(checkpoint) and storage.matches_anything(own_loads):
+        # Batch numbers would start again, and new rows would be skipped under the names of old batches.
+        raise FileNotFoundError(f"{checkpoint} is gone; restore it, or start the stream in a new destination")
 
     def handle(batch: DataFrame, number: int) -> None:
         # State advances only as the batch is computed, which must happen once even if a replay is skipped by name.
@@ -83,7 +88,7 @@ def start_stream(
 
     writer = (
         rows.writeStream.outputMode("update" if stateful else "append")
-        .option("checkpointLocation", f"{destination}/_checkpoints/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(handle)
     )

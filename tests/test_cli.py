@@ -27,7 +27,8 @@ def test_load_repair_inspect_and_count(run, tmp_path, table):
         "location": {"coordinates": HOME},
     }
     feed.write_text(f"{json.dumps(flooded)}\n{{}}\n")
-    run("ingest", feed, table)
+    for stored in True, False:
+        assert run("ingest", feed, table, "--name", "monday") == [{"stored": stored}]
     assert run("backfill", table) == [{"found": 1, "updated": 0, "gained_time": 0, "gained_place": 0}]
     summary, layout = run("inspect", table)
     assert (summary["post_count"], layout["partitioned_by"]) == (2, ["day"])
@@ -40,6 +41,13 @@ def test_load_repair_inspect_and_count(run, tmp_path, table):
     ]
 
 
+def test_only_new_files_are_loaded(run, tmp_path, table):
+    (tmp_path / "feed").mkdir()
+    (tmp_path / "feed" / "a.json").write_text("{}")
+    for count in 1, 0:
+        assert run("ingest", tmp_path / "feed", table, "--only-new") == [{"files_loaded": count}]
+
+
 def test_reports_run_by_name(run, awkward_dir):
     assert run("report", "post_count", awkward_dir) == [{"post_count": 900}]
 

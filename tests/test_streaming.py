@@ -9,6 +9,7 @@ import pytest
 import geoterms
 from geoterms.plans import streams
 from geoterms.sources.dataset import load
+from geoterms.sources.table import Table
 from geoterms.streaming import alerts, corrected_counts, counts, episodes, loading, standing_searches
 from geoterms.streaming.runner import line_stream, parquet_stream
 from tests.builders import DAY, HOME, TOWN, area, arrow_table, frame, message, point, post, posts_frame, update, utc
@@ -181,3 +182,10 @@ def test_a_stream_follows_a_post_tables_appends_but_not_its_rewrites(spark, tabl
         arriving = geoterms.in_region(parquet_stream(spark, table), **TOWN)
         counts.track_word_series(arriving, "flood", series).awaitTermination()
         assert rows_of(counts.word_series_table(spark, series).read()) == [("1970-01-01", expected, expected)]
+
+
+@pytest.mark.parametrize("inner_table", ["", "/inner"])
+def test_a_stream_that_lost_its_checkpoint_refuses_to_start(spark, inbox, table, inner_table):
+    Table(spark, table + inner_table).append(spark.range(1), name="counts-0")
+    with pytest.raises(FileNotFoundError, match="is gone"):
+        counts.track_word_series(inbox.deliver(arrow_table("posts", [post()])), "flood", table)

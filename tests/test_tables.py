@@ -11,6 +11,7 @@ from geoterms.operators.selection import within_interval
 from geoterms.session import materialize, scratch_path, session_settings, shared_folder
 from geoterms.sources import post_table
 from geoterms.sources.dataset import load, table_path
+from geoterms.sources.files import Storage
 from geoterms.sources.keyed_table import KeyedTable
 from geoterms.sources.table import Table
 from tests.awkward_data import CENTRES, FLOOD_START
@@ -58,6 +59,21 @@ def test_readers_keep_their_view_while_the_table_changes(spark, table):
     assert (rows_of(before), rows_of(numbers.read())) == ([(0,)], [(7,)])
 
 
+def test_a_rewrite_fails_rather_than_drop_a_load_that_came_meanwhile(spark, table, monkeypatch):
+    numbers = Table(spark, table)
+    numbers.append(spark.range(1))
+
+    def interrupted(storage, path, text):
+        monkeypatch.undo()
+        Table(spark, table).append(spark.range(5, 6))
+        storage.write_text(path, text)
+
+    monkeypatch.setattr(Storage, "write_text", interrupted)
+    with pytest.raises(RuntimeError, match="another job"):
+        numbers.replace(numbers.read())
+    assert rows_of(numbers.read()) == [(0,), (5,)]
+
+
 def test_loads_may_add_fields_but_not_change_types(spark, table):
     rows = Table(spark, table)
     rows.append(spark.sql("SELECT named_struct('a', 1) AS s"))
