@@ -53,3 +53,7 @@ class Storage:
             raise FileExistsError(target)
         if not self._files.rename(self._path(staged), self._path(target)):
             raise OSError(f"could not rename {staged} to {target}")
+
+    def remove_at_exit(self, path: str) -> None:
+        """Have a scratch folder that this application made removed when the application ends."""
+        self._files.deleteOnExit(self._path(path))
