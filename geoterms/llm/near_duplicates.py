@@ -208,6 +208,18 @@ def near_duplicate_groups(
     )
 
 
+def drop_near_duplicates(documents: DataFrame, sketcher: OddSketcher = OddSketcher()) -> DataFrame:
+    """The rows that :func:`near_duplicate_groups` keeps, with all their columns, and one row for a repeated id."""
+    verdicts = near_duplicate_groups(documents, sketcher).where(F.col("doc_id").isNotNull()).groupBy("doc_id")
+    verdicts = verdicts.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    exceptions = materialize(verdicts.where(~F.col("kept") | (F.col("rows") > 1)))
+    rows = documents.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    ordinary = lookup_join(rows, exceptions, "doc_id", "left").where(F.col("kept").isNull())
+    repeated = lookup_join(rows, exceptions.where("kept"), "doc_id", "left_semi").groupBy("doc_id")
+    chosen = repeated.agg(F.max_by("row", F.struct("row.text", F.xxhash64(F.to_json("row")))).alias("row"))
+    return ordinary.select("row.*").union(chosen.select("row.*"))
+
+
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """The members of band buckets that hold several nodes. Of buckets with the very same members, one is enough."""
     members = nodes.select(F.explode("bands").alias("group"), "node")

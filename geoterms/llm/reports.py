@@ -6,18 +6,37 @@ A data folder holds ``documents``, ``labels``, ``benchmark``, ``embeddings`` and
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoterms.llm.decontamination import flag_contamination
 from geoterms.llm.encoders import Vocabulary
 from geoterms.llm.language import identify_languages, train_language_model
+from geoterms.llm.lm_scoring import score_documents
 from geoterms.llm.near_duplicates import OddSketcher, near_duplicate_groups
+from geoterms.llm.neighbours import Descent, embedding_duplicates
 from geoterms.llm.packing import cut_into_pieces, place_pieces
+from geoterms.llm.pii import pseudonymise
+from geoterms.llm.toxicity import score_toxicity, train_toxicity_model
 from geoterms.sources.dataset import load
 
 TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT_ID = 0
+TOXIC_FROM = 0.7
+KEY_SETTING = "spark.geoterms.pseudonymSecret"
+
+_TRIAL_KEY = "for trial runs only"
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The key that the session sets, or else, with a warning, one that anybody can read here."""
+    if key := spark.conf.get(KEY_SETTING, None):
+        return key
+    warnings.warn(f"{KEY_SETTING} is not set, so anybody can reverse these pseudonyms", stacklevel=2)
+    return _TRIAL_KEY
 
 
 def _in_fold(fold: int, *, of: int) -> Column:
@@ -41,3 +60,32 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, held_out = load(spark, data_dir, "documents"), _in_fold(0, of=5)
     judged = identify_languages(documents.select("doc_id", "text"), train_language_model(documents.where(~held_out)))
     return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the benchmark items that it holds, as they are or with other numbers, names and units."""
+    documents = load(spark, data_dir, "documents").select("doc_id", "text")
+    return flag_contamination(documents, load(spark, data_dir, "benchmark")).drop("text")
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with pseudonyms in place of its personal data."""
+    return pseudonymise(load(spark, data_dir, "documents").select("doc_id", "text"), pseudonym_key(spark))
+
+
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group among those of its label, at a cosine of 0.93."""
+    return embedding_duplicates(load(spark, data_dir, "embeddings"), Descent(threshold=0.93))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels of two thirds of them."""
+    documents, held_out = load(spark, data_dir, "documents"), _in_fold(1, of=3)
+    model = train_toxicity_model(documents, load(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a hidden Markov model of six sevenths of them."""
+    return score_documents(load(spark, data_dir, "documents"), _in_fold(2, of=7))
