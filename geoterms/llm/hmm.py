@@ -6,6 +6,7 @@ expected counts of all tasks, and the sums become the next model.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -19,12 +20,15 @@ from geoterms.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_log = logging.getLogger(__name__)
+
 SYMBOL_TYPE = "<u2"
 
 # Training takes every sequence whole, but in stretches of this length, so that a long one does not run alone.
 _STRETCH = 512
 _STAY_AT_FIRST = 0.95
 _PRIOR_PER_SYMBOL = 0.25
+_SETTLED_GAIN = 0.001
 
 
 class HiddenMarkovModel(NamedTuple):
@@ -42,16 +46,17 @@ class HiddenMarkovModel(NamedTuple):
             totals[: len(scale)] += np.log10(scale)
         return totals[np.argsort(order)]
 
-    def add_expected_counts(self, symbols: np.ndarray, bounds: np.ndarray, counts: np.ndarray) -> None:
-        """Add to ``counts``, whose rows are those of the start, transition and emission tables in turn."""
+    def add_expected_counts(self, symbols: np.ndarray, bounds: np.ndarray, counts: np.ndarray) -> float:
+        """Add to ``counts``, the start, transition and emission rows in turn, and give the log10 likelihood."""
         lengths = np.diff(bounds)
         stretches = -(-lengths // _STRETCH)
         starts = np.repeat(bounds[:-1], stretches) + places_within(stretches) * _STRETCH
         _, packed, steps = _in_step(symbols, starts, np.diff(starts, append=bounds[-1]))
         states = len(self.start)
         posterior, moves = np.empty((states, len(packed))), np.zeros((states, states))
-        onward = np.empty((0, states))
+        onward, likelihood = np.empty((0, states)), 0.0
         for step, (forward, scale) in reversed(list(zip(steps, self._forward(packed, steps)))):
+            likelihood += np.log10(scale).sum()
             moves += forward[: len(onward)].T @ onward
             backward = np.ones_like(forward)
             np.matmul(onward, self.transition.T, out=backward[: len(onward)])
@@ -61,6 +66,7 @@ class HiddenMarkovModel(NamedTuple):
         counts[1 : states + 1] += moves * self.transition
         for state, weights in enumerate(posterior):
             counts[states + 1 :, state] += np.bincount(packed, weights, len(self.emission))
+        return likelihood
 
     def _forward(self, packed: np.ndarray, steps: list[slice]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each step, every running sequence's belief about its state, and the probability of its symbol."""
@@ -74,33 +80,39 @@ class HiddenMarkovModel(NamedTuple):
             expected = belief @ self.transition
 
 
-def baum_welch(sequences: DataFrame, frequencies: np.ndarray, *, states: int, passes: int) -> HiddenMarkovModel:
+def baum_welch(sequences: DataFrame, frequencies: np.ndarray, *, states: int, passes: int = 20) -> HiddenMarkovModel:
     """Train on every row of ``symbols``, a non-empty binary column of ``SYMBOL_TYPE``.
 
     States start as random variations of the symbols' positive overall ``frequencies``, and are smoothed towards them.
+    Training ends when a pass gains under a thousandth of the log likelihood, or after ``passes``.
     """
     overall = (frequencies / frequencies.sum())[:, None]
     emission = overall * np.random.default_rng(0).gamma(4.0, size=(len(overall), states))
     transition = np.eye(states) * _STAY_AT_FIRST + (1 - _STAY_AT_FIRST) / states
-    model = _normalised(np.ones(states), transition, emission)
-    for _ in range(passes):
-        counts = _expected_counts(sequences, model)
+    model, before = _normalised(np.ones(states), transition, emission), -np.inf
+    for number in range(passes):
+        counts, likelihood = _expected_counts(sequences, model)
+        _log.info("Baum-Welch pass %d started from a log10 likelihood of %.1f", number + 1, likelihood)
         emission = counts[states + 1 :] + _PRIOR_PER_SYMBOL * len(overall) * overall
         model = _normalised(counts[0] + 1, counts[1 : states + 1] + 1, emission)
+        if likelihood - before <= _SETTLED_GAIN * abs(likelihood):
+            break
+        before = likelihood
     return model
 
 
-def _expected_counts(sequences: DataFrame, model: HiddenMarkovModel) -> np.ndarray:
+def _expected_counts(sequences: DataFrame, model: HiddenMarkovModel) -> tuple[np.ndarray, float]:
     shared = sequences.sparkSession.sparkContext.broadcast(tuple(model))
 
-    def count(batches: Batches, counts: np.ndarray) -> None:
+    def count(batches: Batches, sums: np.ndarray) -> None:
+        add_counts = HiddenMarkovModel(*shared.value).add_expected_counts
         for chunk in chunks(batches, "symbols"):
-            HiddenMarkovModel(*shared.value).add_expected_counts(*from_binary(chunk["symbols"], SYMBOL_TYPE), counts)
+            sums[-1, 0] += add_counts(*from_binary(chunk["symbols"], SYMBOL_TYPE), sums[:-1])
 
     symbols, states = model.emission.shape
-    counts = add_up(sequences.select("symbols"), count, (1 + states + symbols, states))
+    sums = add_up(sequences.select("symbols"), count, (1 + states + symbols + 1, states))
     shared.destroy()
-    return counts
+    return sums[:-1], sums[-1, 0]
 
 
 def _normalised(start: np.ndarray, transition: np.ndarray, emission: np.ndarray) -> HiddenMarkovModel:

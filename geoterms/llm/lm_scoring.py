@@ -52,7 +52,12 @@ class _Lexicon(NamedTuple):
 
 
 def score_documents(
-    documents: DataFrame, held_out: Column | None = None, *, states: int = 8, passes: int = 5, word_symbols: int = 32_768
+    documents: DataFrame,
+    held_out: Column | None = None,
+    *,
+    states: int = 8,
+    passes: int = 20,
+    word_symbols: int = 32_768,
 ) -> DataFrame:
     """Train on all rows of ``doc_id`` and ``text`` but those for which ``held_out`` is true, and score every row.
 

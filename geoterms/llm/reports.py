@@ -89,3 +89,17 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under a hidden Markov model of six sevenths of them."""
     return score_documents(load(spark, data_dir, "documents"), _in_fold(2, of=7))
+
+
+# All but ``score``, for DuckDB. That has no CRC-32, so a table ``folds`` says which documents are held out.
+UNIGRAM_SCORES_SQL = r"""
+WITH tokens AS (
+    SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'), '')) AS token
+    FROM documents JOIN folds USING (doc_id)
+), counts AS (SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token
+), totals AS (SELECT CAST(sum(seen) AS BIGINT) AS train_tokens, count(*) AS kinds FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known, train_tokens,
+    sum(log10((coalesce(seen, 0) + 1) / (train_tokens + kinds + 1))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals GROUP BY ALL"""

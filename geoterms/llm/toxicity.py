@@ -8,12 +8,12 @@ amount and the density of such words into a probability.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoterms.llm.batches import Batches, chunks, places_within, run_bounds, to_lists
@@ -24,10 +24,14 @@ from geoterms.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+Votes = TypeVar("Votes", Column, np.ndarray)
+
 _STEM_LETTERS = (5, 6, 7)
 _LEXICON_SIZE = 50_000
-# A cue starts out with so many documents of the usual mix, and must then raise the log odds of toxicity by this much.
-_PRIOR_DOCUMENTS = 4
+# A document gives a cue one vote for each of its different words that show it, up to this many.
+_MOST_VOTES = 3
+# A cue starts out with so many votes in the usual mix, and must then raise the log odds of toxicity by this much.
+_PRIOR_VOTES = 4
 _LEAST_LOG_ODDS = 1.6
 _DENSITY_PRIOR_WORDS = 50
 _RIDGE = 0.1
@@ -35,19 +39,13 @@ _NEWTON_STEPS = 50
 
 
 class Lexicon(NamedTuple):
-    """Sorted hashes of ``cues``, the numbers of ``toxic`` and ``clean`` documents with each, and the toxic share."""
+    """Hashes of ``cues``, their votes from ``toxic`` and from ``clean`` documents, and the toxic documents' share."""
 
     cues: np.ndarray
     toxic: np.ndarray
     clean: np.ndarray
     share: float
 
-    def weights(self, without_toxic: int = 0, without_clean: int = 0) -> np.ndarray:
-        """How far each cue's smoothed log odds pass the bar, leaving out so many documents that hold it."""
-        toxic = np.maximum(self.toxic - without_toxic, 0) / self.share + _PRIOR_DOCUMENTS
-        clean = np.maximum(self.clean - without_clean, 0) / (1 - self.share) + _PRIOR_DOCUMENTS
-        return np.maximum(np.log(toxic / clean) - _LEAST_LOG_ODDS, 0)
-
 
 class ToxicityModel(NamedTuple):
     ngram_counts: np.ndarray
@@ -87,12 +85,9 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, *, max_labelle
     shared_lexicon = context.broadcast(tuple(lexicon))
 
     def measure(batches: Batches) -> Iterator[pa.RecordBatch]:
-        # Each example is measured as if the lexicon had never seen it, as a new text will be.
-        known = Lexicon(*shared_lexicon.value)
-        weights = np.array([known.weights(without_clean=1), known.weights(without_toxic=1)])
         for chunk in chunks(batches):
             toxic = chunk["toxic"].to_numpy(zero_copy_only=False).astype(int)
-            evidence = _evidence(chunk["text"], known.cues, weights, toxic)
+            evidence = _evidence(chunk["text"], Lexicon(*shared_lexicon.value), learned_as=toxic)
             columns = to_lists(evidence.ravel(), np.arange(len(chunk) + 1) * evidence.shape[1])
             yield pa.record_batch({"toxic": toxic, "evidence": columns})
 
@@ -107,15 +102,15 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     ``restored_text`` is null where decoding changed nothing. A null or empty text scores like any other without a
     toxic word. Rows with a null or repeated id are scored like the rest.
     """
-    parts = (model.ngram_counts, model.lexicon.cues, model.lexicon.weights()[None, :], model.coefficients)
+    parts = (model.ngram_counts, tuple(model.lexicon), model.coefficients)
     shared = documents.sparkSession.sparkContext.broadcast(parts)
 
     def score(batches: Batches) -> Iterator[pa.RecordBatch]:
-        ngram_counts, cues, weights, coefficients = shared.value
+        ngram_counts, lexicon, coefficients = shared.value
         restorer = Restorer(ngram_counts)
         for chunk in chunks(batches):
             restored = _restored(chunk["text"], restorer)
-            evidence = _evidence(restored, cues, weights, np.zeros(len(chunk), int))
+            evidence = _evidence(restored, Lexicon(*lexicon))
             yield pa.record_batch({
                 "doc_id": chunk["doc_id"],
                 "score": _sigmoid(evidence @ coefficients),
@@ -145,39 +140,54 @@ def _words(texts: pa.Array) -> _Words:
     return _Words(rows, np.array([whole, *stems]).view(np.int64))
 
 
-def _learn_lexicon(examples: DataFrame) -> Lexicon:
-    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            rows, cues = _words(chunk["text"])
-            found = pa.table({"cue": cues[cues != 0], "row": np.broadcast_to(rows, cues.shape)[cues != 0]})
-            found = found.group_by(["cue", "row"], use_threads=False).aggregate([])
-            marked = pa.table({"cue": found["cue"], "toxic": chunk["toxic"].cast(pa.int64()).take(found["row"])})
-            counted = marked.group_by("cue", use_threads=False).aggregate([("toxic", "sum"), ("toxic", "count")])
-            yield from counted.select(["cue", "toxic_sum", "toxic_count"]).rename_columns(["cue", "toxic", "seen"]).to_batches()
+def _count_votes(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches):
+        rows, cues = _words(chunk["text"])
+        _, different = np.unique(cues[0] + rows, return_index=True)
+        rows, cues = np.tile(rows[different], len(cues)), cues[:, different].ravel()
+        rows, cues = rows[cues != 0], cues[cues != 0]
+        _, firsts, votes = np.unique(cues + rows, return_index=True, return_counts=True)
+        distinct, places = np.unique(cues[firsts], return_inverse=True)
+        votes, toxic = np.minimum(votes, _MOST_VOTES), chunk["toxic"].to_numpy(zero_copy_only=False)[rows[firsts]]
+        sums = (np.bincount(places, votes * voters).astype(np.int64) for voters in (toxic, ~toxic))
+        yield pa.record_batch([distinct, *sums], ["cue", "toxic", "clean"])
+
 
+def _learn_lexicon(examples: DataFrame) -> Lexicon:
+    """The cues that pass the bar, or would without the votes of one clean document."""
     toxic_examples, all_examples = examples.agg(F.count_if("toxic"), F.count("*")).first()
     share = (toxic_examples + 1) / (all_examples + 2)
-    counts = examples.mapInArrow(count, "cue BIGINT, toxic BIGINT, seen BIGINT").groupBy("cue")
-    counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum(F.col("seen") - F.col("toxic")).alias("clean"))
-    other_clean = F.greatest(F.col("clean") - 1, F.lit(0))
-    at_best = F.log((F.col("toxic") / share + _PRIOR_DOCUMENTS) / (other_clean / (1 - share) + _PRIOR_DOCUMENTS))
-    strongest = counts.where(at_best > _LEAST_LOG_ODDS).orderBy(at_best.desc(), "cue").limit(_LEXICON_SIZE)
-    return Lexicon(*(column.to_numpy() for column in strongest.toArrow().sort_by("cue").columns), share)
+    votes = examples.mapInArrow(_count_votes, "cue BIGINT, toxic BIGINT, clean BIGINT")
+    votes = votes.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    other_clean = F.greatest(F.col("clean") - _MOST_VOTES, F.lit(0))
+    passing = votes.where(F.log(_odds_ratio(F.col("toxic"), other_clean, share)) > _LEAST_LOG_ODDS)
+    strongest = passing.orderBy(_odds_ratio(F.col("toxic"), F.col("clean"), share).desc(), "cue").limit(_LEXICON_SIZE)
+    return Lexicon(*(column.to_numpy() for column in strongest.toArrow().columns), share)
+
+
+def _odds_ratio(toxic: Votes, clean: Votes, share: float) -> Votes:
+    return (toxic / share + _PRIOR_VOTES) / (clean / (1 - share) + _PRIOR_VOTES)
 
 
-def _evidence(texts: pa.Array, cues: np.ndarray, weights: np.ndarray, weights_row: np.ndarray) -> np.ndarray:
-    """For each text: 1, the amount of distinct toxic words, and their density. A word counts as its strongest cue."""
+def _evidence(texts: pa.Array, lexicon: Lexicon, learned_as: np.ndarray | None = None) -> np.ndarray:
+    """For each text: 1, the amount of different toxic words, and their density. A word counts as its strongest cue.
+
+    Texts that the lexicon ``learned_as`` toxic or clean are measured without their own votes, as new texts will be.
+    """
     words = _words(texts)
-    places = pc.index_in(words.cues.ravel(), pa.array(cues, pa.int64())).fill_null(len(cues)).to_numpy()
-    places = places.reshape(words.cues.shape)
-    hits = np.flatnonzero(places.min(axis=0) < len(cues))
-    rows = words.rows[hits]
-    strengths = np.pad(weights, ((0, 0), (0, 1)))[weights_row[rows], places[:, hits]].max(axis=0) ** 2
-    _, firsts = np.unique(words.cues[0, hits] + rows, return_index=True)
-    amount = np.bincount(rows[firsts], strengths[firsts], len(texts))
+    places = pc.index_in(words.cues.ravel(), pa.array(lexicon.cues)).fill_null(-1).to_numpy().reshape(words.cues.shape)
+    hits = np.flatnonzero(places.max(axis=0) >= 0)
+    _, firsts, repeats = np.unique(words.cues[0, hits] + words.rows[hits], return_index=True, return_counts=True)
+    rows, places = words.rows[hits[firsts]], places[:, hits[firsts]]
+    toxic, clean = (np.append(votes, 0)[places] for votes in (lexicon.toxic, lexicon.clean))
+    if learned_as is not None:
+        _, pairs, votes = np.unique(places * len(texts) + rows, return_inverse=True, return_counts=True)
+        own = np.minimum(votes, _MOST_VOTES)[pairs].reshape(places.shape) * (places >= 0)
+        toxic, clean = toxic - own * learned_as[rows], clean - own * (1 - learned_as[rows])
+    strengths = (np.log(_odds_ratio(toxic, clean, lexicon.share)).max(axis=0) - _LEAST_LOG_ODDS).clip(0)
     sizes = np.bincount(words.rows, minlength=len(texts)) + _DENSITY_PRIOR_WORDS
-    per_hundred = 100 * np.bincount(rows, strengths, len(texts)) / sizes
-    return np.column_stack([np.ones(len(texts)), np.log1p(amount), np.log1p(per_hundred)])
+    amount, total = (np.bincount(rows, weights, len(texts)) for weights in (strengths, strengths * repeats))
+    return np.column_stack([np.ones(len(texts)), np.log1p(amount), np.log1p(100 * total / sizes)])
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
