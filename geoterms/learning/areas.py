@@ -35,7 +35,7 @@ def suggest_areas(
     """``count`` centres, or one per distinct location if there are fewer, with the posts nearest to each.
 
     ``radius_m`` is the least distance that holds ``share`` of a centre's ``post_count``. The search ends when another
-    pass would lower the summed squared distance by less than ``tolerance``.
+    pass would lower the summed squared distance by less than ``tolerance``; it is an error if it never does.
     """
     lon, lat = F.col("lon"), F.col("lat")
     one_spelling = F.when(F.abs(lat) == 90, 0.0).when(lon == 180, -180.0).otherwise(lon)
@@ -118,7 +118,7 @@ def _refine(spots: DataFrame, centres: list[Place], count: int, tolerance: float
             continue
         total = sum(group.cost for group in groups)
         if total >= previous_cost * (1 - tolerance):
-            break
+            return previous
         previous, previous_cost = centres, total
         centres = [(lon, lat) for _, _, lon, lat in groups]
-    return previous
+    raise RuntimeError(f"the centres are not settled after {_MAX_PASSES} passes; allow a greater tolerance")

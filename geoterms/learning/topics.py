@@ -2,20 +2,25 @@
 
 A short post has one subject, so this fits a mixture of unigrams (Nigam et al., "Text Classification from Labeled and
 Unlabeled Documents using EM", 2000). Half of every post is put down to everyday language, which keeps common words
-out of the topics without a stop list. Each pass of expectation-maximisation scans all posts once; tasks hand back
-expected word counts, Spark sums them, and only the model, of fixed size, is collected.
+out of the topics without a stop list. The first topic is everyday talk alone, so that posts on no subject do not swamp
+a small one.
+
+Each pass of expectation-maximisation scans all posts once; tasks hand back
+expected word counts, Spark sums them, and only the model is collected. Every word takes part: words are hashed into a
+fixed number of slots, which bounds the model however large the vocabulary is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoterms.functions import times
@@ -29,8 +34,12 @@ ship_with_tasks(__name__)
 _EVERYDAY_SHARE = 0.5
 _CANDIDATES_PER_TOPIC = 10
 _LABEL_WORDS = 8
-_NEGLIGIBLE_WEIGHT = 1e-4
+_SLOTS = 1 << 18
+_SKETCH_SIZE = 48
+_MAX_PASSES = 200
 _SAME_TOPIC_COSINE = 0.9
+# The share of what a seed explains that earlier seeds must have left unexplained.
+_LEAST_NOVELTY = 0.25
 _RESULT = "area_id BIGINT, day STRING, topic INT, top_words STRING, post_count BIGINT, share DOUBLE"
 
 # Given a batch's words as parallel arrays (post number, word number) and its size, each post's weight in each topic.
@@ -39,8 +48,9 @@ Weigher = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
 
 @dataclass(frozen=True)
 class TopicModel:
-    """The ``vocabulary``, its ``everyday`` distribution, and each topic's ``priors`` and own ``distributions``."""
+    """The ``slots`` in use, the commonest word of each, their ``everyday`` distribution, and those of the topics."""
 
+    slots: np.ndarray
     vocabulary: list[str]
     everyday: np.ndarray
     priors: np.ndarray
@@ -59,50 +69,57 @@ class TopicModel:
         return [[self.vocabulary[i] for i in np.argsort(-row, kind="stable")[:count]] for row in salience]
 
 
-def fit_topics(
-    posts: DataFrame, *, topics: int = 20, vocabulary_size: int = 4_096, passes: int = 5
-) -> TopicModel | None:
-    """Learn up to ``topics`` topics over the most widely used words. None if the posts have no words at all."""
-    bags = materialize(with_words(posts).select(F.array_distinct("words").alias("words")))
-    commonest = (
-        bags.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("word").rlike(r"\p{L}"))
-        .orderBy(F.desc("count"), "word")
-        .take(vocabulary_size)
-    )
-    if not commonest:
+def fit_topics(posts: DataFrame, *, topics: int = 20, tolerance: float = 0.01) -> TopicModel | None:
+    """Learn up to ``topics`` topics besides everyday talk. None if the posts have no words at all.
+
+    Passes go on until one moves less than ``tolerance`` of the model's probability; it is an error if none does.
+    """
+    bags = materialize(with_words(posts).select("words", _bag().alias("bag")))
+    words = bags.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    commonest = F.min_by("word", F.struct(-F.col("count"), "word")).alias("word")
+    used = words.groupBy(_slot(F.col("word")).alias("slot")).agg(commonest, F.sum("count").alias("count"))
+    used = used.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    if not len(used):
         return None
-    vocabulary = [row["word"] for row in commonest]
-    everyday = _shares(np.array([row["count"] for row in commonest], dtype=float))
+    slots, vocabulary, everyday = used["slot"].to_numpy(), used["word"].to_pylist(), _shares(used["count"].to_numpy())
+    return _settle(bags.select("bag"), _seed(bags.select("bag"), slots, vocabulary, everyday, topics), tolerance)
+
+
+def _seed(bags: DataFrame, slots: np.ndarray, vocabulary: list[str], everyday: np.ndarray, topics: int) -> TopicModel:
+    """Everyday talk, and one topic for the company of each of the most telling words."""
+    telling = np.argsort(-_cohesion(bags, slots, everyday), kind="stable")[: topics * _CANDIDATES_PER_TOPIC]
+    company = _expected_counts(bags, slots, partial(_has_word, telling), len(telling))
+    seeds = company[_diverse_seeds(company[:, :-1], telling, everyday, topics)]
+    priors = _shares(np.array([bags.count(), *seeds[:, -1]]))
+    return TopicModel(slots, vocabulary, everyday, priors, np.vstack([everyday, _shares(seeds[:, :-1])]))
 
-    candidates = min(topics * _CANDIDATES_PER_TOPIC, len(vocabulary))
-    company = _expected_counts(bags, vocabulary, partial(_has_word, candidates), candidates)
-    distributions = _shares(company[_diverse_seeds(company[:, :-1], everyday, topics), :-1])
-    model = TopicModel(vocabulary, everyday, _shares(np.ones(len(distributions))), distributions)
-    for _ in range(passes):
-        counts = _expected_counts(bags, vocabulary, model.weigher(), len(model.priors))
-        topical = counts[:, :-1] * model.distributions / model.blended() + everyday
-        merge = _merger(topical)
-        model = TopicModel(vocabulary, everyday, _shares(merge @ counts[:, -1] + 1), _shares(merge @ topical))
-    return model
+
+def _settle(bags: DataFrame, model: TopicModel, tolerance: float) -> TopicModel:
+    for _ in range(_MAX_PASSES):
+        counts = _expected_counts(bags, model.slots, model.weigher(), len(model.priors))
+        topical = counts[:, :-1] * model.distributions / model.blended() + model.everyday
+        topical[0] = model.everyday
+        merge, before = _merger(topical), model.priors[:, None] * model.blended()
+        model = replace(model, priors=_shares(merge @ counts[:, -1] + 1), distributions=_shares(merge @ topical))
+        if np.abs(model.priors[:, None] * model.blended() - merge @ before).sum() / 2 < tolerance:
+            return model
+    raise RuntimeError(f"the topics are not settled after {_MAX_PASSES} passes; allow a greater tolerance")
 
 
 def with_topic(posts: DataFrame, model: TopicModel) -> DataFrame:
-    """Add each post's likeliest ``topic``, numbered from 1; 0 if it has no word that the model knows."""
-    vocabulary, weigh = model.vocabulary, model.weigher()
+    """Add each post's likeliest ``topic``, numbered from 1; 0 if it has no word that the model has seen."""
+    slots, weigh = model.slots, model.weigher()
 
     @F.arrow_udf("int")
     def likeliest(bags: pa.Array) -> pa.Array:
-        post, word = _known_words(bags, pa.array(vocabulary))
+        post, word = _known_words(bags, pa.array(slots))
         has_words = np.bincount(post, minlength=len(bags)) > 0
         return pa.array(np.where(has_words, weigh(post, word, len(bags)).argmax(axis=0) + 1, 0), pa.int32())
 
-    return with_words(posts).withColumn("topic", likeliest(F.array_distinct("words")))
+    return with_words(posts).withColumn("topic", likeliest(_bag()))
 
 
-def topics_by_area(posts: DataFrame, areas: DataFrame, **fit_options: int) -> DataFrame:
+def topics_by_area(posts: DataFrame, areas: DataFrame, **fit_options: float) -> DataFrame:
     """Per area, UTC day and topic: its ``top_words``, its posts, and their ``share`` among all topics."""
     model = fit_topics(posts, **fit_options)
     if model is None:
@@ -124,6 +141,14 @@ def topics_by_area(posts: DataFrame, areas: DataFrame, **fit_options: int) -> Da
     )
 
 
+def _slot(word: Column) -> Column:
+    return F.pmod(F.hash(word), _SLOTS)
+
+
+def _bag() -> Column:
+    return F.array_distinct(F.transform("words", _slot))
+
+
 def _shares(amounts: np.ndarray) -> np.ndarray:
     return amounts / amounts.sum(axis=-1, keepdims=True)
 
@@ -140,12 +165,34 @@ def _known_words(bags: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.n
     return pc.list_parent_indices(bags).to_numpy()[word >= 0], word[word >= 0]
 
 
-def _has_word(candidates: int, post: np.ndarray, word: np.ndarray, posts: int) -> np.ndarray:
-    weights = np.zeros((candidates, posts), np.int8)
-    weights[word[word < candidates], post[word < candidates]] = 1
+def _has_word(candidates: np.ndarray, post: np.ndarray, word: np.ndarray, posts: int) -> np.ndarray:
+    place = pc.index_in(word, pa.array(candidates)).fill_null(-1).to_numpy()
+    weights = np.zeros((len(candidates), posts), np.int8)
+    weights[place[place >= 0], post[place >= 0]] = 1
     return weights
 
 
+def _cohesion(bags: DataFrame, slots: np.ndarray, everyday: np.ndarray) -> np.ndarray:
+    """For every word, how much more than by chance the posts that have it share their other words.
+
+    Each word is given a short random vector, longer for rarer words, and a post the sum of its words' vectors. Shared
+    words then add up in the sum over a word's posts, while the rest cancels, and no pairs of words need be counted.
+    """
+    vectors = np.random.default_rng(0).choice([-1.0, 1.0], (_SKETCH_SIZE, len(slots))) * np.log(everyday)
+    vectors = (vectors - (vectors @ everyday)[:, None]).astype(np.float32)
+
+    def sketch(post: np.ndarray, word: np.ndarray, posts: int) -> np.ndarray:
+        weights = 1 / np.maximum(np.bincount(post, minlength=posts), 1)
+        means = np.array([np.bincount(post, row[word], posts) for row in vectors]) * weights
+        return np.vstack([means, means * weights, (means**2).sum(axis=0), weights, weights**2, np.ones(posts)])
+
+    sums = _expected_counts(bags, slots, sketch, 2 * _SKETCH_SIZE + 4)[:, :-1]
+    (means, reweighted), (squares, weights, squared_weights, posts) = np.split(sums[:-4], 2), sums[-4:]
+    all_pairs = ((means - weights * vectors) ** 2).sum(axis=0)
+    with_itself = squares + (vectors * (squared_weights * vectors - 2 * reweighted)).sum(axis=0)
+    return (all_pairs - with_itself) / posts
+
+
 def _posteriors(
     log_priors: np.ndarray, log_chances: np.ndarray, post: np.ndarray, word: np.ndarray, posts: int
 ) -> np.ndarray:
@@ -154,39 +201,50 @@ def _posteriors(
     return odds / odds.sum(axis=0)
 
 
-def _expected_counts(bags: DataFrame, vocabulary: list[str], weigh: Weigher, topics: int) -> np.ndarray:
+def _expected_counts(bags: DataFrame, slots: np.ndarray, weigh: Weigher, topics: int) -> np.ndarray:
     """One row per topic: the weighted count of each word, and lastly of posts."""
-    shape = (topics, len(vocabulary) + 1)
+    shape = (topics, len(slots) + 1)
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts = pa.array(vocabulary), np.zeros(shape)
+        known, counts = pa.array(slots), np.zeros(shape)
         for batch in batches:
-            post, word = _known_words(batch["words"], known)
+            post, word = _known_words(batch["bag"], known)
             lengths = np.bincount(post, minlength=len(batch))
             for totals, weights in zip(counts, weigh(post, word, len(batch))):
-                # Most posts have next to no weight in most topics.
-                matters = weights > _NEGLIGIBLE_WEIGHT
+                matters = weights != 0
                 word_weights = weights[matters].repeat(lengths[matters])
                 totals[:-1] += np.bincount(word[matters.repeat(lengths)], word_weights, len(known))
                 totals[-1] += weights.sum()
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "amount": counts.ravel()[cells]})
+        yield from as_rows(enumerate(counts))
+
+    def add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(float)
+        for batch in batches:
+            for topic, amounts in zip(batch["topic"].to_pylist(), batch["amounts"]):
+                totals[topic] += np.frombuffer(amounts.as_buffer())
+        yield from as_rows(totals.items())
+
+    def as_rows(rows: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"topic": [topic], "amounts": [amounts.tobytes()]}) for topic, amounts in rows)
 
-    summed = bags.mapInArrow(count_partition, "cell BIGINT, amount DOUBLE").groupBy("cell").sum("amount").toArrow()
-    counts = np.zeros(shape)
-    counts.ravel()[summed[0].to_numpy()] = summed[1].to_numpy()
+    schema, counts = "topic BIGINT, amounts BINARY", np.zeros(shape)
+    summed = bags.mapInArrow(count_partition, schema).repartition("topic").mapInArrow(add_rows, schema)
+    for topic, amounts in summed.collect():
+        counts[topic] = np.frombuffer(amounts)
     return counts
 
 
-def _diverse_seeds(company: np.ndarray, everyday: np.ndarray, topics: int) -> list[int]:
+def _diverse_seeds(company: np.ndarray, candidates: np.ndarray, everyday: np.ndarray, topics: int) -> list[int]:
     """Pick the words whose company, taken as topics, best explains the company of all the candidate words."""
-    others = company * (1 - np.eye(*company.shape))
+    others = company.copy()
+    others[np.arange(len(candidates)), candidates] = 0
     as_topics = _EVERYDAY_SHARE * everyday + (1 - _EVERYDAY_SHARE) * _shares(company)
     gains = np.log(as_topics / everyday) @ others.T
     np.fill_diagonal(gains, 0)
     chosen, explained = [], np.zeros(len(gains))
     for _ in range(topics):
         improvement = np.maximum(gains - explained, 0).sum(axis=1)
+        improvement[improvement < _LEAST_NOVELTY * np.maximum(gains, 0).sum(axis=1)] = 0
         if chosen and improvement.max() <= 0:
             break
         chosen.append(int(improvement.argmax()))

@@ -130,6 +130,12 @@ def test_areas_are_suggested_for_a_single_crowd(spark, radius_m, strays):
     assert_good_areas(suggest_areas(posts_frame(spark, [post(place=place) for place in places])), places)
 
 
+def test_unsettled_centres_are_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("geoterms.learning.areas._MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        models.suggest_areas(spark, sample_dir)
+
+
 def test_few_locations_each_become_an_area(spark):
     posts = posts_frame(spark, [post(place=place) for place in [(180, 0), (-180, 0), (5, 90), (6, 90), (1, 2), None]])
     assert rows_of(suggest_areas(posts)) == [(1, -180, 0, 2, 0), (2, 0, 90, 2, 0), (3, 1, 2, 1, 0)]
@@ -157,6 +163,21 @@ def test_planted_topics_are_recovered(spark):
     ]
 
 
+def test_a_subject_made_only_of_the_rarest_words_is_found(spark):
+    random, commoner = Random(3), [f"w{n}" for n in range(5_000)] * 25
+    random.shuffle(commoner)
+    chatter = [post(" ".join(commoner[start : start + 10])) for start in range(0, len(commoner), 10)]
+    rare = [post(" ".join(random.sample(SUBJECTS[0], 4) + random.sample(commoner, 3)), place=(0, 0)) for _ in range(32)]
+    areas = frame(spark, "watch_areas", [area((0, 0))])
+    [found] = topics.topics_by_area(posts_frame(spark, chatter + rare), areas).collect()
+    assert (sorted(found.top_words.split(", ")), found.post_count) == (SUBJECTS[0], 32)
+
+
+def test_every_post_with_a_word_gets_a_topic(spark, sample_dir):
+    posts = load(spark, sample_dir, "posts")
+    assert topics.with_topic(posts, topics.fit_topics(posts, topics=3)).where("size(words) > 0 AND topic = 0").isEmpty()
+
+
 def test_learnt_topics_are_distinct_and_keep_related_words_together(spark, sample_dir):
     found = [set(words) for words in topics.fit_topics(load(spark, sample_dir, "posts")).top_words()]
     assert all(len(first & second) < 6 for first, second in combinations(found, 2))
