@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from geoterms.functions import sphere
 from geoterms.functions.times import MICROS_PER_SECOND
+from geoterms.operators.joins import lookup_join
 from geoterms.session import materialize
 
 _AXES = ("x", "y", "z")
@@ -37,8 +38,8 @@ def corroborated_mentions(
 ) -> DataFrame:
     """Per mention, the distinct ``other_authors`` with a mention within ``radius_m`` and ``window_s``, both inclusive.
 
-    ``mentions`` need ``record_id``, ``user_id``, ``timestamp``, ``lon`` and ``lat``, none of them null. Cubes are split
-    until they hold at most ``spots_per_cube`` distinct places in a slot; that affects only speed.
+    ``mentions`` need ``record_id``, ``user_id``, ``timestamp``, ``lon`` and ``lat``, none of them null. Each cube is
+    split until it holds at most ``spots_per_cube`` distinct places in a slot; that affects only speed.
     """
     if radius_m <= 0 or window_s <= 0:
         raise ValueError("radius_m and window_s must be positive")
@@ -49,15 +50,21 @@ def corroborated_mentions(
     timed = mentions.select("record_id", "user_id", "lon", "lat", at.alias("at"), _slot(at, window).alias("slot"))
     probes = materialize(timed.withColumns(position))
     spots = materialize(probes.groupBy("slot", *_PLACE).agg(F.min("at").alias("first"), F.max("at").alias("last")))
-    depth = _depth(spots, edge_m, spots_per_cube)
 
     one_author = F.lit(1).alias("authors")
-    witnesses, counted = _witnesses(probes, window, edge_m), []
-    for level in range(1, depth + 1):
-        judged = materialize(_split(witnesses, spots, edge_m, level, reach_m))
+    witnesses, counted = materialize(_witnesses(probes, window, edge_m)), []
+    for depth in range(_DEEPEST_LEVEL + 1):
+        placed = spots.withColumn("node", _cube(edge_m, depth))
+        crowds = materialize(placed.groupBy("slot", "node").count().where(F.col("count") > spots_per_cube))
+        if depth == _DEEPEST_LEVEL or crowds.isEmpty():
+            counted.append(_at_spots(witnesses, placed, reach_m))
+            break
+        placed = lookup_join(placed, crowds, ["slot", "node"], "left")
+        counted.append(_at_spots(witnesses, placed.where(F.isnull("count")), reach_m))
+        spots = materialize(placed.where(F.isnotnull("count")).drop("node", "count"))
+        judged = materialize(_split(witnesses, spots, edge_m, depth + 1, reach_m))
         counted.append(judged.where(~F.col("undecided")).select("slot", "node", "until", "since", one_author))
         witnesses = judged.where(F.col("undecided")).drop("undecided")
-    counted.append(_at_spots(witnesses, spots, _cube(edge_m, depth), reach_m))
 
     nodes = [*(_cube(edge_m, level) for level in range(1, depth + 1)), _spot()]
     questions = probes.select("record_id", "slot", "at", F.explode(F.array(*nodes)).alias("node"))
@@ -93,14 +100,6 @@ def _overlaps_in_time() -> Column:
     return (F.col("until") >= F.col("first")) | (F.col("since") <= F.col("last"))
 
 
-def _depth(spots: DataFrame, edge_m: float, spots_per_cube: int) -> int:
-    for level in range(_DEEPEST_LEVEL):
-        fullest = spots.groupBy("slot", _cube(edge_m, level)).count().agg(F.max("count")).first()[0]
-        if (fullest or 0) <= spots_per_cube:
-            return level
-    return _DEEPEST_LEVEL
-
-
 def _witnesses(probes: DataFrame, window: int, edge_m: float) -> DataFrame:
     """Each author's presence per place and slot, repeated for the eight top-level cubes within reach of the place."""
     since, until, never = F.col("at") - window, F.col("at") + window, F.lit(None).cast("long")
@@ -133,7 +132,7 @@ def _split(witnesses: DataFrame, spots: DataFrame, edge_m: float, level: int, re
     nearest = F.sqrt(sum(F.pow(F.greatest(below, above, F.lit(0.0)), 2) for below, above in offsets))
     farthest = F.sqrt(sum(F.pow(F.least(below, above), 2) for below, above in offsets))
     return (
-        witnesses.join(boxes, ["slot", "node"])
+        lookup_join(witnesses, materialize(boxes), ["slot", "node"])
         .where(_overlaps_in_time() & (F.isnull("lon") | (nearest <= reach_m + _MARGIN_M)))
         .withColumn("partly", farthest > reach_m - _MARGIN_M)
         .withColumns({"node": F.col("child"), **{name: F.when(F.col("partly"), F.col(name)) for name in _PLACE}})
@@ -143,14 +142,14 @@ def _split(witnesses: DataFrame, spots: DataFrame, edge_m: float, level: int, re
     )
 
 
-def _at_spots(witnesses: DataFrame, spots: DataFrame, cube: Column, reach_m: float) -> DataFrame:
+def _at_spots(witnesses: DataFrame, spots: DataFrame, reach_m: float) -> DataFrame:
     """The presences of the remaining authors at each spot of a last cube, and how many ``authors`` share each.
 
     Only the time between a spot's ``first`` and ``last`` mention matters there. Cut to it, the presences of authors who
     posted from a single place are mostly alike, so they are counted before the shuffle instead of being listed.
     """
     there = F.struct(*_AXES).alias("there")
-    targets = spots.select("slot", cube.alias("node"), _spot().alias("spot"), there, "first", "last")
+    targets = spots.select("slot", "node", _spot().alias("spot"), there, "first", "last")
     chord = F.sqrt(sum(F.pow(F.col(axis) - F.col(f"there.{axis}"), 2) for axis in _AXES))
     cut = {
         "until": F.when(F.col("until") >= F.col("first"), F.least("until", "last")),
@@ -158,7 +157,7 @@ def _at_spots(witnesses: DataFrame, spots: DataFrame, cube: Column, reach_m: flo
     }
     single = F.col("single_place")
     return (
-        witnesses.join(targets, ["slot", "node"])
+        lookup_join(witnesses, targets, ["slot", "node"])
         .where(_overlaps_in_time() & (F.isnull("lon") | (chord <= reach_m + _RIM_MARGIN_M)))
         .withColumns({**cut, "node": F.col("spot")})
         .groupBy(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoterms.functions import text
@@ -14,6 +14,7 @@ from geoterms.operators.matching import with_words
 from geoterms.session import cached, materialize
 
 _HASHTAGS_PER_BLOCK = 128
+_PLACES_PER_SIZE = 64
 _STEPS_PER_CHECKPOINT = 5
 
 
@@ -36,21 +37,56 @@ def _with_delegates(members: DataFrame) -> DataFrame:
     return counted.withColumn("delegate", F.min("hashtag").over(Window.partitionBy("sets", "post_count"))).drop("sets")
 
 
+def _with_cuts(members: DataFrame, min_together: int, min_overlap: Fraction) -> DataFrame:
+    """Give sets a ``place``, short ones first, and each hashtag the ``cut`` after which too few posts remain for a link.
+
+    Two linked hashtags therefore share a set that lies before both their cuts. ``rest`` counts the posts after the cut.
+    """
+    part, whole = min_overlap.as_integer_ratio()
+    place = F.col("set_size").cast("long") * _PLACES_PER_SIZE + F.pmod("set_id", _PLACES_PER_SIZE)
+    placed, onward = members.withColumn("place", place), F.col("onward")
+    cuts = (
+        placed.groupBy("hashtag", "post_count", "place")
+        .agg(F.sum("posts").alias("posts"))
+        .withColumn("onward", F.sum("posts").over(Window.partitionBy("hashtag").orderBy(F.desc("place"))))
+        .where((onward >= min_together) & (onward * whole >= F.col("post_count") * part))
+        .groupBy("hashtag")
+        .agg(F.max("place").alias("cut"), F.min(onward - F.col("posts")).alias("rest"))
+    )
+    return materialize(lookup_join(placed, materialize(cuts), "hashtag"))
+
+
 def _links(members: DataFrame, min_together: int, min_overlap: Fraction) -> DataFrame:
-    """The linked pairs among memberships that carry their hashtag's ``post_count``."""
-    tag, blocks = F.struct("post_count", "hashtag"), F.ceil(F.col("set_size") / _HASHTAGS_PER_BLOCK)
-    rarer = members.select("set_id", F.pmod(F.xxhash64("hashtag"), blocks).alias("block"), "posts", tag.alias("a"))
-    commoner = members.select("set_id", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), tag.alias("b"))
-    count_a, count_b, together = F.col("a.post_count"), F.col("b.post_count"), F.col("together")
+    """The linked pairs among memberships that carry their hashtag's ``post_count``, found by a prefix filter."""
     part, whole = min_overlap.as_integer_ratio()
-    return (
-        rarer.join(commoner, ["set_id", "block"])
-        .where((F.col("a") < F.col("b")) & (count_a * whole >= count_b * part))
+    counts = F.col("a.post_count"), F.col("b.post_count")
+
+    def is_enough(together: Column) -> Column:
+        return (together >= min_together) & (together * whole >= (sum(counts) - together) * part)
+
+    members = _with_cuts(members, min_together, min_overlap)
+    early, late = members.where("place <= cut"), members.where("place > cut")
+    tag, blocks = F.struct("cut", "hashtag", "post_count", "rest"), F.ceil(F.col("set_size") / _HASHTAGS_PER_BLOCK)
+    first = early.select("set_id", F.pmod(F.xxhash64("hashtag"), blocks).alias("block"), "posts", tag.alias("a"))
+    second = early.select("set_id", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), tag.alias("b"))
+    candidates = materialize(
+        first.join(second, ["set_id", "block"])
+        .where((F.col("a") < F.col("b")) & is_enough(F.least(*counts)))
         .groupBy("a", "b")
-        .agg(F.sum("posts").alias("together"))
-        .where((together >= min_together) & (together * whole >= (count_a + count_b - together) * part))
-        .select("a.hashtag", "b.hashtag")
+        .agg(F.sum("posts").alias("early"))
+        .where(is_enough(F.col("early") + F.col("a.rest")))
+    )
+    # The cut of ``a`` is the earlier one, so any further shared set is among the few after it.
+    doubtful = candidates.where(~is_enough(F.col("early"))).withColumn("hashtag", F.col("a.hashtag"))
+    completed = (
+        doubtful.join(late.select("hashtag", "set_id", "posts"), "hashtag")
+        .withColumn("hashtag", F.col("b.hashtag"))
+        .join(members, ["hashtag", "set_id"], "left_semi")
+        .groupBy("a", "b", "early")
+        .agg((F.col("early") + F.sum("posts")).alias("together"))
     )
+    linked = candidates.union(completed.drop("early")).where(is_enough(F.col("early")))
+    return linked.select("a.hashtag", "b.hashtag")
 
 
 def hashtag_groups(posts: DataFrame, *, min_together: int = 2, min_overlap: Fraction = Fraction(1, 10)) -> DataFrame:
@@ -61,7 +97,8 @@ def hashtag_groups(posts: DataFrame, *, min_together: int = 2, min_overlap: Frac
 
     Few of a set's pairs are ever counted. Hashtags that are too rare for a link are left out, as are pairs in which one
     dwarfs the other. Hashtags that only ever appear together, as in a pasted list, are linked outright and send one
-    delegate. What remains of a long list is split over tasks.
+    delegate. A hashtag looks for partners only in its shorter lists, as many as exactness needs. What remains of a long
+    list is split over tasks.
     """
     members = materialize(_memberships(posts))
     hashtags = materialize(_with_delegates(members))

@@ -9,6 +9,7 @@ from geoterms.operators.components import connected_components
 from geoterms.operators.hotspots import word_hotspots
 from tests.builders import DAY, post, posts_frame
 from tests.compare import rows_of
+from tests.work import measured
 
 
 def tagged(spark, *lists):
@@ -49,6 +50,14 @@ def test_a_huge_pasted_list_is_one_group_without_being_paired(spark):
     assert rows_of(groups.select("group_tag", "group_size").distinct()) == [("alone", 1), ("t00000", 30_000)]
 
 
+def test_a_huge_list_of_hashtags_that_are_used_elsewhere_too_is_not_paired(spark):
+    spam = [f"t{n:05d}" for n in range(10_000)]
+    with measured(spark) as work:
+        groups = hashtags.hashtag_groups(tagged(spark, spam, spam[:2], *([tag] for tag in spam)))
+        assert rows_of(groups.where("group_size > 1").select("hashtag")) == [("t00000",), ("t00001",)]
+    assert work["shuffled"] < 50 * len(spam)
+
+
 def test_groups_from_long_lists_agree_with_brute_force(spark):
     random = Random(2)
     lists = [random.sample([f"t{n:03d}" for n in range(900)], 200) for _ in range(12)]
