@@ -65,6 +65,12 @@ def bounding_box(lon: Value, lat: Value, radius_m: Value) -> tuple[Column, Colum
     return lon - run, lon + run, F.greatest(lat - rise, F.lit(-90.0)), F.least(lat + rise, F.lit(90.0))
 
 
+def in_box(west: Column | float, east: Column | float, south: Column | float, north: Column | float) -> Column:
+    """Whether the columns ``lon`` and ``lat`` lie in a :func:`bounding_box`, in a form that lets a scan skip data."""
+    lon = F.col("lon")
+    return F.col("lat").between(south, north) & (lon.between(west, east) | (lon >= west + 360) | (lon <= east - 360))
+
+
 def unit_vector(lon: Value, lat: Value) -> tuple[Column, Column, Column]:
     """The x, y and z of the direction from the earth's centre to a place."""
     turn, tilt = F.radians(_column(lon)), F.radians(_column(lat))

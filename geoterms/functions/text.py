@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A token is a maximal run of Unicode letters and numbers.
@@ -31,8 +29,10 @@ def normalize_text(text: Column) -> Column:
 
 
 def normalize_word(word: str) -> str:
-    """:func:`normalize_text` for a single search word."""
-    return unicodedata.normalize("NFKC", word).lower()
+    """:func:`normalize_text` for a single search word. Python's own rules differ slightly, so it asks the JVM."""
+    java = SparkSession.active()._jvm
+    composed = java.com.ibm.icu.text.Normalizer.compose(word, True)
+    return java.org.apache.commons.lang3.StringUtils.toRootLowerCase(composed)
 
 
 def search_pattern(pattern: Column | str) -> Column:
@@ -41,7 +41,7 @@ def search_pattern(pattern: Column | str) -> Column:
     It is not lower-cased, which would turn ``\\S`` into ``\\s``; a flag makes it ignore case instead.
     """
     if isinstance(pattern, str):
-        return F.lit(IGNORE_CASE + unicodedata.normalize("NFKC", pattern))
+        return F.lit(IGNORE_CASE + SparkSession.active()._jvm.com.ibm.icu.text.Normalizer.compose(pattern, True))
     return F.when(pattern.isNotNull(), F.concat(F.lit(IGNORE_CASE), _nfkc(pattern)))
 
 
@@ -81,10 +81,15 @@ def count_containing(strings: Column, word: Column) -> Column:
 
 
 def count_matching(strings: Column, pattern: Column) -> Column:
-    """How many elements have a match of the pattern anywhere, each counting once."""
-    return F.size(F.filter(strings, lambda string: F.rlike(string, pattern)))
+    """How many normalised elements have a match, each counting once; null if :func:`count_matches` fails on one."""
+    return F.aggregate(strings, F.lit(0), lambda count, string: count + (count_matches(string, pattern) > 0).cast("int"))
 
 
 def count_matches(text: Column, pattern: Column) -> Column:
-    """Non-overlapping matches in a whole text, left to right; 0 if the text or the pattern is null."""
-    return F.greatest(F.regexp_count(text, pattern), F.lit(0))
+    """Non-overlapping matches in a whole normalised text, left to right; 0 if the text or the pattern is null.
+
+    It is null where the pattern exhausts Java's stack, as ``(.|\\s)*`` does on a long text. In Spark's own regex
+    functions that would end the executor, so a guarded call marks each match with a capital, which the text lacks.
+    """
+    marked = F.try_reflect(F.lit("org.apache.commons.lang3.RegExUtils"), F.lit("replaceAll"), text, pattern, F.lit("X"))
+    return F.regexp_count(marked, F.lit("X"))

@@ -20,9 +20,17 @@ EARLIEST_SECOND = -62_135_596_800
 LATEST_SECOND = 253_402_300_799
 
 # The feed's English date, as in "Tue Dec 31 23:30:00 -0700 2013". Spark cannot parse weekdays, so the format
-# starts at the month.
-ENGLISH_DATE_SHAPE = r"^(?i:mon|tue|wed|thu|fri|sat|sun) [A-Za-z]{3} \d{1,2} \d\d:\d\d:\d\d [+-]\d{4} \d{4}\z"
-ENGLISH_DATE_FORMAT = "MMM d HH:mm:ss Z yyyy"
+# starts at the month; it has the offset last.
+ENGLISH_DATE_SHAPE = r"^(?i:mon|tue|wed|thu|fri|sat|sun) ([A-Za-z]{3} \d{1,2} \d\d:\d\d:\d\d) \S+ (\d{4})\z"
+ENGLISH_DATE_FORMAT = "MMM d HH:mm:ss yyyy Z"
+# The zone names that such a date may have in place of an offset. Each means one offset, whatever the season.
+ZONE_OFFSETS = {
+    "GMT": "+0000", "UTC": "+0000",
+    "EST": "-0500", "EDT": "-0400",
+    "CST": "-0600", "CDT": "-0500",
+    "MST": "-0700", "MDT": "-0600",
+    "PST": "-0800", "PDT": "-0700",
+}
 
 _INTEGER_SHAPE = r"^[+-]?\d+\z"
 _ISO_DATE = r"^\d{4}-\d\d-\d\d"
@@ -73,9 +81,12 @@ def from_seconds_or_iso(raw: Column) -> Column:
 
 
 def from_english_date(raw: Column) -> Column:
-    """The feed's ``created_at`` field."""
-    parsed = F.try_to_timestamp(F.substring_index(raw, " ", -5), F.lit(ENGLISH_DATE_FORMAT))
-    return F.when(raw.rlike(ENGLISH_DATE_SHAPE), _in_calendar(parsed))
+    """The feed's ``created_at`` field, with an offset such as ``-0700`` or ``GMT+05:30``, or one of ``ZONE_OFFSETS``."""
+    zone = F.substring_index(F.substring_index(raw, " ", -2), " ", 1)
+    named = F.try_element_at(F.create_map(*(F.lit(part) for entry in ZONE_OFFSETS.items() for part in entry)), zone)
+    numeric = F.when(zone.rlike(r"^([+-]\d{4}|GMT[+-]\d\d:\d\d)\z"), F.translate(zone, "GMT:", ""))
+    written = F.concat(F.regexp_replace(raw, ENGLISH_DATE_SHAPE, "$1 $2 "), F.coalesce(named, numeric))
+    return F.when(raw.rlike(ENGLISH_DATE_SHAPE), _in_calendar(F.try_to_timestamp(written, F.lit(ENGLISH_DATE_FORMAT))))
 
 
 def within_interval(instant: Column, start_s: Column, end_s: Column) -> Column:

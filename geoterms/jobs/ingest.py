@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from geoterms.functions import times
+from geoterms.jobs import withdrawals
 from geoterms.operators.normalize import normalize_by_legacy_rules, normalize_posts
 from geoterms.session import materialize
 from geoterms.sources import feed
@@ -30,15 +31,18 @@ def ingest_posts(
     geo_order: str = "latlon",
     prefer: str = "coordinates",
     name: str | None = None,
+    honour_deletes: bool = False,
 ) -> bool:
     """Normalise the posts in JSON-lines files (a path, folder or glob) and append them to the table at ``destination``.
 
     All input fields are kept: the schema is inferred unless one is given, which saves a pass over the files. Malformed
     lines are stored with the table, for :func:`malformed_lines`. A load with a ``name`` is taken only once.
+    With ``honour_deletes``, notices give no rows, and the posts that they delete leave the table for good.
     """
     lines = feed.read_lines(spark, source)
     fields = feed.infer_schema(spark, source) if schema is None else schema
-    return load_lines(lines, destination, fields, name=name, geo_order=geo_order, prefer=prefer)
+    rules = {"geo_order": geo_order, "prefer": prefer}
+    return load_lines(lines, destination, fields, name=name, honour_deletes=honour_deletes, **rules)
 
 
 def ingest_new_files(
@@ -49,7 +53,7 @@ def ingest_new_files(
     schema: StructType | None = None,
     files_per_load: int = 10_000,
     max_loads: int | None = None,
-    **place_rules: str,
+    **rules: str | bool,
 ) -> int:
     """Like :func:`ingest_posts`, for those files of a growing folder that the table lacks. Gives their number.
 
@@ -66,7 +70,7 @@ def ingest_new_files(
         paths = [literal_glob(row.file_path) for row in files.collect()]
         if paths:
             fields = feed.infer_schema(spark, paths) if schema is None else schema
-            load_lines(feed.read_lines(spark, paths), destination, fields, records={LOADED_FILES: files}, **place_rules)
+            load_lines(feed.read_lines(spark, paths), destination, fields, records={LOADED_FILES: files}, **rules)
         loaded += len(paths)
         if len(paths) < files_per_load:
             break
@@ -88,13 +92,28 @@ def load_lines(
     *,
     name: str | None = None,
     records: Attachments | None = None,
+    honour_deletes: bool = False,
     **place_rules: str,
 ) -> bool:
-    """Store lines (``file_name``, ``line``) as one load: their posts, malformed lines and other ``records``."""
-    table = post_table(lines.sparkSession, destination)
-    posts = normalize_posts(feed.parsed_posts(lines, _as_stored(schema, table)), **place_rules)
-    malformed = lines.where(feed.is_malformed(F.col("line")))
-    return append_posts(posts, destination, name=name, attachments={MALFORMED_LINES: malformed, **(records or {})})
+    """Store lines (``file_name``, ``line``) as one load: their posts, malformed lines and other ``records``.
+
+    The lines are read and parsed once, into the shared folder, and everything else is taken from there.
+    """
+    table, line = post_table(lines.sparkSession, destination), F.col("line")
+    if table.has_load(name):
+        return False
+    parsed = feed.parse_lines(lines, _as_stored(schema, table)).withColumns({
+        "line": F.when(F.isnull("post") & ~feed.is_blank(line), line),
+        **({"notice": F.when(F.isnotnull("post"), feed.notice(line))} if honour_deletes else {}),
+    })
+    parsed, notices = materialize(parsed), None
+    records = {MALFORMED_LINES: parsed.where(line.isNotNull()).select("file_name", "line"), **(records or {})}
+    if honour_deletes:
+        notices = parsed.select("file_name", "notice.id").where(F.isnotnull("id"))
+        parsed = parsed.where(F.isnull("notice"))
+        withdrawals.remove_stored(table, notices)
+    posts, withheld = withdrawals.hold_back(normalize_posts(feed.raw_posts(parsed), **place_rules), table, notices)
+    return append_posts(posts, destination, name=name, attachments={**records, **withheld})
 
 
 def _as_stored(schema: StructType, table: Table) -> StructType:
@@ -142,9 +161,10 @@ def file_report(spark: SparkSession, table_path: str) -> DataFrame:
 def append_delivery(
     delivery: DataFrame, destination: str, *, name: str | None = None, legacy_rules: bool = False
 ) -> bool:
-    """Normalise parsed raw posts and append every one of them. The rows already in the table are not touched."""
+    """Normalise parsed raw posts and append all but withdrawn ones. The rows already in the table are not touched."""
     posts = normalize_by_legacy_rules(delivery) if legacy_rules else normalize_posts(delivery)
-    return append_posts(posts, destination, name=name)
+    posts, withheld = withdrawals.hold_back(posts, post_table(delivery.sparkSession, destination))
+    return append_posts(posts, destination, name=name, attachments=withheld)
 
 
 def reconcile_last_load(spark: SparkSession, table_path: str) -> DataFrame:

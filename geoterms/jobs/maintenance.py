@@ -1,8 +1,9 @@
 """Jobs that rewrite a post table.
 
 Each reads the posts at ``source``, a post table or plain Parquet, and publishes an organised table at ``destination``.
-The two may be the same post table, which then gains a version. A failure leaves both as they were, and running a job
-again gives the same posts.
+The two may be the same post table. That then gains a version, except that a backfill or a repair of swapped locations
+replaces only the files in which it changes a row. A failure leaves both as they were, and running a job again gives the
+same posts.
 """
 
 from __future__ import annotations
@@ -10,11 +11,23 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from geoterms.operators import backfill, corrections
-from geoterms.sources.post_table import LAYOUT_COLUMNS, post_table, rewrite_posts, scan_posts
+from geoterms.session import materialize
+from geoterms.sources.post_table import (
+    LAYOUT_COLUMNS,
+    deal_out,
+    in_storage_order,
+    post_table,
+    posts_in_files,
+    replace_files,
+    rewrite_posts,
+    scan_posts,
+)
+from geoterms.sources.schemas import STORED_TIME_AND_PLACE, conform
+from geoterms.sources.table import FILE_COLUMN
 
 _log = logging.getLogger(__name__)
 
@@ -26,10 +39,20 @@ POSTS_WITHOUT_ID = "posts_without_id"
 class BackfillOutcome:
     """How many rows lacked a time or a place, how many gained either, and how many gained each."""
 
-    found: int
-    updated: int
-    gained_time: int
-    gained_place: int
+    found: int = 0
+    updated: int = 0
+    gained_time: int = 0
+    gained_place: int = 0
+
+
+@dataclass(frozen=True)
+class UpkeepOutcome:
+    """How many rows each stage of :func:`upkeep_table` removed or changed."""
+
+    reloads_removed: int
+    swaps_repaired: int
+    backfilled: int
+    corrected: int
 
 
 @dataclass(frozen=True)
@@ -56,20 +79,64 @@ def describe_layout(spark: SparkSession, path: str) -> Layout:
     return Layout(table.path)
 
 
+def _in_place(spark: SparkSession, source: str, destination: str) -> bool:
+    """Whether both name the same organised table."""
+    same = post_table(spark, source).path == post_table(spark, destination).path
+    return same and bool(describe_layout(spark, source).partitioned_by)
+
+
 def organise_table(spark: SparkSession, source: str, destination: str) -> None:
     """Store every row and column for time-range and radius reads. This also folds many small loads into one."""
-    rewrite_posts(scan_posts(spark, source), destination)
+    rewrite_posts(scan_posts(spark, source), destination, same_rows=_in_place(spark, source, destination))
 
 
 def backfill_table(spark: SparkSession, source: str, destination: str) -> BackfillOutcome:
-    """Fill missing timestamps and locations from the raw fields."""
-    posts = scan_posts(spark, source)
-    rewrite_posts(backfill.backfill(posts), destination)
-    outcome = BackfillOutcome(**backfill.backfill_report(posts).drop("run").first().asDict())
+    """Fill missing timestamps and locations from the raw fields. In place, nothing is written if nothing changes."""
+    if _in_place(spark, source, destination):
+        outcome = _backfill_files(spark, source)
+    else:
+        # Counted after the shuffle, since finding its ranges reads the rows once more.
+        counts, filled = Observation(), deal_out(backfill.backfill(scan_posts(spark, source), with_outcome=True))
+        rows = filled.observe(counts, *backfill.outcome_counts()).drop(backfill.OUTCOME)
+        post_table(spark, destination).replace(in_storage_order(rows))
+        outcome = BackfillOutcome() if scan_posts(spark, source).isEmpty() else BackfillOutcome(**counts.get)
     _log.info("backfill of %s: %d rows lacked a time or place, %d were updated", source, outcome.found, outcome.updated)
     return outcome
 
 
+def _backfill_files(spark: SparkSession, path: str) -> BackfillOutcome:
+    """One pass over the time and place columns gives both the counts and the files to replace."""
+    table = post_table(spark, path)
+    filled = backfill.backfill(table.read(with_file=True), with_outcome=True)
+    by_file = filled.groupBy(FILE_COLUMN).agg(F.struct(*backfill.outcome_counts())).collect()
+    if files := [name for name, counts in by_file if counts.updated]:
+        posts, fillable = conform(posts_in_files(table, files), STORED_TIME_AND_PLACE), backfill.is_fillable()
+        changed = materialize(backfill.backfill(posts.where(fillable)))
+        replace_files(table, files, unchanged=posts.where(~fillable), changed=changed)
+    return BackfillOutcome(*map(sum, zip(*(counts for _, counts in by_file))))
+
+
+def upkeep_table(spark: SparkSession, source: str, updates: DataFrame, destination: str) -> UpkeepOutcome:
+    """All upkeep in one rewrite: drop reloaded rows, repair swapped locations, backfill, and apply corrections.
+
+    Corrections of unknown or dropped records, and other faulty ones, are attached as ``rejected_updates``.
+    """
+    posts, values = scan_posts(spark, source), F.struct("timestamp", "location")
+    kept = corrections.drop_reloaded(conform(posts, STORED_TIME_AND_PLACE))
+    unswapped = corrections.repair_swapped(kept.withColumn("_swapped", corrections.is_swapped()))
+    filled = backfill.backfill(unswapped, with_outcome=True).withColumn("_before", values)
+    cleaned = materialize(corrections.apply_updates(filled, updates))
+    marks = "_swapped", f"{backfill.OUTCOME}.updated", values != F.col("_before")
+    remaining, *changed = cleaned.agg(F.count("*"), *map(F.count_if, marks)).first()
+    outcome = UpkeepOutcome(posts.count() - remaining, *changed)
+
+    rejected = _with_earlier(corrections.rejected_updates(cleaned, updates), destination, REJECTED_UPDATES)
+    rows = cleaned.drop("_swapped", "_before", backfill.OUTCOME)
+    rewrite_posts(rows, destination, attachments={REJECTED_UPDATES: rejected})
+    _log.info("upkeep of %s: %s", source, outcome)
+    return outcome
+
+
 def update_table(spark: SparkSession, source: str, updates: DataFrame, destination: str) -> None:
     """Apply corrections of time and place by ``record_id``; faulty ones are attached as ``rejected_updates``."""
     posts = scan_posts(spark, source)
@@ -96,8 +163,15 @@ def drop_reloaded_rows(spark: SparkSession, source: str, destination: str) -> No
 
 def repair_swapped_locations(spark: SparkSession, source: str, destination: str) -> DataFrame:
     """Put right the locations that an older loader stored latitude first, and give the list of repaired rows."""
-    posts = scan_posts(spark, source)
-    rewrite_posts(corrections.repair_swapped(posts), destination)
+    posts, swapped = scan_posts(spark, source), corrections.is_swapped()
+    if not _in_place(spark, source, destination):
+        rewrite_posts(corrections.repair_swapped(posts), destination)
+        return corrections.swapped_locations(posts)
+    table = post_table(spark, source)
+    if files := [name for (name,) in table.read(with_file=True).where(swapped).select(FILE_COLUMN).distinct().collect()]:
+        posts = posts_in_files(table, files)
+        changed = materialize(corrections.repair_swapped(posts.where(swapped)))
+        replace_files(table, files, unchanged=posts.where(~swapped), changed=changed)
     return corrections.swapped_locations(posts)
 
 

@@ -8,11 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoterms.functions import text, times
+from geoterms.functions import points, text, times
 from geoterms.learning.naive_bayes import NaiveBayes
-from geoterms.operators.circles import in_areas
+from geoterms.operators.circles import CircleIndex
 from geoterms.operators.matching import mentions_of, with_words
-from geoterms.operators.selection import located
 from geoterms.session import materialize
 
 
@@ -56,13 +55,11 @@ def infer_towns(posts: DataFrame, towns: DataFrame) -> DataFrame:
     One row per post that was not trained on: ``predicted_area_id``, its ``confidence``, and ``known_area_id``, the
     smallest id among the ``towns`` that really hold the post.
     """
-    places = located(posts).select("record_id", "lon", "lat")
-    known = in_areas(places, towns).groupBy("record_id").agg(F.min("area_id").alias("label"))
-    described = materialize(
-        with_words(posts.join(known, "record_id", "left")).select(
-            "record_id", "label", _held_out(), _features("lang", "user_id")
-        )
-    )
+    valid = points.is_valid("location")
+    places = posts.withColumns(dict(zip(("lon", "lat"), (F.when(valid, axis) for axis in points.lon_lat("location")))))
+    index = CircleIndex(towns.select(F.col("area_id").alias("label"), "lon", "lat", "radius_m"))
+    labelled = with_words(index.with_least(places, "label"))
+    described = materialize(labelled.select("record_id", "label", _held_out(), _features("lang", "user_id")))
     is_training = F.isnotnull("label") & ~F.col("held_out")
     model = NaiveBayes.fit(described.where(is_training), background=4)
     confidence = F.array_max("probabilities")

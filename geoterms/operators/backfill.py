@@ -15,6 +15,7 @@ from geoterms.sources.post_table import without_layout
 from geoterms.sources.schemas import STORED_TIME_AND_PLACE, conform
 
 STORED = "stored"
+OUTCOME = "_outcome"
 
 
 def time_sources() -> dict[str, Column]:
@@ -58,10 +59,25 @@ def _filled(posts: DataFrame, tag: str) -> DataFrame:
     )
 
 
-def backfill(posts: DataFrame) -> DataFrame:
-    """Fill null timestamps and locations. ``backfilled`` marks the rows that gained one, now or in an earlier run."""
+def backfill(posts: DataFrame, *, with_outcome: bool = False) -> DataFrame:
+    """Fill null timestamps and locations. ``backfilled`` marks the rows that gained one, now or in an earlier run.
+
+    ``with_outcome`` adds the struct ``OUTCOME``, for :func:`outcome_counts`.
+    """
     earlier = F.col("backfilled").eqNullSafe(True) if "backfilled" in posts.columns else F.lit(False)
-    return _filled(posts, "_outcome").withColumn("backfilled", earlier | F.col("_outcome.updated")).drop("_outcome")
+    filled = _filled(posts, OUTCOME).withColumn("backfilled", earlier | F.col(f"{OUTCOME}.updated"))
+    return filled if with_outcome else filled.drop(OUTCOME)
+
+
+def outcome_counts(tag: str = OUTCOME) -> list[Column]:
+    """Aggregates: the rows ``found`` lacking, those ``updated``, and those that ``gained_time`` or ``gained_place``."""
+    return [F.count_if(f"{tag}.{name}").alias(name) for name in ("found", "updated", "gained_time", "gained_place")]
+
+
+def is_fillable() -> Column:
+    """Whether a backfill would change a post that has all the raw fields."""
+    (time, *raw_times), (place, *raw_places) = time_sources().values(), place_sources().values()
+    return (time.isNull() & F.coalesce(*raw_times).isNotNull()) | (place.isNull() & F.coalesce(*raw_places).isNotNull())
 
 
 def backfill_report(posts: DataFrame, *, runs: int = 1) -> DataFrame:
@@ -69,12 +85,10 @@ def backfill_report(posts: DataFrame, *, runs: int = 1) -> DataFrame:
 
     All runs are worked out in one pass over the time and place columns.
     """
-    counts = ("found", "updated", "gained_time", "gained_place")
     reports = []
     for run in range(1, runs + 1):
         posts = _filled(posts, f"_run{run}")
-        totals = (F.count_if(f"_run{run}.{name}").alias(name) for name in counts)
-        reports.append(F.struct(F.lit(run).alias("run"), *totals))
+        reports.append(F.struct(F.lit(run).alias("run"), *outcome_counts(f"_run{run}")))
     return posts.agg(F.array(*reports).alias("runs")).select(F.inline("runs"))
 
 

@@ -2,29 +2,38 @@
 
 from __future__ import annotations
 
-from functools import cache
+from collections.abc import Callable
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoterms.functions import grid, sphere
+from geoterms.functions.logic import any_of
 from geoterms.operators.joins import fits_broadcast, lookup_join
+from geoterms.session import materialize
 
 # Cells of about 1.2 km, 10 km, 80 km, 630 km and 5,000 km.
 ZOOMS = (15, 12, 9, 6, 3)
 MAX_CELLS_PER_CIRCLE = 150
 
+Lookup = Callable[[str], Column]
+# A further test of a pair, given the way to name the place's columns.
+Condition = Callable[[Lookup], Column]
+
 _PLACE_VECTOR = ("_x", "_y", "_z")
 _CENTRE_VECTOR = ("_centre_x", "_centre_y", "_centre_z")
 # A few nanometres on the unit sphere, so that floating-point error cannot push a place on the rim outside.
 _RIM_MARGIN = 1e-15
+_EDGES = ("_west", "_east", "_south", "_north")
+# Circles whose centres share a sector of so many degrees share one box in the scan's filter, which makes at most 15.
+_SECTOR_DEGREES = 90
 
 
 @cache
 def _cover_steps() -> tuple[dict[str, Column], ...]:
     """Successive projections from a circle to its cells. They are the same for every join, and slow to build."""
-    edges = ("_west", "_east", "_south", "_north")
-    west, east, south, north = map(F.col, edges)
+    west, east, south, north = map(F.col, _EDGES)
     zoom = F.col("_zoom")
 
     def few_enough(candidate: Column) -> Column:
@@ -35,7 +44,7 @@ def _cover_steps() -> tuple[dict[str, Column], ...]:
     last_column = F.least(grid.unwrapped_x(east, zoom), first_column + grid.width(zoom) - 1)
     return (
         {
-            **dict(zip(edges, sphere.bounding_box("centre_lon", "centre_lat", "radius_m"))),
+            **dict(zip(_EDGES, sphere.bounding_box("centre_lon", "centre_lat", "radius_m"))),
             **dict(zip(_CENTRE_VECTOR, sphere.unit_vector("centre_lon", "centre_lat"))),
             "_chord": sphere.unit_chord(F.col("radius_m")) + _RIM_MARGIN,
         },
@@ -47,21 +56,21 @@ def _cover_steps() -> tuple[dict[str, Column], ...]:
 
 
 @cache
-def _probe_steps() -> tuple[dict[str, Column], ...]:
-    """Successive projections from a place to its own cell at every zoom."""
-    zoom = F.col("_zoom")
-    return (
-        dict(zip(_PLACE_VECTOR, sphere.unit_vector("lon", "lat"))),
-        {"_zoom": F.explode(F.lit(list(ZOOMS)))},
-        {"_cell": grid.cell_key(zoom, grid.cell_x(F.col("lon"), zoom), grid.cell_y(F.col("lat"), zoom))},
-    )
+def _own_cell(zoom: int | str) -> Column:
+    """The cell of a place at a zoom, which is a number or the name of a column."""
+    zoom = F.col(zoom) if isinstance(zoom, str) else zoom
+    return grid.cell_key(zoom, grid.cell_x(F.col("lon"), zoom), grid.cell_y(F.col("lat"), zoom))
 
 
 @cache
-def _is_inside() -> Column:
+def _place_vector() -> dict[str, Column]:
+    return dict(zip(_PLACE_VECTOR, sphere.unit_vector("lon", "lat")))
+
+
+def _is_inside(of_place: Lookup = F.col, of_circle: Lookup = F.col) -> Column:
     """Chords order places as arcs do, so a pair is tested without any trigonometry."""
-    squares = (F.pow(F.col(place) - F.col(centre), 2) for place, centre in zip(_PLACE_VECTOR, _CENTRE_VECTOR))
-    return sum(squares) <= F.pow("_chord", 2)
+    squares = (F.pow(of_place(place) - of_circle(centre), 2) for place, centre in zip(_PLACE_VECTOR, _CENTRE_VECTOR))
+    return sum(squares) <= F.pow(of_circle("_chord"), 2)
 
 
 def _project(rows: DataFrame, steps: tuple[dict[str, Column], ...]) -> DataFrame:
@@ -70,28 +79,79 @@ def _project(rows: DataFrame, steps: tuple[dict[str, Column], ...]) -> DataFrame
     return rows
 
 
-def covering_cells(circles: DataFrame) -> DataFrame:
-    """One row per circle and ``_cell`` that its bounding box touches, at the finest zoom that needs only a few."""
-    centred = circles.withColumnsRenamed({"lon": "centre_lon", "lat": "centre_lat"})
-    return _project(centred, _cover_steps()).select(*centred.columns, *_CENTRE_VECTOR, "_chord", "_cell")
-
-
-def join_circles(places: DataFrame, circles: DataFrame, *, also: Column | None = None) -> DataFrame:
-    """Pair each place (valid ``lon``, ``lat``) with every circle (``lon``, ``lat``, ``radius_m``) that holds it.
+class CircleIndex:
+    """Circles (``lon``, ``lat``, ``radius_m``) made ready to be matched with places (valid ``lon``, ``lat``).
 
     Circles of any size may overlap and may cross the antimeridian or a pole. Each is listed under a few grid cells of
-    one zoom, and each place looks up its own cell at every zoom, so this is an equality join that meets a pair at
-    most once. The result has the columns of both sides, with the circle's centre as ``centre_lon`` and ``centre_lat``.
-    ``also`` is a further condition on a pair.
+    one zoom, and each place looks up its own cell at every zoom, which is an equality join that meets a pair at most
+    once. A few boxes around the circles are tested first, and let an organised table skip the rest of the world.
     """
-    cover = covering_cells(circles)
-    # A row of the cover is at most twice the size of its circle's, which usually settles the matter more cheaply.
-    small = fits_broadcast(circles, copies=2 * MAX_CELLS_PER_CIRCLE) or fits_broadcast(cover)
-    return (
-        lookup_join(_project(places, _probe_steps()), cover, "_cell", small=small)
-        .where(_is_inside() if also is None else also & _is_inside())
-        .drop("_zoom", "_cell", "_chord", *_PLACE_VECTOR, *_CENTRE_VECTOR)
-    )
+
+    def __init__(self, circles: DataFrame) -> None:
+        self._circles = circles.withColumnsRenamed({"lon": "centre_lon", "lat": "centre_lat"})
+        self._sized = _project(self._circles, _cover_steps()[:2])
+        sector = (F.floor(F.col(axis) / _SECTOR_DEGREES) for axis in ("centre_lon", "centre_lat"))
+        extent = (outermost(edge) for outermost, edge in zip((F.min, F.max) * 2, _EDGES))
+        boxes = self._sized.groupBy(*sector).agg(F.struct(*extent).alias("box"), F.collect_set("_zoom")).collect()
+        self._in_boxes = any_of(sphere.in_box(*row.box) for row in boxes)
+        self._zooms = sorted({zoom for row in boxes for zoom in row[-1]}) or [min(ZOOMS)]
+        self.cover = self._cells_of(self._sized)
+
+    @cached_property
+    def _small(self) -> bool:
+        # A row of the cover is at most twice the size of its circle's, which usually settles the matter more cheaply.
+        return fits_broadcast(self._circles, copies=2 * MAX_CELLS_PER_CIRCLE) or fits_broadcast(self.cover)
+
+    def _cells_of(self, sized: DataFrame) -> DataFrame:
+        return _project(sized, _cover_steps()[2:]).select(*self._circles.columns, *_CENTRE_VECTOR, "_chord", "_cell")
+
+    def nearby(self, places: DataFrame) -> DataFrame:
+        """The places in the boxes around the circles."""
+        return places.where(self._in_boxes)
+
+    def narrow(self, places: DataFrame, also: Condition | None = None) -> DataFrame:
+        """Leave out places that :meth:`pair` would not use, ahead of costly work on them. Nothing is shuffled.
+
+        If the circles are too many to broadcast, only the boxes are tested.
+        """
+        if not self._small:
+            return self.nearby(places)
+
+        def outer(name: str) -> Column:
+            return F.col(name).outer()
+
+        cells = {f"_cell{zoom}": _own_cell(zoom) for zoom in self._zooms}
+        holds = also(outer) & _is_inside(outer) if also else _is_inside(outer)
+        held = (F.broadcast(self.cover).where((F.col("_cell") == outer(cell)) & holds).exists() for cell in cells)
+        probes = {**cells, **_place_vector()}
+        return self.nearby(places).withColumns(probes).where(any_of(held)).drop(*probes)
+
+    def pair(self, places: DataFrame, also: Condition | None = None) -> DataFrame:
+        """Each place with every circle that holds it, whose centre becomes ``centre_lon`` and ``centre_lat``."""
+        steps = _place_vector(), {"_zoom": F.explode(F.lit(self._zooms))}, {"_cell": _own_cell("_zoom")}
+        return (
+            lookup_join(_project(places, steps), self.cover, "_cell", small=self._small)
+            .where(also(F.col) & _is_inside() if also else _is_inside())
+            .drop("_zoom", "_cell", "_chord", *_PLACE_VECTOR, *_CENTRE_VECTOR)
+        )
+
+    def with_least(self, places: DataFrame, column: str) -> DataFrame:
+        """Add the least value of a column among the circles that hold each place; null if none does, or without a place.
+
+        Each row stays one row. This suits circles of similar size, since all are listed at the largest one's zoom.
+        """
+        cover = self._cells_of(self._sized.withColumn("_zoom", F.lit(self._zooms[0])))
+        listed = F.collect_list(F.struct(column, *_CENTRE_VECTOR, "_chord")).alias("_listed")
+        probes = places.withColumns({**_place_vector(), "_cell": _own_cell(self._zooms[0])})
+        values = F.transform("_listed", lambda circle: F.when(_is_inside(of_circle=circle.getField), circle[column]))
+        joined = lookup_join(probes, materialize(cover.groupBy("_cell").agg(listed)), "_cell", "left")
+        return joined.withColumn(column, F.array_min(values)).drop("_cell", "_listed", *_PLACE_VECTOR)
+
+
+def join_circles(places: DataFrame, circles: DataFrame, *, also: Column | None = None) -> DataFrame:
+    """Pair each place with every circle that holds it and meets ``also``; see :class:`CircleIndex`."""
+    index = CircleIndex(circles)
+    return index.pair(index.nearby(places), None if also is None else lambda _: also)
 
 
 def in_areas(places: DataFrame, areas: DataFrame, *details: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from geoterms.functions import points
 from geoterms.operators.normalize import normalize_posts
-from geoterms.sources.post_table import without_layout
+from geoterms.sources.post_table import JOB_COLUMNS, keep_clashing_fields, without_layout
 from geoterms.sources.schemas import quoted
 
 
@@ -61,7 +61,8 @@ def merge_delivery(posts: DataFrame, delivery: DataFrame) -> tuple[DataFrame, Da
     inserted one has none yet.
     """
     stored = without_layout(posts).drop("action").withColumn("_delivered", F.lit(False))
-    delivered = normalize_posts(delivery).withColumns({"loaded_at": F.col("received_at"), "_delivered": F.lit(True)})
+    delivered = normalize_posts(keep_clashing_fields(delivery, JOB_COLUMNS))
+    delivered = delivered.withColumns({"loaded_at": F.col("received_at"), "_delivered": F.lit(True)})
     rows = stored.unionByName(delivered, allowMissingColumns=True)
     is_delivered = F.col("_delivered")
     precedence = F.struct(
@@ -100,10 +101,11 @@ def drop_reloaded(posts: DataFrame) -> DataFrame:
     )
 
 
-def _is_swapped() -> Column:
+def is_swapped() -> Column:
+    """Whether a post's location is an unswapped copy of its ``geo``."""
     lon, lat = points.lon_lat("geo", latitude_first=True)
     first, second = points.lon_lat("location")
-    return points.in_range(lon, lat) & (lon != lat) & (first == lat) & (second == lon)
+    return (points.in_range(lon, lat) & (lon != lat) & (first == lat) & (second == lon)).eqNullSafe(True)
 
 
 def swapped_locations(posts: DataFrame) -> DataFrame:
@@ -112,12 +114,12 @@ def swapped_locations(posts: DataFrame) -> DataFrame:
     ``was_searchable`` marks those whose wrong location is a real place, so that they have been counted there.
     """
     lon, lat = points.lon_lat("geo", latitude_first=True)
-    return posts.where(_is_swapped()).select(
+    return posts.where(is_swapped()).select(
         "record_id", lon.alias("lon"), lat.alias("lat"), lon.between(-90.0, 90.0).alias("was_searchable")
     )
 
 
 def repair_swapped(posts: DataFrame) -> DataFrame:
     """All posts, with the locations of :func:`swapped_locations` put right and nothing else changed."""
-    repaired = F.when(_is_swapped(), points.valid_point("geo", latitude_first=True)).otherwise(F.col("location"))
+    repaired = F.when(is_swapped(), points.valid_point("geo", latitude_first=True)).otherwise(F.col("location"))
     return without_layout(posts).withColumn("location", repaired)

@@ -2,31 +2,24 @@
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Iterator
+from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from geoterms.operators.joins import lookup_join
 from geoterms.operators.normalize import delivered_place, delivered_time
-from geoterms.session import ship_with_tasks
+from geoterms.session import materialize
 from geoterms.sources import feed
 
-ship_with_tasks(__name__)
-
-# Objects with one of these fields are messages about the feed, not posts.
-NOTICE_FIELDS = ("delete", "limit")
-
-_JSON_TYPES = {tuple: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 
 
 def validation_report(lines: DataFrame) -> DataFrame:
     """Per file: its blank lines, malformed lines, notices and posts, and the posts without a usable time or place."""
-    notice_schema = StructType([StructField(name, StringType()) for name in NOTICE_FIELDS])
-    is_object, is_blank, is_notice = F.col("is_object"), F.col("is_blank"), F.coalesce(*NOTICE_FIELDS).isNotNull()
+    notice_schema = StructType([StructField(name, StringType()) for name in feed.NOTICE_FIELDS])
+    is_object, is_blank, is_notice = F.col("is_object"), F.col("is_blank"), F.coalesce(*feed.NOTICE_FIELDS).isNotNull()
     is_post = is_object & ~is_notice
     return (
         feed.parse_lines(lines, notice_schema)
@@ -45,40 +38,47 @@ def validation_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def _typed_paths(line: str) -> set[tuple[str, str]]:
-    # Objects are read as tuples of pairs, which keeps both values of a repeated key.
-    pending = list(json.loads(line, object_pairs_hook=tuple, parse_int=float))
-    found = set()
-    while pending:
-        path, value = pending.pop()
-        found.add((path, _JSON_TYPES[type(value)]))
-        if isinstance(value, tuple):
-            pending.extend((f"{path}.{key}", member) for key, member in value)
-        elif isinstance(value, list):
-            pending.extend((f"{path}[]", element) for element in value)
-    return found
-
-
-def _count_typed_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lines = zip(batch["file_name"].to_pylist(), batch["line"].to_pylist())
-        counts = Counter((name, path, kind) for name, line in lines for path, kind in _typed_paths(line))
-        # JSON can spell half a surrogate pair, which no UTF-8 string can hold.
-        rows = [(name, path.encode(errors="replace").decode(), kind, n) for (name, path, kind), n in counts.items()]
-        if rows:
-            yield pa.record_batch(list(map(list, zip(*rows))), names=["file_name", "path", "json_type", "lines"])
+def _shape(line: Column) -> Column:
+    """A JSON text with its keys intact, but every string value emptied and every number made 0."""
+    emptied = F.regexp_replace(line, rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")', "$1$2$3")
+    return F.regexp_replace(emptied, rf'\G((?:"{_STRING_BODY}"|[^"\d-]++)*+)[\d-][\d.eE+-]*+', r"$1\0")
 
 
 def schema_profile(lines: DataFrame) -> DataFrame:
     """Every field ``path`` and ``json_type`` in the feed, with the lines and files that have it.
 
-    A path with two types is where collectors disagree. Schema inference would hide that by widening both to one type,
-    so a small Python helper walks each object and hands back counts per batch.
+    A path with two types is where collectors disagree, which schema inference would hide by widening both to one. Lines
+    are counted by their shape, and only the distinct shapes are taken apart, level by level and to any depth.
     """
+    line, path, value = F.col("line"), F.col("path"), F.col("value")
+    objects = lines.where(feed.is_json_object(line))
+    shapes = materialize(objects.groupBy("file_name", F.btrim(_shape(line), F.lit(" \t")).alias("value")).count())
+    shapes = shapes.withColumn("shape", F.md5("value"))
+
+    def member(suffix: Column, text: Column) -> Column:
+        return F.struct(F.concat(path, suffix).alias("path"), text.alias("value"))
+
+    # Read as strings, members keep their JSON text, and a repeated key keeps both of its values.
+    fields = F.map_entries(F.from_json(value, "MAP<STRING, STRING>"))
+    members = F.when(
+        value.startswith("{"), F.transform(fields, lambda entry: member(F.concat(F.lit("."), entry.key), entry.value))
+    ).otherwise(F.transform(F.from_json(value, "ARRAY<STRING>"), lambda text: member(F.lit("[]"), text)))
+    json_type = (
+        F.when(value.isNull(), "null")
+        .when(value == "", "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value == "0", "number")
+        .otherwise("boolean")
+    )
+    pending, levels = shapes.select("shape", F.lit("").alias("path"), "value").distinct(), []
+    while not levels or not pending.isEmpty():
+        levels.append(materialize(pending.select("shape", F.inline(F.array_distinct(members)))))
+        pending = levels[-1].where(json_type.isin("object", "array"))
+    found = reduce(DataFrame.union, levels)
+    typed = found.select("shape", F.substr(path, F.lit(2)).alias("path"), json_type.alias("json_type")).distinct()
     return (
-        lines.where(feed.is_json_object(F.col("line")))
-        .select("file_name", "line")
-        .mapInArrow(_count_typed_paths, "file_name STRING, path STRING, json_type STRING, lines BIGINT")
+        lookup_join(shapes.drop("value"), materialize(typed), "shape")
         .groupBy("path", "json_type")
-        .agg(F.sum("lines").alias("line_count"), F.count_distinct("file_name").alias("file_count"))
+        .agg(F.sum("count").alias("line_count"), F.count_distinct("file_name").alias("file_count"))
     )

@@ -55,7 +55,8 @@ def tokenize_posts(posts: DataFrame) -> DataFrame:
 def hit_counts(mode: str, needle: Column) -> tuple[Column, Column]:
     """A post's hits in its text and in its hashtags, over the columns of :func:`with_tokens`.
 
-    ``needle`` is a normalised word or, in regex mode, a valid pattern; a null pattern finds nothing.
+    ``needle`` is a normalised word or, in regex mode, a valid pattern; a null pattern finds nothing. A count is null
+    where a pattern is too deep for Java to match.
     """
     whole_text, tags = F.col("normalized_text"), F.col("tags")
     if mode == REGEX:
@@ -88,17 +89,25 @@ def with_hits(
 
     By default a hit is a token or a whole hashtag equal to the word. With ``match_type="substring"`` it need only
     contain the word; any other match type means exact. ``regex`` overrides the match type: the word is then a
-    Java pattern, and hits are its matches in the whole text plus the hashtags that have one.
+    Java pattern, and hits are its matches in the whole text plus the hashtags that have one. A text or hashtag list
+    on which the pattern exhausts Java's stack counts 0, and its post is marked ``unmatchable``.
     """
     mode = REGEX if regex else SUBSTRING if match_type == SUBSTRING else EXACT
     in_text, in_tags = hit_counts(mode, needle_for(posts, word, mode))
     return (
         with_tokens(posts)
         .withColumns({"text_hits": in_text, "tag_hits": in_tags if include_hashtags else F.lit(0).cast("long")})
-        .withColumn("hits", F.col("text_hits") + F.col("tag_hits"))
+        .withColumns(settled_hits())
     )
 
 
+def settled_hits() -> dict[str, Column]:
+    """Over :func:`hit_counts` as ``text_hits`` and ``tag_hits``: both with 0 for null, their sum, and ``unmatchable``."""
+    in_text, in_tags = F.zeroifnull("text_hits"), F.zeroifnull("tag_hits")
+    unmatchable = F.isnull("text_hits") | F.isnull("tag_hits")
+    return {"text_hits": in_text, "tag_hits": in_tags, "hits": in_text + in_tags, "unmatchable": unmatchable}
+
+
 def mentions_of(posts: DataFrame, word: str, **options) -> DataFrame:
     """The posts that have a hit for the word, with the columns of :func:`with_hits`."""
     return with_hits(posts, word, **options).where(F.col("hits") > 0)

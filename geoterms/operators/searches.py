@@ -7,21 +7,17 @@ request finds nothing and does not disturb the others.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoterms.functions import points, text, times
-from geoterms.operators.circles import join_circles
-from geoterms.operators.counting import posts_and_hits, zero_filled
-from geoterms.operators.matching import EXACT, REGEX, SUBSTRING, hit_counts, with_tokens
-from geoterms.operators.selection import dated, located
-
-_log = logging.getLogger(__name__)
+from geoterms.operators.circles import CircleIndex, Lookup
+from geoterms.operators.counting import posts_and_hits, sums, zero_filled
+from geoterms.operators.matching import EXACT, REGEX, SUBSTRING, hit_counts, settled_hits, with_tokens
+from geoterms.operators.selection import located, within_interval
+from geoterms.session import materialize
 
 REGION_COLUMNS = ("search_id", "lon", "lat", "radius_m", "start_s", "end_s")
-_PROBLEMS_LOGGED = 20
 
 
 def region_status() -> Column:
@@ -50,18 +46,19 @@ def search_problems(searches: DataFrame) -> DataFrame:
     return listed.select("search_id", F.explode("problems").alias("problem"))
 
 
-def log_problems(searches: DataFrame) -> None:
-    """Warn about faulty requests, so that their zeros are not taken for real answers."""
-    first = search_problems(searches).orderBy("search_id", "problem").take(_PROBLEMS_LOGGED + 1)
-    if first:
-        named = ", ".join(f"{row.search_id} ({row.problem})" for row in first[:_PROBLEMS_LOGGED])
-        more = " and others; search_problems() lists them all" if len(first) > _PROBLEMS_LOGGED else ""
-        _log.warning("requests that can find nothing: %s%s", named, more)
+def matching_problems(hits: DataFrame) -> DataFrame:
+    """Like :func:`search_problems`, for the requests that :func:`search_hits` or a tally shows to fail on some post."""
+    return hits.where("unmatchable").select("search_id", F.lit("pattern_too_deep").alias("problem")).distinct()
+
 
+def _in_time(of_post: Lookup) -> Column:
+    return times.within_interval(of_post("timestamp"), F.col("start_s"), F.col("end_s"))
 
-def _select(places: DataFrame, requests: DataFrame) -> DataFrame:
-    in_time = times.within_interval(F.col("timestamp"), F.col("start_s"), F.col("end_s"))
-    return join_circles(places, requests, also=in_time)
+
+def _in_period(posts: DataFrame, requests: DataFrame) -> DataFrame:
+    """The located posts from the first request's start to the last one's end."""
+    start, end = requests.agg(F.zeroifnull(F.min("start_s")), F.zeroifnull(F.max("end_s"))).first()
+    return within_interval(located(posts), start=start, end=end)
 
 
 def _prepared(searches: DataFrame) -> DataFrame:
@@ -77,45 +74,58 @@ def _prepared(searches: DataFrame) -> DataFrame:
 
 
 def search_hits(posts: DataFrame, searches: DataFrame, *keep: str) -> DataFrame:
-    """One row per request and post that it selects: ``search_id``, the kept post columns, and ``hits``, possibly 0.
+    """One row per request and post that it selects: ``search_id``, the kept columns, ``hits`` and ``unmatchable``.
 
-    Each post is normalised and tokenised once, however many requests select it. ``posts`` may be a stream.
+    The scan skips days and places that no request asks about. Only selected posts are normalised and tokenised, each
+    once however many requests select it. ``posts`` may be a stream.
     """
-    mode, needle = F.col("mode"), F.col("needle")
+    requests = materialize(_prepared(searches))
+    index = CircleIndex(requests)
+    selected = index.narrow(_in_period(posts, requests), _in_time)
+    needed = dict.fromkeys((*keep, "lon", "lat", "timestamp", "normalized_text", "tokens", "tags"))
+    pairs = index.pair(with_tokens(selected).select(*needed), _in_time)
 
-    def hits_if(chosen: str) -> Column:
-        in_text, in_tags = hit_counts(chosen, needle)
-        return F.when(mode == chosen, in_text + F.when(F.col("include_hashtags"), in_tags).otherwise(0))
+    mode = F.col("mode")
+    in_text, in_tags = (
+        F.when(mode == EXACT, exact).when(mode == SUBSTRING, substring).otherwise(regex)
+        for exact, substring, regex in zip(*(hit_counts(each, F.col("needle")) for each in (EXACT, SUBSTRING, REGEX)))
+    )
+    counted = pairs.withColumns({"text_hits": in_text, "tag_hits": F.when(F.col("include_hashtags"), in_tags).otherwise(0)})
+    return counted.withColumns(settled_hits()).select("search_id", *keep, "hits", "unmatchable")
 
-    needed = dict.fromkeys((*keep, "lon", "lat", "timestamp", "normalized_text", "tokens", "tags"))
-    pairs = _select(with_tokens(dated(located(posts))).select(*needed), _prepared(searches))
-    return pairs.select("search_id", *keep, F.coalesce(*map(hits_if, (EXACT, SUBSTRING, REGEX))).alias("hits"))
 
+def search_tally(posts: DataFrame, searches: DataFrame) -> DataFrame:
+    """Per request and ``day`` with a selected post: ``post_count``, ``occurrences``, ``matching_posts``, ``unmatchable``."""
+    matching, unmatchable = F.count_if(F.col("hits") > 0), F.max("unmatchable")
+    by_day = search_hits(posts, searches, "day").groupBy("search_id", "day")
+    return by_day.agg(*posts_and_hits(), matching.alias("matching_posts"), unmatchable.alias("unmatchable"))
 
-def search_totals(posts: DataFrame, searches: DataFrame) -> DataFrame:
+
+def tally_totals(tally: DataFrame, searches: DataFrame) -> DataFrame:
     """Per request: its ``occurrences`` and the number of ``matching_posts``; both 0 if there are none."""
-    totals = (
-        search_hits(posts, searches)
-        .groupBy("search_id")
-        .agg(F.sum("hits").alias("occurrences"), F.count_if(F.col("hits") > 0).alias("matching_posts"))
-    )
+    totals = tally.groupBy("search_id").agg(*sums("occurrences", "matching_posts"))
     return searches.join(totals, "search_id", "left").select("search_id", *zero_filled("occurrences", "matching_posts"))
 
 
-def search_series(posts: DataFrame, searches: DataFrame) -> DataFrame:
+def tally_series(tally: DataFrame) -> DataFrame:
     """Per request and UTC day on which it selects a post: its ``occurrences``, possibly 0."""
-    totals = search_hits(posts, searches, "day").groupBy("search_id", "day").agg(F.sum("hits").alias("occurrences"))
-    return totals.withColumn("day", times.day_label())
+    return tally.select("search_id", times.day_label(), "occurrences")
+
+
+def search_totals(posts: DataFrame, searches: DataFrame) -> DataFrame:
+    return tally_totals(search_tally(posts, searches), searches)
+
+
+def search_series(posts: DataFrame, searches: DataFrame) -> DataFrame:
+    return tally_series(search_tally(posts, searches))
 
 
 def search_region_counts(posts: DataFrame, searches: DataFrame) -> DataFrame:
     """Per request: its :func:`region_status` and the ``post_count`` of its circle and interval, whatever the text."""
-    places = dated(located(posts)).select("lon", "lat", "timestamp")
-    counts = (
-        _select(places, answerable(searches).select(*REGION_COLUMNS))
-        .groupBy("search_id")
-        .agg(F.count("*").alias("post_count"))
-    )
+    requests = answerable(searches).select(*REGION_COLUMNS)
+    index = CircleIndex(requests)
+    places = index.nearby(_in_period(posts, requests)).select("lon", "lat", "timestamp")
+    counts = index.pair(places, _in_time).groupBy("search_id").agg(F.count("*").alias("post_count"))
     answers = searches.join(counts, "search_id", "left")
     return answers.select("search_id", region_status().alias("status"), *zero_filled("post_count"))
 
@@ -123,10 +133,11 @@ def search_region_counts(posts: DataFrame, searches: DataFrame) -> DataFrame:
 def explain_empty_searches(posts: DataFrame, searches: DataFrame) -> DataFrame:
     """For each request without a hit, the ``reason`` and the ``post_count`` of its region.
 
-    The reason is its first fault as in :func:`search_problems`, or else ``no_posts`` or ``no_hits``.
+    The reason is its first fault as in :func:`search_problems`, or else ``pattern_too_deep``, ``no_posts`` or ``no_hits``.
     """
-    found = search_hits(posts, searches).groupBy("search_id").agg(*posts_and_hits())
+    too_deep = F.when(F.max("unmatchable"), "pattern_too_deep").alias("failure")
+    found = search_hits(posts, searches).groupBy("search_id").agg(*posts_and_hits(), too_deep)
     faults = searches.select("search_id", F.get(_problems(), 0).alias("fault"))
-    reason = F.coalesce("fault", F.when(F.isnull("post_count"), "no_posts").otherwise("no_hits"))
+    reason = F.coalesce("fault", "failure", F.when(F.isnull("post_count"), "no_posts").otherwise("no_hits"))
     empty = faults.join(found, "search_id", "left").where(F.zeroifnull("occurrences") == 0)
     return empty.select("search_id", reason.alias("reason"), *zero_filled("post_count"))

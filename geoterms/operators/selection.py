@@ -63,10 +63,8 @@ def within_radius(posts: DataFrame, *, lon: float, lat: float, radius_m: float)
 
 @lru_cache
 def _circle_test(lon: float, lat: float, radius_m: float) -> tuple[Column, Column]:
-    west, east, south, north = sphere.bounding_box(lon, lat, radius_m)
-    x, distance = F.col("lon"), sphere.distance_m(lon, lat, "lon", "lat")
-    in_box = F.col("lat").between(south, north) & (x.between(west, east) | (x >= west + 360) | (x <= east - 360))
-    return distance, in_box & (distance <= radius_m)
+    distance = sphere.distance_m(lon, lat, "lon", "lat")
+    return distance, sphere.in_box(*sphere.bounding_box(lon, lat, radius_m)) & (distance <= radius_m)
 
 
 def within_interval(posts: DataFrame, *, start: int, end: int) -> DataFrame:

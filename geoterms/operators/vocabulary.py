@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoterms.functions import points, times
-from geoterms.operators.circles import in_areas, join_circles
+from geoterms.operators.circles import CircleIndex, join_circles
 from geoterms.operators.counting import degree_cell
 from geoterms.operators.joins import lookup_join
 from geoterms.operators.matching import count_words, each_word, with_words
@@ -34,8 +34,9 @@ def word_index(posts: DataFrame, *, cells_per_degree: int = 10) -> DataFrame:
 
 def top_words_by_area(posts: DataFrame, areas: DataFrame, *, limit: int = 50) -> DataFrame:
     """Each area's most frequent words, with their ``occurrences`` and the posts that have them (``mentions``)."""
-    worded = with_words(located(posts)).select("lon", "lat", "tokens", "words")
-    counts = count_words(in_areas(worded, areas), "area_id")
+    index = CircleIndex(areas.select("area_id", "lon", "lat", "radius_m"))
+    worded = with_words(index.narrow(located(posts))).select("lon", "lat", "tokens", "words")
+    counts = count_words(index.pair(worded), "area_id")
     best = top_per_group(counts, "area_id", [F.desc("occurrences"), "word"], limit)
     return best.select("area_id", "rank", "word", "occurrences", "mentions")
 

@@ -12,7 +12,7 @@ from geoterms.operators.matching import mentions_of
 from geoterms.operators.selection import located, within_interval
 from geoterms.plans import sql
 from geoterms.plans.settings import EVENT_WORD, FIRST_DAY, FLOOD_WEEK, LAST_DAY, NIGHTLIFE_WORD
-from geoterms.sources.dataset import load, load_for_text_work
+from geoterms.sources.dataset import load
 
 SWEEP_RADII_M = [100, 1_000, 5_000, 25_000, 100_000]
 
@@ -20,7 +20,7 @@ _TO_CENTRE = sql.distance("a.lon", "a.lat", "p.lon", "p.lat")
 
 
 def _posts_and_areas(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load_for_text_work(spark, data_dir), load(spark, data_dir, "watch_areas")
+    return load(spark, data_dir, "posts"), load(spark, data_dir, "watch_areas")
 
 
 def area_posts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from geoterms.plans.settings import (
     TOWN,
 )
 from geoterms.session import scratch_path
-from geoterms.sources.dataset import load, load_for_text_work
+from geoterms.sources.dataset import load
 
 
 def region_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ FROM (SELECT *, unnest(['hour', 'week', 'month']) AS grain FROM {sql.selected(TO
 
 def word_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where "flood" is said, on world grids of 1°, 0.1° and 0.01°."""
-    return counting.heatmap(load_for_text_work(spark, data_dir), EVENT_WORD)
+    return counting.heatmap(load(spark, data_dir, "posts"), EVENT_WORD)
 
 
 WORD_HEATMAP_SQL = f"""

@@ -10,7 +10,7 @@ from geoterms.operators.matching import mentions_of
 from geoterms.operators.selection import dated, in_region, located
 from geoterms.plans import sql
 from geoterms.plans.settings import ALL_TIME, EVENT_WORD, TOWN
-from geoterms.sources.dataset import load, load_for_text_work
+from geoterms.sources.dataset import load
 
 _HASHTAG_USES = f"(SELECT * FROM (SELECT *, unnest(tags) AS hashtag FROM {sql.POSTS}) WHERE hashtag <> '')"
 _HASHTAG_PAIRS = f"""
@@ -22,7 +22,7 @@ pairs AS (
 
 def rising_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that gained most on the day before, for each day in town."""
-    return vocabulary.rising_words(in_region(load_for_text_work(spark, data_dir), **TOWN, **ALL_TIME))
+    return vocabulary.rising_words(in_region(load(spark, data_dir, "posts"), **TOWN, **ALL_TIME))
 
 
 RISING_WORDS_SQL = f"""
@@ -84,7 +84,7 @@ SELECT hashtag, score FROM walk WHERE step = 20"""
 
 def word_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected patches of days and places in which "flood" is unusually common."""
-    return hotspots.word_hotspots(load_for_text_work(spark, data_dir), EVENT_WORD)
+    return hotspots.word_hotspots(load(spark, data_dir, "posts"), EVENT_WORD)
 
 
 WORD_HOTSPOTS_SQL = f"""
@@ -106,7 +106,7 @@ FROM hot h JOIN (SELECT n, min(other) AS root FROM reach GROUP BY n) USING (n) J
 
 def corroborated_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each mention of "flood", how many other authors said it within a kilometre and half an hour."""
-    posts = dated(located(load_for_text_work(spark, data_dir))).where(F.isnotnull("user_id"))
+    posts = dated(located(load(spark, data_dir, "posts"))).where(F.isnotnull("user_id"))
     return corroboration.corroborated_mentions(mentions_of(posts, EVENT_WORD))
 
 

@@ -9,30 +9,30 @@ from geoterms.operators import sketches
 from geoterms.operators.selection import in_region
 from geoterms.plans.settings import ALL_TIME, HOME, TOWN
 from geoterms.session import scratch_path
-from geoterms.sources.dataset import load, load_for_text_work
+from geoterms.sources.dataset import load
 
 
 def approx_area_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct authors per area, by day and overall, from stored daily sketches."""
-    daily = sketches.author_sketches(load_for_text_work(spark, data_dir), load(spark, data_dir, "watch_areas"))
+    daily = sketches.author_sketches(load(spark, data_dir, "posts"), load(spark, data_dir, "watch_areas"))
     return sketches.estimate_authors(store_summary(daily, scratch_path(spark, "author-sketches"), ["area_id", "day"]))
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up half a percent or more of each day's words."""
-    return sketches.frequent_words(load_for_text_work(spark, data_dir))
+    return sketches.frequent_words(load(spark, data_dir, "posts"))
 
 
 def approx_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each watched term's daily count, from stored sketches that were built without knowing the terms."""
-    daily = sketches.word_sketches(load_for_text_work(spark, data_dir))
+    daily = sketches.word_sketches(load(spark, data_dir, "posts"))
     stored = store_summary(daily, scratch_path(spark, "word-sketches"), ["day", "counter"])
     return sketches.estimate_term_counts(stored, load(spark, data_dir, "watch_terms"))
 
 
 def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The radii around the town centre that hold a quarter, half and nine tenths of each term's mentions."""
-    posts = load_for_text_work(spark, data_dir)
+    posts = load(spark, data_dir, "posts")
     return sketches.distance_quantiles(posts, load(spark, data_dir, "watch_terms"), **HOME)
 
 

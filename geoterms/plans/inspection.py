@@ -11,7 +11,7 @@ from geoterms.jobs.maintenance import describe_layout
 from geoterms.operators import backfill, inspection
 from geoterms.plans import sql
 from geoterms.plans.maintenance import BACKFILLED
-from geoterms.sources.dataset import load, load_for_text_work, table_path
+from geoterms.sources.dataset import load, table_path
 
 _log = logging.getLogger(__name__)
 
@@ -96,7 +96,7 @@ SELECT 2, count(*) FILTER (new_ts IS NULL OR location IS NULL AND NOT gains_plac
 
 def source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts whose time fields differ by a second or more, or whose places differ by over 10 m."""
-    return backfill.source_conflicts(load_for_text_work(spark, data_dir))
+    return backfill.source_conflicts(load(spark, data_dir, "posts"))
 
 
 SOURCE_CONFLICTS_SQL = f"""

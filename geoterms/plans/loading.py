@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoterms.functions import points
-from geoterms.jobs import ingest, maintenance
+from geoterms.jobs import ingest, maintenance, withdrawals
 from geoterms.operators import feed_checks
 from geoterms.operators.counting import daily_totals
 from geoterms.operators.selection import in_region
@@ -14,7 +14,7 @@ from geoterms.plans import sql
 from geoterms.plans.settings import ALL_TIME, LOCAL_WORD, TOWN
 from geoterms.session import scratch_path
 from geoterms.sources import feed
-from geoterms.sources.dataset import load, load_for_text_work, table_path
+from geoterms.sources.dataset import load, table_path
 from geoterms.sources.post_table import scan_posts
 from geoterms.sources.schemas import FEED
 
@@ -28,7 +28,7 @@ def restored_feed(spark: SparkSession, data_dir: str) -> str:
 
 def feed_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed file: broken lines, notices, and posts without a usable time or place."""
-    return feed_checks.validation_report(load_for_text_work(spark, data_dir, "feed_lines"))
+    return feed_checks.validation_report(load(spark, data_dir, "feed_lines"))
 
 
 FEED_VALIDATION_REPORT_SQL = f"""
@@ -46,7 +46,7 @@ GROUP BY file_name"""
 
 def feed_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's nested fields and their JSON types."""
-    return feed_checks.schema_profile(load_for_text_work(spark, data_dir, "feed_lines"))
+    return feed_checks.schema_profile(load(spark, data_dir, "feed_lines"))
 
 
 FEED_SCHEMA_PROFILE_SQL = rf"""
@@ -99,6 +99,23 @@ SELECT l.file_name, count(p.line_id) AS stored_rows, count(DISTINCT p.id) AS dis
 FROM feed_lines l LEFT JOIN {sql.FEED} p ON l.line_id = p.line_id GROUP BY l.file_name"""
 
 
+def apply_delete_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load half of the feed files and then the rest, honouring delete notices, and list the posts that remain."""
+    folder, table = restored_feed(spark, data_dir), scratch_path(spark, "posts")
+    half = feed.list_feed_files(spark, folder).count() // 2 or 1
+    ingest.ingest_new_files(spark, folder, table, schema=FEED, honour_deletes=True, files_per_load=half, max_loads=1)
+    ingest.ingest_new_files(spark, folder, table, schema=FEED, honour_deletes=True)
+    withdrawals.log_outcome(spark, table)
+    return scan_posts(spark, table).select(F.col(feed.FILE_COLUMN).alias("file_name"), "id", "user_id", "text")
+
+
+APPLY_DELETE_NOTICES_SQL = f"""
+WITH objects AS {sql.FEED}
+SELECT file_name, id, "user".id AS user_id, text FROM objects post
+WHERE coalesce("delete", "limit") IS NULL
+    AND NOT EXISTS (FROM objects notice WHERE TRY_CAST(notice."delete" ->> '$.status.id' AS BIGINT) = post.id)"""
+
+
 def feed_to_word_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole path: load the feed files, then read the daily series of "boulder" in town from the stored table."""
     table = scratch_path(spark, "posts")

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoterms.functions import points
+from geoterms.functions import points, times
 from geoterms.jobs import maintenance
 from geoterms.operators import inspection
+from geoterms.operators.circles import in_areas
+from geoterms.operators.selection import dated, located
 from geoterms.plans import sql
+from geoterms.plans.settings import NEW_YEARS_EVE
 from geoterms.session import scratch_path
+from geoterms.sources import post_table
 from geoterms.sources.dataset import load, table_path
 from geoterms.sources.post_table import scan_posts
 
@@ -39,6 +43,32 @@ SELECT record_id, id, text, new_ts AS "timestamp", new_point[1] AS lon, new_poin
 FROM {BACKFILLED}"""
 
 
+def backfill_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill a table where it lies: once, again after it has grown, and a third time; list which run changed a post."""
+    posts, table = load(spark, data_dir, "posts"), scratch_path(spark, "posts")
+    is_early = F.col("loaded_at") < F.timestamp_seconds(F.lit(NEW_YEARS_EVE["start"]))
+
+    def repaired_after(run: int) -> DataFrame:
+        maintenance.backfill_table(spark, table, table)
+        stored = scan_posts(spark, table)
+        repaired = stored.where("backfilled" if "backfilled" in stored.columns else "false")
+        return repaired.select("record_id", F.lit(run).alias("run"))
+
+    post_table.rewrite_posts(posts.where(is_early), table)
+    runs = repaired_after(1)
+    post_table.append_stored_posts(posts.where(~is_early), table, name="later")
+    runs = runs.union(repaired_after(2)).union(repaired_after(3))
+    first_runs = runs.groupBy("record_id").agg(F.min("run").alias("repaired_in"))
+    final = scan_posts(spark, table).select("record_id", "timestamp", *points.lon_lat_columns())
+    return final.join(first_runs, "record_id", "left")
+
+
+BACKFILL_IN_PLACE_SQL = f"""
+SELECT record_id, new_ts AS "timestamp", new_point[1] AS lon, new_point[2] AS lat,
+    CASE WHEN gains_time OR gains_place THEN if(epoch(loaded_at) < {NEW_YEARS_EVE["start"]}, 1, 2) END AS repaired_in
+FROM {BACKFILLED}"""
+
+
 def rewrite_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the table with its gaps filled, and list the stored times beside the untouched raw ones."""
     return _backfilled(spark, data_dir).select("record_id", "loaded_at", "timestamp", "timestamp_ms", "created_at")
@@ -110,6 +140,40 @@ FROM (SELECT *, geo.coordinates[1] AS a, geo.coordinates[2] AS b FROM posts)
 WHERE abs(a) <= 90 AND abs(b) <= 180 AND a <> b AND location.coordinates[1] = a AND location.coordinates[2] = b"""
 
 
+def repair_and_recount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all upkeep as one job, and compare each watched area's daily posts before and after it."""
+    source, table = table_path(data_dir, "posts"), scratch_path(spark, "posts")
+    maintenance.upkeep_table(spark, source, load(spark, data_dir, "post_updates"), table)
+    before, after = (
+        dated(located(scan_posts(spark, path))).select("lon", "lat", "day", F.lit(path == table).alias("cleaned"))
+        for path in (source, table)
+    )
+    return (
+        in_areas(before.union(after), load(spark, data_dir, "watch_areas"))
+        .groupBy("area_id", times.day_label())
+        .agg(F.count_if(~F.col("cleaned")).alias("posts_before"), F.count_if("cleaned").alias("posts_after"))
+    )
+
+
+REPAIR_AND_RECOUNT_SQL = f"""
+WITH kept AS (
+    SELECT *, location.coordinates[1:2] = geo.coordinates[1:2] AND {sql.GEO} IS NOT NULL AS swapped FROM {BACKFILLED}
+    QUALIFY id IS NULL OR row_number() OVER (PARTITION BY id ORDER BY loaded_at, record_id) = 1
+), settled AS (
+    SELECT record_id, last("timestamp" ORDER BY issued_at, update_id) FILTER ("timestamp" IS NOT NULL) AS set_ts,
+        last(location.coordinates ORDER BY issued_at, update_id) FILTER ({sql.LOCATION} IS NOT NULL) AS set_point
+    FROM post_updates GROUP BY record_id
+), states AS (
+    SELECT ts, point, false AS cleaned FROM {sql.POSTS}
+    UNION ALL
+    SELECT coalesce({sql.utc("set_ts")}, new_ts), coalesce(set_point, if(swapped, {sql.GEO}, {sql.place("new_point")})), true
+    FROM kept LEFT JOIN settled USING (record_id))
+SELECT area_id, {sql.day("ts")} AS day, count(*) FILTER (NOT cleaned) AS posts_before,
+    count(*) FILTER (cleaned) AS posts_after
+FROM states JOIN watch_areas ON point IS NOT NULL AND {sql.distance("lon", "lat", "point[1]", "point[2]")} <= radius_m
+WHERE ts IS NOT NULL GROUP BY ALL"""
+
+
 def _organised(spark: SparkSession, data_dir: str) -> DataFrame:
     table = scratch_path(spark, "posts")
     maintenance.organise_table(spark, table_path(data_dir, "posts"), table)

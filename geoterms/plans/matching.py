@@ -9,7 +9,7 @@ from geoterms.operators.matching import EXACT, REGEX, SUBSTRING
 from geoterms.operators.selection import text_and_hashtags
 from geoterms.plans import sql
 from geoterms.plans.settings import EVENT_WORD, WEATHER_PATTERN
-from geoterms.sources.dataset import load, load_for_text_work
+from geoterms.sources.dataset import load
 
 
 def project_text_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ EXTRACT_HASHTAGS_SQL = f"SELECT record_id, {sql.HASHTAGS} AS hashtags FROM posts
 
 def tokenize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's normalised text, tokens and hashtags."""
-    return matching.tokenize_posts(load_for_text_work(spark, data_dir))
+    return matching.tokenize_posts(load(spark, data_dir, "posts"))
 
 
 TOKENIZE_POSTS_SQL = f"SELECT record_id, norm AS normalized_text, tokens, tags FROM {sql.POSTS}"
@@ -53,7 +53,7 @@ TOKENIZE_SQL = f"SELECT record_id, tokens FROM {sql.POSTS}"
 
 
 def _hits(spark: SparkSession, data_dir: str, *modes: str) -> DataFrame:
-    posts, columns = load_for_text_work(spark, data_dir), []
+    posts, columns = load(spark, data_dir, "posts"), []
     for mode in modes:
         needle = matching.needle_for(posts, WEATHER_PATTERN if mode == REGEX else EVENT_WORD, mode)
         in_text, in_tags = matching.hit_counts(mode, needle)

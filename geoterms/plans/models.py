@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from geoterms.learning import areas, classifiers, forecast, similarity, topics
 from geoterms.plans.settings import EVENT_WORD, FIRST_DAY, LAST_DAY
-from geoterms.sources.dataset import load, load_for_text_work
+from geoterms.sources.dataset import load
 
 
 def suggest_areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,13 +20,13 @@ def suggest_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_post_town(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest watched town of every post that was not used for training."""
     towns = load(spark, data_dir, "watch_areas").where(F.col("kind") == "town")
-    return classifiers.infer_towns(load_for_text_work(spark, data_dir), towns)
+    return classifiers.infer_towns(load(spark, data_dir, "posts"), towns)
 
 
 def classify_flood_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each mention of "flood" is to mean real high water."""
     judgements = load(spark, data_dir, "mention_labels")
-    return classifiers.classify_mentions(load_for_text_work(spark, data_dir), judgements, EVENT_WORD)
+    return classifiers.classify_mentions(load(spark, data_dir, "posts"), judgements, EVENT_WORD)
 
 
 def forecast_area_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +37,9 @@ def forecast_area_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that are used most like each watched term."""
-    return similarity.similar_words(load_for_text_work(spark, data_dir), load(spark, data_dir, "watch_terms"))
+    return similarity.similar_words(load(spark, data_dir, "posts"), load(spark, data_dir, "watch_terms"))
 
 
 def topics_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subjects that posts talk about, and their shares by area and day."""
-    return topics.topics_by_area(load_for_text_work(spark, data_dir), load(spark, data_dir, "watch_areas"))
+    return topics.topics_by_area(load(spark, data_dir, "posts"), load(spark, data_dir, "watch_areas"))

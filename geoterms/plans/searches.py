@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geoterms.jobs.searches import run_searches
 from geoterms.operators import searches
 from geoterms.plans import sql
-from geoterms.sources.dataset import load, load_for_text_work
+from geoterms.session import scratch_path
+from geoterms.sources.dataset import load
 
 _STATUS = """CASE WHEN abs(lon) > 180 OR abs(lat) > 90 THEN 'bad_centre' WHEN radius_m < 0 THEN 'bad_radius'
     WHEN start_s > end_s THEN 'empty_interval' ELSE 'ok' END"""
@@ -30,15 +32,14 @@ SELECTIONS = f"""(
         AND {sql.distance("s.lon", "s.lat", "p.lon", "p.lat")} <= radius_m)"""
 
 
-def _checked_searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests = load(spark, data_dir, "searches")
-    searches.log_problems(requests)
-    return requests
+def _tally(spark: SparkSession, data_dir: str) -> DataFrame:
+    posts, requests = load(spark, data_dir, "posts"), load(spark, data_dir, "searches")
+    return run_searches(posts, requests, scratch_path(spark, "search-problems"))
 
 
 def search_batch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each saved request's word count. Faulty requests are logged and count 0."""
-    return searches.search_totals(load_for_text_work(spark, data_dir), _checked_searches(spark, data_dir))
+    """Each saved request's word count. Faulty requests count 0 and are listed in a table."""
+    return searches.tally_totals(_tally(spark, data_dir), load(spark, data_dir, "searches"))
 
 
 SEARCH_BATCH_TOTALS_SQL = f"""
@@ -47,8 +48,8 @@ FROM searches LEFT JOIN {SELECTIONS} USING (search_id) GROUP BY search_id"""
 
 
 def search_batch_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each saved request's daily series. Faulty requests are logged."""
-    return searches.search_series(load_for_text_work(spark, data_dir), _checked_searches(spark, data_dir))
+    """Each saved request's daily series. Faulty requests are listed in a table."""
+    return searches.tally_series(_tally(spark, data_dir))
 
 
 SEARCH_BATCH_BY_DAY_SQL = f"SELECT search_id, day, {sql.total('hits')} AS occurrences FROM {SELECTIONS} GROUP BY ALL"
@@ -56,7 +57,7 @@ SEARCH_BATCH_BY_DAY_SQL = f"SELECT search_id, day, {sql.total('hits')} AS occurr
 
 def search_batch_region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved request's status, and the number of posts in its circle and interval."""
-    return searches.search_region_counts(load_for_text_work(spark, data_dir), load(spark, data_dir, "searches"))
+    return searches.search_region_counts(load(spark, data_dir, "posts"), load(spark, data_dir, "searches"))
 
 
 SEARCH_BATCH_REGION_COUNTS_SQL = f"""
@@ -66,7 +67,7 @@ FROM {_REQUESTS} LEFT JOIN {SELECTIONS} USING (search_id) GROUP BY ALL"""
 
 def empty_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why saved requests come back empty: a fault in the request, no post in its region, or no post with the word."""
-    return searches.explain_empty_searches(load_for_text_work(spark, data_dir), load(spark, data_dir, "searches"))
+    return searches.explain_empty_searches(load(spark, data_dir, "posts"), load(spark, data_dir, "searches"))
 
 
 EMPTY_SEARCHES_SQL = f"""

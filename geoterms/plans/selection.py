@@ -10,7 +10,7 @@ from geoterms.operators import selection
 from geoterms.operators.counting import daily_totals
 from geoterms.plans import sql
 from geoterms.plans.settings import EVENT_WORD, FLOOD_WEEK, HOME, TOWN
-from geoterms.sources.dataset import load, load_for_text_work
+from geoterms.sources.dataset import load
 
 
 def within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ DAY_BUCKET_SQL = f"SELECT record_id, day FROM {sql.POSTS}"
 
 def sort_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The worldwide daily series of "flood", oldest day first, to hold a local series against."""
-    return daily_totals(load_for_text_work(spark, data_dir), EVENT_WORD).orderBy("day")
+    return daily_totals(load(spark, data_dir, "posts"), EVENT_WORD).orderBy("day")
 
 
 SORT_BY_DAY_SQL = f"""

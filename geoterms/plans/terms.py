@@ -10,13 +10,13 @@ from geoterms.operators import epicentres, terms
 from geoterms.operators.selection import in_region
 from geoterms.plans import sql
 from geoterms.plans.settings import ALL_TIME, FIRST_DAY, LAST_DAY, REGION, TOWN
-from geoterms.sources.dataset import load, load_for_text_work
+from geoterms.sources.dataset import load
 
 _TOWN_HITS = sql.term_hits(sql.selected(TOWN, ALL_TIME))
 
 
 def _posts_and_terms(spark: SparkSession, data_dir: str, circle: Mapping[str, float]) -> tuple[DataFrame, DataFrame]:
-    return in_region(load_for_text_work(spark, data_dir), **circle, **ALL_TIME), load(spark, data_dir, "watch_terms")
+    return in_region(load(spark, data_dir, "posts"), **circle, **ALL_TIME), load(spark, data_dir, "watch_terms")
 
 
 def match_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def term_epicentres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_companions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that most often share a post with each term, for widening a search."""
-    return terms.companions(load_for_text_work(spark, data_dir), load(spark, data_dir, "watch_terms"))
+    return terms.companions(load(spark, data_dir, "posts"), load(spark, data_dir, "watch_terms"))
 
 
 TERM_COMPANIONS_SQL = f"""

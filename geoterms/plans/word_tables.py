@@ -10,12 +10,12 @@ from geoterms.jobs import summaries
 from geoterms.plans import sql
 from geoterms.plans.settings import EVENT_WORD, NEW_YEARS_EVE
 from geoterms.session import scratch_path
-from geoterms.sources.dataset import load_for_text_work
+from geoterms.sources.dataset import load
 
 
 def word_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of every word's counts by day and cell of 0.1°, and list it."""
-    index = summaries.build_word_index(load_for_text_work(spark, data_dir), scratch_path(spark, "word-index"))
+    index = summaries.build_word_index(load(spark, data_dir, "posts"), scratch_path(spark, "word-index"))
     return index.withColumn("day", times.day_label())
 
 
@@ -29,7 +29,7 @@ WHERE ts IS NOT NULL AND lon IS NOT NULL GROUP BY 1, 2, 3, 4"""
 
 def word_series_from_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the word index, and read from it alone the daily series of "flood" among all located posts."""
-    index = summaries.build_word_index(load_for_text_work(spark, data_dir), scratch_path(spark, "word-index"))
+    index = summaries.build_word_index(load(spark, data_dir, "posts"), scratch_path(spark, "word-index"))
     return summaries.series_from_index(index, EVENT_WORD)
 
 
@@ -40,7 +40,7 @@ FROM {sql.POSTS} WHERE ts IS NOT NULL AND lon IS NOT NULL AND {sql.hits(EVENT_WO
 
 def word_counts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words loaded before New Year's Eve, then merge in the rest, which is offered twice and counts once."""
-    posts, table = load_for_text_work(spark, data_dir), scratch_path(spark, "word-counts")
+    posts, table = load(spark, data_dir, "posts"), scratch_path(spark, "word-counts")
     is_new = F.col("loaded_at") >= F.timestamp_seconds(F.lit(NEW_YEARS_EVE["start"]))
     summaries.merge_word_counts(posts.where(~is_new), table, name="history")
     summaries.merge_word_counts(posts.where(is_new), table, name="new")

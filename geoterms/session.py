@@ -81,12 +81,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of everything that ``rows`` are read from, without running a job. Unknown sizes count as huge."""
-    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(inputs.apply(i).computeStats().sizeInBytes()) for i in range(inputs.size()))
-
-
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's Python helpers along with the tasks that call them, so executors need not install geoterms."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

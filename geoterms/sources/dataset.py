@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geoterms.session import input_bytes
 from geoterms.sources.post_table import scan_posts
 
 # Declaring these spares a job per read. The post tables are not declared, because they may carry any further fields.
@@ -25,9 +24,6 @@ SCHEMAS = {
     "watch_terms": "term_id BIGINT, term STRING",
 }
 
-_UNIQUE_KEYS = {"posts": "record_id", "feed_lines": "line_id"}
-_ROW_GROUP_BYTES = 128 << 20
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -39,21 +35,3 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name == "posts":
         return scan_posts(spark, path)
     return (spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read).parquet(path)
-
-
-def spread_over_cores(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Deal out ``rows`` by a unique key if the table that they come from, ``stored``, has too few row groups.
-
-    Work that is costly per row would otherwise leave most cores idle. Filters and column pruning still reach the scan,
-    and larger tables are read as they lie.
-    """
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    if input_bytes(stored) < cores * _ROW_GROUP_BYTES // 2 and len(stored.inputFiles()) < cores / 2:
-        return rows.repartition(cores, key)
-    return rows
-
-
-def load_for_text_work(spark: SparkSession, data_dir: str, name: str = "posts") -> DataFrame:
-    """Read ``posts`` or ``feed_lines``, :func:`spread_over_cores`."""
-    rows = load(spark, data_dir, name)
-    return spread_over_cores(rows, rows, _UNIQUE_KEYS[name])

@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from geoterms.session import session_settings
 from geoterms.sources.files import Storage
 from geoterms.sources.post_table import TABLE_COLUMNS, keep_clashing_fields
 from geoterms.sources.schemas import FEED_CORE, merge_types
 
-_log = logging.getLogger(__name__)
-
-# Holds the raw line of a post in which some value did not fit the schema, so that the value is not lost.
+# Holds the raw line of a post in which some value has no field of its name and type, so that the value is not lost.
 MISFIT_COLUMN = "misfit_line"
 FILE_COLUMN = "source_file"
 # Input fields with these names are stored as ``input_<name>``.
 RESERVED_NAMES = ("user_id", FILE_COLUMN, *TABLE_COLUMNS)
+# Objects with one of these fields are messages about the feed, not posts.
+NOTICE_FIELDS = ("delete", "limit")
 
 _MISFIT_FIELD = StructField(MISFIT_COLUMN, StringType())
 _JSON_OPTIONS = {
@@ -29,6 +28,8 @@ _JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": MISFIT_COLUMN,
 }
+# The end of a key whose value is not null.
+_FILLED_KEY = r'"(?<![^\\]\\")\s*+:(?!\s*+null)'
 
 Source = str | Sequence[str]
 
@@ -37,18 +38,23 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"^[ \t]*\z")
 
 
-def _parse_sealed(line: Column, *fields: StructField) -> Column:
-    """Parse a line inside an envelope that ends in the line's own hash, the ``seal``.
+def _parse_sealed(line: Column, fields: StructType = StructType([_MISFIT_FIELD])) -> Column:
+    """Parse a line as the middle of three ``items``, between two seals that hold the line's own hash.
 
-    Spark's parsers stop after the first value and ignore what follows it. This one gets to the seal only if the line is
-    one value and nothing more.
+    Spark's parsers stop after the first value and ignore what follows it. This one finds both seals in their places
+    only if the line is one value and nothing more.
     """
-    envelope = F.concat(F.lit('{"post":'), line, F.lit(',"seal":'), F.xxhash64(line).cast("string"), F.lit("}"))
-    return F.from_json(envelope, StructType([*fields, StructField("seal", LongType()), _MISFIT_FIELD]), _JSON_OPTIONS)
+    seal = F.concat(F.lit(f'{{"{MISFIT_COLUMN}":'), F.xxhash64(line).cast("string"), F.lit("}"))
+    envelope = F.concat(F.lit('{"items":['), seal, F.lit(","), line, F.lit(","), seal, F.lit("]}"))
+    return F.from_json(envelope, StructType([StructField("items", ArrayType(fields)), _MISFIT_FIELD]), _JSON_OPTIONS)
 
 
 def _is_intact(line: Column, sealed: Column) -> Column:
-    return line.rlike(r"^[ \t]*\{") & sealed["seal"].eqNullSafe(F.xxhash64(line))
+    def has_seals(marks: Column) -> Column:
+        seal = F.xxhash64(line).cast("string")
+        return (F.size(marks) == 3) & (F.get(marks, 0) == seal) & (F.get(marks, 2) == seal)
+
+    return line.rlike(r"^[ \t]*\{") & F.exists(F.array(sealed["items"][MISFIT_COLUMN]), has_seals).eqNullSafe(True)
 
 
 def is_json_object(line: Column) -> Column:
@@ -56,10 +62,6 @@ def is_json_object(line: Column) -> Column:
     return _is_intact(line, _parse_sealed(line))
 
 
-def is_malformed(line: Column) -> Column:
-    return ~(is_blank(line) | is_json_object(line))
-
-
 def decoded_path(uri: Column) -> Column:
     """Undo the percent-encoding of a file's URI."""
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
@@ -96,8 +98,8 @@ def list_feed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def infer_schema(spark: SparkSession, source: Source) -> StructType:
-    """The nested fields that hold a value anywhere in the files."""
-    options = {**_JSON_OPTIONS, "dropFieldIfAllNull": True, "recursiveFileLookup": True}
+    """The nested fields that occur anywhere in the files. One that is always null is a string."""
+    options = {**_JSON_OPTIONS, "recursiveFileLookup": True}
     try:
         with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
             found = spark.read.options(**options).json(source).schema
@@ -109,14 +111,12 @@ def infer_schema(spark: SparkSession, source: Source) -> StructType:
 
 
 def _without_case_twins(kind: DataType) -> DataType:
-    """A table cannot have two fields that differ only in case, so the most lower-case spelling stands for both."""
+    """A table cannot have two fields that differ only in case, so only the most lower-case spelling gets one."""
     if isinstance(kind, ArrayType):
         return ArrayType(_without_case_twins(kind.elementType))
     if not isinstance(kind, StructType):
         return kind
     kept = {field.name.lower(): field for field in sorted(kind, key=lambda field: field.name)}.values()
-    for name in set(kind.names) - {field.name for field in kept}:
-        _log.warning("the field %r is left out, because another differs from it only in case", name)
     return StructType([StructField(field.name, _without_case_twins(field.dataType)) for field in kept])
 
 
@@ -124,20 +124,24 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add the struct ``post``: a line's fields if it is a JSON object, or else null.
 
     One parse both checks and reads an ordinary line. Only a line that trips it is looked at again, to tell a value of
-    the wrong type from broken JSON.
+    the wrong type from broken JSON. A post with such a value, or with fewer values than its line because the schema
+    lacks a key, keeps the line in ``MISFIT_COLUMN``.
     """
-    line, sealed, fields = F.col("line"), F.col("_sealed"), merge_types(FEED_CORE, schema)
+    line, sealed, post = F.col("line"), F.col("_sealed"), F.col("post")
+    fields = merge_types(merge_types(FEED_CORE, schema), StructType([_MISFIT_FIELD]))
     ordinary = _is_intact(line, sealed) & sealed[MISFIT_COLUMN].isNull()
-    with_misfit = merge_types(fields, StructType([_MISFIT_FIELD]))
-    post = F.when(ordinary, sealed["post"]).when(is_json_object(line), F.from_json(line, with_misfit, _JSON_OPTIONS))
-    parsed = lines.withColumn("_sealed", _parse_sealed(line, StructField("post", with_misfit)))
+    read = F.when(ordinary, sealed["items"][1]).when(is_json_object(line), F.from_json(line, fields, _JSON_OPTIONS))
     # Behind a generator the parse happens once, rather than being copied into every later filter on ``post``.
-    return parsed.select(*lines.columns, F.explode(F.array(post)).alias("post"))
+    parsed = lines.withColumn("_sealed", _parse_sealed(line, fields)).withColumn("post", F.explode(F.array(read)))
+    stored = F.to_json(post, {"ignoreNullFields": "true"})
+    lacks_a_value = F.regexp_count(line, F.lit(_FILLED_KEY)) != F.regexp_count(stored, F.lit(_FILLED_KEY))
+    raw_line = F.when(lacks_a_value, line).otherwise(post[MISFIT_COLUMN])
+    return parsed.select(*lines.columns, F.explode(F.array(post.withField(MISFIT_COLUMN, raw_line))).alias("post"))
 
 
-def parsed_posts(lines: DataFrame, schema: StructType) -> DataFrame:
-    """The JSON objects among the lines as raw posts, with ``user_id`` and the name of their file."""
-    objects = parse_lines(lines, schema).where(F.isnotnull("post")).select("post.*", F.col("file_name").alias("_file"))
+def raw_posts(parsed: DataFrame) -> DataFrame:
+    """The JSON objects that :func:`parse_lines` found as raw posts, with ``user_id`` and the name of their file."""
+    objects = parsed.where(F.isnotnull("post")).select("post.*", F.col("file_name").alias("_file"))
     posts = keep_clashing_fields(objects, RESERVED_NAMES).withColumnRenamed("_file", FILE_COLUMN)
     author = F.col("user.id")
     if "input_user_id" in posts.columns:
@@ -145,10 +149,23 @@ def parsed_posts(lines: DataFrame, schema: StructType) -> DataFrame:
     return posts.withColumn("user_id", author)
 
 
+def notice(line: Column) -> Column:
+    """For a JSON object that is a notice, a struct with the ``id`` of the post that it deletes, if any; else null."""
+
+    def read(fields: Column) -> Column:
+        deleted = F.from_json(fields["delete"], "status STRUCT<id: BIGINT>")["status"]["id"]
+        return F.when(F.coalesce(*map(fields.getField, NOTICE_FIELDS)).isNotNull(), F.struct(deleted.alias("id")))
+
+    # Only a line that spells one of the keys, perhaps with escapes, is parsed for them.
+    may_be_one = line.rlike("|".join([*(f'"{name}"' for name in NOTICE_FIELDS), r"\\u00[67]"]))
+    fields = F.from_json(line, StructType([StructField(name, StringType()) for name in NOTICE_FIELDS]), _JSON_OPTIONS)
+    return F.when(may_be_one, F.transform(F.array(fields), read)[0])
+
+
 def read_json_posts(spark: SparkSession, source: Source, schema: StructType | None = None) -> DataFrame:
     """One raw post per JSON object in the files, with an inferred schema unless one is given."""
     lines = read_lines(spark, source)
-    return parsed_posts(lines, infer_schema(spark, source) if schema is None else schema)
+    return raw_posts(parse_lines(lines, infer_schema(spark, source) if schema is None else schema))
 
 
 def restore_feed_files(archive: DataFrame, folder: str) -> None:

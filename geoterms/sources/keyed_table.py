@@ -4,19 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoterms.session import materialize
 from geoterms.sources.table import LOAD_COLUMN, Table
 
 _REMOVED = "removed"
+_MOST_SPANS = 48
+
+
+def spans_of(rows: DataFrame, column: str) -> list[tuple[int, int]]:
+    """A few dozen tight ranges that cover all values of an integer column, for a filter that a scan can use."""
+    blocks = [F.shiftright(F.col(column).cast("long"), bits) for bits in range(0, 64, 4)]
+    sizes = rows.agg(*(F.hll_sketch_estimate(F.hll_sketch_agg(block)) for block in blocks)).first()
+    block = next(block for block, size in zip(blocks, sizes) if size <= _MOST_SPANS)
+    return [(low, high) for _, low, high in rows.groupBy(block).agg(F.min(column), F.max(column)).collect()]
 
 
 class KeyedTable:
     """A table with one row per non-null key, in which a revision costs only the rows that it changes.
 
     Each revision is stored as a load, and reading takes the newest row of every key. Once ``compact_after`` loads have
-    piled up, they are folded into one.
+    piled up, they are folded into one. Loads are sorted by key, so a read ``within`` some ranges of the first key column
+    skips all other files and pages.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], *, compact_after: int = 32) -> None:
@@ -30,9 +41,14 @@ class KeyedTable:
     def has_revision(self, name: str) -> bool:
         return self._table.has_load(name)
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those that match a row of ``only``, whose columns are part of the key."""
+    def read(self, only: DataFrame | None = None, within: Column | None = None) -> DataFrame:
+        """The current rows, or just those that match a row of ``only``, whose columns are part of the key.
+
+        ``within`` filters the stored rows. If it holds for one row of a key, it must hold for all later ones.
+        """
         rows = self._table.read(with_load=True)
+        if within is not None:
+            rows = rows.where(within)
         columns = [name for name in rows.columns if name not in (LOAD_COLUMN, _REMOVED)]
         if only is not None:
             rows = rows.join(only, only.columns, "left_semi")
@@ -42,21 +58,21 @@ class KeyedTable:
             rows = newest.select(*self._key, "newest.*")
         return rows.where(~F.col(_REMOVED)).select(*columns)
 
-    def revise(self, rows: DataFrame, *, name: str, replacing: DataFrame | None = None) -> bool:
+    def revise(
+        self, rows: DataFrame, *, name: str, replacing: DataFrame | None = None, within: Column | None = None
+    ) -> bool:
         """Insert or replace ``rows`` by key. False, and no change, if a revision of this name came before.
 
-        Stored rows that match ``replacing`` (as in :meth:`read`) but are not among ``rows`` are withdrawn.
+        Stored rows that match ``replacing`` and ``within`` (as in :meth:`read`) but are not among ``rows`` are withdrawn.
         """
         if self.has_revision(name):
             return False
         changes = rows.withColumn(_REMOVED, F.lit(False))
         if replacing is not None and self.exists():
-            changes = changes.join(self.read(replacing).select(*self._key), self._key, "full")
-            changes = changes.select(*rows.columns, F.col(_REMOVED).isNull().alias(_REMOVED))
-        self._table.append(self._arranged(changes), name=name)
+            # A withdrawal keeps the row's values, so that it passes the same filters.
+            both = changes.unionByName(self.read(replacing, within).withColumn(_REMOVED, F.lit(True)))
+            changes = both.groupBy(*self._key).agg(F.min_by(F.struct("*"), _REMOVED).alias("row")).select("row.*")
+        self._table.append(materialize(changes).orderBy(*self._key), name=name)
         if len(self._table.current().loads) >= self._compact_after:
-            self._table.replace(self._arranged(self.read().withColumn(_REMOVED, F.lit(False))))
+            self._table.replace(self.read().withColumn(_REMOVED, F.lit(False)).orderBy(*self._key))
         return True
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", self._key[0]).sortWithinPartitions(*self._key)

@@ -7,22 +7,26 @@ filters in :mod:`geoterms.operators.selection` use these columns to skip days, f
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoterms.functions import grid, points, times
-from geoterms.session import input_bytes
 from geoterms.sources.files import literal_glob
 from geoterms.sources.schemas import SEARCHED_FIELDS, conform
-from geoterms.sources.table import LOAD_COLUMN, Attachments, Table
+from geoterms.sources.table import FILE_COLUMN, LOAD_COLUMN, Attachments, Table
 
 LAYOUT_COLUMNS = ("day", "cell", "lon", "lat")
-TABLE_COLUMNS = ("record_id", "loaded_at", LOAD_COLUMN, *LAYOUT_COLUMNS)
+# What maintenance jobs record about a row.
+JOB_COLUMNS = ("action", "backfilled", "copies", "update_count")
+TABLE_COLUMNS = ("record_id", "loaded_at", LOAD_COLUMN, *LAYOUT_COLUMNS, *JOB_COLUMNS)
 
-SMALL_LOAD_SETTING = "spark.geoterms.smallLoadBytes"
-DEFAULT_SMALL_LOAD = 4 << 30
+_ORDER = ("day", "cell", "timestamp")
+# Opens the names of loads whose rows came with their record ids.
+_KEPT_IDS = "kept-ids."
 
 
 def post_table(spark: SparkSession, path: str) -> Table:
@@ -52,22 +56,23 @@ def _place_columns() -> dict[str, Column]:
     return {"cell": F.when(valid, grid.z_order(lon, lat)), "lon": F.when(valid, lon), "lat": F.when(valid, lat)}
 
 
-def organise(posts: DataFrame) -> DataFrame:
-    """Add the layout columns and put the rows in storage order, splitting a busy day over many tasks.
+def deal_out(posts: DataFrame) -> DataFrame:
+    """Add the layout columns and cut the rows into ranges, which keeps each file to one patch of one day.
 
-    A large input is cut into ranges, which keeps each file to one patch of one day; the last range key splits even a
-    heap of identical rows. Finding the ranges takes a pass over the input, which would be wasted on a small one, whose
-    days fill only a file or a few.
+    The last range key splits even a heap of identical rows. Finding the ranges takes a pass over the input.
     """
-    place = _place_columns()
     rows = keep_clashing_fields(without_layout(posts), (*LAYOUT_COLUMNS, LOAD_COLUMN))
-    rows = rows.withColumn("day", times.utc_day(F.col("timestamp")))
-    if input_bytes(posts) <= int(posts.sparkSession.conf.get(SMALL_LOAD_SETTING, str(DEFAULT_SMALL_LOAD))):
-        rows = rows.hint("rebalance", "day").withColumns(place)
-    else:
-        keyed = rows.withColumns({**place, "_origin": F.spark_partition_id()})
-        rows = keyed.repartitionByRange("day", "cell", "timestamp", "_origin").drop("_origin")
-    return rows.sortWithinPartitions("day", "cell", "timestamp")
+    keys = {"day": times.utc_day(F.col("timestamp")), **_place_columns(), "_origin": F.spark_partition_id()}
+    return rows.withColumns(keys).repartitionByRange(*_ORDER, "_origin").drop("_origin")
+
+
+def in_storage_order(posts: DataFrame) -> DataFrame:
+    return posts.sortWithinPartitions(*_ORDER)
+
+
+def organise(posts: DataFrame) -> DataFrame:
+    """The rows as a table stores them: after :func:`deal_out`, and sorted."""
+    return in_storage_order(deal_out(posts))
 
 
 def scan_posts(spark: SparkSession, path: str) -> DataFrame:
@@ -82,6 +87,7 @@ def rewrite_posts(
     *,
     attachments: Attachments | None = None,
     new_ids_after: int | None = None,
+    same_rows: bool = False,
 ) -> None:
     """Make ``posts`` the whole content of the table at ``destination``, which may be the table they were read from.
 
@@ -90,7 +96,29 @@ def rewrite_posts(
     rows = organise(posts)
     if new_ids_after is not None:
         rows = rows.withColumn("record_id", F.coalesce("record_id", _new_record_ids(new_ids_after)))
-    post_table(posts.sparkSession, destination).replace(rows, attachments=attachments)
+    post_table(posts.sparkSession, destination).replace(rows, attachments=attachments, same_rows=same_rows)
+
+
+def posts_in_files(table: Table, files: Sequence[str]) -> DataFrame:
+    return table.read(with_file=True).where(F.col(FILE_COLUMN).isin(*files)).drop(FILE_COLUMN)
+
+
+def replace_files(
+    table: Table,
+    files: Sequence[str],
+    *,
+    unchanged: DataFrame,
+    changed: DataFrame | None = None,
+    attachments: Attachments | None = None,
+) -> None:
+    """Put rows in the place of some files of an organised table. Only the ``changed`` ones are shuffled."""
+    rows = unchanged if changed is None else unchanged.unionByName(deal_out(changed), allowMissingColumns=True)
+    table.append(in_storage_order(rows), name=_KEPT_IDS + uuid.uuid4().hex, attachments=attachments, superseding=files)
+
+
+def append_stored_posts(posts: DataFrame, destination: str, *, name: str) -> bool:
+    """Append rows of another post table as they are, once per ``name``. Their record ids must be new to this one."""
+    return post_table(posts.sparkSession, destination).append(organise(posts), name=_KEPT_IDS + name)
 
 
 def append_posts(
@@ -104,7 +132,7 @@ def append_posts(
     if table.has_load(name):
         return False
     stamps = {"record_id": _new_record_ids(_greatest_stored_id(table)), "loaded_at": F.current_timestamp()}
-    rows = organise(keep_clashing_fields(posts, tuple(stamps))).withColumns(stamps)
+    rows = organise(keep_clashing_fields(posts, (*stamps, *JOB_COLUMNS))).withColumns(stamps)
     return table.append(rows, name=name, attachments=attachments)
 
 
@@ -115,11 +143,12 @@ def _new_record_ids(after: int) -> Column:
 
 
 def _greatest_stored_id(table: Table) -> int:
-    """Ids rise from load to load, so only the newest load that has rows is read."""
-    version = table.current()
+    """New ids lie above all stored ones, so loads are read back only to the last that drew some."""
+    version, greatest = table.current(), 0
     for load in reversed(version.loads if version else []):
         folder = literal_glob(f"{version.folder}/{LOAD_COLUMN}={load}")
-        greatest = table.spark.read.schema("record_id BIGINT").parquet(folder).agg(F.max("record_id")).first()[0]
-        if greatest is not None:
-            return greatest
-    return 0
+        found = table.spark.read.schema("record_id BIGINT").parquet(folder).agg(F.max("record_id")).first()[0]
+        greatest = max(greatest, found or 0)
+        if found is not None and f"-{_KEPT_IDS}" not in load:
+            break
+    return greatest

@@ -5,9 +5,9 @@
     <table>/v000002/load=00000001-<name>/day=2013-12-12/part-....parquet
 
 Each write is a *load*. It is staged out of sight and appears through one folder rename, so it is there in full or not
-at all, and a load whose name the table already knows is skipped. Rewriting a table starts a new version folder;
-readers use the newest, which any Parquet reader can open. Nothing is ever overwritten or removed, so older versions
-stay until the table's owner retires them. A table takes one writer at a time.
+at all, and a load whose name the table already knows is skipped. Rewriting a table starts a new version folder, and
+readers use the newest. A repair of only some files is a load that lists them as superseded. Nothing is ever overwritten
+or removed, so older versions stay until the table's owner retires them. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from geoterms.session import session_defaults, session_settings
@@ -26,8 +27,7 @@ from geoterms.sources.files import Storage, literal_glob
 from geoterms.sources.schemas import merge_types, quoted, types_conflict
 
 LOAD_COLUMN = "load"
-# Matches the paths of the files that a rewrite made: the first load of every version but the first.
-REWRITTEN_FILE = r"/v(?!000001)\d{6}/load=00000001-"
+FILE_COLUMN = "_stored_file"
 
 _MANIFEST = "_load.json"
 _ATTACHMENTS = "_attachments"
@@ -49,7 +49,8 @@ class Version:
     """A table's state at one moment.
 
     ``loads`` are the values of the ``load`` column, oldest first, and ``names`` those of all loads ever taken, in
-    earlier versions too. ``schema`` has every column that any load brought.
+    earlier versions too. ``schema`` has every column that any load brought. ``superseded`` files no longer count, and
+    ``changes`` is how often stored rows were ever changed or removed.
     """
 
     folder: str
@@ -57,6 +58,17 @@ class Version:
     names: list[str]
     schema: StructType
     attachment_kinds: list[str]
+    superseded: list[str]
+    changes: int
+
+    @property
+    def number(self) -> int:
+        return int(self.folder.rpartition("/v")[2])
+
+
+def stored_file() -> Column:
+    """The path, from its version's folder on, of the file that a table's row is read from."""
+    return F.regexp_extract("_metadata.file_path", rf"^.*/(v\d{{6}}/{LOAD_COLUMN}=.*)", 1)
 
 
 class Table:
@@ -80,7 +92,8 @@ class Table:
         first, last = (json.loads(self._storage.read_text(f"{folder}/{children[i]}/{_MANIFEST}")) for i in (0, -1))
         loads = [child.partition("=")[2] for child in children]
         names = first["earlier_loads"] + [load.partition("-")[2] for load in loads]
-        return Version(folder, loads, names, StructType.fromJson(last["schema"]), last["attachments"])
+        repairs = last.get("superseded", []), last.get("changes", 0)
+        return Version(folder, loads, names, StructType.fromJson(last["schema"]), last["attachments"], *repairs)
 
     def exists(self) -> bool:
         return self.current() is not None
@@ -91,15 +104,21 @@ class Table:
     def has_attachment(self, kind: str) -> bool:
         return (version := self.current()) is not None and kind in version.attachment_kinds
 
-    def read(self, *, with_load: bool = False) -> DataFrame:
-        """The rows that the table holds now. Later writes do not change the returned DataFrame."""
+    def read(self, *, with_load: bool = False, with_file: bool = False) -> DataFrame:
+        """The rows that the table holds now. Later writes do not change the returned DataFrame.
+
+        ``with_file`` adds ``FILE_COLUMN``; a filter on that column opens only the files that pass.
+        """
         version = self.current()
         if version is None:
             raise FileNotFoundError(f"no table at {self.path}")
         stored = StructType([*version.schema, StructField(LOAD_COLUMN, StringType())])
         with session_defaults(self.spark, _READ_DEFAULTS):
             rows = self.spark.read.schema(stored).parquet(literal_glob(version.folder))
-        return rows.select(*map(quoted, (stored if with_load else version.schema).names))
+        if version.superseded:
+            rows = rows.where(~stored_file().isin(version.superseded))
+        columns = map(quoted, (stored if with_load else version.schema).names)
+        return rows.select(*columns, *[stored_file().alias(FILE_COLUMN)] * with_file)
 
     def attachment(self, kind: str) -> DataFrame:
         """The rows of one kind, such as malformed lines, that loads stored beside the table's own."""
@@ -107,10 +126,18 @@ class Table:
             raise FileNotFoundError(f"{self.path} has no {kind}")
         return self.spark.read.parquet(f"{literal_glob(self.current().folder)}/*/{_ATTACHMENTS}/{kind}")
 
-    def append(self, rows: DataFrame, *, name: str | None = None, attachments: Attachments | None = None) -> bool:
+    def append(
+        self,
+        rows: DataFrame,
+        *,
+        name: str | None = None,
+        attachments: Attachments | None = None,
+        superseding: Sequence[str] = (),
+    ) -> bool:
         """Add rows, together with any attachments. False, and no change, if a load of this name came before.
 
-        New columns and nested fields extend the table; existing ones must keep their type.
+        New columns and nested fields extend the table; existing ones must keep their type. At the same moment, the
+        rows of the files that the load is ``superseding`` leave the table.
         """
         version = self.current()
         if version is None:
@@ -123,29 +150,34 @@ class Table:
         manifest = {
             "schema": merge_types(version.schema, rows.schema).jsonValue(),
             "attachments": sorted({*version.attachment_kinds, *(attachments or {})}),
+            "superseded": [*version.superseded, *superseding],
+            "changes": version.changes + bool(superseding),
         }
         self._write(staged, rows, attachments or {}, manifest)
         self._publish(staged, f"{version.folder}/{load}", version)
         return True
 
-    def replace(self, rows: DataFrame, *, name: str | None = None, attachments: Attachments | None = None) -> bool:
+    def replace(
+        self, rows: DataFrame, *, name: str | None = None, attachments: Attachments | None = None, same_rows: bool = False
+    ) -> bool:
         """Make ``rows``, which may be derived from this very table, its whole content. Otherwise as ``append``.
 
-        Attachments of kinds that are not given anew move on to the new version.
+        Attachments of kinds that are not given anew move on to the new version. ``same_rows`` promises that the rows
+        are only arranged anew, which lets streams that follow the table go on.
         """
         version = self.current()
         if version is None:
             if self._storage.is_file(self.path) or self._storage.children(self.path):
                 raise FileExistsError(f"{self.path} holds other data; choose a new folder for the table")
-            number, earlier, kept = 1, [], {}
+            number, earlier, changes, kept = 1, [], 0, {}
         elif name in version.names:
             return False
         else:
-            number, earlier = int(version.folder.rpartition("/v")[2]) + 1, version.names
+            number, earlier, changes = version.number + 1, version.names, version.changes + (not same_rows)
             kept = {kind: self.attachment(kind) for kind in version.attachment_kinds}
         load, staged, kept = _load_folder(1, name), self._staging_folder(), {**kept, **(attachments or {})}
         manifest = {"schema": rows.schema.jsonValue(), "attachments": sorted(kept), "earlier_loads": earlier}
-        self._write(f"{staged}/{load}", rows, kept, manifest)
+        self._write(f"{staged}/{load}", rows, kept, {**manifest, "changes": changes})
         self._publish(staged, f"{self.path}/v{number:06d}", version)
         return True
 

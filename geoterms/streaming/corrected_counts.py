@@ -2,6 +2,7 @@
 
 Spark's state store settles the corrections per record, so an old one that arrives late changes nothing. Each batch
 looks up where its records stood, takes them off their old days and adds them to their new ones; nothing is recounted.
+Positions are stored in order of record id, so a batch reads only the pages that hold its own records.
 """
 
 from __future__ import annotations
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from geoterms.functions import points, sphere, times
+from geoterms.functions.logic import any_of
 from geoterms.operators.corrections import settle_updates
 from geoterms.operators.counting import sums
 from geoterms.operators.joins import broadcast_if_small
 from geoterms.operators.selection import checked_circle
 from geoterms.session import cached
-from geoterms.sources.keyed_table import KeyedTable
+from geoterms.sources.keyed_table import KeyedTable, spans_of
 from geoterms.sources.table import Table
 from geoterms.streaming.runner import start_stream
 
@@ -65,10 +67,10 @@ def track_corrected_counts(
         counts, moved = corrected_count_table(spark, destination), _moved(spark, destination)
         position = F.struct("day", "inside")
         batch = broadcast_if_small(settled)
-        in_span = F.col("record_id").between(*settled.agg(F.min("record_id"), F.max("record_id")).first())
+        in_span = any_of(F.col("record_id").between(*span) for span in spans_of(settled, "record_id"))
         known = _origins(spark, destination).read().where(in_span).join(batch, "record_id").withColumn("old", position)
         if moved.exists():
-            earlier = moved.read(batch.select("record_id")).select("record_id", position.alias("earlier"))
+            earlier = moved.read(batch.select("record_id"), in_span).select("record_id", position.alias("earlier"))
             known = known.join(earlier, "record_id", "left").withColumn("old", F.coalesce("earlier", "old"))
         new_day = F.coalesce(times.utc_day(F.col("new_timestamp")), "day")
         new_inside = F.when(F.isnull("new_location"), F.col("inside")).otherwise(is_inside("new_location"))
@@ -83,6 +85,6 @@ def track_corrected_counts(
     origins = _origins(posts.sparkSession, destination)
     day = times.utc_day(F.col("timestamp"))
     start = posts.select("record_id", day.alias("day"), is_inside("location").alias("inside"))
-    origins.append(start.hint("rebalance").sortWithinPartitions("record_id"), name=_START)
+    origins.append(start.orderBy("record_id"), name=_START)
     corrected_count_table(posts.sparkSession, destination).revise(_day_counts(origins.read()), name=_START)
     return start_stream(settle_updates(updates), store, destination, name="corrections", stateful=True, every=every)

@@ -1,8 +1,8 @@
 """Episodes of unbroken talk about a word in each area.
 
 Time is cut into slices as long as the greatest gap allowed, so the mentions of one slice always share an episode.
-The stream keeps one running summary per area and slice, and episodes are chained from those summaries. The work of
-chaining thus depends on the length of the calendar, not on how busy an area is.
+The stream keeps one running summary per area and slice. A batch takes what its slices gained and chains that with the
+stored episodes next to them; the rest of the history is neither read nor written.
 """
 
 from __future__ import annotations
@@ -12,17 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from geoterms.functions import times
+from geoterms.functions.logic import any_of
 from geoterms.operators.circles import in_areas
 from geoterms.operators.counting import sums
 from geoterms.operators.matching import mentions_of
 from geoterms.operators.selection import dated, located
-from geoterms.sources.keyed_table import KeyedTable
+from geoterms.sources.keyed_table import KeyedTable, spans_of
 from geoterms.streaming.runner import start_stream
 
 
 def episode_table(spark: SparkSession, path: str) -> KeyedTable:
     """Per ``area_id`` and episode: ``started_at``, ``ended_at``, ``mentions`` and ``occurrences``."""
-    return KeyedTable(spark, f"{path}/episodes", ["area_id", "started_at"])
+    return KeyedTable(spark, f"{path}/episodes", ["started_at", "area_id"])
 
 
 def _span(start: str, end: str) -> tuple[Column, Column]:
@@ -40,9 +41,10 @@ def mention_slices(posts: DataFrame, areas: DataFrame, word: str, *, max_gap_s:
 
 
 def chain_slices(slices: DataFrame, *, max_gap_s: int) -> DataFrame:
-    """Unite each area's :func:`mention_slices` into episodes, which only a gap of over ``max_gap_s`` ends."""
-    in_order = Window.partitionBy("area_id").orderBy("slice")
-    gap = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
+    """Unite each area's :func:`mention_slices` or episodes into episodes, which a gap of over ``max_gap_s`` ends."""
+    in_order = Window.partitionBy("area_id").orderBy("started_at")
+    ended_before = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.unix_micros("started_at") - F.unix_micros(ended_before)
     return (
         slices.withColumn("opens", gap > max_gap_s * times.MICROS_PER_SECOND)
         .withColumn("episode", F.count_if("opens").over(in_order))
@@ -52,6 +54,13 @@ def chain_slices(slices: DataFrame, *, max_gap_s: int) -> DataFrame:
     )
 
 
+def _gains(slices: DataFrame, before: DataFrame) -> DataFrame:
+    """The slices' present spans, with only the counts that they did not have before."""
+    joined = slices.alias("now").join(before.alias("before"), ["area_id", "slice"], "left")
+    gains = ((F.col(f"now.{n}") - F.zeroifnull(f"before.{n}")).alias(n) for n in ("mentions", "occurrences"))
+    return joined.select("area_id", "now.started_at", "now.ended_at", *gains)
+
+
 def track_word_episodes(
     posts: DataFrame,
     areas: DataFrame,
@@ -66,11 +75,20 @@ def track_word_episodes(
 
     def store(changed: DataFrame, name: str) -> None:
         spark = changed.sparkSession
-        slices = KeyedTable(spark, f"{destination}/slices", ["area_id", "slice"])
+        slices = KeyedTable(spark, f"{destination}/slices", ["slice", "area_id"])
+        episodes, touched, pieces, nearby = episode_table(spark, destination), None, changed.drop("slice"), None
+        if slices.exists():
+            spans, touched = spans_of(changed, "slice"), changed.select("area_id").distinct()
+            before = slices.read(within=any_of(F.col("slice").between(*span) for span in spans))
+            nearby = any_of(
+                (F.col("ended_at") >= F.timestamp_seconds(F.lit((first - 1) * max_gap_s)))
+                & (F.col("started_at") < F.timestamp_seconds(F.lit((last + 2) * max_gap_s)))
+                for first, last in spans
+            )
+            pieces = _gains(changed, before).unionByName(episodes.read(touched, nearby))
+        # Episodes go first: until they are stored, a replayed batch has to find the old slices.
+        episodes.revise(chain_slices(pieces, max_gap_s=max_gap_s), name=name, replacing=touched, within=nearby)
         slices.revise(changed, name=name)
-        touched = changed.select("area_id").distinct()
-        episodes = chain_slices(slices.read(touched), max_gap_s=max_gap_s)
-        episode_table(spark, destination).revise(episodes, name=name, replacing=touched)
 
     summaries = mention_slices(posts, areas, word, max_gap_s=max_gap_s, **options)
     return start_stream(summaries, store, destination, name="episodes", stateful=True, every=every)

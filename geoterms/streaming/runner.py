@@ -7,7 +7,10 @@ part. No stream sets a watermark: posts count however late they are, and one bro
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+import json
+from collections.abc import Callable, Iterator
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +21,7 @@ from geoterms.session import materialize, session_defaults
 from geoterms.sources import feed
 from geoterms.sources.files import Storage, literal_glob
 from geoterms.sources.post_table import without_layout
-from geoterms.sources.table import REWRITTEN_FILE, Table
+from geoterms.sources.table import Table, stored_file
 
 DEFAULT_BATCH_BYTES = 64 << 30
 
@@ -29,6 +32,28 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_START_OPTION = "geoterms.start"
+
+
+@dataclass(frozen=True)
+class _Start:
+    """The state of a table from which a stream set out, as in :class:`geoterms.sources.table.Version`."""
+
+    path: str
+    number: int
+    superseded: list[str]
+    changes: int
+
+    def pin_path(self, destination: str) -> str:
+        return f"{destination}/_checkpoints/_start-{hashlib.sha256(self.path.encode()).hexdigest()[:16]}.json"
+
+    def pinned(self, spark: SparkSession, destination: str) -> _Start | None:
+        storage, path = Storage(spark, str(destination)), self.pin_path(destination)
+        return _Start(**json.loads(storage.read_text(path))) if storage.is_file(path) else None
+
+    def require_unchanged(self, spark: SparkSession) -> None:
+        if Table(spark, self.path).current().changes != self.changes:
+            raise RuntimeError(f"rows of {self.path} changed after this stream began; start it in a new destination")
 
 
 def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -38,16 +63,27 @@ def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStream
 
 
 def parquet_stream(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    resuming: str | None = None,
 ) -> DataFrame:
     """Follow a table or a Parquet folder that only gains files, or replay one file. An empty folder needs a ``schema``.
 
-    A table yields its first content and every later append, but not its rewrites, which would repeat earlier rows.
+    A table yields what it holds now and every later append. Once a job changes stored rows, the stream refuses to go
+    on. Reorganising changes none; to restart a stream after that, name its destination as ``resuming``.
     """
-    reader, source = _file_reader(spark, files_per_batch), literal_glob(str(path))
-    if version := Table(spark, path).current():
-        rows = reader.schema(schema or version.schema).parquet(source, recursiveFileLookup=True)
-        return without_layout(rows.where(~F.col("_metadata.file_path").rlike(REWRITTEN_FILE)))
+    reader, source, table = _file_reader(spark, files_per_batch), literal_glob(str(path)), Table(spark, path)
+    if version := table.current():
+        start = _Start(table.path, version.number, version.superseded, version.changes)
+        start = (resuming and start.pinned(spark, resuming)) or start
+        reader = reader.schema(schema or version.schema).option(_START_OPTION, json.dumps(asdict(start)))
+        file, number = stored_file(), F.substring(stored_file(), 2, 6).cast("int")
+        held_at_start = (number == start.number) & ~file.isin(start.superseded)
+        appended_later = (number > start.number) & ~file.contains("/load=00000001-")
+        return without_layout(reader.parquet(source, recursiveFileLookup=True).where(held_at_start | appended_later))
     fields = spark.read.parquet(source).schema if schema is None else schema
     if Storage(spark, str(path)).is_file(str(path)):
         # A file stream takes a folder or a glob, but not the name of one file.
@@ -82,7 +118,19 @@ def start_stream(
         # Batch numbers would start again, and new rows would be skipped under the names of old batches.
         raise FileNotFoundError(f"{checkpoint} is gone; restore it, or start the stream in a new destination")
 
+    starts = list(_table_starts(rows))
+    for start in starts:
+        pinned = start.pinned(spark, destination)
+        if pinned is None:
+            storage.write_text(start.pin_path(destination), json.dumps(asdict(start)))
+            continue
+        pinned.require_unchanged(spark)
+        if pinned != start:
+            raise ValueError(f"{start.path} was reorganised; give parquet_stream this destination as resuming")
+
     def handle(batch: DataFrame, number: int) -> None:
+        for start in starts:
+            start.require_unchanged(spark)
         # State advances only as the batch is computed, which must happen once even if a replay is skipped by name.
         store(materialize(batch) if stateful else batch, f"{name}-{number}")
 
@@ -94,3 +142,11 @@ def start_stream(
     )
     with session_defaults(spark, _STATE_DEFAULTS):
         return writer.start()
+
+
+def _table_starts(rows: DataFrame) -> Iterator[_Start]:
+    """The starts that :func:`parquet_stream` noted on the tables from which ``rows`` come."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    for source in map(inputs.apply, range(inputs.size())):
+        if source.nodeName() == "StreamingRelation" and source.dataSource().options().contains(_START_OPTION):
+            yield _Start(**json.loads(source.dataSource().options().apply(_START_OPTION)))

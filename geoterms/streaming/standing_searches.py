@@ -6,24 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from geoterms.operators.searches import log_problems, search_hits
+from geoterms.jobs.searches import report_problems
+from geoterms.operators.searches import matching_problems, search_hits, search_problems
+from geoterms.session import materialize
 from geoterms.sources.table import Table
 from geoterms.streaming.runner import start_stream
 
+_PROBLEMS = "problems"
+
 
 def match_table(spark: SparkSession, path: str) -> Table:
     """``search_id``, ``record_id`` and ``hits`` of every match."""
     return Table(spark, path)
 
 
+def reported_problems(spark: SparkSession, path: str) -> DataFrame:
+    """``search_id`` and ``problem`` of the requests that were faulty at the last start, or failed on a post since."""
+    problems, matches = Table(spark, f"{path}/_{_PROBLEMS}").read(), match_table(spark, path)
+    return problems.union(matches.attachment(_PROBLEMS)).distinct() if matches.exists() else problems
+
+
 def match_searches(
     posts: DataFrame, searches: DataFrame, destination: str, *, every: str | None = None
 ) -> StreamingQuery:
-    """Append each match once to a :func:`match_table`. The stream keeps no state; faulty requests are only logged."""
-    log_problems(searches)
+    """Append each match once to a :func:`match_table`. The stream keeps no state, and no faulty request stops it."""
+    report_problems(search_problems(searches), f"{destination}/_{_PROBLEMS}")
+    is_match = F.col("hits") > 0
 
-    def store(matches: DataFrame, name: str) -> None:
-        match_table(matches.sparkSession, destination).append(matches.hint("rebalance"), name=name)
+    def store(batch: DataFrame, name: str) -> None:
+        pairs = materialize(batch)
+        matches, problems = pairs.where(is_match).drop("unmatchable").hint("rebalance"), matching_problems(pairs)
+        match_table(batch.sparkSession, destination).append(matches, name=name, attachments={_PROBLEMS: problems})
 
-    matches = search_hits(posts, searches, "record_id").where(F.col("hits") > 0)
-    return start_stream(matches, store, destination, name="matches", every=every)
+    noteworthy = search_hits(posts, searches, "record_id").where(is_match | F.col("unmatchable"))
+    return start_stream(noteworthy, store, destination, name="matches", every=every)

@@ -78,6 +78,19 @@ BROKEN_LINES = [
     "7",
     "{'id': 1}",
 ]
+FRAGMENTS = [
+    '{"id":7,"screen_name":"x"},"lang":"en"',
+    '{"id":7},{"id":8}',
+    '{"id":7}],"items":[{},{"id":8}',
+    '{"id":7}]}',
+]
+NOTICES = [
+    '{"delete": {"status": {"id": 1, "user_id": 99}}}',
+    '{"\\u0064elete": {"status": {"id": 3}}}',
+    '{"delete": {"status": {"id": null}}}',
+    '{"delete": {"status": {"id": 987654}}}',
+    '{"delete": true, "id": 5}',
+]
 ODD_OBJECTS = [
     "{}",
     ' {"limit": {"track": 5}} ',
@@ -166,7 +179,8 @@ def awkward_tables() -> dict[str, list[dict]]:
         "feed_lines": [
             *lines,
             {"file_name": "only-blank.json", "line": ""},
-            {"file_name": "only-junk.json", "line": "?"},
+            *({"file_name": "only-junk.json", "line": line} for line in ("?", *FRAGMENTS)),
+            *({"file_name": name, "line": line} for name, line in zip(FILE_NAMES * 2, NOTICES)),
         ],
         "post_updates": updates + random.choices(updates, k=50),
         "mention_labels": [

@@ -3,8 +3,7 @@ import json
 import pytest
 
 from geoterms.cli import main
-from geoterms.operators.searches import log_problems
-from tests.builders import HOME, frame, search
+from tests.builders import HOME
 
 REGION = "--lon -105.27 --lat 40.01 --radius-m 5000 --start 0 --end 9999999999".split()
 
@@ -57,9 +56,3 @@ def test_missing_and_senseless_arguments_are_refused(run, awkward_dir, region):
     with pytest.raises(SystemExit) as refusal:
         run("count", f"{awkward_dir}/posts.parquet", *region)
     assert refusal.value.code == 2
-
-
-def test_faulty_requests_are_logged(spark, caplog):
-    requests = [search("a"), search("(", regex=True), search("(", radius_m=-1), search("a", (200, 0))]
-    log_problems(frame(spark, "searches", requests))
-    assert "2 (bad_pattern), 3 (bad_radius), 4 (bad_centre)" in caplog.text

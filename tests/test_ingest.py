@@ -7,12 +7,13 @@ from pathlib import Path
 import pytest
 
 import geoterms
-from geoterms.jobs import ingest
+from geoterms.jobs import ingest, withdrawals
 from geoterms.operators import feed_checks
 from geoterms.sources.schemas import FEED
 from tests.builders import HOME, TOWN, frame, message, point, utc
 from tests.compare import rows_of
-from tests.failures import stopped_before_publishing
+from tests.failures import stopped_after_publishing, stopped_before_publishing
+from tests.work import measured
 
 
 @pytest.fixture
@@ -55,6 +56,51 @@ def test_unknown_and_clashing_fields_are_kept(spark, feed, table):
     assert stored(spark, table, *columns) == [(5, True, (1,), "Monday", "x", "t", None, None)]
 
 
+@pytest.mark.parametrize("schema", [None, FEED], ids=["inferred", "declared"])
+def test_every_value_can_be_read_back_from_its_field_or_its_raw_line(spark, feed, table, schema):
+    extras = [{"Ref": "a"}, {"ref": "b"}, {"Lang": "c"}, {"user": {"ID": 4}}, {"empty": {}}]
+    plain = {"id": 9, "text": ': "quoted": \\', "geo": None, "user": {"id": 1, "screen_name": None}}
+    lines = [{"id": n, **extra} for n, extra in enumerate(extras)]
+    geoterms.ingest_posts(spark, write_lines(feed / "a.json", *lines, plain), table, schema=schema)
+    *rows, plain_row = geoterms.scan_posts(spark, table).orderBy("id").collect()
+    for row, extra in zip(rows, extras, strict=True):
+        assert extra.items() <= (json.loads(row.misfit_line) if row.misfit_line else row.asDict()).items()
+    assert plain_row.misfit_line is None
+
+
+def test_fields_that_are_always_null_or_named_like_job_columns_are_kept(spark, feed, table):
+    geoterms.ingest_posts(spark, write_lines(feed / "a.json", {"id": 1, "never": None, "action": "share"}), table)
+    assert stored(spark, table, "never", "input_action") == [(None, "share")]
+
+
+@pytest.mark.parametrize("schema, passes", [(FEED, 1), (None, 2)], ids=["declared", "inferred"])
+def test_feed_files_are_read_once_and_once_more_to_infer(spark, feed, table, schema, passes):
+    path = write_lines(feed / "a.json", *({"id": n, "timestamp": n} for n in range(99)), "junk")
+    with measured(spark) as work:
+        geoterms.ingest_posts(spark, path, table, schema=schema)
+    assert 100 <= work["text"] <= 100 * passes
+
+
+def test_withdrawn_posts_leave_and_stay_out(spark, feed, table):
+    def deleting(*ids):
+        return [{"delete": {"status": {"id": n}}} for n in ids]
+
+    def run():
+        geoterms.ingest_new_files(spark, str(feed), table, schema=FEED, honour_deletes=True)
+
+    write_lines(feed / "a.json", {"id": 1}, {"id": 1}, {"id": 2}, {"id": None}, {"limit": 5}, *deleting(3, 9, None))
+    run()
+    write_lines(feed / "b.json", {"id": 3}, {"id": 4}, *deleting(1, 1))
+    with stopped_after_publishing():
+        run()
+    run()
+    geoterms.append_delivery(frame(spark, "raw_posts", [message(1, id=1)]), table)
+    assert stored(spark, table, "id") == [(None,), (2,), (4,)]
+    removed = [(None, 1), ("a.json", 1), ("a.json", 1), ("b.json", 3)]
+    assert rows_of(withdrawals.withdrawn_posts(spark, table)) == removed
+    assert rows_of(withdrawals.unmatched_notices(spark, table)) == [("a.json", 9)]
+
+
 def test_a_value_that_does_not_fit_the_table_keeps_its_raw_line(spark, feed, table):
     misfit = {"shares": "100+", "coordinates": {"coordinates": ["x", "y"]}, "id": 2, "new": 1}
     geoterms.ingest_posts(spark, write_lines(feed / "a.json", {"id": 1, "shares": 3}), table)

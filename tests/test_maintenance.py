@@ -1,15 +1,18 @@
 import json
+from pathlib import Path
 
 import pytest
 
 import geoterms
 from geoterms.jobs import maintenance
+from geoterms.operators.inspection import day_report
 from geoterms.plans import inspection
 from geoterms.sources.dataset import load, table_path
 from geoterms.sources.post_table import post_table, rewrite_posts
 from tests.builders import DAY, HOME, TOWN, frame, message, point, post, posts_frame, update, utc
 from tests.compare import assert_same_rows, rows_of
 from tests.failures import stopped_before_publishing
+from tests.work import measured
 
 
 def stored(spark, table, *columns):
@@ -29,6 +32,43 @@ def test_backfill_survives_a_stop_touches_nothing_else_and_is_repeatable(spark,
     assert_same_rows(geoterms.scan_posts(spark, table).select(*before.columns), before)
 
 
+def test_a_backfill_in_place_costs_what_it_changes(spark, table):
+    def data_files():
+        return set(Path(table).rglob("*.parquet"))
+
+    lacking = [post("timeless", at=None, timestamp_ms="5"), post("placeless", place=None, coordinates=point(HOME))]
+    rewrite_posts(posts_frame(spark, lacking + [post(at=0)] * 300 + [post(at=DAY)] * 500), table)
+    before = data_files()
+    with measured(spark) as work:
+        assert geoterms.backfill_table(spark, table, table) == maintenance.BackfillOutcome(2, 2, 1, 1)
+    assert work["shuffled"] < 30 and work["written"] <= 302
+    assert {path.parent.name for path in data_files() - before} == {"day=1970-01-01"}
+    days = day_report(geoterms.scan_posts(spark, table)).select("day", "post_count", "located")
+    assert rows_of(days) == [("1970-01-01", 302, 302), ("1970-01-02", 500, 500)]
+
+    before = data_files()
+    assert geoterms.backfill_table(spark, table, table) == maintenance.BackfillOutcome() and data_files() == before
+    geoterms.append_delivery(frame(spark, "raw_posts", [message(1)] * 600), table)
+    assert len(set(stored(spark, table, "record_id"))) == 1_402
+
+
+def test_an_empty_table_is_backfilled(spark, table):
+    rewrite_posts(posts_frame(spark, []), table)
+    for destination in table, f"{table}-copy":
+        assert geoterms.backfill_table(spark, table, destination) == maintenance.BackfillOutcome()
+
+
+def test_upkeep_reports_each_stage_and_sets_aside_updates_of_dropped_rows(spark, table):
+    swapped = HOME[::-1]
+    rows = [post(id=1), post(id=1), post(place=swapped, geo=point(swapped)), post(at=None, timestamp_ms="5"), post()]
+    rewrite_posts(posts_frame(spark, rows), table)
+    updates = frame(spark, "post_updates", [update(1, 2, at=9), update(2, 5, at=DAY), update(3, 1, at=0)])
+    for expected in (1, 1, 1, 1), (0, 0, 0, 0):
+        assert maintenance.upkeep_table(spark, table, updates, table) == maintenance.UpkeepOutcome(*expected)
+        rejected = post_table(spark, table).attachment(maintenance.REJECTED_UPDATES)
+        assert rows_of(rejected.select("update_id", "reason")) == [(1, "unknown_record")]
+
+
 def test_plain_parquet_is_never_rewritten_in_place(spark, awkward_dir):
     with pytest.raises(FileExistsError):
         geoterms.backfill_table(spark, table_path(awkward_dir, "posts"), table_path(awkward_dir, "posts"))

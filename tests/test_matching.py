@@ -23,6 +23,7 @@ CASES = {
     "compatibility forms in a pattern": ("floods", [], "\ufb02oods?", REGEX, (1, 0)),
     "accents compose and stay": ("cafe\u0301 caf\u00e9 cafe", [], "caf\u00e9", {}, (2, 0)),
     "patterns ignore case beyond ASCII": ("caf\u00e9", [], "CAF\u00c9", REGEX, (1, 0)),
+    "a word is lower-cased as the text is": ("\u03911\u03a3", ["\u03911\u03a3"], "\u03911\u03a3", {}, (1, 1)),
     "tags are not split": ("co_flood", ["co_flood"], "co_flood", {}, (0, 1)),
     "tags are not trimmed": ("", [" flood"], "flood", {}, (0, 0)),
     "a phrase is no token": ("New York", [], "new york", {}, (0, 0)),
@@ -61,6 +62,12 @@ def test_an_invalid_pattern_warns_and_counts_nothing(spark):
     assert rows_of(scored.select("hits")) == [(0,)]
 
 
+def test_a_pattern_too_deep_for_one_text_still_counts_the_rest(spark):
+    posts = posts_frame(spark, [post("ab " * 50_000, tags=["x"]), post("ab", tags=["ab " * 50_000]), post("ab")])
+    scored = matching.with_hits(posts, r"(.|\s)+", regex=True)
+    assert rows_of(scored.select("record_id", "hits", "unmatchable")) == [(1, 1, True), (2, 1, True), (3, 1, False)]
+
+
 def test_a_long_text_is_matched_to_its_end(spark):
     posts = posts_frame(spark, [post(" ".join(f"w{n}" for n in range(50_000)) + " flood")])
     assert rows_of(matching.with_hits(posts, "flood").select("hits")) == [(1,)]

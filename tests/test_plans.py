@@ -8,12 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 import geoterms
+from geoterms.operators.circles import CircleIndex
 from geoterms.operators.joins import BROADCAST_LIMIT_SETTING, KEY_ROWS_SETTING, fits_broadcast, salted_join
+from geoterms.operators.searches import search_totals
+from geoterms.operators.selection import located
+from geoterms.operators.vocabulary import top_words_by_area
 from geoterms.plans.catalog import standard_reports
 from geoterms.session import session_settings
 from geoterms.sources.post_table import rewrite_posts
-from tests.builders import TOWN, post, posts_frame
-from tests.compare import assert_same_rows, run_sql
+from tests.builders import TOWN, area, frame, post, posts_frame, search
+from tests.compare import assert_same_rows, rows_of, run_sql
 
 REPORTS = standard_reports()
 HOT_KEY_LIST = r"Scan ExistingRDD\[_key#\d+L,_salts#\d+\]"
@@ -36,6 +40,23 @@ def test_a_word_count_skips_days_places_and_columns_and_shuffles_only_sums(spark
     assert plan.rindex("Normalizer") < plan.index("+- Filter")
 
 
+def test_narrow_requests_and_areas_prune_the_scan_and_select_posts_before_any_text_work(spark, table):
+    rewrite_posts(posts_frame(spark, [post("flood")]), table)
+    posts = geoterms.scan_posts(spark, table)
+    searched = plan_of(search_totals(posts, frame(spark, "searches", [search("flood", radius_m=100, end_s=3_600)])))
+    assert re.search(r"PartitionFilters: \[[^]]*day#\d+ >= 1970-01-01\), \(day#\d+ <= 1970-01-01", searched)
+    for plan in searched, plan_of(top_words_by_area(posts, frame(spark, "watch_areas", [area(radius_m=100)]))):
+        assert "GreaterThanOrEqual(lat,40.009" in plan and "LessThanOrEqual(lon,-105.268" in plan
+        assert plan.rindex("Normalizer") < re.search("LeftSemi|ExistenceJoin", plan).start()
+
+
+def test_the_town_of_a_post_is_found_without_shuffling_posts(spark):
+    index = CircleIndex(frame(spark, "watch_areas", [area(), area()]).select("area_id", "lon", "lat", "radius_m"))
+    labelled = index.with_least(located(posts_frame(spark, [post("in"), post("out", place=(0, 0))])), "area_id")
+    assert "Exchange hashpartitioning" not in plan_of(labelled)
+    assert rows_of(labelled.select("text", "area_id")) == [("in", 1), ("out", None)]
+
+
 @pytest.mark.parametrize("name", ["top_words_by_area", "match_preview", "rising_words", "nearest_mentions"])
 def test_rankings_are_trimmed_before_their_shuffle(spark, awkward_dir, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(REPORTS[name].run(spark, awkward_dir)))
@@ -62,7 +83,7 @@ def test_a_hot_key_is_split_over_tasks_without_changing_the_join(spark, how):
 
 @pytest.mark.parametrize(
     "name", [
-        "search_batch_totals",
+        "empty_searches",
         "area_term_matrix",
         "nearest_area",
         "term_companions",

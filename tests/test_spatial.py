@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geoterms.operators import nearest
-from geoterms.operators.circles import MAX_CELLS_PER_CIRCLE, covering_cells, in_areas
+from geoterms.operators.circles import MAX_CELLS_PER_CIRCLE, CircleIndex, in_areas
 from geoterms.operators.corroboration import corroborated_mentions
 from geoterms.operators.epicentres import term_epicentres
 from geoterms.operators.ranking import exact_quantile
@@ -45,7 +45,7 @@ def test_the_circle_join_finds_each_pair_once(spark):
 
 def test_no_circle_needs_many_cells(spark):
     circles = frame(spark, "watch_areas", [area(centre, 2.0**power) for centre in SEAMS for power in range(30)])
-    cells = covering_cells(circles)
+    cells = CircleIndex(circles).cover
     sizes = rows_of(cells.groupBy("area_id").count().select("count"))
     assert len(sizes) == circles.count() and max(sizes) <= (MAX_CELLS_PER_CIRCLE,)
 

@@ -1,6 +1,7 @@
 """Streams give the batch answer however their input is cut up, ordered and interrupted."""
 
 import json
+import shutil
 from random import Random
 
 import pyarrow.parquet as pq
@@ -9,12 +10,14 @@ import pytest
 import geoterms
 from geoterms.plans import streams
 from geoterms.sources.dataset import load
+from geoterms.sources.post_table import rewrite_posts
 from geoterms.sources.table import Table
 from geoterms.streaming import alerts, corrected_counts, counts, episodes, loading, standing_searches
 from geoterms.streaming.runner import line_stream, parquet_stream
 from tests.builders import DAY, HOME, TOWN, area, arrow_table, frame, message, point, post, posts_frame, update, utc
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.failures import stopped_after_publishing, stopped_before_publishing
+from tests.work import measured
 
 CIRCLE = {name: TOWN[name] for name in ("lon", "lat", "radius_m")}
 
@@ -179,11 +182,66 @@ def test_a_stream_follows_a_post_tables_appends_but_not_its_rewrites(spark, tabl
     for expected in 1, 2:
         geoterms.append_delivery(delivery, table)
         geoterms.organise_table(spark, table, table)
-        arriving = geoterms.in_region(parquet_stream(spark, table), **TOWN)
+        arriving = geoterms.in_region(parquet_stream(spark, table, resuming=series), **TOWN)
         counts.track_word_series(arriving, "flood", series).awaitTermination()
         assert rows_of(counts.word_series_table(spark, series).read()) == [("1970-01-01", expected, expected)]
 
 
+def test_a_new_stream_reads_the_repaired_table_and_an_old_one_refuses_to_go_on(spark, table, tmp_path):
+    def start(destination, **options):
+        arriving = geoterms.in_region(parquet_stream(spark, table), **TOWN)
+        return counts.track_word_series(arriving, "flood", str(tmp_path / destination), **options)
+
+    def total(destination):
+        start(destination).awaitTermination()
+        return rows_of(counts.word_series_table(spark, str(tmp_path / destination)).read().select("post_count"))
+
+    rewrite_posts(posts_frame(spark, [post("flood"), post("flood", place=None, coordinates=point(HOME))]), table)
+    geoterms.organise_table(spark, table, table)
+    running = start("old", every="1 second")
+    try:
+        running.processAllAvailable()
+        geoterms.backfill_table(spark, table, table)
+        with pytest.raises(Exception, match="changed after this stream began"):
+            running.awaitTermination(60)
+    finally:
+        running.stop()
+    with pytest.raises(RuntimeError, match="changed after this stream began"):
+        start("old")
+    assert total("new") == [(2,)]
+    table = str(shutil.copytree(table, tmp_path / "retired", ignore=shutil.ignore_patterns("v000001")))
+    assert total("without old versions") == [(2,)]
+
+
+def test_a_one_row_batch_of_mentions_leaves_a_long_history_alone(spark, inbox, table):
+    def run(hours):
+        stream = inbox.deliver(arrow_table("posts", [post("flood", at=3_600 * hour) for hour in hours]))
+        areas = frame(spark, "watch_areas", [area()] * 20)
+        episodes.track_word_episodes(stream, areas, "flood", table).awaitTermination()
+
+    run(range(0, 20_000, 2))
+    with measured(spark) as work:
+        run([5_001])
+    assert work["written"] == 60 and work["parquet"] < 100_000
+    assert episodes.episode_table(spark, table).read().count() == 200_000 - 20
+
+
+def test_a_small_batch_of_corrections_leaves_a_long_history_alone(spark, inbox, table):
+    posts = spark.range(300_000).toDF("record_id").join(posts_frame(spark, [post()]).drop("record_id"))
+
+    def run(records, day):
+        one = arrow_table("post_updates", [update(day, 0, at=day * DAY)])
+        stream = inbox.deliver(one.take([0] * len(records)).set_column(1, "record_id", [records]))
+        corrected_counts.track_corrected_counts(posts, stream, table, **CIRCLE).awaitTermination()
+
+    run(range(300_000), 1)
+    with measured(spark) as work:
+        run([0, 299_999], 2)
+    assert work["written"] == 4 and work["parquet"] < 100_000
+    days = corrected_counts.corrected_count_table(spark, table).read()
+    assert rows_of(days) == [("1970-01-02", 299_998), ("1970-01-03", 2)]
+
+
 @pytest.mark.parametrize("inner_table", ["", "/inner"])
 def test_a_stream_that_lost_its_checkpoint_refuses_to_start(spark, inbox, table, inner_table):
     Table(spark, table + inner_table).append(spark.range(1), name="counts-0")

@@ -1,4 +1,6 @@
+from itertools import pairwise
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -20,11 +22,10 @@ from tests.compare import assert_same_rows, rows_of
 from tests.failures import stopped_before_publishing
 
 
-@pytest.fixture(scope="module", params=[0, post_table.DEFAULT_SMALL_LOAD], ids=["as a large load", "as a small load"])
-def organised(request, spark, awkward_dir, tmp_path_factory):
+@pytest.fixture(scope="module")
+def organised(spark, awkward_dir, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("organised") / "odd [name] {x}")
-    with session_settings(spark, {post_table.SMALL_LOAD_SETTING: str(request.param)}):
-        geoterms.organise_table(spark, table_path(awkward_dir, "posts"), path)
+    geoterms.organise_table(spark, table_path(awkward_dir, "posts"), path)
     return path
 
 
@@ -147,11 +148,9 @@ def test_rewritten_files_are_sorted_by_place_and_have_time_statistics(spark, org
     assert_sorted_with_statistics(spark, organised)
 
 
-@pytest.mark.parametrize("small_load", [0, post_table.DEFAULT_SMALL_LOAD])
-def test_appended_files_are_organised_too_and_their_ids_are_distinct(spark, awkward_dir, table, small_load):
+def test_appended_files_are_organised_too_and_their_ids_are_distinct(spark, awkward_dir, table):
     delivery = load(spark, awkward_dir, "raw_posts")
-    with session_settings(spark, {post_table.SMALL_LOAD_SETTING: str(small_load)}):
-        geoterms.append_delivery(delivery, table)
+    geoterms.append_delivery(delivery, table)
     assert_sorted_with_statistics(spark, table)
     assert geoterms.scan_posts(spark, table).select("record_id").distinct().count() == delivery.count()
 
@@ -175,13 +174,19 @@ def test_a_radius_read_skips_most_of_a_busy_day(spark, table):
     assert 0 < scan.metrics().apply("numOutputRows").value() <= 100_000
 
 
+def test_the_files_of_a_split_day_cover_separate_patches(spark, table):
+    random = Random(1)
+    posts = [post(place=(random.uniform(-180, 180), random.uniform(-90, 90))) for _ in range(2_000)]
+    post_table.rewrite_posts(posts_frame(spark, posts), table)
+    files = sorted(pq.ParquetFile(path).read(["cell"])["cell"].to_pylist() for path in Path(table).rglob("*.parquet"))
+    assert len(files) > 1 and all(earlier[-1] <= later[0] for earlier, later in pairwise(files))
+
+
 def test_a_heap_of_identical_posts_is_split_over_tasks(spark):
     heap = spark.range(0, 8_000, 1, 8).selectExpr(
         "timestamp_seconds(0) AS timestamp", "named_struct('type', 'Point', 'coordinates', array(1D, 2D)) AS location"
     )
-    with session_settings(
-        spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", post_table.SMALL_LOAD_SETTING: "0"}
-    ):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         sizes = post_table.organise(heap).groupBy(F.spark_partition_id()).count().collect()
     assert max(row["count"] for row in sizes) <= 2_000
 

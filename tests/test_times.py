@@ -38,6 +38,12 @@ SECONDS_OR_ISO = {
 ENGLISH_DATES = {
     "Tue Dec 31 05:00:00 -0700 2013": NOON,
     "Tue Dec 31 17:30:00 +0530 2013": NOON,
+    "Tue Dec 31 12:00:00 GMT 2013": NOON,
+    "Tue Dec 31 12:00:00 UTC 2013": NOON,
+    "Tue Dec 31 04:00:00 PST 2013": NOON,
+    "Tue Dec 31 08:00:00 EDT 2013": NOON,
+    "Tue Dec 31 17:30:00 GMT+05:30 2013": NOON,
+    **dict.fromkeys(["Tue Dec 31 12:00:00 XYZ 2013", "Fri Dec 31 23:00:00 PST 9999"]),
     "Thu Jan 01 00:00:00 +0000 1970": 0,
     "Mon Jan 01 00:00:00 +0000 0001": -62_135_596_800_000,
     **dict.fromkeys(
