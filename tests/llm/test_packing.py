@@ -81,9 +81,9 @@ def test_the_combination_is_the_fullest_there_is(lengths, room):
 
 
 def test_the_plan_beats_best_fit_and_does_not_grow_with_the_counts():
-    # Best fit would add a 4 to each 5 and waste a tenth of those bins.
-    plan = list(packing.minimum_slack_plan({5: 10**12, 4: 10**12, 3: 3 * 10**12, 2: 10**12}, 10))
-    assert plan == [(Counter([5, 3, 2]), 10**12), (Counter([4, 3, 3]), 10**12)]
+    # Best fit would add an 8 to each 11, and never fill the place that is left.
+    plan = list(packing.minimum_slack_plan({11: 10**12, 8: 10**12, 6: 2 * 10**12, 5: 10**12, 4: 10**12}, 20))
+    assert plan == [(Counter([11, 5, 4]), 10**12), (Counter([8, 6, 6]), 10**12)]
 
 
 @settings(deadline=None, derandomize=True, database=None, max_examples=300)
