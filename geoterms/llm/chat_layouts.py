@@ -45,7 +45,8 @@ class Turn:
     def turns(self, record: Column) -> Column:
         text = _get(record, self.path)
         whole = F.concat_ws("\n\n", text, F.nullif(_get(record, self.extra), F.lit(""))) if self.extra else text
-        return F.when(text.isNull() & F.lit(self.optional), F.array()).otherwise(F.array(_turn(F.lit(self.role), whole)))
+        left_out = text.isNull() & F.lit(self.optional)
+        return F.when(left_out, F.array()).otherwise(F.array(_turn(F.lit(self.role), whole)))
 
 
 @dataclass(frozen=True)

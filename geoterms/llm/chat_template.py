@@ -41,7 +41,7 @@ def format_chats(conversations: DataFrame, *, trained_role: str = "assistant", t
     def laid_out(turns: Column) -> Column:
         tail = f"{TURN_END}\n"
         sizes = F.transform(turns, lambda turn: F.length(turn["head"]) + F.length(turn["body"]) + len(tail))
-        starts = F.aggregate(sizes, F.lit([0]), lambda sums, size: F.concat(sums, F.array(F.element_at(sums, -1) + size)))
+        starts = F.aggregate(sizes, F.lit([0]), lambda sums, size: F.array_append(sums, F.element_at(sums, -1) + size))
 
         def span(turn: Column, start: Column) -> Column:
             length = F.length(turn["body"]) + (len(TURN_END) if train_on_end else 0)

@@ -19,4 +19,5 @@ def find_all(text: Column, pattern: str) -> Column:
 
 def replace_each(text: Column, pattern: str, replacements: Column) -> Column:
     """``text`` with the first match of ``pattern`` replaced by the first of ``replacements``, and so on."""
-    return F.array_join(F.zip_with(F.split(text, pattern), replacements, lambda gap, new: F.concat_ws("", gap, new)), "")
+    pieces = F.zip_with(F.split(text, pattern), replacements, lambda gap, new: F.concat_ws("", gap, new))
+    return F.array_join(pieces, "")

@@ -33,7 +33,7 @@ UNIT_WORDS = """
 
 _UNITS = [*UNIT_SIGNS, *UNIT_SHORT_FORMS, *UNIT_WORDS, *(f"{word}s" for word in UNIT_WORDS)]
 # Kana and Han are written without spaces, so each sign is a token.
-_UNSPACED = r"぀-鿿"
+_UNSPACED = r"\x{3040}-\x{9FFF}"
 _TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+|[0-9]+(?:[.,][0-9]+){{0,8}}|[{UNIT_SIGNS}{_UNSPACED}]"
 # A capitalised word, unless three more follow it, as in a title.
 _NAME_WORD = r"\p{Lu}(?<![^ ].)\p{Ll}[^ ]*+(?!(?: \p{Lu}[^ ]*+){3})"
@@ -118,7 +118,10 @@ def _item_forms(benchmark: DataFrame, window: int) -> DataFrame:
     # Upper case and back spells some letters anew, such as ß as ss.
     respelled = F.transform(written, lambda token: F.upper(token))
     variants = [(written, True), (written, False), (respelled, False)]
-    forms = (F.struct(_folded(form).alias("values"), template(form, names=names).alias("template")) for form, names in variants)
+    forms = (
+        F.struct(_folded(spelling).alias("values"), template(spelling, names=names).alias("template"))
+        for spelling, names in variants
+    )
     items = items.where(F.size(written) >= window // 2).select("item_id", F.inline(F.array(*forms))).distinct()
 
     width = F.least(F.size("template"), F.lit(window))

@@ -41,7 +41,8 @@ class Feistel:
             def shift(seed: Column, digit: Column, place: Column) -> Column:
                 step = F.conv(F.substring(F.sha2(F.concat(seed, place.cast("string")), 256), 1, 15), 16, 10)
                 radix = F.lit(radices) if isinstance(radices, int) else radices[place]
-                return F.when((place + number) % 2 == 0, F.pmod(digit + sign * step.cast("long"), radix)).otherwise(digit)
+                moved = F.pmod(digit + sign * step.cast("long"), radix)
+                return F.when((place + number) % 2 == 0, moved).otherwise(digit)
 
             return let(seed, lambda seed: F.transform(state, lambda digit, place: shift(seed, digit, place)))
 

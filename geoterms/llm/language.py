@@ -190,7 +190,7 @@ def _fit_language(sample: pa.Table, most_centroids: int) -> pa.Table:
 
 
 def _medians_by_size(cosines: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """The median of every size class. Below the smallest class seen it falls as a cosine does: with the root of size."""
+    """The median of every size class. Below the smallest class seen it falls, like a cosine, with the root of size."""
     seen, every = np.unique(classes), np.arange(_BITS + 1)
     medians = np.interp(every, seen, [np.median(cosines[classes == size]) for size in seen])
     medians *= np.sqrt(2.0 ** np.minimum(every - seen[0], 0))

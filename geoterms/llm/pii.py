@@ -74,7 +74,7 @@ def _iban(value: Column, cipher: Feistel) -> Column:
     def with_check_digits(account: Column) -> Column:
         signs = find_all(F.concat(account, country, F.lit("00")), r"\w")
         numbers = F.transform(signs, lambda sign: F.conv(sign, 36, 10))
-        rest = F.aggregate(numbers, F.lit(0), lambda rest, number: F.concat(rest.cast("string"), number).cast("int") % 97)
+        rest = F.aggregate(numbers, F.lit(0), lambda rest, more: F.concat(rest.cast("string"), more).cast("int") % 97)
         return F.format_string("%s%02d%s", country, 98 - rest, account)
 
     permuted = _with_digits(account, cipher.permute(_numbers(account), 10, "iban"))
@@ -116,7 +116,8 @@ def _date(value: Column, cipher: Feistel, *, order: str) -> Column:
         year, month, day = (parts[order.index(part)] for part in "ymd")
         named, short = ~month.rlike(r"\d"), ~F.array_contains(names, month)
         month_number = F.when(named, F.array_position(short_names, F.substring(month, 1, 3)).cast("string"))
-        number = F.datediff(F.concat_ws("-", year, F.coalesce(month_number, month), day).try_cast("date"), F.lit(_FIRST_DAY))
+        old_day = F.concat_ws("-", year, F.coalesce(month_number, month), day).try_cast("date")
+        number = F.datediff(old_day, F.lit(_FIRST_DAY))
         padded = day.startswith("0") | (~named & (F.length(day) == 2) & (F.length(month) == 2))
 
         def write(new: Column) -> Column:
@@ -226,7 +227,8 @@ def _rewrite_values(documents: DataFrame, cipher: Feistel, kinds: Collection[str
     # Every format has a digit or an @, and looking for those is far cheaper than trying the formats.
     found = F.when(text.rlike("[0-9@]"), find_all(text, any_value)).otherwise(F.array())
     passed_on = documents.drop("n_replaced", "pii_kinds")
-    rows = passed_on.select(F.struct("*").alias("row"), text.alias("text"), F.transform(found, rewritten).alias("values"))
+    findings = F.transform(found, rewritten).alias("values")
+    rows = passed_on.select(F.struct("*").alias("row"), text.alias("text"), findings)
     new_text = F.when(F.size(values) > 0, replace_each(text, any_value, values["text"])).otherwise(text)
     found_kinds = F.array_compact(values["kind"])
     return rows.select(

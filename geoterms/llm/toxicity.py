@@ -27,7 +27,6 @@ ship_with_tasks(__name__)
 Votes = TypeVar("Votes", Column, np.ndarray)
 
 _STEM_LETTERS = (5, 6, 7)
-_LEXICON_SIZE = 50_000
 # A document gives a cue one vote for each of its different words that show it, up to this many.
 _MOST_VOTES = 3
 # A cue starts out with so many votes in the usual mix, and must then raise the log odds of toxicity by this much.
@@ -60,11 +59,14 @@ class _Words(NamedTuple):
     cues: np.ndarray
 
 
-def train_toxicity_model(documents: DataFrame, labels: DataFrame, *, max_labelled: int = 20_000) -> ToxicityModel:
+def train_toxicity_model(
+    documents: DataFrame, labels: DataFrame, *, max_labelled: int = 20_000, max_cues: int = 50_000
+) -> ToxicityModel:
     """Learn spelling from every ``text``, and toxicity from the documents that ``labels`` marks.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Nulls are ignored, and a document with both marks is toxic. At most
-    ``max_labelled`` whole documents are used, drawn by hash. Without both kinds of label all texts score alike.
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Nulls are ignored, and a document with both marks is toxic. The
+    classifier is fitted on at most ``max_labelled`` whole documents, drawn by hash, and has at most ``max_cues``
+    features. Without both kinds of label all texts score alike.
     """
     context = documents.sparkSession.sparkContext
     ngram_counts = count_letter_ngrams(documents)
@@ -81,7 +83,7 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, *, max_labelle
     examples = documents.select("doc_id", F.col("text").cast("string")).join(drawn, "doc_id")
     examples = examples.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     examples = stage(examples.mapInArrow(restore, "toxic BOOLEAN, text STRING"), "toxicity-examples")
-    lexicon = _learn_lexicon(examples)
+    lexicon = _learn_lexicon(examples, max_cues)
     shared_lexicon = context.broadcast(tuple(lexicon))
 
     def measure(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -153,7 +155,7 @@ def _count_votes(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([distinct, *sums], ["cue", "toxic", "clean"])
 
 
-def _learn_lexicon(examples: DataFrame) -> Lexicon:
+def _learn_lexicon(examples: DataFrame, max_cues: int) -> Lexicon:
     """The cues that pass the bar, or would without the votes of one clean document."""
     toxic_examples, all_examples = examples.agg(F.count_if("toxic"), F.count("*")).first()
     share = (toxic_examples + 1) / (all_examples + 2)
@@ -161,7 +163,7 @@ def _learn_lexicon(examples: DataFrame) -> Lexicon:
     votes = votes.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     other_clean = F.greatest(F.col("clean") - _MOST_VOTES, F.lit(0))
     passing = votes.where(F.log(_odds_ratio(F.col("toxic"), other_clean, share)) > _LEAST_LOG_ODDS)
-    strongest = passing.orderBy(_odds_ratio(F.col("toxic"), F.col("clean"), share).desc(), "cue").limit(_LEXICON_SIZE)
+    strongest = passing.orderBy(_odds_ratio(F.col("toxic"), F.col("clean"), share).desc(), "cue").limit(max_cues)
     return Lexicon(*(column.to_numpy() for column in strongest.toArrow().columns), share)
 
 

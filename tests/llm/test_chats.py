@@ -59,8 +59,9 @@ def test_a_new_layout_is_only_declared_and_ids_may_be_null_or_repeated(spark):
 
 
 def test_rows_are_gathered_in_a_fixed_order(spark):
-    rows = [(1, None, "user", "last"), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a"), (1, 0, None, None)]
-    table = spark.createDataFrame(rows + [(None, 0, "user", "x")] * 2, "conv_id INT, turn INT, role STRING, text STRING")
+    rows = [(1, None, "user", "last"), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 1, "user", "a")]
+    rows += [(1, 0, None, None), *[(None, 0, "user", "x")] * 2]
+    table = spark.createDataFrame(rows, "conv_id INT, turn INT, role STRING, text STRING")
     assert rows_of(gather_turns(with_clashes(table))) == [
         *[(None, (("user", "x"),))] * 2,
         (1, (("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last"))),

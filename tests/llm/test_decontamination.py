@@ -70,7 +70,8 @@ def test_empty_tables(spark):
 
 def test_the_sample_corpus_agrees_with_a_search_for_whole_items(spark, sample_dir):
     def plain(table):
-        return [(row[0], " ".join(re.findall(r"\w+", row.text.upper()))) for row in load(spark, sample_dir, table).collect()]
+        rows = load(spark, sample_dir, table).collect()
+        return [(row[0], " ".join(re.findall(r"\w+", row.text.upper()))) for row in rows]
 
     items = plain("benchmark")
     expected = [(doc, tuple(item for item, words in items if words in text)) for doc, text in plain("documents")]

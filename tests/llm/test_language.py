@@ -53,7 +53,7 @@ def test_the_end_of_a_long_text_counts(spark, model):
 
 
 def test_texts_without_letters_are_undetermined(spark, model):
-    assert verdicts(spark, model, [None, "", "12 !?", "́"]) == [("und", True)] * 4
+    assert verdicts(spark, model, [None, "", "12 !?", "\N{COMBINING ACUTE ACCENT}"]) == [("und", True)] * 4
 
 
 def test_rows_keep_their_columns_whatever_their_ids(spark, model):

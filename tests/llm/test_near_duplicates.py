@@ -55,7 +55,7 @@ def test_crowds_chains_and_pairs_near_the_threshold_agree_with_brute_force(spark
 def test_odd_texts_and_the_exact_threshold(spark):
     long = prose(Random(2), 300_000)
     at_threshold = ["a b c d e f g h", "a b c d e f g h i", "k l m n o p q", "k l m n o p q r"]
-    texts = [None, "", " \t\n", "One two", "one\x0bTWO ", "one two three", "É", "é", "a b", *at_threshold]
+    texts = [None, "", " \t\n", "One two", "one\x0bTWO ", "one two three", "É", "é", "a\xa0b", *at_threshold]
     texts += [long, f"{long} more", f"{long[:500_000]} other"]
     assert rows_of(near_duplicate_groups(with_clashes(documents(spark, texts)))) == brute_force(texts, 5)
 

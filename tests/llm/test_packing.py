@@ -51,7 +51,7 @@ def test_the_sample_corpus_is_packed_whole_and_within_one_sequence_of_the_bound(
 
 
 def test_odd_rows_come_back_from_the_assembled_sequences(spark, true_ids):
-    texts = [None, "", "a" + " a" * 14, "a" + " a" * 15, "x <|endoftext|> y", prose(Random(1), 20_000), "twice", "twice"]
+    texts = [None, "", "a" + " a" * 14, "a" + " a" * 15, "x <|endoftext|> y", prose(Random(1), 20_000), *["twice"] * 2]
     rows = with_clashes(documents(spark, texts, ids=[None, 1, 2, 3, 4, 5, 6, 6]))
     pieces = packing.cut_into_pieces(rows, Vocabulary.read(reports.TOKENIZER), capacity=16, end_id=9)
     placed = packing.place_pieces(pieces, capacity=16)

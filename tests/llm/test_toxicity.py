@@ -60,7 +60,7 @@ def test_plain_text_is_left_alone(model, text):
 @pytest.mark.parametrize("stretch", ["1d10t", "k.4.m.0", "f00001", "r1-t4*"])
 def test_viterbi_finds_the_best_of_all_paths(model, stretch):
     restorer = Restorer(model.ngram_counts)
-    paths = [("".join(output for output, _ in arcs), sum(log for _, log in arcs)) for arcs in product(*lattice(stretch))]
+    paths = [("".join(outputs), sum(logs)) for outputs, logs in (zip(*arcs) for arcs in product(*lattice(stretch)))]
     best, _ = max(paths, key=lambda path: path[1] + restorer.follow(" ", f"{path[0]} ")[0])
     assert restorer.best_path(lattice(stretch)) == best
 
