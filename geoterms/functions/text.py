@@ -82,7 +82,8 @@ def count_containing(strings: Column, word: Column) -> Column:
 
 def count_matching(strings: Column, pattern: Column) -> Column:
     """How many normalised elements have a match, each counting once; null if :func:`count_matches` fails on one."""
-    return F.aggregate(strings, F.lit(0), lambda count, string: count + (count_matches(string, pattern) > 0).cast("int"))
+    matched = F.transform(strings, lambda string: (count_matches(string, pattern) > 0).cast("int"))
+    return F.aggregate(matched, F.lit(0), lambda count, one: count + one)
 
 
 def count_matches(text: Column, pattern: Column) -> Column:

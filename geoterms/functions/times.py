@@ -81,7 +81,7 @@ def from_seconds_or_iso(raw: Column) -> Column:
 
 
 def from_english_date(raw: Column) -> Column:
-    """The feed's ``created_at`` field, with an offset such as ``-0700`` or ``GMT+05:30``, or one of ``ZONE_OFFSETS``."""
+    """The feed's ``created_at`` field, with an offset such as ``-0700`` or ``GMT+05:30``, or a known zone name."""
     zone = F.substring_index(F.substring_index(raw, " ", -2), " ", 1)
     named = F.try_element_at(F.create_map(*(F.lit(part) for entry in ZONE_OFFSETS.items() for part in entry)), zone)
     numeric = F.when(zone.rlike(r"^([+-]\d{4}|GMT[+-]\d\d:\d\d)\z"), F.translate(zone, "GMT:", ""))

@@ -27,7 +27,7 @@ from geoterms.sources.post_table import (
     scan_posts,
 )
 from geoterms.sources.schemas import STORED_TIME_AND_PLACE, conform
-from geoterms.sources.table import FILE_COLUMN
+from geoterms.sources.table import FILE_COLUMN, files_of
 
 _log = logging.getLogger(__name__)
 
@@ -168,7 +168,7 @@ def repair_swapped_locations(spark: SparkSession, source: str, destination: str)
         rewrite_posts(corrections.repair_swapped(posts), destination)
         return corrections.swapped_locations(posts)
     table = post_table(spark, source)
-    if files := [name for (name,) in table.read(with_file=True).where(swapped).select(FILE_COLUMN).distinct().collect()]:
+    if files := files_of(table.read(with_file=True).where(swapped)):
         posts = posts_in_files(table, files)
         changed = materialize(corrections.repair_swapped(posts.where(swapped)))
         replace_files(table, files, unchanged=posts.where(~swapped), changed=changed)

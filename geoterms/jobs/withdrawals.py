@@ -16,7 +16,7 @@ from geoterms.session import materialize
 from geoterms.sources import feed
 from geoterms.sources.post_table import post_table, posts_in_files, replace_files
 from geoterms.sources.schemas import quoted
-from geoterms.sources.table import FILE_COLUMN, Attachments, Table
+from geoterms.sources.table import FILE_COLUMN, Attachments, Table, files_of
 
 _log = logging.getLogger(__name__)
 
@@ -31,7 +31,7 @@ def remove_stored(table: Table, notices: DataFrame) -> None:
     ids = materialize(notices.select("id").distinct())
     stored = lookup_join(table.read(with_file=True), ids, "id", "left_semi")
     withdrawn = materialize(_record_of(stored, FILE_COLUMN))
-    if files := [name for (name,) in withdrawn.select(FILE_COLUMN).distinct().collect()]:
+    if files := files_of(withdrawn):
         records = {WITHDRAWN_POSTS: withdrawn.drop(FILE_COLUMN)}
         replace_files(table, files, unchanged=_without(posts_in_files(table, files), ids), attachments=records)
 

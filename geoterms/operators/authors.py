@@ -20,7 +20,7 @@ def _authored(posts: DataFrame) -> DataFrame:
 
 
 def _with_previous(rows: DataFrame, value: str, *tie_breakers: str) -> DataFrame:
-    """Add ``previous``: the non-null ``value`` of the author's row before, by ``timestamp``. ``rows`` are read twice."""
+    """Add ``previous``: the ``value``, never null, of the author's row before in time. ``rows`` are read twice."""
     order, hourly = ["timestamp", *tie_breakers], rows.withColumn("hour", times.epoch_hour(F.col("timestamp")))
     ends = hourly.groupBy("user_id", "hour").agg(F.max_by(value, F.struct(*order)).alias("carried"))
     carried = ends.withColumn("carried", F.lag("carried").over(Window.partitionBy("user_id").orderBy("hour")))
@@ -53,7 +53,8 @@ def _median_gaps(rows: DataFrame) -> DataFrame:
     instants = _with_previous(rows.groupBy("user_id", "timestamp").count(), "timestamp")
     since_last = F.struct((F.unix_micros("timestamp") - F.unix_micros("previous")).alias("gap"), F.lit(1).alias("n"))
     within_instant = F.struct(F.lit(0).alias("gap"), (F.col("count") - 1).alias("n"))
-    gaps = materialize(instants.select("user_id", F.inline(F.array(since_last, within_instant))).where("gap >= 0 AND n > 0"))
+    gaps = instants.select("user_id", F.inline(F.array(since_last, within_instant)))
+    gaps = materialize(gaps.where(F.isnotnull("gap") & (F.col("n") > 0)))
     # The upper middle value is the lower middle of the negated gaps.
     signed = gaps.withColumn("sign", F.explode(F.lit([1, -1])))
     signed = signed.select(F.struct("user_id", "sign").alias("side"), (F.col("gap") * F.col("sign")).alias("gap"), "n")
@@ -63,7 +64,7 @@ def _median_gaps(rows: DataFrame) -> DataFrame:
 
 
 def moves_between_towns(posts: DataFrame, towns: DataFrame) -> DataFrame:
-    """Per UTC ``day`` of arrival and pair of towns: the ``moves`` from one to the other, and their distinct ``authors``.
+    """Per UTC ``day`` of arrival and pair of towns: the ``moves`` from one to the other, and their ``authors``.
 
     A post is in the town with the least ``area_id`` that holds it. Two consecutive posts of an author in different
     towns are a move, however long apart; posts in no town interrupt nothing.

@@ -136,7 +136,7 @@ class CircleIndex:
         )
 
     def with_least(self, places: DataFrame, column: str) -> DataFrame:
-        """Add the least value of a column among the circles that hold each place; null if none does, or without a place.
+        """Add the least value of a column among the circles that hold each place; null for none, or a null place.
 
         Each row stays one row. This suits circles of similar size, since all are listed at the largest one's zoom.
         """

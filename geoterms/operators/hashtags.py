@@ -38,7 +38,7 @@ def _with_delegates(members: DataFrame) -> DataFrame:
 
 
 def _with_cuts(members: DataFrame, min_together: int, min_overlap: Fraction) -> DataFrame:
-    """Give sets a ``place``, short ones first, and each hashtag the ``cut`` after which too few posts remain for a link.
+    """Give sets a ``place``, short ones first, and each hashtag the ``cut`` after which too few posts remain to link.
 
     Two linked hashtags therefore share a set that lies before both their cuts. ``rest`` counts the posts after the cut.
     """

@@ -102,7 +102,7 @@ def with_hits(
 
 
 def settled_hits() -> dict[str, Column]:
-    """Over :func:`hit_counts` as ``text_hits`` and ``tag_hits``: both with 0 for null, their sum, and ``unmatchable``."""
+    """From :func:`hit_counts` as ``text_hits`` and ``tag_hits``: both without nulls, ``hits`` and ``unmatchable``."""
     in_text, in_tags = F.zeroifnull("text_hits"), F.zeroifnull("tag_hits")
     unmatchable = F.isnull("text_hits") | F.isnull("tag_hits")
     return {"text_hits": in_text, "tag_hits": in_tags, "hits": in_text + in_tags, "unmatchable": unmatchable}

@@ -90,12 +90,13 @@ def search_hits(posts: DataFrame, searches: DataFrame, *keep: str) -> DataFrame:
         F.when(mode == EXACT, exact).when(mode == SUBSTRING, substring).otherwise(regex)
         for exact, substring, regex in zip(*(hit_counts(each, F.col("needle")) for each in (EXACT, SUBSTRING, REGEX)))
     )
-    counted = pairs.withColumns({"text_hits": in_text, "tag_hits": F.when(F.col("include_hashtags"), in_tags).otherwise(0)})
+    in_tags = F.when(F.col("include_hashtags"), in_tags).otherwise(0)
+    counted = pairs.withColumns({"text_hits": in_text, "tag_hits": in_tags})
     return counted.withColumns(settled_hits()).select("search_id", *keep, "hits", "unmatchable")
 
 
 def search_tally(posts: DataFrame, searches: DataFrame) -> DataFrame:
-    """Per request and ``day`` with a selected post: ``post_count``, ``occurrences``, ``matching_posts``, ``unmatchable``."""
+    """Per request and ``day`` with posts: ``post_count``, ``occurrences``, ``matching_posts`` and ``unmatchable``."""
     matching, unmatchable = F.count_if(F.col("hits") > 0), F.max("unmatchable")
     by_day = search_hits(posts, searches, "day").groupBy("search_id", "day")
     return by_day.agg(*posts_and_hits(), matching.alias("matching_posts"), unmatchable.alias("unmatchable"))
@@ -133,7 +134,7 @@ def search_region_counts(posts: DataFrame, searches: DataFrame) -> DataFrame:
 def explain_empty_searches(posts: DataFrame, searches: DataFrame) -> DataFrame:
     """For each request without a hit, the ``reason`` and the ``post_count`` of its region.
 
-    The reason is its first fault as in :func:`search_problems`, or else ``pattern_too_deep``, ``no_posts`` or ``no_hits``.
+    The reason is its first fault in :func:`search_problems`, or else ``pattern_too_deep``, ``no_posts`` or ``no_hits``.
     """
     too_deep = F.when(F.max("unmatchable"), "pattern_too_deep").alias("failure")
     found = search_hits(posts, searches).groupBy("search_id").agg(*posts_and_hits(), too_deep)

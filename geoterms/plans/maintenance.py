@@ -44,7 +44,7 @@ FROM {BACKFILLED}"""
 
 
 def backfill_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill a table where it lies: once, again after it has grown, and a third time; list which run changed a post."""
+    """Backfill a table in place, again after it has grown, and a third time; list which run changed each post."""
     posts, table = load(spark, data_dir, "posts"), scratch_path(spark, "posts")
     is_early = F.col("loaded_at") < F.timestamp_seconds(F.lit(NEW_YEARS_EVE["start"]))
 
@@ -166,7 +166,8 @@ WITH kept AS (
 ), states AS (
     SELECT ts, point, false AS cleaned FROM {sql.POSTS}
     UNION ALL
-    SELECT coalesce({sql.utc("set_ts")}, new_ts), coalesce(set_point, if(swapped, {sql.GEO}, {sql.place("new_point")})), true
+    SELECT coalesce({sql.utc("set_ts")}, new_ts),
+        coalesce(set_point, if(swapped, {sql.GEO}, {sql.place("new_point")})), true
     FROM kept LEFT JOIN settled USING (record_id))
 SELECT area_id, {sql.day("ts")} AS day, count(*) FILTER (NOT cleaned) AS posts_before,
     count(*) FILTER (cleaned) AS posts_after

@@ -26,8 +26,8 @@ class KeyedTable:
     """A table with one row per non-null key, in which a revision costs only the rows that it changes.
 
     Each revision is stored as a load, and reading takes the newest row of every key. Once ``compact_after`` loads have
-    piled up, they are folded into one. Loads are sorted by key, so a read ``within`` some ranges of the first key column
-    skips all other files and pages.
+    piled up, they are folded into one. Loads are sorted by key, so a read ``within`` some ranges of the first key
+    column skips all other files and pages.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], *, compact_after: int = 32) -> None:
@@ -63,7 +63,7 @@ class KeyedTable:
     ) -> bool:
         """Insert or replace ``rows`` by key. False, and no change, if a revision of this name came before.
 
-        Stored rows that match ``replacing`` and ``within`` (as in :meth:`read`) but are not among ``rows`` are withdrawn.
+        Stored rows that match ``replacing`` and ``within`` (as in :meth:`read`) and are not in ``rows`` are withdrawn.
         """
         if self.has_revision(name):
             return False

@@ -71,6 +71,11 @@ def stored_file() -> Column:
     return F.regexp_extract("_metadata.file_path", rf"^.*/(v\d{{6}}/{LOAD_COLUMN}=.*)", 1)
 
 
+def files_of(rows: DataFrame) -> list[str]:
+    """The files from which rows were read ``with_file``. They are a part of the listing that Spark itself holds."""
+    return [name for (name,) in rows.select(FILE_COLUMN).distinct().collect()]
+
+
 class Table:
     """A folder of Parquet loads, optionally partitioned by some columns."""
 
@@ -158,7 +163,12 @@ class Table:
         return True
 
     def replace(
-        self, rows: DataFrame, *, name: str | None = None, attachments: Attachments | None = None, same_rows: bool = False
+        self,
+        rows: DataFrame,
+        *,
+        name: str | None = None,
+        attachments: Attachments | None = None,
+        same_rows: bool = False,
     ) -> bool:
         """Make ``rows``, which may be derived from this very table, its whole content. Otherwise as ``append``.
 
