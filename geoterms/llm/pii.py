@@ -27,6 +27,8 @@ _FIRST_DAY = date(1900, 1, 1)
 _DAY_RADICES = [17, 4297]
 _YEAR = r"(?:19|20)\d\d"
 _MONTH_NAME = f"(?:{'|'.join(MONTHS)}|{'|'.join(name[:3] for name in MONTHS)})"
+_ACCESS_KEY_LABEL = "A[KS]IA"
+_PASSWORD_LABEL = "(?i:password|passwd|pwd) ?= ?"
 # A value is not part of a longer word, decimal or dotted number.
 _BEFORE = r"(?<![\p{L}\p{N}_])(?<!\d[.-](?=\d))"
 _AFTER = r"(?![\p{L}\p{N}_]|[.-]\d)"
@@ -98,7 +100,7 @@ def _phone(value: Column, cipher: Feistel) -> Column:
     def rewrite(digits: Column) -> Column:
         kept = F.greatest(F.size(digits) - 10, F.lit(0))
         permuted = F.concat(F.slice(digits, 1, kept), cipher.permute(F.slice(digits, kept + 1, 10), 10, "phone"))
-        return F.when(F.size(digits).between(8, 15), _with_digits(value, permuted))
+        return _with_digits(value, permuted)
 
     return let(_numbers(value), rewrite)
 
@@ -140,9 +142,8 @@ def _date(value: Column, cipher: Feistel, *, order: str) -> Column:
     return let(find_all(value, r"\w+"), rewrite)
 
 
-def _email(value: Column, cipher: Feistel) -> Column:
-    """ASCII letters stay letters, of the same case, and digits stay digits. The top-level domain is kept."""
-    changing = r"[A-Za-z0-9](?=.*\.)"
+def _letters_and_digits(value: Column, cipher: Feistel, *, changing: str, tweak: str) -> Column:
+    """Of the ASCII signs that match ``changing``, letters stay letters, of the same case, and digits stay digits."""
 
     def rewrite(signs: Column) -> Column:
         def first_of_class(sign: Column) -> Column:
@@ -150,12 +151,24 @@ def _email(value: Column, cipher: Feistel) -> Column:
 
         digits = F.transform(signs, lambda sign: F.ascii(sign) - first_of_class(sign))
         radices = F.transform(signs, lambda sign: F.when(sign <= "9", 10).otherwise(len(string.ascii_lowercase)))
-        permuted = let(radices, lambda radices: cipher.permute(digits, radices, "email"))
+        permuted = let(radices, lambda radices: cipher.permute(digits, radices, tweak))
         return F.zip_with(signs, permuted, lambda sign, digit: F.char(first_of_class(sign) + digit))
 
     return replace_each(value, changing, let(find_all(value, changing), rewrite))
 
 
+def _email(value: Column, cipher: Feistel) -> Column:
+    """Only the top-level domain is kept."""
+    return _letters_and_digits(value, cipher, changing=r"\p{Alnum}(?=.*\.)", tweak="email")
+
+
+def _credential(value: Column, cipher: Feistel, *, label: str) -> Column:
+    """What opens the value and matches ``label`` is kept."""
+    secret = F.regexp_replace(value, f"^{label}", "")
+    new_secret = _letters_and_digits(secret, cipher, changing=r"\p{Alnum}", tweak="credential")
+    return F.concat(F.regexp_extract(value, f"^{label}", 0), new_secret)
+
+
 def _hex_secret(value: Column, cipher: Feistel) -> Column:
     digits = F.transform(find_all(value, "."), lambda sign: F.conv(sign, 16, 10))
     permuted = F.array_join(F.transform(cipher.permute(digits, 16, "hex"), lambda digit: F.hex(digit)), "")
@@ -167,6 +180,8 @@ def _hex_secret(value: Column, cipher: Feistel) -> Column:
 FORMATS = (
     Format("email", r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _email),
     Format("hex_secret", r"(?=[A-Fa-f]{0,127}\d)[0-9A-Fa-f]{32,128}+", _hex_secret),
+    Format("access_key", rf"{_ACCESS_KEY_LABEL}[A-Z0-9]{{16}}", partial(_credential, label=_ACCESS_KEY_LABEL)),
+    Format("password", rf"{_PASSWORD_LABEL}\S{{4,128}}+", partial(_credential, label=_PASSWORD_LABEL)),
     Format("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)", _iban),
     Format(
         "card",
@@ -177,7 +192,7 @@ FORMATS = (
     Format("ssn", r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _social_security_number),
     Format("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
     Format("phone", r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}", _phone),
-    Format("phone", r"\+\d{1,15}+(?:[ .-]?\(\d{1,4}\))?(?:[ .-]\d{1,8}+){0,5}", _phone),
+    Format("phone", r"\+\d(?:[ ()-]{0,2}\d){7,14}", _phone),
     Format("date", rf"{_YEAR}[-/]\d\d[-/]\d\d", partial(_date, order="ymd")),
     Format("date", rf"(?:\d\d?/\d\d?/|{_MONTH_NAME} \d\d?, ){_YEAR}", partial(_date, order="mdy")),
     Format("date", rf"\d\d?(?:[./]\d\d?[./]| {_MONTH_NAME} ){_YEAR}", partial(_date, order="dmy")),
@@ -224,8 +239,8 @@ def _rewrite_values(documents: DataFrame, cipher: Feistel, kinds: Collection[str
         return F.coalesce(*(attempt(form, value) for form in formats), unchanged)
 
     text, values = F.col("text").cast("string"), F.col("values")
-    # Every format has a digit or an @, and looking for those is far cheaper than trying the formats.
-    found = F.when(text.rlike("[0-9@]"), find_all(text, any_value)).otherwise(F.array())
+    # Every format has one of these, and looking for them is far cheaper than trying the formats.
+    found = F.when(text.rlike(f"[0-9@=]|{_ACCESS_KEY_LABEL}"), find_all(text, any_value)).otherwise(F.array())
     passed_on = documents.drop("n_replaced", "pii_kinds")
     findings = F.transform(found, rewritten).alias("values")
     rows = passed_on.select(F.struct("*").alias("row"), text.alias("text"), findings)
