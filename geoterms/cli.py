@@ -36,11 +36,11 @@ def _region(args: argparse.Namespace) -> dict[str, float]:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load JSON-lines files into a post table."""
-    schema = FEED if args.declared_schema else None
+    options = {"schema": FEED if args.declared_schema else None, "honour_deletes": args.honour_deletes}
     if args.only_new:
-        print(json.dumps({"files_loaded": geoterms.ingest_new_files(spark, args.source, args.table, schema=schema)}))
+        print(json.dumps({"files_loaded": geoterms.ingest_new_files(spark, args.source, args.table, **options)}))
     else:
-        stored = geoterms.ingest_posts(spark, args.source, args.table, schema=schema, name=args.name)
+        stored = geoterms.ingest_posts(spark, args.source, args.table, name=args.name, **options)
         print(json.dumps({"stored": stored}))
 
 
@@ -97,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     once.add_argument("--name", help="skip the load if the table already took one of this name")
     once.add_argument("--only-new", action="store_true", help="keep a record of loaded files and skip those")
     ingest.add_argument("--declared-schema", action="store_true", help="read the known fields; infer nothing")
+    ingest.add_argument("--honour-deletes", action="store_true", help="remove the posts that delete notices name")
     for rewrite in command("organise", _organise, "table"), command("backfill", _backfill, "table"):
         rewrite.add_argument("--to", help="write to this table instead of in place")
     command("inspect", _inspect, "table")
