@@ -96,10 +96,11 @@ def backfill_table(spark: SparkSession, source: str, destination: str) -> Backfi
         outcome = _backfill_files(spark, source)
     else:
         # Counted after the shuffle, since finding its ranges reads the rows once more.
-        counts, filled = Observation(), deal_out(backfill.backfill(scan_posts(spark, source), with_outcome=True))
+        counts, posts = Observation(), scan_posts(spark, source)
+        filled = deal_out(backfill.backfill(posts, with_outcome=True))
         rows = filled.observe(counts, *backfill.outcome_counts()).drop(backfill.OUTCOME)
         post_table(spark, destination).replace(in_storage_order(rows))
-        outcome = BackfillOutcome() if scan_posts(spark, source).isEmpty() else BackfillOutcome(**counts.get)
+        outcome = BackfillOutcome() if posts.isEmpty() else BackfillOutcome(**counts.get)
     _log.info("backfill of %s: %d rows lacked a time or place, %d were updated", source, outcome.found, outcome.updated)
     return outcome
 

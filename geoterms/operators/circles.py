@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache, cached_property
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoterms.functions import grid, sphere
 from geoterms.functions.logic import any_of
-from geoterms.operators.joins import fits_broadcast, lookup_join
+from geoterms.operators.joins import broadcast_limit, lookup_join, total_bytes
 from geoterms.session import materialize
 
 # Cells of about 1.2 km, 10 km, 80 km, 630 km and 5,000 km.
@@ -67,12 +67,21 @@ def _place_vector() -> dict[str, Column]:
     return dict(zip(_PLACE_VECTOR, sphere.unit_vector("lon", "lat")))
 
 
-def _is_inside(of_place: Lookup = F.col, of_circle: Lookup = F.col) -> Column:
+def _holds(of_place: Lookup, of_circle: Lookup) -> Column:
     """Chords order places as arcs do, so a pair is tested without any trigonometry."""
     squares = (F.pow(of_place(place) - of_circle(centre), 2) for place, centre in zip(_PLACE_VECTOR, _CENTRE_VECTOR))
     return sum(squares) <= F.pow(of_circle("_chord"), 2)
 
 
+@cache
+def _is_inside(of_place: Lookup = F.col) -> Column:
+    return _holds(of_place, F.col)
+
+
+def _outer(name: str) -> Column:
+    return F.col(name).outer()
+
+
 def _project(rows: DataFrame, steps: tuple[dict[str, Column], ...]) -> DataFrame:
     for columns in steps:
         rows = rows.withColumns(columns)
@@ -88,22 +97,17 @@ class CircleIndex:
     """
 
     def __init__(self, circles: DataFrame) -> None:
-        self._circles = circles.withColumnsRenamed({"lon": "centre_lon", "lat": "centre_lat"})
-        self._sized = _project(self._circles, _cover_steps()[:2])
+        centred = circles.withColumnsRenamed({"lon": "centre_lon", "lat": "centre_lat"})
+        self._sized = _project(centred, _cover_steps()[:2])
+        cells = materialize(_project(self._sized, _cover_steps()[2:]))
+        self.cover = cells.select(*centred.columns, *_CENTRE_VECTOR, "_chord", "_cell")
         sector = (F.floor(F.col(axis) / _SECTOR_DEGREES) for axis in ("centre_lon", "centre_lat"))
-        extent = (outermost(edge) for outermost, edge in zip((F.min, F.max) * 2, _EDGES))
-        boxes = self._sized.groupBy(*sector).agg(F.struct(*extent).alias("box"), F.collect_set("_zoom")).collect()
-        self._in_boxes = any_of(sphere.in_box(*row.box) for row in boxes)
-        self._zooms = sorted({zoom for row in boxes for zoom in row[-1]}) or [min(ZOOMS)]
-        self.cover = self._cells_of(self._sized)
-
-    @cached_property
-    def _small(self) -> bool:
-        # A row of the cover is at most twice the size of its circle's, which usually settles the matter more cheaply.
-        return fits_broadcast(self._circles, copies=2 * MAX_CELLS_PER_CIRCLE) or fits_broadcast(self.cover)
-
-    def _cells_of(self, sized: DataFrame) -> DataFrame:
-        return _project(sized, _cover_steps()[2:]).select(*self._circles.columns, *_CENTRE_VECTOR, "_chord", "_cell")
+        box = F.struct(*(outermost(edge) for outermost, edge in zip((F.min, F.max) * 2, _EDGES))).alias("box")
+        contents = F.collect_set("_zoom").alias("zooms"), total_bytes(self.cover).alias("bytes")
+        sectors = cells.groupBy(*sector).agg(box, *contents).collect()
+        self._in_boxes = any_of(sphere.in_box(*sector.box) for sector in sectors)
+        self._zooms = sorted({zoom for sector in sectors for zoom in sector.zooms}) or [min(ZOOMS)]
+        self._small = sum(sector.bytes for sector in sectors) <= broadcast_limit(circles.sparkSession)
 
     def nearby(self, places: DataFrame) -> DataFrame:
         """The places in the boxes around the circles."""
@@ -116,13 +120,9 @@ class CircleIndex:
         """
         if not self._small:
             return self.nearby(places)
-
-        def outer(name: str) -> Column:
-            return F.col(name).outer()
-
         cells = {f"_cell{zoom}": _own_cell(zoom) for zoom in self._zooms}
-        holds = also(outer) & _is_inside(outer) if also else _is_inside(outer)
-        held = (F.broadcast(self.cover).where((F.col("_cell") == outer(cell)) & holds).exists() for cell in cells)
+        holds = also(_outer) & _is_inside(_outer) if also else _is_inside(_outer)
+        held = (F.broadcast(self.cover).where((F.col("_cell") == _outer(cell)) & holds).exists() for cell in cells)
         probes = {**cells, **_place_vector()}
         return self.nearby(places).withColumns(probes).where(any_of(held)).drop(*probes)
 
@@ -140,10 +140,10 @@ class CircleIndex:
 
         Each row stays one row. This suits circles of similar size, since all are listed at the largest one's zoom.
         """
-        cover = self._cells_of(self._sized.withColumn("_zoom", F.lit(self._zooms[0])))
+        cover = _project(self._sized.withColumn("_zoom", F.lit(self._zooms[0])), _cover_steps()[2:])
         listed = F.collect_list(F.struct(column, *_CENTRE_VECTOR, "_chord")).alias("_listed")
         probes = places.withColumns({**_place_vector(), "_cell": _own_cell(self._zooms[0])})
-        values = F.transform("_listed", lambda circle: F.when(_is_inside(of_circle=circle.getField), circle[column]))
+        values = F.transform("_listed", lambda circle: F.when(_holds(F.col, circle.getField), circle[column]))
         joined = lookup_join(probes, materialize(cover.groupBy("_cell").agg(listed)), "_cell", "left")
         return joined.withColumn(column, F.array_min(values)).drop("_cell", "_listed", *_PLACE_VECTOR)
 

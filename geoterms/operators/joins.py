@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
@@ -21,8 +21,18 @@ _STREAM_SALTS = 32
 _GRID_BLOCKS = 32
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def fits_broadcast(rows: DataFrame, *, copies: int = 1) -> bool:
-    """Whether so many copies of the rows stay under the broadcast limit. Spark measures their uncompressed size."""
+    """Whether so many copies of the rows stay under the broadcast limit."""
+    [(total,)] = rows.agg(total_bytes(rows)).collect()
+    return (total or 0) * copies <= broadcast_limit(rows.sparkSession)
+
+
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate that measures the rows' uncompressed size."""
     size = F.lit(8 * (len(rows.schema) + 2))
     for field in rows.schema:
         kind = field.dataType
@@ -32,9 +42,7 @@ def fits_broadcast(rows: DataFrame, *, copies: int = 1) -> bool:
             size += F.zeroifnull(F.array_size(field.name)) * 8
         elif not isinstance(kind, AtomicType):
             size += F.zeroifnull(F.octet_length(F.to_json(field.name)))
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    [(total,)] = rows.agg(F.sum(size)).collect()
-    return (total or 0) * copies <= limit
+    return F.sum(size)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ request finds nothing and does not disturb the others.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +17,11 @@ from geoterms.operators.circles import CircleIndex, Lookup
 from geoterms.operators.counting import posts_and_hits, sums, zero_filled
 from geoterms.operators.matching import EXACT, REGEX, SUBSTRING, hit_counts, settled_hits, with_tokens
 from geoterms.operators.selection import located, within_interval
-from geoterms.session import materialize
 
 REGION_COLUMNS = ("search_id", "lon", "lat", "radius_m", "start_s", "end_s")
 
 
+@cache
 def region_status() -> Column:
     """``ok``, or the first thing that is wrong with a request's circle or interval."""
     return (
@@ -51,6 +53,7 @@ def matching_problems(hits: DataFrame) -> DataFrame:
     return hits.where("unmatchable").select("search_id", F.lit("pattern_too_deep").alias("problem")).distinct()
 
 
+@cache
 def _in_time(of_post: Lookup) -> Column:
     return times.within_interval(of_post("timestamp"), F.col("start_s"), F.col("end_s"))
 
@@ -79,15 +82,19 @@ def search_hits(posts: DataFrame, searches: DataFrame, *keep: str) -> DataFrame:
     The scan skips days and places that no request asks about. Only selected posts are normalised and tokenised, each
     once however many requests select it. ``posts`` may be a stream.
     """
-    requests = materialize(_prepared(searches))
-    index = CircleIndex(requests)
-    selected = index.narrow(_in_period(posts, requests), _in_time)
-    needed = dict.fromkeys((*keep, "lon", "lat", "timestamp", "normalized_text", "tokens", "tags"))
-    pairs = index.pair(with_tokens(selected).select(*needed), _in_time)
+    index = CircleIndex(_prepared(searches))
+    selected = with_tokens(index.narrow(_in_period(posts, index.cover), _in_time))
+    words = F.struct("normalized_text", "tokens", "tags").alias("words")
+    everything = F.concat_ws(" ", "normalized_text", "tags").alias("everything")
+    pairs = index.pair(selected.select(*dict.fromkeys((*keep, "lon", "lat", "timestamp")), words, everything), _in_time)
+    # Most posts lack a request's word altogether, and such a pair need not carry the words out of the join.
+    may_match = (F.col("mode") == REGEX) | F.col("everything").contains(F.col("needle"))
+    request = "search_id", *keep, "mode", "needle", "include_hashtags"
+    pairs = pairs.select(*request, F.when(may_match, F.col("words")).alias("words")).select("*", "words.*")
 
     mode = F.col("mode")
     in_text, in_tags = (
-        F.when(mode == EXACT, exact).when(mode == SUBSTRING, substring).otherwise(regex)
+        F.when(F.isnull("words"), 0).when(mode == EXACT, exact).when(mode == SUBSTRING, substring).otherwise(regex)
         for exact, substring, regex in zip(*(hit_counts(each, F.col("needle")) for each in (EXACT, SUBSTRING, REGEX)))
     )
     in_tags = F.when(F.col("include_hashtags"), in_tags).otherwise(0)
