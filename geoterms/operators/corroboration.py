@@ -80,7 +80,8 @@ def _slot(at: Column, window: int) -> Column:
 
 
 def _node(level: int, *indices: Column) -> Column:
-    return F.struct(F.lit(level).alias("level"), *(index.cast("double").alias(a) for a, index in zip(_AXES, indices)))
+    """A 64-bit name for a cube or a spot, which is far cheaper to join and group on than its coordinates."""
+    return F.xxhash64(F.lit(level), *indices)
 
 
 @cache
@@ -131,15 +132,21 @@ def _split(witnesses: DataFrame, spots: DataFrame, edge_m: float, level: int, re
     offsets = [(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}")) for axis in _AXES]
     nearest = F.sqrt(sum(F.pow(F.greatest(below, above, F.lit(0.0)), 2) for below, above in offsets))
     farthest = F.sqrt(sum(F.pow(F.least(below, above), 2) for below, above in offsets))
-    return (
+    reached = (
         lookup_join(witnesses, materialize(boxes), ["slot", "node"])
         .where(_overlaps_in_time() & (F.isnull("lon") | (nearest <= reach_m + _MARGIN_M)))
         .withColumn("partly", farthest > reach_m - _MARGIN_M)
         .withColumns({"node": F.col("child"), **{name: F.when(F.col("partly"), F.col(name)) for name in _PLACE}})
+    )
+    combined = (
+        reached.where(~F.col("single_place"))
         .groupBy("slot", "node", "user_id", "single_place", *_PLACE)
         .agg(*_presence())
         .withColumn("undecided", F.count("lon").over(Window.partitionBy("slot", "node", "user_id")) > 0)
     )
+    # An author who posted from a single place has one row per sub-cube, and so needs no shuffle.
+    alone = reached.where("single_place").withColumn("undecided", F.isnotnull("lon"))
+    return combined.union(alone.select(*combined.columns))
 
 
 def _at_spots(witnesses: DataFrame, spots: DataFrame, reach_m: float) -> DataFrame:
