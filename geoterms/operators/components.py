@@ -24,12 +24,16 @@ _NODES_PER_TASK = 500_000
 def connected_components(edges: DataFrame, *, nodes_per_task: int = _NODES_PER_TASK) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for every node that is not itself a root.
 
-    ``edges`` has two non-null columns of one orderable type. A task keeps about ``nodes_per_task`` nodes in memory.
+    ``edges`` has two non-null columns of one orderable type. A task is given about ``nodes_per_task`` links, since the
+    more it sees the more it can collapse, and never keeps more nodes than that in memory.
     """
-    links = edges.toDF("node", "root").hint("rebalance", "node")
+    links = edges.toDF("node", "root")
     while True:
-        links = materialize(links.mapInArrow(lambda batches: _collapse(batches, nodes_per_task), links.schema))
-        if _is_settled(links):
+        links = materialize(links)
+        tasks = links.count() // nodes_per_task + 1
+        collapsed = links.coalesce(tasks).mapInArrow(lambda batches: _collapse(batches, nodes_per_task), links.schema)
+        links = materialize(collapsed)
+        if tasks == 1 or _is_settled(links):
             return links
         small = fits_broadcast(links)
         links = _small_star(materialize(_large_star(links, small)), small)
