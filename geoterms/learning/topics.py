@@ -5,9 +5,9 @@ Unlabeled Documents using EM", 2000). Half of every post is put down to everyday
 out of the topics without a stop list. The first topic is everyday talk alone, so that posts on no subject do not swamp
 a small one.
 
-Each pass of expectation-maximisation scans all posts once; tasks hand back
-expected word counts, Spark sums them, and only the model is collected. Every word takes part: words are hashed into a
-fixed number of slots, which bounds the model however large the vocabulary is.
+Each pass of expectation-maximisation scans all posts once; tasks hand back expected word counts, Spark sums them, and
+only the model is collected. Every word takes part: words are hashed into a fixed number of slots, which bounds the
+model however large the vocabulary is.
 """
 
 from __future__ import annotations
