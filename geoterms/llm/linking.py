@@ -26,8 +26,9 @@ ship_with_tasks(__name__)
 # Takes a row of a batch, some other rows and the parts that those are in; gives the parts that the row is linked to.
 Matcher = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
 
-_TILE = ["group", "probe_block", "target_block"]
-_PROBE, _BOTH, _TARGET = range(3)
+TILE = ["group", "probe_block", "target_block"]
+# A row's side in its tile.
+PROBE, BOTH, TARGET = range(3)
 
 
 def link_groups(
@@ -43,15 +44,15 @@ def link_groups(
         return F.least(F.ceil(weight / block_weight), count)
 
     def components(tiles: DataFrame) -> DataFrame:
-        rows = tiles.toDF(*_TILE, "node", "part", "side").join(payloads, "node")
-        ordered = rows.repartition(*_TILE).sortWithinPartitions(*_TILE, "side")
+        rows = tiles.toDF(*TILE, "node", "part", "side").join(payloads, "node")
+        ordered = rows.repartition(*TILE).sortWithinPartitions(*TILE, "side")
         return connected_components(ordered.mapInArrow(lambda batches: _forest(batches, matcher), "a LONG, b LONG"))
 
     sizes = members.groupBy("group").agg(blocks(F.sum("weight"), F.count("*")).alias("blocks"))
     split = materialize(sizes.where(F.col("blocks") > 1))
     dealt = lookup_join(members, split, "group", "left")
     block = _own_block(F.coalesce("blocks", F.lit(1)))
-    roots = components(dealt.select("group", block, block, "node", "node", F.lit(_BOTH)))
+    roots = components(dealt.select("group", block, block, "node", "node", F.lit(BOTH)))
     if split.isEmpty():
         return roots
 
@@ -67,35 +68,39 @@ def link_groups(
     if unsettled.isEmpty():
         return roots
 
-    merges = components(_remaining_tiles(lookup_join(parted, unsettled, "group")))
+    outside = F.col("part") != F.col("largest")
+    merges = components(probe_tiles(lookup_join(parted, unsettled, "group"), outside, "part"))
     moved = lookup_join(roots, merges.toDF("root", "new_root"), "root", "left")
     return materialize(moved.select("node", F.coalesce("new_root", "root").alias("root")).union(merges))
 
 
-def _own_block(blocks: Column | str) -> Column:
-    return F.pmod(F.xxhash64("group", "node"), blocks)
+def probe_tiles(members: DataFrame, is_probe: Column, *keep: str) -> DataFrame:
+    """The ``TILE``, ``node``, kept columns and ``side`` that bring each probe together once with all of its group.
 
+    ``members`` has ``group``, ``node``, and the group's numbers of ``probe_blocks`` and ``target_blocks``.
+    """
 
-def _remaining_tiles(members: DataFrame) -> DataFrame:
     def every_block(blocks: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
-    probes = members.where(F.col("part") != F.col("largest")).select(
-        "group", _own_block("probe_blocks"), every_block("target_blocks"), "node", "part", F.lit(_PROBE)
-    )
-    targets = members.select(
-        "group", every_block("probe_blocks"), _own_block("target_blocks"), "node", "part", F.lit(_TARGET)
-    )
-    return probes.union(targets)
+    members = members.where(F.col("probe_blocks") > 0)
+    as_probe = "group", _own_block("probe_blocks"), every_block("target_blocks"), "node", *keep, F.lit(PROBE)
+    as_target = "group", every_block("probe_blocks"), _own_block("target_blocks"), "node", *keep, F.lit(TARGET)
+    tiles = members.where(is_probe).select(*as_probe).union(members.select(*as_target))
+    return tiles.toDF(*TILE, "node", *keep, "side")
+
+
+def _own_block(blocks: Column | str) -> Column:
+    return F.pmod(F.xxhash64("group", "node"), blocks)
 
 
 def _forest(batches: Batches, matcher: Callable[[pa.RecordBatch], Matcher]) -> Iterator[pa.RecordBatch]:
     """Links between the parts of each tile. Rows that are already connected are not compared."""
-    for batch, bounds in whole_groups(batches, _TILE):
+    for batch, bounds in whole_groups(batches, TILE):
         matches, sides, parts = matcher(batch), batch["side"].to_numpy(), batch["part"].to_numpy().copy()
         links = []
         for start, end in pairwise(bounds):
-            first_target, end_of_probes = start + np.searchsorted(sides[start:end], [_BOTH, _TARGET])
+            first_target, end_of_probes = start + np.searchsorted(sides[start:end], [BOTH, TARGET])
             tile = parts[start:end]
             for row in range(start, end_of_probes):
                 first = max(row + 1, first_target)

@@ -5,7 +5,9 @@ the neighbours and reverse neighbours of a vector are introduced to each other,
 list is saturated when even its last entry reaches the threshold; it is then enlarged to hold all that do. Once links
 stop appearing, recall is audited against an exact search, and too low a figure brings fresh seeds.
 
-Lists are rows of a table, and large neighbourhoods are cut into blocks, so no task holds a whole crowd.
+Listing all links of a large crowd would take room in the square of its size. So a list that outgrows its greatest size
+is marked as overflowing, and the links among such vectors are counted exactly by :mod:`geoterms.llm.vectors`. Each
+local join also ties every vector to an *anchor*, the least one that its links reach there, so no connection is lost.
 """
 
 from __future__ import annotations
@@ -21,13 +23,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoterms.llm.batches import Batches, whole_groups
+from geoterms.llm.vectors import crowd_degrees, unit_rows
 from geoterms.operators.components import connected_components
 from geoterms.operators.joins import lookup_join
 from geoterms.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_EDGES = "node BIGINT, neighbour BIGINT, cosine DOUBLE"
+_EDGES = "node BIGINT, neighbour BIGINT, cosine DOUBLE, anchor BOOLEAN"
 _TILE = ["space", "group", "low_block", "high_block"]
 _BUCKET_ROWS = 64
 # Seeds are drawn from so many tables that a pair at the threshold shares no bucket with this probability.
@@ -41,12 +44,14 @@ _AUDIT_BLOCK_ROWS = 1024
 class Descent:
     """Settings of the search.
 
-    A list holds ``list_size`` neighbours until it is saturated, and ``sampled`` of them take part in a pass. The audit
-    holds ``audit_size`` vectors, drawn by hash, against all others. A task compares two blocks of about ``block_rows``.
+    A list holds ``list_size`` neighbours, or up to ``max_list_size`` links, and ``sampled`` of them take part in a
+    pass. The audit holds ``audit_size`` vectors, drawn by hash, against all others. A task compares two blocks of about
+    ``block_rows``.
     """
 
     threshold: float = 0.93
     list_size: int = 8
+    max_list_size: int = 32
     sampled: int = 4
     target_recall: float = 0.98
     audit_size: int = 2000
@@ -56,13 +61,20 @@ class Descent:
     def __post_init__(self) -> None:
         if not 0 < self.threshold < 1 or min(self.list_size, self.sampled, self.block_rows) < 1:
             raise ValueError("the threshold must lie between 0 and 1, and sizes must be positive")
+        if self.max_list_size < self.list_size:
+            raise ValueError("max_list_size must not be below list_size")
 
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """``links`` has ``node``, ``neighbour`` and ``cosine``, both ways; ``recall`` is the audit's mean per vector."""
+    """The outcome of a search.
+
+    ``links`` are the listed ones, as ``node``, ``neighbour`` and ``cosine``. ``nodes`` has each linked ``node``, the
+    copies of all its neighbours as ``degree``, and its component's ``root``. ``recall`` is the audit's mean per vector.
+    """
 
     links: DataFrame
+    nodes: DataFrame
     recall: float
     passes: int
 
@@ -87,15 +99,12 @@ def embedding_duplicates(embeddings: DataFrame, descent: Descent = Descent()) ->
     points = points.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("point").alias("point"))
     points = materialize(points.select("fingerprint", "node", "copies", "point.*"))
 
-    graph = neighbour_graph(points.select("node", "space", "embedding"), descent)
+    graph = neighbour_graph(points.drop("fingerprint"), descent)
     copied = points.where(F.col("copies") > 1).select("fingerprint", "node", "copies")
-    reached = lookup_join(graph.links, copied.select(F.col("node").alias("neighbour"), "copies"), "neighbour", "left")
-    degrees = reached.groupBy("node").agg(F.sum(F.coalesce("copies", F.lit(1))).alias("degree"))
-    roots = connected_components(graph.links.where(F.col("node") > F.col("neighbour")).select("node", "neighbour"))
     members = lookup_join(rows.drop("point"), copied, "fingerprint", "left")
     members = members.withColumn("node", F.coalesce("node", "vec_id"))
     component = F.coalesce("root", "node")
-    return lookup_join(members, materialize(degrees.join(roots, "node", "left")), "node", "left").select(
+    return lookup_join(members, graph.nodes, "node", "left").select(
         "vec_id",
         (F.zeroifnull("degree") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
         component.alias("component_id"),
@@ -105,9 +114,9 @@ def embedding_duplicates(embeddings: DataFrame, descent: Descent = Descent()) ->
 
 
 def neighbour_graph(points: DataFrame, descent: Descent = Descent()) -> NeighbourGraph:
-    """The links among ``points``: a unique ``node``, a ``space`` that links stay within, and a usable ``embedding``.
+    """The links among ``points``: a unique ``node``, its ``copies``, a ``space`` and a usable ``embedding``.
 
-    ``points`` is read many times. It is an error if ``max_passes`` do not reach the target recall.
+    Links stay within a space. ``points`` is read many times. It is an error if ``max_passes`` miss the target recall.
     """
     largest = points.groupBy("space").count().agg(F.max("count")).first()[0] or 1
     bits = max(0, math.ceil(math.log2(largest / _BUCKET_ROWS)))
@@ -115,20 +124,20 @@ def neighbour_graph(points: DataFrame, descent: Descent = Descent()) -> Neighbou
     graph = _merge(_seed_edges(points, descent, bits, draw=0), descent, draw=0)
     found, recall, fresh = graph.where(is_link).count(), None, None
     for number in range(1, descent.max_passes + 1):
-        offers = graph.select("node", "neighbour", "cosine").union(_introductions(points, graph, descent))
+        offers = graph.drop("rank", "sampled").union(_introductions(points, graph, descent))
         graph, fresh = _merge(offers if fresh is None else offers.union(fresh), descent, draw=number), None
         before, found = found, graph.where(is_link).count()
         if found - before <= _SETTLED_GROWTH * found:
-            links = graph.where(is_link).select("node", "neighbour", "cosine")
-            recall = audit_recall(points, links, descent, draw=number)
+            nodes = _linked_nodes(points, graph, descent)
+            recall = audit_recall(points, nodes, descent, draw=number)
             if recall >= descent.target_recall:
-                return NeighbourGraph(links, recall, number)
+                return NeighbourGraph(graph.where(is_link).select("node", "neighbour", "cosine"), nodes, recall, number)
             fresh = _seed_edges(points, descent, bits, draw=number)
     raise RuntimeError(f"the neighbour graph is not settled after {descent.max_passes} passes; recall was {recall}")
 
 
-def audit_recall(points: DataFrame, links: DataFrame, descent: Descent, *, draw: int = 0) -> float:
-    """The mean share of their true links that sampled vectors have; 1 if none of them has any."""
+def audit_recall(points: DataFrame, degrees: DataFrame, descent: Descent, *, draw: int = 0) -> float:
+    """The mean share of their true ``degree`` that sampled vectors have; 1 if none of them has any link."""
     sample = points.orderBy(F.xxhash64("node", F.lit(draw))).limit(descent.audit_size).toArrow()
     by_space = {space: rest for batch in sample.combine_chunks().to_batches() for space, *rest in _spaces(batch)}
     shared = points.sparkSession.sparkContext.broadcast(by_space)
@@ -136,18 +145,36 @@ def audit_recall(points: DataFrame, links: DataFrame, descent: Descent, *, draw:
     def count_true_links(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _AUDIT_BLOCK_ROWS):
-                for space, nodes, vectors in _spaces(batch.slice(start, _AUDIT_BLOCK_ROWS)):
+                for space, nodes, copies, vectors in _spaces(batch.slice(start, _AUDIT_BLOCK_ROWS)):
                     if space in shared.value:
-                        audited, queries = shared.value[space]
-                        counts = ((queries @ vectors.T >= descent.threshold) & (audited[:, None] != nodes)).sum(axis=1)
+                        audited, _, queries = shared.value[space]
+                        counts = ((queries @ vectors.T >= descent.threshold) & (audited[:, None] != nodes)) @ copies
                         yield pa.record_batch({"node": audited[counts > 0], "due": counts[counts > 0]})
 
     due = points.mapInArrow(count_true_links, "node BIGINT, due BIGINT").groupBy("node").agg(F.sum("due").alias("due"))
-    share = F.least(F.zeroifnull("count") / F.col("due"), F.lit(1.0))
-    recall = due.join(links.groupBy("node").count(), "node", "left").agg(F.avg(share)).first()[0]
+    share = F.least(F.zeroifnull("degree") / F.col("due"), F.lit(1.0))
+    recall = due.join(degrees, "node", "left").agg(F.avg(share)).first()[0]
     return 1.0 if recall is None else recall
 
 
+def _linked_nodes(points: DataFrame, graph: DataFrame, descent: Descent) -> DataFrame:
+    """Degrees and roots. A link counts from the lists unless both its ends overflow, and then from their crowd."""
+    anchors = graph.where("anchor").select("node", "neighbour")
+    roots = connected_components(anchors)
+    overflowing = graph.where(F.col("rank") > descent.max_list_size).select("node")
+    links = graph.where(F.col("cosine") >= descent.threshold).select("node", "neighbour")
+    both_ways = links.union(links.select("neighbour", "node"))
+    listed = both_ways.join(overflowing, "node", "left_anti")
+    listed = listed.union(listed.select("neighbour", "node")).distinct()
+    degrees = listed.join(points.select("node", "copies").toDF("neighbour", "degree"), "neighbour").drop("neighbour")
+    crowded = materialize(points.join(overflowing, "node").join(roots, "node", "left"))
+    if not crowded.isEmpty():
+        members = crowded.select(F.coalesce("root", "node").alias("group"), "node", "copies", "embedding")
+        degrees = degrees.union(crowd_degrees(members, descent.threshold, descent.block_rows))
+    totals = degrees.groupBy("node").agg(F.sum("degree").alias("degree"))
+    return materialize(totals.join(roots, "node", "full").withColumn("root", F.coalesce("root", "node")))
+
+
 def _seed_edges(points: DataFrame, descent: Descent, bits: int, *, draw: int) -> DataFrame:
     """Neighbours within buckets of ``bits`` random hyperplanes. The descent joins the blocks of a crowded bucket."""
     together = (1 - math.acos(descent.threshold) / math.pi) ** bits
@@ -159,7 +186,7 @@ def _seed_edges(points: DataFrame, descent: Descent, bits: int, *, draw: int) ->
         keys = np.zeros((len(embeddings), tables), np.int64)
         for length in np.unique(lengths):
             rows = np.flatnonzero(lengths == length)
-            vectors, planes = _unit_rows(embeddings.take(rows)), np.random.default_rng(draw)
+            vectors, planes = unit_rows(embeddings.take(rows)), np.random.default_rng(draw)
             for table in range(tables):
                 sides = vectors @ planes.standard_normal((length, bits)) > 0
                 keys[rows, table] = sides @ (1 << np.arange(bits)) + (table << bits)
@@ -190,7 +217,7 @@ def _in_blocks(members: DataFrame, descent: Descent) -> DataFrame:
 def _local_join(tiles: DataFrame, points: DataFrame, descent: Descent) -> DataFrame:
     """Compare the vectors of each ``block`` of a group with those of the ``other`` block."""
     ends = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
-    rows = tiles.withColumns(ends).select(*_TILE, "block", "node").join(points.drop("space"), "node")
+    rows = tiles.withColumns(ends).select(*_TILE, "block", "node").join(points.drop("space", "copies"), "node")
     ordered = rows.repartition(*_TILE).sortWithinPartitions(*_TILE, "node")
     return ordered.mapInArrow(lambda batches: _compare(batches, descent), _EDGES)
 
@@ -201,43 +228,54 @@ def _compare(batches: Batches, descent: Descent) -> Iterator[pa.RecordBatch]:
         across = batch["low_block"].to_numpy() != batch["high_block"].to_numpy()
         edges = []
         for start, end in pairwise(bounds):
-            vectors = _unit_rows(batch["embedding"][start:end])
+            vectors = unit_rows(batch["embedding"][start:end])
             cosines = vectors @ vectors.T
             sides = blocks[start:end] if across[start] else nodes[start:end]
             cosines = np.where(sides[:, None] == sides, -np.inf, np.minimum(cosines, cosines.T))
-            last_listed = np.sort(cosines, axis=1)[:, -min(descent.list_size, end - start), None]
-            improves = (cosines >= last_listed) & (cosines > floors[start:end, None])
-            rows, columns = np.nonzero(improves | (cosines >= descent.threshold))
-            edges.append((nodes[start + rows], nodes[start + columns], cosines[rows, columns]))
-        yield pa.record_batch([np.concatenate(part) for part in zip(*edges)], ["node", "neighbour", "cosine"])
+            edges += _tile_edges(nodes[start:end], cosines, floors[start:end], descent)
+        columns = [pa.array(np.concatenate(part), from_pandas=True) for part in zip(*edges)]
+        yield pa.record_batch(columns, ["node", "neighbour", "cosine", "anchor"])
+
+
+def _tile_edges(nodes: np.ndarray, cosines: np.ndarray, floors: np.ndarray, descent: Descent) -> Iterator[tuple]:
+    """What one tile offers each of its nodes, which are in ascending order: list entries, and an anchor."""
+    nearest = np.argsort(-cosines, axis=1, kind="stable")[:, : descent.max_list_size + 1]
+    best = np.take_along_axis(cosines, nearest, axis=1)
+    improves = (best > floors[:, None]) & (np.arange(best.shape[1]) < descent.list_size)
+    rows, ranks = np.nonzero(improves | (best >= descent.threshold))
+    yield nodes[rows], nodes[nearest[rows, ranks]], best[rows, ranks], np.zeros(len(rows), bool)
+
+    linked, least = cosines >= descent.threshold, np.arange(len(nodes))
+    if linked.any():
+        while not np.array_equal(least, lower := np.where(linked, least, least[:, None]).min(axis=1)):
+            least = lower[lower]
+        rows = np.flatnonzero(least != np.arange(len(nodes)))
+        yield nodes[rows], nodes[least[rows]], np.full(len(rows), np.nan), np.ones(len(rows), bool)
 
 
 def _merge(offers: DataFrame, descent: Descent, *, draw: int) -> DataFrame:
-    """The new lists, with each entry's ``rank`` and whether it is ``sampled`` for the next pass.
+    """The anchors and the new lists, with each entry's ``rank`` and whether it is ``sampled`` for the next pass.
 
-    Links are sampled first, and all lists draw by the same lots, so that a crowd meets in a few neighbourhoods.
+    An overflowing list keeps one link more than its greatest size. Links are sampled first, and all lists draw by the
+    same lots, so that a crowd meets in a few neighbourhoods.
     """
 
     def place(*order: Column | str) -> Column:
         return F.row_number().over(Window.partitionBy("node").orderBy(*order))
 
-    is_link = F.col("cosine") >= descent.threshold
-    edges = offers.repartition("node").groupBy("node", "neighbour").agg(F.max("cosine").alias("cosine"))
-    lists = edges.withColumn("rank", place(F.desc("cosine"), "neighbour"))
-    lists = lists.where((F.col("rank") <= descent.list_size) | is_link)
-    lot = F.xxhash64("neighbour", F.lit(draw))
-    return materialize(lists.withColumn("sampled", place(~is_link, lot) <= descent.sampled))
+    cosine, rank = F.col("cosine"), F.col("rank")
+    is_link = cosine >= descent.threshold
+    edges = offers.repartition("node").groupBy("node", "neighbour")
+    edges = edges.agg(F.max(cosine).alias("cosine"), F.max("anchor").alias("anchor"))
+    room = F.when(is_link, descent.max_list_size + 1).when(~is_link, descent.list_size)
+    lists = edges.withColumn("rank", place(cosine.desc(), "neighbour"))
+    lists = lists.withColumns({"cosine": F.when(rank <= room, cosine), "rank": F.when(rank <= room, rank)})
+    drawn = place(is_link.desc(), F.xxhash64("neighbour", F.lit(draw))) <= descent.sampled
+    return materialize(lists.where(rank.isNotNull() | F.col("anchor")).withColumn("sampled", drawn & rank.isNotNull()))
 
 
-def _spaces(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _spaces(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     spaces = batch["space"].to_numpy()
     for space in np.unique(spaces):
         rows = batch.filter(spaces == space)
-        yield int(space), rows["node"].to_numpy(), _unit_rows(rows["embedding"])
-
-
-def _unit_rows(embeddings: pa.Array) -> np.ndarray:
-    vectors = embeddings.flatten().to_numpy().reshape(len(embeddings), -1).astype(np.float64)
-    # Scaled first, so that squares neither overflow nor vanish.
-    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
-    return vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
+        yield int(space), rows["node"].to_numpy(), rows["copies"].to_numpy(), unit_rows(rows["embedding"])

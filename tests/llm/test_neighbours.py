@@ -1,9 +1,9 @@
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from geoterms.llm import neighbours
 from geoterms.llm.neighbours import Descent, audit_recall, embedding_duplicates, neighbour_graph
@@ -22,7 +22,7 @@ def embeddings(spark, vectors, labels, ids=None):
 
 def points(spark, vectors):
     rows = embeddings(spark, vectors, [0] * len(vectors)).coalesce(2)
-    return rows.select(F.col("vec_id").alias("node"), F.lit(0).alias("space"), "embedding")
+    return rows.selectExpr("vec_id AS node", "1L AS copies", "0 AS space", "embedding")
 
 
 def true_links(vectors, labels):
@@ -54,9 +54,20 @@ def test_links_around_the_threshold_are_nearly_all_found_and_none_is_false(spark
     vectors = near(random, np.concatenate([centres, centres, np.repeat(centres[:3], 60, axis=0)]), 0.27)
     due = set(zip(*true_links(vectors, np.zeros(len(vectors))).nonzero()))
     graph = neighbour_graph(points(spark, vectors))
-    found = set(rows_of(graph.links.drop("cosine")))
-    assert found <= due and len(found) >= 0.97 * len(due) and graph.recall >= 0.98
-    assert found == {pair[::-1] for pair in found}
+    degrees = Counter(dict(rows_of(graph.nodes.select("node", "degree"))))
+    assert set(rows_of(graph.links.drop("cosine"))) <= due and degrees <= Counter(node for node, _ in due)
+    assert degrees.total() >= 0.97 * len(due) and graph.recall >= 0.98
+
+
+def test_touching_crowds_are_counted_exactly_and_their_links_are_not_listed(spark):
+    random = np.random.default_rng(4)
+    centres = np.zeros((2, 32))
+    centres[:, :2] = [1, 0], [math.cos(0.42), math.sin(0.42)]
+    vectors = near(random, np.repeat(centres, [900, 300], axis=0), 0.015)
+    graph = neighbour_graph(points(spark, vectors))
+    degrees = true_links(vectors, np.zeros(len(vectors))).sum(axis=1)
+    assert rows_of(graph.nodes) == [(node, degree, 0) for node, degree in enumerate(degrees)]
+    assert graph.links.count() <= 33 * len(vectors)
 
 
 def test_a_failed_audit_brings_fresh_seeds_or_an_error(spark, monkeypatch):
@@ -71,7 +82,7 @@ def test_a_failed_audit_brings_fresh_seeds_or_an_error(spark, monkeypatch):
 
 def test_the_audit_notices_missing_links(spark):
     rows = points(spark, [[1, 0], [1, 0.01], [0, 1], [0.01, 1], [-1, -1]])
-    assert audit_recall(rows, spark.sql("VALUES (0L, 1L), (1L, 0L) AS t(node, neighbour)"), Descent()) == 0.5
+    assert audit_recall(rows, spark.sql("VALUES (0L, 1L), (1L, 1L) AS t(node, degree)"), Descent()) == 0.5
 
 
 def test_odd_rows(spark):
