@@ -5,12 +5,13 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
-import regex
 import sentencepiece
 import tiktoken
 import tokenizers
@@ -21,8 +22,11 @@ ship_with_tasks(__name__)
 
 Encoder = Callable[[str], np.ndarray]
 
-# How byte-level BPE splits a text before it merges.
-_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How byte-level BPE splits a text before it merges. Its remaining rule, that the last of several white space characters
+# goes with what follows, is applied beforehand: as a look-ahead it would slow tiktoken and exhaust it on long runs.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+_WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LAST_BUT_ONE_SPACE = re.compile(f"[{_WHITE_SPACE}](?=[{_WHITE_SPACE}][^{_WHITE_SPACE}])")
 # The bytes that byte-level vocabularies write as themselves; the others are numbered from U+0100.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
@@ -92,16 +96,12 @@ def _from_rank_file(content: bytes) -> Encoder:
 
 
 def _by_ranks(ranks: dict[bytes, int]) -> Encoder:
-    encoding = tiktoken.Encoding("split", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("ranks", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(text: str) -> np.ndarray:
-        try:
-            return encoding.encode_to_numpy(text, disallowed_special=())
-        except ValueError:
-            # tiktoken's own splitter runs out of stack on about a million spaces in a row.
-            unsplit = tiktoken.Encoding("unsplit", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
-            parts = regex.findall(_BYTE_LEVEL_SPLIT, text)
-            return np.concatenate([unsplit.encode_to_numpy(part, disallowed_special=()) for part in parts])
+        cuts = 0, *(space.end() for space in _LAST_BUT_ONE_SPACE.finditer(text)), len(text)
+        parts = (text[start:end] for start, end in pairwise(cuts))
+        return np.concatenate([encoding.encode_to_numpy(part, disallowed_special=()) for part in parts])
 
     return encode
 
