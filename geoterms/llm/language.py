@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoterms.llm.batches import Batches, bounds_of, chunks, run_bounds, sums_between, to_lists
-from geoterms.llm.passes import add_up
+from geoterms.llm.passes import add_up, limit_batch_bytes
 from geoterms.llm.texts import GAP, after_or_at_letter, letters, ngram_buckets
 from geoterms.session import ship_with_tasks
 
@@ -68,6 +68,7 @@ def train_language_model(documents: DataFrame, *, centroids: int = 4, texts_per_
     Document frequencies come from all of them. Each language's centroids, up to ``centroids``, are fitted in a task of
     their own on at most ``texts_per_language`` whole texts, drawn by hash. More than ``MAX_LANGUAGES`` are refused.
     """
+    limit_batch_bytes(documents.sparkSession)
     texts = documents.select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string"))
     labelled = texts.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
     sizes = labelled.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).toArrow()
@@ -113,6 +114,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, *, reject_bel
     if not model.languages:
         nothing = np.zeros((_DIMENSIONS, 1), np.float32)
         model = LanguageModel(model.idf, [UNDETERMINED], nothing, np.full((1, _BITS + 1), -1.0))
+    limit_batch_bytes(documents.sparkSession)
     context = documents.sparkSession.sparkContext
     shared = context.broadcast((model.idf, np.array(model.languages), model.centroids, model.usual_cosines))
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from geoterms.llm.batches import Batches, bounds_of, chunks, from_binary, sums_between, to_binary, to_lists
 from geoterms.llm.hmm import SYMBOL_TYPE, HiddenMarkovModel, baum_welch
-from geoterms.llm.passes import stage
+from geoterms.llm.passes import limit_batch_bytes, stage
 from geoterms.llm.texts import Words, split_words
 from geoterms.operators.joins import salted_join
 from geoterms.session import ship_with_tasks
@@ -70,6 +70,7 @@ def score_documents(
     """
     if not 0 <= word_symbols <= np.iinfo(SYMBOL_TYPE).max - _CLASSES or states < 1:
         raise ValueError("states must be positive, and word_symbols at most 64,511")
+    limit_batch_bytes(documents.sparkSession)
     is_held_out = F.lit(False) if held_out is None else held_out.eqNullSafe(True)
     texts = documents.select(F.col("doc_id").cast("long"), is_held_out.alias("held_out"), F.col("text").cast("string"))
     partial = texts.where(~F.col("held_out")).select("text").mapInArrow(_count_words, "word STRING, count BIGINT")

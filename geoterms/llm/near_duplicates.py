@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from geoterms.llm.batches import Batches, bounds_of, chunks, from_binary, to_binary, to_lists
 from geoterms.llm.linking import Matcher, link_groups
-from geoterms.llm.passes import stage
+from geoterms.llm.passes import limit_batch_bytes, stage
 from geoterms.llm.texts import scramble, split_words
 from geoterms.operators.joins import broadcast_if_small, lookup_join
 from geoterms.session import materialize, ship_with_tasks
@@ -174,6 +174,7 @@ def near_duplicate_groups(
     A null or blank text has no shingles and no links. A row without an id has a null component and is kept. Rows that
     repeat an id each get a result, and count as one document. A task compares two blocks of about ``block_rows``.
     """
+    limit_batch_bytes(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sized = texts.withColumn("n_bytes", F.octet_length("text").cast("long"))
     signed = stage(sized.mapInArrow(sketcher.sign, _SIGNED), "signatures")

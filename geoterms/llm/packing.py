@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from geoterms.llm.batches import Batches, bounds_of, chunks, places_within, to_binary
 from geoterms.llm.encoders import Vocabulary
-from geoterms.llm.passes import stage
+from geoterms.llm.passes import limit_batch_bytes, stage
 from geoterms.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -38,6 +38,7 @@ def cut_into_pieces(documents: DataFrame, vocabulary: Vocabulary, *, capacity: i
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
+    limit_batch_bytes(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast((vocabulary.name, vocabulary.content))
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:

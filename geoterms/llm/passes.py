@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoterms.llm.batches import Batches
@@ -16,10 +16,21 @@ from geoterms.sources.files import Storage, literal_glob
 
 ship_with_tasks(__name__)
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CELLS = [f"cell_{number}" for number in range(8)]
 _STAGE_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.block.size": 16 << 20}
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have the session hand rows to Python a few megabytes at a time, unless it has chosen a size itself.
+
+    A batch is held several times over outside the heap, and by default one of documents is tens of megabytes. The
+    setting stays, because Spark reads it only when a result is computed.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
+
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, which lasts until the application ends.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from geoterms.llm.batches import Batches, chunks
 from geoterms.llm.encoders import Vocabulary
+from geoterms.llm.passes import limit_batch_bytes
 from geoterms.session import materialize, ship_with_tasks
 from geoterms.sources.table import Table
 
@@ -35,6 +36,7 @@ def tokenizer_version(vocabulary: Vocabulary) -> str:
 
 def count_tokens(documents: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFrame:
     """The ``COUNTS`` of every row under every vocabulary. A null or empty text has no tokens."""
+    limit_batch_bytes(documents.sparkSession)
     files = {tokenizer_version(vocabulary): (vocabulary.name, vocabulary.content) for vocabulary in vocabularies}
     shared = documents.sparkSession.sparkContext.broadcast(files)
 

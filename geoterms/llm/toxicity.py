@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from geoterms.llm.batches import Batches, chunks, places_within, run_bounds, to_lists
 from geoterms.llm.deobfuscation import Restorer, count_letter_ngrams
-from geoterms.llm.passes import stage
+from geoterms.llm.passes import limit_batch_bytes, stage
 from geoterms.llm.texts import GAP, letters, scramble
 from geoterms.session import ship_with_tasks
 
@@ -68,6 +68,7 @@ def train_toxicity_model(
     classifier is fitted on at most ``max_labelled`` whole documents, drawn by hash, and has at most ``max_cues``
     features. Without both kinds of label all texts score alike.
     """
+    limit_batch_bytes(documents.sparkSession)
     context = documents.sparkSession.sparkContext
     ngram_counts = count_letter_ngrams(documents)
     shared_counts = context.broadcast(ngram_counts)
@@ -104,6 +105,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     ``restored_text`` is null where decoding changed nothing. A null or empty text scores like any other without a
     toxic word. Rows with a null or repeated id are scored like the rest.
     """
+    limit_batch_bytes(documents.sparkSession)
     parts = (model.ngram_counts, tuple(model.lexicon), model.coefficients)
     shared = documents.sparkSession.sparkContext.broadcast(parts)
 
