@@ -40,6 +40,12 @@ def cell_key(zoom: Zoom, x: Column, y: Column) -> Column:
     return F.shiftleft(F.lit(zoom).cast("long"), 48) + F.shiftleft(x.cast("long"), 24) + y
 
 
+def coarser_key(key: Column, zoom: int, coarser: int) -> Column:
+    """From a :func:`cell_key` at one zoom, the key of the cell around it at a coarser one."""
+    side = (1 << coarser) - 1
+    return F.shiftright(key, zoom - coarser).bitwiseAND(side << 24 | side).bitwiseOR(coarser << 48)
+
+
 def cell_centre(zoom: Zoom, x: Column, y: Column) -> tuple[Column, Column]:
     """Longitude and latitude of the middle of a cell."""
     degrees = 360.0 / width(zoom)

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from geoterms.functions.logic import any_of
+
 # The earth's equatorial radius, by which all search radii are turned into angles.
 EARTH_RADIUS_M = 6_378_100.0
 METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
@@ -15,6 +18,7 @@ METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
 _BOX_MARGIN_DEGREES = 1e-6
 
 Value = Column | str | float
+Box = tuple[float, float, float, float]
 
 
 def _column(value: Value) -> Column:
@@ -65,12 +69,31 @@ def bounding_box(lon: Value, lat: Value, radius_m: Value) -> tuple[Column, Colum
     return lon - run, lon + run, F.greatest(lat - rise, F.lit(-90.0)), F.least(lat + rise, F.lit(90.0))
 
 
-def in_box(west: Column | float, east: Column | float, south: Column | float, north: Column | float) -> Column:
+def in_box(west: Column, east: Column, south: Column, north: Column) -> Column:
     """Whether the columns ``lon`` and ``lat`` lie in a :func:`bounding_box`, in a form that lets a scan skip data."""
     lon = F.col("lon")
     return F.col("lat").between(south, north) & (lon.between(west, east) | (lon >= west + 360) | (lon <= east - 360))
 
 
+def in_any_box(boxes: Iterable[Box]) -> Column:
+    """:func:`in_box` for a few boxes with known bounds, without the comparisons that could not change the answer."""
+    parts = {(*span, south, north) for west, east, south, north in boxes for span in _unwrapped_spans(west, east)}
+    needed = sorted(part for part in parts if not any(_encloses(other, part) for other in parts - {part}))
+    return any_of(F.col("lat").between(*part[2:]) & F.col("lon").between(*part[:2]) for part in needed)
+
+
+def _unwrapped_spans(west: float, east: float) -> list[tuple[float, float]]:
+    """A range of longitudes that may run past ±180, as one or two that do not."""
+    if east - west >= 360:
+        return [(-180.0, 180.0)]
+    spans = ((max(west + turn, -180.0), min(east + turn, 180.0)) for turn in (-360, 0, 360))
+    return [(first, last) for first, last in spans if first <= last]
+
+
+def _encloses(outer: Box, inner: Box) -> bool:
+    return outer[0] <= inner[0] and inner[1] <= outer[1] and outer[2] <= inner[2] and inner[3] <= outer[3]
+
+
 def unit_vector(lon: Value, lat: Value) -> tuple[Column, Column, Column]:
     """The x, y and z of the direction from the earth's centre to a place."""
     turn, tilt = F.radians(_column(lon)), F.radians(_column(lat))

@@ -22,6 +22,7 @@ Lookup = Callable[[str], Column]
 Condition = Callable[[Lookup], Column]
 
 _PLACE_VECTOR = ("_x", "_y", "_z")
+_PROBE = (*_PLACE_VECTOR, "_finest_cell")
 _CENTRE_VECTOR = ("_centre_x", "_centre_y", "_centre_z")
 # A few nanometres on the unit sphere, so that floating-point error cannot push a place on the rim outside.
 _RIM_MARGIN = 1e-15
@@ -56,15 +57,20 @@ def _cover_steps() -> tuple[dict[str, Column], ...]:
 
 
 @cache
-def _own_cell(zoom: int | str) -> Column:
-    """The cell of a place at a zoom, which is a number or the name of a column."""
-    zoom = F.col(zoom) if isinstance(zoom, str) else zoom
-    return grid.cell_key(zoom, grid.cell_x(F.col("lon"), zoom), grid.cell_y(F.col("lat"), zoom))
+def _probe() -> Column:
+    """The ``_PROBE`` columns: a place's direction and its finest cell, which is null for a null place.
+
+    A generator computes them once. Spark would copy a projection into each join condition, repeating the trigonometry
+    for every circle in a method too long for the JVM to compile.
+    """
+    zoom = max(ZOOMS)
+    cell = grid.cell_key(zoom, grid.cell_x(F.col("lon"), zoom), grid.cell_y(F.col("lat"), zoom))
+    return F.inline(F.array(F.struct(*map(F.zeroifnull, sphere.unit_vector("lon", "lat")), cell))).alias(*_PROBE)
 
 
 @cache
-def _place_vector() -> dict[str, Column]:
-    return dict(zip(_PLACE_VECTOR, sphere.unit_vector("lon", "lat")))
+def _own_cell(zoom: int, of_place: Lookup = F.col) -> Column:
+    return grid.coarser_key(of_place("_finest_cell"), max(ZOOMS), zoom)
 
 
 def _holds(of_place: Lookup, of_circle: Lookup) -> Column:
@@ -105,7 +111,7 @@ class CircleIndex:
         box = F.struct(*(outermost(edge) for outermost, edge in zip((F.min, F.max) * 2, _EDGES))).alias("box")
         contents = F.collect_set("_zoom").alias("zooms"), total_bytes(self.cover).alias("bytes")
         sectors = cells.groupBy(*sector).agg(box, *contents).collect()
-        self._in_boxes = any_of(sphere.in_box(*sector.box) for sector in sectors)
+        self._in_boxes = sphere.in_any_box(sector.box for sector in sectors)
         self._zooms = sorted({zoom for sector in sectors for zoom in sector.zooms}) or [min(ZOOMS)]
         self._small = sum(sector.bytes for sector in sectors) <= broadcast_limit(circles.sparkSession)
 
@@ -120,19 +126,18 @@ class CircleIndex:
         """
         if not self._small:
             return self.nearby(places)
-        cells = {f"_cell{zoom}": _own_cell(zoom) for zoom in self._zooms}
+        cells = (_own_cell(zoom, _outer) for zoom in self._zooms)
         holds = also(_outer) & _is_inside(_outer) if also else _is_inside(_outer)
-        held = (F.broadcast(self.cover).where((F.col("_cell") == _outer(cell)) & holds).exists() for cell in cells)
-        probes = {**cells, **_place_vector()}
-        return self.nearby(places).withColumns(probes).where(any_of(held)).drop(*probes)
+        held = (F.broadcast(self.cover).where((F.col("_cell") == cell) & holds).exists() for cell in cells)
+        return self.nearby(places).select("*", _probe()).where(any_of(held)).drop(*_PROBE)
 
     def pair(self, places: DataFrame, also: Condition | None = None) -> DataFrame:
         """Each place with every circle that holds it, whose centre becomes ``centre_lon`` and ``centre_lat``."""
-        steps = _place_vector(), {"_zoom": F.explode(F.lit(self._zooms))}, {"_cell": _own_cell("_zoom")}
+        probes = places.select("*", _probe()).withColumn("_cell", F.explode(F.array(*map(_own_cell, self._zooms))))
         return (
-            lookup_join(_project(places, steps), self.cover, "_cell", small=self._small)
+            lookup_join(probes, self.cover, "_cell", small=self._small)
             .where(also(F.col) & _is_inside() if also else _is_inside())
-            .drop("_zoom", "_cell", "_chord", *_PLACE_VECTOR, *_CENTRE_VECTOR)
+            .drop("_cell", "_chord", *_PROBE, *_CENTRE_VECTOR)
         )
 
     def with_least(self, places: DataFrame, column: str) -> DataFrame:
@@ -142,10 +147,10 @@ class CircleIndex:
         """
         cover = _project(self._sized.withColumn("_zoom", F.lit(self._zooms[0])), _cover_steps()[2:])
         listed = F.collect_list(F.struct(column, *_CENTRE_VECTOR, "_chord")).alias("_listed")
-        probes = places.withColumns({**_place_vector(), "_cell": _own_cell(self._zooms[0])})
+        probes = places.select("*", _probe()).withColumn("_cell", _own_cell(self._zooms[0]))
         values = F.transform("_listed", lambda circle: F.when(_holds(F.col, circle.getField), circle[column]))
         joined = lookup_join(probes, materialize(cover.groupBy("_cell").agg(listed)), "_cell", "left")
-        return joined.withColumn(column, F.array_min(values)).drop("_cell", "_listed", *_PLACE_VECTOR)
+        return joined.withColumn(column, F.array_min(values)).drop("_cell", "_listed", *_PROBE)
 
 
 def join_circles(places: DataFrame, circles: DataFrame, *, also: Column | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from geoterms.operators.selection import located
 from geoterms.operators.vocabulary import top_words_by_area
 from geoterms.plans.catalog import standard_reports
 from geoterms.session import session_settings
+from geoterms.sources.dataset import load
 from geoterms.sources.post_table import rewrite_posts
 from tests.builders import TOWN, area, frame, post, posts_frame, search
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -24,9 +25,9 @@ HOT_KEY_LIST = r"Scan ExistingRDD\[_key#\d+L,_salts#\d+\]"
 NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "0", KEY_ROWS_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def plan_of(rows) -> str:
+def plan_of(rows, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
+        rows.explain(mode)
     return printed.getvalue()
 
 
@@ -50,6 +51,15 @@ def test_narrow_requests_and_areas_prune_the_scan_and_select_posts_before_any_te
         assert plan.rindex("Normalizer") < re.search("LeftSemi|ExistenceJoin", plan).start()
 
 
+def test_circle_joins_do_their_trigonometry_once_in_code_that_the_jvm_compiles(spark, sample_dir):
+    index = CircleIndex(load(spark, sample_dir, "watch_areas").select("area_id", "lon", "lat", "radius_m"))
+    places = located(load(spark, sample_dir, "posts")).select("text", "lon", "lat")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for rows in index.narrow(places), index.pair(index.nearby(places)):
+            assert not re.search(r"HashJoin .*COS\(", plan_of(rows))
+            assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen")))) < 8_000
+
+
 def test_the_town_of_a_post_is_found_without_shuffling_posts(spark):
     index = CircleIndex(frame(spark, "watch_areas", [area(), area()]).select("area_id", "lon", "lat", "radius_m"))
     labelled = index.with_least(located(posts_frame(spark, [post("in"), post("out", place=(0, 0))])), "area_id")
