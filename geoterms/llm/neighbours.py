@@ -35,6 +35,8 @@ _TILE = ["space", "group", "low_block", "high_block"]
 _BUCKET_ROWS = 64
 # Seeds are drawn from so many tables that a pair at the threshold shares no bucket with this probability.
 _SEED_MISS_RATE = 0.02
+# Besides all links, the seed tables together offer a list this many times what it holds.
+_SEED_SURPLUS = 2
 # A pass that adds less than this share of the links ends the descent.
 _SETTLED_GROWTH = 0.001
 _AUDIT_BLOCK_ROWS = 1024
@@ -176,7 +178,10 @@ def _linked_nodes(points: DataFrame, graph: DataFrame, descent: Descent) -> Data
 
 
 def _seed_edges(points: DataFrame, descent: Descent, bits: int, *, draw: int) -> DataFrame:
-    """Neighbours within buckets of ``bits`` random hyperplanes. The descent joins the blocks of a crowded bucket."""
+    """Neighbours within buckets of ``bits`` random hyperplanes. The descent joins the blocks of a crowded bucket.
+
+    Vectors are hashed twice, to size the buckets and to enter them, which is cheaper than joining them to stored keys.
+    """
     together = (1 - math.acos(descent.threshold) / math.pi) ** bits
     tables = math.ceil(math.log(_SEED_MISS_RATE) / math.log1p(-together)) if bits else 1
 
@@ -192,37 +197,40 @@ def _seed_edges(points: DataFrame, descent: Descent, bits: int, *, draw: int) ->
                 keys[rows, table] = sides @ (1 << np.arange(bits)) + (table << bits)
         return pa.FixedSizeListArray.from_arrays(keys.ravel(), tables).cast(pa.list_(pa.int64()))
 
-    members = _in_blocks(points.select("space", F.explode(buckets("embedding")).alias("group"), "node"), descent)
-    tiles = members.select("space", "group", "node", "block", F.col("block").alias("other"))
-    return _local_join(tiles, points.withColumn("floor", F.lit(-1.0)), descent)
+    members = _in_blocks(points.withColumn("group", F.explode_outer(buckets("embedding"))), descent)
+    tiles = members.withColumns({"other": F.col("block"), "floor": F.lit(-1.0)})
+    return _local_join(tiles, descent, offers=math.ceil(descent.list_size * min(1, _SEED_SURPLUS / tables)))
 
 
 def _introductions(points: DataFrame, graph: DataFrame, descent: Descent) -> DataFrame:
     """Edges between the sampled neighbours and reverse neighbours of each vector, where they improve a list."""
     sampled = graph.where("sampled")
     both_ways = sampled.select("node", "neighbour").union(sampled.select("neighbour", "node")).toDF("group", "node")
-    members = _in_blocks(both_ways.distinct().withColumn("space", F.lit(0)), descent)
+    members = _in_blocks(materialize(both_ways.distinct()).withColumn("space", F.lit(0)), descent)
     tiles = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     floors = graph.where(F.col("rank") == descent.list_size).select("node", F.col("cosine").alias("floor"))
-    return _local_join(tiles, points.join(floors, "node", "left").fillna({"floor": -1.0}), descent)
+    vectors = points.select("node", "embedding").join(floors, "node", "left").fillna({"floor": -1.0})
+    return _local_join(tiles.join(vectors, "node"), descent, offers=descent.list_size)
 
 
 def _in_blocks(members: DataFrame, descent: Descent) -> DataFrame:
-    members = materialize(members)
     sizes = members.groupBy("space", "group").agg(F.ceil(F.count("*") / descent.block_rows).alias("blocks"))
     dealt = lookup_join(members, materialize(sizes.where(F.col("blocks") > 1)), ["space", "group"], "left")
     return dealt.fillna({"blocks": 1}).withColumn("block", F.pmod(F.xxhash64("group", "node"), "blocks"))
 
 
-def _local_join(tiles: DataFrame, points: DataFrame, descent: Descent) -> DataFrame:
-    """Compare the vectors of each ``block`` of a group with those of the ``other`` block."""
+def _local_join(tiles: DataFrame, descent: Descent, *, offers: int) -> DataFrame:
+    """Compare the vectors of each ``block`` of a group with those of the ``other`` block.
+
+    A vector is offered its links there, and of its ``offers`` nearest ones those that are above its ``floor``.
+    """
     ends = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
-    rows = tiles.withColumns(ends).select(*_TILE, "block", "node").join(points.drop("space", "copies"), "node")
+    rows = tiles.withColumns(ends).select(*_TILE, "block", "node", "embedding", "floor")
     ordered = rows.repartition(*_TILE).sortWithinPartitions(*_TILE, "node")
-    return ordered.mapInArrow(lambda batches: _compare(batches, descent), _EDGES)
+    return ordered.mapInArrow(lambda batches: _compare(batches, descent, offers), _EDGES)
 
 
-def _compare(batches: Batches, descent: Descent) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Batches, descent: Descent, offers: int) -> Iterator[pa.RecordBatch]:
     for batch, bounds in whole_groups(batches, _TILE):
         nodes, blocks, floors = (batch[name].to_numpy() for name in ("node", "block", "floor"))
         across = batch["low_block"].to_numpy() != batch["high_block"].to_numpy()
@@ -232,16 +240,18 @@ def _compare(batches: Batches, descent: Descent) -> Iterator[pa.RecordBatch]:
             cosines = vectors @ vectors.T
             sides = blocks[start:end] if across[start] else nodes[start:end]
             cosines = np.where(sides[:, None] == sides, -np.inf, np.minimum(cosines, cosines.T))
-            edges += _tile_edges(nodes[start:end], cosines, floors[start:end], descent)
+            edges += _tile_edges(nodes[start:end], cosines, floors[start:end], descent, offers)
         columns = [pa.array(np.concatenate(part), from_pandas=True) for part in zip(*edges)]
         yield pa.record_batch(columns, ["node", "neighbour", "cosine", "anchor"])
 
 
-def _tile_edges(nodes: np.ndarray, cosines: np.ndarray, floors: np.ndarray, descent: Descent) -> Iterator[tuple]:
+def _tile_edges(
+    nodes: np.ndarray, cosines: np.ndarray, floors: np.ndarray, descent: Descent, offers: int
+) -> Iterator[tuple]:
     """What one tile offers each of its nodes, which are in ascending order: list entries, and an anchor."""
     nearest = np.argsort(-cosines, axis=1, kind="stable")[:, : descent.max_list_size + 1]
     best = np.take_along_axis(cosines, nearest, axis=1)
-    improves = (best > floors[:, None]) & (np.arange(best.shape[1]) < descent.list_size)
+    improves = (best > floors[:, None]) & (np.arange(best.shape[1]) < offers)
     rows, ranks = np.nonzero(improves | (best >= descent.threshold))
     yield nodes[rows], nodes[nearest[rows, ranks]], best[rows, ranks], np.zeros(len(rows), bool)
 
