@@ -8,6 +8,9 @@ stop appearing, recall is audited against an exact search, and too low a figure
 Listing all links of a large crowd would take room in the square of its size. So a list that outgrows its greatest size
 is marked as overflowing, and the links among such vectors are counted exactly by :mod:`geoterms.llm.vectors`. Each
 local join also ties every vector to an *anchor*, the least one that its links reach there, so no connection is lost.
+
+A crowded bucket is searched block by block first. The overflowing vectors of its largest crowd are then connected, and
+their links will be counted. Every other member is held against the whole bucket, so splitting it loses no link.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoterms.llm.batches import Batches, whole_groups
+from geoterms.llm.linking import PROBE, TILE, probe_tiles
 from geoterms.llm.vectors import crowd_degrees, unit_rows
 from geoterms.operators.components import connected_components
 from geoterms.operators.joins import lookup_join
@@ -123,18 +127,17 @@ def neighbour_graph(points: DataFrame, descent: Descent = Descent()) -> Neighbou
     largest = points.groupBy("space").count().agg(F.max("count")).first()[0] or 1
     bits = max(0, math.ceil(math.log2(largest / _BUCKET_ROWS)))
     is_link = F.col("cosine") >= descent.threshold
-    graph = _merge(_seed_edges(points, descent, bits, draw=0), descent, draw=0)
-    found, recall, fresh = graph.where(is_link).count(), None, None
+    graph = _seed(points, None, descent, bits, draw=0)
+    found, recall = graph.where(is_link).count(), None
     for number in range(1, descent.max_passes + 1):
-        offers = graph.drop("rank", "sampled").union(_introductions(points, graph, descent))
-        graph, fresh = _merge(offers if fresh is None else offers.union(fresh), descent, draw=number), None
+        graph = _merge(graph, _introductions(points, graph, descent), descent, draw=number)
         before, found = found, graph.where(is_link).count()
         if found - before <= _SETTLED_GROWTH * found:
             nodes = _linked_nodes(points, graph, descent)
             recall = audit_recall(points, nodes, descent, draw=number)
             if recall >= descent.target_recall:
                 return NeighbourGraph(graph.where(is_link).select("node", "neighbour", "cosine"), nodes, recall, number)
-            fresh = _seed_edges(points, descent, bits, draw=number)
+            graph = _seed(points, graph, descent, bits, draw=number)
     raise RuntimeError(f"the neighbour graph is not settled after {descent.max_passes} passes; recall was {recall}")
 
 
@@ -159,11 +162,17 @@ def audit_recall(points: DataFrame, degrees: DataFrame, descent: Descent, *, dra
     return 1.0 if recall is None else recall
 
 
+def _roots(graph: DataFrame) -> DataFrame:
+    return connected_components(graph.where("anchor").select("node", "neighbour"))
+
+
+def _overflowing(graph: DataFrame, descent: Descent) -> DataFrame:
+    return graph.where(F.col("rank") > descent.max_list_size).select("node")
+
+
 def _linked_nodes(points: DataFrame, graph: DataFrame, descent: Descent) -> DataFrame:
     """Degrees and roots. A link counts from the lists unless both its ends overflow, and then from their crowd."""
-    anchors = graph.where("anchor").select("node", "neighbour")
-    roots = connected_components(anchors)
-    overflowing = graph.where(F.col("rank") > descent.max_list_size).select("node")
+    roots, overflowing = _roots(graph), _overflowing(graph, descent)
     links = graph.where(F.col("cosine") >= descent.threshold).select("node", "neighbour")
     both_ways = links.union(links.select("neighbour", "node"))
     listed = both_ways.join(overflowing, "node", "left_anti")
@@ -177,8 +186,8 @@ def _linked_nodes(points: DataFrame, graph: DataFrame, descent: Descent) -> Data
     return materialize(totals.join(roots, "node", "full").withColumn("root", F.coalesce("root", "node")))
 
 
-def _seed_edges(points: DataFrame, descent: Descent, bits: int, *, draw: int) -> DataFrame:
-    """Neighbours within buckets of ``bits`` random hyperplanes. The descent joins the blocks of a crowded bucket.
+def _seed(points: DataFrame, graph: DataFrame | None, descent: Descent, bits: int, *, draw: int) -> DataFrame:
+    """The ``graph`` so far, if any, with the neighbours within buckets of ``bits`` random hyperplanes merged in.
 
     Vectors are hashed twice, to size the buckets and to enter them, which is cheaper than joining them to stored keys.
     """
@@ -199,7 +208,59 @@ def _seed_edges(points: DataFrame, descent: Descent, bits: int, *, draw: int) ->
 
     members = _in_blocks(points.withColumn("group", F.explode_outer(buckets("embedding"))), descent)
     tiles = members.withColumns({"other": F.col("block"), "floor": F.lit(-1.0)})
-    return _local_join(tiles, descent, offers=math.ceil(descent.list_size * min(1, _SEED_SURPLUS / tables)))
+    edges = _local_join(tiles, descent, offers=math.ceil(descent.list_size * min(1, _SEED_SURPLUS / tables)))
+    graph = _merge(graph, edges, descent, draw=draw)
+    split = materialize(members.where(F.col("blocks") > 1).select(F.xxhash64("space", "group").alias("group"), "node"))
+    if split.isEmpty():
+        return graph
+    return _merge(graph, _links_across_blocks(points, split, graph, descent), descent, draw=draw)
+
+
+def _links_across_blocks(points: DataFrame, split: DataFrame, graph: DataFrame, descent: Descent) -> DataFrame:
+    """The links and anchors that finish the ``split`` buckets, given as ``group`` and ``node``.
+
+    Only pairs within a bucket's largest crowd, the overflowing vectors of one component, are not compared.
+    """
+    overflowing = _overflowing(graph, descent).withColumn("overflows", F.lit(True))
+    parted = split.join(_roots(graph), "node", "left").join(overflowing, "node", "left").fillna({"overflows": False})
+    parted = materialize(parted.select("group", "node", F.coalesce("root", "node").alias("part"), "overflows"))
+    parts = parted.groupBy("group", "part").agg(F.count("*").alias("size"), F.count_if("overflows").alias("crowd"))
+    sizes = parts.groupBy("group").agg(
+        F.max_by("part", F.struct("crowd", "part")).alias("largest"),
+        F.ceil((F.sum("size") - F.max("crowd")) / descent.block_rows).alias("probe_blocks"),
+        F.ceil(F.sum("size") / descent.block_rows).alias("target_blocks"),
+    )
+    members = lookup_join(parted, materialize(sizes), "group").join(points.select("node", "embedding"), "node")
+    is_probe = ~F.col("overflows") | (F.col("part") != F.col("largest"))
+    tiles = probe_tiles(members, is_probe, "part", "overflows", "embedding")
+    ordered = tiles.repartition(*TILE).sortWithinPartitions(*TILE, "node")
+    return ordered.mapInArrow(lambda batches: _probe(batches, descent), _EDGES)
+
+
+def _probe(batches: Batches, descent: Descent) -> Iterator[pa.RecordBatch]:
+    for batch, bounds in whole_groups(batches, TILE):
+        tiles = (batch.slice(start, end - start) for start, end in pairwise(bounds))
+        yield _edge_batch([edges for tile in tiles for edges in _probe_edges(tile, descent)])
+
+
+def _probe_edges(tile: pa.RecordBatch, descent: Descent) -> Iterator[tuple]:
+    """The links of those probes whose lists have room, and anchors between the parts that any link connects."""
+    nodes, vectors, is_probe = tile["node"].to_numpy(), unit_rows(tile["embedding"]), tile["side"].to_numpy() == PROBE
+    probes, targets = np.flatnonzero(is_probe), np.flatnonzero(~is_probe)
+    cosines = np.where(nodes[probes, None] == nodes[targets], -np.inf, vectors[probes] @ vectors[targets].T)
+    linked = cosines >= descent.threshold
+
+    listing = np.flatnonzero(linked.any(axis=1) & ~tile["overflows"].to_numpy(zero_copy_only=False)[probes])
+    nearest = np.argsort(-cosines[listing], axis=1, kind="stable")[:, : descent.max_list_size + 1]
+    best = np.take_along_axis(cosines[listing], nearest, axis=1)
+    rows, ranks = np.nonzero(best >= descent.threshold)
+    neighbours = nodes[targets[nearest[rows, ranks]]]
+    yield nodes[probes[listing[rows]]], neighbours, best[rows, ranks], np.zeros(len(rows), bool)
+
+    parts, places = np.unique(tile["part"].to_numpy(), return_inverse=True)
+    touching, (rows, columns) = np.zeros((len(parts), len(parts)), bool), np.nonzero(linked)
+    touching[places[probes[rows]], places[targets[columns]]] = True
+    yield from _anchors(parts, touching | touching.T)
 
 
 def _introductions(points: DataFrame, graph: DataFrame, descent: Descent) -> DataFrame:
@@ -241,8 +302,12 @@ def _compare(batches: Batches, descent: Descent, offers: int) -> Iterator[pa.Rec
             sides = blocks[start:end] if across[start] else nodes[start:end]
             cosines = np.where(sides[:, None] == sides, -np.inf, np.minimum(cosines, cosines.T))
             edges += _tile_edges(nodes[start:end], cosines, floors[start:end], descent, offers)
-        columns = [pa.array(np.concatenate(part), from_pandas=True) for part in zip(*edges)]
-        yield pa.record_batch(columns, ["node", "neighbour", "cosine", "anchor"])
+        yield _edge_batch(edges)
+
+
+def _edge_batch(edges: list[tuple]) -> pa.RecordBatch:
+    columns = [pa.array(np.concatenate(part), from_pandas=True) for part in zip(*edges)]
+    return pa.record_batch(columns, ["node", "neighbour", "cosine", "anchor"])
 
 
 def _tile_edges(
@@ -254,8 +319,12 @@ def _tile_edges(
     improves = (best > floors[:, None]) & (np.arange(best.shape[1]) < offers)
     rows, ranks = np.nonzero(improves | (best >= descent.threshold))
     yield nodes[rows], nodes[nearest[rows, ranks]], best[rows, ranks], np.zeros(len(rows), bool)
+    yield from _anchors(nodes, cosines >= descent.threshold)
+
 
-    linked, least = cosines >= descent.threshold, np.arange(len(nodes))
+def _anchors(nodes: np.ndarray, linked: np.ndarray) -> Iterator[tuple]:
+    """Tie each of the ascending ``nodes`` to the least one that it reaches by the symmetric matrix ``linked``."""
+    least = np.arange(len(nodes))
     if linked.any():
         while not np.array_equal(least, lower := np.where(linked, least, least[:, None]).min(axis=1)):
             least = lower[lower]
@@ -263,7 +332,7 @@ def _tile_edges(
         yield nodes[rows], nodes[least[rows]], np.full(len(rows), np.nan), np.ones(len(rows), bool)
 
 
-def _merge(offers: DataFrame, descent: Descent, *, draw: int) -> DataFrame:
+def _merge(graph: DataFrame | None, offers: DataFrame, descent: Descent, *, draw: int) -> DataFrame:
     """The anchors and the new lists, with each entry's ``rank`` and whether it is ``sampled`` for the next pass.
 
     An overflowing list keeps one link more than its greatest size. Links are sampled first, and all lists draw by the
@@ -275,7 +344,8 @@ def _merge(offers: DataFrame, descent: Descent, *, draw: int) -> DataFrame:
 
     cosine, rank = F.col("cosine"), F.col("rank")
     is_link = cosine >= descent.threshold
-    edges = offers.repartition("node").groupBy("node", "neighbour")
+    edges = offers if graph is None else graph.drop("rank", "sampled").union(offers)
+    edges = edges.repartition("node").groupBy("node", "neighbour")
     edges = edges.agg(F.max(cosine).alias("cosine"), F.max("anchor").alias("anchor"))
     room = F.when(is_link, descent.max_list_size + 1).when(~is_link, descent.list_size)
     lists = edges.withColumn("rank", place(cosine.desc(), "neighbour"))

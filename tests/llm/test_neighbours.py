@@ -70,6 +70,21 @@ def test_touching_crowds_are_counted_exactly_and_their_links_are_not_listed(spar
     assert graph.links.count() <= 33 * len(vectors)
 
 
+def test_pairs_and_edge_vectors_in_the_buckets_of_a_large_crowd_agree_with_brute_force(spark):
+    random, axes = np.random.default_rng(5), np.eye(64)
+    crowd = near(random, np.repeat(axes[:1], 3000, axis=0), 0.004)
+    edge = math.cos(0.385) * axes[0] + math.sin(0.385) * axes[1:31]
+    pairs = near(random, np.repeat(math.cos(0.45) * axes[0] + math.sin(0.45) * axes[31:], 2, axis=0), 0.002)
+    vectors = np.concatenate([crowd, edge, pairs])
+    labels = np.zeros(len(vectors), int)
+    linked, least = true_links(vectors, labels), np.arange(len(vectors))
+    for _ in range(3):
+        least = np.minimum(least, np.where(linked, least, len(least)).min(axis=1))
+    found = embedding_duplicates(embeddings(spark, vectors, labels)).select("vec_id", "n_links", "component_id")
+    due = [(n, linked[n].sum(), least[n]) for n in range(len(vectors))]
+    assert sum(row != expected for row, expected in zip(rows_of(found), due, strict=True)) == 0
+
+
 def test_a_failed_audit_brings_fresh_seeds_or_an_error(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_SEED_MISS_RATE", 0.6)
     random = np.random.default_rng(3)
