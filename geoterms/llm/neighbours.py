@@ -2,8 +2,8 @@
 
 Every vector keeps a list of its nearest known neighbours, seeded from the buckets of random hyperplanes. In each pass
 the neighbours and reverse neighbours of a vector are introduced to each other, and lists take what improves them. A
-list is saturated when even its last entry reaches the threshold; it is then enlarged to hold all that do. Once links
-stop appearing, recall is audited against an exact search, and too low a figure brings fresh seeds.
+list is saturated when even its last entry reaches the threshold; it is then enlarged to hold all that do. Once lists
+stop changing, recall is audited against an exact search, and too low a figure brings fresh seeds.
 
 Listing all links of a large crowd would take room in the square of its size. So a list that outgrows its greatest size
 is marked as overflowing, and the links among such vectors are counted exactly by :mod:`geoterms.llm.vectors`. Each
@@ -22,11 +22,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoterms.llm.batches import Batches, whole_groups
 from geoterms.llm.linking import PROBE, TILE, probe_tiles
+from geoterms.llm.passes import stage
 from geoterms.llm.vectors import crowd_degrees, unit_rows
 from geoterms.operators.components import connected_components
 from geoterms.operators.joins import lookup_join
@@ -41,8 +43,12 @@ _BUCKET_ROWS = 64
 _SEED_MISS_RATE = 0.02
 # Besides all links, the seed tables together offer a list this many times what it holds.
 _SEED_SURPLUS = 2
-# A pass that adds less than this share of the links ends the descent.
-_SETTLED_GROWTH = 0.001
+# A pass that changes at most this share of the lists that do not overflow ends the descent.
+_SETTLED_SHARE = 0.001
+# An audit goes on drawing until so many of its vectors have a true link, or none is left to draw.
+_AUDIT_LINKED = 200
+# Further draws double in size up to this, since each one passes through a single process.
+_AUDIT_DRAW_ROWS = 16_384
 _AUDIT_BLOCK_ROWS = 1024
 
 
@@ -50,9 +56,9 @@ _AUDIT_BLOCK_ROWS = 1024
 class Descent:
     """Settings of the search.
 
-    A list holds ``list_size`` neighbours, or up to ``max_list_size`` links, and ``sampled`` of them take part in a
-    pass. The audit holds ``audit_size`` vectors, drawn by hash, against all others. A task compares two blocks of about
-    ``block_rows``.
+    A list holds ``list_size`` neighbours, or up to ``max_list_size`` links, and a pass introduces ``sampled`` new
+    ones. The audit holds ``audit_size`` vectors, drawn by hash, against all others, and more if few of them have a
+    link. A task compares two blocks of about ``block_rows``.
     """
 
     threshold: float = 0.93
@@ -76,7 +82,8 @@ class NeighbourGraph:
     """The outcome of a search.
 
     ``links`` are the listed ones, as ``node``, ``neighbour`` and ``cosine``. ``nodes`` has each linked ``node``, the
-    copies of all its neighbours as ``degree``, and its component's ``root``. ``recall`` is the audit's mean per vector.
+    copies of all its neighbours as ``degree``, and its component's ``root``. ``recall`` is the audit's mean per vector,
+    among the overflowing vectors or among the others, whichever is lower.
     """
 
     links: DataFrame
@@ -127,39 +134,65 @@ def neighbour_graph(points: DataFrame, descent: Descent = Descent()) -> Neighbou
     largest = points.groupBy("space").count().agg(F.max("count")).first()[0] or 1
     bits = max(0, math.ceil(math.log2(largest / _BUCKET_ROWS)))
     is_link = F.col("cosine") >= descent.threshold
-    graph = _seed(points, None, descent, bits, draw=0)
-    found, recall = graph.where(is_link).count(), None
+    graph, recall = _seed(points, None, descent, bits, draw=0), None
     for number in range(1, descent.max_passes + 1):
-        graph = _merge(graph, _introductions(points, graph, descent), descent, draw=number)
-        before, found = found, graph.where(is_link).count()
-        if found - before <= _SETTLED_GROWTH * found:
+        introduced = graph.withColumn("introduced", F.col("introduced") | F.col("sampled"))
+        graph = _merge(introduced, _introductions(points, graph, descent), descent, draw=number)
+        if number == descent.max_passes or _changed_share(graph, descent) <= _SETTLED_SHARE:
             nodes = _linked_nodes(points, graph, descent)
-            recall = audit_recall(points, nodes, descent, draw=number)
+            strata = (points.join(_overflowing(graph, descent), "node", how) for how in ("left_anti", "left_semi"))
+            recall = min(audit_recall(points, nodes, descent, among=stratum, draw=number) for stratum in strata)
             if recall >= descent.target_recall:
                 return NeighbourGraph(graph.where(is_link).select("node", "neighbour", "cosine"), nodes, recall, number)
             graph = _seed(points, graph, descent, bits, draw=number)
     raise RuntimeError(f"the neighbour graph is not settled after {descent.max_passes} passes; recall was {recall}")
 
 
-def audit_recall(points: DataFrame, degrees: DataFrame, descent: Descent, *, draw: int = 0) -> float:
-    """The mean share of their true ``degree`` that sampled vectors have; 1 if none of them has any link."""
-    sample = points.orderBy(F.xxhash64("node", F.lit(draw))).limit(descent.audit_size).toArrow()
-    by_space = {space: rest for batch in sample.combine_chunks().to_batches() for space, *rest in _spaces(batch)}
-    shared = points.sparkSession.sparkContext.broadcast(by_space)
+def audit_recall(
+    points: DataFrame, degrees: DataFrame, descent: Descent, *, among: DataFrame | None = None, draw: int = 0
+) -> float:
+    """The mean share of their true ``degree`` that sampled vectors have, drawn from ``among`` or else all ``points``.
+
+    The sample grows until it holds enough linked vectors. Without any, all were searched, and the recall is 1.
+    """
+    lots = (points if among is None else among).withColumn("lot", F.xxhash64("node", F.lit(draw)))
+    share = F.least(F.zeroifnull("degree") / F.col("due"), F.lit(1.0))
+    left, size, total, linked = lots, descent.audit_size, 0.0, 0
+    while linked < _AUDIT_LINKED and len(sample := left.orderBy("lot").limit(size).toArrow()):
+        by_space = {space: rest for batch in sample.combine_chunks().to_batches() for space, *rest in _spaces(batch)}
+        shared = points.sparkSession.sparkContext.broadcast(by_space)
+        due = _true_degrees(points, shared, descent.threshold).join(degrees, "node", "left")
+        shares, count = due.agg(F.zeroifnull(F.sum(share)), F.count("*")).first()
+        shared.destroy()
+        total, linked = total + shares, linked + count
+        if len(sample) < size:
+            break
+        left = lots.where(F.col("lot") > int(sample["lot"].to_numpy().max()))
+        size = max(size, min(2 * size, _AUDIT_DRAW_ROWS))
+    return total / linked if linked else 1.0
+
+
+def _true_degrees(points: DataFrame, sample: Broadcast, threshold: float) -> DataFrame:
+    """The degree that is ``due`` to each linked ``node`` of a sample, by an exact search."""
 
     def count_true_links(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _AUDIT_BLOCK_ROWS):
                 for space, nodes, copies, vectors in _spaces(batch.slice(start, _AUDIT_BLOCK_ROWS)):
-                    if space in shared.value:
-                        audited, _, queries = shared.value[space]
-                        counts = ((queries @ vectors.T >= descent.threshold) & (audited[:, None] != nodes)) @ copies
+                    drawn, _, units = sample.value.get(space, ((), (), ()))
+                    for first in range(0, len(drawn), _AUDIT_BLOCK_ROWS):
+                        audited, queries = (rows[first : first + _AUDIT_BLOCK_ROWS] for rows in (drawn, units))
+                        counts = ((queries @ vectors.T >= threshold) & (audited[:, None] != nodes)) @ copies
                         yield pa.record_batch({"node": audited[counts > 0], "due": counts[counts > 0]})
 
-    due = points.mapInArrow(count_true_links, "node BIGINT, due BIGINT").groupBy("node").agg(F.sum("due").alias("due"))
-    share = F.least(F.zeroifnull("degree") / F.col("due"), F.lit(1.0))
-    recall = due.join(degrees, "node", "left").agg(F.avg(share)).first()[0]
-    return 1.0 if recall is None else recall
+    return points.mapInArrow(count_true_links, "node BIGINT, due BIGINT").groupBy("node").agg(F.sum("due").alias("due"))
+
+
+def _changed_share(graph: DataFrame, descent: Descent) -> float:
+    """The share of lists that have just gained an entry, link or not. Overflowing lists would drown out the others."""
+    lists = graph.where(F.col("rank").isNotNull()).groupBy("node")
+    lists = lists.agg(F.max("rank").alias("size"), F.max("gained").cast("int").alias("changed"))
+    return lists.where(F.col("size") <= descent.max_list_size).agg(F.avg("changed")).first()[0] or 0.0
 
 
 def _roots(graph: DataFrame) -> DataFrame:
@@ -264,10 +297,19 @@ def _probe_edges(tile: pa.RecordBatch, descent: Descent) -> Iterator[tuple]:
 
 
 def _introductions(points: DataFrame, graph: DataFrame, descent: Descent) -> DataFrame:
-    """Edges between the sampled neighbours and reverse neighbours of each vector, where they improve a list."""
-    sampled = graph.where("sampled")
-    both_ways = sampled.select("node", "neighbour").union(sampled.select("neighbour", "node")).toDF("group", "node")
-    members = _in_blocks(materialize(both_ways.distinct()).withColumn("space", F.lit(0)), descent)
+    """Edges between the neighbours and reverse neighbours of each vector, where they improve a list.
+
+    The sampled ones meet each other and the nearest that were introduced before, except in overflowing lists. A
+    neighbourhood without a sampled one has nothing new, so passes get cheaper as the lists settle.
+    """
+
+    def both_ways(entries: DataFrame) -> DataFrame:
+        return entries.select("node", "neighbour").union(entries.select("neighbour", "node")).toDF("group", "node")
+
+    new = both_ways(graph.where("sampled"))
+    old = graph.where(F.col("introduced") & (F.col("rank") <= descent.list_size))
+    old = both_ways(old.join(_overflowing(graph, descent), "node", "left_anti")).join(new, "group", "left_semi")
+    members = _in_blocks(materialize(new.union(old).distinct()).withColumn("space", F.lit(0)), descent)
     tiles = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     floors = graph.where(F.col("rank") == descent.list_size).select("node", F.col("cosine").alias("floor"))
     vectors = points.select("node", "embedding").join(floors, "node", "left").fillna({"floor": -1.0})
@@ -335,8 +377,9 @@ def _anchors(nodes: np.ndarray, linked: np.ndarray) -> Iterator[tuple]:
 def _merge(graph: DataFrame | None, offers: DataFrame, descent: Descent, *, draw: int) -> DataFrame:
     """The anchors and the new lists, with each entry's ``rank`` and whether it is ``sampled`` for the next pass.
 
-    An overflowing list keeps one link more than its greatest size. Links are sampled first, and all lists draw by the
-    same lots, so that a crowd meets in a few neighbourhoods.
+    An entry is ``gained`` if ``graph`` did not list it, and can be sampled until it has been ``introduced``. An
+    overflowing list keeps one link more than its greatest size. Links are sampled first, and all lists draw by the same
+    lots, so that a crowd meets in a few neighbourhoods.
     """
 
     def place(*order: Column | str) -> Column:
@@ -344,14 +387,18 @@ def _merge(graph: DataFrame | None, offers: DataFrame, descent: Descent, *, draw
 
     cosine, rank = F.col("cosine"), F.col("rank")
     is_link = cosine >= descent.threshold
-    edges = offers if graph is None else graph.drop("rank", "sampled").union(offers)
-    edges = edges.repartition("node").groupBy("node", "neighbour")
-    edges = edges.agg(F.max(cosine).alias("cosine"), F.max("anchor").alias("anchor"))
+    edges = offers.withColumns({"introduced": F.lit(False), "gained": F.lit(True)})
+    if graph is not None:
+        edges = edges.union(graph.withColumn("gained", rank.isNull()).select(*edges.columns))
+    greatest = (F.max(name).alias(name) for name in ("cosine", "anchor", "introduced"))
+    edges = edges.repartition("node").groupBy("node", "neighbour").agg(*greatest, F.min("gained").alias("gained"))
     room = F.when(is_link, descent.max_list_size + 1).when(~is_link, descent.list_size)
     lists = edges.withColumn("rank", place(cosine.desc(), "neighbour"))
     lists = lists.withColumns({"cosine": F.when(rank <= room, cosine), "rank": F.when(rank <= room, rank)})
-    drawn = place(is_link.desc(), F.xxhash64("neighbour", F.lit(draw))) <= descent.sampled
-    return materialize(lists.where(rank.isNotNull() | F.col("anchor")).withColumn("sampled", drawn & rank.isNotNull()))
+    waiting = rank.isNotNull() & ~F.col("introduced")
+    drawn = place(waiting.desc(), is_link.desc(), F.xxhash64("neighbour", F.lit(draw))) <= descent.sampled
+    # A checkpoint would hand on the planner's size estimate, whose digits multiply with the joins of every pass.
+    return stage(lists.where(rank.isNotNull() | F.col("anchor")).withColumn("sampled", drawn & waiting), "neighbours")
 
 
 def _spaces(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:

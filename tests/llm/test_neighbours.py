@@ -100,6 +100,23 @@ def test_the_audit_notices_missing_links(spark):
     assert audit_recall(rows, spark.sql("VALUES (0L, 1L), (1L, 1L) AS t(node, degree)"), Descent()) == 0.5
 
 
+def test_the_audit_draws_on_until_it_meets_rare_links(spark):
+    rows = points(spark, [*np.eye(64), np.eye(64)[0] + 0.001])
+    assert audit_recall(rows, spark.createDataFrame([], "node BIGINT, degree BIGINT"), Descent(audit_size=4)) == 0
+
+
+def test_a_crowd_neither_ends_the_descent_nor_hides_lost_pairs_from_the_audit(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_SEED_MISS_RATE", 0.6)
+    random = np.random.default_rng(6)
+    pairs = near(random, np.repeat(random.standard_normal((40, 64)), 2, axis=0), 0.2)
+    crowd = near(random, np.repeat(random.standard_normal((1, 64)), 3000, axis=0), 0.03)
+    rows = points(spark, np.concatenate([pairs, random.standard_normal((1000, 64)), crowd]))
+    with pytest.raises(RuntimeError, match="not settled"):
+        neighbour_graph(rows, Descent(max_passes=1))
+    # With no recall asked for, only lists that are still improving can bring a second pass.
+    assert neighbour_graph(rows, Descent(target_recall=0, max_passes=2)).passes == 2
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1]] * 2
     vectors = [[1, 2], [1, 2], [1e300, 2e300], [1, 2], [1, 2], [1, 2], [1, 2, 0], [1, 2], *unusable]
