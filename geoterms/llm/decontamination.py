@@ -3,7 +3,8 @@
 Texts are reduced to templates: words in lower case, without punctuation, and a typed placeholder for each number, name
 and unit. Hashes of all template windows are joined with those of the benchmark. Windows that meet an item at one
 offset form an alignment, which counts only if it fills the item's slots consistently: where the item repeats a value,
-the document must repeat its own. Everything runs in the JVM.
+the document must repeat its own. Windows of the plain lower-case tokens are joined as well, so a verbatim passage is
+found whatever surrounds it and however many slots it has. Everything runs in the JVM.
 """
 
 from __future__ import annotations
@@ -111,16 +112,18 @@ def _item_forms(benchmark: DataFrame, window: int) -> DataFrame:
     """Each item's templates, with the ``starts`` of the windows to look for and the number of tokens they ``reach``.
 
     The second template leaves names as words, and finds copies whose case was changed. A window that is mostly slots
-    would match any table of figures, so it is used only if the item has no better one.
+    would match any table of figures, so it is used only if the item has no better one. The literal forms have no
+    slots, so all their windows are used.
     """
     written = F.col("written")
     items = benchmark.select("item_id", tokens(F.col("text").cast("string")).alias("written"))
     # Upper case and back spells some letters anew, such as ß as ss.
     respelled = F.transform(written, lambda token: F.upper(token))
     variants = [(written, True), (written, False), (respelled, False)]
+    masked = [(spelling, template(spelling, names=names)) for spelling, names in variants]
+    literal = [(spelling, _folded(spelling)) for spelling in (written, respelled)]
     forms = (
-        F.struct(_folded(spelling).alias("values"), template(spelling, names=names).alias("template"))
-        for spelling, names in variants
+        F.struct(_folded(spelling).alias("values"), words.alias("template")) for spelling, words in masked + literal
     )
     items = items.where(F.size(written) >= window // 2).select("item_id", F.inline(F.array(*forms))).distinct()
 
@@ -144,20 +147,23 @@ def _alignments(texts: DataFrame, forms: DataFrame, window: int) -> DataFrame:
     """For each text, item form and ``offset`` between them, the starts of the item's windows that are ``met``."""
     widths = [width for (width,) in forms.select("width").distinct().collect()] or [window]
 
-    def window_hash(start: str, width: int) -> Column:
-        return F.xxhash64(*(F.get("hashes", F.col(start) + step) for step in range(width)))
+    def window_hash(start: str, width: int, name: str = "hashes") -> Column:
+        return F.xxhash64(*(F.get(name, F.col(start) + step) for step in range(width)))
 
-    def hashes(words: Column) -> Column:
-        return F.transform(words, lambda word: F.xxhash64(word)).alias("hashes")
+    def hashes(words: Column, name: str = "hashes") -> Column:
+        return F.transform(words, lambda word: F.xxhash64(word)).alias(name)
 
     own_hash = F.coalesce(*(F.when(F.col("width") == width, window_hash("start", width)) for width in widths))
     index = forms.select("form", "width", hashes(F.col("template")), "starts")
     index = index.withColumn("start", F.explode("starts")).select(own_hash.alias("window"), "form", "start")
+    written = F.col("written")
+    either = F.array(*(window_hash("place", width, name) for name in ("hashes", "plain") for width in widths))
     # An outer generator keeps Spark from adding a filter that would build each template a second time.
     windows = (
-        texts.select("text_key", hashes(template(tokens(F.col("text")))))
-        .select("text_key", "hashes", F.posexplode_outer("hashes").alias("place", "first"))
-        .withColumn("window", F.explode_outer(F.array(*(window_hash("place", width) for width in widths))))
+        texts.select("text_key", tokens(F.col("text")).alias("written"))
+        .select("text_key", hashes(template(written)), hashes(_folded(written), "plain"))
+        .select("text_key", "hashes", "plain", F.posexplode_outer("hashes").alias("place", "first"))
+        .withColumn("window", F.explode_outer(either))
         .select("text_key", "place", "window")
     )
     met = lookup_join(windows, index, "window").withColumn("offset", F.col("place") - F.col("start"))

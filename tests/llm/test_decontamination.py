@@ -18,6 +18,8 @@ ORIGINAL = QUESTION.format("Alice", 12, "kg", 5, "kg", "Bob", "Alice")
 PASSAGE = "the große river rises in the hills and winds through wet meadows before it meets the grey sea at last"
 ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, PASSAGE), (3, "why do cats purr loudly"), (4, "yes"), (5, None), (6, "")]
 ITEMS += [(None, "an item that has no id at all"), (7, "sum 1 2 3 4 5 6 7 8 9 10 11 12 13 14")]
+FIGURES = "Oslo 12 km Bergen 30 km Narvik 45 km Bodo 7 km Alta 9 km"
+ITEMS += [(8, "What is the capital of France?"), (9, f"which of these roads is the longest one: {FIGURES}")]
 CLEAN, VERBATIM, CHANGED = (False, (), False), (True, (1,), False), (True, (1,), True)
 
 CASES = {
@@ -36,6 +38,9 @@ CASES = {
     "too short an item": ("yes", CLEAN),
     "item without id": ("an item that has no id at all", (True, (None,), False)),
     "table of figures": ("sum " + " ".join(map(str, range(100, 400))), CLEAN),
+    "short item before capitals": ("What is the capital of France? A) Paris B) Rome", (True, (8,), False)),
+    "verbatim passage of slots": (f"we drove {FIGURES} in all", (True, (9,), False)),
+    "other passage of slots": (re.sub(r"\d+", "88", FIGURES), CLEAN),
     "end of a long text": (f"{prose(Random(1), 200_000)} {ORIGINAL}", VERBATIM),
     "null": (None, CLEAN),
     "empty": ("", CLEAN),
