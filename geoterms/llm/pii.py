@@ -29,6 +29,8 @@ _YEAR = r"(?:19|20)\d\d"
 _MONTH_NAME = f"(?:{'|'.join(MONTHS)}|{'|'.join(name[:3] for name in MONTHS)})"
 _ACCESS_KEY_LABEL = "A[KS]IA"
 _PASSWORD_LABEL = "(?i:password|passwd|pwd) ?= ?"
+# So many digits without a single letter are a decimal number, not hex.
+_LONG_DECIMAL = r"\d{129,}+(?![A-Fa-f])"
 # A value is not part of a longer word, decimal or dotted number.
 _BEFORE = r"(?<![\p{L}\p{N}_])(?<!\d[.-](?=\d))"
 _AFTER = r"(?![\p{L}\p{N}_]|[.-]\d)"
@@ -175,13 +177,13 @@ def _hex_secret(value: Column, cipher: Feistel) -> Column:
     return let(permuted, lambda new: F.when(value == F.lower(value), F.lower(new)).otherwise(new))
 
 
-# Where several formats fit, the first that validates wins. Every repetition is bounded, so no text can exhaust the
-# stack of Java's matcher.
+# Where several formats fit, the first that validates wins. Every repetition is bounded, or possessive over one
+# class of characters, so no text can exhaust the stack of Java's matcher.
 FORMATS = (
     Format("email", r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _email),
-    Format("hex_secret", r"(?=[A-Fa-f]{0,127}\d)[0-9A-Fa-f]{32,128}+", _hex_secret),
+    Format("hex_secret", rf"(?=[A-Fa-f]*+\d)(?!{_LONG_DECIMAL})[0-9A-Fa-f]{{32,}}+", _hex_secret),
     Format("access_key", rf"{_ACCESS_KEY_LABEL}[A-Z0-9]{{16}}", partial(_credential, label=_ACCESS_KEY_LABEL)),
-    Format("password", rf"{_PASSWORD_LABEL}\S{{4,128}}+", partial(_credential, label=_PASSWORD_LABEL)),
+    Format("password", rf"{_PASSWORD_LABEL}\S{{4,}}+", partial(_credential, label=_PASSWORD_LABEL)),
     Format("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)", _iban),
     Format(
         "card",
