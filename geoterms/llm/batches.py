@@ -27,6 +27,19 @@ def chunks(batches: Batches, column: str = "text", limit: int = _CHUNK_BYTES) ->
             yield batch.slice(start, end - start)
 
 
+def gathered(batches: Batches, column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """Like :func:`chunks`, but small batches are joined until they hold ``limit`` bytes."""
+    held, size = [], 0
+    for chunk in chunks(batches, column, max(limit // 8, 1)):
+        held.append(chunk)
+        size += (pc.sum(pc.binary_length(chunk[column])).as_py() or 0) + _ROW_BYTES * len(chunk)
+        if size >= limit:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def whole_groups(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Cut batches that are sorted by integer ``keys`` anew, so that no group is split; with their groups' bounds."""
     held = None
@@ -60,6 +73,18 @@ def places_within(lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) - np.repeat(bounds[:-1], lengths)
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """So many numbers from each start on, laid end to end."""
+    bounds = bounds_of(lengths)
+    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
+
+
+def true_runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of true values starts, and where it ends."""
+    edges = np.flatnonzero(np.diff(mask, prepend=False, append=False))
+    return edges[::2], edges[1::2]
+
+
 def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of the values from each bound to the next; 0 for an empty stretch."""
     sums = np.zeros((len(bounds) - 1, *values.shape[1:]))
