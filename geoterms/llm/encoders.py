@@ -29,6 +29,8 @@ _WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000
 _LAST_BUT_ONE_SPACE = re.compile(f"[{_WHITE_SPACE}](?=[{_WHITE_SPACE}][^{_WHITE_SPACE}])")
 # The bytes that byte-level vocabularies write as themselves; the others are numbered from U+0100.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_HIDDEN_BYTES = dict(enumerate((byte for byte in range(256) if byte not in _PRINTABLE_BYTES), 0x100))
+_PIECE_SPACE = "\u2581"
 
 
 @dataclass(frozen=True)
@@ -45,28 +47,56 @@ class Vocabulary:
             raise ValueError(f"a vocabulary file ends in one of {', '.join(_LOADERS)}, unlike {name}")
         return cls(name, Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes())
 
-    def encoder(self) -> Encoder:
-        """A function from a text to its unsigned 32-bit ids, which adds no special tokens. Build it once per task."""
-        return _LOADERS[Path(self.name).suffix](self.content)
+    def encoder(self, *, specials_as_text: bool = False) -> Encoder:
+        """A function from a text to its unsigned 32-bit ids, which adds no special tokens. Build it once per task.
 
+        Only a ``.json`` vocabulary reads a special token's string as that token, and not with ``specials_as_text``.
+        """
+        if specials_as_text and self.name.endswith(".json"):
+            return _from_json(self.content, specials_as_text=True)
+        return _LOADERS[Path(self.name).suffix](self.content)
 
-def _from_json(content: bytes) -> Encoder:
+    def token_bytes(self) -> list[bytes]:
+        """The bytes that each id stands for. A vocabulary that is neither byte-level nor SentencePiece is an error."""
+        if self.name.endswith(".model"):
+            processor = sentencepiece.SentencePieceProcessor(model_proto=self.content)
+            return [
+                bytes.fromhex(piece[3:5]) if processor.is_byte(number) else piece.replace(_PIECE_SPACE, " ").encode()
+                for number, piece in enumerate(map(processor.id_to_piece, range(processor.get_piece_size())))
+            ]
+        if self.name.endswith(".tiktoken"):
+            by_id = {rank: token for token, rank in _read_ranks(self.content).items()}
+        else:
+            spec = json.loads(self.content)
+            if (spec["decoder"] or {}).get("type") != "ByteLevel" or spec["model"].get("end_of_word_suffix"):
+                raise ValueError(f"the tokens of {self.name} do not stand for bytes")
+            by_id = {number: _entry_bytes(entry) for entry, number in spec["model"]["vocab"].items()}
+            by_id |= {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
+        return [by_id.get(number, b"") for number in range(max(by_id) + 1)]
+
+
+def _entry_bytes(entry: str) -> bytes:
+    return entry.translate(_HIDDEN_BYTES).encode("latin-1")
+
+
+def _from_json(content: bytes, specials_as_text: bool = False) -> Encoder:
     """The ids that ``tokenizers`` gives. Plain byte-level BPE runs on tiktoken, which is five times as fast."""
 
     def general() -> Encoder:
         tokenizer = tokenizers.Tokenizer.from_buffer(content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.encode_special_tokens = specials_as_text
         return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
     spec = json.loads(content)
     if not _is_plain_byte_level(spec):
         return general()
-    hidden = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
-    unhide = {0x100 + number: byte for number, byte in enumerate(hidden)}
     added = [token["content"] for token in spec["added_tokens"]]
     ranks = {token: rank for token, rank in spec["model"]["vocab"].items() if token not in added}
-    fast = _by_ranks({token.translate(unhide).encode("latin-1"): rank for token, rank in ranks.items()})
+    fast = _by_ranks({_entry_bytes(token): rank for token, rank in ranks.items()})
+    if specials_as_text and all(token["special"] for token in spec["added_tokens"]):
+        return fast
     slow = None
 
     def encode(text: str) -> np.ndarray:
@@ -91,8 +121,12 @@ def _is_plain_byte_level(spec: dict) -> bool:
     return merged == list(range(256, 256 + len(merged)))
 
 
+def _read_ranks(content: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
+
+
 def _from_rank_file(content: bytes) -> Encoder:
-    return _by_ranks({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())})
+    return _by_ranks(_read_ranks(content))
 
 
 def _by_ranks(ranks: dict[bytes, int]) -> Encoder:
