@@ -11,18 +11,22 @@ import warnings
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoterms.llm.alignment import align_tokens, describe_alignments, score_links
 from geoterms.llm.decontamination import flag_contamination
 from geoterms.llm.encoders import Vocabulary
 from geoterms.llm.language import identify_languages, train_language_model
+from geoterms.llm.lexical_search import Ranking, search
 from geoterms.llm.lm_scoring import score_documents
 from geoterms.llm.near_duplicates import OddSketcher, near_duplicate_groups
 from geoterms.llm.neighbours import Descent, embedding_duplicates
 from geoterms.llm.packing import cut_into_pieces, place_pieces
 from geoterms.llm.pii import pseudonymise
+from geoterms.llm.repeats import remove_repeats
 from geoterms.llm.toxicity import score_toxicity, train_toxicity_model
 from geoterms.sources.dataset import load
 
 TOKENIZER = "byte_bpe_50k.json"
+OTHER_TOKENIZER = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT_ID = 0
 TOXIC_FROM = 0.7
@@ -91,6 +95,56 @@ def likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(load(spark, data_dir, "documents"), _in_fold(2, of=7))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 50-byte strings of earlier ones, with a digest of the rest."""
+    return remove_repeats(load(spark, data_dir, "documents"), min_bytes=50).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25 with k1 = 0.8 and b = 0.75."""
+    documents, items = (load(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return search(documents, items, Ranking(top=10, k1_tenths=8, b_percent=75))
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens under two vocabularies line up, and how usual its links are in the corpus."""
+    vocabularies = Vocabulary.read(TOKENIZER), Vocabulary.read(OTHER_TOKENIZER)
+    aligned = align_tokens(load(spark, data_dir, "documents"), *vocabularies)
+    return (
+        describe_alignments(aligned)
+        .join(score_links(aligned), "row_id")
+        .select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    )
+
+
+BM25_TOP_TEN_SQL = r"""
+WITH texts AS (
+    SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark
+), terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), postings AS (SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE NOT is_item GROUP BY ALL
+), lengths AS (SELECT doc_id, sum(tf) AS n FROM postings GROUP BY doc_id
+), corpus AS (SELECT count(*) AS n_docs, sum(n) AS n_terms FROM lengths
+), norms AS (SELECT doc_id, 25 + 75 * n * n_docs // n_terms AS m FROM lengths, corpus
+), weights AS (
+    SELECT term, CAST(floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) + 1))) AS BIGINT) AS w
+    FROM postings, corpus GROUP BY term, n_docs
+), scores AS (
+    SELECT id AS item_id, doc_id, CAST(sum(w * (1000000000 * tf // (1000 * tf + 8 * m))) AS BIGINT) AS score
+    FROM terms JOIN postings USING (term) JOIN weights USING (term) JOIN norms USING (doc_id)
+    WHERE is_item GROUP BY ALL)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS INT) AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10"""
+
 # All but ``score``, for DuckDB. That has no CRC-32, so a table ``folds`` says which documents are held out.
 UNIGRAM_SCORES_SQL = r"""
 WITH tokens AS (
