@@ -5,12 +5,13 @@ bytes themselves. Hashes only see to it that equal windows meet in one shard:
 
 1. Documents are dealt into *blocks*, once. Each window chooses a part of itself as its *anchor*, by content alone, so
    equal windows have equal anchors and neighbours mostly share one.
-2. A census tells each block which of its anchors other blocks have too. No other window can repeat elsewhere.
+2. A census tells each block which of its anchors other blocks have too, since no other window can repeat elsewhere,
+   and gives those a *route*. Anchors that share a place of origin share their route, so a copied passage stays whole.
 3. A block's own suffix array finds the windows that it holds several times, and only the first of them travels on.
    So a passage that a third of all documents share leaves each block once.
-4. Runs of windows with one anchor travel together as a *fragment*. Sorted by anchor, the fragments are cut into
-   shards, whose suffix arrays show which windows lose to an earlier document. The windows of an anchor that would not
-   fit a shard travel singly, each by its own hash.
+4. Runs of windows with one route travel together as a *fragment*. Sorted by route, the fragments are cut into shards,
+   whose suffix arrays show which windows lose to an earlier document. A common anchor has a route to itself, and the
+   windows of one that would not fit a shard travel singly, each by its own hash.
 5. The losses return to their blocks, which cut them out.
 """
 
@@ -50,8 +51,14 @@ _SEED_BYTES = 4
 _SEED_FACTOR = 0x9E3779B1
 _PLACE_BITS = 16
 _LONGEST_WINDOW = 1 << _PLACE_BITS - 1
-# What the census says of an anchor. As a route, a shared anchor has its hash instead.
+# A place of origin is a stretch of 1 KiB of a block, which has about so many anchors.
+_ORIGIN_BITS = 10
+_ANCHORS_PER_ORIGIN = 64
+# Routes are hashes in which the bit ``_SHARED`` is set, which keeps them apart from the other two answers.
 _PRIVATE, _CROWDED, _SHARED = range(3)
+# A verdict is three numbers: a run's first window, its length, and a distance. At distance 0 the run is lost. Otherwise
+# it shares the fate of the run that far before it.
+_VERDICT_FIELDS = 3
 
 
 def remove_repeats(
@@ -78,36 +85,37 @@ def remove_repeats(
     blocks = dealt.repartition(n_tasks, "block").groupBy("block")
 
     def list_anchors(texts: pa.Table) -> pa.Table:
-        return _Block(texts, min_bytes).anchor_lists(n_buckets)
+        return _AnchoredBlock(texts, min_bytes).anchor_lists(n_buckets)
 
     def cut_fragments(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        states, _ = from_binary(answers.sort_by("bucket")["states"], "u1")
-        return _Block(texts, min_bytes).fragments(states)
+        routes, _ = from_binary(answers.sort_by("bucket")["routes"], "<i4")
+        return _AnchoredBlock(texts, min_bytes).fragments(routes)
 
-    def find_losses(batches: Batches) -> Iterator[pa.RecordBatch]:
+    def judge(batches: Batches) -> Iterator[pa.RecordBatch]:
         return _search_shards(batches, min_bytes, shard_bytes)
 
-    def cut_out(texts: pa.Table, lost: pa.Table) -> pa.Table:
-        return _Block(texts, min_bytes).without(ranges(lost["start"].to_numpy(), lost["windows"].to_numpy()))
+    def cut_out(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        verdicts, _ = from_binary(answers["verdicts"], "<i4")
+        return _Block(texts, min_bytes).without(*verdicts.reshape(-1, _VERDICT_FIELDS).T)
 
     census = (
-        blocks.applyInArrow(list_anchors, "block INT, bucket INT, anchors BINARY, counts BINARY")
+        blocks.applyInArrow(list_anchors, "block INT, bucket INT, anchors BINARY, counts BINARY, origins BINARY")
         .repartition(n_tasks, "bucket")
         .groupBy("bucket")
-        .applyInArrow(lambda lists: _census(lists, shard_bytes), "block INT, bucket INT, states BINARY")
+        .applyInArrow(lambda lists: _census(lists, shard_bytes), "block INT, bucket INT, routes BINARY")
         .repartition(n_tasks, "block")
     )
     fragments = blocks.cogroup(census.groupBy("block")).applyInArrow(
-        cut_fragments, "route INT, doc_id BIGINT, block INT, start INT, text BINARY"
+        cut_fragments, "block INT, route INT, verdicts BINARY, start INT, doc_id BIGINT, text BINARY"
     )
-    losses = (
+    judged = (
         _split_unrouted(fragments, min_bytes)
         .repartition(n_tasks, "route")
         .sortWithinPartitions("route")
-        .mapInArrow(find_losses, "block INT, start INT, windows INT")
+        .mapInArrow(judge, "block INT, verdicts BINARY")
         .repartition(n_tasks, "block")
     )
-    return blocks.cogroup(losses.groupBy("block")).applyInArrow(
+    return blocks.cogroup(judged.groupBy("block")).applyInArrow(
         cut_out, "doc_id BIGINT, n_bytes BIGINT, spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY"
     )
 
@@ -119,66 +127,98 @@ class _Block:
         texts = texts.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self._number, self._doc_ids, self._length = texts["block"][0], texts["doc_id"], length
         self._text, self._bounds = from_binary(texts["text"], "u1")
+
+    def without(self, starts: np.ndarray, counts: np.ndarray, distances: np.ndarray) -> pa.Table:
+        """Each document without the windows that are lost by these verdicts."""
+        lost, follows, sources = np.zeros(len(self._text), bool), distances > 0, starts - distances
+        lost[ranges(starts[~follows], counts[~follows])] = True
+        lost[ranges(starts[follows], counts[follows])] = lost[ranges(sources[follows], counts[follows])]
+
+        starts, ends = true_runs(lost)
+        ends, rows = ends + self._length - 1, self._rows_at(starts)
+        spans = run_bounds(rows, np.cumsum(starts > np.roll(ends, 1)))
+        starts, ends, rows = starts[spans[:-1]], ends[spans[1:] - 1], rows[spans[:-1]]
+        stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(self._text))
+        kept = self._text[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
+        span_bounds, origins = np.searchsorted(rows, np.arange(len(self._bounds))), self._bounds[rows]
+        spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
+        return pa.table({
+            "doc_id": self._doc_ids,
+            "n_bytes": np.diff(self._bounds),
+            "spans": to_lists(spans, span_bounds),
+            "kept": to_binary(kept, self._bounds - bounds_of(ends - starts)[span_bounds]),
+        })
+
+    def _rows_at(self, offsets: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._bounds, offsets, "right") - 1
+
+
+class _AnchoredBlock(_Block):
+    """A block, with its distinct anchors in ascending order and the runs of windows that chose them."""
+
+    def __init__(self, texts: pa.Table, length: int) -> None:
+        super().__init__(texts, length)
         places, anchor_bytes = _anchor_places(self._text, length)
         overhang = np.minimum(np.diff(self._bounds), length - 1)
         places[ranges(self._bounds[1:] - overhang, overhang)] = -1
         self._runs = run_bounds(places)
-        places = places[self._runs[:-1]]
-        self._is_whole = places >= 0
-        hashes = _hashes(self._text, places[self._is_whole], anchor_bytes)
+        self._is_whole = places[self._runs[:-1]] >= 0
+        self._places = places[self._runs[:-1][self._is_whole]]
+        hashes = _hashes(self._text, self._places, anchor_bytes)
         self._anchors, self._anchor_of_run, self._counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        self._last_places = np.zeros(len(self._anchors), np.int32)
+        self._last_places[self._anchor_of_run] = self._places
 
     def anchor_lists(self, n_buckets: int) -> pa.Table:
-        """The distinct anchors and their counts. The high half of a hash chooses its list, which holds the low half."""
+        """What the census needs to know. The high half of a hash chooses its list, which holds the low half."""
         buckets = ((self._anchors >> 32) * n_buckets >> 32).astype(np.int32)
         bounds = run_bounds(buckets)
         return pa.table({
             "block": pa.repeat(self._number, len(bounds) - 1),
             "bucket": buckets[bounds[:-1]],
-            "anchors": to_binary(self._anchors.astype("<u4"), bounds),
-            "counts": to_binary(self._counts.astype("<u4"), bounds),
+            "anchors": to_binary(self._anchors.astype("<i4"), bounds),
+            "counts": to_binary(self._counts.astype("<i4"), bounds),
+            "origins": to_binary((self._last_places >> _ORIGIN_BITS).astype("<u2"), bounds),
         })
 
-    def fragments(self, states: np.ndarray) -> pa.Table:
-        """The runs of windows that other blocks may hold too. Those with a crowded anchor have no route yet."""
-        routes = self._per_window(np.where(states == _SHARED, self._anchors.astype(np.int32) | _SHARED, states))
-        routes[self._echoes(states != _PRIVATE)[0]] = _PRIVATE
+    def fragments(self, anchor_routes: np.ndarray) -> pa.Table:
+        """The runs of windows that other blocks may hold too, and one row with the verdicts of this block itself.
+
+        Runs with a crowded anchor have no route yet.
+        """
+        echoes, sources = self._echoes((anchor_routes != _PRIVATE) | self._in_several_rows())
+        routes = self._per_window(anchor_routes)
+        ages = np.repeat(_ages(self._doc_ids), np.diff(self._bounds))
+        is_lost = ages[sources] < ages[echoes]
+        matters = is_lost | (routes[echoes] != _PRIVATE)
+        verdicts = self._verdicts(echoes[matters], np.where(is_lost, 0, echoes - sources)[matters])
+
+        routes[echoes] = _PRIVATE
         runs = run_bounds(routes)
         travels = routes[runs[:-1]] != _PRIVATE
-        starts, ends = runs[:-1][travels], runs[1:][travels]
-        return pa.table({
+        starts, ends = runs[:-1][travels].astype(np.int32), runs[1:][travels].astype(np.int32)
+        travelling = pa.table({
+            "start": starts,
             "route": pa.array(routes[starts], mask=routes[starts] == _CROWDED),
             "doc_id": self._doc_ids.take(self._rows_at(starts)),
-            "block": pa.repeat(self._number, len(starts)),
-            "start": starts.astype(np.int32),
             "text": pa.array(self._bytes_of(starts, ends), pa.binary()),
         })
-
-    def without(self, lost_elsewhere: np.ndarray) -> pa.Table:
-        """Each document without the windows that lose, be it to another block or within this one."""
-        lost = np.zeros(len(self._text), bool)
-        lost[lost_elsewhere] = True
-        echoes, sources = self._echoes(True)
-        ages = np.repeat(_ages(self._doc_ids), np.diff(self._bounds))
-        lost[echoes] = lost[sources] | (ages[sources] < ages[echoes])
-
-        starts, ends = true_runs(lost)
-        ends, rows = ends + self._length - 1, self._rows_at(starts)
-        spans = run_bounds(rows, np.cumsum(starts > np.roll(ends, 1)))
-        starts, ends, rows = starts[spans[:-1]], ends[spans[1:] - 1], rows[spans[:-1]]
-        stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(self._text))
-        kept = self._text[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
-        span_bounds, origins = np.searchsorted(rows, np.arange(len(self._bounds))), self._bounds[rows]
-        spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
-        return pa.table({
-            "doc_id": self._doc_ids,
-            "n_bytes": np.diff(self._bounds),
-            "spans": to_lists(spans, span_bounds),
-            "kept": to_binary(kept, self._bounds - bounds_of(ends - starts)[span_bounds]),
-        })
-
-    def _echoes(self, of_anchors: np.ndarray | bool) -> tuple[np.ndarray, np.ndarray]:
-        """The windows that equal an earlier one of this block, and for each the first that it equals."""
+        rows = pa.concat_tables([verdicts, travelling], promote_options="default")
+        return rows.append_column("block", pa.repeat(self._number, len(rows)))
+
+    def _verdicts(self, echoes: np.ndarray, distances: np.ndarray) -> pa.Table:
+        runs = run_bounds(echoes - np.arange(len(echoes)), distances)
+        verdicts = _packed(echoes[runs[:-1]], np.diff(runs), distances[runs[:-1]], np.array([0, len(runs) - 1]))
+        return pa.table({"route": pa.repeat(self._number, 1), "verdicts": verdicts})
+
+    def _in_several_rows(self) -> np.ndarray:
+        spread = np.zeros(len(self._anchors), bool)
+        row_ends = self._bounds[self._rows_at(self._places) + 1]
+        spread[self._anchor_of_run[self._last_places[self._anchor_of_run] >= row_ends]] = True
+        return spread
+
+    def _echoes(self, of_anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those windows of some anchors that equal an earlier one of this block, and for each the first of its kind."""
         starts, ends = true_runs(self._per_window(of_anchors & (self._counts > 1)))
         shard = np.frombuffer(b"".join(self._bytes_of(starts, ends)), np.uint8)
         first = first_equal_windows(shard, bounds_of(ends - starts + self._length - 1), self._length)
@@ -196,9 +236,6 @@ class _Block:
         text = self._text.tobytes()
         return [text[start:end] for start, end in zip(starts.tolist(), (ends + self._length - 1).tolist())]
 
-    def _rows_at(self, offsets: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self._bounds, offsets, "right") - 1
-
 
 def _anchor_places(text: np.ndarray, length: int) -> tuple[np.ndarray, int]:
     """Where the anchor of each window starts, and how long anchors are.
@@ -233,13 +270,28 @@ def _ages(doc_ids: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.rank(doc_ids, tiebreaker="dense").to_numpy().astype(np.int32)
 
 
+def _packed(starts: np.ndarray, counts: np.ndarray, distances: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary value with the verdicts from each bound to the next."""
+    return to_binary(np.column_stack([starts, counts, distances]).astype("<i4"), _VERDICT_FIELDS * bounds)
+
+
 def _census(lists: pa.Table, shard_bytes: int) -> pa.Table:
-    """Answer each block's list of one bucket's anchors with a state for each."""
-    anchors, bounds = from_binary(lists["anchors"], "<u4")
-    _, kinds, blocks = np.unique(anchors, return_inverse=True, return_counts=True)
-    is_crowded = np.bincount(kinds, from_binary(lists["counts"], "<u4")[0]) * _FRAGMENT_BYTES > shard_bytes
-    states = np.select([blocks == 1, is_crowded], [_PRIVATE, _CROWDED], _SHARED).astype(np.uint8)
-    return lists.select(["block", "bucket"]).append_column("states", to_binary(states[kinds], bounds))
+    """Answer each block's list of one bucket's anchors with a route for each.
+
+    Of an anchor's places of origin, the one with the least hash names its route, unless that could overfill a shard.
+    """
+    anchors, bounds = from_binary(lists["anchors"], "<i4")
+    ordered = np.sort(anchors.astype(np.int64) << 32 | np.arange(len(anchors)))
+    holders = np.diff(run_bounds(ordered >> 32))
+    shared, holders = ordered.compress(np.repeat(holders > 1, holders)) & 0xFFFFFFFF, holders[holders > 1]
+    firsts, blocks = bounds_of(holders)[:-1], np.repeat(lists["block"].to_numpy(), np.diff(bounds))[shared]
+    origins = scramble(blocks.astype(np.uint64) << 16 | from_binary(lists["origins"], "<u2")[0][shared])
+    sizes = _FRAGMENT_BYTES * np.add.reduceat(from_binary(lists["counts"], "<i4")[0][shared], firsts, dtype=np.int64)
+    by_origin = np.minimum.reduceat(origins, firsts).astype(np.int32)
+    chosen = np.where(sizes * _ANCHORS_PER_ORIGIN > shard_bytes, anchors[shared[firsts]], by_origin) | _SHARED
+    routes = np.full(len(anchors), _PRIVATE, "<i4")
+    routes[shared] = np.repeat(np.where(sizes > shard_bytes, _CROWDED, chosen), holders)
+    return lists.select(["block", "bucket"]).append_column("routes", to_binary(routes, bounds))
 
 
 def _split_unrouted(fragments: DataFrame, length: int) -> DataFrame:
@@ -252,13 +304,14 @@ def _split_unrouted(fragments: DataFrame, length: int) -> DataFrame:
 
 
 def _search_shards(batches: Batches, length: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The runs of windows that lose to an earlier document, from fragments in order of route.
+    """The runs of windows that lose to an earlier document, from fragments in order of route. Verdicts pass through.
 
     A shard may end within a route. Those of its fragments that have not lost altogether then join the next shard.
     """
     undecided = []
     for arrived in gathered(batches, "text", shard_bytes):
-        shard = pa.concat_batches([*undecided, arrived]).sort_by("doc_id")
+        yield arrived.filter(arrived["text"].is_null()).select(["block", "verdicts"])
+        shard = pa.concat_batches([*undecided, arrived.filter(arrived["text"].is_valid())]).sort_by("doc_id")
         text, bounds = from_binary(shard["text"], "u1")
         window_counts = np.diff(bounds) - length + 1
         owners, first_windows = np.repeat(np.arange(len(shard)), window_counts), bounds_of(window_counts)[:-1]
@@ -268,7 +321,10 @@ def _search_shards(batches: Batches, length: int, shard_bytes: int) -> Iterator[
         runs = run_bounds(owners, lost)
         firsts, counts = runs[:-1][lost[runs[:-1]]], np.diff(runs)[lost[runs[:-1]]]
         starts = (shard["start"].to_numpy() - first_windows)[owners[firsts]] + firsts
-        columns = shard["block"].take(owners[firsts]), starts.astype(np.int32), counts.astype(np.int32)
-        yield pa.record_batch(list(columns), ["block", "start", "windows"])
+        blocks = shard["block"].to_numpy()[owners[firsts]]
+        by_block = np.argsort(blocks)
+        bounds = run_bounds(blocks[by_block])
+        verdicts = _packed(starts[by_block], counts[by_block], np.zeros_like(counts), bounds)
+        yield pa.record_batch({"block": blocks[by_block][bounds[:-1]], "verdicts": verdicts})
         in_last_route = shard["route"].to_numpy() == arrived["route"][-1].as_py()
         undecided = [shard.filter(in_last_route & ~np.logical_and.reduceat(lost, first_windows))]

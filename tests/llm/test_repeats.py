@@ -67,6 +67,7 @@ def test_induced_order_and_common_prefixes_equal_plain_sorting(data):
     "sizes",
     [
         {"min_bytes": 50},
+        {"min_bytes": 50, "block_bytes": 4000},
         {"min_bytes": 50, "block_bytes": 4000, "shard_bytes": 6000},
         {"min_bytes": 50, "block_bytes": 8000, "shard_bytes": 900},
         {"min_bytes": 13, "block_bytes": 8000, "shard_bytes": 5000},
