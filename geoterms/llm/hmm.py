@@ -2,6 +2,10 @@
 
 Each task runs the scaled forward and backward recursions (Rabiner, 1989) on many sequences in step, Spark adds up the
 expected counts of all tasks, and the sums become the next model.
+
+A long sequence would run alone for most of its steps. So it is laid out as stretches, which run side by side. The exact
+forward and backward vectors at their borders are found beforehand, from each stretch's transfer matrix, which makes the
+counts those of the whole sequence.
 """
 
 from __future__ import annotations
@@ -24,8 +28,8 @@ _log = logging.getLogger(__name__)
 
 SYMBOL_TYPE = "<u2"
 
-# Training takes every sequence whole, but in stretches of this length, so that a long one does not run alone.
 _STRETCH = 512
+_STEPS_PER_RESCALING = 8
 _STAY_AT_FIRST = 0.95
 _PRIOR_PER_SYMBOL = 0.25
 _SETTLED_GAIN = 0.001
@@ -42,35 +46,73 @@ class HiddenMarkovModel(NamedTuple):
         """The exact probability, over all state paths, of each whole sequence between two bounds."""
         order, packed, steps = _in_step(symbols, bounds[:-1], np.diff(bounds))
         totals = np.zeros(len(order))
-        for _, scale in self._forward(packed, steps):
+        for _, scale in self._forward(packed, steps, self.start[None, :]):
             totals[: len(scale)] += np.log10(scale)
         return totals[np.argsort(order)]
 
     def add_expected_counts(self, symbols: np.ndarray, bounds: np.ndarray, counts: np.ndarray) -> float:
         """Add to ``counts``, the start, transition and emission rows in turn, and give the log10 likelihood."""
-        lengths = np.diff(bounds)
-        stretches = -(-lengths // _STRETCH)
-        starts = np.repeat(bounds[:-1], stretches) + places_within(stretches) * _STRETCH
-        _, packed, steps = _in_step(symbols, starts, np.diff(starts, append=bounds[-1]))
-        states = len(self.start)
-        posterior, moves = np.empty((states, len(packed))), np.zeros((states, states))
-        onward, likelihood = np.empty((0, states)), 0.0
-        for step, (forward, scale) in reversed(list(zip(steps, self._forward(packed, steps)))):
+        stretches, states = -(-np.diff(bounds) // _STRETCH), len(self.start)
+        numbers = places_within(stretches)
+        starts, continued = np.repeat(bounds[:-1], stretches) + numbers * _STRETCH, np.flatnonzero(numbers) - 1
+        lengths = np.diff(starts, append=bounds[-1])
+        expected, ahead = self._at_borders(symbols, starts, lengths, continued)
+        # The stretches that go on come first, since they alone have something ahead of the last step.
+        listed = np.concatenate([continued, np.cumsum(stretches) - 1])
+        order, packed, steps = _in_step(symbols, starts[listed], lengths[listed])
+        order, posterior, moves = listed[order], np.empty((states, len(packed))), np.zeros((states, states))
+        onward, likelihood = ahead[continued + 1], 0.0
+        for step, (forward, scale) in reversed(list(zip(steps, self._forward(packed, steps, expected[order])))):
             likelihood += np.log10(scale).sum()
             moves += forward[: len(onward)].T @ onward
             backward = np.ones_like(forward)
             np.matmul(onward, self.transition.T, out=backward[: len(onward)])
             np.multiply(forward, backward, out=posterior[:, step].T)
             onward = self.emission.take(packed[step], axis=0) * backward / scale[:, None]
-        counts[0] += posterior[:, steps[0]].sum(axis=1)
+        counts[0] += posterior[:, steps[0]] @ (numbers[order] == 0)
         counts[1 : states + 1] += moves * self.transition
         for state, weights in enumerate(posterior):
             counts[states + 1 :, state] += np.bincount(packed, weights, len(self.emission))
         return likelihood
 
-    def _forward(self, packed: np.ndarray, steps: list[slice]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _at_borders(
+        self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, continued: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each stretch's first state: its distribution given all before, and the scaled chance of the rest."""
+        expected, ahead = np.tile(self.start, (len(starts), 1)), np.ones((len(starts), len(self.start)))
+        linked = np.union1d(continued, continued + 1)
+        transfers = dict(zip(linked.tolist(), self._transfers(symbols, starts[linked], lengths[linked])))
+        for stretch in continued.tolist():
+            belief = expected[stretch] @ transfers[stretch]
+            expected[stretch + 1] = belief / belief.sum()
+        # The first stretch of the next sequence keeps its ones, and so ends the one before it.
+        for stretch in (continued[::-1] + 1).tolist():
+            chances = transfers[stretch] @ ahead[(stretch + 1) % len(starts)]
+            ahead[stretch] = chances / (expected[stretch] @ chances)
+        return expected, ahead
+
+    def _transfers(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Up to a factor, the chance of each stretch's symbols and the state after it, given its first state."""
+        order, packed, steps = _in_step(symbols, starts, lengths)
+        states = len(self.start)
+        finished = np.repeat(np.eye(states)[:, :, None], len(order), axis=2)
+        products = finished.copy()
+        for number, step in enumerate(steps):
+            emitted = self.emission.take(packed[step], axis=0).T.copy()
+            if (count := emitted.shape[1]) < products.shape[2]:
+                finished[:, :, count : products.shape[2]] = products[:, :, count:]
+            if number % _STEPS_PER_RESCALING == 0:
+                emitted /= products[:, :, :count].sum(axis=(0, 1))
+            weighted = products[:, :, :count] * emitted[:, None, :]
+            products = (self.transition.T @ weighted.reshape(states, -1)).reshape(weighted.shape)
+        finished[:, :, : products.shape[2]] = products
+        return finished.T[np.argsort(order)]
+
+    def _forward(
+        self, packed: np.ndarray, steps: list[slice], expected: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each step, every running sequence's belief about its state, and the probability of its symbol."""
-        expected, ones = self.start[None, :], np.ones(len(self.start))
+        ones = np.ones(len(self.start))
         for step in steps:
             belief = self.emission.take(packed[step], axis=0)
             belief *= expected[: len(belief)]
@@ -84,7 +126,7 @@ def baum_welch(sequences: DataFrame, frequencies: np.ndarray, *, states: int, pa
     """Train on every row of ``symbols``, a non-empty binary column of ``SYMBOL_TYPE``.
 
     States start as random variations of the symbols' positive overall ``frequencies``, and are smoothed towards them.
-    Training ends when a pass gains under a thousandth of the log likelihood, or after ``passes``.
+    Training ends when a pass gains under a thousandth of the log likelihood, or with a warning after ``passes``.
     """
     overall = (frequencies / frequencies.sum())[:, None]
     emission = overall * np.random.default_rng(0).gamma(4.0, size=(len(overall), states))
@@ -96,8 +138,9 @@ def baum_welch(sequences: DataFrame, frequencies: np.ndarray, *, states: int, pa
         emission = counts[states + 1 :] + _PRIOR_PER_SYMBOL * len(overall) * overall
         model = _normalised(counts[0] + 1, counts[1 : states + 1] + 1, emission)
         if likelihood - before <= _SETTLED_GAIN * abs(likelihood):
-            break
+            return model
         before = likelihood
+    _log.warning("the hidden Markov model has not settled after %d passes", passes)
     return model
 
 

@@ -65,8 +65,9 @@ def score_documents(
     empty. The result has ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (those seen in training),
     ``train_tokens``, and two log10 probabilities: ``base_score`` under the add-one unigram model, and ``score``.
 
-    Each row is counted and scored on its own, also if its id is null or repeated. Without training rows every token is
-    unknown and ``base_score`` is 0. Up to ``word_symbols`` words get an emission probability of their own per state.
+    Each row is counted and scored on its own and whole, also if its id is null or repeated. Without training rows every
+    token is unknown and ``base_score`` is 0. Up to ``word_symbols`` words get an emission probability of their own per
+    state. A warning is logged if training has not settled after ``passes``.
     """
     if not 0 <= word_symbols <= np.iinfo(SYMBOL_TYPE).max - _CLASSES or states < 1:
         raise ValueError("states must be positive, and word_symbols at most 64,511")

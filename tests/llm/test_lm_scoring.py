@@ -43,6 +43,35 @@ def test_expected_counts_agree_with_enumeration():
     assert counts == pytest.approx(expected)
 
 
+def textbook_counts(sequence):
+    """Forward-backward over one uncut sequence, in logarithms."""
+    moves, emitted = np.log(MODEL.transition), np.log(MODEL.emission[sequence])
+    forward, backward = np.zeros((2, len(sequence), 2))
+    forward[0] = np.log(MODEL.start) + emitted[0]
+    for place in range(1, len(sequence)):
+        forward[place] = np.logaddexp.reduce(forward[place - 1, :, None] + moves) + emitted[place]
+        backward[-place - 1] = np.logaddexp.reduce(moves + emitted[-place] + backward[-place], axis=1)
+    total = np.logaddexp.reduce(forward[-1])
+    states = np.exp(forward + backward - total)
+    pairs = np.exp(forward[:-1, :, None] + moves + (emitted + backward)[1:, None, :] - total).sum(axis=0)
+    return np.vstack([states[0], pairs, np.eye(3)[sequence].T @ states]), total / math.log(10)
+
+
+def test_counts_of_long_sequences_equal_an_uncut_forward_backward():
+    random, lengths = np.random.default_rng(1), [512, 5_120, 3, 513, 1_024, 5_000, 1_025]
+    sequences, counts = [random.choice(3, length, p=[0.05, 0.9, 0.05]) for length in lengths], np.zeros((6, 2))
+    likelihood = MODEL.add_expected_counts(np.concatenate(sequences), np.cumsum([0, *lengths]), counts)
+    expected, expected_likelihood = map(sum, zip(*map(textbook_counts, sequences)))
+    assert counts == pytest.approx(expected) and likelihood == pytest.approx(expected_likelihood)
+    assert (counts[0].sum(), counts[1:3].sum()) == pytest.approx((len(lengths), sum(lengths) - len(lengths)))
+
+
+def test_a_model_that_has_not_settled_says_so(spark, caplog):
+    table = spark.createDataFrame(pa.table({"symbols": [SYMBOLS.astype(SYMBOL_TYPE).tobytes()]}))
+    baum_welch(table, np.ones(3), states=2, passes=1)
+    assert "has not settled after 1 passes" in caplog.text
+
+
 def test_training_recovers_hidden_states_however_the_rows_are_partitioned(spark):
     random, rows = Random(1), []
     for length in [1_500, *[100] * 60]:
