@@ -5,7 +5,6 @@ The parsers take strings and give null for anything unusable, which includes ins
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -113,6 +112,11 @@ def utc_day(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / DAY_S).cast("int"))
 
 
+def utc_week(instant: Column) -> Column:
+    """The Monday of an instant's UTC week."""
+    return F.trunc(utc_day(instant), "week")
+
+
 def day_start(day: Column) -> Column:
     """The first instant of a UTC date."""
     return F.timestamp_seconds(F.unix_date(day).cast("long") * DAY_S)
@@ -134,8 +138,3 @@ def each_day(first: date, last: date) -> Column:
     if first > last:
         raise ValueError(f"the first day, {first}, is after the last, {last}")
     return F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day")
-
-
-def is_one_of_days(day: Column, epoch_days: Iterable[int]) -> Column:
-    """Whether a date is among some days since the epoch, in a form that lets a scan skip the others."""
-    return day.isin([F.date_from_unix_date(F.lit(number)) for number in epoch_days])

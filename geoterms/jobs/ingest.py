@@ -15,12 +15,10 @@ from geoterms.session import materialize
 from geoterms.sources import feed
 from geoterms.sources.files import literal_glob
 from geoterms.sources.post_table import append_posts, post_table
+from geoterms.sources.records import DELETE_NOTICES, LOADED_FILES, MALFORMED_LINES
 from geoterms.sources.schemas import merge_types
 from geoterms.sources.table import LOAD_COLUMN, Attachments, Table
 
-MALFORMED_LINES = "malformed_lines"
-LOADED_FILES = "loaded_files"
-
 
 def ingest_posts(
     spark: SparkSession,
@@ -106,20 +104,21 @@ def load_lines(
         "line": F.when(F.isnull("post") & ~feed.is_blank(line), line),
         **({"notice": F.when(F.isnotnull("post"), feed.notice(line))} if honour_deletes else {}),
     })
-    parsed, notices = materialize(parsed), None
+    parsed = materialize(parsed)
     records = {MALFORMED_LINES: parsed.where(line.isNotNull()).select("file_name", "line"), **(records or {})}
-    if honour_deletes:
-        notices = parsed.select("file_name", "notice.id").where(F.isnotnull("id"))
-        parsed = parsed.where(F.isnull("notice"))
-        withdrawals.remove_stored(table, notices)
-    posts, withheld = withdrawals.hold_back(normalize_posts(feed.raw_posts(parsed), **place_rules), table, notices)
-    return append_posts(posts, destination, name=name, attachments={**records, **withheld})
+    with table.turn:
+        if honour_deletes:
+            records[DELETE_NOTICES] = parsed.select("file_name", "notice.id").where(F.isnotnull("id"))
+            parsed = parsed.where(F.isnull("notice"))
+            withdrawals.remove_stored(table, records[DELETE_NOTICES])
+        posts = normalize_posts(feed.raw_posts(parsed), **place_rules)
+        return append_posts(posts, destination, name=name, attachments=records)
 
 
 def _as_stored(schema: StructType, table: Table) -> StructType:
     """Read the fields that the table already has in their stored types, whatever these files alone would suggest."""
-    version = table.current()
-    stored = {field.name.lower(): field.dataType for field in version.schema} if version else {}
+    live = table.current()
+    stored = {field.name.lower(): field.dataType for field in live.schema} if live else {}
 
     def settled(field: StructField) -> StructField:
         name = field.name.lower()
@@ -163,8 +162,7 @@ def append_delivery(
 ) -> bool:
     """Normalise parsed raw posts and append all but withdrawn ones. The rows already in the table are not touched."""
     posts = normalize_by_legacy_rules(delivery) if legacy_rules else normalize_posts(delivery)
-    posts, withheld = withdrawals.hold_back(posts, post_table(delivery.sparkSession, destination))
-    return append_posts(posts, destination, name=name, attachments=withheld)
+    return append_posts(posts, destination, name=name)
 
 
 def reconcile_last_load(spark: SparkSession, table_path: str) -> DataFrame:

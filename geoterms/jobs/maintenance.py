@@ -1,25 +1,27 @@
 """Jobs that rewrite a post table.
 
 Each reads the posts at ``source``, a post table or plain Parquet, and publishes an organised table at ``destination``.
-The two may be the same post table. That then gains a version, except that a backfill or a repair of swapped locations
-replaces only the files in which it changes a row. A failure leaves both as they were, and running a job again gives the
-same posts.
+The source's records go along, so loading can carry on in the destination: it takes no file or named load a second time,
+and no withdrawn post. The two may be the same post table. A backfill or a repair of swapped locations then replaces
+only the files in which it changes a row. A failure leaves both as they were, and running a job again gives the same
+posts.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from geoterms.operators import backfill, corrections
 from geoterms.session import materialize
 from geoterms.sources.post_table import (
     LAYOUT_COLUMNS,
-    deal_out,
-    in_storage_order,
+    greatest_record_id,
     post_table,
     posts_in_files,
     replace_files,
@@ -27,7 +29,7 @@ from geoterms.sources.post_table import (
     scan_posts,
 )
 from geoterms.sources.schemas import STORED_TIME_AND_PLACE, conform
-from geoterms.sources.table import FILE_COLUMN, files_of
+from geoterms.sources.table import FILE_COLUMN, Table, files_of
 
 _log = logging.getLogger(__name__)
 
@@ -73,47 +75,62 @@ class Layout:
 
 def describe_layout(spark: SparkSession, path: str) -> Layout:
     table = post_table(spark, path)
-    version = table.current()
-    if version and set(LAYOUT_COLUMNS) <= set(version.schema.names):
-        return Layout(version.folder, ("day",), ("cell", "timestamp"), len(version.loads))
+    live = table.current()
+    if live and set(LAYOUT_COLUMNS) <= set(live.schema.names):
+        return Layout(live.folder, ("day",), ("cell", "timestamp"), len(live.loads))
     return Layout(table.path)
 
 
 def _in_place(spark: SparkSession, source: str, destination: str) -> bool:
     """Whether both name the same organised table."""
-    same = post_table(spark, source).path == post_table(spark, destination).path
+    same = post_table(spark, source).location == post_table(spark, destination).location
     return same and bool(describe_layout(spark, source).partitioned_by)
 
 
+@contextmanager
+def _posts_to_rewrite(spark: SparkSession, source: str, destination: str) -> Iterator[DataFrame]:
+    """The source's posts, while no other job of this application changes either table."""
+    first, second = sorted((post_table(spark, path) for path in (source, destination)), key=lambda one: one.location)
+    with first.turn, second.turn:
+        yield scan_posts(spark, source)
+
+
+def _repair_files(table: Table, files: list[str], is_faulty: Column, repair: Callable[[DataFrame], DataFrame]) -> None:
+    if files:
+        posts = conform(posts_in_files(table, files), STORED_TIME_AND_PLACE)
+        unchanged, outdated = posts.where(~is_faulty), posts.where(is_faulty)
+        replace_files(table, files, unchanged=unchanged, outdated=outdated, changed=materialize(repair(outdated)))
+
+
 def organise_table(spark: SparkSession, source: str, destination: str) -> None:
     """Store every row and column for time-range and radius reads. This also folds many small loads into one."""
-    rewrite_posts(scan_posts(spark, source), destination, same_rows=_in_place(spark, source, destination))
+    with _posts_to_rewrite(spark, source, destination) as posts:
+        rewrite_posts(posts, destination, source=source, same_rows=_in_place(spark, source, destination))
 
 
 def backfill_table(spark: SparkSession, source: str, destination: str) -> BackfillOutcome:
     """Fill missing timestamps and locations from the raw fields. In place, nothing is written if nothing changes."""
-    if _in_place(spark, source, destination):
-        outcome = _backfill_files(spark, source)
-    else:
-        # Counted after the shuffle, since finding its ranges reads the rows once more.
-        counts, posts = Observation(), scan_posts(spark, source)
-        filled = deal_out(backfill.backfill(posts, with_outcome=True))
-        rows = filled.observe(counts, *backfill.outcome_counts()).drop(backfill.OUTCOME)
-        post_table(spark, destination).replace(in_storage_order(rows))
-        outcome = BackfillOutcome() if posts.isEmpty() else BackfillOutcome(**counts.get)
+    counts = Observation()
+
+    def count(rows: DataFrame) -> DataFrame:
+        return rows.observe(counts, *backfill.outcome_counts()).drop(backfill.OUTCOME)
+
+    with _posts_to_rewrite(spark, source, destination) as posts:
+        if _in_place(spark, source, destination):
+            outcome = _backfill_files(post_table(spark, source))
+        else:
+            rewrite_posts(backfill.backfill(posts, with_outcome=True), destination, source=source, after_shuffle=count)
+            outcome = BackfillOutcome() if scan_posts(spark, destination).isEmpty() else BackfillOutcome(**counts.get)
     _log.info("backfill of %s: %d rows lacked a time or place, %d were updated", source, outcome.found, outcome.updated)
     return outcome
 
 
-def _backfill_files(spark: SparkSession, path: str) -> BackfillOutcome:
+def _backfill_files(table: Table) -> BackfillOutcome:
     """One pass over the time and place columns gives both the counts and the files to replace."""
-    table = post_table(spark, path)
     filled = backfill.backfill(table.read(with_file=True), with_outcome=True)
-    by_file = filled.groupBy(FILE_COLUMN).agg(F.struct(*backfill.outcome_counts())).collect()
-    if files := [name for name, counts in by_file if counts.updated]:
-        posts, fillable = conform(posts_in_files(table, files), STORED_TIME_AND_PLACE), backfill.is_fillable()
-        changed = materialize(backfill.backfill(posts.where(fillable)))
-        replace_files(table, files, unchanged=posts.where(~fillable), changed=changed)
+    to_replace = F.when(F.col(f"{backfill.OUTCOME}.updated"), F.col(FILE_COLUMN))
+    by_file = filled.groupBy(to_replace).agg(F.struct(*backfill.outcome_counts())).collect()
+    _repair_files(table, [name for name, _ in by_file if name], backfill.is_fillable(), backfill.backfill)
     return BackfillOutcome(*map(sum, zip(*(counts for _, counts in by_file))))
 
 
@@ -122,63 +139,54 @@ def upkeep_table(spark: SparkSession, source: str, updates: DataFrame, destinati
 
     Corrections of unknown or dropped records, and other faulty ones, are attached as ``rejected_updates``.
     """
-    posts, values = scan_posts(spark, source), F.struct("timestamp", "location")
-    kept = corrections.drop_reloaded(conform(posts, STORED_TIME_AND_PLACE))
-    unswapped = corrections.repair_swapped(kept.withColumn("_swapped", corrections.is_swapped()))
-    filled = backfill.backfill(unswapped, with_outcome=True).withColumn("_before", values)
-    cleaned = materialize(corrections.apply_updates(filled, updates))
-    marks = "_swapped", f"{backfill.OUTCOME}.updated", values != F.col("_before")
-    remaining, *changed = cleaned.agg(F.count("*"), *map(F.count_if, marks)).first()
-    outcome = UpkeepOutcome(posts.count() - remaining, *changed)
-
-    rejected = _with_earlier(corrections.rejected_updates(cleaned, updates), destination, REJECTED_UPDATES)
-    rows = cleaned.drop("_swapped", "_before", backfill.OUTCOME)
-    rewrite_posts(rows, destination, attachments={REJECTED_UPDATES: rejected})
+    values = F.struct("timestamp", "location")
+    with _posts_to_rewrite(spark, source, destination) as posts:
+        kept = corrections.drop_reloaded(conform(posts, STORED_TIME_AND_PLACE))
+        unswapped = corrections.repair_swapped(kept.withColumn("_swapped", corrections.is_swapped()))
+        filled = backfill.backfill(unswapped, with_outcome=True).withColumn("_before", values)
+        cleaned = materialize(corrections.apply_updates(filled, updates))
+        marks = "_swapped", f"{backfill.OUTCOME}.updated", values != F.col("_before")
+        remaining, *changed = cleaned.agg(F.count("*"), *map(F.count_if, marks)).first()
+        outcome = UpkeepOutcome(posts.count() - remaining, *changed)
+
+        rows = cleaned.drop("_swapped", "_before", backfill.OUTCOME)
+        rejected = {REJECTED_UPDATES: corrections.rejected_updates(cleaned, updates)}
+        rewrite_posts(rows, destination, source=source, attachments=rejected)
     _log.info("upkeep of %s: %s", source, outcome)
     return outcome
 
 
 def update_table(spark: SparkSession, source: str, updates: DataFrame, destination: str) -> None:
     """Apply corrections of time and place by ``record_id``; faulty ones are attached as ``rejected_updates``."""
-    posts = scan_posts(spark, source)
-    rejected = _with_earlier(corrections.rejected_updates(posts, updates), destination, REJECTED_UPDATES)
-    rewrite_posts(corrections.apply_updates(posts, updates), destination, attachments={REJECTED_UPDATES: rejected})
+    with _posts_to_rewrite(spark, source, destination) as posts:
+        rejected = {REJECTED_UPDATES: corrections.rejected_updates(posts, updates)}
+        rewrite_posts(corrections.apply_updates(posts, updates), destination, source=source, attachments=rejected)
 
 
 def upsert_table(spark: SparkSession, source: str, delivery: DataFrame, destination: str) -> None:
     """Merge a delivery in by post id, leaving one row per id; rows without one are attached as ``posts_without_id``."""
-    posts = scan_posts(spark, source)
-    merged, without_id = corrections.merge_delivery(posts, delivery)
-    rewrite_posts(
-        merged,
-        destination,
-        attachments={POSTS_WITHOUT_ID: _with_earlier(without_id, destination, POSTS_WITHOUT_ID)},
-        new_ids_after=posts.agg(F.max("record_id")).first()[0] or 0,
-    )
+    with _posts_to_rewrite(spark, source, destination) as posts:
+        merged, without_id = corrections.merge_delivery(posts, delivery)
+        table = post_table(spark, source)
+        last_id = greatest_record_id(table) if table.exists() else posts.agg(F.max("record_id")).first()[0] or 0
+        set_aside = {POSTS_WITHOUT_ID: without_id}
+        rewrite_posts(merged, destination, source=source, attachments=set_aside, new_ids_after=last_id)
 
 
 def drop_reloaded_rows(spark: SparkSession, source: str, destination: str) -> None:
     """Remove the extra copies that repeated loads left, since they inflate every count."""
-    rewrite_posts(corrections.drop_reloaded(scan_posts(spark, source)), destination)
+    with _posts_to_rewrite(spark, source, destination) as posts:
+        rewrite_posts(corrections.drop_reloaded(posts), destination, source=source)
 
 
 def repair_swapped_locations(spark: SparkSession, source: str, destination: str) -> DataFrame:
     """Put right the locations that an older loader stored latitude first, and give the list of repaired rows."""
-    posts, swapped = scan_posts(spark, source), corrections.is_swapped()
-    if not _in_place(spark, source, destination):
-        rewrite_posts(corrections.repair_swapped(posts), destination)
-        return corrections.swapped_locations(posts)
-    table = post_table(spark, source)
-    if files := files_of(table.read(with_file=True).where(swapped)):
-        posts = posts_in_files(table, files)
-        changed = materialize(corrections.repair_swapped(posts.where(swapped)))
-        replace_files(table, files, unchanged=posts.where(~swapped), changed=changed)
-    return corrections.swapped_locations(posts)
-
-
-def _with_earlier(rows: DataFrame, destination: str, kind: str) -> DataFrame:
-    """Add the rows that earlier runs set aside, so that a rerun neither forgets nor doubles them."""
-    table = post_table(rows.sparkSession, destination)
-    if not table.has_attachment(kind):
-        return rows
-    return rows.unionByName(table.attachment(kind), allowMissingColumns=True).distinct()
+    with _posts_to_rewrite(spark, source, destination) as posts:
+        repaired = materialize(corrections.swapped_locations(posts))
+        if _in_place(spark, source, destination):
+            table, swapped = post_table(spark, source), corrections.is_swapped()
+            files = files_of(table.read(with_file=True).where(swapped))
+            _repair_files(table, files, swapped, corrections.repair_swapped)
+        else:
+            rewrite_posts(corrections.repair_swapped(posts), destination, source=source)
+    return repaired

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from geoterms.functions import text, times
 from geoterms.operators import vocabulary
+from geoterms.operators.counting import sums
 from geoterms.session import materialize
-from geoterms.sources.keyed_table import KeyedTable
+from geoterms.sources.result_table import ResultTable
 from geoterms.sources.table import Table
 
 
@@ -39,28 +40,24 @@ def series_from_index(index: DataFrame, word: str) -> DataFrame:
     )
 
 
-def word_count_table(spark: SparkSession, path: str) -> KeyedTable:
+def word_count_table(spark: SparkSession, path: str) -> ResultTable:
     """Per ``day`` and ``word``: all ``occurrences``, the ``last_load`` that raised them, and how many it ``added``."""
-    return KeyedTable(spark, path, ["day", "word"])
+    return ResultTable(spark, path, "day")
 
 
 def merge_word_counts(new_posts: DataFrame, destination: str, *, name: str) -> bool:
     """Add one load of posts to a :func:`word_count_table`. False, and no change, if a load of this name came before.
 
-    Only the new posts are counted, and only the stored days that they fall on are read, however late they are.
+    Only the new posts are counted, and only the stored days that they fall on are rewritten, however late they are.
     """
     table = word_count_table(new_posts.sparkSession, destination)
-    if table.has_revision(name):
+    if table.has_load(name):
         return False
     provenance = {"added": F.col("occurrences"), "last_load": F.lit(name)}
-    counts = vocabulary.daily_word_counts(new_posts).withColumns(provenance)
+    counts, days = vocabulary.daily_word_counts(new_posts).withColumns(provenance), []
     if table.exists():
         counts = materialize(counts)
-        days = [row.number for row in counts.select(F.unix_date("day").alias("number")).distinct().collect()]
-        touched = table.read().where(times.is_one_of_days(F.col("day"), days))
-        counts = (
-            counts.join(touched.select("day", "word", F.col("occurrences").alias("before")), ["day", "word"], "left")
-            .withColumn("occurrences", F.col("added") + F.zeroifnull("before"))
-            .drop("before")
-        )
-    return table.revise(counts, name=name)
+        days = table.partitions_of(counts)
+        of_this_load = (F.max_by(column, F.col("last_load") == name).alias(column) for column in provenance)
+        counts = counts.unionByName(table.read(days)).groupBy("day", "word").agg(*sums("occurrences"), *of_this_load)
+    return table.overwrite(counts, days, name=name)

@@ -1,7 +1,8 @@
-"""Honouring the feed's delete notices.
+"""Honouring delete notices.
 
-A table keeps every notice that it honoured, so a withdrawn post stays out whichever load brings it later. Of a removed
-post it keeps only the id and the name of its feed file.
+A table keeps every notice that it honoured, so a withdrawn post stays out whichever job brings it later, and wherever
+the table is rewritten to. The post leaves the live folder at once. Its text is still in the table's ``_retired`` and
+older ``v...`` folders and in any change log, until the table's owner clears those.
 """
 
 from __future__ import annotations
@@ -10,66 +11,66 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from geoterms.operators.joins import lookup_join
 from geoterms.session import materialize
-from geoterms.sources import feed
-from geoterms.sources.post_table import post_table, posts_in_files, replace_files
-from geoterms.sources.schemas import quoted
+from geoterms.sources.post_table import attach, post_table, posts_in_files, replace_files
+from geoterms.sources.records import DELETE_NOTICES, WITHDRAWN_POSTS, withdrawal_record, without_ids
+from geoterms.sources.schemas import conform
 from geoterms.sources.table import FILE_COLUMN, Attachments, Table, files_of
 
 _log = logging.getLogger(__name__)
 
-DELETE_NOTICES = "delete_notices"
-WITHDRAWN_POSTS = "withdrawn_posts"
 
+def withdraw_posts(notices: DataFrame, table_path: str, *, name: str | None = None) -> bool:
+    """Remove every stored post whose ``id`` a notice names, and keep it out from now on. A null id names nothing.
 
-def remove_stored(table: Table, notices: DataFrame) -> None:
-    """Take the posts whose ``id`` a notice names out of a table. Only the files that hold one are rewritten."""
+    The posts go and the notices are recorded in one write, and the table need not exist yet. Notices with a ``name``
+    are taken once; the result says whether they were taken now.
+    """
+    table = post_table(notices.sparkSession, table_path)
+    with table.turn:
+        if table.has_load(name):
+            return False
+        kept = StructType.fromDDL("file_name STRING, id BIGINT")
+        notices = materialize(conform(notices, kept).select(*kept.names).where(F.isnotnull("id")))
+        if not remove_stored(table, notices, name=name, attachments={DELETE_NOTICES: notices}):
+            attach(table, {DELETE_NOTICES: notices, WITHDRAWN_POSTS: withdrawal_record(notices.limit(0))}, name=name)
+    return True
+
+
+def remove_stored(
+    table: Table, notices: DataFrame, *, name: str | None = None, attachments: Attachments | None = None
+) -> bool:
+    """Rewrite the files that hold a post which a notice names, without it. False, and no write, if there are none."""
     if not table.exists() or "id" not in table.current().schema.names:
-        return
+        return False
     ids = materialize(notices.select("id").distinct())
-    stored = lookup_join(table.read(with_file=True), ids, "id", "left_semi")
-    withdrawn = materialize(_record_of(stored, FILE_COLUMN))
+
+    def named(posts: DataFrame) -> DataFrame:
+        return lookup_join(posts, ids, "id", "left_semi")
+
+    withdrawn = materialize(withdrawal_record(named(table.read(with_file=True)), FILE_COLUMN))
     if files := files_of(withdrawn):
-        records = {WITHDRAWN_POSTS: withdrawn.drop(FILE_COLUMN)}
-        replace_files(table, files, unchanged=_without(posts_in_files(table, files), ids), attachments=records)
-
-
-def hold_back(posts: DataFrame, table: Table, notices: DataFrame | None = None) -> tuple[DataFrame, Attachments]:
-    """The arriving posts that no notice withdraws, be it new or stored, and the records to store with them."""
-    records = {} if notices is None else {DELETE_NOTICES: notices}
-    if table.has_attachment(DELETE_NOTICES):
-        stored = table.attachment(DELETE_NOTICES)
-        notices = stored if notices is None else notices.unionByName(stored)
-    if notices is None or "id" not in posts.columns:
-        return posts, records
-    ids = materialize(notices.select("id").distinct())
-    return _without(posts, ids), {**records, WITHDRAWN_POSTS: _record_of(lookup_join(posts, ids, "id", "left_semi"))}
+        posts, records = posts_in_files(table, files), {WITHDRAWN_POSTS: withdrawn.drop(FILE_COLUMN)}
+        parts = {"unchanged": without_ids(posts, ids), "outdated": named(posts)}
+        replace_files(table, files, **parts, name=name, attachments={**records, **(attachments or {})})
+    return bool(files)
 
 
 def withdrawn_posts(spark: SparkSession, table_path: str) -> DataFrame:
     """``file_name`` and ``id`` of every copy of a post that was removed or held back."""
-    return post_table(spark, table_path).attachment(WITHDRAWN_POSTS)
+    return post_table(spark, table_path).attachment(WITHDRAWN_POSTS).select("file_name", "id")
 
 
 def unmatched_notices(spark: SparkSession, table_path: str) -> DataFrame:
     """``file_name`` and ``id`` of the delete notices that have met no post so far."""
     notices = post_table(spark, table_path).attachment(DELETE_NOTICES)
-    return _without(notices, withdrawn_posts(spark, table_path).select("id").distinct())
+    return without_ids(notices, withdrawn_posts(spark, table_path).select("id").distinct())
 
 
 def log_outcome(spark: SparkSession, table_path: str) -> None:
     if post_table(spark, table_path).has_attachment(DELETE_NOTICES):
         removed, unmatched = withdrawn_posts(spark, table_path).count(), unmatched_notices(spark, table_path).count()
         _log.info("%s: %d posts were withdrawn, and %d delete notices match no post", table_path, removed, unmatched)
-
-
-def _without(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    marked = lookup_join(rows, ids.withColumn("_named", F.lit(True)), "id", "left")
-    return marked.where(F.isnull("_named")).select(*map(quoted, rows.columns))
-
-
-def _record_of(posts: DataFrame, *keep: str) -> DataFrame:
-    origin = F.col(feed.FILE_COLUMN) if feed.FILE_COLUMN in posts.columns else F.lit(None).cast("string")
-    return posts.select(origin.alias("file_name"), "id", *keep)

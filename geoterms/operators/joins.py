@@ -19,6 +19,7 @@ _SAMPLED_PER_TASK = 100
 _MAX_HOT_KEYS = 100_000
 _STREAM_SALTS = 32
 _GRID_BLOCKS = 32
+_MOST_SPANS = 48
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -94,6 +95,14 @@ def _hot_keys(keys: DataFrame) -> DataFrame:
     return materialize(sized.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS))
 
 
+def spans_of(rows: DataFrame, column: str) -> list[tuple[int, int]]:
+    """A few dozen tight ranges that cover an integer join key, as a filter for the scan of a much larger side."""
+    blocks = [F.shiftright(F.col(column).cast("long"), bits) for bits in range(0, 64, 4)]
+    sizes = rows.agg(*(F.hll_sketch_estimate(F.hll_sketch_agg(block)) for block in blocks)).first()
+    block = next(block for block, size in zip(blocks, sizes) if size <= _MOST_SPANS)
+    return [(low, high) for _, low, high in rows.groupBy(block).agg(F.min(column), F.max(column)).collect()]
+
+
 def report_grid(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The empty frame of a gap-free report: each of ``rows`` with each of ``keys``.
 

@@ -10,6 +10,7 @@ from geoterms.sources.post_table import scan_posts
 SCHEMAS = {
     "feed_lines": "line_id BIGINT, file_name STRING, line STRING",
     "mention_labels": "record_id BIGINT, relevant INT",
+    "post_deletes": "notice_id BIGINT, id BIGINT, issued_at TIMESTAMP",
     "post_updates": (
         "update_id BIGINT, record_id BIGINT, issued_at TIMESTAMP, timestamp TIMESTAMP,"
         " location STRUCT<type: STRING, coordinates: ARRAY<DOUBLE>>"

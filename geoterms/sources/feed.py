@@ -12,11 +12,12 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 from geoterms.session import session_settings
 from geoterms.sources.files import Storage
 from geoterms.sources.post_table import TABLE_COLUMNS, keep_clashing_fields
+from geoterms.sources.records import SOURCE_FILE_COLUMN
 from geoterms.sources.schemas import FEED_CORE, merge_types
 
 # Holds the raw line of a post in which some value has no field of its name and type, so that the value is not lost.
 MISFIT_COLUMN = "misfit_line"
-FILE_COLUMN = "source_file"
+FILE_COLUMN = SOURCE_FILE_COLUMN
 # Input fields with these names are stored as ``input_<name>``.
 RESERVED_NAMES = ("user_id", FILE_COLUMN, *TABLE_COLUMNS)
 # Objects with one of these fields are messages about the feed, not posts.

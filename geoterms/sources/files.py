@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -19,41 +20,67 @@ class Storage:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self, path: str) -> str:
+        """The one spelling that all names of a path share."""
+        return self._path(self._files.makeQualified(self._path(path)).toString()).toUri().toString()
+
+    def exists(self, path: str) -> bool:
+        return self._files.exists(self._path(path))
+
     def is_file(self, path: str) -> bool:
         return self._files.isFile(self._path(path))
 
     def matches_anything(self, pattern: str) -> bool:
         return bool(self._files.globStatus(self._path(pattern)))
 
-    def children(self, path: str) -> list[str]:
-        """Sorted names in a folder, without the hidden ones; none if there is no such folder."""
+    def children(self, path: str, *, hidden: bool = False) -> list[str]:
+        """Sorted names in a folder, by default without the hidden ones; none if there is no such folder."""
         if not self._files.isDirectory(self._path(path)):
             return []
         names = (status.getPath().getName() for status in self._files.listStatus(self._path(path)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
-    def read_text(self, path: str) -> str:
+    def read_bytes(self, path: str) -> bytes:
         stream = self._files.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
+    def read_text(self, path: str) -> str:
+        return self.read_bytes(path).decode()
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Write a new file; an existing one is an error."""
         stream = self._files.create(self._path(path), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
+    def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
     def rename(self, staged: str, target: str) -> None:
-        """Rename a finished folder to a name that must still be free."""
-        if self._files.exists(self._path(target)):
+        """Rename a finished file or folder to a name that must still be free."""
+        if self.exists(target):
             raise FileExistsError(target)
+        self._files.mkdirs(self._path(target).getParent())
         if not self._files.rename(self._path(staged), self._path(target)):
             raise OSError(f"could not rename {staged} to {target}")
 
+    def move_missing(self, source: str, target: str) -> None:
+        """Move whatever of a file or a tree the target lacks. This can be repeated, even by two jobs at once."""
+        if self.exists(target):
+            for name in self.children(source, hidden=True):
+                self.move_missing(f"{source}/{name}", f"{target}/{name}")
+            return
+        try:
+            self.rename(source, target)
+        except (OSError, Py4JJavaError):
+            if self.exists(source):
+                raise
+
     def remove_at_exit(self, path: str) -> None:
         """Have a scratch folder that this application made removed when the application ends."""
         self._files.deleteOnExit(self._path(path))

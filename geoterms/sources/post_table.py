@@ -3,21 +3,23 @@
 Posts are partitioned by UTC ``day`` and, within a day, sorted along a space-filling curve (``cell``). Flat ``lon`` and
 ``lat`` columns repeat each valid location, because Parquet statistics cannot describe the elements of a list. The
 filters in :mod:`geoterms.operators.selection` use these columns to skip days, files and pages.
+
+All writes go through this module, which keeps the table's :mod:`~geoterms.sources.records` in step with its rows.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoterms.functions import grid, points, times
+from geoterms.sources import records
 from geoterms.sources.files import literal_glob
 from geoterms.sources.schemas import SEARCHED_FIELDS, conform
-from geoterms.sources.table import FILE_COLUMN, LOAD_COLUMN, Attachments, Table
+from geoterms.sources.table import FILE_COLUMN, LOAD_COLUMN, Attachments, Table, tables_read_by
 
 LAYOUT_COLUMNS = ("day", "cell", "lon", "lat")
 # What maintenance jobs record about a row.
@@ -25,8 +27,8 @@ JOB_COLUMNS = ("action", "backfilled", "copies", "update_count")
 TABLE_COLUMNS = ("record_id", "loaded_at", LOAD_COLUMN, *LAYOUT_COLUMNS, *JOB_COLUMNS)
 
 _ORDER = ("day", "cell", "timestamp")
-# Opens the names of loads whose rows came with their record ids.
-_KEPT_IDS = "kept-ids."
+# Labels the loads that gave their rows new record ids.
+_DREW_IDS = "-new"
 
 
 def post_table(spark: SparkSession, path: str) -> Table:
@@ -85,18 +87,36 @@ def rewrite_posts(
     posts: DataFrame,
     destination: str,
     *,
+    source: str | None = None,
     attachments: Attachments | None = None,
     new_ids_after: int | None = None,
     same_rows: bool = False,
+    after_shuffle: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
     """Make ``posts`` the whole content of the table at ``destination``, which may be the table they were read from.
 
-    With ``new_ids_after``, rows whose ``record_id`` is null get distinct ones above that number.
+    The records of the ``source`` table travel with the rows, so the destination knows which files, named loads and
+    delete notices they reflect. By default, the sources are the tables that ``posts`` reads; name one if the rows were
+    checkpointed since, or if it may be empty. Posts that a notice of any of these tables withdraws are left out.
+    ``attachments`` join the earlier ones, and a repeated rewrite does not double them.
+
+    With ``new_ids_after``, rows whose ``record_id`` is null get distinct ones above that number. ``after_shuffle`` is
+    applied where each row passes exactly once.
     """
-    rows = organise(posts)
-    if new_ids_after is not None:
-        rows = rows.withColumn("record_id", F.coalesce("record_id", _new_record_ids(new_ids_after)))
-    post_table(posts.sparkSession, destination).replace(rows, attachments=attachments, same_rows=same_rows)
+    spark = posts.sparkSession
+    table, paths = post_table(spark, destination), tables_read_by(posts) if source is None else [source]
+    with table.turn:
+        sources, new = [found for path in paths if (found := post_table(spark, path)).exists()], attachments or {}
+        withheld, changes = {}, {}
+        if not same_rows:
+            posts, withheld = records.hold_back(posts, records.of_kind(records.DELETE_NOTICES, [table, *sources], new))
+            changes = records.logged(table, added=posts, removed=table.read()) if table.exists() else {}
+        inherited, load_names = records.after_rewrite(table, sources, {**new, **withheld})
+        rows = in_storage_order(after_shuffle(deal_out(posts)))
+        if new_ids_after is not None:
+            rows = rows.withColumn("record_id", F.coalesce("record_id", _new_record_ids(new_ids_after)))
+        kept, log = {**inherited, **changes}, [records.CHANGE_LOG]
+        table.replace(rows, attachments=kept, extending=log, load_names=load_names, same_rows=same_rows)
 
 
 def posts_in_files(table: Table, files: Sequence[str]) -> DataFrame:
@@ -108,17 +128,32 @@ def replace_files(
     files: Sequence[str],
     *,
     unchanged: DataFrame,
+    outdated: DataFrame,
     changed: DataFrame | None = None,
+    name: str | None = None,
     attachments: Attachments | None = None,
 ) -> None:
-    """Put rows in the place of some files of an organised table. Only the ``changed`` ones are shuffled."""
+    """Rewrite some files of an organised table, with ``changed`` rows for the ``outdated``. Only those are shuffled."""
     rows = unchanged if changed is None else unchanged.unionByName(deal_out(changed), allowMissingColumns=True)
-    table.append(in_storage_order(rows), name=_KEPT_IDS + uuid.uuid4().hex, attachments=attachments, superseding=files)
+    attachments = {**(attachments or {}), **records.logged(table, added=changed, removed=outdated)}
+    table.append(in_storage_order(rows), name=name, attachments=attachments, replacing=files)
+
+
+def attach(table: Table, attachments: Attachments, *, name: str | None = None) -> None:
+    """Store records without any post. A table that does not exist yet starts empty."""
+    no_posts = table.spark.createDataFrame([], SEARCHED_FIELDS).limit(0)
+    table.append(organise(no_posts), name=name, attachments=attachments)
+
+
+def keep_change_log(table: Table) -> None:
+    """Have all later writes list the posts that they add and remove, which costs a copy of their searched fields."""
+    if not table.has_attachment(records.CHANGE_LOG):
+        attach(table, {records.CHANGE_LOG: table.spark.createDataFrame([], records.CHANGE).limit(0)})
 
 
 def append_stored_posts(posts: DataFrame, destination: str, *, name: str) -> bool:
-    """Append rows of another post table as they are, once per ``name``. Their record ids must be new to this one."""
-    return post_table(posts.sparkSession, destination).append(organise(posts), name=_KEPT_IDS + name)
+    """Like :func:`append_posts`, for rows of another post table as they are. Their record ids must be new here."""
+    return _append(posts, post_table(posts.sparkSession, destination), name, {}, stamped=False)
 
 
 def append_posts(
@@ -126,14 +161,24 @@ def append_posts(
 ) -> bool:
     """Append normalised posts, repeats included, giving each a new ``record_id`` and a ``loaded_at``.
 
-    A load with a ``name`` is stored once however often it is offered; the result says whether it was stored now.
+    Withdrawn posts are left out. A load with a ``name`` is stored once however often it is offered; the result says
+    whether it was stored now.
     """
-    table = post_table(posts.sparkSession, destination)
-    if table.has_load(name):
-        return False
-    stamps = {"record_id": _new_record_ids(_greatest_stored_id(table)), "loaded_at": F.current_timestamp()}
-    rows = organise(keep_clashing_fields(posts, (*stamps, *JOB_COLUMNS))).withColumns(stamps)
-    return table.append(rows, name=name, attachments=attachments)
+    posts = keep_clashing_fields(posts, ("record_id", "loaded_at", *JOB_COLUMNS))
+    return _append(posts, post_table(posts.sparkSession, destination), name, attachments or {}, stamped=True)
+
+
+def _append(posts: DataFrame, table: Table, name: str | None, attachments: Attachments, *, stamped: bool) -> bool:
+    with table.turn:
+        if table.has_load(name):
+            return False
+        posts, withheld = records.hold_back(posts, records.of_kind(records.DELETE_NOTICES, [table], attachments))
+        rows = organise(posts)
+        if stamped:
+            record_ids = _new_record_ids(greatest_record_id(table))
+            rows = rows.withColumns({"record_id": record_ids, "loaded_at": F.current_timestamp()})
+        attachments = {**attachments, **withheld, **records.logged(table, added=posts)}
+        return table.append(rows, name=name, attachments=attachments, label=_DREW_IDS if stamped else "")
 
 
 def _new_record_ids(after: int) -> Column:
@@ -142,13 +187,21 @@ def _new_record_ids(after: int) -> Column:
     return F.coalesce(number, F.raise_error("the table has run out of record ids"))
 
 
-def _greatest_stored_id(table: Table) -> int:
-    """New ids lie above all stored ones, so loads are read back only to the last that drew some."""
-    version, greatest = table.current(), 0
-    for load in reversed(version.loads if version else []):
-        folder = literal_glob(f"{version.folder}/{LOAD_COLUMN}={load}")
-        found = table.spark.read.schema("record_id BIGINT").parquet(folder).agg(F.max("record_id")).first()[0]
-        greatest = max(greatest, found or 0)
-        if found is not None and f"-{_KEPT_IDS}" not in load:
+def greatest_record_id(table: Table) -> int:
+    """The greatest id of a stored or withdrawn post, or 0.
+
+    New ids lie above all earlier ones, so loads are read back only to the last that drew some.
+    """
+
+    def greatest_in(folder: str) -> int | None:
+        ids = table.spark.read.schema("record_id BIGINT").parquet(literal_glob(folder))
+        return ids.agg(F.max("record_id")).first()[0]
+
+    live, found = table.current(), []
+    for load in reversed(live.loads if live else []):
+        found.append(greatest_in(f"{live.folder}/{LOAD_COLUMN}={load}"))
+        if found[-1] is not None and load.endswith(_DREW_IDS):
             break
-    return greatest
+    if table.has_attachment(records.WITHDRAWN_POSTS):
+        found.append(greatest_in(table.attachment_folder(records.WITHDRAWN_POSTS)))
+    return max([0, *filter(None, found)])

@@ -1,74 +1,63 @@
-"""Parquet tables that a stopped or repeated job cannot corrupt.
+"""Plain Parquet tables that grow by named loads.
 
 ::
 
-    <table>/v000002/load=00000001-<name>/day=2013-12-12/part-....parquet
+    <table>/v000002/load=00000001/day=2013-12-12/part-....parquet
+    <table>/_attachments/<kind>/part-....parquet
 
-Each write is a *load*. It is staged out of sight and appears through one folder rename, so it is there in full or not
-at all, and a load whose name the table already knows is skipped. Rewriting a table starts a new version folder, and
-readers use the newest. A repair of only some files is a load that lists them as superseded. Nothing is ever overwritten
-or removed, so older versions stay until the table's owner retires them. A table takes one writer at a time.
+Each append is a *load*, stored as a partition of its own. A rewrite goes to a new ``v...`` folder, and the newest of
+them is the *live* one. It holds the table's rows and nothing else, so any Parquet reader can use it. *Attachments* are
+records about the rows, such as the files that they came from, and appear together with them.
 """
 
 from __future__ import annotations
 
-import json
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from geoterms.session import session_defaults, session_settings
-from geoterms.sources.files import Storage, literal_glob
+from geoterms.sources.files import literal_glob
 from geoterms.sources.schemas import merge_types, quoted, types_conflict
+from geoterms.sources.staging import NAMES_FOLDER, SCHEMA_FILE, StagedFolder
 
 LOAD_COLUMN = "load"
 FILE_COLUMN = "_stored_file"
 
-_MANIFEST = "_load.json"
 _ATTACHMENTS = "_attachments"
-_VERSION_NAME = re.compile(r"v\d{6}")
-_LOAD_NAME = re.compile(r"[A-Za-z0-9_.-]+")
-
-# Spark's default INT96 timestamps carry no statistics, so time filters could skip nothing.
-_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-# A small partitioned load spends its time opening files, so it should not be merged into a single task.
-_PARTITIONED_WRITE_SETTINGS = {**_WRITE_SETTINGS, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-# A few months of day folders are listed faster directly than by a Spark job.
-_READ_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "128"}
+_CHANGE_MARKS = "_changed"
+_VERSION_NAME = r"v\d{6}"
+_STORED_FILE = rf"^(.*)/({_VERSION_NAME}/{LOAD_COLUMN}=.*)"
 
 Attachments = Mapping[str, DataFrame]
 
 
 @dataclass(frozen=True)
-class Version:
-    """A table's state at one moment.
-
-    ``loads`` are the values of the ``load`` column, oldest first, and ``names`` those of all loads ever taken, in
-    earlier versions too. ``schema`` has every column that any load brought. ``superseded`` files no longer count, and
-    ``changes`` is how often stored rows were ever changed or removed.
-    """
+class LiveFolder:
+    """Where a table's rows are, the values of their ``load`` column from the oldest on, and all their columns."""
 
     folder: str
     loads: list[str]
-    names: list[str]
     schema: StructType
-    attachment_kinds: list[str]
-    superseded: list[str]
-    changes: int
 
     @property
     def number(self) -> int:
         return int(self.folder.rpartition("/v")[2])
 
+    @property
+    def position(self) -> int:
+        """A number that grows with every write."""
+        return self.number * 10**8 + len(self.loads)
+
 
 def stored_file() -> Column:
-    """The path, from its version's folder on, of the file that a table's row is read from."""
-    return F.regexp_extract("_metadata.file_path", rf"^.*/(v\d{{6}}/{LOAD_COLUMN}=.*)", 1)
+    """The path, within its table, of the file that a row is read from."""
+    return F.regexp_extract("_metadata.file_path", _STORED_FILE, 2)
 
 
 def files_of(rows: DataFrame) -> list[str]:
@@ -76,60 +65,63 @@ def files_of(rows: DataFrame) -> list[str]:
     return [name for (name,) in rows.select(FILE_COLUMN).distinct().collect()]
 
 
-class Table:
+def tables_read_by(rows: DataFrame) -> list[str]:
+    """The paths of the tables whose files a DataFrame reads."""
+    return sorted({unquote(found[1]) for file in rows.inputFiles() if (found := re.match(_STORED_FILE, file))})
+
+
+class Table(StagedFolder):
     """A folder of Parquet loads, optionally partitioned by some columns."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
-        if not path:
-            raise ValueError("a table needs a path")
-        self.spark = spark
-        self.path = str(path).rstrip("/")
-        self._partition_by = list(partition_by)
-        self._storage = Storage(spark, self.path)
-
-    def current(self) -> Version | None:
+        super().__init__(spark, path)
+        self._partition_by = partition_by
+
+    def current(self) -> LiveFolder | None:
         """The table as it is now, or None if nothing has been written."""
-        versions = [name for name in self._storage.children(self.path) if _VERSION_NAME.fullmatch(name)]
+        self._finish_moves()
+        versions = [name for name in self._storage.children(self.path) if re.fullmatch(_VERSION_NAME, name)]
         if not versions:
             return None
         folder = f"{self.path}/{versions[-1]}"
-        children = self._storage.children(folder)
-        first, last = (json.loads(self._storage.read_text(f"{folder}/{children[i]}/{_MANIFEST}")) for i in (0, -1))
-        loads = [child.partition("=")[2] for child in children]
-        names = first["earlier_loads"] + [load.partition("-")[2] for load in loads]
-        repairs = last.get("superseded", []), last.get("changes", 0)
-        return Version(folder, loads, names, StructType.fromJson(last["schema"]), last["attachments"], *repairs)
+        loads = [child.partition("=")[2] for child in self._storage.children(folder)]
+        return LiveFolder(folder, loads, self._read_schema(folder))
 
     def exists(self) -> bool:
         return self.current() is not None
 
-    def has_load(self, name: str | None) -> bool:
-        return name is not None and (version := self.current()) is not None and name in version.names
-
-    def has_attachment(self, kind: str) -> bool:
-        return (version := self.current()) is not None and kind in version.attachment_kinds
+    def change_count(self) -> int:
+        """How often stored rows were changed or removed."""
+        self._finish_moves()
+        return len(self._storage.children(f"{self.path}/{_CHANGE_MARKS}"))
 
     def read(self, *, with_load: bool = False, with_file: bool = False) -> DataFrame:
-        """The rows that the table holds now. Later writes do not change the returned DataFrame.
+        """The rows that the table holds now. The result outlasts appends and rewrites, but not a repair of its files.
 
         ``with_file`` adds ``FILE_COLUMN``; a filter on that column opens only the files that pass.
         """
-        version = self.current()
-        if version is None:
+        live = self.current()
+        if live is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        stored = StructType([*version.schema, StructField(LOAD_COLUMN, StringType())])
-        with session_defaults(self.spark, _READ_DEFAULTS):
-            rows = self.spark.read.schema(stored).parquet(literal_glob(version.folder))
-        if version.superseded:
-            rows = rows.where(~stored_file().isin(version.superseded))
-        columns = map(quoted, (stored if with_load else version.schema).names)
-        return rows.select(*columns, *[stored_file().alias(FILE_COLUMN)] * with_file)
+        stored = StructType([*live.schema, StructField(LOAD_COLUMN, StringType())])
+        columns = map(quoted, (stored if with_load else live.schema).names)
+        return self._read_rows(live.folder, stored).select(*columns, *[stored_file().alias(FILE_COLUMN)] * with_file)
+
+    def attachment_kinds(self) -> list[str]:
+        self._finish_moves()
+        return self._storage.children(f"{self.path}/{_ATTACHMENTS}")
+
+    def has_attachment(self, kind: str) -> bool:
+        return kind in self.attachment_kinds()
+
+    def attachment_folder(self, kind: str) -> str:
+        return f"{self.path}/{_ATTACHMENTS}/{kind}"
 
     def attachment(self, kind: str) -> DataFrame:
         """The rows of one kind, such as malformed lines, that loads stored beside the table's own."""
         if not self.has_attachment(kind):
             raise FileNotFoundError(f"{self.path} has no {kind}")
-        return self.spark.read.parquet(f"{literal_glob(self.current().folder)}/*/{_ATTACHMENTS}/{kind}")
+        return self.spark.read.parquet(literal_glob(self.attachment_folder(kind)))
 
     def append(
         self,
@@ -137,29 +129,27 @@ class Table:
         *,
         name: str | None = None,
         attachments: Attachments | None = None,
-        superseding: Sequence[str] = (),
+        replacing: Sequence[str] = (),
+        label: str = "",
     ) -> bool:
-        """Add rows, together with any attachments. False, and no change, if a load of this name came before.
+        """Add rows and attachments, in the place of any files. False, and no change, if this name came before.
 
-        New columns and nested fields extend the table; existing ones must keep their type. At the same moment, the
-        rows of the files that the load is ``superseding`` leave the table.
+        New columns and nested fields extend the table; existing ones must keep their type. The ``label`` follows the
+        load's number in its folder name, unless it is the first.
         """
-        version = self.current()
-        if version is None:
+        live = self.current()
+        if live is None:
             return self.replace(rows, name=name, attachments=attachments)
-        if name in version.names:
+        if self.has_load(name):
             return False
-        if types_conflict(version.schema, rows.schema):
-            raise ValueError(f"{rows.schema.simpleString()} does not fit a table of {version.schema.simpleString()}")
-        load, staged = _load_folder(len(version.loads) + 1, name), self._staging_folder()
-        manifest = {
-            "schema": merge_types(version.schema, rows.schema).jsonValue(),
-            "attachments": sorted({*version.attachment_kinds, *(attachments or {})}),
-            "superseded": [*version.superseded, *superseding],
-            "changes": version.changes + bool(superseding),
-        }
-        self._write(staged, rows, attachments or {}, manifest)
-        self._publish(staged, f"{version.folder}/{load}", version)
+        if types_conflict(live.schema, rows.schema):
+            raise ValueError(f"{rows.schema.simpleString()} does not fit a table of {live.schema.simpleString()}")
+        version, schema = live.folder.rpartition("/")[2], merge_types(live.schema, rows.schema)
+        staged = self._stage(rows, _load_folder(version, len(live.loads) + 1) + label, attachments, bool(replacing))
+        if schema.simpleString() != live.schema.simpleString():
+            self._write_schema(f"{staged}/{version}", schema)
+            replacing = [*replacing, f"{version}/{SCHEMA_FILE}"]
+        self._publish(staged, [name] if name else [], replacing, lambda: self.current() == live)
         return True
 
     def replace(
@@ -168,48 +158,40 @@ class Table:
         *,
         name: str | None = None,
         attachments: Attachments | None = None,
+        extending: Collection[str] = (),
+        load_names: Sequence[str] | None = None,
         same_rows: bool = False,
     ) -> bool:
         """Make ``rows``, which may be derived from this very table, its whole content. Otherwise as ``append``.
 
-        Attachments of kinds that are not given anew move on to the new version. ``same_rows`` promises that the rows
-        are only arranged anew, which lets streams that follow the table go on.
+        Attachments replace the stored ones of their kind unless they are ``extending`` it, and ``load_names`` replace
+        the names taken so far. ``same_rows`` promises that the rows are only arranged anew, which lets streams that
+        follow the table go on.
         """
-        version = self.current()
-        if version is None:
-            if self._storage.is_file(self.path) or self._storage.children(self.path):
-                raise FileExistsError(f"{self.path} holds other data; choose a new folder for the table")
-            number, earlier, changes, kept = 1, [], 0, {}
-        elif name in version.names:
+        live = self.current()
+        if self.has_load(name):
             return False
-        else:
-            number, earlier, changes = version.number + 1, version.names, version.changes + (not same_rows)
-            kept = {kind: self.attachment(kind) for kind in version.attachment_kinds}
-        load, staged, kept = _load_folder(1, name), self._staging_folder(), {**kept, **(attachments or {})}
-        manifest = {"schema": rows.schema.jsonValue(), "attachments": sorted(kept), "earlier_loads": earlier}
-        self._write(f"{staged}/{load}", rows, kept, {**manifest, "changes": changes})
-        self._publish(staged, f"{self.path}/v{number:06d}", version)
+        if live is None:
+            self._require_vacant()
+        version = f"v{live.number + 1 if live else 1:06d}"
+        staged = self._stage(rows, _load_folder(version, 1), attachments, bool(live) and not same_rows)
+        self._write_schema(f"{staged}/{version}", rows.schema)
+        outdated = [f"{_ATTACHMENTS}/{kind}" for kind in attachments or {} if kind not in extending]
+        outdated += [NAMES_FOLDER] * (load_names is not None)
+        names = list(dict.fromkeys(filter(None, [name, *(load_names or ())])))
+        replacing = [file for folder in outdated for file in self._files_in(folder)]
+        self._publish(staged, names, replacing, lambda: self.current() == live)
         return True
 
-    def _staging_folder(self) -> str:
-        return f"{self.path}/_staging/{uuid.uuid4().hex}"
-
-    def _write(self, folder: str, rows: DataFrame, attachments: Attachments, manifest: dict) -> None:
-        settings = _PARTITIONED_WRITE_SETTINGS if self._partition_by else _WRITE_SETTINGS
-        with session_settings(rows.sparkSession, settings):
-            rows.write.parquet(folder, partitionBy=self._partition_by or None)
-        with session_settings(rows.sparkSession, _WRITE_SETTINGS):
-            for kind, attached in attachments.items():
-                attached.hint("rebalance").write.parquet(f"{folder}/{_ATTACHMENTS}/{kind}")
-        self._storage.write_text(f"{folder}/{_MANIFEST}", json.dumps(manifest))
-
-    def _publish(self, staged: str, target: str, based_on: Version | None) -> None:
-        if self.current() != based_on:
-            raise RuntimeError(f"another job wrote to {self.path} meanwhile; run this one again")
-        self._storage.rename(staged, target)
+    def _stage(self, rows: DataFrame, load: str, attachments: Attachments | None, changes_rows: bool) -> str:
+        staged = self._new_stage()
+        self._write_rows(f"{staged}/{load}", rows, self._partition_by)
+        for kind, attached in (attachments or {}).items():
+            self._write_rows(f"{staged}/{_ATTACHMENTS}/{kind}", attached.hint("rebalance"))
+        if changes_rows:
+            self._storage.write_text(f"{staged}/{_CHANGE_MARKS}/{uuid.uuid4().hex}", "")
+        return staged
 
 
-def _load_folder(number: int, name: str | None) -> str:
-    if name is not None and not _LOAD_NAME.fullmatch(name):
-        raise ValueError(f"a load name may hold only letters, digits, '_', '.' and '-', not {name!r}")
-    return f"{LOAD_COLUMN}={number:08d}-{name or uuid.uuid4().hex[:12]}"
+def _load_folder(version: str, number: int) -> str:
+    return f"{version}/{LOAD_COLUMN}={number:08d}"

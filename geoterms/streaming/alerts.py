@@ -12,22 +12,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from geoterms.functions import times
+from geoterms.jobs.merging import replace_rows
 from geoterms.operators.circles import in_areas
 from geoterms.operators.counting import sums
 from geoterms.operators.joins import lookup_join
 from geoterms.operators.matching import with_hits
 from geoterms.operators.selection import dated, located
 from geoterms.session import cached
-from geoterms.sources.keyed_table import KeyedTable
+from geoterms.sources.result_table import ResultTable
 from geoterms.sources.table import Table
 from geoterms.streaming.runner import start_stream
 
 _WINDOW = ["area_id", "window_start"]
 
 
-def alert_table(spark: SparkSession, path: str) -> KeyedTable:
+def alert_table(spark: SparkSession, path: str) -> ResultTable:
     """Per ``area_id`` and ``window_start`` with a standing alert: ``post_count``, ``mentions`` and ``authors``."""
-    return KeyedTable(spark, f"{path}/alerts", _WINDOW)
+    return ResultTable(spark, f"{path}/alerts", "week", times.utc_week(F.col("window_start")))
 
 
 def _week(hour: Column) -> Column:
@@ -73,7 +74,7 @@ def raise_word_alerts(
                 .agg(*sums("post_count", "mentions"), F.count_distinct("author").alias("authors"))
                 .where((F.col("authors") >= min_authors) & (F.col("mentions") >= F.col("post_count") * min_share))
             )
-            alert_table(batch.sparkSession, destination).revise(alerts, name=name, replacing=touched)
+            replace_rows(alert_table(batch.sparkSession, destination), alerts, touched, name=name)
 
     facts = {"hour": times.epoch_hour(F.col("timestamp")), "author": F.when(mentions, F.col("user_id"))}
     scored = with_hits(dated(located(posts)), word, **options).withColumns(facts).select("lon", "lat", "hits", *facts)

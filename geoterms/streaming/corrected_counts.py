@@ -2,7 +2,7 @@
 
 Spark's state store settles the corrections per record, so an old one that arrives late changes nothing. Each batch
 looks up where its records stood, takes them off their old days and adds them to their new ones; nothing is recounted.
-Positions are stored in order of record id, so a batch reads only the pages that hold its own records.
+Origins and moves are appended in order of record id, so a batch reads only the pages that hold its own records.
 """
 
 from __future__ import annotations
@@ -13,21 +13,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from geoterms.functions import points, sphere, times
 from geoterms.functions.logic import any_of
+from geoterms.jobs.merging import add_counts
 from geoterms.operators.corrections import settle_updates
-from geoterms.operators.counting import sums
-from geoterms.operators.joins import broadcast_if_small
+from geoterms.operators.joins import broadcast_if_small, spans_of
 from geoterms.operators.selection import checked_circle
 from geoterms.session import cached
-from geoterms.sources.keyed_table import KeyedTable, spans_of
-from geoterms.sources.table import Table
+from geoterms.sources.result_table import ResultTable
+from geoterms.sources.table import LOAD_COLUMN, Table
 from geoterms.streaming.runner import start_stream
 
 _START = "start"
 
 
-def corrected_count_table(spark: SparkSession, path: str) -> KeyedTable:
+def corrected_count_table(spark: SparkSession, path: str) -> ResultTable:
     """Per UTC ``day`` with posts in the circle: their ``post_count``."""
-    return KeyedTable(spark, f"{path}/counts", ["day"])
+    return ResultTable(spark, f"{path}/counts", "year", F.trunc(F.col("day").cast("date"), "year"))
 
 
 def _origins(spark: SparkSession, path: str) -> Table:
@@ -35,9 +35,9 @@ def _origins(spark: SparkSession, path: str) -> Table:
     return Table(spark, f"{path}/origins")
 
 
-def _moved(spark: SparkSession, path: str) -> KeyedTable:
-    """The present ``day`` and ``inside`` of the corrected posts only."""
-    return KeyedTable(spark, f"{path}/moved", ["record_id"])
+def _moved(spark: SparkSession, path: str) -> Table:
+    """The ``day`` and ``inside`` to which each batch moved the posts that it corrected."""
+    return Table(spark, f"{path}/moved")
 
 
 def _day_counts(positions: DataFrame, sign: int = 1) -> DataFrame:
@@ -70,21 +70,21 @@ def track_corrected_counts(
         in_span = any_of(F.col("record_id").between(*span) for span in spans_of(settled, "record_id"))
         known = _origins(spark, destination).read().where(in_span).join(batch, "record_id").withColumn("old", position)
         if moved.exists():
-            earlier = moved.read(batch.select("record_id"), in_span).select("record_id", position.alias("earlier"))
+            past_moves = moved.read(with_load=True).where(in_span).join(batch, "record_id", "left_semi")
+            earlier = past_moves.groupBy("record_id").agg(F.max_by(position, LOAD_COLUMN).alias("earlier"))
             known = known.join(earlier, "record_id", "left").withColumn("old", F.coalesce("earlier", "old"))
         new_day = F.coalesce(times.utc_day(F.col("new_timestamp")), "day")
         new_inside = F.when(F.isnull("new_location"), F.col("inside")).otherwise(is_inside("new_location"))
         with cached(known.select("record_id", "old", new_day.alias("day"), new_inside.alias("inside"))) as moves:
             changes = _day_counts(moves).union(_day_counts(moves.select("old.*"), sign=-1))
-            days = changes.select("day")
-            totals = counts.read(days).union(changes).groupBy("day").agg(*sums("post_count"))
             # Counts go first: until they are stored, a replayed batch has to find the old positions.
-            counts.revise(totals.where(F.col("post_count") > 0), name=name, replacing=days)
-            moved.revise(moves.drop("old"), name=name)
+            add_counts(counts, changes, ["day"], name=name)
+            moved.append(moves.drop("old").orderBy("record_id"), name=name)
 
     origins = _origins(posts.sparkSession, destination)
     day = times.utc_day(F.col("timestamp"))
     start = posts.select("record_id", day.alias("day"), is_inside("location").alias("inside"))
     origins.append(start.orderBy("record_id"), name=_START)
-    corrected_count_table(posts.sparkSession, destination).revise(_day_counts(origins.read()), name=_START)
+    first_counts = _day_counts(origins.read())
+    add_counts(corrected_count_table(posts.sparkSession, destination), first_counts, ["day"], name=_START)
     return start_stream(settle_updates(updates), store, destination, name="corrections", stateful=True, every=every)

@@ -1,6 +1,6 @@
 """Streams that keep count tables current. ``every`` is as in :func:`geoterms.streaming.runner.start_stream`.
 
-Running totals live in Spark's state store, and each batch writes only the rows that it changed.
+Running totals live in Spark's state store, and each batch rewrites only the partitions in which it changed one.
 """
 
 from __future__ import annotations
@@ -12,37 +12,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from geoterms.functions import times
+from geoterms.jobs.merging import replace_rows
 from geoterms.operators.circles import in_areas
 from geoterms.operators.counting import daily_totals
 from geoterms.operators.selection import dated, located
-from geoterms.sources.keyed_table import KeyedTable
+from geoterms.sources.result_table import ResultTable
 from geoterms.streaming.runner import start_stream
 
 
 def _keep_current(
-    totals: DataFrame, table: Callable[[SparkSession, str], KeyedTable], destination: str, every: str | None
+    totals: DataFrame, key: list[str], table: Callable[..., ResultTable], destination: str, every: str | None
 ) -> StreamingQuery:
     def store(changed: DataFrame, name: str) -> None:
-        table(changed.sparkSession, destination).revise(changed, name=name)
+        replace_rows(table(changed.sparkSession, destination), changed, changed.select(*key), name=name)
 
     return start_stream(totals, store, destination, name="counts", stateful=True, every=every)
 
 
-def word_series_table(spark: SparkSession, path: str) -> KeyedTable:
+def word_series_table(spark: SparkSession, path: str) -> ResultTable:
     """Per UTC ``day``: ``post_count`` and ``occurrences``."""
-    return KeyedTable(spark, path, ["day"])
+    return ResultTable(spark, path, "year", F.trunc(F.col("day").cast("date"), "year"))
 
 
 def track_word_series(
     posts: DataFrame, word: str, destination: str, *, every: str | None = None, **options
 ) -> StreamingQuery:
     """Keep a :func:`word_series_table` current from a stream of selected posts; a late post revises its day."""
-    return _keep_current(daily_totals(posts, word, **options), word_series_table, destination, every)
+    return _keep_current(daily_totals(posts, word, **options), ["day"], word_series_table, destination, every)
 
 
-def area_counts_table(spark: SparkSession, path: str) -> KeyedTable:
+def area_counts_table(spark: SparkSession, path: str) -> ResultTable:
     """Per ``area_id`` and UTC ``hour_start``: ``post_count`` and ``late_posts``."""
-    return KeyedTable(spark, path, ["area_id", "hour_start"])
+    return ResultTable(spark, path, "week", times.utc_week(F.col("hour_start")))
 
 
 def track_area_counts(
@@ -55,4 +56,4 @@ def track_area_counts(
         .groupBy("area_id", times.hour_start(times.epoch_hour(F.col("timestamp"))).alias("hour_start"))
         .agg(F.count("*").alias("post_count"), F.count_if(is_late).alias("late_posts"))
     )
-    return _keep_current(totals, area_counts_table, destination, every)
+    return _keep_current(totals, ["area_id", "hour_start"], area_counts_table, destination, every)

@@ -1,8 +1,8 @@
 """Episodes of unbroken talk about a word in each area.
 
 Time is cut into slices as long as the greatest gap allowed, so the mentions of one slice always share an episode.
-The stream keeps one running summary per area and slice. A batch takes what its slices gained and chains that with the
-stored episodes next to them; the rest of the history is neither read nor written.
+A batch sums up its mentions per area and slice, and chains them with the stored episodes next to them. Only the
+weeks in which the changed episodes begin are rewritten, and the stream itself keeps no state.
 """
 
 from __future__ import annotations
@@ -15,29 +15,28 @@ from geoterms.functions import times
 from geoterms.functions.logic import any_of
 from geoterms.operators.circles import in_areas
 from geoterms.operators.counting import sums
+from geoterms.operators.joins import spans_of
 from geoterms.operators.matching import mentions_of
 from geoterms.operators.selection import dated, located
-from geoterms.sources.keyed_table import KeyedTable, spans_of
+from geoterms.session import materialize
+from geoterms.sources.result_table import ResultTable
 from geoterms.streaming.runner import start_stream
 
 
-def episode_table(spark: SparkSession, path: str) -> KeyedTable:
+def episode_table(spark: SparkSession, path: str) -> ResultTable:
     """Per ``area_id`` and episode: ``started_at``, ``ended_at``, ``mentions`` and ``occurrences``."""
-    return KeyedTable(spark, f"{path}/episodes", ["started_at", "area_id"])
+    return ResultTable(spark, f"{path}/episodes", "week", times.utc_week(F.col("started_at")))
 
 
 def _span(start: str, end: str) -> tuple[Column, Column]:
     return F.min(start).alias("started_at"), F.max(end).alias("ended_at")
 
 
-def mention_slices(posts: DataFrame, areas: DataFrame, word: str, *, max_gap_s: int, **options) -> DataFrame:
-    """The span and counts of a word's mentions per area and ``slice`` of time, over a table or a stream."""
-    mentions = mentions_of(dated(located(posts)), word, **options).select("lon", "lat", "timestamp", "hits")
-    return (
-        in_areas(mentions, areas)
-        .groupBy("area_id", F.floor(F.unix_seconds("timestamp") / max_gap_s).alias("slice"))
-        .agg(*_span("timestamp", "timestamp"), F.count("*").alias("mentions"), F.sum("hits").alias("occurrences"))
-    )
+def mention_slices(mentions: DataFrame, *, max_gap_s: int) -> DataFrame:
+    """The span and counts of mentions (``area_id``, ``timestamp``, ``hits``) per area and ``slice`` of time."""
+    slices = mentions.groupBy("area_id", F.floor(F.unix_seconds("timestamp") / max_gap_s).alias("slice"))
+    counts = F.count("*").alias("mentions"), F.sum("hits").alias("occurrences")
+    return slices.agg(*_span("timestamp", "timestamp"), *counts)
 
 
 def chain_slices(slices: DataFrame, *, max_gap_s: int) -> DataFrame:
@@ -54,13 +53,6 @@ def chain_slices(slices: DataFrame, *, max_gap_s: int) -> DataFrame:
     )
 
 
-def _gains(slices: DataFrame, before: DataFrame) -> DataFrame:
-    """The slices' present spans, with only the counts that they did not have before."""
-    joined = slices.alias("now").join(before.alias("before"), ["area_id", "slice"], "left")
-    gains = ((F.col(f"now.{n}") - F.zeroifnull(f"before.{n}")).alias(n) for n in ("mentions", "occurrences"))
-    return joined.select("area_id", "now.started_at", "now.ended_at", *gains)
-
-
 def track_word_episodes(
     posts: DataFrame,
     areas: DataFrame,
@@ -73,22 +65,20 @@ def track_word_episodes(
 ) -> StreamingQuery:
     """Keep an :func:`episode_table` current; a late mention may extend an episode or unite two."""
 
-    def store(changed: DataFrame, name: str) -> None:
-        spark = changed.sparkSession
-        slices = KeyedTable(spark, f"{destination}/slices", ["slice", "area_id"])
-        episodes, touched, pieces, nearby = episode_table(spark, destination), None, changed.drop("slice"), None
-        if slices.exists():
-            spans, touched = spans_of(changed, "slice"), changed.select("area_id").distinct()
-            before = slices.read(within=any_of(F.col("slice").between(*span) for span in spans))
-            nearby = any_of(
+    def store(batch: DataFrame, name: str) -> None:
+        episodes, pieces = episode_table(batch.sparkSession, destination), mention_slices(batch, max_gap_s=max_gap_s)
+        weeks = []
+        if episodes.exists() and not episodes.has_load(name):
+            pieces = materialize(pieces)
+            is_near = any_of(
                 (F.col("ended_at") >= F.timestamp_seconds(F.lit((first - 1) * max_gap_s)))
                 & (F.col("started_at") < F.timestamp_seconds(F.lit((last + 2) * max_gap_s)))
-                for first, last in spans
+                for first, last in spans_of(pieces, "slice")
             )
-            pieces = _gains(changed, before).unionByName(episodes.read(touched, nearby))
-        # Episodes go first: until they are stored, a replayed batch has to find the old slices.
-        episodes.revise(chain_slices(pieces, max_gap_s=max_gap_s), name=name, replacing=touched, within=nearby)
-        slices.revise(changed, name=name)
+            weeks = episodes.partitions_of(pieces.drop("slice").unionByName(episodes.read().where(is_near)))
+            pieces = pieces.drop("slice").unionByName(episodes.read(weeks))
+        episodes.overwrite(chain_slices(pieces, max_gap_s=max_gap_s), weeks, name=name)
 
-    summaries = mention_slices(posts, areas, word, max_gap_s=max_gap_s, **options)
-    return start_stream(summaries, store, destination, name="episodes", stateful=True, every=every)
+    mentions = mentions_of(dated(located(posts)), word, **options).select("lon", "lat", "timestamp", "hits")
+    rows = in_areas(mentions, areas).select("area_id", "timestamp", "hits")
+    return start_stream(rows, store, destination, name="episodes", every=every)

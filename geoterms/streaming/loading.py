@@ -7,6 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from geoterms.jobs.ingest import append_delivery, load_lines
+from geoterms.jobs.withdrawals import withdraw_posts
+from geoterms.sources.post_table import append_stored_posts
 from geoterms.sources.schemas import FEED
 from geoterms.streaming.runner import start_stream
 
@@ -30,3 +32,23 @@ def load_unique_messages(messages: DataFrame, destination: str, *, every: str |
 
     unique = messages.dropDuplicates(["message_id"])
     return start_stream(unique, store, destination, name="messages", stateful=True, every=every)
+
+
+def load_stored_posts(
+    posts: DataFrame, destination: str, *, name: str = "posts", every: str | None = None
+) -> StreamingQuery:
+    """Append a stream of another table's rows as they are. Each stream into one table needs a ``name`` of its own."""
+
+    def store(batch: DataFrame, batch_name: str) -> None:
+        append_stored_posts(batch, destination, name=batch_name)
+
+    return start_stream(posts, store, destination, name=name, every=every)
+
+
+def honour_notices(notices: DataFrame, destination: str, *, every: str | None = None) -> StreamingQuery:
+    """Withdraw the posts whose ``id`` arrives in a stream, be they stored already or still to come."""
+
+    def store(batch: DataFrame, name: str) -> None:
+        withdraw_posts(batch, destination, name=name)
+
+    return start_stream(notices, store, destination, name="notices", every=every)

@@ -21,6 +21,7 @@ from geoterms.session import materialize, session_defaults
 from geoterms.sources import feed
 from geoterms.sources.files import Storage, literal_glob
 from geoterms.sources.post_table import without_layout
+from geoterms.sources.staging import NAMES_FOLDER
 from geoterms.sources.table import Table, stored_file
 
 DEFAULT_BATCH_BYTES = 64 << 30
@@ -37,11 +38,10 @@ _START_OPTION = "geoterms.start"
 
 @dataclass(frozen=True)
 class _Start:
-    """The state of a table from which a stream set out, as in :class:`geoterms.sources.table.Version`."""
+    """The number of a table's live folder when a stream set out, and how often its rows had changed by then."""
 
     path: str
     number: int
-    superseded: list[str]
     changes: int
 
     def pin_path(self, destination: str) -> str:
@@ -52,7 +52,7 @@ class _Start:
         return _Start(**json.loads(storage.read_text(path))) if storage.is_file(path) else None
 
     def require_unchanged(self, spark: SparkSession) -> None:
-        if Table(spark, self.path).current().changes != self.changes:
+        if Table(spark, self.path).change_count() != self.changes:
             raise RuntimeError(f"rows of {self.path} changed after this stream began; start it in a new destination")
 
 
@@ -73,17 +73,18 @@ def parquet_stream(
     """Follow a table or a Parquet folder that only gains files, or replay one file. An empty folder needs a ``schema``.
 
     A table yields what it holds now and every later append. Once a job changes stored rows, the stream refuses to go
-    on. Reorganising changes none; to restart a stream after that, name its destination as ``resuming``.
+    on. Reorganising changes none; to restart a stream after that, name its destination as ``resuming``. To count
+    through changes, see :mod:`geoterms.streaming.stored_counts`.
     """
     reader, source, table = _file_reader(spark, files_per_batch), literal_glob(str(path)), Table(spark, path)
-    if version := table.current():
-        start = _Start(table.path, version.number, version.superseded, version.changes)
+    if live := table.current():
+        start = _Start(table.path, live.number, table.change_count())
         start = (resuming and start.pinned(spark, resuming)) or start
-        reader = reader.schema(schema or version.schema).option(_START_OPTION, json.dumps(asdict(start)))
+        reader = reader.schema(schema or live.schema).option(_START_OPTION, json.dumps(asdict(start)))
         file, number = stored_file(), F.substring(stored_file(), 2, 6).cast("int")
-        held_at_start = (number == start.number) & ~file.isin(start.superseded)
-        appended_later = (number > start.number) & ~file.contains("/load=00000001-")
-        return without_layout(reader.parquet(source, recursiveFileLookup=True).where(held_at_start | appended_later))
+        appended_later = (number > start.number) & ~file.contains("/load=00000001/")
+        stored = reader.parquet(source, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        return without_layout(stored.where((number == start.number) | appended_later))
     fields = spark.read.parquet(source).schema if schema is None else schema
     if Storage(spark, str(path)).is_file(str(path)):
         # A file stream takes a folder or a glob, but not the name of one file.
@@ -113,10 +114,11 @@ def start_stream(
     """
     spark, checkpoint = rows.sparkSession, f"{destination}/_checkpoints/{name}"
     storage = Storage(spark, checkpoint)
-    own_loads = f"{literal_glob(str(destination))}/{{v*,*/v*}}/load=*-{name}-[0-9]*"
+    own_loads = f"{literal_glob(str(destination))}/{{{NAMES_FOLDER},*/{NAMES_FOLDER}}}/{name}-[0-9]*"
     if not storage.children(checkpoint) and storage.matches_anything(own_loads):
         # Batch numbers would start again, and new rows would be skipped under the names of old batches.
-        raise FileNotFoundError(f"{checkpoint} is gone; restore it, or start the stream in a new destination")
+        remedies = "restore it, copy it from the table that this one was rewritten from, or choose a new destination"
+        raise FileNotFoundError(f"{checkpoint} is gone; {remedies}")
 
     starts = list(_table_starts(rows))
     for start in starts:

@@ -42,6 +42,7 @@ SCHEMAS = {
         "timestamp": _INSTANT,
         "location": _POINT,
     },
+    "post_deletes": {"notice_id": pa.int64(), "id": pa.int64(), "issued_at": _INSTANT},
     "mention_labels": {"record_id": pa.int64(), "relevant": pa.int32()},
     "searches": {
         "search_id": pa.int64(),
@@ -95,6 +96,10 @@ def update(update_id, record_id, *, issued=0, at=None, place=None) -> dict:
     return {"update_id": update_id, "record_id": record_id, "issued_at": _instant(issued), **changes}
 
 
+def notice(post_id, *, issued=0) -> dict:
+    return {"id": post_id, "issued_at": _instant(issued)}
+
+
 def area(centre=HOME, radius_m=5_000, *, kind="town", time_zone="UTC") -> dict:
     return {
         "name": "area",

@@ -30,3 +30,17 @@ def stopped_before_publishing(fragment: str = ""):
 def stopped_after_publishing(fragment: str = ""):
     """Expect the block to fail right after it has published such a load."""
     return _stopped(fragment, published=True)
+
+
+@contextmanager
+def stopped_after_renames(count: int):
+    """Expect the block to fail once it has renamed so many files and folders."""
+    rename, done = Storage.rename, []
+
+    def failing(storage, staged, target):
+        done.append(rename(storage, staged, target))
+        if len(done) == count:
+            raise RuntimeError("stopped for the test")
+
+    with mock.patch.object(Storage, "rename", failing), pytest.raises(Exception, match="stopped for the test"):
+        yield

@@ -222,7 +222,8 @@ def test_a_one_row_batch_of_mentions_leaves_a_long_history_alone(spark, inbox, t
     run(range(0, 20_000, 2))
     with measured(spark) as work:
         run([5_001])
-    assert work["written"] == 60 and work["parquet"] < 100_000
+    one_week = 20 * 7 * 12
+    assert work["written"] == one_week - 20 and work["parquet"] < 10_000
     assert episodes.episode_table(spark, table).read().count() == 200_000 - 20
 
 

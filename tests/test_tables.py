@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 
 import geoterms
 from geoterms.functions.times import EARLIEST_SECOND, LATEST_SECOND
+from geoterms.jobs.merging import add_counts, replace_rows
 from geoterms.operators.selection import within_interval
 from geoterms.session import materialize, scratch_path, session_settings, shared_folder
 from geoterms.sources import post_table
 from geoterms.sources.dataset import load, table_path
 from geoterms.sources.files import Storage
-from geoterms.sources.keyed_table import KeyedTable
+from geoterms.sources.result_table import ResultTable
 from geoterms.sources.table import Table
 from tests.awkward_data import CENTRES, FLOOD_START
 from tests.builders import DAY, TOWN, frame, message, post, posts_frame
 from tests.compare import assert_same_rows, rows_of
-from tests.failures import stopped_before_publishing
+from tests.failures import stopped_after_renames, stopped_before_publishing
 
 
 @pytest.fixture(scope="module")
@@ -101,18 +102,36 @@ def test_other_data_and_unsafe_names_are_refused(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["precious.txt"]
 
 
-def test_keyed_rows_are_replaced_withdrawn_and_compacted(spark, table):
+def test_result_rows_are_replaced_and_withdrawn_in_plain_parquet(spark, table):
     def rows(values):
-        return spark.sql(f"SELECT * FROM VALUES {values} AS t(area, hour, n)")
-
-    counts = KeyedTable(spark, table, ["area", "hour"], compact_after=3)
-    counts.revise(rows("(1, 1, 10), (1, 2, 20), (2, 1, 30)"), name="a")
-    counts.revise(rows("(1, 1, 11)"), name="b", replacing=spark.sql("SELECT 1 AS area"))
-    assert rows_of(counts.read()) == [(1, 1, 11), (2, 1, 30)]
-    counts.revise(rows("(1, 2, 22)"), name="c")
-    assert not counts.revise(rows("(9, 9, 9)"), name="a")
-    assert rows_of(counts.read()) == [(1, 1, 11), (1, 2, 22), (2, 1, 30)]
-    assert len(Table(spark, table).current().loads) == 1
+        return spark.sql(f"SELECT * FROM VALUES {values} AS t(day, area, n)")
+
+    def stored():
+        assert_same_rows(spark.read.parquet(table).drop("date"), counts.read())
+        return rows_of(counts.read())
+
+    counts = ResultTable(spark, table, "date", F.date_from_unix_date("day"))
+    add_counts(counts, rows("(1, 1, 10), (1, 2, 20), (2, 1, 30)"), ["day", "area"], name="a")
+    other_day = set(Path(table).glob("date=1970-01-03/*"))
+    replace_rows(counts, rows("(1, 1, 11L)"), spark.sql("SELECT 1 AS day"), name="b")
+    assert stored() == [(1, 1, 11), (2, 1, 30)]
+    add_counts(counts, rows("(1, 2, 22)"), ["day", "area"], name="c")
+    assert not add_counts(counts, rows("(9, 9, 9)"), ["day", "area"], name="a")
+    assert stored() == [(1, 1, 11), (1, 2, 22), (2, 1, 30)]
+    assert other_day and other_day == set(Path(table).glob("date=1970-01-03/*"))
+    add_counts(counts, counts.read().withColumn("n", -F.col("n")), ["day", "area"], name="d")
+    assert stored() == []
+
+
+@pytest.mark.parametrize("renames", range(1, 7))
+def test_a_merge_that_stops_among_its_moves_counts_once(spark, table, renames):
+    gains = spark.sql("SELECT * FROM VALUES (1, 10), (2, 20) AS t(day, n)")
+    counts = ResultTable(spark, table, "date", F.date_from_unix_date("day"))
+    add_counts(counts, gains, ["day"], name="first")
+    with stopped_after_renames(renames):
+        add_counts(counts, gains, ["day"], name="second")
+    assert not add_counts(counts, gains, ["day"], name="second")
+    assert rows_of(spark.read.parquet(table).drop("date")) == [(1, 20), (2, 40)]
 
 
 def test_organising_again_keeps_every_row_and_column(spark, awkward_dir, organised):
