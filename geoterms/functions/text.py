@@ -1,4 +1,4 @@
-"""Unicode normalisation, tokens, hashtags and the three ways of matching a word."""
+"""Unicode normalisation, tokens, hashtags and matching a word."""
 
 from __future__ import annotations
 
@@ -9,11 +9,6 @@ from pyspark.sql import functions as F
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 IGNORE_CASE = "(?iu)"
 
-# What can make Java's matcher recurse once per repetition, or hide that it does: a repeated group, a counted repeat,
-# flags and special groups, and any escape but the simplest.
-_MAY_RECURSE = r"\)[*+]|\{|\(\?(?!iu\)|:)|\\[^bdDsSwW.]"
-_LONGEST_SHALLOW_PATTERN = 200
-
 
 def _call_java(class_name: str, method: str, text: Column, *more: Column) -> Column:
     return F.reflect(F.lit(class_name), F.lit(method), text, *more)
@@ -55,11 +50,6 @@ def is_valid_pattern(pattern: Column) -> Column:
     return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern).isNotNull()
 
 
-def is_shallow_pattern(pattern: Column) -> Column:
-    """Whether a pattern surely needs little stack on any text, because it is short and repeats only single signs."""
-    return (F.length(pattern) <= _LONGEST_SHALLOW_PATTERN) & ~pattern.rlike(_MAY_RECURSE)
-
-
 def tokenize(text: Column) -> Column:
     """A text's tokens in order, with repeats; none for null."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN_PATTERN), 0)
@@ -88,21 +78,3 @@ def count_equal(strings: Column, word: Column) -> Column:
 def count_containing(strings: Column, word: Column) -> Column:
     """How many elements contain the word, each counting once."""
     return F.size(F.filter(strings, lambda string: string.contains(word)))
-
-
-def count_matching(strings: Column, pattern: Column) -> Column:
-    """How many normalised elements have a match, each counting once; null if :func:`count_matches` fails on one."""
-    matched = F.transform(strings, lambda string: (count_matches(string, pattern) > 0).cast("int"))
-    return F.aggregate(matched, F.lit(0), lambda count, one: count + one)
-
-
-def count_matches(text: Column, pattern: Column) -> Column:
-    """Non-overlapping matches in a whole normalised text, left to right; 0 if the text or the pattern is null.
-
-    It is null where the pattern exhausts Java's stack, as ``(.|\\s)*`` does on a long text. In Spark's own regex
-    functions that would end the executor, so a guarded call marks each match with a capital, which the text lacks.
-    That call compiles the pattern for every text, and is spared where the pattern :func:`is_shallow_pattern`.
-    """
-    marked = F.try_reflect(F.lit("org.apache.commons.lang3.RegExUtils"), F.lit("replaceAll"), text, pattern, F.lit("X"))
-    unguarded = F.zeroifnull(F.regexp_count(text, pattern))
-    return F.when(is_shallow_pattern(pattern), unguarded).otherwise(F.regexp_count(marked, F.lit("X")))

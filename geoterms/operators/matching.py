@@ -9,10 +9,10 @@ import warnings
 from collections.abc import Callable
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoterms.functions import text
+from geoterms.functions import patterns, text
 from geoterms.operators.joins import lookup_join
 
 EXACT, SUBSTRING, REGEX = "exact", "substring", "regex"
@@ -52,34 +52,34 @@ def tokenize_posts(posts: DataFrame) -> DataFrame:
     return with_tokens(posts).select("record_id", "normalized_text", "tokens", "tags")
 
 
-def hit_counts(mode: str, needle: Column) -> tuple[Column, Column]:
-    """A post's hits in its text and in its hashtags, over the columns of :func:`with_tokens`.
+def word_hit_counts(mode: str, word: Column) -> tuple[Column, Column]:
+    """A post's hits for a normalised word, in its text and in its hashtags, over the columns of :func:`with_tokens`."""
+    count = text.count_containing if mode == SUBSTRING else text.count_equal
+    # Most texts lack the word altogether, and finding that out is much cheaper than going through tokens.
+    in_text = F.when(F.col("normalized_text").contains(word), count(F.col("tokens"), word)).otherwise(0)
+    return in_text.cast("long"), count(F.col("tags"), word).cast("long")
 
-    ``needle`` is a normalised word or, in regex mode, a valid pattern; a null pattern finds nothing. A count is null
-    where a pattern is too deep for Java to match.
-    """
-    whole_text, tags = F.col("normalized_text"), F.col("tags")
-    if mode == REGEX:
-        in_text, in_tags = text.count_matches(whole_text, needle), text.count_matching(tags, needle)
-    else:
-        count = text.count_containing if mode == SUBSTRING else text.count_equal
-        # Most texts lack the word altogether, and finding that out is much cheaper than going through tokens.
-        in_text = F.when(whole_text.contains(needle), count(F.col("tokens"), needle)).otherwise(0)
-        in_tags = count(tags, needle)
-    return in_text.cast("long"), in_tags.cast("long")
-
-
-def needle_for(posts: DataFrame, word: str, mode: str) -> Column:
-    """Prepare one typed word for :func:`hit_counts`. An invalid pattern gives a warning and finds nothing."""
+
+def pattern_hit_counts(pattern: Column, count_matches: patterns.MatchCounter) -> tuple[Column, Column]:
+    """:func:`word_hit_counts` for a valid pattern. A null one finds nothing, and a negative count is a failure."""
+    in_tags = patterns.count_matching(F.col("tags"), pattern, count_matches)
+    return count_matches(F.col("normalized_text"), pattern).cast("long"), in_tags.cast("long")
+
+
+def hit_counts(spark: SparkSession, word: str, mode: str) -> tuple[Column, Column]:
+    """Either of the above for one typed word. An invalid pattern gives a warning and finds nothing."""
     if not isinstance(word, str):
         raise TypeError(f"word must be a string, not {word!r}")
     if mode != REGEX:
-        return F.lit(text.normalize_word(word))
+        return word_hit_counts(mode, F.lit(text.normalize_word(word)))
     pattern = text.search_pattern(word)
-    if posts.sparkSession.range(1, numPartitions=1).select(text.is_valid_pattern(pattern)).first()[0]:
-        return pattern
-    warnings.warn(f"{word!r} is not a valid regular expression and matches nothing", stacklevel=2)
-    return F.lit(None).cast("string")
+    checks = text.is_valid_pattern(pattern), patterns.is_harmless_pattern(pattern)
+    is_valid, is_harmless = spark.range(1, numPartitions=1).select(*checks).first()
+    if not is_valid:
+        warnings.warn(f"{word!r} is not a valid regular expression and matches nothing", stacklevel=2)
+        pattern, is_harmless = F.lit(None).cast("string"), True
+    counter = patterns.count_harmless_matches if is_harmless else patterns.bounded_counter(spark)
+    return pattern_hit_counts(pattern, counter)
 
 
 def with_hits(
@@ -90,10 +90,10 @@ def with_hits(
     By default a hit is a token or a whole hashtag equal to the word. With ``match_type="substring"`` it need only
     contain the word; any other match type means exact. ``regex`` overrides the match type: the word is then a
     Java pattern, and hits are its matches in the whole text plus the hashtags that have one. A text or hashtag list
-    on which the pattern exhausts Java's stack counts 0, and its post is marked ``unmatchable``.
+    for which the pattern is too costly counts 0, and its post is marked ``unmatchable``, with that ``failure``.
     """
     mode = REGEX if regex else SUBSTRING if match_type == SUBSTRING else EXACT
-    in_text, in_tags = hit_counts(mode, needle_for(posts, word, mode))
+    in_text, in_tags = hit_counts(posts.sparkSession, word, mode)
     return (
         with_tokens(posts)
         .withColumns({"text_hits": in_text, "tag_hits": in_tags if include_hashtags else F.lit(0).cast("long")})
@@ -102,10 +102,10 @@ def with_hits(
 
 
 def settled_hits() -> dict[str, Column]:
-    """From :func:`hit_counts` as ``text_hits`` and ``tag_hits``: both without nulls, ``hits`` and ``unmatchable``."""
-    in_text, in_tags = F.zeroifnull("text_hits"), F.zeroifnull("tag_hits")
-    unmatchable = F.isnull("text_hits") | F.isnull("tag_hits")
-    return {"text_hits": in_text, "tag_hits": in_tags, "hits": in_text + in_tags, "unmatchable": unmatchable}
+    """From counts named ``text_hits`` and ``tag_hits``: the columns that :func:`with_hits` adds."""
+    counts = {name: F.greatest(name, F.lit(0)) for name in ("text_hits", "tag_hits")}
+    hits, worst = counts["text_hits"] + counts["tag_hits"], F.least(*counts)
+    return {**counts, "hits": hits, "unmatchable": worst < 0, "failure": patterns.failure_of(worst)}
 
 
 def mentions_of(posts: DataFrame, word: str, **options) -> DataFrame:

@@ -12,10 +12,18 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoterms.functions import points, text, times
+from geoterms.functions import patterns, points, text, times
 from geoterms.operators.circles import CircleIndex, Lookup
 from geoterms.operators.counting import posts_and_hits, sums, zero_filled
-from geoterms.operators.matching import EXACT, REGEX, SUBSTRING, hit_counts, settled_hits, with_tokens
+from geoterms.operators.matching import (
+    EXACT,
+    REGEX,
+    SUBSTRING,
+    pattern_hit_counts,
+    settled_hits,
+    with_tokens,
+    word_hit_counts,
+)
 from geoterms.operators.selection import located, within_interval
 
 REGION_COLUMNS = ("search_id", "lon", "lat", "radius_m", "start_s", "end_s")
@@ -50,7 +58,7 @@ def search_problems(searches: DataFrame) -> DataFrame:
 
 def matching_problems(hits: DataFrame) -> DataFrame:
     """Like :func:`search_problems`, for the requests that :func:`search_hits` or a tally shows to fail on some post."""
-    return hits.where("unmatchable").select("search_id", F.lit("pattern_too_deep").alias("problem")).distinct()
+    return hits.where(F.isnotnull("failure")).select("search_id", F.col("failure").alias("problem")).distinct()
 
 
 @cache
@@ -77,7 +85,7 @@ def _prepared(searches: DataFrame) -> DataFrame:
 
 
 def search_hits(posts: DataFrame, searches: DataFrame, *keep: str) -> DataFrame:
-    """One row per request and post that it selects: ``search_id``, the kept columns, ``hits`` and ``unmatchable``.
+    """One row per request and post that it selects: ``search_id``, the kept columns, ``hits`` and any ``failure``.
 
     The scan skips days and places that no request asks about. Only selected posts are normalised and tokenised, each
     once however many requests select it. ``posts`` may be a stream.
@@ -92,21 +100,22 @@ def search_hits(posts: DataFrame, searches: DataFrame, *keep: str) -> DataFrame:
     request = "search_id", *keep, "mode", "needle", "include_hashtags"
     pairs = pairs.select(*request, F.when(may_match, F.col("words")).alias("words")).select("*", "words.*")
 
-    mode = F.col("mode")
+    mode, needle = F.col("mode"), F.col("needle")
+    by_pattern = pattern_hit_counts(needle, patterns.bounded_counter(posts.sparkSession))
     in_text, in_tags = (
         F.when(F.isnull("words"), 0).when(mode == EXACT, exact).when(mode == SUBSTRING, substring).otherwise(regex)
-        for exact, substring, regex in zip(*(hit_counts(each, F.col("needle")) for each in (EXACT, SUBSTRING, REGEX)))
+        for exact, substring, regex in zip(*(word_hit_counts(each, needle) for each in (EXACT, SUBSTRING)), by_pattern)
     )
     in_tags = F.when(F.col("include_hashtags"), in_tags).otherwise(0)
     counted = pairs.withColumns({"text_hits": in_text, "tag_hits": in_tags})
-    return counted.withColumns(settled_hits()).select("search_id", *keep, "hits", "unmatchable")
+    return counted.withColumns(settled_hits()).select("search_id", *keep, "hits", "failure")
 
 
 def search_tally(posts: DataFrame, searches: DataFrame) -> DataFrame:
-    """Per request and ``day`` with posts: ``post_count``, ``occurrences``, ``matching_posts`` and ``unmatchable``."""
-    matching, unmatchable = F.count_if(F.col("hits") > 0), F.max("unmatchable")
+    """Per request and ``day`` with posts: ``post_count``, ``occurrences``, ``matching_posts`` and any ``failure``."""
+    matching = F.count_if(F.col("hits") > 0)
     by_day = search_hits(posts, searches, "day").groupBy("search_id", "day")
-    return by_day.agg(*posts_and_hits(), matching.alias("matching_posts"), unmatchable.alias("unmatchable"))
+    return by_day.agg(*posts_and_hits(), matching.alias("matching_posts"), F.max("failure").alias("failure"))
 
 
 def tally_totals(tally: DataFrame, searches: DataFrame) -> DataFrame:
@@ -141,10 +150,9 @@ def search_region_counts(posts: DataFrame, searches: DataFrame) -> DataFrame:
 def explain_empty_searches(posts: DataFrame, searches: DataFrame) -> DataFrame:
     """For each request without a hit, the ``reason`` and the ``post_count`` of its region.
 
-    The reason is its first fault in :func:`search_problems`, or else ``pattern_too_deep``, ``no_posts`` or ``no_hits``.
+    The reason is its first fault in :func:`search_problems`, else its pattern's failure, ``no_posts`` or ``no_hits``.
     """
-    too_deep = F.when(F.max("unmatchable"), "pattern_too_deep").alias("failure")
-    found = search_hits(posts, searches).groupBy("search_id").agg(*posts_and_hits(), too_deep)
+    found = search_hits(posts, searches).groupBy("search_id").agg(*posts_and_hits(), F.max("failure").alias("failure"))
     faults = searches.select("search_id", F.get(_problems(), 0).alias("fault"))
     reason = F.coalesce("fault", "failure", F.when(F.isnull("post_count"), "no_posts").otherwise("no_hits"))
     empty = faults.join(found, "search_id", "left").where(F.zeroifnull("occurrences") == 0)

@@ -55,8 +55,7 @@ TOKENIZE_SQL = f"SELECT record_id, tokens FROM {sql.POSTS}"
 def _hits(spark: SparkSession, data_dir: str, *modes: str) -> DataFrame:
     posts, columns = load(spark, data_dir, "posts"), []
     for mode in modes:
-        needle = matching.needle_for(posts, WEATHER_PATTERN if mode == REGEX else EVENT_WORD, mode)
-        in_text, in_tags = matching.hit_counts(mode, needle)
+        in_text, in_tags = matching.hit_counts(spark, WEATHER_PATTERN if mode == REGEX else EVENT_WORD, mode)
         columns += [in_text.alias(f"text_{mode}"), in_tags.alias(f"tag_{mode}")]
     return matching.with_tokens(posts).select("record_id", *columns)
 

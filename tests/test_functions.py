@@ -5,7 +5,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from geoterms.functions import grid, sphere, text
+from geoterms.functions import grid, patterns, sphere, text
 from geoterms.functions.logic import any_of
 
 SHALLOW = ["flood(s|ed)?", r"\S+", r"[\s\S]*", "(?:ab|o) ?", ".+?$", "x*"]
@@ -44,7 +44,8 @@ def test_only_patterns_that_cannot_exhaust_the_stack_run_unguarded(spark):
     cases = [(word, "floods " + "ab 🌊" * 50_000) for word in (*SHALLOW, *guarded_twins.values(), *DEEP)]
     rows = spark.createDataFrame(cases, "word STRING, text STRING").coalesce(1)
     rows, pattern = rows.withColumn("pattern", text.search_pattern(F.col("word"))), F.col("pattern")
-    found = rows.select("word", text.is_shallow_pattern(pattern), text.count_matches(F.col("text"), pattern)).collect()
+    matches = patterns.bounded_counter(spark)(F.col("text"), pattern)
+    found = rows.select("word", patterns.is_shallow_pattern(pattern), matches).collect()
     counts = {word: count for word, _, count in found}
     assert [word for word, shallow, _ in found if shallow] == SHALLOW
     assert all(counts[word] == counts[twin] > 0 for word, twin in guarded_twins.items())

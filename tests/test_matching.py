@@ -5,8 +5,10 @@ import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from geoterms.functions.patterns import EFFORT_SETTING
 from geoterms.operators import matching
 from geoterms.operators.searches import search_totals
+from geoterms.session import session_settings
 from tests.builders import frame, post, posts_frame, search, terms_frame
 from tests.compare import rows_of
 
@@ -68,6 +70,16 @@ def test_a_pattern_too_deep_for_one_text_still_counts_the_rest(spark):
     assert rows_of(scored.select("record_id", "hits", "unmatchable")) == [(1, 1, True), (2, 1, True), (3, 1, False)]
 
 
+def test_costly_but_sensible_patterns_finish_on_long_posts_unless_the_effort_is_lowered(spark):
+    posts = posts_frame(spark, [post("dry " * 2_000 + "\nrain rain"), post("rain rain")])
+    word_list = "|".join([*(f"word{n}" for n in range(1_000)), "rain rain"])
+    for pattern in ".*rain.*", word_list, r"\b(r\w+) \1\b", "(?<=n )(ra|in)+":
+        assert rows_of(matching.with_hits(posts, pattern, regex=True).select("hits", "failure")) == [(1, None)] * 2
+    with session_settings(spark, {EFFORT_SETTING: "0.1"}):
+        scored = matching.with_hits(posts, ".*rain.*", regex=True)
+    assert rows_of(scored.select("hits", "failure")) == [(0, "pattern_too_slow"), (1, None)]
+
+
 def test_a_long_text_is_matched_to_its_end(spark):
     posts = posts_frame(spark, [post(" ".join(f"w{n}" for n in range(50_000)) + " flood")])
     assert rows_of(matching.with_hits(posts, "flood").select("hits")) == [(1,)]

@@ -1,4 +1,5 @@
 import pyarrow.parquet as pq
+import pytest
 
 from geoterms.jobs.searches import run_searches
 from geoterms.operators.searches import explain_empty_searches, tally_totals
@@ -32,3 +33,15 @@ def test_no_faulty_request_stops_a_stream(spark, table, tmp_path):
 
 def test_an_empty_table_of_requests(spark, table):
     assert rows_of(run_searches(posts_frame(spark, POSTS), frame(spark, "searches", []), table)) == []
+
+
+@pytest.mark.parametrize("pattern", ["(.*a){30}$", r"^(a+)+\1$", "a*" * 20 + "$b", "a?" * 60 + "a" * 60 + "$"])
+def test_a_runaway_pattern_is_reported_and_all_else_is_answered(spark, table, pattern):
+    hostile = "a" * 60 + "!"
+    posts = posts_frame(spark, [post(hostile, at=1), post("flood", at=2, tags=[hostile, "a"]), post("flood", at=3)])
+    requests = [search(f"{pattern}|flood", regex=True, start_s=at, end_s=at) for at in (1, 2, 3)] + [search("flood")]
+    requests = frame(spark, "searches", requests)
+    totals = tally_totals(run_searches(posts, requests, table), requests)
+    assert rows_of(totals) == [(1, 0, 0), (2, 1, 1), (3, 1, 1), (4, 2, 2)]
+    assert rows_of(Table(spark, table).read()) == [(1, "pattern_too_slow"), (2, "pattern_too_slow")]
+    assert rows_of(explain_empty_searches(posts, requests)) == [(1, "pattern_too_slow", 1)]
