@@ -5,15 +5,14 @@ Unlabeled Documents using EM", 2000). Half of every post is put down to everyday
 out of the topics without a stop list. The first topic is everyday talk alone, so that posts on no subject do not swamp
 a small one.
 
-Each pass of expectation-maximisation scans all posts once; tasks hand back expected word counts, Spark sums them, and
-only the model is collected. Every word takes part: words are hashed into a fixed number of slots, which bounds the
-model however large the vocabulary is.
+Each pass of expectation-maximisation scans all posts once; tasks hand back expected counts for the words that they
+met, Spark sums them by word, and only the model is collected. Every word takes part: words are hashed into a fixed
+number of slots, which bounds the model however large the vocabulary is.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -36,6 +35,8 @@ _CANDIDATES_PER_TOPIC = 10
 _LABEL_WORDS = 8
 _SLOTS = 1 << 18
 _SKETCH_SIZE = 48
+# A task hands its sums over once it holds this many.
+_HELD_SUMS = 1 << 22
 _MAX_PASSES = 200
 _SAME_TOPIC_COSINE = 0.9
 # The share of what a seed explains that earlier seeds must have left unexplained.
@@ -88,10 +89,19 @@ def fit_topics(posts: DataFrame, *, topics: int = 20, tolerance: float = 0.01) -
 def _seed(bags: DataFrame, slots: np.ndarray, vocabulary: list[str], everyday: np.ndarray, topics: int) -> TopicModel:
     """Everyday talk, and one topic for the company of each of the most telling words."""
     telling = np.argsort(-_cohesion(bags, slots, everyday), kind="stable")[: topics * _CANDIDATES_PER_TOPIC]
-    company = _expected_counts(bags, slots, partial(_has_word, telling), len(telling))
-    seeds = company[_diverse_seeds(company[:, :-1], telling, everyday, topics)]
-    priors = _shares(np.array([bags.count(), *seeds[:, -1]]))
-    return TopicModel(slots, vocabulary, everyday, priors, np.vstack([everyday, _shares(seeds[:, :-1])]))
+    candidates = F.lit(slots[telling].tolist())
+    company = materialize(
+        bags.select("bag", F.explode(F.array_intersect("bag", candidates)).alias("candidate"))
+        .select((F.array_position(candidates, F.col("candidate")) - 1).alias("candidate"), "bag")
+        .select("candidate", F.explode("bag").alias("slot"))
+        .groupBy("candidate", "slot")
+        .count()
+    )
+    chosen = _diverse_seeds(_gains(company, slots, everyday, telling), topics)
+    found, seeds = company.where(F.col("candidate").isin(chosen)).toArrow(), np.zeros((len(chosen), len(slots)))
+    seeds[_places(found["candidate"], chosen), _places(found["slot"], slots)] = found["count"]
+    priors = _shares(np.array([bags.count(), *seeds[np.arange(len(chosen)), telling[chosen]]]))
+    return TopicModel(slots, vocabulary, everyday, priors, np.vstack([everyday, _shares(seeds)]))
 
 
 def _settle(bags: DataFrame, model: TopicModel, tolerance: float) -> TopicModel:
@@ -165,11 +175,8 @@ def _known_words(bags: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.n
     return pc.list_parent_indices(bags).to_numpy()[word >= 0], word[word >= 0]
 
 
-def _has_word(candidates: np.ndarray, post: np.ndarray, word: np.ndarray, posts: int) -> np.ndarray:
-    place = pc.index_in(word, pa.array(candidates)).fill_null(-1).to_numpy()
-    weights = np.zeros((len(candidates), posts), np.int8)
-    weights[place[place >= 0], post[place >= 0]] = 1
-    return weights
+def _places(values: pa.Array | pa.ChunkedArray, among: np.ndarray | list[int]) -> np.ndarray:
+    return pc.index_in(values, pa.array(among)).to_numpy()
 
 
 def _cohesion(bags: DataFrame, slots: np.ndarray, everyday: np.ndarray) -> np.ndarray:
@@ -178,19 +185,29 @@ def _cohesion(bags: DataFrame, slots: np.ndarray, everyday: np.ndarray) -> np.nd
     Each word is given a short random vector, longer for rarer words, and a post the sum of its words' vectors. Shared
     words then add up in the sum over a word's posts, while the rest cancels, and no pairs of words need be counted.
     """
-    vectors = np.random.default_rng(0).choice([-1.0, 1.0], (_SKETCH_SIZE, len(slots))) * np.log(everyday)
-    vectors = (vectors - (vectors @ everyday)[:, None]).astype(np.float32)
 
-    def sketch(post: np.ndarray, word: np.ndarray, posts: int) -> np.ndarray:
+    def word_vectors() -> np.ndarray:
+        random, lengths = np.random.default_rng(0), np.log(everyday)
+        rows = (random.choice([-1.0, 1.0], len(slots)) * lengths for _ in range(_SKETCH_SIZE))
+        return np.array([(row - row @ everyday).astype(np.float32) for row in rows])
+
+    def sketch(vectors: np.ndarray, post: np.ndarray, word: np.ndarray, posts: int) -> np.ndarray:
         weights = 1 / np.maximum(np.bincount(post, minlength=posts), 1)
         means = np.array([np.bincount(post, row[word], posts) for row in vectors]) * weights
         return np.vstack([means, means * weights, (means**2).sum(axis=0), weights, weights**2, np.ones(posts)])
 
-    sums = _expected_counts(bags, slots, sketch, 2 * _SKETCH_SIZE + 4)[:, :-1]
-    (means, reweighted), (squares, weights, squared_weights, posts) = np.split(sums[:-4], 2), sums[-4:]
-    all_pairs = ((means - weights * vectors) ** 2).sum(axis=0)
-    with_itself = squares + (vectors * (squared_weights * vectors - 2 * reweighted)).sum(axis=0)
-    return (all_pairs - with_itself) / posts
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        all_vectors = word_vectors()
+        for batch in batches:
+            vectors, sums = all_vectors[:, batch["word"]], np.array(batch.columns[1:])
+            (means, reweighted), (squares, weights, squared_weights, posts) = np.split(sums[:-4], 2), sums[-4:]
+            all_pairs = ((means - weights * vectors) ** 2).sum(axis=0)
+            with_itself = squares + (vectors * (squared_weights * vectors - 2 * reweighted)).sum(axis=0)
+            yield pa.record_batch({"word": batch["word"], "cohesion": (all_pairs - with_itself) / posts})
+
+    sums = _sums_by_word(bags, slots, lambda: partial(sketch, word_vectors()), 2 * _SKETCH_SIZE + 4)
+    measured = sums.where(F.col("word") < len(slots)).mapInArrow(measure, "word BIGINT, cohesion DOUBLE")
+    return measured.toArrow().sort_by("word")["cohesion"].to_numpy()
 
 
 def _posteriors(
@@ -203,44 +220,59 @@ def _posteriors(
 
 def _expected_counts(bags: DataFrame, slots: np.ndarray, weigh: Weigher, topics: int) -> np.ndarray:
     """One row per topic: the weighted count of each word, and lastly of posts."""
-    shape = (topics, len(slots) + 1)
+    return np.array(_sums_by_word(bags, slots, lambda: weigh, topics).toArrow().sort_by("word").columns[1:])
+
 
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts = pa.array(slots), np.zeros(shape)
+def _sums_by_word(bags: DataFrame, slots: np.ndarray, make_weigher: Callable[[], Weigher], width: int) -> DataFrame:
+    """Each ``word`` number with the sums of its posts' ``width`` weights. One more word stands for all posts.
+
+    A task holds and shuffles sums only for the words that it meets.
+    """
+    names = [f"sum_{number}" for number in range(width)]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, weigh, met, sums = pa.array(slots), make_weigher(), np.zeros(0, np.int64), np.zeros((width, 0))
         for batch in batches:
+            if sums.size > _HELD_SUMS:
+                yield pa.record_batch([met, *sums], ["word", *names])
+                met, sums = met[:0], sums[:, :0]
             post, word = _known_words(batch["bag"], known)
-            lengths = np.bincount(post, minlength=len(batch))
-            for totals, weights in zip(counts, weigh(post, word, len(batch))):
-                matters = weights != 0
-                word_weights = weights[matters].repeat(lengths[matters])
-                totals[:-1] += np.bincount(word[matters.repeat(lengths)], word_weights, len(known))
-                totals[-1] += weights.sum()
-        yield from as_rows(enumerate(counts))
-
-    def add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(float)
+            numbered = pa.array(np.concatenate([met, [len(slots)], word])).dictionary_encode()
+            columns = numbered.indices.to_numpy()[len(met) :]
+            met = numbered.dictionary.to_numpy()
+            sums = np.pad(sums, [(0, 0), (0, len(met) - sums.shape[1])])
+            for totals, weights in zip(sums, weigh(post, word, len(batch))):
+                totals += np.bincount(columns, np.append(weights.sum(), weights[post]), len(met))
+        yield pa.record_batch([met, *sums], ["word", *names])
+
+    partial_sums = bags.mapInArrow(add_up, ", ".join(["word BIGINT", *(f"{name} DOUBLE" for name in names)]))
+    return partial_sums.groupBy("word").agg(*(F.sum(name).alias(name) for name in names))
+
+
+def _gains(company: DataFrame, slots: np.ndarray, everyday: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """How much better than everyday language each candidate's company, taken as a topic, explains each other's.
+
+    ``company`` has the ``count`` of posts with a ``candidate`` and a ``slot``. Tasks work through strips of slots.
+    """
+    totals = company.groupBy("candidate").agg(F.sum("count")).toArrow().sort_by("candidate")[1].to_numpy()
+
+    def add_strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gains = np.zeros((len(candidates), len(candidates)))
         for batch in batches:
-            for topic, amounts in zip(batch["topic"].to_pylist(), batch["amounts"]):
-                totals[topic] += np.frombuffer(amounts.as_buffer())
-        yield from as_rows(totals.items())
-
-    def as_rows(rows: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch({"topic": [topic], "amounts": [amounts.tobytes()]}) for topic, amounts in rows)
-
-    schema, counts = "topic BIGINT, amounts BINARY", np.zeros(shape)
-    summed = bags.mapInArrow(count_partition, schema).repartition("topic").mapInArrow(add_rows, schema)
-    for topic, amounts in summed.collect():
-        counts[topic] = np.frombuffer(amounts)
-    return counts
-
-
-def _diverse_seeds(company: np.ndarray, candidates: np.ndarray, everyday: np.ndarray, topics: int) -> list[int]:
-    """Pick the words whose company, taken as topics, best explains the company of all the candidate words."""
-    others = company.copy()
-    others[np.arange(len(candidates)), candidates] = 0
-    as_topics = _EVERYDAY_SHARE * everyday + (1 - _EVERYDAY_SHARE) * _shares(company)
-    gains = np.log(as_topics / everyday) @ others.T
-    np.fill_diagonal(gains, 0)
+            words, strip = _places(batch["slot"], slots), np.zeros((len(candidates), len(batch)))
+            candidate, count = batch["counts"].flatten().flatten()
+            strip[candidate, pc.list_parent_indices(batch["counts"])] = count
+            as_topics = _EVERYDAY_SHARE + (1 - _EVERYDAY_SHARE) * strip / totals[:, None] / everyday[words]
+            gains += np.log(as_topics) @ (strip * (candidates[:, None] != words)).T
+        yield pa.record_batch({"cell": np.arange(gains.size), "gain": gains.ravel()})
+
+    by_slot = company.groupBy("slot").agg(F.collect_list(F.struct("candidate", "count")).alias("counts"))
+    cells = by_slot.mapInArrow(add_strips, "cell BIGINT, gain DOUBLE").groupBy("cell").agg(F.sum("gain"))
+    return cells.toArrow().sort_by("cell")[1].to_numpy().reshape(len(candidates), -1) * (1 - np.eye(len(candidates)))
+
+
+def _diverse_seeds(gains: np.ndarray, topics: int) -> list[int]:
+    """Pick the candidates whose :func:`_gains` together best explain the company of all of them."""
     chosen, explained = [], np.zeros(len(gains))
     for _ in range(topics):
         improvement = np.maximum(gains - explained, 0).sum(axis=1)

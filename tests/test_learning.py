@@ -17,6 +17,7 @@ from geoterms.plans import models, sql
 from geoterms.sources.dataset import load
 from tests.builders import DAY, HOME, area, frame, metres_between, post, posts_frame, scattered, terms_frame
 from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.work import measured
 
 EVEN_DAY = f"day({sql.utc('loaded_at')}) % 2 = 0"
 SUBJECTS = [[f"{subject}{letter}" for letter in "abcdefgh"] for subject in ("river", "music", "sport")]
@@ -173,6 +174,15 @@ def test_a_subject_made_only_of_the_rarest_words_is_found(spark):
     assert (sorted(found.top_words.split(", ")), found.post_count) == (SUBJECTS[0], 32)
 
 
+def test_with_all_slots_in_use_a_task_shuffles_only_the_words_that_it_met(spark):
+    slots, tasks = np.arange(1 << 18, dtype=np.int32), 16
+    bags = spark.range(0, len(slots), 8, tasks).selectExpr("sequence(int(id), int(id) + 7) AS bag")
+    with measured(spark) as work:
+        counts = topics._expected_counts(bags, slots, lambda post, word, posts: np.full((21, posts), 0.5), 21)
+    assert (counts[:, :-1] == 0.5).all() and (counts[:, -1] == len(slots) / 16).all()
+    assert work["shuffled"] == len(slots) + tasks
+
+
 def test_every_post_with_a_word_gets_a_topic(spark, sample_dir):
     posts = load(spark, sample_dir, "posts")
     assert topics.with_topic(posts, topics.fit_topics(posts, topics=3)).where("size(words) > 0 AND topic = 0").isEmpty()
