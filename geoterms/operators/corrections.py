@@ -20,10 +20,11 @@ def settle_updates(updates: DataFrame) -> DataFrame:
     Latest means by ``issued_at`` and then ``update_id``, so arrival order and copies play no part. An invalid location
     sets nothing. ``updates`` may be a stream.
     """
-    return updates.groupBy("record_id").agg(*_latest_values())
+    return updates.groupBy("record_id").agg(*latest_values())
 
 
-def _latest_values() -> list[Column]:
+def latest_values() -> list[Column]:
+    """The aggregates of :func:`settle_updates`."""
     recency = F.struct("issued_at", "update_id")
     return [
         F.max_by("timestamp", F.when(F.isnotnull("timestamp"), recency)).alias("new_timestamp"),
@@ -34,7 +35,7 @@ def _latest_values() -> list[Column]:
 def apply_updates(posts: DataFrame, updates: DataFrame) -> DataFrame:
     """The posts with their settled updates applied, and the number of distinct updates each got as ``update_count``."""
     distinct = updates.select("record_id", "update_id", "issued_at", "timestamp", "location").distinct()
-    settled = distinct.groupBy("record_id").agg(*_latest_values(), F.count("*").alias("_updates"))
+    settled = distinct.groupBy("record_id").agg(*latest_values(), F.count("*").alias("_updates"))
     corrected = {
         "timestamp": F.coalesce("new_timestamp", "timestamp"),
         "location": F.coalesce("new_location", "location"),

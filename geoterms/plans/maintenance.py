@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoterms.functions import points, times
-from geoterms.jobs import maintenance
+from geoterms.jobs import history, maintenance
 from geoterms.operators import inspection
 from geoterms.operators.circles import in_areas
 from geoterms.operators.selection import dated, located
 from geoterms.plans import sql
 from geoterms.plans.settings import NEW_YEARS_EVE
-from geoterms.session import scratch_path
+from geoterms.session import materialize, scratch_path
 from geoterms.sources import post_table
 from geoterms.sources.dataset import load, table_path
 from geoterms.sources.post_table import scan_posts
@@ -52,7 +52,7 @@ def backfill_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
         maintenance.backfill_table(spark, table, table)
         stored = scan_posts(spark, table)
         repaired = stored.where("backfilled" if "backfilled" in stored.columns else "false")
-        return repaired.select("record_id", F.lit(run).alias("run"))
+        return materialize(repaired.select("record_id", F.lit(run).alias("run")))
 
     post_table.rewrite_posts(posts.where(is_early), table)
     runs = repaired_after(1)
@@ -175,6 +175,33 @@ FROM states JOIN watch_areas ON point IS NOT NULL AND {sql.distance("lon", "lat"
 WHERE ts IS NOT NULL GROUP BY ALL"""
 
 
+def post_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history of every post's time and place through loads, corrections and withdrawals, and list it."""
+    inputs = (load(spark, data_dir, name) for name in ("posts", "post_updates", "post_deletes"))
+    return history.build_history(*inputs, scratch_path(spark, "history"))
+
+
+POST_HISTORY_SQL = f"""
+WITH lives AS (SELECT *, (SELECT min(issued_at) FROM post_deletes notice WHERE notice.id = posts.id) AS gone FROM posts
+), instants AS (
+    SELECT record_id, loaded_at AS instant FROM posts
+    UNION SELECT record_id, issued_at FROM post_updates JOIN posts USING (record_id) WHERE issued_at > loaded_at
+), settled AS (
+    SELECT i.record_id, instant,
+        last("timestamp" ORDER BY issued_at, update_id) FILTER ("timestamp" IS NOT NULL) AS new_ts,
+        last(location.coordinates ORDER BY issued_at, update_id) FILTER ({sql.LOCATION} IS NOT NULL) AS new_point
+    FROM instants i LEFT JOIN post_updates u ON u.record_id = i.record_id AND issued_at <= instant GROUP BY ALL
+), changes AS (
+    SELECT record_id, instant, gone, coalesce(new_ts, "timestamp") AS ts,
+        coalesce(new_point, location.coordinates)[1] AS lon, coalesce(new_point, location.coordinates)[2] AS lat
+    FROM settled JOIN lives USING (record_id) WHERE gone IS NULL OR instant < gone
+    QUALIFY (ts, lon, lat) IS DISTINCT FROM lag((ts, lon, lat)) OVER (PARTITION BY record_id ORDER BY instant))
+SELECT record_id, {sql.utc("instant")} AS valid_from,
+    {sql.utc("coalesce(lead(instant) OVER (PARTITION BY record_id ORDER BY instant), gone)")} AS valid_to,
+    {sql.utc("ts")} AS "timestamp", lon, lat
+FROM changes"""
+
+
 def _organised(spark: SparkSession, data_dir: str) -> DataFrame:
     table = scratch_path(spark, "posts")
     maintenance.organise_table(spark, table_path(data_dir, "posts"), table)

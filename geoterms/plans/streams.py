@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geoterms.functions import points
 from geoterms.jobs.ingest import create_if_missing
+from geoterms.jobs.maintenance import backfill_table
 from geoterms.operators.selection import in_region
 from geoterms.plans import sql
 from geoterms.plans.loading import restored_feed
-from geoterms.plans.maintenance import APPLY_POST_UPDATES_SQL
+from geoterms.plans.maintenance import APPLY_POST_UPDATES_SQL, BACKFILLED
 from geoterms.plans.searches import SELECTIONS
-from geoterms.plans.settings import ALL_TIME, EVENT_WORD, LOCAL_WORD, TOWN
+from geoterms.plans.settings import ALL_TIME, EVENT_WORD, LOCAL_WORD, NEW_YEARS_EVE, TOWN
 from geoterms.session import scratch_path
 from geoterms.sources.dataset import SCHEMAS, load, table_path
 from geoterms.sources.post_table import scan_posts
-from geoterms.streaming import alerts, corrected_counts, counts, episodes, loading, standing_searches
+from geoterms.streaming import alerts, corrected_counts, counts, episodes, loading, standing_searches, stored_counts
 from geoterms.streaming.runner import line_stream, parquet_stream
 
 
@@ -126,3 +128,33 @@ def stream_corrected_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_CORRECTED_COUNTS_SQL = f"""
 SELECT {sql.day('"timestamp"')} AS day, count(*) AS post_count FROM ({APPLY_POST_UPDATES_SQL})
 WHERE "timestamp" IS NOT NULL AND abs(lon) <= 180 AND abs(lat) <= 90 AND {sql.in_circle(TOWN)} GROUP BY 1"""
+
+
+def stream_repaired_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The town's daily series of "flood", kept by one running stream while its table is loaded, repaired and purged.
+
+    The posts loaded before New Year's Eve are counted first. A backfill and the delete notices then change them, after
+    which the other posts arrive and are backfilled too.
+    """
+    table, series = scratch_path(spark, "posts"), scratch_path(spark, "word-series")
+    is_early = F.col("loaded_at") < F.timestamp_seconds(F.lit(NEW_YEARS_EVE["start"]))
+    counting = stored_counts.track_stored_word_series(spark, table, EVENT_WORD, series, **TOWN, every="1 second")
+    try:
+        loading.load_stored_posts(_stream(spark, data_dir).where(is_early), table, name="early").awaitTermination()
+        counting.processAllAvailable()
+        backfill_table(spark, table, table)
+        loading.honour_notices(_stream(spark, data_dir, "post_deletes"), table).awaitTermination()
+        loading.load_stored_posts(_stream(spark, data_dir).where(~is_early), table, name="late").awaitTermination()
+        backfill_table(spark, table, table)
+        counting.processAllAvailable()
+    finally:
+        counting.stop()
+    # A running stream may report that it has caught up on the strength of a listing that began before the last write.
+    stored_counts.track_stored_word_series(spark, table, EVENT_WORD, series, **TOWN).awaitTermination()
+    return counts.word_series_table(spark, series).read()
+
+
+STREAM_REPAIRED_TABLE_SQL = f"""
+SELECT {sql.day("new_ts")} AS day, count(*) AS post_count, {sql.total(sql.hits(EVENT_WORD))} AS occurrences
+FROM (SELECT * REPLACE (new_point[1] AS lon, new_point[2] AS lat) FROM {BACKFILLED} ANTI JOIN post_deletes USING (id))
+WHERE new_ts IS NOT NULL AND abs(lon) <= 180 AND abs(lat) <= 90 AND {sql.in_circle(TOWN)} GROUP BY 1"""

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoterms.functions import times
-from geoterms.jobs import summaries
+from geoterms.jobs import release, summaries
 from geoterms.plans import sql
 from geoterms.plans.settings import EVENT_WORD, NEW_YEARS_EVE
 from geoterms.session import scratch_path
 from geoterms.sources.dataset import load
+from geoterms.sources.table import Table
 
 
 def word_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +53,29 @@ def word_counts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 WORD_COUNTS_REFRESH_SQL = f"""
 SELECT word, day, count(*) AS occurrences, count(*) FILTER (epoch(loaded_at) >= {NEW_YEARS_EVE["start"]}) AS added
 FROM (SELECT *, unnest(words) AS word FROM {sql.POSTS} WHERE ts IS NOT NULL) GROUP BY word, day"""
+
+
+def publish_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the daily counts of "flood" by place, in the finest cells that have five authors, and list them."""
+    table = scratch_path(spark, "release")
+    release.publish_word_counts(load(spark, data_dir, "posts"), EVENT_WORD, table, min_authors=5, levels=(100, 10, 1))
+    return Table(spark, table).read()
+
+
+def _release_level(posts: str, level: int) -> str:
+    return f"""(
+    SELECT day, user_id, lon, lat, hits, {level} AS cells_per_degree,
+        CAST(floor(lon * {level}) AS INTEGER) AS x{level}, CAST(floor(lat * {level}) AS INTEGER) AS y{level},
+        count(DISTINCT user_id) OVER (PARTITION BY day, x{level}, y{level}) AS authors
+    FROM {posts})"""
+
+
+PUBLISH_WORD_COUNTS_SQL = f"""
+WITH usable AS (
+    SELECT *, {sql.hits(EVENT_WORD)} AS hits FROM {sql.POSTS}
+    WHERE user_id IS NOT NULL AND ts IS NOT NULL AND lon IS NOT NULL
+), fine AS {_release_level("usable", 100)}, medium AS {_release_level("fine WHERE fine.authors < 5", 10)},
+coarse AS {_release_level("medium WHERE medium.authors < 5", 1)}
+SELECT day, cells_per_degree, x100 AS cell_x, y100 AS cell_y, count(*) AS post_count, authors,
+    {sql.total("hits")} AS occurrences
+FROM (FROM fine UNION ALL FROM medium UNION ALL FROM coarse) WHERE authors >= 5 GROUP BY ALL"""

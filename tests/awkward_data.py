@@ -8,7 +8,7 @@ from random import Random
 
 import pyarrow.parquet as pq
 
-from tests.builders import DAY, HOME, area, arrow_table, message, point, post, scattered, search, update
+from tests.builders import DAY, HOME, area, arrow_table, message, notice, point, post, scattered, search, update
 
 FLOOD_START, NEW_YEARS_EVE = 1_386_806_400, 1_388_448_000
 CENTRES = [HOME, HOME, HOME, (179.999, -16.8), (0.0, -89.995), (-0.001, 0.001), (30.0, 89.999)]
@@ -223,6 +223,10 @@ def awkward_tables() -> dict[str, list[dict]]:
                 "zzz",
             )
         ],
+        "post_deletes": [
+            notice(_content(random)["id"], issued=random.choice([0, FLOOD_START + 2 * DAY, NEW_YEARS_EVE + 1]))
+            for _ in range(60)
+        ],
     }
 
 

@@ -15,6 +15,7 @@ TABLES = (
     "raw_posts",
     "feed_lines",
     "post_updates",
+    "post_deletes",
     "mention_labels",
     "searches",
     "watch_areas",
