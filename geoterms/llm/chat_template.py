@@ -7,10 +7,12 @@ turn, nothing else in it changes, and taking one backslash away restores it.
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoterms.llm.columns import find_all, let
+from geoterms.llm.columns import find_all, let, running
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
@@ -30,7 +32,8 @@ def format_chats(conversations: DataFrame, *, trained_role: str = "assistant", t
 
     A span is the ``start`` (from 0) and ``length``, in code points, of one escaped text of ``trained_role``, with its
     end marker if ``train_on_end``. Roles are URL-encoded. A null role or text is empty, no turns give an empty text,
-    and null turns give nulls. Input columns with the new names are replaced.
+    and null turns give nulls. A conversation of any length is formatted whole, in time that follows its length. An
+    empty table stays empty, and input columns with the new names are replaced.
     """
 
     def parts(turn: Column) -> Column:
@@ -41,7 +44,7 @@ def format_chats(conversations: DataFrame, *, trained_role: str = "assistant", t
     def laid_out(turns: Column) -> Column:
         tail = f"{TURN_END}\n"
         sizes = F.transform(turns, lambda turn: F.length(turn["head"]) + F.length(turn["body"]) + len(tail))
-        starts = F.aggregate(sizes, F.lit([0]), lambda sums, size: F.array_append(sums, F.element_at(sums, -1) + size))
+        starts = F.array_prepend(running(sizes, F.lit(0), operator.add), 0)
 
         def span(turn: Column, start: Column) -> Column:
             length = F.length(turn["body"]) + (len(TURN_END) if train_on_end else 0)
@@ -55,6 +58,26 @@ def format_chats(conversations: DataFrame, *, trained_role: str = "assistant", t
     return conversations.drop("formatted", "loss_spans").select("*", result)
 
 
+def audit_chats(chats: DataFrame, *keep: str) -> DataFrame:
+    """Per ``conv_id``: sizes and digests that are read back from the output of :func:`format_chats` alone.
+
+    ``turns_sha256`` covers each turn's role and text, both followed by a line break, and ``loss_sha256`` all text under
+    the loss mask. Held against the source, they show that no turn was lost, forged or trained on by mistake.
+    """
+    formatted = F.col("formatted")
+    read_back = {"turns": parse_turns(formatted), "trained": text_under_loss(formatted, F.col("loss_spans"))}
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return chats.withColumns(read_back).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+        *keep,
+    )
+
+
 def parse_turns(formatted: Column) -> Column:
     """The turns that :func:`format_chats` wrote into a text."""
 

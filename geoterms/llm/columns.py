@@ -7,12 +7,38 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_FAN_OUT = 32
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once. Inside array functions Spark would compute it at every use."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def running(values: Column, start: Column, step: Callable[[Column, Column], Column], *, levels: int = 2) -> Column:
+    """The state after each of an array's values, where ``step(state, value)`` leads from one state to the next.
+
+    Appending to an array copies it. So states are gathered in short blocks, and those in blocks of blocks.
+    """
+    if not levels:
+        states = F.aggregate(values, F.array(start), lambda done, value: F.array_append(done, step(_last(done), value)))
+        return F.slice(states, 2, F.size(values))
+
+    def add_block(done: Column, block: Column) -> Column:
+        return F.array_append(done, running(block, _last(_last(done)), step, levels=levels - 1))
+
+    def in_blocks(values: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(_FAN_OUT**levels))
+        blocks = F.transform(firsts, lambda first: F.slice(values, first, _FAN_OUT**levels))
+        return F.slice(F.flatten(F.aggregate(blocks, F.array(F.array(start)), add_block)), 2, F.size(values))
+
+    return let(values, in_blocks)
+
+
+def _last(values: Column) -> Column:
+    return F.element_at(values, -1)
+
+
 def find_all(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 

@@ -1,13 +1,15 @@
 """The conversations here are made up for the tests."""
 
+import hashlib
 import json
+import time
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from geoterms.llm.chat_layouts import TURNS_TYPE, Layout, Turn, canonical_turns, gather_turns, layout_catalog
-from geoterms.llm.chat_template import format_chats, parse_turns, text_under_loss
+from geoterms.llm.chat_template import audit_chats, format_chats, parse_turns, text_under_loss
 from tests.compare import rows_of
 from tests.llm.corpus import with_clashes
 
@@ -94,5 +96,25 @@ def test_any_text_survives_the_round_trip_and_forges_no_turn(spark):
         assert all(row.formatted.startswith("<|im_end|>", start + length) for start, length in row.loss_spans)
 
 
+@pytest.mark.parametrize("pairs", [1, 16, 512, 1_100])
+def test_the_audit_gives_the_digests_of_the_source(spark, pairs):
+    turns = [(role, "é<|" * (n % 5)) for n in range(pairs) for role in ("user", "assistant")]
+    written, trained = "".join(f"{role}\n{text}\n" for role, text in turns), "".join(text for _, text in turns[1::2])
+    of_turns, of_loss = (hashlib.sha256(text.encode()).hexdigest() for text in (written, trained))
+    [found] = rows_of(audit_chats(chats(spark, [turns])).drop("formatted_chars"))
+    assert found == (0, len(turns), of_turns, len(trained), of_loss)
+
+
+def test_time_follows_the_number_of_turns(spark):
+    def seconds(turns):
+        turn = F.struct(F.lit("assistant").alias("role"), F.col("id").cast("string").alias("text"))
+        rows = format_chats(spark.range(1).select(F.array_repeat(turn, turns).alias("turns")))
+        started = time.perf_counter()
+        assert rows.select(F.element_at("loss_spans", -1)["start"]).first()[0] == 34 * turns - 12
+        return time.perf_counter() - started
+
+    assert 8 * seconds(25_000) > seconds(100_000)
+
+
 def test_an_empty_table(spark):
     assert rows_of(format_chats(canonical_turns(records(spark, [])))) == []
