@@ -1,255 +1,149 @@
 """Pseudonyms for personal data that keep its format.
 
-A value that passes its format's validation is read as digits, permuted under a key, and written back with the same
-punctuation and with its check digits made right again. Equal values get equal pseudonyms in every document, whatever
-their punctuation, and different values of one kind never collide. No table of values is kept and nothing is shuffled.
-Everything runs in the JVM.
+Every format is looked for on its own, and its candidates are validated. Only then are overlaps settled, so a value is
+never hidden by a longer match that turns out to be nothing. Each value that remains is read as digits, permuted under
+a key, and written back with the same punctuation and with its check digits made right again.
+
+Equal values get equal pseudonyms in every document, whatever their punctuation and their surroundings, and different
+values of one kind never collide. No table of values is kept and nothing is shuffled. Everything runs in the JVM.
 """
 
 from __future__ import annotations
 
-import string
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
-from datetime import date
-from functools import partial
+from collections.abc import Callable, Collection, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoterms.llm.columns import find_all, let, replace_each
+from geoterms.llm.columns import let, running
 from geoterms.llm.feistel import Feistel
+from geoterms.llm.pii_formats import FORMATS, KINDS, Format
 
-MONTHS = "January February March April May June July August September October November December".split()
-
-_FIRST_DAY = date(1900, 1, 1)
-# The years 1900 to 2099 have 17 × 4297 days.
-_DAY_RADICES = [17, 4297]
-_YEAR = r"(?:19|20)\d\d"
-_MONTH_NAME = f"(?:{'|'.join(MONTHS)}|{'|'.join(name[:3] for name in MONTHS)})"
-_ACCESS_KEY_LABEL = "A[KS]IA"
-_PASSWORD_LABEL = "(?i:password|passwd|pwd) ?= ?"
-# So many digits without a single letter are a decimal number, not hex.
-_LONG_DECIMAL = r"\d{129,}+(?![A-Fa-f])"
-# A value is not part of a longer word, decimal or dotted number.
-_BEFORE = r"(?<![\p{L}\p{N}_])(?<!\d[.-](?=\d))"
-_AFTER = r"(?![\p{L}\p{N}_]|[.-]\d)"
-
-
-@dataclass(frozen=True)
-class Format:
-    """What a kind of value looks like. ``rewrite`` gives its pseudonym, or null if it fails validation."""
-
-    kind: str
-    pattern: str
-    rewrite: Callable[[Column, Feistel], Column]
-
-
-def _numbers(value: Column, pattern: str = r"\d") -> Column:
-    return find_all(value, pattern).cast("array<long>")
-
-
-def _with_digits(value: Column, digits: Column, pattern: str = r"\d") -> Column:
-    return replace_each(value, pattern, digits.cast("array<string>"))
-
-
-def _luhn_sum(digits: Column) -> Column:
-    doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
-    terms = F.transform(F.reverse(digits), lambda digit, place: F.when(place % 2 == 1, doubled[digit]).otherwise(digit))
-    return F.aggregate(terms, F.lit(0).cast("long"), lambda total, term: total + term) % 10
-
-
-def _card(value: Column, cipher: Feistel, *, checks_out: bool) -> Column:
-    """The last digit is chosen to keep the Luhn sum, so that valid numbers stay valid and others stay invalid."""
-
-    def rewrite(digits: Column) -> Column:
-        def complete(body: Column) -> Column:
-            return F.array_append(body, F.pmod(_luhn_sum(digits) - _luhn_sum(F.array_append(body, 0)), 10))
-
-        permuted = let(cipher.permute(F.slice(digits, 1, F.size(digits) - 1), 10, "card"), complete)
-        return F.when((_luhn_sum(digits) == 0) == checks_out, _with_digits(value, permuted))
-
-    return let(_numbers(value), rewrite)
-
-
-def _iban(value: Column, cipher: Feistel) -> Column:
-    country, account = F.substring(value, 1, 2), F.substr(value, F.lit(5))
-
-    def with_check_digits(account: Column) -> Column:
-        signs = find_all(F.concat(account, country, F.lit("00")), r"\w")
-        numbers = F.transform(signs, lambda sign: F.conv(sign, 36, 10))
-        rest = F.aggregate(numbers, F.lit(0), lambda rest, more: F.concat(rest.cast("string"), more).cast("int") % 97)
-        return F.format_string("%s%02d%s", country, 98 - rest, account)
-
-    permuted = _with_digits(account, cipher.permute(_numbers(account), 10, "iban"))
-    return F.when(with_check_digits(account) == value, let(permuted, with_check_digits))
-
-
-def _social_security_number(value: Column, cipher: Feistel) -> Column:
-    """Areas run from 1 to 899 without 666, groups and serials from 1; the pattern admits nothing else."""
-    area, group, serial = (_numbers(value, r"\d+")[place] for place in range(3))
-    ranks = F.array(area - 1 - (area > 666).cast("int"), group - 1, serial - 1)
-
-    def write(new: Column) -> Column:
-        return F.format_string("%03d-%02d-%04d", new[0] + 1 + (new[0] >= 665).cast("int"), new[1] + 1, new[2] + 1)
-
-    return let(cipher.permute(ranks, F.lit([898, 99, 9999]), "ssn"), write)
 
+def pseudonymise(documents: DataFrame, key: str, *, kinds: Collection[str] = KINDS) -> DataFrame:
+    """Replace personal data in ``text``, and add ``n_replaced`` and the sorted, distinct ``pii_kinds`` found.
 
-def _phone(value: Column, cipher: Feistel) -> Column:
-    """Only the last ten digits change, so that a number is linked with and without its country code."""
+    A value that fails validation, such as 31 February or an IBAN with wrong check digits, stays as it is. The exception
+    is ``card_like``: sixteen digits that fail the Luhn check, as a mistyped card number does. Of two valid values, one
+    that contains the other wins, then the surer one, then the first. Dates from 1900 to 2099 are known, and those with
+    slashes are read month first if they can be. People's names, and digests that are labelled as such, are left.
 
-    def rewrite(digits: Column) -> Column:
-        kept = F.greatest(F.size(digits) - 10, F.lit(0))
-        permuted = F.concat(F.slice(digits, 1, kept), cipher.permute(F.slice(digits, kept + 1, 10), 10, "phone"))
-        return _with_digits(value, permuted)
+    Every row is handled on its own and to its end, in time that follows its length. A null text stays null and, like an
+    empty one, has no findings. An empty table stays empty. Other columns are passed on, except that any with the new
+    names are replaced.
+    """
+    return _rewrite_values(documents, Feistel(key), kinds)
 
-    return let(_numbers(value), rewrite)
 
+def reveal(documents: DataFrame, key: str, *, kinds: Collection[str] = KINDS) -> DataFrame:
+    """Undo :func:`pseudonymise`, given the same key.
 
-def _ip_address(value: Column, cipher: Feistel) -> Column:
-    octets = _numbers(value, r"\d+")
-    return F.when(F.array_max(octets) < 256, _with_digits(value, cipher.permute(octets, 256, "ip"), r"\d+"))
+    Values come back exactly, though a date or address may lose or gain a leading zero and a month its short form. The
+    exceptions are pseudonyms that happen to have a second valid reading: a day-first date with slashes that also reads
+    month first, or a number that validates together with the digits next to it.
+    """
+    return _rewrite_values(documents, Feistel(key, inverse=True), kinds)
 
 
-def _date(value: Column, cipher: Feistel, *, order: str) -> Column:
-    """Days are permuted by their number, so that one day gets one pseudonym in all notations."""
-    names, short_names = F.lit(MONTHS), F.lit([name[:3] for name in MONTHS])
+def _rewrite_values(documents: DataFrame, cipher: Feistel, kinds: Collection[str]) -> DataFrame:
+    if not kinds or set(kinds) - set(KINDS):
+        raise ValueError(f"kinds must be some of {', '.join(KINDS)}")
+    findings, new_text, found_kinds = _expressions(cipher, frozenset(kinds))
+    text = F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+    rows = documents.drop("n_replaced", "pii_kinds").select(F.struct("*").alias("row"), text)
+    # Behind a generator the findings are computed once, also if the caller filters on the result.
+    rewritten = rows.withColumn("findings", F.explode_outer(F.array(findings))).select(
+        F.col("row").withField("text", F.coalesce(new_text, F.col("row.text").cast("string"))).alias("row"),
+        F.size("findings").cast("long").alias("n_replaced"),
+        F.array_sort(F.array_distinct(found_kinds)).alias("pii_kinds"),
+    )
+    return rewritten.select("row.*", "n_replaced", "pii_kinds")
 
-    def rewrite(parts: Column) -> Column:
-        year, month, day = (parts[order.index(part)] for part in "ymd")
-        named, short = ~month.rlike(r"\d"), ~F.array_contains(names, month)
-        month_number = F.when(named, F.array_position(short_names, F.substring(month, 1, 3)).cast("string"))
-        old_day = F.concat_ws("-", year, F.coalesce(month_number, month), day).try_cast("date")
-        number = F.datediff(old_day, F.lit(_FIRST_DAY))
-        padded = day.startswith("0") | (~named & (F.length(day) == 2) & (F.length(month) == 2))
 
-        def write(new: Column) -> Column:
-            def numeral(part: Column) -> Column:
-                return F.when(padded, F.format_string("%02d", part)).otherwise(part.cast("string"))
+@lru_cache(4)
+def _expressions(cipher: Feistel, kinds: frozenset[str]) -> tuple[Column, Column, Column]:
+    """The findings in ``text``; and given those as ``findings``, the new text if there are any, and their kinds."""
+    formats = [form for form in FORMATS if form.kind in kinds]
+    text, findings = F.col("text"), F.col("findings")
 
-            name = F.element_at(F.when(short, short_names).otherwise(names), F.month(new))
-            written = {
-                "y": F.year(new).cast("string"),
-                "m": F.when(named, name).otherwise(numeral(F.month(new))),
-                "d": numeral(F.day(new)),
-            }
-            return replace_each(value, r"\w+", F.array(*(written[part] for part in order)))
+    def pseudonym(finding: Column) -> Column:
+        return _by_format(finding["format"], [form.rewrite for form in formats], finding["value"], cipher)
 
-        high, low = _DAY_RADICES
-        permuted = cipher.permute(F.array(F.floor(number / low), number % low), F.lit([high, low]), "date")
-        new_day = let(permuted, lambda new: F.date_add(F.lit(_FIRST_DAY), (new[0] * low + new[1]).cast("int")))
-        return F.when(number.isNotNull(), let(new_day, write))
+    def spliced(data: Column) -> Column:
+        def piece(finding: Column, place: Column) -> Column:
+            gap_start = F.coalesce(F.get(findings, place - 1)["end"], F.lit(0))
+            gap = F.substr(data, gap_start + 1, finding["start"] - gap_start)
+            return F.concat(gap.cast("string"), pseudonym(finding))
 
-    return let(find_all(value, r"\w+"), rewrite)
+        tail = F.substr(data, F.element_at(findings, -1)["end"] + 1)
+        return F.concat_ws("", F.transform(findings, piece), tail.cast("string"))
 
+    return (
+        _settled(_valid_candidates(text, formats)),
+        F.when(F.size(findings) > 0, let(text.cast("binary"), spliced)),
+        F.transform(findings, lambda finding: F.lit([form.kind for form in formats])[finding["format"]]),
+    )
 
-def _letters_and_digits(value: Column, cipher: Feistel, *, changing: str, tweak: str) -> Column:
-    """Of the ASCII signs that match ``changing``, letters stay letters, of the same case, and digits stay digits."""
 
-    def rewrite(signs: Column) -> Column:
-        def first_of_class(sign: Column) -> Column:
-            return F.when(sign <= "9", ord("0")).when(sign <= "Z", ord("A")).otherwise(ord("a"))
+def _by_format(number: Column, functions: Sequence[Callable[..., Column]], *arguments: object) -> Column:
+    """Apply the function of a format, given by its number. One that several formats share is planned once."""
+    users = {function: [n for n, other in enumerate(functions) if other is function] for function in functions}
+    return F.coalesce(*(F.when(number.isin(numbers), function(*arguments)) for function, numbers in users.items()))
 
-        digits = F.transform(signs, lambda sign: F.ascii(sign) - first_of_class(sign))
-        radices = F.transform(signs, lambda sign: F.when(sign <= "9", 10).otherwise(len(string.ascii_lowercase)))
-        permuted = let(radices, lambda radices: cipher.permute(digits, radices, tweak))
-        return F.zip_with(signs, permuted, lambda sign, digit: F.char(first_of_class(sign) + digit))
 
-    return replace_each(value, changing, let(find_all(value, changing), rewrite))
+def _valid_candidates(text: Column, formats: Sequence[Format]) -> Column:
+    """Each one's ``start`` and ``end`` in bytes, ``format``, ``certainty`` and ``value``; by start, longest first."""
 
+    def matches(number: int, form: Format) -> Column:
+        def describe(value: Column, gap: Column) -> Column:
+            consumed = F.octet_length(value) if form.unbounded else F.lit(1)
+            fields = {"format": F.lit(number), "value": value, "gap": F.octet_length(gap), "consumed": consumed}
+            return F.when(value.isNotNull(), _struct(**fields))
 
-def _email(value: Column, cipher: Feistel) -> Column:
-    """Only the top-level domain is kept."""
-    return _letters_and_digits(value, cipher, changing=r"\p{Alnum}(?=.*\.)", tweak="email")
+        def with_gaps(values: Column) -> Column:
+            return F.zip_with(values, F.when(F.size(values) > 0, F.split(text, form.search)), describe)
 
+        return let(F.regexp_extract_all(text, F.lit(form.search), 1), with_gaps)
 
-def _credential(value: Column, cipher: Feistel, *, label: str) -> Column:
-    """What opens the value and matches ``label`` is kept."""
-    secret = F.regexp_replace(value, f"^{label}", "")
-    new_secret = _letters_and_digits(secret, cipher, changing=r"\p{Alnum}", tweak="credential")
-    return F.concat(F.regexp_extract(value, f"^{label}", 0), new_secret)
+    def matches_if_hinted(hint: str) -> Column:
+        hinted = (matches(number, form) for number, form in enumerate(formats) if form.hint == hint)
+        return F.when(text.rlike(hint), _flattened(*hinted))
 
+    def place(earlier: Column, match: Column) -> Column:
+        start = F.when(earlier["format"] == match["format"], earlier["resume"]).otherwise(0) + match["gap"]
+        return _struct(format=match["format"], start=start, resume=start + match["consumed"], value=match["value"])
 
-def _hex_secret(value: Column, cipher: Feistel) -> Column:
-    digits = F.transform(find_all(value, "."), lambda sign: F.conv(sign, 16, 10))
-    permuted = F.array_join(F.transform(cipher.permute(digits, 16, "hex"), lambda digit: F.hex(digit)), "")
-    return let(permuted, lambda new: F.when(value == F.lower(value), F.lower(new)).otherwise(new))
+    def validated(match: Column) -> Column:
+        def describe(value: Column) -> Column:
+            start, size, number = match["start"], F.octet_length(value), match["format"]
+            certainty = F.lit([form.certainty for form in formats])[number]
+            fields = {"format": number, "end": start + size, "certainty": certainty, "value": value}
+            return F.when(value.isNotNull(), _struct(start=start, shortness=-size, **fields))
 
+        return let(_by_format(match["format"], [form.valid_part for form in formats], match["value"]), describe)
 
-# Where several formats fit, the first that validates wins. Every repetition is bounded, or possessive over one
-# class of characters, so no text can exhaust the stack of Java's matcher.
-FORMATS = (
-    Format("email", r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _email),
-    Format("hex_secret", rf"(?=[A-Fa-f]*+\d)(?!{_LONG_DECIMAL})[0-9A-Fa-f]{{32,}}+", _hex_secret),
-    Format("access_key", rf"{_ACCESS_KEY_LABEL}[A-Z0-9]{{16}}", partial(_credential, label=_ACCESS_KEY_LABEL)),
-    Format("password", rf"{_PASSWORD_LABEL}\S{{4,}}+", partial(_credential, label=_PASSWORD_LABEL)),
-    Format("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)", _iban),
-    Format(
-        "card",
-        r"\d{13,19}+|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}",
-        partial(_card, checks_out=True),
-    ),
-    Format("card_like", r"\d{16}|\d{4}(?:[ -]\d{4}){3}", partial(_card, checks_out=False)),
-    Format("ssn", r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _social_security_number),
-    Format("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
-    Format("phone", r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}", _phone),
-    Format("phone", r"\+\d(?:[ ()-]{0,2}\d){7,14}", _phone),
-    Format("date", rf"{_YEAR}[-/]\d\d[-/]\d\d", partial(_date, order="ymd")),
-    Format("date", rf"(?:\d\d?/\d\d?/|{_MONTH_NAME} \d\d?, ){_YEAR}", partial(_date, order="mdy")),
-    Format("date", rf"\d\d?(?:[./]\d\d?[./]| {_MONTH_NAME} ){_YEAR}", partial(_date, order="dmy")),
-)
-KINDS = tuple(dict.fromkeys(form.kind for form in FORMATS))
+    found = F.array_compact(_flattened(*map(matches_if_hinted, dict.fromkeys(form.hint for form in formats))))
+    placed = running(found, _struct(format=F.lit(-1), start=F.lit(0), resume=F.lit(0), value=F.lit("")), place)
+    return F.sort_array(F.array_compact(F.transform(placed, validated)))
 
 
-def pseudonymise(documents: DataFrame, key: str, *, kinds: Collection[str] = KINDS) -> DataFrame:
-    """Replace personal data in ``text``, and add ``n_replaced`` and the sorted, distinct ``pii_kinds`` found.
+def _settled(candidates: Column) -> Column:
+    """The candidates that win. Each is held until one begins after it, or a surer one reaches beyond it."""
 
-    A value that fails validation, such as 31 February or an IBAN with wrong check digits, stays as it is. The exception
-    is ``card_like``: sixteen digits that fail the Luhn check, as a mistyped card number does. Dates from 1900 to 2099
-    are known, and those with slashes are read month first if they can be. People's names are not looked for.
+    def held_after(held: Column, candidate: Column) -> Column:
+        outdoes = (candidate["end"] > held["end"]) & (candidate["certainty"] > held["certainty"])
+        return F.when((candidate["start"] >= held["end"]) | outdoes, candidate).otherwise(held)
 
-    Every row is handled on its own. A null text stays null and has no findings. Other columns are passed on, except
-    that any with the new names are replaced.
-    """
-    return _rewrite_values(documents, Feistel(key), kinds)
+    def released(held: Column) -> Column:
+        return F.filter(held, lambda one, place: F.coalesce(F.get(held, place + 1)["start"] >= one["end"], F.lit(True)))
 
+    return let(candidates, lambda listed: let(running(listed, F.get(listed, 0), held_after), released))
 
-def reveal(documents: DataFrame, key: str, *, kinds: Collection[str] = KINDS) -> DataFrame:
-    """Undo :func:`pseudonymise`, given the same key.
 
-    Values come back exactly, though a date or address may lose or gain a leading zero and a month its short form. Only
-    a day-first date with slashes may not: its pseudonym can read month first.
-    """
-    return _rewrite_values(documents, Feistel(key, inverse=True), kinds)
+def _flattened(*arrays: Column) -> Column:
+    return F.flatten(F.array_compact(F.array(*arrays)))
 
 
-def _rewrite_values(documents: DataFrame, cipher: Feistel, kinds: Collection[str]) -> DataFrame:
-    if not kinds or set(kinds) - set(KINDS):
-        raise ValueError(f"kinds must be some of {', '.join(KINDS)}")
-    formats = [form for form in FORMATS if form.kind in kinds]
-    any_value = f"{_BEFORE}(?:{'|'.join(form.pattern for form in formats)}){_AFTER}"
-
-    def attempt(form: Format, value: Column) -> Column:
-        def finding(new: Column) -> Column:
-            return F.when(new.isNotNull(), F.struct(F.lit(form.kind).alias("kind"), new.alias("text")))
-
-        return F.when(value.rlike(f"^(?:{form.pattern})$"), let(form.rewrite(value, cipher), finding))
-
-    def rewritten(value: Column) -> Column:
-        unchanged = F.struct(F.lit(None).cast("string").alias("kind"), value.alias("text"))
-        return F.coalesce(*(attempt(form, value) for form in formats), unchanged)
-
-    text, values = F.col("text").cast("string"), F.col("values")
-    # Every format has one of these, and looking for them is far cheaper than trying the formats.
-    found = F.when(text.rlike(f"[0-9@=]|{_ACCESS_KEY_LABEL}"), find_all(text, any_value)).otherwise(F.array())
-    passed_on = documents.drop("n_replaced", "pii_kinds")
-    findings = F.transform(found, rewritten).alias("values")
-    rows = passed_on.select(F.struct("*").alias("row"), text.alias("text"), findings)
-    new_text = F.when(F.size(values) > 0, replace_each(text, any_value, values["text"])).otherwise(text)
-    found_kinds = F.array_compact(values["kind"])
-    return rows.select(
-        F.col("row").withField("text", new_text).alias("row"),
-        F.size(found_kinds).cast("long").alias("n_replaced"),
-        F.array_sort(F.array_distinct(found_kinds)).alias("pii_kinds"),
-    ).select("row.*", "n_replaced", "pii_kinds")
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
