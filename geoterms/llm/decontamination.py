@@ -1,10 +1,14 @@
 """Finding benchmark items in documents, also after their numbers, names and units were changed.
 
-Texts are reduced to templates: words in lower case, without punctuation, and a typed placeholder for each number, name
-and unit. Hashes of all template windows are joined with those of the benchmark. Windows that meet an item at one
-offset form an alignment, which counts only if it fills the item's slots consistently: where the item repeats a value,
-the document must repeat its own. Windows of the plain lower-case tokens are joined as well, so a verbatim passage is
-found whatever surrounds it and however many slots it has. Everything runs in the JVM.
+Texts are reduced to templates: words in lower case, without punctuation, and one typed placeholder for each number,
+name and unit, however many words it has. Hashes of all template windows are joined with those of the benchmark. Windows
+that meet an item at one offset form an alignment, which counts only if it fills the item's slots consistently: where
+the item repeats a value, the document must repeat its own. Windows of the plain lower-case tokens are joined as well,
+so a verbatim passage is found whatever surrounds it and however many slots it has.
+
+Many items and documents may share a stem such as "which of the following is true". So an item's commonest windows, as
+long as they cover too little of it to matter alone, pair it with no document. They are added to the pairs that its
+other, *key* windows make. Everything runs in the JVM.
 """
 
 from __future__ import annotations
@@ -35,24 +39,41 @@ UNIT_WORDS = """
 _UNITS = [*UNIT_SIGNS, *UNIT_SHORT_FORMS, *UNIT_WORDS, *(f"{word}s" for word in UNIT_WORDS)]
 # Kana and Han are written without spaces, so each sign is a token.
 _UNSPACED = r"\x{3040}-\x{9FFF}"
-_TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+|[0-9]+(?:[.,][0-9]+){{0,8}}|[{UNIT_SIGNS}{_UNSPACED}]"
-# A capitalised word, unless three more follow it, as in a title.
-_NAME_WORD = r"\p{Lu}(?<![^ ].)\p{Ll}[^ ]*+(?!(?: \p{Lu}[^ ]*+){3})"
+_LETTER = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]"
+_DIGITS = "[0-9]+(?:[.,][0-9]+){0,8}"
+_TOKEN = f"{_LETTER}+|{_DIGITS}|[{UNIT_SIGNS}{_UNSPACED}]"
+# Testing the first letters spares most words the whole list.
+_NUMBER_OPENING = "".join(f"[{''.join(sorted({word[place] for word in NUMBER_WORDS}))}]" for place in range(3))
+_NUMBER_WORD = rf"(?i:(?={_NUMBER_OPENING})(?:{'|'.join(NUMBER_WORDS)}))(?!{_LETTER})"
+_NUMBER_PHRASE = (
+    rf"{_DIGITS}(?: (?i:hundred|thousand|million|billion|dozen)\b){{1,3}}"
+    rf"|{_NUMBER_WORD}(?:(?:[ -]|(?<=(?i:hundred|thousand|illion)) (?i:and) ){_NUMBER_WORD}){{1,24}}"
+)
+_CAPITALISED = rf"\p{{Lu}}\p{{Ll}}{_LETTER}*+"
+# Up to four capitalised words, with no punctuation between them, are one name. A word with four more after it belongs
+# to a title, and keeps its space to show that.
+_PHRASE = rf"{_NUMBER_PHRASE}|{_CAPITALISED}(?: (?=(?:{_CAPITALISED} ){{3}}\p{{Lu}})|(?:[ -]{_CAPITALISED}){{0,3}})"
 
 
 def tokens(text: Column) -> Column:
-    """A text's words, numbers and unit signs, as written."""
-    return find_all(text, _TOKEN)
+    """A text's words, numbers and unit signs, in lower case."""
+    return _folded(find_all(text, _TOKEN))
 
 
-def template(written: Column, *, names: bool = True) -> Column:
-    """One lower-case word or placeholder for each of a text's :func:`tokens`."""
-    spaced = F.array_join(written, " ")
-    words = F.split(F.lower(F.regexp_replace(spaced, _NAME_WORD, NAME) if names else spaced), " ")
+def phrases(text: Column) -> Column:
+    """Like :func:`tokens`, but as written, and a number or a name of several words is one."""
+    return find_all(text, f"{_PHRASE}|{_TOKEN}")
+
+
+def template(written: Column) -> Column:
+    """One lower-case word or placeholder for each of a text's :func:`phrases`."""
+    name = rf"\p{{Lu}}(?<![^\t].)(?<!(?={_NUMBER_WORD}).)\p{{Ll}}[^\t]*+(?<! )"
+    words = _split(F.regexp_replace(F.array_join(written, "\t"), name, NAME))
 
     def typed(word: Column) -> Column:
-        starts_with_digit = word.between("0", ":")
-        return F.when(starts_with_digit | word.isin(NUMBER_WORDS), NUMBER).when(word.isin(_UNITS), UNIT).otherwise(word)
+        # With names gone, only a number can still have several words.
+        is_number = word.between("0", ":") | word.isin(NUMBER_WORDS) | word.contains(" ") | word.contains("-")
+        return F.when(is_number, NUMBER).when(word.isin(_UNITS), UNIT).otherwise(word)
 
     return F.transform(words, typed)
 
@@ -60,27 +81,32 @@ def template(written: Column, *, names: bool = True) -> Column:
 def flag_contamination(
     documents: DataFrame, benchmark: DataFrame, *, window: int = 8, min_tokens: int = 13, min_consistency: float = 0.8
 ) -> DataFrame:
-    """Add ``contaminated``, ``item_ids`` and ``reparameterised`` to every row, judged by its ``text`` alone.
+    """Add ``contaminated``, ``item_ids`` and ``reparameterised`` to every row, judged by its whole ``text`` alone.
 
     ``benchmark`` has ``item_id`` and ``text``. A document holds an item if consistent alignments cover ``min_tokens``
     of it, or all of a shorter one. An alignment is consistent if a share ``min_consistency`` of its slots needs no
-    second replacement for one of the item's values, and half a window of its tokens is unchanged; so an item shorter
-    than that is never found. ``reparameterised`` says that some item was found only with other values.
+    second replacement for one of the item's values, and half a window of its tokens is unchanged. An item shorter than
+    that is held only by a text or a line that has just its tokens, or if it has none, just its signs.
+    ``reparameterised`` says that some item was found only with other values.
 
-    Null and empty texts, on either side, match nothing. Repeated rows get equal results, and repeated items count
-    once. An item without an id shows as a null in ``item_ids``. Input columns with the new names are replaced.
+    Null and blank texts, on either side, match nothing, and very long ones are searched to their end. Repeated rows get
+    equal results, and repeated items count once. An item without an id shows as a null in ``item_ids``. With an empty
+    benchmark all rows are clean, and an empty table stays empty. Input columns with the new names are replaced.
     """
     if window < 2:
         raise ValueError("a window needs at least two tokens")
     text = F.col("text").cast("string")
     text_key = F.xxhash64(text).alias("text_key")
     texts = documents.select(text_key, text.alias("text"))
-    forms = materialize(_item_forms(benchmark, window))
+    items = benchmark.select("item_id", text.alias("text")).where(text.rlike(r"\S"))
+    is_short = F.size(tokens(text)) < max(window // 2, 2)
+    forms = materialize(_item_forms(items.where(~is_short), window, min_tokens))
     alignments = materialize(_alignments(texts, forms, window))
 
-    suspects = lookup_join(texts, alignments.select("text_key").distinct(), "text_key", "left_semi").distinct()
-    suspects = suspects.select("text_key", _folded(tokens(F.col("text"))).alias("found"))
-    checked = _check_slots(lookup_join(alignments, forms, "form").join(suspects, "text_key"))
+    with_slots = alignments.where("masked").select("text_key").distinct()
+    suspects = lookup_join(texts, with_slots, "text_key", "left_semi").distinct()
+    suspects = suspects.select("text_key", _folded(phrases(text)).alias("found"))
+    checked = _check_slots(lookup_join(alignments.drop("masked"), forms, "form").join(suspects, "text_key", "left"))
     consistent = F.col("slots") - F.col("conflicts") >= min_consistency * F.col("slots")
     held = (
         checked.where(consistent & (F.size("covered") - F.col("changed") >= window // 2))
@@ -90,8 +116,10 @@ def flag_contamination(
         .groupBy("text_key", "form", "item_id", "reach")
         .agg(F.count("*").alias("tokens"), (F.max("changed") > 0).alias("changed"))
         .where(F.col("tokens") >= F.least("reach", F.lit(min_tokens)))
+        .select("text_key", "item_id", (F.col("tokens") / F.col("reach")).alias("share"), "changed")
+        .union(_whole_lines(texts, items.where(is_short)).select("text_key", "item_id", F.lit(1.0), F.lit(False)))
         .groupBy("text_key", "item_id")
-        .agg(F.min_by("changed", F.struct(-F.col("tokens"), "changed")).alias("changed"))
+        .agg(F.min_by("changed", F.struct(-F.col("share"), "changed")).alias("changed"))
         .groupBy("text_key")
         .agg(F.array_sort(F.collect_list(F.struct("item_id"))).alias("items"), F.max("changed").alias("changed"))
     )
@@ -104,70 +132,115 @@ def flag_contamination(
     )
 
 
+def _split(joined: Column) -> Column:
+    return F.split(F.lower(F.replace(joined, F.lit(" \t"), F.lit("\t"))), "\t")
+
+
 def _folded(written: Column) -> Column:
-    return F.split(F.lower(F.array_join(written, " ")), " ")
+    return _split(F.array_join(written, "\t"))
+
+
+def _whole_lines(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """``text_key`` and ``item_id`` wherever a text, or one of its lines, is nothing but an item."""
 
+    def wording(line: Column) -> Column:
+        words = F.nullif(F.array_join(tokens(F.upper(line)), " "), F.lit(""))
+        return F.xxhash64(F.coalesce(words, F.regexp_replace(line, r"\s", ""))).alias("wording")
 
-def _item_forms(benchmark: DataFrame, window: int) -> DataFrame:
-    """Each item's templates, with the ``starts`` of the windows to look for and the number of tokens they ``reach``.
+    wanted = materialize(items.select("item_id", wording(F.col("text"))).distinct())
+    texts = texts.limit(0) if wanted.isEmpty() else texts
+    lines = texts.select("text_key", F.explode(F.array_append(F.split("text", r"\R"), F.col("text"))).alias("line"))
+    return lookup_join(lines.select("text_key", wording(F.col("line"))), wanted, "wording")
 
-    The second template leaves names as words, and finds copies whose case was changed. A window that is mostly slots
-    would match any table of figures, so it is used only if the item has no better one. The literal forms have no
-    slots, so all their windows are used.
+
+def _item_forms(items: DataFrame, window: int, min_tokens: int) -> DataFrame:
+    """Each item's templates, with the ``starts`` of the windows to look for, their ``reach`` and the tokens ``needed``.
+
+    The ``masked`` ones are of the item as it is and in either case, in which names are mere words. Upper case also
+    spells some letters anew, such as ß as SS. A window that is mostly slots would match any table of figures, so it is
+    used only if the item has no better one. The other templates are literal, so all their windows are used.
     """
-    written = F.col("written")
-    items = benchmark.select("item_id", tokens(F.col("text").cast("string")).alias("written"))
-    # Upper case and back spells some letters anew, such as ß as ss.
-    respelled = F.transform(written, lambda token: F.upper(token))
-    variants = [(written, True), (written, False), (respelled, False)]
-    masked = [(spelling, template(spelling, names=names)) for spelling, names in variants]
-    literal = [(spelling, _folded(spelling)) for spelling in (written, respelled)]
+
+    def form(masked: bool, values: Column, words: Column) -> Column:
+        return F.struct(F.lit(masked).alias("masked"), values.alias("values"), words.alias("template"))
+
+    spelling = F.col("spelling")
+    both = form(True, _folded(phrases(spelling)), template(phrases(spelling))), form(False, *[tokens(spelling)] * 2)
     forms = (
-        F.struct(_folded(spelling).alias("values"), words.alias("template")) for spelling, words in masked + literal
+        items.select("item_id", F.explode(F.array("text", F.lower("text"), F.upper("text"))).alias("spelling"))
+        .select("item_id", F.inline(F.array(*both)))
+        .where(F.size("template") >= window // 2)
+        .distinct()
     )
-    items = items.where(F.size(written) >= window // 2).select("item_id", F.inline(F.array(*forms))).distinct()
-
     width = F.least(F.size("template"), F.lit(window))
     places = F.sequence(F.lit(0), F.size("template") - width)
 
     def fixed_words(start: Column) -> Column:
         return F.size(F.filter(F.slice("template", start + 1, width), lambda token: ~token.isin(*SLOTS)))
 
-    needed = F.least(F.array_max(F.transform(places, fixed_words)), F.lit(window // 2))
-    starts = let(needed, lambda least: F.filter(places, lambda start: fixed_words(start) >= least))
-    items = items.withColumns({"form": F.xxhash64("item_id", "values", "template"), "width": width, "starts": starts})
-    return items.withColumn("reach", F.size(_covered("starts")))
+    enough = F.least(F.array_max(F.transform(places, fixed_words)), F.lit(window // 2))
+    starts = let(enough, lambda least: F.filter(places, lambda start: fixed_words(start) >= least))
+    key = F.xxhash64("item_id", "masked", "values", "template")
+    forms = forms.withColumns({"form": key, "width": width, "starts": starts})
+    reach = F.size(_covered("starts"))
+    return forms.withColumns({"reach": reach, "needed": F.least(reach, F.lit(min_tokens))})
 
 
-def _covered(starts: str) -> Column:
+def _covered(starts: Column | str) -> Column:
     return F.array_distinct(F.flatten(F.transform(starts, lambda start: F.sequence(start, start + F.col("width") - 1))))
 
 
-def _alignments(texts: DataFrame, forms: DataFrame, window: int) -> DataFrame:
-    """For each text, item form and ``offset`` between them, the starts of the item's windows that are ``met``."""
-    widths = [width for (width,) in forms.select("width").distinct().collect()] or [window]
+def _word_hashes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
+def _window_hash(masked: Column, hashes: str, start: str, width: int) -> Column:
+    return F.xxhash64(masked, F.lit(width), *(F.get(hashes, F.col(start) + step) for step in range(width)))
+
+
+def _item_windows(forms: DataFrame, widths: list[int]) -> DataFrame:
+    """Each ``form``, ``start`` and ``window``, and whether that ``is_key``. Any match includes a key window."""
+    own_hash = (F.when(F.col("width") == n, _window_hash(F.col("masked"), "hashes", "start", n)) for n in widths)
+    windows = forms.withColumn("hashes", _word_hashes(F.col("template"))).withColumn("start", F.explode("starts"))
+    windows = materialize(windows.select("form", "width", "needed", "start", F.coalesce(*own_hash).alias("window")))
+    shared = windows.groupBy("window").count().where(F.col("count") > 1)
+    commonest_first = F.sort_array(F.collect_list(F.struct("count", "start", "window")), asc=False).alias("windows")
+    listed = lookup_join(windows, shared, "window", "left").groupBy("form", "width", "needed").agg(commonest_first)
 
-    def window_hash(start: str, width: int, name: str = "hashes") -> Column:
-        return F.xxhash64(*(F.get(name, F.col(start) + step) for step in range(width)))
+    def cover_too_little(count: Column) -> Column:
+        return F.size(_covered(F.slice("windows.start", 1, count))) < F.col("needed")
 
-    def hashes(words: Column, name: str = "hashes") -> Column:
-        return F.transform(words, lambda word: F.xxhash64(word)).alias(name)
+    passed_over = F.size(F.filter(F.sequence(F.lit(1), F.col("needed")), cover_too_little)).alias("passed_over")
+    each = listed.select("form", "windows", passed_over).select("form", "passed_over", F.posexplode("windows"))
+    return each.select("form", "col.start", "col.window", (F.col("pos") >= F.col("passed_over")).alias("is_key"))
 
-    own_hash = F.coalesce(*(F.when(F.col("width") == width, window_hash("start", width)) for width in widths))
-    index = forms.select("form", "width", hashes(F.col("template")), "starts")
-    index = index.withColumn("start", F.explode("starts")).select(own_hash.alias("window"), "form", "start")
-    written = F.col("written")
-    either = F.array(*(window_hash("place", width, name) for name in ("hashes", "plain") for width in widths))
-    # An outer generator keeps Spark from adding a filter that would build each template a second time.
+
+def _alignments(texts: DataFrame, forms: DataFrame, window: int) -> DataFrame:
+    """For each text, item form and ``offset`` between them, the starts of the item's windows that are ``met``.
+
+    A pair whose windows cover too little of the item, even if all are consistent, is left out.
+    """
+    widths = [width for (width,) in forms.select("width").distinct().collect()] or [window]
+    index, text = materialize(_item_windows(forms, widths)), F.col("text")
+    hashes = {"plain": _word_hashes(tokens(text)), "typed": _word_hashes(template(phrases(text)))}
+    either = (_window_hash(F.lit(name == "typed"), name, "place", width) for name in hashes for width in widths)
+    # An outer generator keeps Spark from adding a filter that would tokenize each text a second time.
     windows = (
-        texts.select("text_key", tokens(F.col("text")).alias("written"))
-        .select("text_key", hashes(template(written)), hashes(_folded(written), "plain"))
-        .select("text_key", "hashes", "plain", F.posexplode_outer("hashes").alias("place", "first"))
-        .withColumn("window", F.explode_outer(either))
-        .select("text_key", "place", "window")
+        texts.select("text_key", *(column.alias(name) for name, column in hashes.items()))
+        .select("text_key", *hashes, F.posexplode_outer("plain").alias("place", "first"))
+        .select("text_key", "place", F.explode_outer(F.array(*either)).alias("window"))
     )
-    met = lookup_join(windows, index, "window").withColumn("offset", F.col("place") - F.col("start"))
-    return met.groupBy("text_key", "form", "offset").agg(F.collect_set("start").alias("met"))
+    hits = materialize(lookup_join(windows, index.select("window").distinct(), "window", "left_semi"))
+    pairs = lookup_join(hits, index.where("is_key"), "window").select("text_key", "form").distinct()
+    met = lookup_join(pairs, index, "form").join(hits, ["text_key", "window"])
+    aligned = met.groupBy("text_key", "form", (F.col("place") - F.col("start")).alias("offset"))
+    aligned = materialize(aligned.agg(F.collect_set("start").alias("met")))
+
+    starts = aligned.select("text_key", "form", F.explode("met").alias("start"))
+    at_any_offset = starts.groupBy("text_key", "form").agg(F.collect_set("start").alias("met"))
+    judged = lookup_join(at_any_offset, forms.select("form", "masked", "width", "needed"), "form")
+    enough = judged.where(F.size(_covered("met")) >= F.col("needed")).select("text_key", "form", "masked")
+    return aligned.join(enough, ["text_key", "form"])
 
 
 def _check_slots(alignments: DataFrame) -> DataFrame:

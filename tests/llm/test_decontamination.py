@@ -1,6 +1,8 @@
 """The benchmark questions here are made up for the tests."""
 
 import re
+from collections import defaultdict
+from itertools import product
 from random import Random
 
 import pytest
@@ -11,7 +13,8 @@ from geoterms.operators.joins import BROADCAST_LIMIT_SETTING
 from geoterms.session import session_settings
 from geoterms.sources.dataset import load
 from tests.compare import rows_of
-from tests.llm.corpus import documents, prose, with_clashes
+from tests.llm.corpus import documents, prose, with_clashes, words
+from tests.work import measured
 
 QUESTION = "{} buys {} {} of flour and gives {} {} of it to {}. How much of the flour does {} still have afterwards?"
 ORIGINAL = QUESTION.format("Alice", 12, "kg", 5, "kg", "Bob", "Alice")
@@ -20,6 +23,7 @@ ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, PASSAGE), (3, "why do cats purr loudl
 ITEMS += [(None, "an item that has no id at all"), (7, "sum 1 2 3 4 5 6 7 8 9 10 11 12 13 14")]
 FIGURES = "Oslo 12 km Bergen 30 km Narvik 45 km Bodo 7 km Alta 9 km"
 ITEMS += [(8, "What is the capital of France?"), (9, f"which of these roads is the longest one: {FIGURES}")]
+ITEMS += [(10, "name three rivers"), (11, "?=")]
 CLEAN, VERBATIM, CHANGED = (False, (), False), (True, (1,), False), (True, (1,), True)
 
 CASES = {
@@ -35,7 +39,15 @@ CASES = {
     "short overlap": (" ".join(PASSAGE.split()[:12]), CLEAN),
     "two items": (f"{PASSAGE} {ORIGINAL}", (True, (1, 2), False)),
     "short item": ("tell me why do cats purr loudly now", (True, (3,), False)),
-    "too short an item": ("yes", CLEAN),
+    "very short item as a text": ("yes", (True, (4,), False)),
+    "very short item as a line": ("a quiz\r\n Name three rivers!\nand more", (True, (10,), False)),
+    "very short item over lines": ("name three\nrivers", (True, (10,), False)),
+    "very short item within a line": ("yes, do name three rivers", CLEAN),
+    "item without tokens": ("so\n ?= \n", (True, (11,), False)),
+    "long numbers": (QUESTION.format("Al", "twenty-five", "g", "two hundred and one", "g", "Bo", "Al"), CHANGED),
+    "names of several words": (QUESTION.format("Mary Ann", "2 million", "g", 5, "g", "Jean-Luc", "Mary Ann"), CHANGED),
+    "other name before capitals": ("What is the capital of Spain? A) Paris B) Rome", (True, (8,), True)),
+    "unchanged end in title case": (QUESTION.format("Alice", 7, "kg", 2, "kg", "Bob", "Alice").title(), VERBATIM),
     "item without id": ("an item that has no id at all", (True, (None,), False)),
     "table of figures": ("sum " + " ".join(map(str, range(100, 400))), CLEAN),
     "short item before capitals": ("What is the capital of France? A) Paris B) Rome", (True, (8,), False)),
@@ -68,6 +80,69 @@ def test_null_and_repeated_ids_with_a_benchmark_too_large_to_broadcast(spark):
         assert flagged(spark, [ORIGINAL, "clean", ORIGINAL], ids=[None, 1, 1]) == [VERBATIM, CLEAN, VERBATIM]
 
 
+FILLERS = {
+    "<name>": ["Alice", "Bob", "Mary Ann", "Jean-Luc Picard"],
+    "<number>": ["7", "3.5", "twenty-five", "one hundred and two", "4 million"],
+    "<unit>": ["kg", "miles", "$"],
+}
+
+
+def holds(document, item):
+    """Compare two lists of (template word, written value) window by window, at every offset."""
+    usable = [at for at in range(len(item) - 7) if sum(word in FILLERS for word, _ in item[at : at + 8]) <= 4]
+    aligned, covered = defaultdict(set), set()
+    for start, place in product(usable, range(len(document) - 7)):
+        if all(item[start + step][0] == document[place + step][0] for step in range(8)):
+            aligned[place - start].update(range(start, start + 8))
+    for offset, places in aligned.items():
+        bound = [(item[place][1], document[place + offset][1]) for place in places if item[place][0] in FILLERS]
+        conflicts, changed = len(set(bound)) - len(dict(bound)), sum(old != new for old, new in bound)
+        if len(bound) - conflicts >= 0.8 * len(bound) and len(places) - changed >= 4:
+            covered |= places
+    return len(covered) >= 13
+
+
+def test_random_reparameterisations_agree_with_a_plain_template_and_slot_matcher(spark):
+    random = Random(2)
+
+    def question():
+        kinds = [kind for _ in range(7) for kind in (*words(random, random.randint(1, 3)), random.choice([*FILLERS]))]
+        return [(kind, random.choice(FILLERS.get(kind, [kind])[:2])) for kind in kinds]
+
+    def variant(item):
+        values = {value: random.choice(FILLERS.get(kind, [value])) for kind, value in item}
+        careless = random.random() < 0.4
+        parts = [(kind, random.choice(FILLERS.get(kind, [old])) if careless else values[old]) for kind, old in item]
+        if random.random() < 0.4:
+            parts.insert(random.randrange(len(parts)), ("also", "also"))
+        return question()[:3] + [("so", "so")] + random.choice([parts, parts, item])[random.randrange(10) :]
+
+    def written(parts):
+        return " ".join(value for _, value in parts)
+
+    def plain(parts):
+        return [(token, token) for token in re.findall(r"[a-z]+|[\d.]+|\$", written(parts).lower())]
+
+    def is_held(item, text):
+        names_as_words = [word for part in item for word in (plain([part]) if part[0] == "<name>" else [part])]
+        return holds(text, item) or holds(text, names_as_words) or holds(plain(text), plain(item))
+
+    items = [question() for _ in range(12)]
+    texts = [variant(random.choice(items)) for _ in range(200)]
+    expected = [tuple(n for n, item in enumerate(items) if is_held(item, text)) for text in texts]
+    assert 50 < sum(map(bool, expected)) < 170
+    assert [ids for _, ids, _ in flagged(spark, map(written, texts), list(enumerate(map(written, items))))] == expected
+
+
+def test_a_stem_that_all_items_and_documents_share_pairs_none_of_them(spark):
+    random, stem = Random(3), "which of the following statements is most likely true"
+    items = [(n, f"{stem} {' '.join(words(random, 2, 'bb')).replace(' ', '')}q {prose(random, 8)}") for n in range(400)]
+    texts = [f"{stem} {prose(random, 9, 'cc')}" for _ in range(800)] + [" ".join(items[5][1].split()[:13])]
+    with measured(spark) as work:
+        assert flagged(spark, texts, items) == [CLEAN] * 800 + [(True, (5,), False)]
+    assert work["shuffled"] < len(items) * len(texts) / 5
+
+
 def test_empty_tables(spark):
     assert flagged(spark, []) == []
     assert flagged(spark, [ORIGINAL], items=[]) == [CLEAN]
