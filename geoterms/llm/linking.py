@@ -3,7 +3,8 @@
 A group is dealt into blocks of bounded weight. Each block is first searched on its own, which connects a crowd of
 mutual matches at linear cost. Where a group was split and is still in several parts, the members outside its largest
 part are then held against all others, one pair of blocks (a *tile*) at a time. So no link is lost, and a task returns
-only a spanning forest.
+only a spanning forest. Tiles would be quadratic for a group that stays *scattered*, with many blocks outside its
+largest part, so such groups are handed back to the caller.
 """
 
 from __future__ import annotations
@@ -30,14 +31,22 @@ TILE = ["group", "probe_block", "target_block"]
 # A row's side in its tile.
 PROBE, BOTH, TARGET = range(3)
 
+_MOST_PROBE_BLOCKS = 2
+
 
 def link_groups(
-    members: DataFrame, payloads: DataFrame, matcher: Callable[[pa.RecordBatch], Matcher], *, block_weight: int
+    members: DataFrame,
+    payloads: DataFrame,
+    matcher: Callable[[pa.RecordBatch], Matcher],
+    *,
+    block_weight: int,
+    link_scattered: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for every node that is not itself a root.
 
     ``members`` has the integers ``group``, ``node`` and ``weight``. ``payloads`` has ``node`` and the columns that
-    ``matcher`` reads. Both are read more than once.
+    ``matcher`` reads. Both are read more than once. ``link_scattered`` takes the members of scattered groups, each with
+    the ``part`` that it is in so far, and gives their further links.
     """
 
     def blocks(weight: Column, count: Column) -> Column:
@@ -65,13 +74,13 @@ def link_groups(
         blocks(F.sum("weight"), F.sum("count")).alias("target_blocks"),
     )
     unsettled = materialize(unsettled.where(F.col("probe_blocks") > 0))
-    if unsettled.isEmpty():
-        return roots
-
+    is_scattered = (F.col("probe_blocks") > _MOST_PROBE_BLOCKS) & F.lit(link_scattered is not None)
+    kinds = [scattered for (scattered,) in unsettled.select(is_scattered).distinct().collect()]
     outside = F.col("part") != F.col("largest")
-    merges = components(probe_tiles(lookup_join(parted, unsettled, "group"), outside, "part"))
-    moved = lookup_join(roots, merges.toDF("root", "new_root"), "root", "left")
-    return materialize(moved.select("node", F.coalesce("new_root", "root").alias("root")).union(merges))
+    for scattered in kinds:
+        rest = lookup_join(parted, unsettled.where(is_scattered == scattered), "group")
+        roots = roots.union(link_scattered(rest) if scattered else components(probe_tiles(rest, outside, "part")))
+    return connected_components(roots) if kinds else roots
 
 
 def probe_tiles(members: DataFrame, is_probe: Column, *keep: str) -> DataFrame:

@@ -7,6 +7,9 @@ precisely for similar sets. Here 64 bytes stand in for a kilobyte of samples.
 1. Documents with equal shingle sets become one node.
 2. Nodes that share a band of samples are compared by their sketches, and those that pass form candidate clusters.
 3. Only the texts in such clusters are read again, and their links are confirmed on the full sets.
+
+Pages of one template can be too alike for a sketch to tell apart, and yet below the threshold. Within a cluster, a
+:mod:`~geoterms.llm.prefix_filter` rules such pairs out exactly, without looking at them.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +28,7 @@ from pyspark.sql import functions as F
 from geoterms.llm.batches import Batches, bounds_of, chunks, from_binary, to_binary, to_lists
 from geoterms.llm.linking import Matcher, link_groups
 from geoterms.llm.passes import limit_batch_bytes, stage
+from geoterms.llm.prefix_filter import PrefixFilter, prefix_buckets
 from geoterms.llm.texts import scramble, split_words
 from geoterms.operators.joins import broadcast_if_small, lookup_join
 from geoterms.session import materialize, ship_with_tasks
@@ -35,6 +40,8 @@ _BAND_MISS_RATE = 1e-5
 _SCREEN_DEVIATIONS = 5
 # A text counts for its bytes plus these, so that a block is bounded in both rows and bytes.
 _TEXT_WEIGHT = 4096
+# So many comparisons of a row may fail before its other candidates go through the prefix filter.
+_DIRECT_FAILURES = 4
 
 
 @dataclass(frozen=True)
@@ -116,6 +123,13 @@ class OddSketcher:
                 "bands": to_lists(keys, steps * bands),
             })
 
+    def list_shingles(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """The rows with their ``shingles`` in place of their ``text``."""
+        for chunk in chunks(batches):
+            sets = self.shingle_sets(chunk["text"])
+            shingles = to_lists(np.concatenate(sets).view(np.int64), bounds_of([len(each) for each in sets]))
+            yield chunk.drop_columns(["text"]).append_column("shingles", shingles)
+
     def screen(self, batch: pa.RecordBatch) -> Matcher:
         """Match rows whose sketches allow the threshold."""
         sketches, limit = _sketch_words(batch), self.max_differing_bits
@@ -126,16 +140,20 @@ class OddSketcher:
         sketches, limit = _sketch_words(batch), self.max_differing_bits
         sets = [shingles for chunk in chunks([batch]) for shingles in self.shingle_sets(chunk["text"])]
         sizes = np.array([len(shingles) for shingles in sets])
+        prefixes = cache(lambda: PrefixFilter(sets, self.percent))
 
         def matches(row: int, others: np.ndarray, parts: np.ndarray) -> np.ndarray:
             differing = _differing_bits(sketches, row, others)
             smaller, larger = np.minimum(sizes[others], sizes[row]), np.maximum(sizes[others], sizes[row])
             possible = np.flatnonzero((differing <= limit) & (100 * smaller >= self.percent * larger))
             possible = possible[np.argsort(differing[possible])]
-            linked = set()
-            for other, part in zip(others[possible].tolist(), parts[possible].tolist()):
-                if part not in linked and self._similar(sets[row], sets[other]):
+            linked, failures = set(), 0
+            while len(possible):
+                other, part, possible = others[possible[0]], parts[possible[0]], possible[1:]
+                if part in linked or self._similar(sets[row], sets[other]):
                     linked.add(part)
+                elif (failures := failures + 1) == _DIRECT_FAILURES:
+                    possible = possible[prefixes().may_link(row, others[possible])]
             return np.array(list(linked), np.int64)
 
         return matches
@@ -172,7 +190,8 @@ def near_duplicate_groups(
     Every link is confirmed on whole texts, and one at the very threshold is missed about once in 100,000 times.
 
     A null or blank text has no shingles and no links. A row without an id has a null component and is kept. Rows that
-    repeat an id each get a result, and count as one document. A task compares two blocks of about ``block_rows``.
+    repeat an id each get a result, and count as one document. An empty table gives an empty result. A task compares two
+    blocks of about ``block_rows``.
     """
     limit_batch_bytes(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -188,17 +207,13 @@ def near_duplicate_groups(
     )
     nodes = stage(nodes, "distinct-signatures")
 
-    sketches = nodes.select("node", "sketch")
-    candidates = link_groups(_shared_buckets(nodes), sketches, sketcher.screen, block_weight=block_rows)
+    sketches, bands = nodes.select("node", "sketch"), nodes.select(F.explode("bands").alias("group"), "node")
+    buckets = _shared_buckets(bands).withColumn("weight", F.lit(1))
+    candidates = link_groups(buckets, sketches, sketcher.screen, block_weight=block_rows, link_scattered=_as_one)
     clusters = candidates.union(candidates.select("root", "root").distinct()).toDF("node", "group")
     clusters = materialize(clusters.join(nodes.select("node", "weight", "sketch"), "node"))
     suspects = texts.toDF("node", "text").join(broadcast_if_small(clusters.select("node", "sketch")), "node")
-    roots = link_groups(
-        clusters.drop("sketch"),
-        stage(suspects.distinct(), "candidate-texts"),
-        sketcher.confirm,
-        block_weight=block_rows * _TEXT_WEIGHT,
-    )
+    roots = _confirmed(clusters.drop("sketch"), stage(suspects.distinct(), "candidate-texts"), sketcher, block_rows)
 
     copied = nodes.where(F.col("copies") > 1).select("fingerprint", "node")
     members = lookup_join(signed.select("doc_id", "n_shingles", "fingerprint"), copied, "fingerprint", "left")
@@ -221,10 +236,27 @@ def drop_near_duplicates(documents: DataFrame, sketcher: OddSketcher = OddSketch
     return ordinary.select("row.*").union(chosen.select("row.*"))
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """The members of band buckets that hold several nodes. Of buckets with the very same members, one is enough."""
-    members = nodes.select(F.explode("bands").alias("group"), "node")
+def _shared_buckets(members: DataFrame) -> DataFrame:
+    """The rows of ``group`` and ``node`` whose group has several. Of groups with the same members, one is enough."""
     buckets = members.groupBy("group").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("digest"))
     shared = buckets.where(F.col("size") > 1).groupBy("size", "digest").agg(F.min("group").alias("group"))
-    chosen = lookup_join(members, materialize(shared.select("group")), "group", "left_semi")
-    return materialize(chosen).withColumn("weight", F.lit(1))
+    return materialize(lookup_join(members, materialize(shared.select("group")), "group", "left_semi"))
+
+
+def _as_one(members: DataFrame) -> DataFrame:
+    """Links that make each group one cluster of candidates, for the prefix filter to take apart."""
+    least = materialize(members.groupBy("group").agg(F.min("node").alias("root")))
+    return lookup_join(members, least, "group").select("node", "root")
+
+
+def _confirmed(clusters: DataFrame, texts: DataFrame, sketcher: OddSketcher, block_rows: int) -> DataFrame:
+    """The components of the true links. A cluster that stays scattered is regrouped by the shingles of its prefixes."""
+    block_weight = block_rows * _TEXT_WEIGHT
+
+    def link_by_prefixes(members: DataFrame) -> DataFrame:
+        rows = members.join(texts, "node").select("group", "node", "part", "text").hint("rebalance")
+        sets = rows.mapInArrow(sketcher.list_shingles, "group LONG, node LONG, part LONG, shingles ARRAY<LONG>")
+        buckets = _shared_buckets(prefix_buckets(sets, sketcher.percent)).join(members.select("node", "weight"), "node")
+        return link_groups(materialize(buckets), texts, sketcher.confirm, block_weight=block_weight)
+
+    return link_groups(clusters, texts, sketcher.confirm, block_weight=block_weight, link_scattered=link_by_prefixes)

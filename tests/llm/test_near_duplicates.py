@@ -8,9 +8,11 @@ import pytest
 
 from geoterms.llm import reports
 from geoterms.llm.near_duplicates import OddSketcher, drop_near_duplicates, near_duplicate_groups
+from geoterms.llm.prefix_filter import PrefixFilter
 from geoterms.sources.dataset import load
 from tests.compare import rows_of
 from tests.llm.corpus import documents, prose, with_clashes, words
+from tests.work import measured
 
 
 def shingles(text, width):
@@ -52,6 +54,31 @@ def test_crowds_chains_and_pairs_near_the_threshold_agree_with_brute_force(spark
     assert rows_of(near_duplicate_groups(documents(spark, texts), block_rows=block_rows)) == brute_force(texts, 5)
 
 
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_the_prefix_filter_passes_every_link(percent):
+    random = Random(percent)
+    sets = [set(random.sample(range(14), random.randint(1, 12))) | {100 + n * (n % 3 == 0)} for n in range(400)]
+    prefixes, rows = PrefixFilter([np.array(sorted(each)) for each in sets], percent), np.arange(len(sets))
+    passed = np.array([prefixes.may_link(row, rows) for row in rows])
+    linked = np.array([[a is not b and 100 * len(a & b) >= percent * len(a | b) for b in sets] for a in sets])
+    assert linked.any() and passed[linked].all() and passed.mean() < 0.5
+
+
+def test_pages_of_one_template_cost_work_in_proportion_and_keep_their_true_links(spark):
+    random = Random(4)
+    template = prose(random, 89, "bb")
+
+    def shuffled_rows(count):
+        pages = [f"{template} {' '.join(f'{page}-{n}' for n in range(15))}" for page in range(count)]
+        twins = [f"{page} more" for page in pages[:20]]
+        with measured(spark) as work:
+            found = near_duplicate_groups(documents(spark, pages + twins), block_rows=16).select("component_id")
+            assert [group for (group,) in rows_of(found)] == sorted([*range(count), *range(20)])
+        return work["shuffled"]
+
+    assert shuffled_rows(4_000) < 5 * shuffled_rows(1_000)
+
+
 def test_odd_texts_and_the_exact_threshold(spark):
     long = prose(Random(2), 300_000)
     at_threshold = ["a b c d e f g h", "a b c d e f g h i", "k l m n o p q", "k l m n o p q r"]
