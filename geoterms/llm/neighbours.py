@@ -1,9 +1,13 @@
 """Near-duplicate embeddings by NN-descent (Dong, Charikar and Li, 2011).
 
-Every vector keeps a list of its nearest known neighbours, seeded from the buckets of random hyperplanes. In each pass
-the neighbours and reverse neighbours of a vector are introduced to each other, and lists take what improves them. A
-list is saturated when even its last entry reaches the threshold; it is then enlarged to hold all that do. Once lists
-stop changing, recall is audited against an exact search, and too low a figure brings fresh seeds.
+Every vector keeps a list of its nearest known neighbours, seeded from the buckets of a few tables of random
+hyperplanes. In each pass the neighbours and reverse neighbours of a vector are introduced to each other, and lists take
+what improves them. A list is saturated when even its last entry reaches the threshold; it is then enlarged to hold all
+that do. Once the entries at the threshold stop changing, recall is audited, and too low a figure brings fresh seeds.
+
+The audit's cost per row is fixed, however rare duplicates are. A sample of vectors is held against all others. And
+another sample gets *twins*: made-up vectors at the very threshold, which is the hardest case. Twins are searched for
+like any vector, but they have no ``copies``, and their cosines are capped just short of a link.
 
 Listing all links of a large crowd would take room in the square of its size. So a list that outgrows its greatest size
 is marked as overflowing, and the links among such vectors are counted exactly by :mod:`geoterms.llm.vectors`. Each
@@ -18,17 +22,18 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoterms.llm.batches import Batches, whole_groups
 from geoterms.llm.linking import PROBE, TILE, probe_tiles
-from geoterms.llm.passes import stage
+from geoterms.llm.passes import add_up, stage
 from geoterms.llm.vectors import crowd_degrees, unit_rows
 from geoterms.operators.components import connected_components
 from geoterms.operators.joins import lookup_join
@@ -37,19 +42,20 @@ from geoterms.session import materialize, ship_with_tasks
 ship_with_tasks(__name__)
 
 _EDGES = "node BIGINT, neighbour BIGINT, cosine DOUBLE, anchor BOOLEAN"
+_POINT = ["node", "copies", "space", "embedding"]
 _TILE = ["space", "group", "low_block", "high_block"]
 _BUCKET_ROWS = 64
-# Seeds are drawn from so many tables that a pair at the threshold shares no bucket with this probability.
-_SEED_MISS_RATE = 0.02
+# The first seeds come from so few tables that a pair at the threshold shares no bucket with this probability.
+_SEED_MISS_RATE = 0.3
+_LEAST_MISS_RATE = 0.01
 # Besides all links, the seed tables together offer a list this many times what it holds.
 _SEED_SURPLUS = 2
-# A pass that changes at most this share of the lists that do not overflow ends the descent.
-_SETTLED_SHARE = 0.001
-# An audit goes on drawing until so many of its vectors have a true link, or none is left to draw.
-_AUDIT_LINKED = 200
-# Further draws double in size up to this, since each one passes through a single process.
-_AUDIT_DRAW_ROWS = 16_384
+# The descent has settled when a pass brings a new link, or twin, to at most this share of the lists that have any.
+_SETTLED_SHARE = 0.01
 _AUDIT_BLOCK_ROWS = 1024
+_AUDIT_TASK_ROWS = 200_000
+# Standard deviations for a one-sided confidence of 95%.
+_CONFIDENCE = 1.645
 
 
 @dataclass(frozen=True)
@@ -57,8 +63,8 @@ class Descent:
     """Settings of the search.
 
     A list holds ``list_size`` neighbours, or up to ``max_list_size`` links, and a pass introduces ``sampled`` new
-    ones. The audit holds ``audit_size`` vectors, drawn by hash, against all others, and more if few of them have a
-    link. A task compares two blocks of about ``block_rows``.
+    ones. The audit plants so many ``twins``, and holds ``audit_size`` overflowing vectors and as many others against
+    all; these are drawn by hash. A task compares two blocks of about ``block_rows``.
     """
 
     threshold: float = 0.93
@@ -67,6 +73,7 @@ class Descent:
     sampled: int = 4
     target_recall: float = 0.98
     audit_size: int = 2000
+    twins: int = 1000
     max_passes: int = 30
     block_rows: int = 256
 
@@ -76,6 +83,11 @@ class Descent:
         if self.max_list_size < self.list_size:
             raise ValueError("max_list_size must not be below list_size")
 
+    @property
+    def twin_cosine(self) -> float:
+        """What stands for a link of a twin."""
+        return math.nextafter(self.threshold, 0)
+
 
 @dataclass(frozen=True)
 class NeighbourGraph:
@@ -83,23 +95,48 @@ class NeighbourGraph:
 
     ``links`` are the listed ones, as ``node``, ``neighbour`` and ``cosine``. ``nodes`` has each linked ``node``, the
     copies of all its neighbours as ``degree``, and its component's ``root``. ``recall`` is the audit's mean per vector,
-    among the overflowing vectors or among the others, whichever is lower.
+    among the overflowing vectors or among the others, whichever is lower; or if no audited vector has a link, that of
+    the twins. ``twin_recalls`` are the shares of twins found by the first seeds and after each pass. With 95%
+    confidence, a pair at the threshold is found with a probability of at least ``recall_bound``.
     """
 
     links: DataFrame
     nodes: DataFrame
     recall: float
-    passes: int
+    twin_recalls: list[float]
+    recall_bound: float
+    seedings: int
+
+    @property
+    def passes(self) -> int:
+        return len(self.twin_recalls) - 1
+
+
+class _Progress(NamedTuple):
+    changed_share: float
+    twins: int
+    twins_found: int
+
+    @property
+    def recall(self) -> float:
+        return self.twins_found / self.twins if self.twins else 1.0
+
+    @property
+    def recall_bound(self) -> float:
+        """The lower end of Wilson's score interval."""
+        spread = _CONFIDENCE * math.sqrt(self.twins_found * (1 - self.recall) + _CONFIDENCE**2 / 4)
+        return max(self.twins_found + _CONFIDENCE**2 / 2 - spread, 0) / (self.twins + _CONFIDENCE**2)
 
 
 def embedding_duplicates(embeddings: DataFrame, descent: Descent = Descent()) -> DataFrame:
-    """``n_links``, ``component_id``, ``kept`` and ``audited_recall`` for each ``vec_id``.
+    """``n_links``, ``component_id``, ``kept``, ``audited_recall`` and ``recall_bound`` for each ``vec_id``.
 
     Vectors are linked if their ``label`` is equal and the cosine of their ``embedding``, in double precision, reaches
     the threshold. Equal vectors are searched once and are all linked. A component's least id names it and is kept.
 
     A null id or label, and a vector that is null, empty, zero or holds a null or non-finite value, link with nothing.
-    Vectors of different lengths never link. Of rows that repeat an id, the least usable one stands for all.
+    Vectors of different lengths never link. Of rows that repeat an id, the least usable one stands for all. An empty
+    table gives an empty result.
     """
     vector = F.col("embedding")
     finite = F.forall(vector, lambda value: (F.abs(value) < math.inf).eqNullSafe(True))
@@ -123,6 +160,7 @@ def embedding_duplicates(embeddings: DataFrame, descent: Descent = Descent()) ->
         component.alias("component_id"),
         component.eqNullSafe(F.col("vec_id")).alias("kept"),
         F.lit(graph.recall).alias("audited_recall"),
+        F.lit(graph.recall_bound).alias("recall_bound"),
     )
 
 
@@ -133,66 +171,101 @@ def neighbour_graph(points: DataFrame, descent: Descent = Descent()) -> Neighbou
     """
     largest = points.groupBy("space").count().agg(F.max("count")).first()[0] or 1
     bits = max(0, math.ceil(math.log2(largest / _BUCKET_ROWS)))
-    is_link = F.col("cosine") >= descent.threshold
-    graph, recall = _seed(points, None, descent, bits, draw=0), None
+    twins = _plant_twins(points, descent)
+    searched = points.select(*_POINT).union(twins.select(*_POINT))
+    graph, seedings, recall = _seed(searched, None, descent, bits, _SEED_MISS_RATE, draw=0), 1, None
+    twin_recalls = [_progress(graph, twins, descent).recall]
     for number in range(1, descent.max_passes + 1):
         introduced = graph.withColumn("introduced", F.col("introduced") | F.col("sampled"))
-        graph = _merge(introduced, _introductions(points, graph, descent), descent, draw=number)
-        if number == descent.max_passes or _changed_share(graph, descent) <= _SETTLED_SHARE:
+        graph = _merge(introduced, _introductions(searched, graph, descent), descent, draw=number)
+        progress = _progress(graph, twins, descent)
+        twin_recalls.append(recall := progress.recall)
+        if number < descent.max_passes and progress.changed_share > _SETTLED_SHARE:
+            continue
+        if recall >= descent.target_recall:
             nodes = _linked_nodes(points, graph, descent)
-            strata = (points.join(_overflowing(graph, descent), "node", how) for how in ("left_anti", "left_semi"))
-            recall = min(audit_recall(points, nodes, descent, among=stratum, draw=number) for stratum in strata)
-            if recall >= descent.target_recall:
-                return NeighbourGraph(graph.where(is_link).select("node", "neighbour", "cosine"), nodes, recall, number)
-            graph = _seed(points, graph, descent, bits, draw=number)
+            audited = audit_recall(points, nodes, descent, crowded=_overflowing(graph, descent), draw=number)
+            if (recall := recall if audited is None else audited) >= descent.target_recall:
+                links = graph.where(F.col("cosine") >= descent.threshold).select("node", "neighbour", "cosine")
+                return NeighbourGraph(links, nodes, recall, twin_recalls, progress.recall_bound, seedings)
+        # The new tables should leave half as many misses as are allowed.
+        miss_rate = max((1 - descent.target_recall) / (1 - recall) / 2, _LEAST_MISS_RATE)
+        graph, seedings = _seed(searched, graph, descent, bits, miss_rate, draw=number), seedings + 1
     raise RuntimeError(f"the neighbour graph is not settled after {descent.max_passes} passes; recall was {recall}")
 
 
 def audit_recall(
-    points: DataFrame, degrees: DataFrame, descent: Descent, *, among: DataFrame | None = None, draw: int = 0
-) -> float:
-    """The mean share of their true ``degree`` that sampled vectors have, drawn from ``among`` or else all ``points``.
+    points: DataFrame, degrees: DataFrame, descent: Descent, *, crowded: DataFrame | None = None, draw: int = 0
+) -> float | None:
+    """The mean share of their true ``degree`` that sampled vectors have; None if none of them has a true link.
 
-    The sample grows until it holds enough linked vectors. Without any, all were searched, and the recall is 1.
+    The ``crowded`` nodes are sampled apart, and the lower of the two means counts.
     """
-    lots = (points if among is None else among).withColumn("lot", F.xxhash64("node", F.lit(draw)))
-    share = F.least(F.zeroifnull("degree") / F.col("due"), F.lit(1.0))
-    left, size, total, linked = lots, descent.audit_size, 0.0, 0
-    while linked < _AUDIT_LINKED and len(sample := left.orderBy("lot").limit(size).toArrow()):
-        by_space = {space: rest for batch in sample.combine_chunks().to_batches() for space, *rest in _spaces(batch)}
-        shared = points.sparkSession.sparkContext.broadcast(by_space)
-        due = _true_degrees(points, shared, descent.threshold).join(degrees, "node", "left")
-        shares, count = due.agg(F.zeroifnull(F.sum(share)), F.count("*")).first()
-        shared.destroy()
-        total, linked = total + shares, linked + count
-        if len(sample) < size:
-            break
-        left = lots.where(F.col("lot") > int(sample["lot"].to_numpy().max()))
-        size = max(size, min(2 * size, _AUDIT_DRAW_ROWS))
-    return total / linked if linked else 1.0
-
-
-def _true_degrees(points: DataFrame, sample: Broadcast, threshold: float) -> DataFrame:
-    """The degree that is ``due`` to each linked ``node`` of a sample, by an exact search."""
-
-    def count_true_links(batches: Batches) -> Iterator[pa.RecordBatch]:
+    strata = [points] if crowded is None else [points.join(crowded, "node", how) for how in ("left_anti", "left_semi")]
+    drawn = (_draw(rows, descent.audit_size, draw).withColumn("stratum", F.lit(n)) for n, rows in enumerate(strata))
+    sample = reduce(DataFrame.union, drawn).join(degrees.select("node", "degree"), "node", "left").toArrow()
+    if not len(sample):
+        return None
+    [batch], audited = sample.combine_chunks().to_batches(), sample["node"].to_numpy()
+    shared = points.sparkSession.sparkContext.broadcast({space: rest for space, *rest in _spaces(batch)})
+
+    def count_true_links(batches: Batches, due: np.ndarray) -> None:
         for batch in batches:
+            nodes, copies = batch["node"].to_numpy(), batch["copies"].to_numpy()
             for start in range(0, len(batch), _AUDIT_BLOCK_ROWS):
-                for space, nodes, copies, vectors in _spaces(batch.slice(start, _AUDIT_BLOCK_ROWS)):
-                    drawn, _, units = sample.value.get(space, ((), (), ()))
-                    for first in range(0, len(drawn), _AUDIT_BLOCK_ROWS):
-                        audited, queries = (rows[first : first + _AUDIT_BLOCK_ROWS] for rows in (drawn, units))
-                        counts = ((queries @ vectors.T >= threshold) & (audited[:, None] != nodes)) @ copies
-                        yield pa.record_batch({"node": audited[counts > 0], "due": counts[counts > 0]})
-
-    return points.mapInArrow(count_true_links, "node BIGINT, due BIGINT").groupBy("node").agg(F.sum("due").alias("due"))
+                for space, rows, vectors in _spaces(batch.slice(start, _AUDIT_BLOCK_ROWS)):
+                    if space in shared.value:
+                        asking, queries = shared.value[space]
+                        are_two = audited[asking, None] != nodes[start + rows]
+                        due[asking] += ((queries @ vectors.T >= descent.threshold) & are_two) @ copies[start + rows]
+
+    due = add_up(points.coalesce(1 + points.count() // _AUDIT_TASK_ROWS), count_true_links, (len(sample),))
+    shared.destroy()
+    shares = np.minimum(sample["degree"].fill_null(0).to_numpy()[due > 0] / due[due > 0], 1)
+    linked = sample["stratum"].to_numpy()[due > 0]
+    return min((float(shares[linked == stratum].mean()) for stratum in set(linked)), default=None)
+
+
+def _draw(points: DataFrame, size: int, draw: int) -> DataFrame:
+    return points.select(*_POINT).orderBy(F.xxhash64("node", F.lit(draw))).limit(size)
+
+
+def _plant_twins(points: DataFrame, descent: Descent) -> DataFrame:
+    """For a sample of points, each the ``source`` of one: a point in a random direction, just within the threshold."""
+    sources, random = _draw(points, descent.twins, draw=0).toArrow(), np.random.default_rng(0)
+    angle, vectors = 0.999 * math.acos(descent.threshold), []
+    for embedding in sources["embedding"]:
+        [unit] = unit_rows(pa.array([embedding]))
+        aside = random.standard_normal(len(unit))
+        aside -= (aside @ unit) * unit
+        vectors.append(math.cos(angle) * unit + math.sin(angle) * aside / (np.linalg.norm(aside) or 1))
+    precision = pa.float32() if sources["embedding"].type.value_type == pa.float32() else pa.float64()
+    embeddings = pa.array(vectors, pa.list_(pa.float64())).cast(pa.list_(precision))
+    twins = pa.table({"source": sources["node"], "space": sources["space"], "embedding": embeddings})
+    identity = {"node": F.xxhash64(F.lit("twin"), "source"), "copies": F.lit(0)}
+    return points.sparkSession.createDataFrame(twins).withColumns(identity).coalesce(1)
+
+
+def _progress(graph: DataFrame, twins: DataFrame, descent: Descent) -> _Progress:
+    """Judged apart from crowds, whose overflowing lists would drown out the others."""
+    entries = graph.where(F.col("cosine") >= descent.twin_cosine)
+    planted = twins.select("node", "source")
+    lists = entries.join(F.broadcast(planted), "node", "left").groupBy("node", "source").agg(
+        F.count("*").alias("size"),
+        F.max("gained").cast("int").alias("changed"),
+        F.max(F.col("neighbour") == F.col("source")).alias("found"),
+    )
+    # A twin's list is never enlarged, so a full one may have had no room for its source.
+    is_twin = F.isnotnull("source")
+    is_full = F.col("size") >= F.when(is_twin, descent.list_size).otherwise(descent.max_list_size + 1)
+    counts = F.count_if(is_twin & is_full), F.count_if(F.col("found") & ~is_full)
+    changed_share, in_crowds, found = lists.agg(F.avg(F.when(~is_full, F.col("changed"))), *counts).first()
+    return _Progress(changed_share or 0.0, planted.count() - in_crowds, found)
 
 
-def _changed_share(graph: DataFrame, descent: Descent) -> float:
-    """The share of lists that have just gained an entry, link or not. Overflowing lists would drown out the others."""
-    lists = graph.where(F.col("rank").isNotNull()).groupBy("node")
-    lists = lists.agg(F.max("rank").alias("size"), F.max("gained").cast("int").alias("changed"))
-    return lists.where(F.col("size") <= descent.max_list_size).agg(F.avg("changed")).first()[0] or 0.0
+def _capped(cosines: np.ndarray, row_copies: np.ndarray, column_copies: np.ndarray, descent: Descent) -> np.ndarray:
+    of_twin = (row_copies[:, None] == 0) | (column_copies == 0)
+    return np.minimum(cosines, descent.twin_cosine, out=cosines, where=of_twin)
 
 
 def _roots(graph: DataFrame) -> DataFrame:
@@ -219,13 +292,15 @@ def _linked_nodes(points: DataFrame, graph: DataFrame, descent: Descent) -> Data
     return materialize(totals.join(roots, "node", "full").withColumn("root", F.coalesce("root", "node")))
 
 
-def _seed(points: DataFrame, graph: DataFrame | None, descent: Descent, bits: int, *, draw: int) -> DataFrame:
+def _seed(
+    points: DataFrame, graph: DataFrame | None, descent: Descent, bits: int, miss_rate: float, *, draw: int
+) -> DataFrame:
     """The ``graph`` so far, if any, with the neighbours within buckets of ``bits`` random hyperplanes merged in.
 
     Vectors are hashed twice, to size the buckets and to enter them, which is cheaper than joining them to stored keys.
     """
     together = (1 - math.acos(descent.threshold) / math.pi) ** bits
-    tables = math.ceil(math.log(_SEED_MISS_RATE) / math.log1p(-together)) if bits else 1
+    tables = math.ceil(math.log(miss_rate) / math.log1p(-together)) if bits else 1
 
     @F.arrow_udf("array<bigint>")
     def buckets(embeddings: pa.Array) -> pa.Array:
@@ -263,9 +338,9 @@ def _links_across_blocks(points: DataFrame, split: DataFrame, graph: DataFrame,
         F.ceil((F.sum("size") - F.max("crowd")) / descent.block_rows).alias("probe_blocks"),
         F.ceil(F.sum("size") / descent.block_rows).alias("target_blocks"),
     )
-    members = lookup_join(parted, materialize(sizes), "group").join(points.select("node", "embedding"), "node")
+    members = lookup_join(parted, materialize(sizes), "group").join(points.drop("space"), "node")
     is_probe = ~F.col("overflows") | (F.col("part") != F.col("largest"))
-    tiles = probe_tiles(members, is_probe, "part", "overflows", "embedding")
+    tiles = probe_tiles(members, is_probe, "part", "overflows", "copies", "embedding")
     ordered = tiles.repartition(*TILE).sortWithinPartitions(*TILE, "node")
     return ordered.mapInArrow(lambda batches: _probe(batches, descent), _EDGES)
 
@@ -281,12 +356,14 @@ def _probe_edges(tile: pa.RecordBatch, descent: Descent) -> Iterator[tuple]:
     nodes, vectors, is_probe = tile["node"].to_numpy(), unit_rows(tile["embedding"]), tile["side"].to_numpy() == PROBE
     probes, targets = np.flatnonzero(is_probe), np.flatnonzero(~is_probe)
     cosines = np.where(nodes[probes, None] == nodes[targets], -np.inf, vectors[probes] @ vectors[targets].T)
+    copies, overflows = (tile[name].to_numpy(zero_copy_only=False) for name in ("copies", "overflows"))
+    cosines = _capped(cosines, copies[probes], copies[targets], descent)
     linked = cosines >= descent.threshold
 
-    listing = np.flatnonzero(linked.any(axis=1) & ~tile["overflows"].to_numpy(zero_copy_only=False)[probes])
+    listing = np.flatnonzero((cosines >= descent.twin_cosine).any(axis=1) & ~overflows[probes])
     nearest = np.argsort(-cosines[listing], axis=1, kind="stable")[:, : descent.max_list_size + 1]
     best = np.take_along_axis(cosines[listing], nearest, axis=1)
-    rows, ranks = np.nonzero(best >= descent.threshold)
+    rows, ranks = np.nonzero(best >= descent.twin_cosine)
     neighbours = nodes[targets[nearest[rows, ranks]]]
     yield nodes[probes[listing[rows]]], neighbours, best[rows, ranks], np.zeros(len(rows), bool)
 
@@ -312,7 +389,7 @@ def _introductions(points: DataFrame, graph: DataFrame, descent: Descent) -> Dat
     members = _in_blocks(materialize(new.union(old).distinct()).withColumn("space", F.lit(0)), descent)
     tiles = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     floors = graph.where(F.col("rank") == descent.list_size).select("node", F.col("cosine").alias("floor"))
-    vectors = points.select("node", "embedding").join(floors, "node", "left").fillna({"floor": -1.0})
+    vectors = points.drop("space").join(floors, "node", "left").fillna({"floor": -1.0})
     return _local_join(tiles.join(vectors, "node"), descent, offers=descent.list_size)
 
 
@@ -328,19 +405,19 @@ def _local_join(tiles: DataFrame, descent: Descent, *, offers: int) -> DataFrame
     A vector is offered its links there, and of its ``offers`` nearest ones those that are above its ``floor``.
     """
     ends = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
-    rows = tiles.withColumns(ends).select(*_TILE, "block", "node", "embedding", "floor")
+    rows = tiles.withColumns(ends).select(*_TILE, "block", "node", "copies", "embedding", "floor")
     ordered = rows.repartition(*_TILE).sortWithinPartitions(*_TILE, "node")
     return ordered.mapInArrow(lambda batches: _compare(batches, descent, offers), _EDGES)
 
 
 def _compare(batches: Batches, descent: Descent, offers: int) -> Iterator[pa.RecordBatch]:
     for batch, bounds in whole_groups(batches, _TILE):
-        nodes, blocks, floors = (batch[name].to_numpy() for name in ("node", "block", "floor"))
+        nodes, copies, blocks, floors = (batch[name].to_numpy() for name in ("node", "copies", "block", "floor"))
         across = batch["low_block"].to_numpy() != batch["high_block"].to_numpy()
         edges = []
         for start, end in pairwise(bounds):
             vectors = unit_rows(batch["embedding"][start:end])
-            cosines = vectors @ vectors.T
+            cosines = _capped(vectors @ vectors.T, copies[start:end], copies[start:end], descent)
             sides = blocks[start:end] if across[start] else nodes[start:end]
             cosines = np.where(sides[:, None] == sides, -np.inf, np.minimum(cosines, cosines.T))
             edges += _tile_edges(nodes[start:end], cosines, floors[start:end], descent, offers)
@@ -359,7 +436,7 @@ def _tile_edges(
     nearest = np.argsort(-cosines, axis=1, kind="stable")[:, : descent.max_list_size + 1]
     best = np.take_along_axis(cosines, nearest, axis=1)
     improves = (best > floors[:, None]) & (np.arange(best.shape[1]) < offers)
-    rows, ranks = np.nonzero(improves | (best >= descent.threshold))
+    rows, ranks = np.nonzero(improves | (best >= descent.twin_cosine))
     yield nodes[rows], nodes[nearest[rows, ranks]], best[rows, ranks], np.zeros(len(rows), bool)
     yield from _anchors(nodes, cosines >= descent.threshold)
 
@@ -401,8 +478,9 @@ def _merge(graph: DataFrame | None, offers: DataFrame, descent: Descent, *, draw
     return stage(lists.where(rank.isNotNull() | F.col("anchor")).withColumn("sampled", drawn & waiting), "neighbours")
 
 
-def _spaces(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+def _spaces(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each space of a batch, its rows, and their unit vectors."""
     spaces = batch["space"].to_numpy()
     for space in np.unique(spaces):
-        rows = batch.filter(spaces == space)
-        yield int(space), rows["node"].to_numpy(), rows["copies"].to_numpy(), unit_rows(rows["embedding"])
+        rows = np.flatnonzero(spaces == space)
+        yield int(space), rows, unit_rows(batch["embedding"].take(rows))

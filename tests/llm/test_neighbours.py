@@ -44,7 +44,7 @@ def test_crowds_larger_than_lists_and_blocks_agree_with_brute_force(spark):
     least = np.arange(len(vectors))
     for _ in range(5):
         least = np.minimum(least, np.where(linked, least, len(least)).min(axis=1))
-    found = embedding_duplicates(embeddings(spark, vectors, labels), Descent(block_rows=32))
+    found = embedding_duplicates(embeddings(spark, vectors, labels), Descent(block_rows=32)).drop("recall_bound")
     assert rows_of(found) == [(n, linked[n].sum(), least[n], least[n] == n, 1.0) for n in range(len(vectors))]
 
 
@@ -100,9 +100,25 @@ def test_the_audit_notices_missing_links(spark):
     assert audit_recall(rows, spark.sql("VALUES (0L, 1L), (1L, 1L) AS t(node, degree)"), Descent()) == 0.5
 
 
-def test_the_audit_draws_on_until_it_meets_rare_links(spark):
-    rows = points(spark, [*np.eye(64), np.eye(64)[0] + 0.001])
-    assert audit_recall(rows, spark.createDataFrame([], "node BIGINT, degree BIGINT"), Descent(audit_size=4)) == 0
+def test_rare_links_are_vouched_for_by_an_audit_of_fixed_size(spark, monkeypatch):
+    frame_type, collected = type(spark.range(0)), []
+    to_arrow = frame_type.toArrow
+    monkeypatch.setattr(frame_type, "toArrow", lambda rows: collected.append(table := to_arrow(rows)) or table)
+    random = np.random.default_rng(7)
+    lone = random.standard_normal((5_000, 64))
+    rows = points(spark, np.concatenate([lone, near(random, lone[:2], 0.3)]))
+    graph = neighbour_graph(rows, Descent(audit_size=50, twins=500))
+    assert sum(len(table) for table in collected if "embedding" in table.column_names) == 550
+    assert graph.twin_recalls[0] < 0.9 and graph.recall >= 0.98 and 0.96 < graph.recall_bound < graph.recall
+    assert rows_of(graph.nodes) == [(0, 1, 0), (1, 1, 1), (5_000, 1, 0), (5_001, 1, 1)]
+
+
+def test_the_descent_alone_raises_recall_from_the_seeds_to_the_target(spark):
+    random = np.random.default_rng(8)
+    vectors = random.standard_normal((2_000, 10)) @ np.linalg.qr(random.standard_normal((64, 10)))[0].T
+    graph, due = neighbour_graph(points(spark, vectors)), true_links(vectors, np.zeros(len(vectors)))
+    assert graph.seedings == 1 and graph.twin_recalls[0] < 0.85 and graph.twin_recalls[-1] >= 0.98
+    assert graph.links.count() >= 0.98 * due.sum() > 0
 
 
 def test_a_crowd_neither_ends_the_descent_nor_hides_lost_pairs_from_the_audit(spark, monkeypatch):
@@ -121,7 +137,7 @@ def test_odd_rows(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1]] * 2
     vectors = [[1, 2], [1, 2], [1e300, 2e300], [1, 2], [1, 2], [1, 2], [1, 2, 0], [1, 2], *unusable]
     labels, ids = [1, 1, 1, 2, None, None, 1, 1] + [1] * 12, [0, 0, 1, 2, 3, 4, 5, None, *range(6, 18)]
-    found = embedding_duplicates(embeddings(spark, vectors, labels, ids)).drop("audited_recall")
+    found = embedding_duplicates(embeddings(spark, vectors, labels, ids)).drop("audited_recall", "recall_bound")
     alone = [(n, 0, n, True) for n in range(2, 18)]
     assert rows_of(found) == [(None, 0, None, True), (0, 1, 0, True), (1, 1, 0, False), *alone]
 
