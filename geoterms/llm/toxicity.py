@@ -59,14 +59,12 @@ class _Words(NamedTuple):
     cues: np.ndarray
 
 
-def train_toxicity_model(
-    documents: DataFrame, labels: DataFrame, *, max_labelled: int = 20_000, max_cues: int = 50_000
-) -> ToxicityModel:
+def train_toxicity_model(documents: DataFrame, labels: DataFrame, *, max_labelled: int = 20_000) -> ToxicityModel:
     """Learn spelling from every ``text``, and toxicity from the documents that ``labels`` marks.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Nulls are ignored, and a document with both marks is toxic. The
-    classifier is fitted on at most ``max_labelled`` whole documents, drawn by hash, and has at most ``max_cues``
-    features. Without both kinds of label all texts score alike.
+    classifier is fitted on at most ``max_labelled`` whole documents, drawn by hash. It keeps every cue that they
+    show, so that number also bounds its size. Without both kinds of label all texts score alike.
     """
     limit_batch_bytes(documents.sparkSession)
     context = documents.sparkSession.sparkContext
@@ -84,7 +82,7 @@ def train_toxicity_model(
     examples = documents.select("doc_id", F.col("text").cast("string")).join(drawn, "doc_id")
     examples = examples.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     examples = stage(examples.mapInArrow(restore, "toxic BOOLEAN, text STRING"), "toxicity-examples")
-    lexicon = _learn_lexicon(examples, max_cues)
+    lexicon = _learn_lexicon(examples)
     shared_lexicon = context.broadcast(tuple(lexicon))
 
     def measure(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -157,7 +155,7 @@ def _count_votes(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([distinct, *sums], ["cue", "toxic", "clean"])
 
 
-def _learn_lexicon(examples: DataFrame, max_cues: int) -> Lexicon:
+def _learn_lexicon(examples: DataFrame) -> Lexicon:
     """The cues that pass the bar, or would without the votes of one clean document."""
     toxic_examples, all_examples = examples.agg(F.count_if("toxic"), F.count("*")).first()
     share = (toxic_examples + 1) / (all_examples + 2)
@@ -165,8 +163,7 @@ def _learn_lexicon(examples: DataFrame, max_cues: int) -> Lexicon:
     votes = votes.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     other_clean = F.greatest(F.col("clean") - _MOST_VOTES, F.lit(0))
     passing = votes.where(F.log(_odds_ratio(F.col("toxic"), other_clean, share)) > _LEAST_LOG_ODDS)
-    strongest = passing.orderBy(_odds_ratio(F.col("toxic"), F.col("clean"), share).desc(), "cue").limit(max_cues)
-    return Lexicon(*(column.to_numpy() for column in strongest.toArrow().columns), share)
+    return Lexicon(*(column.to_numpy() for column in passing.toArrow().columns), share)
 
 
 def _odds_ratio(toxic: Votes, clean: Votes, share: float) -> Votes:

@@ -1,5 +1,7 @@
 """The insults here, and their disguises, are made up for the tests."""
 
+import math
+from collections import Counter
 from itertools import product
 from random import Random
 
@@ -71,6 +73,35 @@ def test_disguised_insults_score_like_plain_ones(spark, model):
     assert clean < 0.1 and disguised == plain > 0.9
 
 
+def test_every_cue_is_kept_and_scores_equal_a_plain_computation(spark):
+    random = Random(4)
+    slurs = ["".join(letters) for letters in product("bcdfghjklmnpqrvz", repeat=4)]
+    examples = [(slurs, 1)] * 3 + [(words(random, 30) + INSULTS * (n < 5), int(n < 5)) for n in range(100)]
+    rows = documents(spark, [" ".join(text) for text, _ in examples])
+    trained = train_toxicity_model(rows, labels(spark, [(n, toxic) for n, (_, toxic) in enumerate(examples)]))
+    assert len(trained.lexicon.cues) > len(slurs) > 65_000
+
+    def cues(word):
+        return [f"{word} ", *(word[:size] for size in (5, 6, 7) if len(word) >= size)]
+
+    votes, share = Counter(), (8 + 1) / (len(examples) + 2)
+    for text, toxic in examples:
+        shown = Counter(cue for word in set(text) for cue in cues(word))
+        votes.update({(cue, toxic): min(count, 3) for cue, count in shown.items()})
+
+    def strength(word):
+        odds = ((votes[cue, 1] / share + 4) / (votes[cue, 0] / (1 - share) + 4) for cue in cues(word))
+        return max(math.log(max(odds)) - 1.6, 0)
+
+    def score(text):
+        density = 100 * sum(map(strength, text)) / (len(text) + 50)
+        evidence = 1, math.log1p(sum(map(strength, set(text)))), math.log1p(density)
+        return 1 / (1 + math.exp(-trained.coefficients @ evidence))
+
+    texts = [words(random, 20) + extra for extra in ([], ["bcdf"], ["zvrq", "zvrq"], ["stupidly", "fool"])]
+    assert scores(spark, trained, map(" ".join, texts)) == pytest.approx(list(map(score, texts)))
+
+
 def test_odd_rows(spark, model):
     long = prose(Random(3), 100_000)
     texts = [None, "", "!!!", "a1" * 20_000, long, f"{long} {' '.join(INSULTS * 600)}"]
