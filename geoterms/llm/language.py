@@ -3,10 +3,13 @@
 A text is a unit vector of TF-IDF weights over its hashed letter n-grams. Spherical k-means gives each language several
 centroids, so that its scripts and registers need not share one, and a text takes the language of the centroid with the
 highest cosine. It is rejected if that cosine falls far below what the language's own texts of its size reach.
+
+Centroids stay in a table. Texts meet them in blocks of bounded size, so there may be any number of languages.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -14,26 +17,26 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoterms.llm.batches import Batches, bounds_of, chunks, run_bounds, sums_between, to_lists
-from geoterms.llm.passes import add_up, limit_batch_bytes
+from geoterms.llm.passes import add_up, limit_batch_bytes, stage
 from geoterms.llm.texts import GAP, after_or_at_letter, letters, ngram_buckets
-from geoterms.session import ship_with_tasks
+from geoterms.operators.joins import lookup_join
+from geoterms.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
-# With four centroids each, so many languages make a model of 128 MiB.
-MAX_LANGUAGES = 256
 
 _LONGEST_NGRAM = 3
 _BITS = 15
 _DIMENSIONS = 1 << _BITS
 _TEXTS_PER_CENTROID = 25
-_MAX_CLUSTER_PASSES = 30
-_FITTED = "lang STRING, centroid ARRAY<FLOAT>, usual_cosines ARRAY<DOUBLE>"
+_FITTED = "lang STRING, centroid ARRAY<FLOAT>, usual_cosines ARRAY<DOUBLE>, settled BOOLEAN"
 
 
 class _Vectors(NamedTuple):
@@ -54,28 +57,29 @@ class _Vectors(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Column ``i`` of ``centroids`` belongs to ``languages[i]``, whose texts reach ``usual_cosines[i, size class]``."""
+    """Each of the ``size`` rows of ``centroids`` has a ``lang``, whose texts reach ``usual_cosines`` by size class."""
 
     idf: np.ndarray
-    languages: list[str]
-    centroids: np.ndarray
-    usual_cosines: np.ndarray
+    centroids: DataFrame
+    size: int
 
 
-def train_language_model(documents: DataFrame, *, centroids: int = 4, texts_per_language: int = 2000) -> LanguageModel:
+def train_language_model(
+    documents: DataFrame, *, centroids: int = 4, texts_per_language: int = 2000, passes: int = 100
+) -> LanguageModel:
     """Learn from the rows of ``doc_id``, ``text`` and ``lang`` that have a language and a letter.
 
     Document frequencies come from all of them. Each language's centroids, up to ``centroids``, are fitted in a task of
-    their own on at most ``texts_per_language`` whole texts, drawn by hash. More than ``MAX_LANGUAGES`` are refused.
+    their own on at most ``texts_per_language`` whole texts, drawn by hash. A warning is logged if some have not settled
+    after ``passes``.
     """
     limit_batch_bytes(documents.sparkSession)
     texts = documents.select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string"))
     labelled = texts.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
-    sizes = labelled.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).toArrow()
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    sizes = materialize(labelled.groupBy("lang").count())
+    n_labelled = sizes.agg(F.zeroifnull(F.sum("count"))).first()[0]
     frequencies = add_up(labelled.select("text"), _count_documents, (_DIMENSIONS,))
-    idf = (1 + np.log((1 + sum(sizes["count"].to_pylist())) / (1 + frequencies))).astype(np.float32)
+    idf = (1 + np.log((1 + n_labelled) / (1 + frequencies))).astype(np.float32)
 
     def vectorise(batches: Batches) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -84,39 +88,58 @@ def train_language_model(documents: DataFrame, *, centroids: int = 4, texts_per_
             yield pa.record_batch(columns, ["lang", "lot", "buckets", "weights"])
 
     lots = labelled.select("lang", "text", (F.pmod(F.xxhash64("doc_id", "text"), 1 << 53) / (1 << 53)).alias("lot"))
-    drawn = lots.join(F.broadcast(documents.sparkSession.createDataFrame(sizes)), "lang")
+    drawn = lookup_join(lots, sizes, "lang")
     fitted = (
         drawn.where(F.col("lot") * F.col("count") < texts_per_language)
         .mapInArrow(vectorise, "lang STRING, lot DOUBLE, buckets ARRAY<INT>, weights ARRAY<FLOAT>")
         .withColumn("number", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
         .where(F.col("number") <= texts_per_language)
         .groupBy("lang")
-        .applyInArrow(lambda sample: _fit_language(sample, centroids), _FITTED)
-        .toArrow()
-        .sort_by("lang")
-    )
-    return LanguageModel(
-        idf,
-        fitted["lang"].to_pylist(),
-        _flat(fitted["centroid"]).reshape(-1, _DIMENSIONS).T.copy(),
-        _flat(fitted["usual_cosines"]).reshape(-1, _BITS + 1),
+        .applyInArrow(lambda sample: _fit_language(sample, centroids, passes), _FITTED)
     )
+    fitted = stage(fitted, "centroids")
+    size, unsettled = fitted.agg(F.count("*"), F.count_if(~F.col("settled"))).first()
+    if unsettled:
+        _log.warning("%d of %d centroids have not settled after %d passes", unsettled, size, passes)
+    return LanguageModel(idf, fitted, size)
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel, *, reject_below: float = 0.35) -> DataFrame:
-    """Add ``lang_pred``, ``score`` (the cosine, 0 to 1) and ``rejected`` to every row, judged by its ``text`` alone.
+def identify_languages(
+    documents: DataFrame, model: LanguageModel, *, reject_below: float = 0.35, block_centroids: int = 512
+) -> DataFrame:
+    """Add ``lang_pred``, ``score`` (the cosine, 0 to 1) and ``rejected`` to every row, judged by its whole ``text``.
 
     A text is rejected if its cosine is at most ``reject_below`` times the median of the language's training texts of
     its size; it still shows the nearest language. A text that is null or has no letter is ``und``, scores 0 and is
     rejected. A model that learned nothing says ``und`` for all, and rejects only those. Ties go to the language that
-    sorts first. Input columns with the names of the new ones are replaced.
+    sorts first. An empty table stays empty, and input columns with the names of the new ones are replaced.
+
+    About ``block_centroids`` of 128 KiB each are broadcast at a time, and every further block costs another pass.
     """
-    if not model.languages:
-        nothing = np.zeros((_DIMENSIONS, 1), np.float32)
-        model = LanguageModel(model.idf, [UNDETERMINED], nothing, np.full((1, _BITS + 1), -1.0))
     limit_batch_bytes(documents.sparkSession)
-    context = documents.sparkSession.sparkContext
-    shared = context.broadcast((model.idf, np.array(model.languages), model.centroids, model.usual_cosines))
+    rows = documents.drop("lang_pred", "score", "rejected").select(F.struct("*").alias("row"))
+    n_blocks, text = 1 + model.size // block_centroids, F.col("row.text").cast("string")
+    for number in range(n_blocks):
+        block = model.centroids.where(F.pmod(F.xxhash64("lang"), F.lit(n_blocks)) == number)
+        verdict = _nearest_language(text, model.idf, block, reject_below)
+        if number == 0:
+            rows = rows.withColumn("best", verdict)
+        else:
+            best, new = (F.struct(-F.col(f"{name}.score"), f"{name}.lang_pred") for name in ("best", "new"))
+            rows = stage(rows, "nearest-languages").withColumn("new", verdict)
+            rows = rows.select("row", F.when(new < best, F.col("new")).otherwise(F.col("best")).alias("best"))
+    return rows.select("row.*", "best.lang_pred", F.greatest("best.score", F.lit(0.0)).alias("score"), "best.rejected")
+
+
+def _nearest_language(text: Column, idf: np.ndarray, block: DataFrame, reject_below: float) -> Column:
+    """The verdict of a block of centroids. An empty block scores -1, so that any other one beats it."""
+    fitted = block.toArrow().sort_by("lang")
+    if not len(fitted):
+        no_letter = ~text.rlike(r"\p{L}").eqNullSafe(True)
+        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(-1.0).alias("score"), no_letter.alias("rejected"))
+    columns = _flat(fitted["centroid"]).reshape(-1, _DIMENSIONS).T.copy()
+    usual = _flat(fitted["usual_cosines"]).reshape(-1, _BITS + 1)
+    shared = block.sparkSession.sparkContext.broadcast((idf, np.array(fitted["lang"].to_pylist()), columns, usual))
 
     def judge(texts: pa.Array) -> pa.StructArray:
         idf, languages, centroids, usual_cosines = shared.value
@@ -134,8 +157,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, *, reject_bel
         return pa.concat_arrays([judge(chunk["text"]) for chunk in chunks([pa.record_batch({"text": texts})])])
 
     # Marked so, the function runs once even when the caller filters on its result.
-    judged = F.inline(F.array(verdict.asNondeterministic()(F.col("text").cast("string"))))
-    return documents.drop("lang_pred", "score", "rejected").select("*", judged)
+    return verdict.asNondeterministic()(text)
 
 
 def _term_counts(texts: pa.Array) -> _Vectors:
@@ -162,14 +184,14 @@ def _unit_vectors(texts: pa.Array, idf: np.ndarray) -> _Vectors:
     return _Vectors(buckets, weights / np.repeat(lengths, np.diff(bounds)), bounds)
 
 
-def _fit_language(sample: pa.Table, most_centroids: int) -> pa.Table:
+def _fit_language(sample: pa.Table, most_centroids: int, passes: int) -> pa.Table:
     """Spherical k-means over one language's sample, from an even random split."""
     sample = sample.sort_by("number")
     sizes = sample["buckets"].combine_chunks().value_lengths().to_numpy()
     vectors = _Vectors(_flat(sample["buckets"]), _flat(sample["weights"]), bounds_of(sizes))
     rows = np.arange(len(sample))
     nearest = rows % np.clip(len(sample) // _TEXTS_PER_CENTROID, 1, most_centroids)
-    for _ in range(_MAX_CLUSTER_PASSES):
+    for _ in range(passes):
         used, clusters = np.unique(nearest, return_inverse=True)
         cells = vectors.buckets * len(used) + np.repeat(clusters, sizes)
         sums = np.bincount(cells, vectors.weights, _DIMENSIONS * len(used)).reshape(_DIMENSIONS, -1)
@@ -188,6 +210,7 @@ def _fit_language(sample: pa.Table, most_centroids: int) -> pa.Table:
         "lang": sample["lang"][: len(used)],
         "centroid": to_lists(centroids.T.ravel(), np.arange(len(used) + 1) * _DIMENSIONS),
         "usual_cosines": [usual] * len(used),
+        "settled": [np.array_equal(nearest, clusters)] * len(used),
     })
 
 

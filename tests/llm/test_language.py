@@ -1,4 +1,6 @@
+import math
 import zlib
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -6,6 +8,7 @@ import pytest
 
 from geoterms.llm import reports
 from geoterms.llm.language import identify_languages, train_language_model
+from geoterms.llm.texts import ngram_bucket
 from geoterms.sources.dataset import load
 from tests.compare import rows_of
 from tests.llm.corpus import documents, prose, with_clashes
@@ -67,6 +70,40 @@ def test_a_tie_goes_to_the_first_language(spark):
     assert verdicts(spark, tied, ["kamo"]) == [("x", False)]
 
 
+@pytest.mark.parametrize("block_centroids", [512, 110])
+def test_three_hundred_languages_agree_with_a_plain_nearest_centroid_search(spark, block_centroids):
+    random = Random(5)
+    alphabets = [random.sample("abcdefghijklmnopqrstuvwxyzéßñ", 5) for _ in range(300)]
+    texts = [" ".join("".join(random.choices(letters, k=4)) for _ in range(30)) for letters in alphabets * 2]
+    known, asked = texts[:300], texts[300:]
+
+    def counts(text):
+        padded = f"  {text} "
+        grams = (padded[end - size : end] for end in range(3, len(padded) + 1) for size in (1, 2, 3))
+        return Counter(ngram_bucket(gram, 15) for gram in grams if gram != " ")
+
+    holders = Counter(bucket for text in known for bucket in counts(text))
+
+    def unit_vector(text):
+        vector = np.zeros(1 << 15)
+        for bucket, count in counts(text).items():
+            vector[bucket] = (1 + math.log(count)) * (1 + math.log(301 / (1 + holders[bucket])))
+        return vector / np.linalg.norm(vector)
+
+    cosines = np.array(list(map(unit_vector, asked))) @ np.array(list(map(unit_vector, known))).T
+    trained = train_language_model(documents(spark, known, langs=[f"l{n}" for n in range(300)]))
+    judged = identify_languages(documents(spark, asked), trained, block_centroids=block_centroids)
+    expected = [(n, f"l{row.argmax()}", pytest.approx(row.max(), rel=1e-4)) for n, row in enumerate(cosines)]
+    assert rows_of(judged.select("doc_id", "lang_pred", "score")) == expected
+
+
+def test_centroids_that_have_not_settled_say_so(spark, caplog):
+    random = Random(6)
+    texts = [prose(random, 20, random.choice(["aa", "bb", "cc"])) for _ in range(100)]
+    train_language_model(documents(spark, texts, langs=["one"] * 100), passes=1)
+    assert "have not settled after 1 passes" in caplog.text
+
+
 def test_empty_tables(spark, model):
     untrained = train_language_model(documents(spark, []))
     assert verdicts(spark, untrained, ["kamo", None]) == [("und", False), ("und", True)]
