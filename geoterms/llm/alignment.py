@@ -8,7 +8,7 @@ level; a short document has a single range and is never shuffled.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import pairwise
 
@@ -79,10 +79,10 @@ def align_tokens(
     for height, count in pieces.groupBy("height").count().collect():
         dealt = pieces.where(F.col("height") == height).repartition(1 + count // _RANGES_PER_TASK, "serial", "place")
         fragments = dealt.mapInArrow(align_ranges, _FRAGMENT_SCHEMA)
-        for _ in range(height):
+        for _ in range(height - 1):
             siblings = fragments.withColumn("parent", F.floor(F.col("place") / fan_in)).groupBy("serial", "parent")
             fragments = siblings.applyInArrow(_compose_siblings, _FRAGMENT_SCHEMA)
-        aligned = aligned.union(fragments.mapInArrow(_close_roots, _GROUPS_SCHEMA))
+        aligned = aligned.union(fragments.groupBy("serial").applyInArrow(_compose_document, _GROUPS_SCHEMA))
     return stage(aligned.withColumn("row_id", F.monotonically_increasing_id()), "alignments")
 
 
@@ -143,7 +143,7 @@ def _cut_into_ranges(texts: DataFrame, chunk_bytes: int, fan_in: int) -> DataFra
         for chunk in chunks(batches):
             rows = []
             for document in chunk.to_pylist():
-                parts, height = byte_ranges(document["text"], chunk_bytes), 0
+                parts, height = byte_ranges(document["text"], chunk_bytes), 1
                 while fan_in**height < len(parts):
                     height += 1
                 for place, (context, start, end) in enumerate(parts):
@@ -160,20 +160,21 @@ def _fragment_rows(places: pa.RecordBatch, fragments: list[Fragment]) -> pa.Reco
     return pa.record_batch(list(columns), [*_PLACE, *Fragment._fields])
 
 
-def _fragments_in(rows: pa.Table | pa.RecordBatch) -> Iterator[Fragment]:
-    return (Fragment(**fields) for fields in rows.select(Fragment._fields).to_pylist())
+def _composed(rows: pa.Table) -> Fragment:
+    in_order = rows.sort_by("place").select(Fragment._fields).to_pylist()
+    return reduce(Fragment.then, (Fragment(**fields) for fields in in_order))
 
 
 def _compose_siblings(siblings: pa.Table) -> pa.Table:
     [parent] = siblings.slice(0, 1).select(["doc_id", "serial", "parent"]).rename_columns(_PLACE).to_batches()
-    return pa.table(_fragment_rows(parent, [reduce(Fragment.then, _fragments_in(siblings.sort_by("place")))]))
+    return pa.table(_fragment_rows(parent, [_composed(siblings)]))
 
 
-def _close_roots(batches: Batches) -> Iterator[pa.RecordBatch]:
-    return (_closed(batch["doc_id"], _fragments_in(batch)) for batch in filter(len, batches))
+def _compose_document(fragments: pa.Table) -> pa.Table:
+    return pa.table(_closed(fragments["doc_id"][:1].combine_chunks(), [_composed(fragments)]))
 
 
-def _closed(doc_ids: pa.Array, fragments: Iterator[Fragment]) -> pa.RecordBatch:
+def _closed(doc_ids: pa.Array, fragments: Iterable[Fragment]) -> pa.RecordBatch:
     parts = zip(*(fragment.groups() for fragment in fragments))
     return pa.record_batch([doc_ids, *(pa.array(part, pa.binary()) for part in parts)], ["doc_id", *_GROUPS])
 
