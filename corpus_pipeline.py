@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that the stage before
-it kept. All but the last return the columns of ``documents``.
+it kept. All but the last return the columns of ``documents`` and no others.
 """
 
 from __future__ import annotations
@@ -23,30 +23,49 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are far from every labelled language or have no letter, and set ``lang`` to the prediction."""
+    """Drop texts that are far from every labelled language or have no letter, and set ``lang`` to the prediction.
+
+    Null and empty texts go, very long ones are judged whole, and repeated rows fare alike. A row with a null ``lang``
+    is judged but not learned from, and a tie goes to the language that sorts first. An empty table stays empty.
+    """
     judged = identify_languages(docs.select(*COLUMNS), train_language_model(docs))
     return judged.where(~F.col("rejected")).withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near copies, at 80% in five-word shingles, and one of any repeated rows."""
+    """Keep the least id of each group of near copies, at 80% in five-word shingles, and one of any repeated rows.
+
+    Null and empty texts and rows without an id stay, very long texts count whole, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs.select(*COLUMNS), OddSketcher(shingle_words=5, percent=80))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the folder's benchmark. Null and empty texts stay."""
+    """Drop documents that hold an item of the folder's benchmark.
+
+    Null and empty texts stay, very long ones are searched to their end, and equal texts fare alike whatever their other
+    columns hold. An empty table stays empty.
+    """
     flagged = flag_contamination(docs.select(*COLUMNS), load(spark, sf_dir, "benchmark"))
     return flagged.where(~F.col("contaminated")).select(*COLUMNS)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms into the texts, and bring ``n_chars`` up to date. Every row stays, and a null text stays null."""
+    """Put pseudonyms into the texts, and bring ``n_chars`` up to date.
+
+    Every row stays, and so does a null or empty text. Very long ones are rewritten to their end, and an empty table
+    stays empty.
+    """
     rewritten = pseudonymise(docs.select(*COLUMNS), pseudonym_key(spark))
     return rewritten.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every row, with its token ids and its place in a sequence. A null text is just the end token."""
+    """Every piece of every row, with its token ids and its place in a sequence.
+
+    A null or empty text is just the end token, and a very long one is cut into pieces. Rows with a null or repeated id
+    are packed like the rest, and an empty table gives no pieces.
+    """
     pieces = cut_into_pieces(docs, Vocabulary.read(TOKENIZER), capacity=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT_ID)
     return place_pieces(pieces, capacity=SEQUENCE_TOKENS)
 

@@ -34,7 +34,7 @@ def cut_into_pieces(documents: DataFrame, vocabulary: Vocabulary, *, capacity: i
     A document is its ids followed by ``end_id``, so a null or empty text is that one id. Only a document beyond the
     capacity is cut: into full pieces, of which the first may be shorter. Each row is tokenised, also one whose id is
     null or repeated. The columns are ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it),
-    ``length`` and ``ids`` (little-endian unsigned 32-bit integers).
+    ``length`` and ``ids`` (little-endian unsigned 32-bit integers). An empty table gives no pieces.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -68,7 +68,8 @@ def place_pieces(pieces: DataFrame, *, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows of ``doc_id``, ``piece`` and ``length``; other columns come along.
 
     Sequences are numbered from 0 and filled without gaps. The places depend on neither row order nor partitioning,
-    except that rows equal in all three columns may swap. A length outside 1 to ``capacity`` is refused.
+    except that rows equal in all three columns may swap. A length outside 1 to ``capacity`` is refused, and an
+    empty table stays empty.
     """
     spark, length = pieces.sparkSession, F.col("length")
     histogram = dict(pieces.groupBy(F.when(length.between(1, capacity), length)).count().collect())

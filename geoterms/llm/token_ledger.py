@@ -35,7 +35,10 @@ def tokenizer_version(vocabulary: Vocabulary) -> str:
 
 
 def count_tokens(documents: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFrame:
-    """The ``COUNTS`` of every row under every vocabulary. A null or empty text has no tokens."""
+    """The ``COUNTS`` of every row under every vocabulary.
+
+    A null or empty text has no tokens, a very long one is counted whole, and an empty table gives no counts.
+    """
     limit_batch_bytes(documents.sparkSession)
     files = {tokenizer_version(vocabulary): (vocabulary.name, vocabulary.content) for vocabulary in vocabularies}
     shared = documents.sparkSession.sparkContext.broadcast(files)
