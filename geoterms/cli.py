@@ -54,6 +54,24 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(asdict(geoterms.backfill_table(spark, args.table, args.to or args.table))))
 
 
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove the posts whose id a Parquet table of notices names, and keep them out."""
+    geoterms.withdraw_posts(spark.read.parquet(args.notices), args.table)
+
+
+def _history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the history of a table's times and places, given Parquet tables of its updates and delete notices."""
+    updates, notices = (spark.read.parquet(path) for path in (args.updates, args.notices))
+    geoterms.build_history(geoterms.scan_posts(spark, args.table), updates, notices, args.destination)
+
+
+def _release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a word's daily counts by place for outside use."""
+    posts = geoterms.scan_posts(spark, args.table)
+    outcome = geoterms.publish_word_counts(posts, args.word, args.destination, min_authors=args.min_authors)
+    print(json.dumps(asdict(outcome)))
+
+
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show a table's size, a sample post and its layout."""
     _print_rows(geoterms.inspect_posts(geoterms.scan_posts(spark, args.table)))
@@ -62,7 +80,10 @@ def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _count(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count the posts in a circle and an interval."""
-    _print_rows(geoterms.region_count(geoterms.scan_posts(spark, args.table), **_region(args)))
+    if args.as_of is None:
+        _print_rows(geoterms.region_count(geoterms.scan_posts(spark, args.table), **_region(args)))
+    else:
+        _print_rows(geoterms.region_count_as_of(spark, args.table, as_of=args.as_of, **_region(args)))
 
 
 def _word(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -100,6 +121,10 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--honour-deletes", action="store_true", help="remove the posts that delete notices name")
     for rewrite in command("organise", _organise, "table"), command("backfill", _backfill, "table"):
         rewrite.add_argument("--to", help="write to this table instead of in place")
+    command("withdraw", _withdraw, "table", "notices")
+    command("history", _history, "table", "updates", "notices", "destination")
+    release = command("release", _release, "table", "word", "destination")
+    release.add_argument("--min-authors", type=int, default=5, help="how many authors every figure must rest on")
     command("inspect", _inspect, "table")
 
     word = command("word", _word, "table", "word")
@@ -107,7 +132,9 @@ def _parser() -> argparse.ArgumentParser:
     word.add_argument("--regex", action="store_true", help="take the word as a Java regular expression")
     word.add_argument("--hashtags", action=argparse.BooleanOptionalAction, default=True, help="count hashtags too")
     word.add_argument("--by-day", action="store_true", help="give the daily series instead of the total")
-    for query in word, command("count", _count, "table"):
+    count = command("count", _count, "table")
+    count.add_argument("--as-of", type=float, help="take the table as a history, and count as at this epoch second")
+    for query in word, count:
         for name, (kind, meaning) in _REGION_ARGUMENTS.items():
             query.add_argument(f"--{name.replace('_', '-')}", type=kind, required=True, help=meaning)
 

@@ -1,9 +1,10 @@
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from geoterms.cli import main
-from tests.builders import HOME
+from tests.builders import HOME, arrow_table, notice, post, update
 
 REGION = "--lon -105.27 --lat 40.01 --radius-m 5000 --start 0 --end 9999999999".split()
 
@@ -40,6 +41,23 @@ def test_load_repair_inspect_and_count(run, tmp_path, table):
     ]
 
 
+def test_history_withdrawal_and_release(run, tmp_path, table):
+    inputs = {
+        "posts": [post("flood", id=n, user_id=n) for n in range(3)],
+        "post_updates": [update(1, 2, issued=20, place=(0, 0))],
+        "post_deletes": [notice(0, issued=10)],
+    }
+    for name, rows in inputs.items():
+        pq.write_table(arrow_table(name, rows), tmp_path / name)
+    run("history", *(tmp_path / name for name in inputs), tmp_path / "history")
+    for second, count in (9.5, 3), (10, 2), (20, 1):
+        assert run("count", tmp_path / "history", "--as-of", second, *REGION) == [{"post_count": count}]
+    run("organise", tmp_path / "posts", "--to", table)
+    run("withdraw", table, tmp_path / "post_deletes")
+    outcome = run("release", table, "flood", tmp_path / "release", "--min-authors", 2)
+    assert outcome == [{"published": 2, "withheld": 0, "unusable": 0}]
+
+
 def test_only_new_files_are_loaded(run, tmp_path, table):
     (tmp_path / "feed").mkdir()
     (tmp_path / "feed" / "a.json").write_text("{}")
