@@ -36,6 +36,7 @@ UNIT_WORDS = """
     year cent dollar euro rupee peso degree
 """.split()
 
+_FORM = ["form", "masked", "width", "needed"]
 _UNITS = [*UNIT_SIGNS, *UNIT_SHORT_FORMS, *UNIT_WORDS, *(f"{word}s" for word in UNIT_WORDS)]
 # Kana and Han are written without spaces, so each sign is a token.
 _UNSPACED = r"\x{3040}-\x{9FFF}"
@@ -202,24 +203,21 @@ def _item_windows(forms: DataFrame, widths: list[int]) -> DataFrame:
     """Each ``form``, ``start`` and ``window``, and whether that ``is_key``. Any match includes a key window."""
     own_hash = (F.when(F.col("width") == n, _window_hash(F.col("masked"), "hashes", "start", n)) for n in widths)
     windows = forms.withColumn("hashes", _word_hashes(F.col("template"))).withColumn("start", F.explode("starts"))
-    windows = materialize(windows.select("form", "width", "needed", "start", F.coalesce(*own_hash).alias("window")))
+    windows = materialize(windows.select(*_FORM, "start", F.coalesce(*own_hash).alias("window")))
     shared = windows.groupBy("window").count().where(F.col("count") > 1)
     commonest_first = F.sort_array(F.collect_list(F.struct("count", "start", "window")), asc=False).alias("windows")
-    listed = lookup_join(windows, shared, "window", "left").groupBy("form", "width", "needed").agg(commonest_first)
+    listed = lookup_join(windows, shared, "window", "left").groupBy(*_FORM).agg(commonest_first)
 
     def cover_too_little(count: Column) -> Column:
         return F.size(_covered(F.slice("windows.start", 1, count))) < F.col("needed")
 
     passed_over = F.size(F.filter(F.sequence(F.lit(1), F.col("needed")), cover_too_little)).alias("passed_over")
-    each = listed.select("form", "windows", passed_over).select("form", "passed_over", F.posexplode("windows"))
-    return each.select("form", "col.start", "col.window", (F.col("pos") >= F.col("passed_over")).alias("is_key"))
+    each = listed.select(*_FORM, "windows", passed_over).select(*_FORM, "passed_over", F.posexplode("windows"))
+    return each.select(*_FORM, "col.start", "col.window", (F.col("pos") >= F.col("passed_over")).alias("is_key"))
 
 
 def _alignments(texts: DataFrame, forms: DataFrame, window: int) -> DataFrame:
-    """For each text, item form and ``offset`` between them, the starts of the item's windows that are ``met``.
-
-    A pair whose windows cover too little of the item, even if all are consistent, is left out.
-    """
+    """For each text, item form and ``offset`` between them, the starts of the item's windows that are ``met``."""
     widths = [width for (width,) in forms.select("width").distinct().collect()] or [window]
     index, text = materialize(_item_windows(forms, widths)), F.col("text")
     hashes = {"plain": _word_hashes(tokens(text)), "typed": _word_hashes(template(phrases(text)))}
@@ -231,16 +229,24 @@ def _alignments(texts: DataFrame, forms: DataFrame, window: int) -> DataFrame:
         .select("text_key", "place", F.explode_outer(F.array(*either)).alias("window"))
     )
     hits = materialize(lookup_join(windows, index.select("window").distinct(), "window", "left_semi"))
-    pairs = lookup_join(hits, index.where("is_key"), "window").select("text_key", "form").distinct()
-    met = lookup_join(pairs, index, "form").join(hits, ["text_key", "window"])
-    aligned = met.groupBy("text_key", "form", (F.col("place") - F.col("start")).alias("offset"))
-    aligned = materialize(aligned.agg(F.collect_set("start").alias("met")))
-
-    starts = aligned.select("text_key", "form", F.explode("met").alias("start"))
-    at_any_offset = starts.groupBy("text_key", "form").agg(F.collect_set("start").alias("met"))
-    judged = lookup_join(at_any_offset, forms.select("form", "masked", "width", "needed"), "form")
-    enough = judged.where(F.size(_covered("met")) >= F.col("needed")).select("text_key", "form", "masked")
-    return aligned.join(enough, ["text_key", "form"])
+    met = lookup_join(_candidates(hits, index), index.select("form", "start", "window"), "form")
+    aligned = met.join(hits, ["text_key", "window"]).withColumn("offset", F.col("place") - F.col("start"))
+    return aligned.groupBy("text_key", "form", "masked", "offset").agg(F.collect_set("start").alias("met"))
+
+
+def _candidates(hits: DataFrame, index: DataFrame) -> DataFrame:
+    """The texts and forms whose common windows cover enough of the form, at whatever offsets.
+
+    Texts that have the same of the benchmark's windows are of one ``kind``, which is paired with the forms only once.
+    """
+    seen = hits.select("text_key", "window").distinct()
+    kinds = materialize(seen.groupBy("text_key").agg(F.bit_xor("window").alias("kind")))
+    windows = materialize(seen.join(kinds, "text_key").select("kind", "window").distinct())
+    pairs = lookup_join(windows, index.where("is_key"), "window").select("kind", "form").distinct()
+    common = lookup_join(pairs, index, "form").join(windows, ["kind", "window"])
+    met = common.groupBy("kind", *_FORM).agg(F.collect_set("start").alias("met"))
+    enough = met.where(F.size(_covered("met")) >= F.col("needed")).select("kind", "form", "masked")
+    return lookup_join(kinds, materialize(enough), "kind")
 
 
 def _check_slots(alignments: DataFrame) -> DataFrame:

@@ -136,8 +136,10 @@ def test_random_reparameterisations_agree_with_a_plain_template_and_slot_matcher
 
 def test_a_stem_that_all_items_and_documents_share_pairs_none_of_them(spark):
     random, stem = Random(3), "which of the following statements is most likely true"
-    items = [(n, f"{stem} {' '.join(words(random, 2, 'bb')).replace(' ', '')}q {prose(random, 8)}") for n in range(400)]
-    texts = [f"{stem} {prose(random, 9, 'cc')}" for _ in range(800)] + [" ".join(items[5][1].split()[:13])]
+    ending = "answer with the letter of the right option only"
+    items = [(n, f"{stem} {''.join(words(random, 2, 'bb'))}q {prose(random, 8)} {ending}") for n in range(400)]
+    texts = [f"{shared} {prose(random, 9, 'cc')}" for shared in [stem, ending] * 400]
+    texts.append(" ".join(items[5][1].split()[:13]))
     with measured(spark) as work:
         assert flagged(spark, texts, items) == [CLEAN] * 800 + [(True, (5,), False)]
     assert work["shuffled"] < len(items) * len(texts) / 5
