@@ -290,7 +290,7 @@ def _valid_hex_secret(value: Column) -> Column:
 
 _WHOLE_WORD = {"before": r"(?<!\p{Alnum})", "after": r"(?!\p{Alnum})"}
 _WHOLE_NUMBER = {"before": r"(?<!\d)", "after": r"(?!\d)"}
-_WHOLE_DOTTED_NUMBER = {"before": r"(?<![\dv])(?<!\d\.)", "after": r"(?!\.?\d)"}
+_WHOLE_DOTTED_NUMBER = {"before": r"(?<!\d)(?<!\d\.)(?<!\bv)", "after": r"(?!\.?\d)"}
 
 # Of formats that fit the very same text, the first that validates wins. Every repetition is bounded, or possessive over
 # one class of characters, so no text can exhaust the stack of Java's matcher.
