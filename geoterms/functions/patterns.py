@@ -62,7 +62,8 @@ def bounded_counter(spark: SparkSession) -> MatchCounter:
     """:func:`count_harmless_matches` for any valid pattern, in one session. It may give one of the ``FAILURES``.
 
     A pattern of m characters may look ``effort * (n + 64) * (n + m + 64)`` times at a text of n. That lets long lists
-    of words, and quadratic patterns such as ``.*rain.*``, finish on any text.
+    of words, and quadratic patterns such as ``.*rain.*``, finish on any text. Each pattern is compiled once, also if
+    the rows alternate between many.
     """
     effort = float(spark.conf.get(EFFORT_SETTING, str(DEFAULT_EFFORT)))
     _install_matcher(spark)
@@ -70,11 +71,7 @@ def bounded_counter(spark: SparkSession) -> MatchCounter:
     def count_matches(text: Column, pattern: Column) -> Column:
         size = (F.length(text) + _GRACE_CHARS).cast("double")
         looks = F.least(effort * size * (size + F.length(pattern)), F.lit(2.0**62)).cast("long")
-        return (
-            F.when(text.isNull() | pattern.isNull(), 0)
-            .when(is_harmless_pattern(pattern), count_harmless_matches(text, pattern))
-            .otherwise(F.call_function(_FUNCTION, text, pattern, looks))
-        )
+        return F.when(text.isNull() | pattern.isNull(), 0).otherwise(F.call_function(_FUNCTION, text, pattern, looks))
 
     return count_matches
 

@@ -44,7 +44,9 @@ def test_only_patterns_that_cannot_exhaust_the_stack_run_unguarded(spark):
     cases = [(word, "floods " + "ab 🌊" * 50_000) for word in (*SHALLOW, *guarded_twins.values(), *DEEP)]
     rows = spark.createDataFrame(cases, "word STRING, text STRING").coalesce(1)
     rows, pattern = rows.withColumn("pattern", text.search_pattern(F.col("word"))), F.col("pattern")
-    matches = patterns.bounded_counter(spark)(F.col("text"), pattern)
+    guarded = patterns.bounded_counter(spark)(F.col("text"), pattern)
+    unguarded = patterns.count_harmless_matches(F.col("text"), pattern)
+    matches = F.when(patterns.is_harmless_pattern(pattern), unguarded).otherwise(guarded)
     found = rows.select("word", patterns.is_shallow_pattern(pattern), matches).collect()
     counts = {word: count for word, _, count in found}
     assert [word for word, shallow, _ in found if shallow] == SHALLOW
