@@ -104,10 +104,10 @@ def rewrite_posts(
     applied where each row passes exactly once.
     """
     spark = posts.sparkSession
-    table, paths = post_table(spark, destination), tables_read_by(posts) if source is None else [source]
+    paths = [source] if source and post_table(spark, source).exists() else tables_read_by(posts)
+    table, *sources = (post_table(spark, path) for path in (destination, *paths))
+    new, withheld, changes = attachments or {}, {}, {}
     with table.turn:
-        sources, new = [found for path in paths if (found := post_table(spark, path)).exists()], attachments or {}
-        withheld, changes = {}, {}
         if not same_rows:
             posts, withheld = records.hold_back(posts, records.of_kind(records.DELETE_NOTICES, [table, *sources], new))
             changes = records.logged(table, added=posts, removed=table.read()) if table.exists() else {}
