@@ -201,7 +201,7 @@ class _AnchoredBlock(_Block):
             "start": starts,
             "route": pa.array(routes[starts], mask=routes[starts] == _CROWDED),
             "doc_id": self._doc_ids.take(self._rows_at(starts)),
-            "text": pa.array(self._bytes_of(starts, ends), pa.binary()),
+            "text": self._bytes_of(starts, ends),
         })
         rows = pa.concat_tables([verdicts, travelling], promote_options="default")
         return rows.append_column("block", pa.repeat(self._number, len(rows)))
@@ -220,10 +220,8 @@ class _AnchoredBlock(_Block):
     def _echoes(self, of_anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Those windows of some anchors that equal an earlier one of this block, and for each the first of its kind."""
         starts, ends = true_runs(self._per_window(of_anchors & (self._counts > 1)))
-        shard = np.frombuffer(b"".join(self._bytes_of(starts, ends)), np.uint8)
-        first = first_equal_windows(shard, bounds_of(ends - starts + self._length - 1), self._length)
         windows = ranges(starts, ends - starts).astype(np.int32)
-        sources = windows[first]
+        sources = windows[first_equal_windows(self._bytes_of(starts, ends), self._length)]
         return windows[sources < windows], sources[sources < windows]
 
     def _per_window(self, per_anchor: np.ndarray) -> np.ndarray:
@@ -232,9 +230,9 @@ class _AnchoredBlock(_Block):
         per_run[self._is_whole] = per_anchor[self._anchor_of_run]
         return np.repeat(per_run, np.diff(self._runs))
 
-    def _bytes_of(self, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
-        text = self._text.tobytes()
-        return [text[start:end] for start, end in zip(starts.tolist(), (ends + self._length - 1).tolist())]
+    def _bytes_of(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        text, ends = self._text.tobytes(), ends + self._length - 1
+        return pa.array([text[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
 
 
 def _anchor_places(text: np.ndarray, length: int) -> tuple[np.ndarray, int]:
@@ -312,11 +310,10 @@ def _search_shards(batches: Batches, length: int, shard_bytes: int) -> Iterator[
     for arrived in gathered(batches, "text", shard_bytes):
         yield arrived.filter(arrived["text"].is_null()).select(["block", "verdicts"])
         shard = pa.concat_batches([*undecided, arrived.filter(arrived["text"].is_valid())]).sort_by("doc_id")
-        text, bounds = from_binary(shard["text"], "u1")
-        window_counts = np.diff(bounds) - length + 1
+        window_counts = pc.binary_length(shard["text"]).to_numpy() - length + 1
         owners, first_windows = np.repeat(np.arange(len(shard)), window_counts), bounds_of(window_counts)[:-1]
         ages = _ages(shard["doc_id"])[owners]
-        lost = ages[first_equal_windows(text, bounds, length)] < ages
+        lost = ages[first_equal_windows(shard["text"], length)] < ages
 
         runs = run_bounds(owners, lost)
         firsts, counts = runs[:-1][lost[runs[:-1]]], np.diff(runs)[lost[runs[:-1]]]

@@ -8,8 +8,9 @@ the scan takes all of that in one step, and NumPy does the work.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
-from geoterms.llm.batches import places_within, ranges, run_bounds
+from geoterms.llm.batches import from_binary, places_within, ranges, run_bounds
 from geoterms.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -52,13 +53,18 @@ def permuted_common_prefixes(text: np.ndarray, suffixes: np.ndarray) -> np.ndarr
     return np.maximum.accumulate(reach) - np.arange(size, dtype=np.int32)
 
 
-def first_equal_windows(text: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
-    """Number the windows of ``length`` bytes that cross no bound. For each, the number of the first that equals it."""
+def first_equal_windows(strings: pa.Array, length: int) -> np.ndarray:
+    """Number the windows of ``length`` bytes in some binary strings. For each, the number of the first that equals it.
+
+    Equal strings share their place in the text that is sorted.
+    """
+    distinct = strings.dictionary_encode()
+    (text, bounds), entries = from_binary(distinct.dictionary, "u1"), distinct.indices.to_numpy()
     suffixes = suffix_array(text)
     opens_class = permuted_common_prefixes(text, suffixes) < length
     classes = np.empty(len(text), np.int32)
     classes[suffixes] = np.cumsum(opens_class[suffixes], dtype=np.int32) - 1
-    classes = classes[ranges(bounds[:-1], np.diff(bounds) - length + 1)]
+    classes = classes[ranges(bounds[entries], np.diff(bounds)[entries] - length + 1)]
     first = np.full(len(text), len(classes), np.int32)
     np.minimum.at(first, classes, np.arange(len(classes), dtype=np.int32))
     return first[classes]
