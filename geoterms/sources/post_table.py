@@ -97,7 +97,7 @@ def rewrite_posts(
 
     The records of the ``source`` table travel with the rows, so the destination knows which files, named loads and
     delete notices they reflect. By default, the sources are the tables that ``posts`` reads; name one if the rows were
-    checkpointed since, or if it may be empty. Posts that a notice of any of these tables withdraws are left out.
+    cached or checkpointed since, or may be none. Posts that a notice of any of these tables withdraws are left out.
     ``attachments`` join the earlier ones, and a repeated rewrite does not double them.
 
     With ``new_ids_after``, rows whose ``record_id`` is null get distinct ones above that number. ``after_shuffle`` is

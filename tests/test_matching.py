@@ -80,6 +80,12 @@ def test_costly_but_sensible_patterns_finish_on_long_posts_unless_the_effort_is_
     assert rows_of(scored.select("hits", "failure")) == [(0, "pattern_too_slow"), (1, None)]
 
 
+@pytest.mark.parametrize("pattern", ["(a?|b?)" * 50 + "x", "(|)" * 50 + "(?!)"])
+def test_dead_ends_that_consume_nothing_are_stopped_too(spark, pattern):
+    scored = matching.with_hits(posts_frame(spark, [post(""), post(None, tags=[None]), post("é")]), pattern, regex=True)
+    assert rows_of(scored.select("hits", "failure")) == [(0, "pattern_too_slow")] * 3
+
+
 def test_a_long_text_is_matched_to_its_end(spark):
     posts = posts_frame(spark, [post(" ".join(f"w{n}" for n in range(50_000)) + " flood")])
     assert rows_of(matching.with_hits(posts, "flood").select("hits")) == [(1,)]
