@@ -44,8 +44,10 @@ from geoterms.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_BLOCKS_PER_TASK = 2
 _BLOCKS_PER_BUCKET = 2
+# Tasks are small until there are this many, and then grow up to so many blocks.
+_AMPLE_TASKS = 2048
+_MOST_BLOCKS_PER_TASK = 128
 _FRAGMENT_BYTES = 64
 _SEED_BYTES = 4
 _SEED_FACTOR = 0x9E3779B1
@@ -79,7 +81,8 @@ def remove_repeats(
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     rows = documents.select(F.col("doc_id").cast("long"), text.alias("text"))
     n_blocks = 1 + (rows.agg(F.sum(F.length("text") + _FRAGMENT_BYTES)).first()[0] or 0) // block_bytes
-    n_tasks, n_buckets = math.ceil(n_blocks / _BLOCKS_PER_TASK), math.ceil(n_blocks / _BLOCKS_PER_BUCKET)
+    n_buckets = math.ceil(n_blocks / _BLOCKS_PER_BUCKET)
+    n_tasks = max(min(n_buckets, _AMPLE_TASKS), n_blocks // _MOST_BLOCKS_PER_TASK)
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int"))
     # All three uses read the one shuffle.
     blocks = dealt.repartition(n_tasks, "block").groupBy("block")
