@@ -3,22 +3,20 @@
 Each task runs the scaled forward and backward recursions (Rabiner, 1989) on many sequences in step, Spark adds up the
 expected counts of all tasks, and the sums become the next model.
 
-A long sequence would run alone for most of its steps. So it is laid out as stretches, which run side by side. The exact
-forward and backward vectors at their borders are found beforehand, from each stretch's transfer matrix, which makes the
-counts those of the whole sequence.
+No sequence is cut, so a long one runs alone for most of its steps. A step is therefore kept to a few array operations,
+and the counts are taken from many steps at once.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from geoterms.llm.batches import Batches, bounds_of, chunks, from_binary, places_within
+from geoterms.llm.batches import Batches, bounds_of, chunks, from_binary, places_within, run_bounds
 from geoterms.llm.passes import add_up
 from geoterms.session import ship_with_tasks
 
@@ -28,8 +26,12 @@ _log = logging.getLogger(__name__)
 
 SYMBOL_TYPE = "<u2"
 
-_STRETCH = 512
-_STEPS_PER_RESCALING = 8
+_CHUNK_BYTES = 4 << 20
+# Counts are taken from about so many symbols at once, which fit the processor's cache.
+_BLOCK_SYMBOLS = 2048
+_TALLY_SYMBOLS = 1 << 17
+# A step shrinks a vector at most by the least transition probability, so this many cannot exhaust a double.
+_STEPS_PER_RESCALING = 16
 _STAY_AT_FIRST = 0.95
 _PRIOR_PER_SYMBOL = 0.25
 _SETTLED_GAIN = 0.001
@@ -45,81 +47,59 @@ class HiddenMarkovModel(NamedTuple):
     def log10_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The exact probability, over all state paths, of each whole sequence between two bounds."""
         order, packed, steps = _in_step(symbols, bounds[:-1], np.diff(bounds))
-        totals = np.zeros(len(order))
-        for _, scale in self._forward(packed, steps, self.start[None, :]):
-            totals[: len(scale)] += np.log10(scale)
-        return totals[np.argsort(order)]
+        return self._forward(packed, steps)[1][np.argsort(order)] + self._log10_peaks(symbols, bounds)
 
     def add_expected_counts(self, symbols: np.ndarray, bounds: np.ndarray, counts: np.ndarray) -> float:
         """Add to ``counts``, the start, transition and emission rows in turn, and give the log10 likelihood."""
-        stretches, states = -(-np.diff(bounds) // _STRETCH), len(self.start)
-        numbers = places_within(stretches)
-        starts, continued = np.repeat(bounds[:-1], stretches) + numbers * _STRETCH, np.flatnonzero(numbers) - 1
-        lengths = np.diff(starts, append=bounds[-1])
-        expected, ahead = self._at_borders(symbols, starts, lengths, continued)
-        # The stretches that go on come first, since they alone have something ahead of the last step.
-        listed = np.concatenate([continued, np.cumsum(stretches) - 1])
-        order, packed, steps = _in_step(symbols, starts[listed], lengths[listed])
-        order, posterior, moves = listed[order], np.empty((states, len(packed))), np.zeros((states, states))
-        onward, likelihood = ahead[continued + 1], 0.0
-        for step, (forward, scale) in reversed(list(zip(steps, self._forward(packed, steps, expected[order])))):
-            likelihood += np.log10(scale).sum()
-            moves += forward[: len(onward)].T @ onward
-            backward = np.ones_like(forward)
-            np.matmul(onward, self.transition.T, out=backward[: len(onward)])
-            np.multiply(forward, backward, out=posterior[:, step].T)
-            onward = self.emission.take(packed[step], axis=0) * backward / scale[:, None]
-        counts[0] += posterior[:, steps[0]] @ (numbers[order] == 0)
-        counts[1 : states + 1] += moves * self.transition
-        for state, weights in enumerate(posterior):
-            counts[states + 1 :, state] += np.bincount(packed, weights, len(self.emission))
-        return likelihood
-
-    def _at_borders(
-        self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, continued: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """For each stretch's first state: its distribution given all before, and the scaled chance of the rest."""
-        expected, ahead = np.tile(self.start, (len(starts), 1)), np.ones((len(starts), len(self.start)))
-        linked = np.union1d(continued, continued + 1)
-        transfers = dict(zip(linked.tolist(), self._transfers(symbols, starts[linked], lengths[linked])))
-        for stretch in continued.tolist():
-            belief = expected[stretch] @ transfers[stretch]
-            expected[stretch + 1] = belief / belief.sum()
-        # The first stretch of the next sequence keeps its ones, and so ends the one before it.
-        for stretch in (continued[::-1] + 1).tolist():
-            chances = transfers[stretch] @ ahead[(stretch + 1) % len(starts)]
-            ahead[stretch] = chances / (expected[stretch] @ chances)
-        return expected, ahead
-
-    def _transfers(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Up to a factor, the chance of each stretch's symbols and the state after it, given its first state."""
-        order, packed, steps = _in_step(symbols, starts, lengths)
-        states = len(self.start)
-        finished = np.repeat(np.eye(states)[:, :, None], len(order), axis=2)
-        products = finished.copy()
-        for number, step in enumerate(steps):
-            emitted = self.emission.take(packed[step], axis=0).T.copy()
-            if (count := emitted.shape[1]) < products.shape[2]:
-                finished[:, :, count : products.shape[2]] = products[:, :, count:]
+        _, packed, steps = _in_step(symbols, bounds[:-1], np.diff(bounds))
+        forward, likelihoods = self._forward(packed, steps)
+        states, emission, back = len(self.start), self._relative_emission(), self.transition.T.copy()
+        ones, onward = np.ones(states), np.empty((0, states))
+        for first, last, block in reversed(_in_blocks(steps)):
+            # For each place: the chance of all that follows, given the next state and given its own.
+            ahead, backward = np.empty((2, last - first, states))
+            weights, beliefs = emission.take(packed[first:last], axis=0), forward[first:last]
+            for number, start, stop in reversed(block):
+                if (ending := start + len(onward)) < stop:
+                    ahead[ending:stop], backward[ending:stop] = 0, 1
+                ahead[start:ending] = onward
+                onward.dot(back, out=backward[start:ending])
+                onward = weights[start:stop] * backward[start:stop]
+                if number % _STEPS_PER_RESCALING == 0:
+                    onward /= onward.dot(ones)[:, None]
+            beliefs *= (1 / (beliefs * backward).dot(ones))[:, None]
+            counts[1 : states + 1] += beliefs.T @ ahead * self.transition
+            beliefs *= backward
+        counts[0] += forward[: steps[1]].sum(axis=0)
+        for first in range(0, len(packed), _TALLY_SYMBOLS):
+            part = slice(first, first + _TALLY_SYMBOLS)
+            for state, posterior in enumerate(forward[part].T):
+                counts[states + 1 :, state] += np.bincount(packed[part], posterior, len(emission))
+        return likelihoods.sum() + self._log10_peaks(symbols, bounds).sum()
+
+    def _forward(self, packed: np.ndarray, steps: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Up to a factor, the belief about the state at every place; and each sequence's relative log10 likelihood."""
+        forward, ones = self._relative_emission().take(packed, axis=0), np.ones(len(self.start))
+        belief, totals = forward[: steps[1]], np.zeros(steps[1])
+        belief *= self.start
+        for number, (start, stop) in enumerate(pairwise([*steps[1:], steps[-1]])):
+            if (going_on := stop - start) < len(belief):
+                totals[going_on : len(belief)] += np.log10(belief[going_on:].dot(ones))
+                belief = belief[:going_on]
             if number % _STEPS_PER_RESCALING == 0:
-                emitted /= products[:, :, :count].sum(axis=(0, 1))
-            weighted = products[:, :, :count] * emitted[:, None, :]
-            products = (self.transition.T @ weighted.reshape(states, -1)).reshape(weighted.shape)
-        finished[:, :, : products.shape[2]] = products
-        return finished.T[np.argsort(order)]
-
-    def _forward(
-        self, packed: np.ndarray, steps: list[slice], expected: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each step, every running sequence's belief about its state, and the probability of its symbol."""
-        ones = np.ones(len(self.start))
-        for step in steps:
-            belief = self.emission.take(packed[step], axis=0)
-            belief *= expected[: len(belief)]
-            scale = belief @ ones
-            belief /= scale[:, None]
-            yield belief, scale
-            expected = belief @ self.transition
+                scale = belief.dot(ones)
+                totals[:going_on] += np.log10(scale)
+                belief /= scale[:, None]
+            expected, belief = belief.dot(self.transition), forward[start:stop]
+            belief *= expected
+        return forward, totals
+
+    def _relative_emission(self) -> np.ndarray:
+        """Each symbol's chances as shares of their peak."""
+        return self.emission / self.emission.max(axis=1, keepdims=True)
+
+    def _log10_peaks(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(np.log10(self.emission.max(axis=1)).take(symbols), bounds[:-1])
 
 
 def baum_welch(sequences: DataFrame, frequencies: np.ndarray, *, states: int, passes: int = 20) -> HiddenMarkovModel:
@@ -149,7 +129,7 @@ def _expected_counts(sequences: DataFrame, model: HiddenMarkovModel) -> tuple[np
 
     def count(batches: Batches, sums: np.ndarray) -> None:
         add_counts = HiddenMarkovModel(*shared.value).add_expected_counts
-        for chunk in chunks(batches, "symbols"):
+        for chunk in chunks(batches, "symbols", _CHUNK_BYTES):
             sums[-1, 0] += add_counts(*from_binary(chunk["symbols"], SYMBOL_TYPE), sums[:-1])
 
     symbols, states = model.emission.shape
@@ -164,8 +144,17 @@ def _normalised(start: np.ndarray, transition: np.ndarray, emission: np.ndarray)
 
 
 def _in_step(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
-    """The sequences' order, longest first; their symbols laid out step by step; and the slice of each step."""
+    """The sequences' order, longest first; their symbols laid out step by step; and the bounds of the steps."""
     order = np.argsort(-lengths, kind="stable")
     running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     packed = symbols[starts[order][places_within(running)] + np.repeat(np.arange(len(running)), running)]
-    return order, packed.astype(np.intp), [slice(*ends) for ends in pairwise(bounds_of(running).tolist())]
+    return order, packed.astype(np.intp), bounds_of(running).tolist()
+
+
+def _in_blocks(steps: list[int]) -> list[tuple[int, int, list]]:
+    """The bounds of each block of steps, with each step's number and its bounds within the block."""
+    blocks = []
+    for low, high in pairwise(run_bounds(np.array(steps[:-1]) // _BLOCK_SYMBOLS).tolist()):
+        within = [bound - steps[low] for bound in steps[low : high + 1]]
+        blocks.append((steps[low], steps[high], list(zip(range(low, high), within, within[1:]))))
+    return blocks
