@@ -50,7 +50,9 @@ _SEED_MISS_RATE = 0.3
 _LEAST_MISS_RATE = 0.01
 # Besides all links, the seed tables together offer a list this many times what it holds.
 _SEED_SURPLUS = 2
-# The descent has settled when a pass brings a new link, or twin, to at most this share of the lists that have any.
+# Entries within so many times the threshold's angle are near it. The descent has settled when a pass brings a new one
+# to at most this share of the lists that have any.
+_NEAR_ANGLES = 1.5
 _SETTLED_SHARE = 0.01
 _AUDIT_BLOCK_ROWS = 1024
 _AUDIT_TASK_ROWS = 200_000
@@ -248,19 +250,23 @@ def _plant_twins(points: DataFrame, descent: Descent) -> DataFrame:
 
 def _progress(graph: DataFrame, twins: DataFrame, descent: Descent) -> _Progress:
     """Judged apart from crowds, whose overflowing lists would drown out the others."""
-    entries = graph.where(F.col("cosine") >= descent.twin_cosine)
-    planted = twins.select("node", "source")
-    lists = entries.join(F.broadcast(planted), "node", "left").groupBy("node", "source").agg(
-        F.count("*").alias("size"),
-        F.max("gained").cast("int").alias("changed"),
-        F.max(F.col("neighbour") == F.col("source")).alias("found"),
+    cosine, is_source = F.col("cosine"), F.col("node") == F.col("source")
+    near = graph.where(cosine >= math.cos(_NEAR_ANGLES * math.acos(descent.threshold)))
+    links = F.collect_list(F.when(cosine >= descent.twin_cosine, F.col("neighbour"))).alias("links")
+    ends = twins.select("source", F.explode(F.array("node", "source")).alias("node"))
+    lists = near.groupBy("node").agg(links, F.max("gained").alias("gained")).join(F.broadcast(ends), "node", "left")
+    has_room = F.size("links") <= descent.max_list_size
+    # A twin's list is never enlarged, so a full one may have had no place for its source.
+    is_crowded = F.when(is_source, ~has_room).when(~is_source, F.size("links") >= descent.list_size)
+    by_source = lists.groupBy("source").agg(
+        F.count_if(has_room).alias("lists"),
+        F.count_if(has_room & F.col("gained")).alias("changed"),
+        F.max(is_crowded).alias("crowded"),
+        F.max(F.array_contains("links", F.col("source"))).alias("found"),
     )
-    # A twin's list is never enlarged, so a full one may have had no room for its source.
-    is_twin = F.isnotnull("source")
-    is_full = F.col("size") >= F.when(is_twin, descent.list_size).otherwise(descent.max_list_size + 1)
-    counts = F.count_if(is_twin & is_full), F.count_if(F.col("found") & ~is_full)
-    changed_share, in_crowds, found = lists.agg(F.avg(F.when(~is_full, F.col("changed"))), *counts).first()
-    return _Progress(changed_share or 0.0, planted.count() - in_crowds, found)
+    counts = F.count_if("crowded"), F.count_if(F.col("found") & ~F.col("crowded"))
+    changed_share, crowded, found = by_source.agg(F.try_divide(F.sum("changed"), F.sum("lists")), *counts).first()
+    return _Progress(changed_share or 0.0, twins.count() - crowded, found)
 
 
 def _capped(cosines: np.ndarray, row_copies: np.ndarray, column_copies: np.ndarray, descent: Descent) -> np.ndarray:
@@ -300,7 +306,8 @@ def _seed(
     Vectors are hashed twice, to size the buckets and to enter them, which is cheaper than joining them to stored keys.
     """
     together = (1 - math.acos(descent.threshold) / math.pi) ** bits
-    tables = math.ceil(math.log(miss_rate) / math.log1p(-together)) if bits else 1
+    # No neighbour of a neighbour would lead out of the buckets of a single table.
+    tables = max(math.ceil(math.log(miss_rate) / math.log1p(-together)), 2) if bits else 1
 
     @F.arrow_udf("array<bigint>")
     def buckets(embeddings: pa.Array) -> pa.Array:
