@@ -15,8 +15,9 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from geoterms.llm.batches import Batches, bounds_of, chunks, from_binary, places_within, run_bounds
+from geoterms.llm.batches import Batches, bounds_of, from_binary, gathered, places_within, run_bounds
 from geoterms.llm.passes import add_up
 from geoterms.session import ship_with_tasks
 
@@ -32,6 +33,7 @@ _BLOCK_SYMBOLS = 2048
 _TALLY_SYMBOLS = 1 << 17
 # A step shrinks a vector at most by the least transition probability, so this many cannot exhaust a double.
 _STEPS_PER_RESCALING = 16
+_OPENING_FOLDS = 8
 _STAY_AT_FIRST = 0.95
 _PRIOR_PER_SYMBOL = 0.25
 _SETTLED_GAIN = 0.001
@@ -106,17 +108,26 @@ def baum_welch(sequences: DataFrame, frequencies: np.ndarray, *, states: int, pa
     """Train on every row of ``symbols``, a non-empty binary column of ``SYMBOL_TYPE``.
 
     States start as random variations of the symbols' positive overall ``frequencies``, and are smoothed towards them.
-    Training ends when a pass gains under a thousandth of the log likelihood, or with a warning after ``passes``.
+    An opening pass takes all rows in several folds and updates the model after each, which does the work of as many
+    passes. Training ends when a pass gains under a thousandth of the log likelihood, or warns after ``passes``.
     """
     overall = (frequencies / frequencies.sum())[:, None]
-    emission = overall * np.random.default_rng(0).gamma(4.0, size=(len(overall), states))
+
+    def estimate(counts: np.ndarray) -> HiddenMarkovModel:
+        emission = counts[states + 1 :] + _PRIOR_PER_SYMBOL * len(overall) * overall
+        return _normalised(counts[0] + 1, counts[1 : states + 1] + 1, emission)
+
+    varied = overall * np.random.default_rng(0).gamma(4.0, size=(len(overall), states))
     transition = np.eye(states) * _STAY_AT_FIRST + (1 - _STAY_AT_FIRST) / states
-    model, before = _normalised(np.ones(states), transition, emission), -np.inf
+    model, before = _normalised(np.ones(states), transition, varied), -np.inf
+    fold = F.pmod(F.xxhash64("symbols"), F.lit(_OPENING_FOLDS))
+    for number, size in sorted(sequences.groupBy(fold).agg(F.sum(F.length("symbols"))).collect()):
+        counts, _ = _expected_counts(sequences.where(fold == number).coalesce(1 + size // _CHUNK_BYTES), model)
+        model = estimate(_OPENING_FOLDS * counts)
     for number in range(passes):
         counts, likelihood = _expected_counts(sequences, model)
         _log.info("Baum-Welch pass %d started from a log10 likelihood of %.1f", number + 1, likelihood)
-        emission = counts[states + 1 :] + _PRIOR_PER_SYMBOL * len(overall) * overall
-        model = _normalised(counts[0] + 1, counts[1 : states + 1] + 1, emission)
+        model = estimate(counts)
         if likelihood - before <= _SETTLED_GAIN * abs(likelihood):
             return model
         before = likelihood
@@ -129,7 +140,7 @@ def _expected_counts(sequences: DataFrame, model: HiddenMarkovModel) -> tuple[np
 
     def count(batches: Batches, sums: np.ndarray) -> None:
         add_counts = HiddenMarkovModel(*shared.value).add_expected_counts
-        for chunk in chunks(batches, "symbols", _CHUNK_BYTES):
+        for chunk in gathered(batches, "symbols", _CHUNK_BYTES):
             sums[-1, 0] += add_counts(*from_binary(chunk["symbols"], SYMBOL_TYPE), sums[:-1])
 
     symbols, states = model.emission.shape
