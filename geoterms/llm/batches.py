@@ -99,10 +99,15 @@ def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values.tobytes())])
 
 
-def from_binary(column: pa.Array, dtype: str) -> tuple[np.ndarray, np.ndarray]:
-    """The values and bounds that :func:`to_binary` was given."""
-    values = np.frombuffer(b"".join(column.to_pylist()), dtype)
-    return values, bounds_of(pc.binary_length(column).to_numpy()) // values.itemsize
+def from_binary(column: pa.Array | pa.ChunkedArray, dtype: str) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds that :func:`to_binary` was given. The values are not copied."""
+    column = (column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column).cast(pa.binary())
+    bounds = bounds_of(pc.binary_length(column).to_numpy())
+    if not bounds[-1]:
+        return np.zeros(0, dtype), bounds
+    _, offsets, data = column.buffers()
+    values = np.frombuffer(data.slice(np.frombuffer(offsets, "<i4")[column.offset], bounds[-1]), dtype)
+    return values, bounds // values.itemsize
 
 
 def to_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
