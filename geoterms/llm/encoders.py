@@ -56,6 +56,14 @@ class Vocabulary:
             return _from_json(self.content, specials_as_text=True)
         return _LOADERS[Path(self.name).suffix](self.content)
 
+    def is_plain_byte_level(self) -> bool:
+        """Whether this is byte-level BPE with the usual split, and no added token has to do with white space."""
+        if not self.name.endswith(".json"):
+            return self.name.endswith(".tiktoken")
+        spec = json.loads(self.content)
+        spaced = (" " in token["content"] or token["lstrip"] or token["rstrip"] for token in spec["added_tokens"])
+        return _is_plain_byte_level(spec) and not any(spaced)
+
     def token_bytes(self) -> list[bytes]:
         """The bytes that each id stands for. A vocabulary that is neither byte-level nor SentencePiece is an error."""
         if self.name.endswith(".model"):
@@ -68,7 +76,7 @@ class Vocabulary:
             by_id = {rank: token for token, rank in _read_ranks(self.content).items()}
         else:
             spec = json.loads(self.content)
-            if (spec["decoder"] or {}).get("type") != "ByteLevel" or spec["model"].get("end_of_word_suffix"):
+            if "ByteLevel" not in str(spec["pre_tokenizer"]) or spec["model"].get("end_of_word_suffix"):
                 raise ValueError(f"the tokens of {self.name} do not stand for bytes")
             by_id = {number: _entry_bytes(entry) for entry, number in spec["model"]["vocab"].items()}
             by_id |= {token["id"]: token["content"].encode() for token in spec["added_tokens"]}

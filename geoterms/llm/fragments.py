@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from geoterms.llm.batches import bounds_of, from_binary, to_binary, to_lists
+from geoterms.llm.batches import bounds_of
 from geoterms.llm.encoders import Vocabulary
+from geoterms.llm.word_cache import WordCache
 from geoterms.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -30,8 +31,6 @@ ID_BYTES = 4
 _WORD_START = re.compile(
     rb"(?<=[!-~]) |(?<=[\xc3-\xdf].) |(?<=[\xe0\xe4-\xef]..|\xe1[^\x9a].|\xe3[^\x80].) |(?<=[\xf0-\xf4]...) ", re.DOTALL
 )
-_MOST_KEPT_BYTES = 8 << 20
-_WORDS_PER_CALL = 64
 
 
 class Fragment(NamedTuple):
@@ -70,25 +69,17 @@ class Fragment(NamedTuple):
 
 
 class Aligner:
-    """Both tokenizers of a task. They see each distinct word once, and most words are met many times."""
+    """Both tokenizers of a task."""
 
     def __init__(self, a: Vocabulary, b: Vocabulary) -> None:
-        self._sides = _Side(a), _Side(b)
-        self._forget_words()
+        self._words = WordCache([a, b], specials_as_text=True)
 
     def fragments(self, contexts: pa.Array, starts: np.ndarray, ends: np.ndarray) -> Iterator[Fragment]:
         """The fragment of a range of each binary context. A context opens with a space and holds whole words."""
-        data, bounds = from_binary(contexts, "u1")
-        opens_word = np.append(_follows_word(data)[:-1] & (data == ord(" ")), True)
-        # A closing space is no word, since a tokenizer that adds the space itself would be given nothing.
-        opens_word[bounds[1:] - 1] = False
-        opens_word[bounds] = True
-        word_bounds = np.flatnonzero(opens_word)
-        words, firsts = self._numbers_of(to_binary(data, word_bounds)), np.searchsorted(word_bounds, bounds)
-        faithful = np.diff(bounds_of(~self._is_faithful[words])[firsts]) == 0
-        a, b = (ids.take(words[np.repeat(faithful, np.diff(firsts))]).flatten().to_numpy() for ids in self._ids)
-        a_ends, b_ends = (np.cumsum(side.lengths.take(ids)) for side, ids in zip(self._sides, (a, b)))
-        origins = bounds_of(np.diff(bounds) * faithful)
+        tokens, faithful = self._words.encode(contexts)
+        a, b = (ids.values.to_numpy() for ids in tokens)
+        a_ends, b_ends = (np.cumsum(lengths.take(ids)) for lengths, ids in zip(self._words.token_lengths, (a, b)))
+        origins = bounds_of(pc.binary_length(contexts).to_numpy() * faithful)
 
         b_count_at = np.zeros(origins[-1] + 1, np.int32)
         b_count_at[b_ends] = np.arange(1, len(b) + 1)
@@ -110,26 +101,6 @@ class Aligner:
                 closed = a[a_first:a_last], b[b_first:b_last], sizes[first : stop - 1]
                 yield Fragment(*(part.tobytes() for part in (*prefix, *closed, *suffix)))
 
-    def _forget_words(self) -> None:
-        self._words, self._is_faithful = pa.array([], pa.binary()), np.zeros(0, bool)
-        self._ids = [pa.array([], pa.list_(pa.uint32()))] * 2
-
-    def _numbers_of(self, words: pa.Array) -> np.ndarray:
-        """Each word's place among the known ones, after the new ones have been tokenized."""
-        if self._words.nbytes > _MOST_KEPT_BYTES:
-            self._forget_words()
-        distinct = words.dictionary_encode()
-        numbers = pc.index_in(distinct.dictionary, value_set=self._words).fill_null(-1).to_numpy().copy()
-        if len(new := distinct.dictionary.filter(numbers < 0)):
-            numbers[numbers < 0] = len(self._words) + np.arange(len(new))
-            data, bounds = from_binary(new, "u1")
-            calls = np.union1d(np.flatnonzero(~_follows_word(data)[bounds]), np.arange(len(new), 0, -_WORDS_PER_CALL))
-            ids, faithful = zip(*(side.encode(data, bounds, calls) for side in self._sides))
-            self._words = pa.concat_arrays([self._words, new])
-            self._is_faithful = np.append(self._is_faithful, np.logical_and(*faithful))
-            self._ids = [pa.concat_arrays(both) for both in zip(self._ids, ids)]
-        return numbers[distinct.indices.to_numpy()]
-
 
 def byte_ranges(text: bytes, chunk_bytes: int) -> list[tuple[bytes, int, int]]:
     """Cut a text that opens with a space every ``chunk_bytes``: each range's context, and its start and end in that.
@@ -153,32 +124,3 @@ def byte_ranges(text: bytes, chunk_bytes: int) -> list[tuple[bytes, int, int]]:
 def keeps_words_apart(vocabulary: Vocabulary) -> bool:
     """Whether no token reaches from one word into the next, so that contexts are tokenized as in the whole text."""
     return not any(map(_WORD_START.search, vocabulary.token_bytes()))
-
-
-def _follows_word(data: np.ndarray) -> np.ndarray:
-    """For each offset up to the end, whether a character of one or two bytes that is no white space ends there."""
-    follows = np.append(False, (data > 0x20) & (data < 0x7F))
-    follows[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF) & (data[1:] >> 6 == 0b10)
-    return follows
-
-
-class _Side:
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        self._encoder = vocabulary.encoder(specials_as_text=True)
-        self._spellings = pa.array(vocabulary.token_bytes(), pa.binary())
-        self._adds_space = self._spellings[self._encoder("a")[0]].as_py().startswith(b" ")
-        self.lengths = pc.binary_length(self._spellings).to_numpy()
-
-    def encode(self, data: np.ndarray, bounds: np.ndarray, calls: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-        """The ids of each word between two ``bounds``, and whether they spell it. ``calls`` group the words."""
-        texts = to_binary(data, bounds[calls])
-        parts = [self._encoder(text[self._adds_space :].decode(errors="replace")) for text in texts.to_pylist()]
-        ids, counts = np.concatenate(parts), [len(part) for part in parts]
-        spelled = pc.binary_join(to_lists(self._spellings.take(ids), bounds_of(counts)), b"")
-        is_right = pc.equal(spelled, texts).to_numpy(zero_copy_only=False)
-        faithful = np.repeat(is_right, np.diff(calls))
-        if len(singly := np.union1d(calls, np.flatnonzero(~faithful))) > len(calls):
-            return self.encode(data, bounds, singly)
-        ids = ids[np.repeat(is_right, counts)]
-        word_ends = bounds_of(np.diff(bounds) * faithful)
-        return to_lists(ids, np.searchsorted(np.cumsum(self.lengths.take(ids)), word_ends, "right")), faithful

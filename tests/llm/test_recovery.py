@@ -7,6 +7,7 @@ from geoterms.llm import reports
 from geoterms.session import session_settings
 
 JOBS = [reports.near_duplicates, reports.duplicate_embeddings, reports.likelihoods, corpus_pipeline.run]
+JOBS += [reports.repeated_passages, reports.documents_for_benchmark, reports.token_alignments]
 
 
 def lose_executors(spark) -> None:
