@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from geoterms.llm.batches import Batches, bounds_of, chunks, places_within, to_binary
 from geoterms.llm.encoders import Vocabulary
 from geoterms.llm.passes import limit_batch_bytes, stage
+from geoterms.llm.word_cache import CHUNK_BYTES, batch_encoder
 from geoterms.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -43,11 +44,11 @@ def cut_into_pieces(documents: DataFrame, vocabulary: Vocabulary, *, capacity: i
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
         encode = None
-        for chunk in chunks(batches):
-            encode = encode or Vocabulary(*shared.value).encoder()
-            encoded = [encode(text or "") for text in chunk["text"].to_pylist()]
-            sizes = np.array([len(ids) for ids in encoded])
-            ids = np.insert(np.concatenate(encoded), np.cumsum(sizes), end_id).astype("<u4")
+        for chunk in chunks(batches, limit=CHUNK_BYTES):
+            encode = encode or batch_encoder([Vocabulary(*shared.value)])
+            [encoded] = encode(chunk["text"])
+            sizes = encoded.value_lengths().to_numpy().astype(np.int64)
+            ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(sizes), end_id).astype("<u4")
             counts = sizes // capacity + 1
             owner, piece = np.repeat(np.arange(len(chunk)), counts), places_within(counts)
             ends = (sizes % capacity + 1)[owner] + piece * capacity
