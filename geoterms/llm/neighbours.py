@@ -14,7 +14,8 @@ is marked as overflowing, and the links among such vectors are counted exactly b
 local join also ties every vector to an *anchor*, the least one that its links reach there, so no connection is lost.
 
 A crowded bucket is searched block by block first. The overflowing vectors of its largest crowd are then connected, and
-their links will be counted. Every other member is held against the whole bucket, so splitting it loses no link.
+their links will be counted. Every other member is held against the whole bucket, so splitting it loses no link. In the
+end, so is every vector that the descent has brought near a crowd against that crowd.
 """
 
 from __future__ import annotations
@@ -185,6 +186,7 @@ def neighbour_graph(points: DataFrame, descent: Descent = Descent()) -> Neighbou
         if number < descent.max_passes and progress.changed_share > _SETTLED_SHARE:
             continue
         if recall >= descent.target_recall:
+            graph = _with_crowd_edges(points, graph, descent, draw=number)
             nodes = _linked_nodes(points, graph, descent)
             audited = audit_recall(points, nodes, descent, crowded=_overflowing(graph, descent), draw=number)
             if (recall := recall if audited is None else audited) >= descent.target_recall:
@@ -251,7 +253,7 @@ def _plant_twins(points: DataFrame, descent: Descent) -> DataFrame:
 def _progress(graph: DataFrame, twins: DataFrame, descent: Descent) -> _Progress:
     """Judged apart from crowds, whose overflowing lists would drown out the others."""
     cosine, is_source = F.col("cosine"), F.col("node") == F.col("source")
-    near = graph.where(cosine >= math.cos(_NEAR_ANGLES * math.acos(descent.threshold)))
+    near = _near_entries(graph, descent)
     links = F.collect_list(F.when(cosine >= descent.twin_cosine, F.col("neighbour"))).alias("links")
     ends = twins.select("source", F.explode(F.array("node", "source")).alias("node"))
     lists = near.groupBy("node").agg(links, F.max("gained").alias("gained")).join(F.broadcast(ends), "node", "left")
@@ -274,6 +276,23 @@ def _capped(cosines: np.ndarray, row_copies: np.ndarray, column_copies: np.ndarr
     return np.minimum(cosines, descent.twin_cosine, out=cosines, where=of_twin)
 
 
+def _near_entries(graph: DataFrame, descent: Descent) -> DataFrame:
+    return graph.where(F.col("cosine") >= math.cos(_NEAR_ANGLES * math.acos(descent.threshold)))
+
+
+def _with_crowd_edges(points: DataFrame, graph: DataFrame, descent: Descent, *, draw: int) -> DataFrame:
+    """Hold each vector that lists a member of a crowd against all of it, since it may link with only a few of them."""
+    overflowing = _overflowing(graph, descent)
+    beside = _near_entries(graph, descent).join(overflowing, "node", "left_anti").join(points, "node", "left_semi")
+    beside = materialize(beside.join(overflowing.toDF("neighbour"), "neighbour").select("node", "neighbour"))
+    if beside.isEmpty():
+        return graph
+    crowds = overflowing.join(_roots(graph), "node", "left").select(F.coalesce("root", "node").alias("group"), "node")
+    edges = lookup_join(beside, crowds.toDF("group", "neighbour"), "neighbour").select("group", "node").distinct()
+    links = _links_across_blocks(points, materialize(crowds.union(edges)), graph, descent)
+    return _merge(graph, links, descent, draw=draw)
+
+
 def _roots(graph: DataFrame) -> DataFrame:
     return connected_components(graph.where("anchor").select("node", "neighbour"))
 
