@@ -15,10 +15,11 @@ from collections.abc import Callable
 from importlib import resources
 from weakref import WeakSet
 
+from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from geoterms.session import scratch_path
+from geoterms.session import is_local, scratch_path
 from geoterms.sources.files import Storage
 
 EFFORT_SETTING = "spark.geoterms.patternEffort"
@@ -104,14 +105,19 @@ def _install_matcher(spark: SparkSession) -> None:
 
 
 def _build_matcher(spark: SparkSession) -> str:
-    """Compile the matcher with the compiler that Spark uses for its generated code, into a jar in the shared folder."""
+    """Compile the matcher into a jar, with the compiler that Spark uses for its generated code.
+
+    Every later stream fetches the jar again. So a local application keeps it with Spark's own files, where it outlasts
+    any clearing of the shared folder.
+    """
     compiler, jar = spark._jvm.org.codehaus.janino.SimpleCompiler(), io.BytesIO()
     compiler.cook(resources.files(__package__).joinpath("BoundedMatcher.java").read_text())
     with zipfile.ZipFile(jar, "w") as archive:
         for name, code in compiler.getBytecodes().items():
             archive.writestr(f"{name.replace('.', '/')}.class", code)
-    path = f"{scratch_path(spark, 'matcher')}.jar"
+    folder = f"{SparkFiles.getRootDirectory()}/matcher" if is_local(spark) else scratch_path(spark, "matcher")
+    path = f"{folder}/geoterms-matcher.jar"
     storage = Storage(spark, path)
     storage.write_bytes(path, jar.getvalue())
-    storage.remove_at_exit(path)
+    storage.remove_at_exit(folder)
     return storage.uri(path)
