@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from geoterms.llm.batches import Batches, chunks
 from geoterms.llm.encoders import Vocabulary
 from geoterms.llm.passes import limit_batch_bytes
+from geoterms.llm.word_cache import CHUNK_BYTES, batch_encoder
 from geoterms.session import materialize, ship_with_tasks
 from geoterms.sources.table import Table
 
@@ -44,13 +45,12 @@ def count_tokens(documents: DataFrame, vocabularies: Sequence[Vocabulary]) -> Da
     shared = documents.sparkSession.sparkContext.broadcast(files)
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        encoders = None
-        for chunk in chunks(batches):
-            encoders = encoders or {version: Vocabulary(*file).encoder() for version, file in shared.value.items()}
-            texts = chunk["text"].fill_null("").to_pylist()
-            for version, encode in encoders.items():
+        encode = None
+        for chunk in chunks(batches, limit=CHUNK_BYTES):
+            encode = encode or batch_encoder([Vocabulary(*file) for file in shared.value.values()])
+            for version, ids in zip(shared.value, encode(chunk["text"])):
                 described = chunk.drop_columns(["text"]).append_column("tokenizer", pa.repeat(version, len(chunk)))
-                yield described.append_column("n_tokens", pa.array([len(encode(text)) for text in texts]))
+                yield described.append_column("n_tokens", ids.value_lengths().cast(pa.int64()))
 
     strings = (F.col(name).cast("string") for name in ("source", "lang", "text"))
     return documents.select(F.col("doc_id").cast("long"), *strings).mapInArrow(count, COUNTS)
