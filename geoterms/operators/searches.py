@@ -58,7 +58,8 @@ def search_problems(searches: DataFrame) -> DataFrame:
 
 def matching_problems(hits: DataFrame) -> DataFrame:
     """Like :func:`search_problems`, for the requests that :func:`search_hits` or a tally shows to fail on some post."""
-    return hits.where(F.isnotnull("failure")).select("search_id", F.col("failure").alias("problem")).distinct()
+    failed = hits.where(F.col("least_count") < 0)
+    return failed.select("search_id", patterns.failure_of(F.col("least_count")).alias("problem")).distinct()
 
 
 @cache
@@ -85,10 +86,11 @@ def _prepared(searches: DataFrame) -> DataFrame:
 
 
 def search_hits(posts: DataFrame, searches: DataFrame, *keep: str) -> DataFrame:
-    """One row per request and post that it selects: ``search_id``, the kept columns, ``hits`` and any ``failure``.
+    """One row per request and post that it selects: ``search_id``, the kept columns, ``hits`` and ``least_count``.
 
     The scan skips days and places that no request asks about. Only selected posts are normalised and tokenised, each
-    once however many requests select it. ``posts`` may be a stream.
+    once however many requests select it. ``posts`` may be a stream. The lesser of the counts in text and hashtags is
+    negative if a pattern failed; as a number, it can be aggregated without sorting.
     """
     index = CircleIndex(_prepared(searches))
     selected = with_tokens(index.narrow(_in_period(posts, index.cover), _in_time))
@@ -108,14 +110,15 @@ def search_hits(posts: DataFrame, searches: DataFrame, *keep: str) -> DataFrame:
     )
     in_tags = F.when(F.col("include_hashtags"), in_tags).otherwise(0)
     counted = pairs.withColumns({"text_hits": in_text, "tag_hits": in_tags})
-    return counted.withColumns(settled_hits()).select("search_id", *keep, "hits", "failure")
+    least = F.least("text_hits", "tag_hits").alias("least_count")
+    return counted.select("search_id", *keep, settled_hits()["hits"].alias("hits"), least)
 
 
 def search_tally(posts: DataFrame, searches: DataFrame) -> DataFrame:
-    """Per request and ``day`` with posts: ``post_count``, ``occurrences``, ``matching_posts`` and any ``failure``."""
+    """Per request and ``day`` with posts: ``post_count``, ``occurrences``, ``matching_posts`` and ``least_count``."""
     matching = F.count_if(F.col("hits") > 0)
     by_day = search_hits(posts, searches, "day").groupBy("search_id", "day")
-    return by_day.agg(*posts_and_hits(), matching.alias("matching_posts"), F.max("failure").alias("failure"))
+    return by_day.agg(*posts_and_hits(), matching.alias("matching_posts"), F.min("least_count").alias("least_count"))
 
 
 def tally_totals(tally: DataFrame, searches: DataFrame) -> DataFrame:
@@ -152,7 +155,8 @@ def explain_empty_searches(posts: DataFrame, searches: DataFrame) -> DataFrame:
 
     The reason is its first fault in :func:`search_problems`, else its pattern's failure, ``no_posts`` or ``no_hits``.
     """
-    found = search_hits(posts, searches).groupBy("search_id").agg(*posts_and_hits(), F.max("failure").alias("failure"))
+    failure = patterns.failure_of(F.min("least_count")).alias("failure")
+    found = search_hits(posts, searches).groupBy("search_id").agg(*posts_and_hits(), failure)
     faults = searches.select("search_id", F.get(_problems(), 0).alias("fault"))
     reason = F.coalesce("fault", "failure", F.when(F.isnull("post_count"), "no_posts").otherwise("no_hits"))
     empty = faults.join(found, "search_id", "left").where(F.zeroifnull("occurrences") == 0)

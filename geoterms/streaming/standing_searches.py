@@ -35,8 +35,8 @@ def match_searches(
 
     def store(batch: DataFrame, name: str) -> None:
         pairs = materialize(batch)
-        matches, problems = pairs.where(is_match).drop("failure").hint("rebalance"), matching_problems(pairs)
+        matches, problems = pairs.where(is_match).drop("least_count").hint("rebalance"), matching_problems(pairs)
         match_table(batch.sparkSession, destination).append(matches, name=name, attachments={_PROBLEMS: problems})
 
-    noteworthy = search_hits(posts, searches, "record_id").where(is_match | F.isnotnull("failure"))
+    noteworthy = search_hits(posts, searches, "record_id").where(is_match | (F.col("least_count") < 0))
     return start_stream(noteworthy, store, destination, name="matches", every=every)
