@@ -13,16 +13,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoterms.operators.joins import lookup_join
+from geoterms.operators.joins import broadcast_limit, salted_join, total_bytes
 from geoterms.session import materialize
 
+# A task's groups take about so many bytes in all. Each has a fixed part besides its sum for every class.
+_TASK_BYTES = 32 << 20
+_GROUP_BYTES = 64
+
 
 @dataclass(frozen=True)
 class NaiveBayes:
     """``labels`` in ascending order, their ``log_priors``, and per ``feature`` a list of ``weights`` in that order.
 
     Most features occur in one class only, so the lists leave out the zeros at their ends; ``skipped`` counts the
-    leading ones.
+    leading ones. ``seen`` counts the examples that have the feature.
     """
 
     labels: list[int]
@@ -59,26 +63,64 @@ class NaiveBayes:
         labels = [row.label for row in classes]
         position = F.array_position(F.lit(labels).cast("array<bigint>"), F.col("label")).cast("int")
         first, last = F.min(position), F.max(position)
+        known = counts.where(F.isnotnull("feature"))
         evidence = materialize(
-            counts.where(F.isnotnull("feature"))
+            known.repartition(_tasks_for(known, len(labels)), "feature")
             .groupBy("feature")
-            .agg((first - 1).alias("skipped"), F.slice(weights, first, last - first + 1).alias("weights"))
+            .agg(
+                (first - 1).alias("skipped"),
+                F.slice(weights, first, last - first + 1).alias("weights"),
+                F.sum("seen").alias("seen"),
+            )
         )
         return cls(labels, [math.log(row.examples) for row in classes], evidence)
 
     def predict(self, rows: DataFrame, *keep: str) -> DataFrame:
-        """The kept columns, which must identify a row, and the labels' ``probabilities`` given its ``features``."""
+        """The kept columns, which must identify a row, and the labels' ``probabilities`` given its ``features``.
+
+        Rows are dealt to tasks before they meet the weights of common features, which are broadcast, so no sums per
+        class are ever shuffled. Only features too rare to be part of that broadcast are looked up by a shuffle join.
+        """
         scores = _doubles(
             f"coalesce(sum(get(weights, {i} - skipped)), 0) + {prior}D" for i, prior in enumerate(self.log_priors)
         )
-        sightings = rows.select(*keep, F.explode_outer("features").alias("feature"))
+        least_seen = self._least_seen_to_broadcast()
+        is_common, entry = F.col("seen") >= least_seen, F.struct("skipped", "weights")
+        common = self.evidence.where(is_common).select("feature", entry.alias("common"))
+        parts = rows.select(*keep, "features", F.lit(None).cast(common.schema["common"].dataType).alias("rare"))
+        if least_seen:
+            rare = self.evidence.where(~is_common).select("feature", entry.alias("rare"))
+            sightings = rows.select(*keep, F.explode("features").alias("feature"))
+            uncommon = sightings.join(F.broadcast(common.select("feature")), "feature", "anti")
+            found = salted_join(uncommon, rare, ["feature"]).drop("feature")
+            parts = parts.unionByName(found, allowMissingColumns=True)
         return (
-            lookup_join(sightings, self.evidence, "feature", "left")
+            parts.repartition(_tasks_for(rows, len(self.labels)), *keep)
+            .select(*keep, "rare", F.explode_outer("features").alias("feature"))
+            .join(F.broadcast(common), "feature", "left")
+            .select(*keep, *(F.coalesce("common", "rare")[name].alias(name) for name in ("skipped", "weights")))
             .groupBy(*keep)
             .agg(scores.alias("scores"))
             .select(*keep, _softmax(F.col("scores")).alias("probabilities"))
         )
 
+    def _least_seen_to_broadcast(self) -> int:
+        """The features that were ``seen`` at least so often fit the broadcast limit together; 0 if all features do."""
+        size = total_bytes(self.evidence)
+        bands = self.evidence.groupBy(F.length(F.bin("seen")).alias("bits")).agg(size).collect()
+        room = broadcast_limit(self.evidence.sparkSession)
+        for bits, band_bytes in sorted(bands, reverse=True):
+            room -= band_bytes
+            if room < 0:
+                return 1 << bits
+        return 0
+
+
+def _tasks_for(rows: DataFrame, classes: int) -> int:
+    """Enough tasks to keep each one's memory fixed, even if every row is a group with a sum for every class."""
+    needed = math.ceil(rows.count() * (_GROUP_BYTES + 8 * classes) / _TASK_BYTES)
+    return max(needed, rows.sparkSession.sparkContext.defaultParallelism)
+
 
 def _doubles(expressions: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(expressions)})").cast("array<double>")
