@@ -35,15 +35,20 @@ _CANDIDATES_PER_TOPIC = 10
 _LABEL_WORDS = 8
 _SLOTS = 1 << 18
 _SKETCH_SIZE = 48
-# A task hands its sums over once it holds this many.
-_HELD_SUMS = 1 << 22
+_BAGS_PER_BLOCK = 128
+_WORDS_PER_BATCH = 1 << 13
+# About so many numbers are gathered for summing at a time, however many words a batch has.
+_GATHERED_VALUES = 1 << 15
+# A task counts the pairs of words that it has gathered once it holds this many.
+_HELD_PAIRS = 1 << 24
 _MAX_PASSES = 200
 _SAME_TOPIC_COSINE = 0.9
 # The share of what a seed explains that earlier seeds must have left unexplained.
 _LEAST_NOVELTY = 0.25
 _RESULT = "area_id BIGINT, day STRING, topic INT, top_words STRING, post_count BIGINT, share DOUBLE"
 
-# Given a batch's words as parallel arrays (post number, word number) and its size, each post's weight in each topic.
+# Given a batch's words as parallel arrays (ascending post number, word number) and its size, each post's weight in each
+# topic.
 Weigher = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
 
 
@@ -62,7 +67,7 @@ class TopicModel:
         return _EVERYDAY_SHARE * self.everyday + (1 - _EVERYDAY_SHARE) * self.distributions
 
     def weigher(self) -> Weigher:
-        return partial(_posteriors, np.log(self.priors), np.log(self.blended()))
+        return partial(_posteriors, np.log(self.priors), _transposed(np.log(self.blended())))
 
     def top_words(self, count: int = _LABEL_WORDS) -> list[list[str]]:
         """For each topic, the words that most set it apart from everyday language."""
@@ -75,28 +80,33 @@ def fit_topics(posts: DataFrame, *, topics: int = 20, tolerance: float = 0.01) -
 
     Passes go on until one moves less than ``tolerance`` of the model's probability; it is an error if none does.
     """
-    bags = materialize(with_words(posts).select("words", _bag().alias("bag")))
-    words = bags.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    worded = materialize(with_words(posts).select(F.array_distinct("words").alias("words")))
+    words = worded.select(F.explode("words").alias("word")).groupBy("word").count()
     commonest = F.min_by("word", F.struct(-F.col("count"), "word")).alias("word")
     used = words.groupBy(_slot(F.col("word")).alias("slot")).agg(commonest, F.sum("count").alias("count"))
     used = used.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     if not len(used):
         return None
     slots, vocabulary, everyday = used["slot"].to_numpy(), used["word"].to_pylist(), _shares(used["count"].to_numpy())
-    return _settle(bags.select("bag"), _seed(bags.select("bag"), slots, vocabulary, everyday, topics), tolerance)
+    bags = _stored_in_blocks(worded.select(_bag().alias("bag")))
+    return _settle(bags, _seed(bags, slots, vocabulary, everyday, topics), tolerance)
+
+
+def _stored_in_blocks(bags: DataFrame) -> DataFrame:
+    """Materialize the bags many to a record, since reading back a record costs far more than its few words do."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            borders = [*range(0, len(batch), _BAGS_PER_BLOCK), len(batch)]
+            yield pa.record_batch({"bags": pa.ListArray.from_arrays(borders, batch["bag"])})
+
+    return materialize(bags.mapInArrow(pack, "bags ARRAY<ARRAY<INT>>")).select(F.explode("bags").alias("bag"))
 
 
 def _seed(bags: DataFrame, slots: np.ndarray, vocabulary: list[str], everyday: np.ndarray, topics: int) -> TopicModel:
     """Everyday talk, and one topic for the company of each of the most telling words."""
     telling = np.argsort(-_cohesion(bags, slots, everyday), kind="stable")[: topics * _CANDIDATES_PER_TOPIC]
-    candidates = F.lit(slots[telling].tolist())
-    company = materialize(
-        bags.select("bag", F.explode(F.array_intersect("bag", candidates)).alias("candidate"))
-        .select((F.array_position(candidates, F.col("candidate")) - 1).alias("candidate"), "bag")
-        .select("candidate", F.explode("bag").alias("slot"))
-        .groupBy("candidate", "slot")
-        .count()
-    )
+    company = materialize(_company(bags, slots[telling]))
     chosen = _diverse_seeds(_gains(company, slots, everyday, telling), topics)
     found, seeds = company.where(F.col("candidate").isin(chosen)).toArrow(), np.zeros((len(chosen), len(slots)))
     seeds[_places(found["candidate"], chosen), _places(found["slot"], slots)] = found["count"]
@@ -118,11 +128,11 @@ def _settle(bags: DataFrame, model: TopicModel, tolerance: float) -> TopicModel:
 
 def with_topic(posts: DataFrame, model: TopicModel) -> DataFrame:
     """Add each post's likeliest ``topic``, numbered from 1; 0 if it has no word that the model has seen."""
-    slots, weigh = model.slots, model.weigher()
+    numbers, weigh = _numbers(model.slots), model.weigher()
 
     @F.arrow_udf("int")
     def likeliest(bags: pa.Array) -> pa.Array:
-        post, word = _known_words(bags, pa.array(slots))
+        post, word = _known_words(bags, numbers)
         has_words = np.bincount(post, minlength=len(bags)) > 0
         return pa.array(np.where(has_words, weigh(post, word, len(bags)).argmax(axis=0) + 1, 0), pa.int32())
 
@@ -170,11 +180,44 @@ def _merger(word_counts: np.ndarray) -> np.ndarray:
     return (np.unique(first_alike)[:, None] == first_alike).astype(float)
 
 
-def _known_words(bags: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    word = pc.index_in(bags.flatten(), vocabulary).fill_null(-1).to_numpy()
+def _numbers(slots: np.ndarray) -> np.ndarray:
+    """For every possible slot, its place among ``slots``, or -1."""
+    numbers = np.full(_SLOTS, -1)
+    numbers[slots] = np.arange(len(slots))
+    return numbers
+
+
+def _known_words(bags: pa.Array, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    word = numbers.take(bags.flatten().to_numpy())
     return pc.list_parent_indices(bags).to_numpy()[word >= 0], word[word >= 0]
 
 
+def _posts_by_word(post: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words, their posts in one run after another, and the lengths of these runs."""
+    pairs = np.sort(word << 32 | post)
+    starts = np.flatnonzero(np.diff(pairs >> 32, prepend=-1))
+    return pairs[starts] >> 32, pairs & 0xFFFFFFFF, np.diff(starts, append=len(pairs))
+
+
+def _run_sums(table: np.ndarray, rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sums of ``table[rows]`` over successive runs of the given lengths.
+
+    Runs of one length are added together and by whole rows, which is much faster than a pass for every column.
+    """
+    sums, starts, order = np.zeros((len(lengths), table.shape[1])), np.cumsum(lengths) - lengths, np.argsort(lengths)
+    distinct, firsts = np.unique(lengths[order], return_index=True)
+    for length, alike in zip(distinct.tolist(), np.split(order, firsts[1:])):
+        steps, at_once = np.arange(length)[:, None], _GATHERED_VALUES // (length * table.shape[1] + 1) + 1
+        for first in range(0, len(alike), at_once):
+            runs = alike[first : first + at_once]
+            sums[runs] = table.take(rows.take(starts[runs] + steps), axis=0).sum(axis=0, dtype=float)
+    return sums
+
+
+def _transposed(table: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(table.T)
+
+
 def _places(values: pa.Array | pa.ChunkedArray, among: np.ndarray | list[int]) -> np.ndarray:
     return pc.index_in(values, pa.array(among)).to_numpy()
 
@@ -193,7 +236,7 @@ def _cohesion(bags: DataFrame, slots: np.ndarray, everyday: np.ndarray) -> np.nd
 
     def sketch(vectors: np.ndarray, post: np.ndarray, word: np.ndarray, posts: int) -> np.ndarray:
         weights = 1 / np.maximum(np.bincount(post, minlength=posts), 1)
-        means = np.array([np.bincount(post, row[word], posts) for row in vectors]) * weights
+        means = _sums_by_post(vectors, post, word, posts) * weights
         return np.vstack([means, means * weights, (means**2).sum(axis=0), weights, weights**2, np.ones(posts)])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,7 +248,7 @@ def _cohesion(bags: DataFrame, slots: np.ndarray, everyday: np.ndarray) -> np.nd
             with_itself = squares + (vectors * (squared_weights * vectors - 2 * reweighted)).sum(axis=0)
             yield pa.record_batch({"word": batch["word"], "cohesion": (all_pairs - with_itself) / posts})
 
-    sums = _sums_by_word(bags, slots, lambda: partial(sketch, word_vectors()), 2 * _SKETCH_SIZE + 4)
+    sums = _sums_by_word(bags, slots, lambda: partial(sketch, _transposed(word_vectors())), 2 * _SKETCH_SIZE + 4)
     measured = sums.where(F.col("word") < len(slots)).mapInArrow(measure, "word BIGINT, cohesion DOUBLE")
     return measured.toArrow().sort_by("word")["cohesion"].to_numpy()
 
@@ -213,7 +256,7 @@ def _cohesion(bags: DataFrame, slots: np.ndarray, everyday: np.ndarray) -> np.nd
 def _posteriors(
     log_priors: np.ndarray, log_chances: np.ndarray, post: np.ndarray, word: np.ndarray, posts: int
 ) -> np.ndarray:
-    scores = np.array([np.bincount(post, row[word], posts) for row in log_chances]) + log_priors[:, None]
+    scores = _sums_by_post(log_chances, post, word, posts) + log_priors[:, None]
     odds = np.exp(scores - scores.max(axis=0))
     return odds / odds.sum(axis=0)
 
@@ -223,30 +266,60 @@ def _expected_counts(bags: DataFrame, slots: np.ndarray, weigh: Weigher, topics:
     return np.array(_sums_by_word(bags, slots, lambda: weigh, topics).toArrow().sort_by("word").columns[1:])
 
 
+def _sums_by_post(table: np.ndarray, post: np.ndarray, word: np.ndarray, posts: int) -> np.ndarray:
+    """One column per post: the sum of its words' rows of ``table``."""
+    return _transposed(_run_sums(table, word, np.bincount(post, minlength=posts)))
+
+
 def _sums_by_word(bags: DataFrame, slots: np.ndarray, make_weigher: Callable[[], Weigher], width: int) -> DataFrame:
     """Each ``word`` number with the sums of its posts' ``width`` weights. One more word stands for all posts.
 
-    A task holds and shuffles sums only for the words that it meets.
+    A task fills and shuffles sums only for the words that it meets, and hands each word over once.
     """
     names = [f"sum_{number}" for number in range(width)]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, weigh, met, sums = pa.array(slots), make_weigher(), np.zeros(0, np.int64), np.zeros((width, 0))
+        numbers, weigh = _numbers(slots), make_weigher()
+        # Words take the rows of the sums in the order met, so the rest is never touched and takes no memory.
+        met, row_of, sums = np.array([len(slots)]), np.zeros(len(slots), int), np.zeros((len(slots) + 1, width))
         for batch in batches:
-            if sums.size > _HELD_SUMS:
-                yield pa.record_batch([met, *sums], ["word", *names])
-                met, sums = met[:0], sums[:, :0]
-            post, word = _known_words(batch["bag"], known)
-            numbered = pa.array(np.concatenate([met, [len(slots)], word])).dictionary_encode()
-            columns = numbered.indices.to_numpy()[len(met) :]
-            met = numbered.dictionary.to_numpy()
-            sums = np.pad(sums, [(0, 0), (0, len(met) - sums.shape[1])])
-            for totals, weights in zip(sums, weigh(post, word, len(batch))):
-                totals += np.bincount(columns, np.append(weights.sum(), weights[post]), len(met))
-        yield pa.record_batch([met, *sums], ["word", *names])
+            post, word = _known_words(batch["bag"], numbers)
+            weights, (words, posts, lengths) = weigh(post, word, len(batch)), _posts_by_word(post, word)
+            new = words[row_of[words] == 0]
+            row_of[new], met = len(met) + np.arange(len(new)), np.append(met, new)
+            sums[0] += weights.sum(axis=1)
+            sums[row_of[words]] += _run_sums(_transposed(weights), posts, lengths)
+        for start in range(0, len(met), _WORDS_PER_BATCH):
+            words = met[start : start + _WORDS_PER_BATCH]
+            yield pa.record_batch([words, *_transposed(sums[start : start + len(words)])], ["word", *names])
 
     partial_sums = bags.mapInArrow(add_up, ", ".join(["word BIGINT", *(f"{name} DOUBLE" for name in names)]))
-    return partial_sums.groupBy("word").agg(*(F.sum(name).alias(name) for name in names))
+    return partial_sums.repartition("word").groupBy("word").agg(*(F.sum(name).alias(name) for name in names))
+
+
+def _company(bags: DataFrame, candidates: np.ndarray) -> DataFrame:
+    """The ``count`` of posts with both a ``candidate``, numbered by its place among these slots, and a ``slot``."""
+
+    def counted(held: dict[int, list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for candidate, companions in held.items():
+            slot, count = np.unique(np.concatenate(companions), return_counts=True)
+            yield pa.record_batch({"candidate": np.full(len(slot), candidate), "slot": slot, "count": count})
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, held, pairs = _numbers(candidates), {}, 0
+        for batch in batches:
+            met, posts, lengths = _posts_by_word(*_known_words(batch["bag"], numbers))
+            for candidate, own in zip(met, np.split(posts, np.cumsum(lengths))):
+                companions = batch["bag"].take(own).flatten().to_numpy()
+                held.setdefault(candidate, []).append(companions)
+                pairs += len(companions)
+                if pairs > _HELD_PAIRS:
+                    yield from counted(held)
+                    held, pairs = {}, 0
+        yield from counted(held)
+
+    partial_counts = bags.mapInArrow(count_pairs, "candidate BIGINT, slot INT, count BIGINT")
+    return partial_counts.groupBy("candidate", "slot").agg(F.sum("count").alias("count"))
 
 
 def _gains(company: DataFrame, slots: np.ndarray, everyday: np.ndarray, candidates: np.ndarray) -> np.ndarray:

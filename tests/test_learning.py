@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import date
+from functools import partial
 from itertools import combinations
 from random import Random
 
@@ -14,6 +15,7 @@ from geoterms.learning import classifiers, similarity, topics
 from geoterms.learning.areas import suggest_areas
 from geoterms.learning.forecast import forecast_area_posts
 from geoterms.plans import models, sql
+from geoterms.session import session_settings
 from geoterms.sources.dataset import load
 from tests.builders import DAY, HOME, area, frame, metres_between, post, posts_frame, scattered, terms_frame
 from tests.compare import assert_same_rows, rows_of, run_sql
@@ -183,6 +185,31 @@ def test_with_all_slots_in_use_a_task_shuffles_only_the_words_that_it_met(spark)
     assert work["shuffled"] == len(slots) + tasks
 
 
+def test_fitting_passes_do_not_read_a_record_for_every_post(spark):
+    posts = posts_frame(spark, planted_posts(3_000))
+    with measured(spark) as work:
+        topics.fit_topics(posts, topics=3)
+    assert 0 < work["rdd"] < 4 * 3_000
+
+
+def test_sums_and_pair_counts_over_many_batches_equal_matrix_products(spark, monkeypatch):
+    for name in "_BAGS_PER_BLOCK", "_WORDS_PER_BATCH", "_GATHERED_VALUES", "_HELD_PAIRS":
+        monkeypatch.setattr(topics, name, 23)
+    random = np.random.default_rng(4)
+    slots, table = random.permutation(1_000)[:60].astype(np.int32), random.normal(size=(60, 5))
+    has_word = random.random((400, 60)) < random.choice([0, 0.02, 0.2, 1], (400, 1))
+    has_word[:50] = False
+    rows = spark.createDataFrame([(slots[row].tolist(),) for row in has_word], "bag ARRAY<INT>").coalesce(2)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        bags = topics._stored_in_blocks(rows)
+        counts = topics._expected_counts(bags, slots, partial(topics._posteriors, np.zeros(5), table), 5)
+        company = rows_of(topics._company(bags, slots[:7]))
+    odds = np.exp(has_word @ table).T
+    assert counts == pytest.approx(odds / odds.sum(axis=0) @ np.column_stack([has_word, np.ones(400)]), rel=1e-9)
+    pairs = has_word[:, :7].T.astype(int) @ has_word
+    assert sorted(company) == sorted((first, slots[word], pairs[first, word]) for first, word in np.argwhere(pairs))
+
+
 def test_every_post_with_a_word_gets_a_topic(spark, sample_dir):
     posts = load(spark, sample_dir, "posts")
     assert topics.with_topic(posts, topics.fit_topics(posts, topics=3)).where("size(words) > 0 AND topic = 0").isEmpty()

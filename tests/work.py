@@ -9,7 +9,10 @@ from pathlib import Path
 
 @contextmanager
 def measured(spark):
-    """Gives a counter that, after the block, has the rows ``written``, ``shuffled``, and read from each file format."""
+    """Gives a counter that, after the block, has the rows ``written``, ``shuffled``, and read from each file format.
+
+    Rows that are read back from a checkpoint count under ``rdd``.
+    """
     context, java, work = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with tempfile.TemporaryDirectory() as folder:
@@ -40,8 +43,9 @@ def _count(events, work):
 
 
 def _scan_metrics(node):
-    if "Format" in node.get("metadata", {}):
+    source = "rdd" if node.get("nodeName") == "Scan ExistingRDD" else node.get("metadata", {}).get("Format")
+    if source:
         counts = (metric for metric in node["metrics"] if metric["name"] == "number of output rows")
-        yield from ((metric["accumulatorId"], node["metadata"]["Format"].lower()) for metric in counts)
+        yield from ((metric["accumulatorId"], source.lower()) for metric in counts)
     for child in node.get("children", []):
         yield from _scan_metrics(child)
